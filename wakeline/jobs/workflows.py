@@ -1,0 +1,295 @@
+"""Whole workflows run in bulk on top of the ledger: every step is one Spark job over all requests.
+
+Each job here can be stopped anywhere and run again. It then executes only what is not recorded.
+"""
+
+from __future__ import annotations
+
+from datetime import datetime, timedelta
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wakeline.functions import payload
+from wakeline.functions.status import ERROR, SUCCESS, is_failed, is_terminal
+from wakeline.functions.steps import AWAIT, SLEEP
+from wakeline.functions.text import class_name, is_blank, is_true, workflow_name
+from wakeline.functions.times import epoch_ms, instant, iso_instant
+from wakeline.jobs.ledger import Step, Work, column_work, run_step, step_rows
+from wakeline.operators.dispatch import first_requests
+from wakeline.plans.running import STEP_BLOCK_BITS
+from wakeline.plans.scratch import materialize
+from wakeline.sources.history import Workspace
+from wakeline.sources.schemas import STEPS, WORKFLOWS
+from wakeline.sources.table import Table, patched
+
+_DEFAULT_ITEMS = 5
+_STAMP_SLEEP = timedelta(milliseconds=50)
+_STAMP_ID = "~:stamp-id"
+
+
+def _open_requests(space: Workspace, workflow_key: str, usable: Column | None = None) -> DataFrame:
+    """The first request for each id that has not finished in the source history.
+
+    Requests whose input is no readable object, or fails ``usable``, go to quarantine.
+    """
+    asked = space.source.requests.where((F.col("workflow_key") == workflow_key) & ~is_blank("workflow_id"))
+    finished = space.source.workflows.where(is_terminal())
+    is_object = payload.is_object(payload.parse("input"))
+    unfinished = materialize(
+        first_requests(asked.select("workflow_id", "request_id", "requested_at", "workflow_key", "input"))
+        .join(finished, "workflow_id", "left_anti")
+        .withColumn("usable", is_object if usable is None else is_object & is_true(usable))
+    )
+    unusable = unfinished.where(~F.col("usable")).drop("usable").withColumn("reason", F.lit("unusable_input"))
+    space.quarantine("unusable_requests", ["request_id"]).insert_missing(unusable)
+    return unfinished.where("usable").drop("usable")
+
+
+def _finish(statuses: Table, runs: DataFrame, now: datetime) -> None:
+    """Write the outcome of runs; those without a status row get one. Finished rows stay as they are."""
+    stored = statuses.read()
+    rows = runs.join(stored.where(is_terminal()), "workflow_id", "left_anti").withColumns(
+        {
+            "class_name": class_name("workflow_key"),
+            "workflow_name": workflow_name("workflow_key"),
+            "created_at": F.least("requested_at", instant(now)),
+            "updated_at": instant(now),
+            "recovery_attempts": F.lit(1),
+            "priority": F.lit(0),
+            "input": payload.write_input("input"),
+            "serialization": F.lit(payload.FORMAT),
+        }
+    )
+    links = [name for name in ("parent_workflow_id",) if name in runs.columns]
+    changed = ["status", "input", "output", "error", "serialization", "updated_at", *links]
+    statuses.upsert(patched(stored, rows, "workflow_id", changed))
+
+
+def _step(function_id: Column, name: str, child: Column | None = None, output: Column | None = None, error: Column | None = None) -> Column:
+    """One of a parent's own steps, as a struct of ledger columns."""
+    texts = {"function_name": F.lit(name), "child_workflow_id": child, "output": output, "error": error}
+    return F.struct(
+        function_id.cast("long").alias("function_id"), *(F.lit(text).cast("string").alias(column) for column, text in texts.items())
+    )
+
+
+def _error(message: str) -> Column:
+    return payload.write_object({payload.ERROR_MESSAGE: F.lit(message)})
+
+
+def _output_field(name: str) -> Column:
+    return payload.field(payload.parse("output", "serialization"), name)
+
+
+def _new_stamp() -> Column:
+    return F.concat(F.lit("~u"), F.expr("uuid()"))
+
+
+def _completed() -> dict[str, Column]:
+    return {"~:state": F.lit("~:completed")}
+
+
+def square_items(items: DataFrame) -> DataFrame:
+    """The default work of :func:`run_fan_out`: square each ``item``."""
+    result = payload.write_object({"~:item": F.col("item"), "~:squared": F.try_multiply("item", "item")})
+    return items.select("workflow_id", result.alias("output"))
+
+
+def run_fan_out(space: Workspace, workflow_key: str, now: datetime, work: Work = square_items) -> DataFrame:
+    """Scatter and gather: run one child for each of a parent's ``n`` items and total their results.
+
+    ``work`` gets the children that are not recorded, with their ``item``, and puts the integer
+    ``~:squared`` in each output. Items are made in blocks that are spread over all tasks, so one
+    very wide parent runs as fast as many narrow ones.
+    """
+    given = payload.field(payload.parse("input"), "~:n")
+    count = F.when(given.isNull(), _DEFAULT_ITEMS).otherwise(payload.as_integer(given))
+    parents = _open_requests(space, workflow_key, count.isNotNull()).select(
+        F.col("workflow_id").alias("parent_id"), F.greatest(count, F.lit(0)).alias("n_items")
+    )
+    n, item, width = F.col("n_items"), F.col("item"), 2**STEP_BLOCK_BITS
+    items = (
+        parents.where(n > 0)
+        .withColumn("block", F.explode(F.sequence(F.lit(1), n, F.lit(width))))
+        .repartition(int(space.spark.conf.get("spark.sql.shuffle.partitions")), "parent_id", "block")
+        .withColumn("item", F.explode(F.sequence("block", F.least(F.col("block") + width - 1, n))))
+        .withColumn("workflow_id", F.concat("parent_id", F.lit("|item-"), item.cast("string")))
+    )
+    ledger = space.copy_of(STEPS)
+    children = run_step(items, ledger, Step(0, "square", work), now).withColumn(
+        "value", payload.as_integer(_output_field("~:squared"))
+    )
+    results = materialize(parents.join(_gather(children), "parent_id", "left").fillna({"replayed_items": 0, "status": SUCCESS}))
+    total = F.when(n == 0, 0).when(F.col("status") == SUCCESS, F.col("total"))
+
+    child, failure = F.col("workflow_id"), F.coalesce("error", _error("the child's result is unusable"))
+    item_list = F.to_json(F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(F.array()))
+    summary = F.when(F.col("status") == SUCCESS, payload.write_object({"~:n": n, "~:total": total}))
+    per_item = F.array(
+        _step(item, "square-item", child), _step(n + item, AWAIT, child, F.col("output"), F.when(F.isnull("value"), failure))
+    )
+    per_parent = F.array(
+        _step(F.lit(0), "list-items", output=item_list),
+        _step(2 * n + 1, "total-up", output=summary, error=F.when(summary.isNull(), _error("an item has no result"))),
+    )
+    own_steps = children.select("parent_id", F.inline(per_item)).unionByName(results.select("parent_id", F.inline(per_parent)))
+    ledger.insert_missing(step_rows(own_steps.withColumnRenamed("parent_id", "workflow_id"), now))
+    return results.select(
+        F.col("parent_id").alias("workflow_id"),
+        "n_items",
+        "replayed_items",
+        F.coalesce("squares", F.array()).alias("squares"),
+        "status",
+        total.alias("sum_of_squares"),
+    )
+
+
+def _gather(children: DataFrame) -> DataFrame:
+    """Per parent, its children's values in item order and their total, put together block by block."""
+    blocks = children.groupBy("parent_id", "block").agg(
+        F.sort_array(F.collect_list(F.struct("item", "value")))["value"].alias("values"),
+        F.count_if("replayed").alias("replayed"),
+        F.bool_and(F.isnotnull("value")).alias("complete"),
+        F.sum(F.col("value").cast("decimal(20, 0)")).alias("total"),
+    )
+    return blocks.groupBy("parent_id").agg(
+        F.flatten(F.sort_array(F.collect_list(F.struct("block", "values")))["values"]).alias("squares"),
+        F.sum("replayed").alias("replayed_items"),
+        F.when(F.bool_and("complete"), SUCCESS).otherwise(ERROR).alias("status"),
+        F.sum("total").try_cast("long").alias("total"),
+    )
+
+
+def run_stamp_workflow(space: Workspace, workflow_key: str, now: datetime) -> DataFrame:
+    """Stamp each request's input with a random id, sleep, and mark it completed; one row per step.
+
+    The stamp is recorded before the last step reads it, which is why a replay ends with the same one.
+    """
+    stamp = {"~:stamped-at": payload.with_tag("time/instant", iso_instant(instant(now))), _STAMP_ID: _new_stamp()}
+    steps = (
+        Step(0, "stamp", column_work(payload.set_fields("input", stamp))),
+        Step(1, SLEEP, column_work(F.lit(str(epoch_ms(now + _STAMP_SLEEP))))),
+        Step(2, "finish", column_work(payload.set_fields("stamped", _completed()))),
+    )
+    ledger = space.copy_of(STEPS)
+    stamped = run_step(_open_requests(space, workflow_key), ledger, steps[0], now)
+    readable = F.when(payload.parse("output", "serialization").isNotNull(), F.col("output"))
+    slept = run_step(stamped.withColumn("stamped", readable), ledger, steps[1], now)
+    finished = run_step(slept, ledger, steps[2], now)
+
+    failure = F.coalesce("error", F.when(F.isnull("output"), _error("the recorded stamp is unusable")))
+    outcomes = finished.withColumns({"error": failure, "status": F.when(failure.isNull(), SUCCESS).otherwise(ERROR)})
+    _finish(space.copy_of(WORKFLOWS), outcomes, now)
+    rows = (
+        result.select(
+            "workflow_id",
+            F.lit(step.function_id).cast("long").alias("function_id"),
+            F.lit(step.name).alias("function_name"),
+            "replayed",
+            "output",
+            payload.as_string(_output_field("~:note")).alias("note"),
+        )
+        for step, result in zip(steps, (stamped, slept, finished))
+    )
+    return reduce(DataFrame.unionByName, rows)
+
+
+def _relay_decisions(parents: DataFrame, workflows: DataFrame, steps: DataFrame) -> DataFrame:
+    """For each parent, what becomes of its child and which result the parent gets."""
+    child_id = F.col("workflow_id").alias("child_workflow_id")
+    children = workflows.select(child_id, F.struct("status", "output", "error").alias("child"))
+    first_steps = steps.where(F.col("function_id") == 0).select(child_id, "output", "serialization")
+    own_steps = steps.where(F.col("function_id").isin(0, 1)).groupBy("workflow_id").count()
+    replay, stamp = is_terminal("child.status"), F.col("recorded_stamp")
+    new_result = payload.set_fields("input", {**_completed(), _STAMP_ID: F.coalesce(stamp, _new_stamp())})
+    return (
+        parents.withColumn("child_workflow_id", F.concat("workflow_id", F.lit("|child")))
+        .join(children, "child_workflow_id", "left")
+        .join(first_steps, "child_workflow_id", "left")
+        .join(own_steps, "workflow_id", "left")
+        .withColumn("recorded_stamp", payload.as_string(_output_field(_STAMP_ID)))
+        .select(
+            "workflow_id",
+            "child_workflow_id",
+            F.when(F.isnull("child"), "fresh").when(replay, "replay").otherwise("resumed").alias("child_outcome"),
+            F.when(is_failed("child.status"), ERROR).otherwise(SUCCESS).alias("status"),
+            stamp,
+            F.when(replay, F.col("child.output")).otherwise(new_result).alias("child_result"),
+            (2 - F.coalesce("count", F.lit(0))).cast("int").alias("new_steps"),
+        )
+    )
+
+
+def run_parent_child(space: Workspace, parent_key: str, child_key: str, now: datetime) -> DataFrame:
+    """Run parents that start one child, under an id derived from their own, and await its result.
+
+    The derived id is what keeps a rerun from starting a second child. Each parent's result is
+    written down first and all other writes follow from it, so a rerun also returns the same rows.
+    """
+    ledger, statuses = space.copy_of(STEPS), space.copy_of(WORKFLOWS)
+    parents = _open_requests(space, parent_key)
+    decided = space.table("parent_child_results", ["workflow_id"])
+    decided.insert_missing(_relay_decisions(parents, statuses.read(), ledger.read()))
+    runs = decided.read().join(parents, "workflow_id")
+
+    child_id, result, succeeded = F.col("child_workflow_id"), F.col("child_result"), F.col("status") == SUCCESS
+    runs = runs.withColumn("error", F.when(~succeeded, _error("the child failed")))
+    children = runs.where(F.col("child_outcome") != "replay").withColumns(
+        {"workflow_id": child_id, "parent_workflow_id": F.col("workflow_id"), "workflow_key": F.lit(child_key), "output": result}
+    )
+    start = _step(F.lit(0), child_key.partition("/")[2], child_id)
+    parent_steps = runs.select("workflow_id", F.inline(F.array(start, _step(F.lit(1), AWAIT, child_id, result, F.col("error")))))
+    child_steps = children.select("workflow_id", F.inline(F.array(_step(F.lit(0), "stamp", output=result))))
+    ledger.insert_missing(step_rows(parent_steps.unionByName(child_steps), now))
+
+    relayed = payload.write_object({"~:child": payload.escaped(child_id), "~:result": payload.parse(result)})
+    _finish(statuses, children, now)
+    _finish(statuses, runs.withColumn("output", F.when(succeeded, relayed)), now)
+    return runs.select(*decided.schema.names)
+
+
+def run_scheduled_ticks(space: Workspace, ticks: DataFrame) -> DataFrame:
+    """Run a heartbeat for every tick whose run is not recorded; one row per tick.
+
+    A run's id is made of its schedule and tick, so catching up twice runs nothing twice.
+    """
+    ledger, statuses = space.copy_of(STEPS), space.copy_of(WORKFLOWS)
+    tick = payload.with_tag("time/instant", iso_instant("tick"))
+    recorded = statuses.read().where(F.col("workflow_id").startswith("sched-"))
+    is_fresh = F.isnull("recorded")
+    runs = materialize(
+        ticks.withColumn("workflow_id", F.concat_ws("-", F.lit("sched"), "workflow_key", iso_instant("tick")))
+        .join(recorded.select("workflow_id", F.struct("output").alias("recorded")), "workflow_id", "left")
+        .select(
+            "workflow_key",
+            "tick",
+            "workflow_id",
+            F.when(is_fresh, "fresh").otherwise("replay").alias("outcome"),
+            "queue_name",
+            F.when(is_fresh, payload.write_object({"~:beat": tick})).otherwise(F.col("recorded.output")).alias("output"),
+        )
+    )
+    argument = payload.write_object({"~:scheduled/at": tick, "~:schedule/context": F.lit(None).cast("string")})
+    fresh = runs.where(F.col("outcome") == "fresh").withColumns(
+        {
+            "function_id": F.lit(0),
+            "function_name": F.lit("record-beat"),
+            "status": F.lit(SUCCESS),
+            "class_name": class_name("workflow_key"),
+            "workflow_name": workflow_name("workflow_key"),
+            "created_at": F.col("tick"),
+            "updated_at": F.col("tick"),
+            "started_at_epoch_ms": F.unix_millis("tick"),
+            "completed_at_epoch_ms": F.unix_millis("tick"),
+            "recovery_attempts": F.lit(1),
+            "priority": F.lit(0),
+            "input": payload.write_input(argument),
+            "serialization": F.lit(payload.FORMAT),
+        }
+    )
+    # Steps first: a status row is what marks a tick as done.
+    ledger.insert_missing(fresh)
+    statuses.append(fresh)
+    return runs
