@@ -45,8 +45,9 @@ def parse(text: Column | str, serialization: Column | str | None = None) -> Colu
     if serialization is not None:
         text = F.when(F.coalesce(serialization, F.lit(FORMAT)) == FORMAT, text)
     framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    second, third = (F.try_variant_get(framed, f"$[{index}]", "string") for index in (1, 2))
-    return F.when((second == _END_MARK) & third.isNull(), F.try_variant_get(framed, "$[0]", "variant"))
+    is_whole = F.try_variant_get(framed, "$[1]", "string") == _END_MARK
+    # Not a plain `when`: Spark shares the parse only between parts that are always evaluated.
+    return F.get(F.array(F.try_variant_get(framed, "$[0]", "variant")), F.when(is_whole, 0))
 
 
 def field(value: Column, *names: str) -> Column:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions import payload
 from wakeline.functions.times import epoch_ms
+from wakeline.plans.joins import narrowed
 from wakeline.plans.scratch import materialize_counting
 from wakeline.sources.table import Table
 
@@ -108,7 +109,7 @@ def run_step(items: DataFrame, ledger: Table, step: Step, now: datetime | None =
     Returns the items with the step's ``output``, ``error`` and ``serialization`` and whether it was
     ``replayed``. Results are read back from the ledger, so nobody sees one that is not recorded.
     """
-    recorded = ledger.read().where(F.col("function_id") == step.function_id)
+    recorded = narrowed(ledger.read().where(F.col("function_id") == step.function_id), items, ["workflow_id"])
     is_new = F.isnull("_result")
     checked, counts = materialize_counting(
         items.join(recorded.select("workflow_id", F.struct(*_RESULT).alias("_result")), "workflow_id", "left"), new=is_new

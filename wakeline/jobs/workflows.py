@@ -18,6 +18,7 @@ from wakeline.functions.text import class_name, is_blank, is_true, workflow_name
 from wakeline.functions.times import epoch_ms, instant, iso_instant
 from wakeline.jobs.ledger import Step, Work, column_work, run_step, step_rows
 from wakeline.operators.dispatch import first_requests
+from wakeline.plans.joins import narrowed, shuffle_partitions
 from wakeline.plans.running import STEP_BLOCK_BITS
 from wakeline.plans.scratch import materialize
 from wakeline.sources.history import Workspace
@@ -49,7 +50,7 @@ def _open_requests(space: Workspace, workflow_key: str, usable: Column | None =
 
 def _finish(statuses: Table, runs: DataFrame, now: datetime) -> None:
     """Write the outcome of runs; those without a status row get one. Finished rows stay as they are."""
-    stored = statuses.read()
+    stored = narrowed(statuses.read(), runs, ["workflow_id"])
     rows = runs.join(stored.where(is_terminal()), "workflow_id", "left_anti").withColumns(
         {
             "class_name": class_name("workflow_key"),
@@ -113,7 +114,7 @@ def run_fan_out(space: Workspace, workflow_key: str, now: datetime, work: Work =
     items = (
         parents.where(n > 0)
         .withColumn("block", F.explode(F.sequence(F.lit(1), n, F.lit(width))))
-        .repartition(int(space.spark.conf.get("spark.sql.shuffle.partitions")), "parent_id", "block")
+        .repartition(shuffle_partitions(parents), "parent_id", "block")
         .withColumn("item", F.explode(F.sequence("block", F.least(F.col("block") + width - 1, n))))
         .withColumn("workflow_id", F.concat("parent_id", F.lit("|item-"), item.cast("string")))
     )

@@ -99,11 +99,11 @@ def step_sequence_variants(workflows: DataFrame, steps: DataFrame) -> DataFrame:
     release = F.struct("class_name", "workflow_name", "app_version").alias("release")
     runs = workflows.where(has_status(SUCCESS)).select("workflow_id", release)
     own_steps = lookup(steps, runs.select("workflow_id"), "workflow_id", "function_id", "left_semi")
-    variants = (
+    variants = materialize(
         runs.join(step_sequences(own_steps), "workflow_id", "left")
         .groupBy("release", F.coalesce("step_sequence", F.lit("")).alias("step_sequence"))
         .agg(F.count("*").alias("runs"), F.min("workflow_id").alias("example_id"))
     )
-    return lookup(variants, runs.groupBy("release").count(), "release", "example_id").select(
+    return lookup(variants, variants.groupBy("release").agg(F.sum("runs").alias("count")), "release", "example_id").select(
         "release.*", "step_sequence", "runs", (F.col("runs") / F.col("count")).alias("run_share"), "example_id"
     )

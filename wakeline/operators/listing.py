@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wakeline.functions import payload
 from wakeline.functions.status import KNOWN, is_terminal
 from wakeline.functions.times import instant, utc_date
-from wakeline.plans.joins import lookup
+from wakeline.plans.joins import lookup, narrowed
 from wakeline.plans.running import STEP_BLOCK_BITS, running
 
 
@@ -116,7 +116,7 @@ def lookup_statuses(calls: DataFrame, workflows: DataFrame) -> DataFrame:
     answers = workflows.select(
         "workflow_id", "status", "workflow_name", "updated_at", "output", "error", "serialization"
     )
-    return lookup(calls, answers, "workflow_id", "seq").select(
+    return lookup(calls, narrowed(answers, calls, ["workflow_id"]), "workflow_id", "seq").select(
         "seq",
         "workflow_id",
         F.col("status").isNotNull().alias("found"),

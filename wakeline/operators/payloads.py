@@ -15,11 +15,11 @@ BOX_TAG = "java-object"
 BOX_CLASS = "~:java-object/class"
 BOX_REPR = "~:java-object/repr"
 
-# In compact JSON, an unescaped quote before a tilde can only open a string.
+# In JSON, an unescaped quote before a tilde can only open a string.
 _OPENING = r'(?<!\\)"(?=~)'
 _CONTENT = r'(?:[^"\\]++|\\.)*+'
-_TAG_NAME = rf'{_OPENING}(~#{_CONTENT})":'
-_TAG_PREFIX = rf'{_OPENING}(~(?:[^~^`"\\]|\\u....|\\.))(?={_CONTENT}"(?!:))'
+_TAG_NAME = rf'{_OPENING}(~#{_CONTENT})"\s*+:'
+_TAG_PREFIX = rf'{_OPENING}(~(?:[^~^`"\\]|\\u....|\\.))(?={_CONTENT}"(?!\s*+:))'
 
 FormatReader = Callable[[Column], Column]
 """Turns the stored text of one format into a VARIANT, or into null if it cannot."""
@@ -136,13 +136,14 @@ def tag_census(rows: DataFrame, column: str, by: str) -> DataFrame:
     """Per ``by`` and type tag, its ``occurrences`` in readable payloads and the ``payloads`` that have it.
 
     A tag is a field name that starts with ``~#`` or the two-character prefix of a string value. The
-    payload is rewritten as compact JSON first, in which a pattern can tell where strings start.
+    payload is written anew first, so that every character has one spelling.
     """
+    may_hold_tag = F.col(column).rlike(rf"\\u|{_TAG_NAME}|{_TAG_PREFIX}")
     compact = F.to_json(payload.parse(column, "serialization"))
     spelled = F.concat(*(F.regexp_extract_all("compact", F.lit(pattern)) for pattern in (_TAG_NAME, _TAG_PREFIX)))
     unescaped = F.try_parse_json(F.concat(F.lit('"'), "tag", F.lit('"'))).cast("string")
     return (
-        rows.where(F.isnotnull(column))
+        rows.where(may_hold_tag)
         .select(by, compact.alias("compact"))
         .select(by, F.sort_array(spelled).alias("tags"))
         .select(by, "tags", F.posexplode_outer("tags").alias("index", "tag"))

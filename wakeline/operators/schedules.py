@@ -11,7 +11,7 @@ from wakeline.functions import cron
 from wakeline.functions.text import workflow_key
 from wakeline.functions.times import ceil_div, floor_div, instant
 from wakeline.operators.definitions import last_submitted
-from wakeline.plans.joins import lookup
+from wakeline.plans.joins import lookup, shuffle_partitions
 from wakeline.plans.running import carry_forward
 from wakeline.plans.scratch import materialize
 
@@ -87,9 +87,8 @@ def tick_hours(schedules: DataFrame, start: datetime, end: datetime, since_regis
 
 def _ticks(hours: DataFrame) -> DataFrame:
     """One row per tick. An hour can hold 3,600, so the hours are spread over all tasks first."""
-    tasks = int(hours.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        hours.repartition(tasks, "workflow_key", "hour")
+        hours.repartition(shuffle_partitions(hours), "workflow_key", "hour")
         .withColumn("index", F.explode(F.sequence("first", F.col("stop") - 1)))
         .withColumn("tick", F.timestamp_seconds(_tick_at(F.col("index"))))
     )

@@ -10,6 +10,7 @@ from wakeline.functions.steps import AWAIT, SET_EVENT, SLEEP, is_named, is_timed
 from wakeline.plans.intervals import containing_spans
 from wakeline.plans.joins import lookup
 from wakeline.plans.running import running
+from wakeline.plans.scratch import materialize
 
 
 def step_overlaps(steps: DataFrame) -> DataFrame:
@@ -40,7 +41,8 @@ def step_overlaps(steps: DataFrame) -> DataFrame:
     )
     outer_end = F.col("last") + 1
     plain_kind = F.when(F.col("inner_end") <= outer_end, "nested_step").otherwise("overlapping_step")
-    return containing_spans(inner, outer, "workflow_id", "inner_function_id").select(
+    enclosed = materialize(containing_spans(inner, outer, "workflow_id"))
+    return lookup(inner, enclosed, ["workflow_id", "at"], "inner_function_id", "inner").select(
         "workflow_id",
         "outer_function_id",
         "inner_function_id",

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.steps import names_child
 from wakeline.functions.text import is_true
 from wakeline.plans.joins import lookup
+from wakeline.plans.running import in_ranges
 from wakeline.plans.scratch import materialize, materialize_counting
 
 DEFAULT_MAX_DEPTH = 10
@@ -139,70 +140,61 @@ def tree_steps(workflows: DataFrame, steps: DataFrame, roots: DataFrame) -> Data
 
 
 def _open_object(*columns: str) -> Column:
-    """A JSON object of the non-null columns, without its closing brace."""
-    text = F.to_json(F.struct(*columns), {"ignoreNullFields": "true"})
-    return F.left(text, F.length(text) - 1)
+    """A JSON object of the non-null text and boolean columns, without its closing brace."""
+    return F.rtrim(F.to_json(F.struct(*columns), {"ignoreNullFields": "true"}), F.lit("}"))
 
 
-def _piece(place: Column, text: Column, nodes: int = 0, steps: int = 0) -> Column:
-    return F.struct(place.alias("place"), text.alias("text"), F.lit(nodes).alias("nodes"), F.lit(steps).alias("steps"))
-
-
-def document_pieces(workflows: DataFrame, steps: DataFrame, roots: DataFrame) -> DataFrame:
-    """The JSON documents of the trees under ``roots``, cut into one or two pieces per node and step.
-
-    A tree's pieces of ``text``, in order of ``place``, spell its document. No piece grows with the
-    tree, so a document too large for one value can still be sorted and written out from here.
-    """
+def _pieces(workflows: DataFrame, steps: DataFrame, roots: DataFrame) -> DataFrame:
+    """The text of each node's opening, each step and each node's closing, with its ``place`` in the document."""
     nodes, mentions = _expand(workflows, steps, roots)
-    nodes = materialize(_with_status(nodes, workflows.select("workflow_id"), "left_semi"))
-    steps = lookup(steps, nodes.select("workflow_id").distinct(), "workflow_id", "function_id", "left_semi")
     first_steps = steps.groupBy("workflow_id").agg(F.min("function_id").alias("first_step"))
-
-    # Within a node or a step, 0 is its opening text, 1 what it contains and 2 its closing text.
-    opening, inside, closing = (F.lit(part).cast("long") for part in range(3))
-    at_node = F.flatten(F.transform("route", lambda via: F.array(inside, via, inside)))
-    at_step = F.concat(at_node, F.array(inside, "function_id"))
-
-    node_text = F.concat(_open_object("workflow_id", "status", "workflow_name", "input", "output"), F.lit(',"steps":['))
-    node_pieces = F.array(
-        _piece(F.array_append(at_node, opening), node_text, nodes=1),
-        _piece(F.array_append(at_node, closing), F.when(F.col("depth") > 0, "]}}").otherwise("]}")),
+    opening = F.concat(_open_object("workflow_id", "status", "workflow_name", "input", "output"), F.lit(',"steps":['))
+    nodes = materialize(
+        _with_status(nodes, workflows.join(first_steps, "workflow_id", "left"), "inner").select(
+            *nodes.columns, "first_step", opening.alias("opening")
+        )
     )
+    # Below the ordinal of a step come its own text, then its child's opening, steps and closing.
+    own, opens, contains, closes = (F.lit(part).cast("long") for part in range(4))
+    at_node = F.flatten(F.transform("route", lambda via: F.array(contains, via)))
     step_text = F.concat(
         F.when(F.col("function_id") == F.col("first_step"), "").otherwise(","),
         _open_object("function_id", "function_name", "output", "child_workflow_id", "expanded"),
         F.when(F.col("expanded") & ~F.col("child_missing"), ',"child_workflow":').otherwise("}"),
     )
-    step_pieces = F.array(_piece(F.array_append(at_step, opening), step_text, steps=1))
 
-    of_nodes = _with_status(nodes, workflows, "inner").select(*_TREE, F.inline(node_pieces))
-    of_steps = _steps_of(_with_status(nodes, first_steps, "inner"), steps, mentions, workflows)
-    return of_nodes.unionByName(of_steps.select(*_TREE, F.inline(step_pieces)))
+    def pieces(rows: DataFrame, text: Column, *place: Column, nodes: int = 0, steps: int = 0) -> DataFrame:
+        counts = (F.lit(nodes).alias("node_count"), F.lit(steps).alias("step_count"))
+        return rows.select(*_TREE, F.concat(at_node, F.array(*place)).alias("place"), text.alias("text"), *counts)
 
+    step_rows = _steps_of(nodes.drop("opening"), steps, mentions, workflows)
+    return (
+        pieces(nodes, F.col("opening"), opens, nodes=1)
+        .union(pieces(step_rows, step_text, contains, F.col("function_id"), own, steps=1))
+        .union(pieces(nodes, F.when(F.col("depth") > 0, "]}}").otherwise("]}"), closes))
+    )
+
+
+def _joined(pieces: DataFrame, *keys: str) -> DataFrame:
+    return pieces.groupBy(*keys).agg(
+        F.min("place").alias("place"),
+        F.concat_ws("", F.sort_array(F.collect_list(F.struct("place", "text")))["text"]).alias("text"),
+        *(F.sum(name).alias(name) for name in ("node_count", "step_count")),
+    )
 
-def tree_documents(workflows: DataFrame, steps: DataFrame, roots: DataFrame) -> DataFrame:
-    """One nested JSON document per root, with every expanded child in place.
 
-    Neighbouring pieces are joined within range partitions first, so a large tree is sorted by many
-    tasks and the last step only strings a few parts together. A document is one value and must fit
-    in one; beyond that, use :func:`document_pieces`.
+def document_parts(workflows: DataFrame, steps: DataFrame, roots: DataFrame) -> DataFrame:
+    """The nested JSON document of each tree under ``roots``, with every expanded child in place.
+
+    A tree's parts of ``text``, in order of ``place``, spell its document. A large tree is sorted and
+    joined by many tasks, one part each, so this form works for trees of any size.
     """
+    pieces = in_ranges(materialize(_pieces(workflows, steps, roots)), [*_TREE, "place"], "part")
+    return _joined(pieces, *_TREE, "part").drop("part")
 
-    def joined(pieces: DataFrame, *keys: str) -> DataFrame:
-        return pieces.groupBy(*keys).agg(
-            F.min("place").alias("place"),
-            F.array_join(F.sort_array(F.collect_list(F.struct("place", "text")))["text"], "").alias("text"),
-            F.sum("nodes").alias("nodes"),
-            F.sum("steps").alias("steps"),
-        )
 
-    pieces = materialize(document_pieces(workflows, steps, roots))
-    ranges = pieces.repartitionByRange(*_TREE, "place").withColumn("part", F.spark_partition_id())
-    return joined(joined(ranges, *_TREE, "part"), *_TREE).select(
-        F.col("root_id").alias("workflow_id"),
-        "max_depth",
-        F.col("text").alias("document"),
-        F.col("nodes").alias("node_count"),
-        F.col("steps").alias("step_count"),
+def whole_documents(parts: DataFrame) -> DataFrame:
+    """:func:`document_parts` strung together. Each document is one value, which Spark limits to 2 GB."""
+    return _joined(parts, *_TREE).select(
+        F.col("root_id").alias("workflow_id"), "max_depth", F.col("text").alias("document"), "node_count", "step_count"
     )

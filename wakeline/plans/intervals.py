@@ -4,16 +4,18 @@ Joining on the key alone would pair every point of a key with every one of its s
 here add a cell of time to the key. Cells come in widths that are powers of two (``level``), a
 span lies in two cells at most, and a point visits one cell for each width that its key uses.
 
-Points have the integer column ``at``; spans have ``first`` and ``last``, both inclusive.
+Points have the integer column ``at``; spans have ``first`` and ``last``, both inclusive. Only
+distinct points are matched, so any number of rows at one instant costs no more than one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.plans.joins import lookup
-from wakeline.plans.running import carry_forward
+from wakeline.plans.running import BLOCK_BITS, carry_forward
+from wakeline.plans.scratch import materialize
 
 _LEVEL_STEP = 4
 _SIGN_BIT = 63
@@ -23,37 +25,42 @@ def _bit_length(value: Column) -> Column:
     return F.length(F.bin(value))
 
 
+def _length() -> Column:
+    return F.coalesce(F.try_subtract("last", "first"), F.lit(2**_SIGN_BIT - 1))
+
+
 def _cell(time: str) -> Column:
     return F.call_function("shiftright", F.col(time), F.col("level"))
 
 
-def _visits(points: DataFrame, spans: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Each point once for every level at which its key has spans, with the cell it falls into."""
+def _with_levels(points: DataFrame, spans: DataFrame, key: str) -> DataFrame:
+    """The distinct points, each with the ``levels`` of its key's spans as bits, and the ``longest`` span."""
     level_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("level"))
-    used = spans.groupBy(key).agg(F.bit_or(level_bit).alias("levels"))
-    levels = F.filter(F.sequence(F.lit(0), _bit_length(F.col("levels")) - 1), lambda bit: F.getbit("levels", bit) == 1)
-    return (
-        lookup(points, used.withColumn("levels", levels), key, spread_by, "inner")
-        .withColumn("level", F.explode_outer("levels"))
-        .withColumn("cell", _cell("at"))
-        .drop("levels")
-    )
+    used = spans.groupBy(key).agg(F.bit_or(level_bit).alias("levels"), F.max(_length()).alias("longest"))
+    # An outer join, or Spark might broadcast the points and unfold all of one key in a single task.
+    return lookup(points.select(key, "at").dropna().distinct(), used, key, "at").fillna({"levels": 0})
 
 
-def containing_spans(points: DataFrame, spans: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """One row per point and span of the same key with ``first <= at <= last``.
+def _visits(points: DataFrame) -> DataFrame:
+    """Each point once per level, with the cell that it falls into."""
+    bits = F.sequence(F.lit(0), _bit_length(F.col("levels")) - 1)
+    levels = F.filter(bits, lambda bit: F.getbit("levels", bit) == 1)
+    return points.withColumn("level", F.explode(levels)).withColumn("cell", _cell("at")).drop("levels")
+
+
+def containing_spans(points: DataFrame, spans: DataFrame, key: str) -> DataFrame:
+    """One row per distinct ``(key, at)`` and span of that key with ``first <= at <= last``.
 
     A span's cells are about as wide as the span is long, so it only meets points near it.
     """
-    bits = _bit_length(F.coalesce(F.try_subtract("last", "first"), F.lit(-1)))
-    level = F.least(F.ceil(bits / _LEVEL_STEP).cast("int") * _LEVEL_STEP, F.lit(_SIGN_BIT))
+    level = F.least(F.ceil(_bit_length(_length()) / _LEVEL_STEP).cast("int") * _LEVEL_STEP, F.lit(_SIGN_BIT))
     spans = spans.where(F.col("first") <= F.col("last")).withColumn("level", level)
     placed = spans.withColumn("cell", F.explode(F.sequence(_cell("first"), _cell("last"))))
     return (
-        _visits(points, spans, key, spread_by)
+        _visits(_with_levels(points, spans, key))
         .join(placed, [key, "level", "cell"])
         .where(F.col("at").between(F.col("first"), F.col("last")))
-        .drop("level", "cell")
+        .drop("level", "cell", "longest")
     )
 
 
@@ -61,25 +68,33 @@ def best_containing_span(points: DataFrame, spans: DataFrame, key: str, value: s
     """For each distinct ``(key, at)`` inside a span, the greatest ``value`` of the spans it is in.
 
     The work does not grow with how deeply spans overlap. Each span is cut at the coarsest cell
-    border inside it. Its left part runs to the end of an even cell and contains the points there
-    from ``first`` on; its right part opens an odd cell and contains the points up to ``last``.
-    With time mirrored in odd cells, both are the same question: a running maximum.
+    border inside it, so both parts reach from that border into their cell. A part contains the
+    points of its cell that are at most as far from the border as its own end. Walking each cell
+    towards the border, the answer is a running maximum.
     """
 
-    def mirrored(time: str) -> Column:
-        # The sign bit counts the other way: it is set in the left one of its two cells.
+    def towards_border(time: str) -> Column:
+        """Minus the distance from the border. The sign bit, unlike the others, is set to the left of it."""
         on_the_right = (F.getbit(time, "level") == 1) != (F.col("level") == _SIGN_BIT)
-        return F.when(on_the_right, F.bitwise_not(time)).otherwise(F.col(time))
+        high_bits = F.call_function("shiftleft", F.lit(-1).cast("long"), F.col("level"))
+        return F.when(on_the_right, F.bitwise_not(time)).otherwise(F.col(time)).bitwiseOR(high_bits).alias("position")
 
+    cell = [key, "level", "cell"]
     level = _bit_length(F.col("first").bitwiseXOR(F.col("last"))) - 1
     spans = spans.where(F.col("first") <= F.col("last")).withColumn("level", level)
-    parts = spans.withColumn("end", F.explode(F.array("first", "last"))).withColumns(
-        {"cell": _cell("end"), "position": mirrored("end")}
+    parts = spans.withColumn("end", F.explode(F.array("first", "last"))).select(
+        key, "level", _cell("end").alias("cell"), towards_border("end"), value
     )
-    visits = _visits(points.select(key, "at").distinct(), spans, key, "at").withColumn("position", mirrored("at"))
-    return (
-        carry_forward(visits, parts, [key, "level", "cell"], "position", value)
-        .where(F.col(value).isNotNull())
-        .groupBy(key, "at")
-        .agg(F.max(value).alias(value))
+    visits = (
+        _visits(materialize(_with_levels(points, spans, key)))
+        .select(*cell, towards_border("at"), "at", "longest")
+        .where(F.bitwise_not("position") <= F.col("longest"))
+        .drop("longest")
     )
+    # Most cells are too narrow to be crowded, and a plain window will do for them.
+    is_narrow = F.col("level") <= BLOCK_BITS
+    so_far = F.max(value).over(Window.partitionBy(*cell).orderBy("position"))
+    best_parts = parts.where(is_narrow).groupBy(*cell, "position").agg(F.max(value).alias(value))
+    narrow = visits.where(is_narrow).unionByName(best_parts, allowMissingColumns=True).withColumn(value, so_far)
+    wide = carry_forward(visits.where(~is_narrow), parts.where(~is_narrow), cell, "position", value)
+    return narrow.unionByName(wide).dropna(subset=["at", value]).groupBy(key, "at").agg(F.max(value).alias(value))

@@ -1,4 +1,4 @@
-"""Equi-joins whose left side may be dominated by a few keys."""
+"""Equi-joins for sides that are lopsided: dominated by a few keys, or far apart in size."""
 
 from __future__ import annotations
 
@@ -11,21 +11,56 @@ _SAMPLE_SHARE = 0.02
 _LEAST_SAMPLED_ROWS = 10
 _MOST_HOT_KEYS = 256
 _LEAST_SALTS = 32
+_COMPRESSION = 8
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:
-    """The size check that Spark applies before it broadcasts a side of a join."""
+    """Whether the rows are under the session's broadcast threshold with room to spare.
+
+    Spark's estimates start from compressed file sizes, and it gives a broadcast up again if the rows
+    turn out larger. Nothing is hinted on the strength of this check: Spark still decides.
+    """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return limit >= 0 and rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return limit >= 0 and rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() * _COMPRESSION <= limit
+
+
+def _require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    """Equal values of different types hash differently, so a join by hash would silently lose rows."""
+    for key in keys:
+        types = {side.schema[key].dataType.simpleString() for side in (left, right)}
+        if len(types) > 1:
+            raise TypeError(f"the key {key} has different types: {' and '.join(sorted(types))}")
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the most frequent keys. The sample steers where rows go, never which rows come out."""
-    sampled = facts.select(F.xxhash64(*keys).alias("key")).sample(_SAMPLE_SHARE, seed=0)
-    frequent = sampled.groupBy("key").count().where(F.col("count") >= _LEAST_SAMPLED_ROWS)
+    hashes = facts.select(F.xxhash64(*keys).alias("key"))
+    if _fits_broadcast(hashes):
+        return []
+    frequent = hashes.sample(_SAMPLE_SHARE, seed=0).groupBy("key").count().where(F.col("count") >= _LEAST_SAMPLED_ROWS)
     return [row.key for row in frequent.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)]
 
 
+def narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A part of ``table`` that holds at least every match for the keys of ``rows``.
+
+    Spark cannot broadcast the kept side of an outer or anti join, so looking up a small batch in a
+    large history would shuffle the history. If the batch's keys are under the broadcast threshold,
+    they filter the history during its scan instead; otherwise the table comes back whole.
+    """
+    _require_same_types(rows, table, keys)
+    wanted = rows.select(*keys)
+    if _fits_broadcast(table) or not _fits_broadcast(wanted):
+        return table
+    hashes = wanted.select(F.xxhash64(*keys).alias("_wanted")).distinct()
+    return table.withColumn("_wanted", F.xxhash64(*keys)).join(hashes, "_wanted", "left_semi").drop("_wanted")
+
+
 def lookup(
     facts: DataFrame,
     table: DataFrame,
@@ -35,20 +70,23 @@ def lookup(
 ) -> DataFrame:
     """``facts.join(table, on, how)`` without sending all facts of one key to one task.
 
-    If a side is under the session's broadcast threshold the join is left to Spark. Otherwise the
-    facts of each hot key are salted by ``spread_by``, columns that tell them apart, and only the
-    table's rows of those keys are repeated per salt. Adaptive execution alone is not enough: it
-    does not split a join whose table comes straight out of an aggregation.
+    A table under the session's broadcast threshold is left to Spark. Otherwise the facts of each hot
+    key are salted by ``spread_by``, columns that tell them apart, and only the table's rows of those
+    keys are repeated per salt. Adaptive execution alone is not enough: it does not split a join whose
+    table comes straight out of an aggregation. The keys must have the same types on both sides.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup keeps or filters its facts; {how!r} does neither")
     keys = [on] if isinstance(on, str) else list(on)
     spread = [spread_by] if isinstance(spread_by, str) else list(spread_by)
-    hot_keys = [] if _fits_broadcast(table) or _fits_broadcast(facts) else _hot_keys(facts, keys)
+    if how in ("left_semi", "left_anti"):
+        table = table.select(*keys)
+    _require_same_types(facts, table, keys)
+    hot_keys = [] if _fits_broadcast(table) else _hot_keys(facts, keys)
     if not hot_keys:
         return facts.join(table, keys, how)
 
-    salts = max(_LEAST_SALTS, int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    salts = max(_LEAST_SALTS, shuffle_partitions(facts))
     copies = F.when(F.xxhash64(*keys).isin(hot_keys), salts).otherwise(1)
     salted = facts.withColumn("_salt", F.pmod(F.hash(*spread), copies))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))

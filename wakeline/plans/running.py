@@ -75,13 +75,18 @@ def running(
     return _scan_blocks(blocked, keys, [position], folds, inclusive)
 
 
-def ranked(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number the rows of each key from 1 along any ascending order without ties.
+def in_ranges(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Add a block number that rises with ``order``. The blocks are even whatever the values look like.
 
-    The blocks are Spark's own range partitions, which are even whatever the values look like.
-    They are written down once because their borders come from a sample.
+    They are Spark's own range partitions, whose borders come from a sample: materialize the result
+    before reading it twice.
     """
-    blocked = materialize(rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id()))
+    return rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id())
+
+
+def ranked(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Number the rows of each key from 1 along any ascending order without ties."""
+    blocked = materialize(in_ranges(rows, [*keys, *order], "_block"))
     return _scan_blocks(blocked, keys, order, {name: (F.sum, F.lit(1))}, inclusive=True)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wakeline.plans.joins import narrowed
 from wakeline.sources import files
 from wakeline.sources.schemas import conform
 
@@ -81,7 +82,12 @@ class Table:
 
     def insert_missing(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add those of the rows, one per key, whose key the table lacks."""
-        return self.append(self._without_keys(rows, self._scan(self._current())) if self.exists() else rows, label)
+        commits = self._current()
+        if commits:
+            stored = self._scan(commits).drop("commit")
+            rows = conform(rows, stored.schema)
+            rows = self._without_keys(rows, narrowed(stored.select(*self.key), rows, self.key))
+        return self.append(rows, label)
 
     def upsert(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Put the rows, one per key, in place of any with the same key."""
@@ -167,7 +173,7 @@ def patched(stored: DataFrame, changes: DataFrame, key: str, columns: Sequence[s
     A change to a stored row takes ``columns`` from the change and the rest from that row. A change
     without a stored row is taken as it is.
     """
-    old = stored.select(key, F.struct(*stored.columns).alias("_old"))
+    old = narrowed(stored, changes, [key]).select(key, F.struct(*stored.columns).alias("_old"))
     kept = [name for name in stored.columns if name != key and name not in columns]
     return (
         conform(changes, stored.schema)

@@ -17,7 +17,7 @@ from wakeline.functions.times import floor_div
 from wakeline.jobs.ledger import Step, run_step
 from wakeline.operators import dispatch
 from wakeline.operators.definitions import registry
-from wakeline.plans.joins import lookup
+from wakeline.plans.joins import lookup, narrowed
 from wakeline.plans.running import MICROSECOND_BLOCK_BITS, as_of_join
 from wakeline.plans.scratch import materialize
 from wakeline.sources.history import Workspace
@@ -67,7 +67,7 @@ def run_once(space: Workspace, requests: DataFrame, step: Step) -> StreamJob:
     )
 
     def answer(batch: DataFrame, _: int) -> None:
-        unanswered = batch.distinct().join(answers.read(), "workflow_id", "left_anti")
+        unanswered = batch.distinct().join(narrowed(answers.read(), batch, ["workflow_id"]), "workflow_id", "left_anti")
         answers.append(run_step(unanswered, ledger, step))
 
     ids = requests.where(~is_blank("workflow_id")).select("workflow_id")
