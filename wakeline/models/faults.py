@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions import payload
 from wakeline.functions.text import fingerprint, is_blank
-from wakeline.operators.errors import innermost_causes, signature
+from wakeline.operators.errors import DEFAULT_MESSAGE, innermost_causes, signature
 from wakeline.plans.joins import lookup
 from wakeline.plans.scratch import materialize
 from wakeline.plans.walks import walk_ends
@@ -21,14 +21,17 @@ _BANDS = 16
 _HASHES_PER_BAND = 2
 _STACK_FRAME = r"\n\s+at \S"
 # Masks and the field names of a cut-off stored error say nothing about the fault.
-_FILLER = r"<n>|<uuid>|~:ex/[a-z]*"
+_FILLER = r"<n>|<uuid>|<name>|~:ex/[a-z]*"
+# Files, hosts and addresses vary like numbers do. The class, which opens the text, is kept.
+_NAME = r"(?<= )[^\s./]*+(?:[./]++[^\s./]++)++"
 _WORD = r"\p{L}++(?:[._-]++\p{L}++)*+"
 
 
 def _texts(steps: DataFrame, logs: DataFrame) -> DataFrame:
     """Every error ``text``, as a stack trace would begin, and whether it was ``logged``."""
     legible = steps.where(F.coalesce("serialization", F.lit(payload.FORMAT)) == payload.FORMAT)
-    stored = innermost_causes(legible).select(F.concat_ws(": ", "error_class", "message").alias("text"), F.lit(False).alias("logged"))
+    text = F.concat_ws(": ", "error_class", F.nullif("message", F.lit(DEFAULT_MESSAGE)))
+    stored = innermost_causes(legible).select(text.alias("text"), F.lit(False).alias("logged"))
     reports = logs.where((F.lower("severity") == "error") | F.col("message").rlike(_STACK_FRAME))
     return stored.union(reports.select("message", F.lit(True))).where(~is_blank("text"))
 
@@ -42,7 +45,7 @@ def _wordings(texts: DataFrame) -> DataFrame:
     def words(text: Column) -> Column:
         return F.array_distinct(F.regexp_extract_all(F.regexp_replace(text, _FILLER, ""), F.lit(_WORD), 0))
 
-    lines = F.split(F.btrim("text", F.lit(" \t\r\n")), "\n", 2)
+    lines = F.split(F.regexp_replace(F.btrim("text", F.lit(" \t\r\n")), _NAME, "<name>"), "\n", 2)
     counted = texts.groupBy(
         signature(lines[0]).alias("headline"), signature(F.coalesce(F.get(lines, 1), F.lit(""))).alias("details")
     ).agg(F.count_if(~F.col("logged")).alias("step_errors"), F.count_if("logged").alias("log_lines"))

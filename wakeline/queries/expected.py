@@ -13,12 +13,12 @@ _FOLDER = files(__package__) / "sql"
 _INCLUDE = re.compile(r"@\{(\w+)\}")
 
 
-def _with_includes(text: str) -> str:
+def with_includes(text: str) -> str:
     """Replace each ``@{name}`` by ``sql/shared/name.sql``."""
-    return _INCLUDE.sub(lambda found: _with_includes((_FOLDER / "shared" / f"{found[1]}.sql").read_text("utf-8").strip()), text)
+    return _INCLUDE.sub(lambda found: with_includes((_FOLDER / "shared" / f"{found[1]}.sql").read_text("utf-8").strip()), text)
 
 
 def expected_sql() -> dict[str, str]:
     """The statement of every query that has one, by query name."""
     statements = sorted((entry for entry in _FOLDER.iterdir() if entry.name.endswith(".sql")), key=lambda entry: entry.name)
-    return {entry.name.removesuffix(".sql"): _with_includes(entry.read_text("utf-8")) for entry in statements}
+    return {entry.name.removesuffix(".sql"): with_includes(entry.read_text("utf-8")) for entry in statements}

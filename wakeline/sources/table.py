@@ -54,9 +54,9 @@ class Table:
         self.partition_by = list(partition_by)
         self._finished: set[_Commit] = set()
 
-    def exists(self) -> bool:
-        """Whether anything has been committed."""
-        return bool(self._commits())
+    def exists(self, label: str | None = None) -> bool:
+        """Whether anything, or a write with this label, has been committed."""
+        return any(label in (None, commit.label) for commit in self._commits())
 
     def read(self, before: str | None = None) -> DataFrame:
         """The rows as of now, or as they were just before the commit with this label.

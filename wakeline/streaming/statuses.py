@@ -104,8 +104,12 @@ def timeouts(space: Workspace, feed: DataFrame) -> StreamJob:
     def standing() -> DataFrame:
         return alerts.read().where(F.col("action") != "withdrawn").drop("action")
 
-    def judge(batch: DataFrame, _: int) -> None:
-        changed = watched.append(batch)
+    def judge(batch: DataFrame, batch_id: int) -> None:
+        label = f"batch-{batch_id}"
+        if watched.exists(label):
+            # Stored before a stop. Spark still has to run the batch to bring its own state up to date.
+            batch.count()
+        changed = watched.append(batch, label)
         readings = clock.read().withColumn("before", F.col("clock_ms")).unionByName(changed, allowMissingColumns=True)
         before, now = readings.agg(F.max("before"), F.max("clock_ms")).first()
         deadline = F.col("deadline_epoch_ms")
