@@ -49,12 +49,13 @@ def test_lookup_refuses_what_it_cannot_salt(spark):
 
 
 def test_narrowing_keeps_every_match_and_needs_small_keys(spark, no_broadcast):
-    def kept(session):
-        table = session.range(1_000_000).select(F.nullif("id", F.lit(0)).alias("key"))
-        return narrowed(table, frame(session, "key BIGINT", [(5,), (5,), (None,)]), ["key"])
+    def kept(session, keys):
+        table = session.range(2_000_000).select(F.nullif("id", F.lit(0)).alias("key"))
+        return narrowed(table, keys, ["key"])
 
-    assert tuples(kept(spark)) == [(None,), (5,)]
-    assert kept(no_broadcast).count() == 1_000_000
+    few = frame(spark, "key BIGINT", [(5,), (5,), (None,)])
+    assert tuples(kept(spark, few)) == [(None,), (5,)]
+    assert kept(spark, spark.range(1_000_000).toDF("key")).count() == kept(no_broadcast, few).count() == 2_000_000
 
 
 @pytest.mark.parametrize("inclusive", [True, False])

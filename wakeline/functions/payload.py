@@ -34,6 +34,11 @@ Reader = Callable[[Column], Column]
 _END_MARK = "end of payload 5f0c1e"
 
 
+def format_name(serialization: Column | str = "serialization") -> Column:
+    """The format of a row's payloads. A row that names none is in the standard one."""
+    return F.coalesce(serialization, F.lit(FORMAT))
+
+
 def parse(text: Column | str, serialization: Column | str | None = None) -> Column:
     """The payload as a VARIANT, or null if it is null or unreadable.
 
@@ -43,7 +48,7 @@ def parse(text: Column | str, serialization: Column | str | None = None) -> Colu
     """
     text = column(text)
     if serialization is not None:
-        text = F.when(F.coalesce(serialization, F.lit(FORMAT)) == FORMAT, text)
+        text = F.when(format_name(serialization) == FORMAT, text)
     framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
     is_whole = F.try_variant_get(framed, "$[1]", "string") == _END_MARK
     # Not a plain `when`: Spark shares the parse only between parts that are always evaluated.

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.steps import duration_ms, is_timed
 from wakeline.functions.text import stored_bytes
+from wakeline.operators.replay import with_move
 from wakeline.plans.joins import lookup
-from wakeline.plans.running import STEP_BLOCK_BITS, running
 from wakeline.plans.scratch import materialize
 
 # In logarithms: a step that always takes the same time may still vary by a quarter unremarked.
@@ -22,6 +22,18 @@ def _surprise(measure: str) -> Column:
     return ((F.col(measure) - F.col(f"{measure}_mean")) / spread) ** 2 / 2
 
 
+def _usual(observed: DataFrame) -> DataFrame:
+    """Per kind and move: its ``count`` among all ``departures`` from the step before, and its step's profile."""
+    profiles = observed.groupBy("kind", "function_name").agg(
+        *(F.avg(measure).alias(f"{measure}_mean") for measure in _MEASURES),
+        *(F.stddev_pop(measure).alias(f"{measure}_spread") for measure in _MEASURES),
+    )
+    moves = observed.groupBy("kind", "move").count().select("*", "move.function_name", F.struct("move.previous").alias("origin"))
+    departures = moves.groupBy("kind", "origin").agg(F.sum("count").alias("departures"))
+    shares = lookup(moves, departures, ["kind", "origin"], "function_name", "inner")
+    return materialize(shares.join(profiles, ["kind", "function_name"]).drop("function_name", "origin"))
+
+
 def unusual_runs(workflows: DataFrame, steps: DataFrame, threshold: float = 8.0) -> DataFrame:
     """One row per workflow with steps, scored against the other runs of its class and name.
 
@@ -38,29 +50,14 @@ def unusual_runs(workflows: DataFrame, steps: DataFrame, threshold: float = 8.0)
         F.when(is_timed(), F.log1p(duration_ms())).alias("duration"),
         F.when(F.isnotnull("output"), F.log1p(stored_bytes("output"))).alias("size"),
     )
-    previous = {"previous": (F.max, F.struct("function_id", "function_name"))}
-    ordered = running(measured, ["workflow_id"], "function_id", previous, inclusive=False, block_bits=STEP_BLOCK_BITS)
-    observed = materialize(
-        lookup(ordered, kinds, "workflow_id", "function_id", "inner").withColumn(
-            "previous", F.struct(F.col("previous.function_name"))
-        )
-    )
-    profiles = observed.groupBy("kind", "function_name").agg(
-        *(F.avg(measure).alias(f"{measure}_mean") for measure in _MEASURES),
-        *(F.stddev_pop(measure).alias(f"{measure}_spread") for measure in _MEASURES),
-    )
-    move = ["kind", "previous", "function_name"]
-    moves = observed.groupBy(*move).count()
-    departures = moves.groupBy("kind", "previous").agg(F.sum("count").alias("departures"))
-    usual = materialize(moves.join(departures, ["kind", "previous"]).join(profiles, ["kind", "function_name"]))
-
+    observed = materialize(lookup(with_move(measured), kinds, "workflow_id", "function_id", "inner"))
     surprises = {"order": F.log(F.col("departures") / F.col("count")), **{name: _surprise(name) for name in _MEASURES}}
     findings = [
         F.struct(F.round(F.coalesce(value, F.lit(0.0)), 4).alias("score"), F.lit(name).alias("reason"), "function_id")
         for name, value in surprises.items()
     ]
     worst = (
-        lookup(observed, usual, move, ["workflow_id", "function_id"], "inner")
+        lookup(observed, _usual(observed), ["kind", "move"], ["workflow_id", "function_id"], "inner")
         .groupBy("workflow_id", "kind")
         .agg(*(F.max(finding).alias(name) for name, finding in zip(surprises, findings)))
     )

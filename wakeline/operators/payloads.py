@@ -194,7 +194,7 @@ def decode_by_format(workflows: DataFrame, steps: DataFrame, readers: Mapping[st
     readers = {payload.FORMAT: payload.parse, **readers}
     of_workflows = workflows.unpivot(["workflow_id", "serialization"], ["input", "output", "error"], "part", "text")
     of_steps = steps.unpivot(["workflow_id", "function_id", "serialization"], ["output", "error"], "part", "text")
-    name = F.coalesce("serialization", F.lit(payload.FORMAT))
+    name = payload.format_name()
     decoded = F.coalesce(*(F.when(name == known, F.to_json(read(F.col("text")))) for known, read in readers.items()))
     state = F.when(~name.isin(*readers), "no_reader").when(F.isnull("decoded"), "unreadable").otherwise("decoded")
     return (

@@ -194,25 +194,22 @@ def hourly_backlog(workflows: DataFrame, queues: DataFrame, start: datetime, end
         )
         .agg(F.count("*").alias("arrivals"), F.min(entered).alias("entered"))
     )
-    seen_waiting = stays.where(F.col("enters") < F.col("leaves"))
-    marks = queues.select("queue_name", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("hour"), F.lit(True).alias("wanted"))
-    for part in (
-        stays.select("queue_name", F.col("enters").alias("hour"), "arrivals"),
-        seen_waiting.select("queue_name", F.col("enters").alias("hour"), F.col("arrivals").alias("change")),
-        seen_waiting.select("queue_name", F.col("leaves").alias("hour"), (-F.col("arrivals")).alias("change"), "entered"),
-    ):
-        marks = marks.unionByName(part, allowMissingColumns=True)
+    waits = F.when(F.col("enters") < F.col("leaves"), F.col("arrivals"))
+    moves = stays.unpivot(["queue_name", "arrivals", "entered", waits.alias("waits")], ["enters", "leaves"], "move", "hour")
+    hours = queues.select("queue_name", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("hour"))
+    enters = F.col("move") == "enters"
 
     by_queue = Window.partitionBy("queue_name")
     waiting = F.coalesce(F.sum("change").over(by_queue.orderBy("hour")), F.lit(0))
     oldest = F.min("entered").over(by_queue.orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1))
     return (
-        marks.groupBy("queue_name", "hour")
+        hours.unionByName(moves, allowMissingColumns=True)
+        .groupBy("queue_name", "hour")
         .agg(
-            F.sum("change").alias("change"),
-            F.sum("arrivals").alias("arrivals"),
-            F.min("entered").alias("entered"),
-            F.max("wanted").alias("wanted"),
+            F.sum(F.when(enters, F.col("waits")).otherwise(-F.col("waits"))).alias("change"),
+            F.sum(F.when(enters, F.col("arrivals"))).alias("arrivals"),
+            F.min(F.when(~enters, F.col("entered"))).alias("entered"),
+            F.bool_or(F.isnull("move")).alias("wanted"),
         )
         .withColumns({"waiting": waiting, "entered": oldest})
         .where("wanted")

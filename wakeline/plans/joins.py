@@ -12,16 +12,25 @@ _LEAST_SAMPLED_ROWS = 10
 _MOST_HOT_KEYS = 256
 _LEAST_SALTS = 32
 _COMPRESSION = 8
+_BYTES_PER_HASH = 16
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are under the session's broadcast threshold with room to spare.
+def _broadcast_limit(rows: DataFrame) -> int:
+    """The session's broadcast threshold in bytes; negative if broadcasts are off."""
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _is_small(rows: DataFrame) -> bool:
+    """Whether the rows are under the broadcast threshold with room to spare.
 
     Spark's estimates start from compressed file sizes, and it gives a broadcast up again if the rows
-    turn out larger. Nothing is hinted on the strength of this check: Spark still decides.
+    turn out larger. Nothing is hinted on the strength of an estimate: Spark still decides.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return limit >= 0 and rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() * _COMPRESSION <= limit
+    return _estimated_bytes(rows) * _COMPRESSION <= _broadcast_limit(rows)
 
 
 def _require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
@@ -40,7 +49,7 @@ def shuffle_partitions(rows: DataFrame) -> int:
 def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the most frequent keys. The sample steers where rows go, never which rows come out."""
     hashes = facts.select(F.xxhash64(*keys).alias("key"))
-    if _fits_broadcast(hashes):
+    if _is_small(hashes):
         return []
     frequent = hashes.sample(_SAMPLE_SHARE, seed=0).groupBy("key").count().where(F.col("count") >= _LEAST_SAMPLED_ROWS)
     return [row.key for row in frequent.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)]
@@ -50,15 +59,15 @@ def narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFram
     """A part of ``table`` that holds at least every match for the keys of ``rows``.
 
     Spark cannot broadcast the kept side of an outer or anti join, so looking up a small batch in a
-    large history would shuffle the history. If the batch's keys are under the broadcast threshold,
-    they filter the history during its scan instead; otherwise the table comes back whole.
+    large history would shuffle the history. If a count shows that the hashes of the batch's keys fit
+    the broadcast threshold, they filter the history during its scan; otherwise it comes back whole.
     """
     _require_same_types(rows, table, keys)
-    wanted = rows.select(*keys)
-    if _fits_broadcast(table) or not _fits_broadcast(wanted):
+    limit = _broadcast_limit(table)
+    if limit <= 0 or _estimated_bytes(table) <= limit or rows.count() * _BYTES_PER_HASH > limit:
         return table
-    hashes = wanted.select(F.xxhash64(*keys).alias("_wanted")).distinct()
-    return table.withColumn("_wanted", F.xxhash64(*keys)).join(hashes, "_wanted", "left_semi").drop("_wanted")
+    hashes = rows.select(F.xxhash64(*keys).alias("_wanted")).distinct()
+    return table.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
 
 
 def lookup(
@@ -82,7 +91,7 @@ def lookup(
     if how in ("left_semi", "left_anti"):
         table = table.select(*keys)
     _require_same_types(facts, table, keys)
-    hot_keys = [] if _fits_broadcast(table) else _hot_keys(facts, keys)
+    hot_keys = [] if _is_small(table) else _hot_keys(facts, keys)
     if not hot_keys:
         return facts.join(table, keys, how)
 

@@ -1,8 +1,5 @@
 WITH ids AS (SELECT version_id FROM app_versions UNION SELECT app_version FROM workflow_status WHERE app_version IS NOT NULL),
-latest AS (
-    SELECT version_id FROM (SELECT version_id, unnest([version_timestamp, pinned_at]) AS moment FROM app_versions)
-    WHERE moment <= '2025-03-29 00:00:00+00' ORDER BY moment DESC, version_id DESC LIMIT 1
-),
+@{latest_version},
 counted AS (
     SELECT version_id, version_name, version_timestamp, created_at, version_id IN (FROM latest) AS is_latest,
            (SELECT count(*) FROM workflow_status WHERE app_version = version_id) AS workflows,

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.operators import compare, logs, spans
+from wakeline.operators import compare, logs, replay, spans, versions
+from wakeline.queries.period import SNAPSHOT
 from wakeline.sources.history import History
 
 
@@ -46,3 +49,15 @@ def step_sequence_variants(spark: SparkSession, source: str) -> DataFrame:
     """The distinct step orders of each workflow and version, to spot branches and code changes."""
     history = History(spark, source)
     return compare.step_sequence_variants(history.workflows, history.steps)
+
+
+def replay_compatibility(spark: SparkSession, source: str, now: datetime = SNAPSHOT) -> DataFrame:
+    """Which running workflows could replay on the latest version, and at which step the others diverge."""
+    history = History(spark, source)
+    return replay.replay_compatibility(history.workflows, history.steps, versions.latest_version(history.versions, now))
+
+
+def stale_awaits(spark: SparkSession, source: str) -> DataFrame:
+    """Recorded child results that no longer agree with the child, which a replay would hand out again."""
+    history = History(spark, source)
+    return replay.stale_awaits(history.workflows, history.steps)
