@@ -17,9 +17,33 @@ HOT = "reindex-all-2025-03"
 DAY = 86_400
 A_UUID = "0a1B2c3d-0000-4000-8000-00000000abcd"
 
-ODD_IDS = ["", " ", "\t\N{EM SPACE}", "\N{NO-BREAK SPACE}", "inv_1", "invX1", "a%b", "a.+(b", 'q"\\', "é", "\N{GRINNING FACE}", "￮"]
+ODD_IDS = [
+    "",
+    " ",
+    "\t\N{EM SPACE}",
+    "\N{NO-BREAK SPACE}",
+    "inv_1",
+    "invX1",
+    "a%b",
+    "a.+(b",
+    'q"\\',
+    "é",
+    "\N{GRINNING FACE}",
+    "￮",
+]
 STATUSES = [*KNOWN, "SUCCESS", "SUCCESS", "PENDING", "ENQUEUED", "ERROR", "success", "PENDING "]
-KEYS = ["billing/issue-invoice", "billing/issue-invoice", "crm/send-notice", "a/b/c", "x/beat", "y/beat", "z/sweep", "bare", "/x", "x/"]
+KEYS = [
+    "billing/issue-invoice",
+    "billing/issue-invoice",
+    "crm/send-notice",
+    "a/b/c",
+    "x/beat",
+    "y/beat",
+    "z/sweep",
+    "bare",
+    "/x",
+    "x/",
+]
 RUN_KEYS = ["calc/square-batch", "docs/stamp-note", "docs/relay-note"]
 QUEUES = ["billing", "billing", "billing", "lanes", "lanes", "open", "Billing", "", " ", None]
 VERSIONS = ["1.0", "1.9", "1.10", "2.0", "unlisted", None]
@@ -45,10 +69,37 @@ CRONS = [
     "0, 0 0 * * *",
     "",
 ]
-BROKEN = ['{"~:units":3', '{"~:units":1,"~:units":2}', '[{"a":{"b":1,"b":1}}]', "404 not found", '{"~:n":2} x', "1,2", "1] ", "", "plain"]
-SCALARS = [None, True, False, 0, 3, -2, 1.0, 2.5, 2**70, "", "~", "text", "~:key/word", "~~tilde", "~^up", "~f1.005", "~n9", "~rhttp://x.invalid",
-           '~"', "~\\", "~\n", "~é", f"~u{A_UUID}", "~t2025-03-01T04:05:06.7Z", 'say "~#set": {"~#java-object":', "\\", "~#set"]
-FIELDS = ["~:units", "~:done", "~:total", "~:squared", "~:note", "plain", "~#set", "~#'", "~#money", "~:a.b", 'q"', "~ufield"]
+BROKEN = [
+    '{"~:units":3',
+    '{"~:units":1,"~:units":2}',
+    '[{"a":{"b":1,"b":1}}]',
+    "404 not found",
+    '{"~:n":2} x',
+    "1,2",
+    "1] ",
+    "",
+    "plain",
+]
+SCALARS = [
+    *(None, True, False, 0, 3, -2, 1.0, 2.5, 2**70),
+    *("", "~", "text", "\\", "~~tilde", "~^up", 'say "~#set": {"~#java-object":'),
+    *("~:key/word", "~f1.005", "~n9", "~rhttp://x.invalid", f"~u{A_UUID}", "~t2025-03-01T04:05:06.7Z"),
+    *('~"', "~\\", "~\n", "~é", "~#set"),
+]
+FIELDS = [
+    "~:units",
+    "~:done",
+    "~:total",
+    "~:squared",
+    "~:note",
+    "plain",
+    "~#set",
+    "~#'",
+    "~#money",
+    "~:a.b",
+    'q"',
+    "~ufield",
+]
 
 
 class _Dice(random.Random):
@@ -58,7 +109,9 @@ class _Dice(random.Random):
     def second(self) -> float:
         """A time on or near the borders that the queries care about."""
         day = self.pick(0, 7, 13, 14, 21, 21, 21, 27, 28)
-        return day * DAY + self.pick(0, 0, 3600, 43200) + self.pick(-0.000001, 0, 0, 0.0004, 0.001, 1, 12, 12.001, 70, 600, 900)
+        return day * DAY + self.pick(0, 0, 3600, 43200) + self.pick(
+            -0.000001, 0, 0, 0.0004, 0.001, 1, 12, 12.001, 70, 600, 900
+        )
 
     def millis(self) -> int:
         return epoch_ms(at(self.second()))
@@ -70,7 +123,10 @@ class _Dice(random.Random):
         if shape < 0.5:
             return [self.value(depth - 1) for _ in range(self.randrange(3))]
         if shape < 0.6:
-            content = {"~:java-object/class": self.pick("java.io.File", "app.Gone", 7), "~:java-object/repr": self.value(depth - 1)}
+            content = {
+                "~:java-object/class": self.pick("java.io.File", "app.Gone", 7),
+                "~:java-object/repr": self.value(depth - 1),
+            }
             return {"~#java-object": self.pick(content, content, self.value(depth - 1))}
         return self.choice(SCALARS)
 
@@ -78,7 +134,12 @@ class _Dice(random.Random):
         message = self.pick("Lost  row 17\n", f"lost row {A_UUID}", "Übel 3", "~~x", None, 5)
         data = self.pick(None, {}, {"~:z": 1.0, "~:a": [1]}, [1])
         inner = self.cause(depth - 1) if depth else self.pick(None, "text")
-        return {"~:ex/class": self.pick("app.Boom", None, 1), "~:ex/message": message, "~:ex/data": data, "~:ex/cause": inner}
+        return {
+            "~:ex/class": self.pick("app.Boom", None, 1),
+            "~:ex/message": message,
+            "~:ex/data": data,
+            "~:ex/cause": inner,
+        }
 
     def stored(self, *values) -> str | None:
         """One of the values as a payload; now and then null or broken."""
@@ -93,8 +154,12 @@ class _Dice(random.Random):
             "~:size": self.pick(1, 40, -5, 2**62),
             "~:plan": self.pick("~:tier/gold", "gold", "~:", 1),
             "~:amount": self.pick("~f1.005", "~f-2.675", "~f7", "~f1e3", "~f" + "9" * 17, "1.5", 1.5),
-            "~:due": self.pick(*({"~#time/local-date": day} for day in ("2025-02-28", "2025-02-30", "2025-2-3", 5)), "2025-02-28"),
-            "~:flags": self.pick({"~#set": ["~:b", "~:a", "~:b", "c", 1]}, {"~#set": []}, {"~#set": 1}, {"~#set": [], "x": 1}, ["~:a"]),
+            "~:due": self.pick(
+                *({"~#time/local-date": day} for day in ("2025-02-28", "2025-02-30", "2025-2-3", 5)), "2025-02-28"
+            ),
+            "~:flags": self.pick(
+                {"~#set": ["~:b", "~:a", "~:b", "c", 1]}, {"~#set": []}, {"~#set": 1}, {"~#set": [], "x": 1}, ["~:a"]
+            ),
         }
 
     def with_repeats(self, rows: list[dict]) -> list[dict]:
@@ -128,10 +193,14 @@ def _workflows(dice: _Dice, ids: list[str]) -> list[dict]:
         )
 
     rows = [row(HOT, None, "PENDING")]
-    rows += [row(name, dice.pick(None, None, None, HOT, HOT, dice.choice(ids), dice.choice(ids), "gone")) for name in ids[1:]]
+    rows += [
+        row(name, dice.pick(None, None, None, HOT, HOT, dice.choice(ids), dice.choice(ids), "gone")) for name in ids[1:]
+    ]
     rows += [row(f"chain-{index}", f"chain-{index - 1}" if index else None, "ERROR") for index in range(14)]
     for length in (1, 2, 5):
-        rows += [row(f"ring{length}-{index}", f"ring{length}-{(index + 1) % length}", "ERROR") for index in range(length)]
+        rows += [
+            row(f"ring{length}-{index}", f"ring{length}-{(index + 1) % length}", "ERROR") for index in range(length)
+        ]
     return rows + [row("tail-0", "ring5-3"), row("tail-1", "tail-0"), row("into-ring", None, "ERROR")]
 
 
@@ -146,7 +215,9 @@ def _steps(dice: _Dice, ids: list[str], workflows: list[dict]) -> list[dict]:
             name,
             child,
             dice.choice([(start, end)] * 10 + [(None, end), (start, None)]),
-            output=dice.stored(dice.value(), wake, {"~#'": wake}, {"~:squared": 9, "~:stamp-id": "~uold", "~:of": workflow_id}),
+            output=dice.stored(
+                dice.value(), wake, {"~#'": wake}, {"~:squared": 9, "~:stamp-id": "~uold", "~:of": workflow_id}
+            ),
             error=dice.pick(None, None, dice.error()),
             serialization=dice.choice(FORMATS),
         )
@@ -157,7 +228,11 @@ def _steps(dice: _Dice, ids: list[str], workflows: list[dict]) -> list[dict]:
         for function_id in (ordinal for ordinal in ordinals if dice.random() < 0.9):
             child = dice.pick(dice.choice(ids[1:]), dice.choice(ids[1:20]), "gone") if dice.random() < 0.2 else None
             rows.append(row(workflow_id, function_id, dice.choice(STEP_NAMES), child))
-    links = [(child["parent_workflow_id"], child["workflow_id"]) for child in workflows if child["parent_workflow_id"] is not None]
+    links = [
+        (child["parent_workflow_id"], child["workflow_id"])
+        for child in workflows
+        if child["parent_workflow_id"] is not None
+    ]
     for index, (parent, child) in enumerate([*links, ("into-ring", "ring2-1")]):
         if parent not in ids or dice.random() < 0.6:
             rows.append(row(parent, 9000 - 2 * index, "start", child))
@@ -182,7 +257,9 @@ def _requests(dice: _Dice, any_id) -> list[dict]:
             app_version=dice.pick(None, "", "1.0", ":latest", ":latest", ":Latest", " :latest"),
             deadline=dice.pick(None, at(dice.second())),
             queue_partition_key=dice.pick(None, "\n", "a"),
-            input=dice.stored({"~:n": dice.pick(3, 3, 0, -1, 2.0, None)}, {}, {"~:note": "~~n", "~:state": 1, "~:stamp-id": 2}, [1]),
+            input=dice.stored(
+                {"~:n": dice.pick(3, 3, 0, -1, 2.0, None)}, {}, {"~:note": "~~n", "~:state": 1, "~:stamp-id": 2}, [1]
+            ),
         )
         for request_id in range(400)
     ]
@@ -213,9 +290,15 @@ def _declarations(dice: _Dice) -> dict[str, list[dict]]:
     def option() -> dict | None:
         name = dice.pick("name", "name", "max-attempts", "retry-interval", "backoff-rate", "retry?", "Name", None)
         kind = dice.pick("string", "string", "integer", "integer", "float", "duration", "keyword", "computed", None)
-        return {"opt": name, "kind": kind, "literal": dice.pick("3", "3", "0", "-2", "2.5", "1e2", "NaN", " ", "9" * 30, None)}
+        return {
+            "opt": name,
+            "kind": kind,
+            "literal": dice.pick("3", "3", "0", "-2", "2.5", "1e2", "NaN", " ", "9" * 30, None),
+        }
 
-    scheduled = [definition(index, f"cron/s{index}", cron, registered_at=at(dice.second())) for index, cron in enumerate(CRONS)]
+    scheduled = [
+        definition(index, f"cron/s{index}", cron, registered_at=at(dice.second())) for index, cron in enumerate(CRONS)
+    ]
     submitted = [
         definition(
             100 + index,
@@ -223,7 +306,9 @@ def _declarations(dice: _Dice) -> dict[str, list[dict]]:
             registered_at=at(dice.second()),
             has_fn=dice.pick(True, True, True, True, False, None),
             max_recovery_attempts=dice.pick(None, None, None, "3", "-1", "007", "3\n", '"3"', "1234567890"),
-            schedule=dice.pick(None, {"cron": None, "queue": "q"}, *({"cron": cron, "queue": "q"} for cron in CRONS[:2])),
+            schedule=dice.pick(
+                None, {"cron": None, "queue": "q"}, *({"cron": cron, "queue": "q"} for cron in CRONS[:2])
+            ),
         )
         for index in range(90)
     ]
@@ -241,7 +326,13 @@ def _declarations(dice: _Dice) -> dict[str, list[dict]]:
 
 
 def _settings() -> dict[str, list[dict]]:
-    limits = {"concurrency": 3, "worker_concurrency": 1, "rate_limit": 2, "rate_period_ms": 1000, "priority_enabled": True}
+    limits = {
+        "concurrency": 3,
+        "worker_concurrency": 1,
+        "rate_limit": 2,
+        "rate_period_ms": 1000,
+        "priority_enabled": True,
+    }
     return {
         "work_queues": [
             {"queue_name": "billing", **limits},
@@ -277,19 +368,32 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
 
     commands = ("get_status", "list_steps", "get_event", "get_event", "cancel", "resume", "cancel", "resume", "CANCEL")
     calls = [
-        call(seq, dice.choice(commands), dice.choice([any_id()] * 8 + [None, "gone"]), ts=at(dice.second()), event_key=dice.choice([*EVENT_KEYS, None]))
+        call(
+            seq,
+            dice.choice(commands),
+            dice.choice([any_id()] * 8 + [None, "gone"]),
+            ts=at(dice.second()),
+            event_key=dice.choice([*EVENT_KEYS, None]),
+        )
         for seq in range(600)
     ]
     tree_ids = [HOT, "chain-0", "ring5-0", "ring1-0", "gone", None, *ids[1:20]]
-    calls += [call(1000 + seq, "get_tree", name, max_depth=dice.pick(None, 10, -1, 0, 1, 2)) for seq, name in enumerate(tree_ids * 2)]
+    calls += [
+        call(1000 + seq, "get_tree", name, max_depth=dice.pick(None, 10, -1, 0, 1, 2))
+        for seq, name in enumerate(tree_ids * 2)
+    ]
     progress = [{"~:done": dice.pick(1, 9, 1.0), "~:total": dice.pick(4, 0, -1, None)} for _ in range(9)]
-    events = [event(seq, any_id(), dice.choice(EVENT_KEYS), dice.stored(*progress, [1]), dice.second()) for seq in range(600)]
+    events = [
+        event(seq, any_id(), dice.choice(EVENT_KEYS), dice.stored(*progress, [1]), dice.second()) for seq in range(600)
+    ]
     logs = [
         {
             "logged_at": at(dice.second()) + timedelta(milliseconds=dice.pick(0, 0, 1, 2, 6)),
             "workflow_id": dice.choice([any_id()] * 8 + [None]),
             "severity": dice.pick("info", "ERROR", None),
-            "message": dice.pick("Step start", "Step start", "step start", "", None, "app.Boom: lost row 4\n\tat app.call(line 1)"),
+            "message": dice.pick(
+                "Step start", "Step start", "step start", "", None, "app.Boom: lost row 4\n\tat app.call(line 1)"
+            ),
         }
         for _ in range(700)
     ]

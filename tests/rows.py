@@ -45,11 +45,24 @@ def request(request_id, workflow_id, workflow_key="app/job", **columns) -> dict:
 
 def change(change_id, workflow_id, status, second, **columns) -> dict:
     times = {"created_at": at(0), "updated_at": at(second), "received_at": at(second)}
-    return {"change_id": change_id, "workflow_id": workflow_id, "status": status, "workflow_name": "job", **times, **columns}
+    return {
+        "change_id": change_id,
+        "workflow_id": workflow_id,
+        "status": status,
+        "workflow_name": "job",
+        **times,
+        **columns,
+    }
 
 
 def event(seq, workflow_id, key, value, second=None) -> dict:
-    return {"seq": seq, "ts": at(seq if second is None else second), "workflow_id": workflow_id, "event_key": key, "value": value}
+    return {
+        "seq": seq,
+        "ts": at(seq if second is None else second),
+        "workflow_id": workflow_id,
+        "event_key": key,
+        "value": value,
+    }
 
 
 def call(seq, command, workflow_id, **columns) -> dict:

@@ -16,13 +16,18 @@ def test_help_lists_every_query(capsys):
 
 def test_options_reach_the_query(spark, history, target):
     source = history(workflow_status=[workflow("quiet", "PENDING"), workflow("busy", "PENDING", updated_at=at(55))])
-    main(["stalled_workflows", "--source", source, "--now", "2025-03-01T00:01", "--quiet-for", "10", "--output", target])
+    main(
+        ["stalled_workflows", "--source", source, "--now", "2025-03-01T00:01", "--quiet-for", "10", "--output", target]
+    )
     assert tuples(spark.read.parquet(target), "workflow_id", "reason") == [("quiet", "stuck")]
 
 
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
-    [(["archive_history"], "--source"), (["archive_history", "--source", "no-such-folder"], "no table 'workflow_status'")],
+    [
+        (["archive_history"], "--source"),
+        (["archive_history", "--source", "no-such-folder"], "no table 'workflow_status'"),
+    ],
 )
 def test_a_missing_source_is_reported_plainly(spark, capsys, arguments, complaint):
     with pytest.raises(SystemExit) as stopped:

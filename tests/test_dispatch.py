@@ -51,14 +51,19 @@ def test_start_adds_fresh_rows_and_quarantines_the_rejected(spark, history, targ
         ("old", "SUCCESS", None, None, None, None, None),
         ("queued", "ENQUEUED", None, "q", None, 2, "[null]"),
     ]
-    assert tuples(written("quarantine/rejected_requests"), "request_id", "reason") == [(1, "bad_version"), (5, "unregistered")]
+    assert tuples(written("quarantine/rejected_requests"), "request_id", "reason") == [
+        (1, "bad_version"),
+        (5, "unregistered"),
+    ]
 
 
 def test_a_rerun_adds_no_row_and_keeps_assigned_ids(spark, history, target, written):
     asked = [request(number, name, route="enqueue", queue_name="q") for number, name in enumerate([None, "", "a"])]
     requests = history(dispatch_requests=[*asked, request(9, "b", route="enqueue")])
     source = history()
-    first, second = (tuples(enqueue_workflows(spark, source, target, requests), "request_id", "run_id") for _ in range(2))
+    first, second = (
+        tuples(enqueue_workflows(spark, source, target, requests), "request_id", "run_id") for _ in range(2)
+    )
     assert first[:2] == second[:2] and first[0][1] != first[1][1]
     assert tuples(History(spark, target).workflows, "workflow_id") == sorted((run_id,) for _, run_id in first[:3])
     rejected = written("quarantine/rejected_requests")

@@ -77,7 +77,9 @@ def test_failure_scores_rank_unseen_errors_high(spark, large, exact, target, wri
     later = dict(exact(f"SELECT workflow_id, status FROM workflow_status WHERE created_at >= {CUTOFF}"))
     scores = dict(estimates.predict_failure(spark, large, target).collect())
     assert scores.keys() == later.keys() and all(0 <= score <= 1 for score in scores.values())
-    erred, passed = (Counter(scores[name] for name, status in later.items() if status == end) for end in ("ERROR", "SUCCESS"))
+    erred, passed = (
+        Counter(scores[name] for name, status in later.items() if status == end) for end in ("ERROR", "SUCCESS")
+    )
     wins = sum(erred[a] * passed[b] * ((a > b) + (a == b) / 2) for a in erred for b in passed)
     area = wins / erred.total() / passed.total()
     assert area >= 0.75
@@ -100,7 +102,10 @@ def test_run_time_predictions_beat_the_median(spark, large, exact, target, writt
 @pytest.mark.parametrize("predict", [estimates.predict_failure, estimates.predict_run_time])
 def test_predictions_ignore_how_a_workflow_went(spark, history, predict):
     start = epoch_ms(at(0))
-    earlier = [workflow(f"old-{number}", "ERROR" if number < 3 else "SUCCESS", started_at_epoch_ms=start) for number in range(9)]
+    earlier = [
+        workflow(f"old-{number}", "ERROR" if number < 3 else "SUCCESS", started_at_epoch_ms=start)
+        for number in range(9)
+    ]
     new = {"created_at": LAST_WEEK_START, "input": '[{"~:size":8}]'}
     later = [
         workflow("passed", **new, output="1", started_at_epoch_ms=start),
@@ -112,7 +117,9 @@ def test_predictions_ignore_how_a_workflow_went(spark, history, predict):
 
 
 def test_the_forecast_keeps_weekly_totals_and_beats_a_flat_one(spark, large, exact, target, written):
-    trained_on = dict(exact(f"SELECT queue_name, count(*) FROM workflow_status WHERE created_at < {CUTOFF} GROUP BY ALL"))
+    trained_on = dict(
+        exact(f"SELECT queue_name, count(*) FROM workflow_status WHERE created_at < {CUTOFF} GROUP BY ALL")
+    )
     forecast = estimates.forecast_queue_load(spark, large, target)
     weeks = forecast.groupBy("queue_name").agg(F.count("*"), F.min("expected_arrivals"), F.sum("expected_arrivals"))
     for queue, hours, lowest, total in weeks.collect():
@@ -124,22 +131,33 @@ def test_the_forecast_keeps_weekly_totals_and_beats_a_flat_one(spark, large, exa
 def test_later_rows_never_change_the_forecast(spark, sample):
     known = History(spark, sample)
     earlier = known.workflows.where(F.col("created_at") < LAST_WEEK_START)
-    assert_same_rows(*(load.forecast_arrivals(rows, known.queues, LAST_WEEK_START, 3) for rows in (known.workflows, earlier)))
+    assert_same_rows(
+        *(load.forecast_arrivals(rows, known.queues, LAST_WEEK_START, 3) for rows in (known.workflows, earlier))
+    )
 
 
 def test_wordings_of_one_fault_share_a_cluster(spark):
     # The messages and stack traces are made up for the test.
     messages = [f"cannot open {name}.bin" for name in ("alpha", "beta", "gamma")] + ["cannot open the file delta.bin"]
     stored = [("io.OpenError", message) for message in messages]
-    stored += [("app.Refused", f"balance short by {cents} cents") for cents in range(5)] + [("app.Refused", "account is frozen")]
-    rows = [step("w", ordinal, error=text({"~:ex/class": name, "~:ex/message": message})) for ordinal, (name, message) in enumerate(stored)]
+    stored += [("app.Refused", f"balance short by {cents} cents") for cents in range(5)] + [
+        ("app.Refused", "account is frozen")
+    ]
+    rows = [
+        step("w", ordinal, error=text({"~:ex/class": name, "~:ex/message": message}))
+        for ordinal, (name, message) in enumerate(stored)
+    ]
     lines = ["app.Refused: Balance is short by 9 cents\n\tat app.pay(line 3)\n\tat app.main(line 1)", "all is well"]
     logs = table(spark, "log_lines", [{"logged_at": at(0), "severity": "info", "message": line} for line in lines])
 
     clusters = defaultdict(Counter)
     for row in faults.cluster_error_messages(table(spark, "operation_outputs", rows), logs).collect():
         clusters[row.cluster_id, row.cluster_texts].update(steps=row.step_errors, logs=row.log_lines)
-    assert sorted((texts, counts["steps"], counts["logs"]) for (_, texts), counts in clusters.items()) == [(1, 1, 0), (4, 4, 0), (6, 5, 1)]
+    assert sorted((texts, counts["steps"], counts["logs"]) for (_, texts), counts in clusters.items()) == [
+        (1, 1, 0),
+        (4, 4, 0),
+        (6, 5, 1),
+    ]
 
 
 def test_planted_oddities_score_highest(spark):
@@ -151,4 +169,8 @@ def test_planted_oddities_score_highest(spark):
     workflows = table(spark, "workflow_status", [workflow(steps[0]["workflow_id"]) for steps in runs])
     steps = table(spark, "operation_outputs", [row for rows in runs for row in rows])
     unusual = anomalies.unusual_runs(workflows, steps, threshold=5).where("unusual")
-    assert tuples(unusual, "workflow_id", "main_reason") == [("bloated", "size"), ("reordered", "order"), ("slow", "duration")]
+    assert tuples(unusual, "workflow_id", "main_reason") == [
+        ("bloated", "size"),
+        ("reordered", "order"),
+        ("slow", "duration"),
+    ]

@@ -56,7 +56,13 @@ def test_only_one_whole_json_value_is_readable(spark):
 def test_readers_convert_nothing(spark):
     integers = {"7": 7, str(-(2**63)): -(2**63), **dict.fromkeys(["7.0", "7e0", '"7"', "true", "[7]", str(2**63)])}
     assert_maps(spark, lambda given: payload.as_integer(payload.parse(given)), integers)
-    decimals = {'"~f2.675"': Decimal("2.68"), '"~f-0.005"': Decimal("-0.01"), '"~f1000"': None, '"~f1e1"': None, "2.5": None}
+    decimals = {
+        '"~f2.675"': Decimal("2.68"),
+        '"~f-0.005"': Decimal("-0.01"),
+        '"~f1000"': None,
+        '"~f1e1"': None,
+        "2.5": None,
+    }
     assert_maps(spark, lambda given: payload.as_decimal(payload.parse(given), 5, 2), decimals)
     instants = {'"1970-01-01T00:00:01.5Z"': 1_500, '"1970-02-30T00:00:00Z"': None, '"1970-01-01"': None}
     assert_maps(spark, lambda given: F.unix_millis(payload.as_instant(payload.parse(given))), instants)

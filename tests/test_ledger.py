@@ -7,14 +7,15 @@ import re
 from datetime import timedelta
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.rows import at, definition, frame, request, step, text, tuples, workflow
 from wakeline.functions.text import UUID
 from wakeline.jobs import sync
+from wakeline.jobs.fan_out import square_items
 from wakeline.jobs.ledger import Retry, Step, column_work, python_work, run_step
-from wakeline.jobs.workflows import square_items
 from wakeline.queries import execution
 from wakeline.sources.history import History, Workspace
 
@@ -36,7 +37,12 @@ def items(spark):
 
 def test_a_recorded_step_is_never_run_again(items, ledger):
     first = run_step(items, ledger, Step(0, "double", column_work(F.col("n") * 2)))
-    assert tuples(first, "n", "output", "replayed") == [(1, "recorded", True), (2, None, True), (3, "6", False), (4, "8", False)]
+    assert tuples(first, "n", "output", "replayed") == [
+        (1, "recorded", True),
+        (2, None, True),
+        (3, "6", False),
+        (4, "8", False),
+    ]
     assert_same_rows(run_step(items, ledger, Step(0, "double", refuse)).drop("replayed"), first.drop("replayed"))
 
 
@@ -64,6 +70,17 @@ def test_python_work_is_retried_and_its_last_error_recorded(items, ledger):
     assert (exhausted["~:ex/message"], exhausted["~:ex/cause"]["~:ex/message"]) == ("try 3", "inner")
 
 
+def test_a_task_that_is_lost_midway_records_nothing_twice(spark, ledger):
+    def lost_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("lost")
+
+    many = spark.range(0, 30_000, 1, 2).select(F.col("id").cast("string").alias("workflow_id"))
+    run_step(many, ledger, Step(2, "touch", lambda items: items.mapInArrow(lost_once, items.schema)))
+    assert_same_rows(ledger.read().where("function_id = 2").select("workflow_id"), many)
+
+
 def test_steps_and_retries_are_checked_when_declared():
     with pytest.raises(ValueError, match="name"):
         Step(0, " ", refuse)
@@ -83,8 +100,12 @@ def test_a_fan_out_records_its_children_and_its_own_steps(spark, history, target
         executed.extend(row.item for row in items.collect())
         return square_items(items)
 
-    assert tuples(execution.run_fan_out(spark, source, target, work=work)) == [("p", 5, 1, [1, 4, 9, 16, 25], "SUCCESS", 55)]
-    assert tuples(execution.run_fan_out(spark, source, target, work=refuse), "replayed_items", "sum_of_squares") == [(5, 55)]
+    assert tuples(execution.run_fan_out(spark, source, target, work=work)) == [
+        ("p", 5, 1, [1, 4, 9, 16, 25], "SUCCESS", 55)
+    ]
+    assert tuples(
+        execution.run_fan_out(spark, source, target, work=refuse), "replayed_items", "sum_of_squares"
+    ) == [(5, 55)]
     assert sorted(executed) == [1, 3, 4, 5]
     own = History(spark, target).steps.where("workflow_id = 'p'")
     assert tuples(own, "function_id", "function_name", "child_workflow_id") == [
@@ -104,7 +125,9 @@ def test_a_wide_fan_out_keeps_item_order(spark, history):
 def test_stamps_are_unique_and_survive_a_rerun(spark, history, target):
     names = ["new", "other", "stamped", "garbled", "finished"]
     source = history(
-        dispatch_requests=[request(number, name, "docs/stamp-note", input='{"~:note":"hi"}') for number, name in enumerate(names)],
+        dispatch_requests=[
+            request(number, name, "docs/stamp-note", input='{"~:note":"hi"}') for number, name in enumerate(names)
+        ],
         workflow_status=[workflow("stamped", "PENDING", queue_name="q"), workflow("finished", "CANCELLED")],
         # The garbled output is made up for the test.
         operation_outputs=[step("stamped", 0, output='{"~:stamp-id":"~uold"}'), step("garbled", 0, output='{"~:no')],
@@ -135,13 +158,18 @@ def test_stamps_are_unique_and_survive_a_rerun(spark, history, target):
 def test_a_parent_never_starts_its_child_twice(spark, history, target):
     names = ["done", "failed", "fresh", "resumed"]
     source = history(
-        dispatch_requests=[request(number, name, "docs/relay-note", input='{"~:note":"hi"}') for number, name in enumerate(names)],
+        dispatch_requests=[
+            request(number, name, "docs/relay-note", input='{"~:note":"hi"}') for number, name in enumerate(names)
+        ],
         workflow_status=[
             workflow("done|child", parent="done", output="7"),
             workflow("failed|child", "CANCELLED", "failed"),
             workflow("resumed|child", "PENDING"),
         ],
-        operation_outputs=[step("resumed", 0, child="resumed|child"), step("resumed|child", 0, output='{"~:stamp-id":"~uold"}')],
+        operation_outputs=[
+            step("resumed", 0, child="resumed|child"),
+            step("resumed|child", 0, output='{"~:stamp-id":"~uold"}'),
+        ],
     )
     first = execution.run_parent_child(spark, source, target)
     rows = tuples(first.drop("child_workflow_id"))
@@ -159,7 +187,8 @@ def test_a_parent_never_starts_its_child_twice(spark, history, target):
     assert tuples(after.workflows, "workflow_id", "parent_workflow_id") == [
         row for name in names for row in ((name, None), (f"{name}|child", name))
     ]
-    assert tuples(after.steps.where(F.col("workflow_id").isin(names)), "workflow_id", "function_id", "child_workflow_id") == [
+    own_steps = after.steps.where(F.col("workflow_id").isin(names))
+    assert tuples(own_steps, "workflow_id", "function_id", "child_workflow_id") == [
         (name, ordinal, f"{name}|child") for name in names for ordinal in (0, 1)
     ]
 

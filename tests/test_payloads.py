@@ -31,9 +31,16 @@ def test_corrupt_payloads_are_kept_apart_from_nulls(spark, history, target, writ
 def test_the_caller_chooses_how_tags_are_read(spark, history, target, written):
     invoice = {"class_name": "billing", "workflow_name": "issue-invoice"}
     argument = {"~:due": {"~#time/local-date": "2025-02-28"}, "~:flags": {"~#set": ["~:a"]}}
-    source = history(workflow_status=[workflow("a", input=text([argument]), **invoice), workflow("b", input="[{", **invoice)])
-    typed = typed_payload_fields(spark, source, target, {"time/local-date": lambda value: F.year(payload.as_date(value))})
-    assert tuples(typed, "workflow_id", "input_ok", "due_date", "flags") == [("a", True, 2025, '["~:a"]'), ("b", False, None, None)]
+    source = history(
+        workflow_status=[workflow("a", input=text([argument]), **invoice), workflow("b", input="[{", **invoice)]
+    )
+    typed = typed_payload_fields(
+        spark, source, target, {"time/local-date": lambda value: F.year(payload.as_date(value))}
+    )
+    assert tuples(typed, "workflow_id", "input_ok", "due_date", "flags") == [
+        ("a", True, 2025, '["~:a"]'),
+        ("b", False, None, None),
+    ]
     assert tuples(written("quarantine/unreadable_invoices"), "workflow_id") == [("b",)]
 
 
@@ -48,7 +55,9 @@ def test_each_row_is_read_by_the_reader_of_its_format(spark, history):
     ]
     steps = [step("w", ordinal, serialization=name, output=output) for ordinal, (name, output) in enumerate(stored)]
     readers = {"packed": payloads.read_base64, "mirrored": lambda stored_text: payload.parse(F.reverse(stored_text))}
-    decoded = decode_custom_format(spark, history(operation_outputs=steps, workflow_status=[workflow("w", input="[")]), readers)
+    decoded = decode_custom_format(
+        spark, history(operation_outputs=steps, workflow_status=[workflow("w", input="[")]), readers
+    )
     assert tuples(decoded, "function_id", "state", "decoded") == [
         (None, "unreadable", None),
         (0, "decoded", "[1]"),
@@ -63,10 +72,14 @@ def test_each_row_is_read_by_the_reader_of_its_format(spark, history):
 def test_tags_and_boxes_are_found_however_the_json_is_spelled(spark):
     hidden_tilde, hidden_j = ("\\u%04x" % ord(letter) for letter in "~j")
     outputs = [f'[ "{hidden_tilde}:a" ]', '{ "~#set" : [ "~:a" ] , "~:name" : 1 }', f'{{"~#{hidden_j}ava-object":1}}']
-    steps = table(spark, "operation_outputs", [step("w", ordinal, output=output) for ordinal, output in enumerate(outputs)])
+    steps = table(
+        spark, "operation_outputs", [step("w", ordinal, output=output) for ordinal, output in enumerate(outputs)]
+    )
     census = payloads.tag_census(steps, "output", "workflow_id")
     assert tuples(census, "tag", "occurrences") == [("~#java-object", 1), ("~#set", 1), ("~:", 2)]
-    assert tuples(payloads.boxed_objects(table(spark, "workflow_status", []), steps, [])) == [("w", 2, None, None, 1, False)]
+    assert tuples(payloads.boxed_objects(table(spark, "workflow_status", []), steps, [])) == [
+        ("w", 2, None, None, 1, False)
+    ]
 
 
 def test_a_long_cause_chain_is_unfolded_to_its_end(spark):
@@ -74,7 +87,9 @@ def test_a_long_cause_chain_is_unfolded_to_its_end(spark):
     for depth in range(1, 300):
         error = {"~:ex/message": str(depth), "~:ex/cause": error}
     links = errors.error_chains(table(spark, "workflow_status", [workflow("w", error=text(error))]), ["workflow_id"])
-    assert tuples(links, "link_number", "message", "is_last") == [(link, str(299 - link), link == 299) for link in range(300)]
+    assert tuples(links, "link_number", "message", "is_last") == [
+        (link, str(299 - link), link == 299) for link in range(300)
+    ]
 
 
 def test_two_ledgers_differ_only_in_what_scrubbing_leaves(spark):

@@ -113,9 +113,16 @@ def test_interval_joins_match_all_pairs_search(spark):
     spans = [(dice.choice("ab"), dice.choice(times), dice.choice(times), value) for value in range(40)]
     spans += [("c", time, time + dice.randrange(4), value) for value, time in enumerate(times[3:])]
     points = [(key, time) for key in "abcd" for time in times]
-    inside = {(*point, value) for point in points for key, first, last, value in spans if key == point[0] and first <= point[1] <= last}
+    inside = {
+        (*point, value)
+        for point in points
+        for key, first, last, value in spans
+        if key == point[0] and first <= point[1] <= last
+    }
 
-    sides = frame(spark, "key STRING, at BIGINT", points * 2), frame(spark, "key STRING, first BIGINT, last BIGINT, value INT", spans)
+    sides = frame(spark, "key STRING, at BIGINT", points * 2), frame(
+        spark, "key STRING, first BIGINT, last BIGINT, value INT", spans
+    )
     assert tuples(containing_spans(*sides, "key"), "key", "at", "value") == sorted(inside)
     best = {(key, time): value for key, time, value in sorted(inside)}
     assert tuples(best_containing_span(*sides, "key", "value")) == [(*point, value) for point, value in best.items()]
@@ -166,16 +173,32 @@ def test_totals_count_every_other_node_once(pointer_rows):
     for node in pointers:
         for hops, reached in enumerate(walk(pointers, node)[1:], start=1):
             behind[reached][node] = hops
-    found = totals_behind(pointer_rows.withColumns({"total": F.col("node"), "most": F.col("node")}), ["total"], ["most"])
+    found = totals_behind(
+        pointer_rows.withColumns({"total": F.col("node"), "most": F.col("node")}), ["total"], ["most"]
+    )
     assert tuples(found) == [(node, sum(hops), max(hops), max(hops.values())) for node, hops in sorted(behind.items())]
 
 
-def test_links_on_cycles_are_those_with_a_way_back(spark):
-    dice = random.Random(6)
-    bridged_rings = [(1, 2), (2, 1), (2, 3), (3, 4), (4, 5), (5, 6), (6, 4), (0, 1), (6, 7), (8, 8)]
-    diamond = [(10, 11), (10, 12), (11, 13), (12, 13), (13, 14), (14, 4)]
-    links = {*bridged_rings, *diamond, *((dice.randrange(20, 60), dice.randrange(20, 60)) for _ in range(55))}
+def random_links(seed: int) -> set[tuple[int, int]]:
+    dice = random.Random(seed)
+    return {(dice.randrange(20, 60), dice.randrange(20, 60)) for _ in range(55)}
+
+
+def chain(*nodes: int) -> set[tuple[int, int]]:
+    return set(zip(nodes, nodes[1:]))
+
+
+GRAPHS = {
+    "bridged rings": chain(0, 1, 2, 1) | chain(2, 3, 4, 5, 6, 4) | chain(6, 7) | chain(8, 8),
+    "diamond into a ring": chain(10, 11, 13, 14, 4, 5, 4) | chain(10, 12, 13),
+    "long chain and ring": chain(*range(300)) | chain(*range(400, 700), 400),
+    "many cycles through one node": set().union(*(chain(0, petal, -petal, petal, 0) for petal in range(1, 200))),
+    "random": random_links(6),
+}
+
 
+@pytest.mark.parametrize("links", GRAPHS.values(), ids=GRAPHS)
+def test_links_on_cycles_are_those_with_a_way_back(spark, links):
     def reachable(node: int) -> set[int]:
         seen = {node}
         while more := {sink for source, sink in links if source in seen} - seen:

@@ -38,7 +38,9 @@ def test_upserts_replace_rows_by_key_null_included(spark, target, pairs):
 
 def test_a_labelled_write_happens_once(spark, target, pairs):
     Table(spark, target).append(pairs(("a", 1)), "batch-1")
-    assert tuples(Table(spark, target).append(pairs(("a", 2)), "batch-1")) == tuples(Table(spark, target).read()) == [("a", 1)]
+    assert tuples(Table(spark, target).append(pairs(("a", 2)), "batch-1")) == tuples(Table(spark, target).read()) == [
+        ("a", 1)
+    ]
     with pytest.raises(ValueError, match="label"):
         Table(spark, target).append(pairs(), "../elsewhere")
 
@@ -58,8 +60,32 @@ def test_an_unfinished_write_leaves_the_table_as_it_was(spark, target, pairs):
 def hard_texts(count: int) -> list[str | None]:
     """Made-up strings of the characters that text formats stumble over."""
     dice = random.Random(1)
-    pieces = ['"', '""', "\\", '\\"', ",", "\n", "\r", "\r\n", " ", "\t", "#", "\0", "é", "\N{GRINNING FACE}", "\N{BYTE ORDER MARK}", "null", "\\N"]
-    return [None, "", *pieces, *("".join(dice.choices(pieces, k=dice.randrange(2, 6))) for _ in range(count)), "x" * 100_000]
+    pieces = [
+        '"',
+        '""',
+        "\\",
+        '\\"',
+        ",",
+        "\n",
+        "\r",
+        "\r\n",
+        " ",
+        "\t",
+        "#",
+        "\0",
+        "é",
+        "\N{GRINNING FACE}",
+        "\N{BYTE ORDER MARK}",
+        "null",
+        "\\N",
+    ]
+    return [
+        None,
+        "",
+        *pieces,
+        *("".join(dice.choices(pieces, k=dice.randrange(2, 6))) for _ in range(count)),
+        "x" * 100_000,
+    ]
 
 
 def test_exports_come_back_exactly(no_broadcast, tmp_path, target):
@@ -92,7 +118,9 @@ def test_a_database_is_copied_over_several_connections(spark, target):
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = f"jdbc:derby:memory:test{uuid.uuid4().hex}"
     tables = {
-        "workflow_status": [workflow(f"w{number}", created_at=at(number * 1000.000001), input="é") for number in range(20)],
+        "workflow_status": [
+            workflow(f"w{number}", created_at=at(number * 1000.000001), input="é") for number in range(20)
+        ],
         "operation_outputs": [step("w", number, span=(number * 1000 or None, None), output="") for number in range(20)],
     }
     for name, rows in tables.items():

@@ -30,7 +30,9 @@ def feed(spark, history, tmp_path, target):
         def send(*deliveries):
             for table, rows in zip(tables, deliveries, strict=True):
                 deliver(tmp_path / table, table, rows)
-            job = build(Workspace(spark, source, target), *(follow(spark, str(tmp_path / table), table) for table in tables))
+            job = build(
+                Workspace(spark, source, target), *(follow(spark, str(tmp_path / table), table) for table in tables)
+            )
             job.catch_up()
             return job.result()
 
@@ -80,20 +82,27 @@ def test_a_start_is_matched_whichever_side_comes_first(feed):
     send = feed(build, "dispatch_requests", "status_feed")
     first = send([request(3599, "a")], [change(1, "b", "PENDING", 3602)])
     assert tuples(first, "workflow_id", "latency_ms") == [("a", None)]
-    second = send([request(1, "b"), request(2, "b")], [change(2, "a", "PENDING", 3601), change(3, "a", "PENDING", 3598)])
+    second = send(
+        [request(1, "b"), request(2, "b")], [change(2, "a", "PENDING", 3601), change(3, "a", "PENDING", 3598)]
+    )
     assert tuples(second, "request_id", "latency_ms") == [(1, None), (2, 3_600_000), (3599, 2_000)]
 
 
 def test_a_late_older_write_replaces_nothing(feed):
     send = feed(events.latest_events, "event_log")
     send([event(1, "w", ":job/phase", "new", second=90 * 86_400)])
-    assert tuples(send([event(2, "w", "phase", "old"), event(3, "v", "phase", "late")]), "value") == [("late",), ("new",)]
+    assert tuples(send([event(2, "w", "phase", "old"), event(3, "v", "phase", "late")]), "value") == [
+        ("late",),
+        ("new",),
+    ]
 
 
 def test_the_board_moves_a_workflow_and_drops_the_emptied_group(feed):
     send = feed(statuses.status_board, "status_feed")
     assert tuples(send([change(1, "a", "ENQUEUED", 1)]), "status", "workflows") == [("ENQUEUED", 1)]
-    assert tuples(send([change(3, "a", "SUCCESS", 3), change(2, "a", "PENDING", 2)]), "status", "workflows") == [("SUCCESS", 1)]
+    assert tuples(send([change(3, "a", "SUCCESS", 3), change(2, "a", "PENDING", 2)]), "status", "workflows") == [
+        ("SUCCESS", 1)
+    ]
 
 
 def test_a_change_that_comes_again_counts_once(feed):
@@ -114,10 +123,17 @@ def test_a_silent_hour_alerts_until_its_run_is_reported_on_time(spark, feed):
 def test_timeouts_are_raised_by_the_clock_and_withdrawn_by_a_timely_finish(feed, written):
     send = feed(statuses.timeouts, "status_feed")
     deadline = epoch_ms(at(10))
-    assert send([change(number, name, "PENDING", 10, deadline_epoch_ms=deadline) for number, name in enumerate("ab")]).isEmpty()
+    assert send(
+        [change(number, name, "PENDING", 10, deadline_epoch_ms=deadline) for number, name in enumerate("ab")]
+    ).isEmpty()
     assert tuples(send([change(3, "other", "ENQUEUED", 11)])) == [("a", deadline, None), ("b", deadline, None)]
-    assert tuples(send([change(4, "a", "SUCCESS", 10), change(5, "b", "ERROR", 12)])) == [("b", deadline, deadline + 2000)]
-    assert tuples(written("timeout_alerts", "workflow_id"), "workflow_id", "action") == [("a", "withdrawn"), ("b", "amended")]
+    assert tuples(send([change(4, "a", "SUCCESS", 10), change(5, "b", "ERROR", 12)])) == [
+        ("b", deadline, deadline + 2000)
+    ]
+    assert tuples(written("timeout_alerts", "workflow_id"), "workflow_id", "action") == [
+        ("a", "withdrawn"),
+        ("b", "amended"),
+    ]
 
 
 def test_an_await_may_arrive_before_its_start(feed):

@@ -66,7 +66,10 @@ def recursive_documents(history: History) -> list[tuple]:
             mentioned.add(child)
             entries.append(entry)
         counts.append(len(entries))
-        return {**present(workflows[path[-1]], "workflow_id", "status", "workflow_name", "input", "output"), "steps": entries}
+        return {
+            **present(workflows[path[-1]], "workflow_id", "status", "workflow_name", "input", "output"),
+            "steps": entries,
+        }
 
     asked = history.calls.where("command = 'get_tree'").select("workflow_id", F.coalesce("max_depth", F.lit(10)))
     expected = []
@@ -96,7 +99,11 @@ def test_sampling_keeps_failures_and_whole_trees(spark, sample):
     found = tuples(sample_execution_trees(spark, sample))
     kept = {root for _, root, _, _ in found}
     assert found == sorted(
-        (member, root, *(("failure", 1) if root in failing else ("sampled", 10))) for root in kept | failing for member in members[root]
+        (
+            member,
+            root,
+            *(("failure", 1) if root in failing else ("sampled", 10)),
+        ) for root in kept | failing for member in members[root]
     )
     others = len(members) - len(failing)
     assert abs(len(kept - failing) - others / 10) <= 1.5 * math.sqrt(others) + 1

@@ -55,11 +55,21 @@ def parse(text: Column | str, serialization: Column | str | None = None) -> Colu
     return F.get(F.array(F.try_variant_get(framed, "$[0]", "variant")), F.when(is_whole, 0))
 
 
+def if_readable(text: Column | str, serialization: Column | str = "serialization") -> Column:
+    """The stored text, or null if it is unreadable."""
+    return F.when(parse(text, serialization).isNotNull(), column(text))
+
+
 def field(value: Column, *names: str) -> Column:
     """The VARIANT under a chain of field names; null if one is absent, a JSON null if it is that."""
     return F.try_variant_get(value, "$" + "".join(f'["{name}"]' for name in names), "variant")
 
 
+def output_field(name: str) -> Column:
+    """A top-level field of a row's ``output``."""
+    return field(parse("output", "serialization"), name)
+
+
 def fields(value: Column) -> Column:
     """An object as a map of VARIANTs."""
     return F.try_variant_get(value, "$", "map<string, variant>")
@@ -180,6 +190,11 @@ def write_object(values: Mapping[str, Column]) -> Column:
     return F.to_json(record, {"ignoreNullFields": "false"})
 
 
+def write_error(message: str) -> Column:
+    """The payload text of an error that has nothing but a message."""
+    return write_object({ERROR_MESSAGE: F.lit(message)})
+
+
 def write_input(argument: Column | str) -> Column:
     """The stored input of a workflow that is called with this payload text."""
     return F.concat(F.lit("["), F.coalesce(argument, F.lit("null")), F.lit("]"))

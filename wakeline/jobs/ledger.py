@@ -103,6 +103,10 @@ def step_rows(rows: DataFrame, now: datetime | None) -> DataFrame:
     return rows.withColumns({name: value for name, value in defaults.items() if name not in rows.columns})
 
 
+def _results(steps: DataFrame) -> DataFrame:
+    return steps.select("workflow_id", F.struct(*_RESULT).alias("_result"))
+
+
 def run_step(items: DataFrame, ledger: Table, step: Step, now: datetime | None = None) -> DataFrame:
     """Run the step for the items, one per ``workflow_id``, for which the ledger does not hold it.
 
@@ -111,14 +115,14 @@ def run_step(items: DataFrame, ledger: Table, step: Step, now: datetime | None =
     """
     recorded = narrowed(ledger.read().where(F.col("function_id") == step.function_id), items, ["workflow_id"])
     is_new = F.isnull("_result")
-    checked, counts = materialize_counting(
-        items.join(recorded.select("workflow_id", F.struct(*_RESULT).alias("_result")), "workflow_id", "left"), new=is_new
-    )
+    checked, counts = materialize_counting(items.join(_results(recorded), "workflow_id", "left"), new=is_new)
     results = checked.where(~is_new).withColumn("replayed", F.lit(True))
     if counts["new"]:
         new_items = checked.where(is_new).drop("_result")
-        done = step.work(new_items).withColumns({"function_id": F.lit(step.function_id), "function_name": F.lit(step.name)})
+        done = step.work(new_items).withColumns(
+            {"function_id": F.lit(step.function_id), "function_name": F.lit(step.name)}
+        )
         written = ledger.append(step_rows(done if step.keep_output else done.drop("output"), now))
-        executed = new_items.join(written.select("workflow_id", F.struct(*_RESULT).alias("_result")), "workflow_id")
+        executed = new_items.join(_results(written), "workflow_id")
         results = results.unionByName(executed.withColumn("replayed", F.lit(False)))
     return results.drop(*_RESULT).select("*", "_result.*").drop("_result")

@@ -15,7 +15,8 @@ def register_workflows(space: Workspace) -> DataFrame:
     """Write the registry and return it. Invalid definitions go to quarantine with all their errors."""
     submitted = space.source.definitions
     invalid = definitions.with_errors(submitted).where(F.isnotnull("errors"))
-    space.quarantine("definitions", ["definition_id"]).insert_missing(invalid.withColumn("reason", F.lit("invalid_definition")))
+    quarantine = space.quarantine("definitions", ["definition_id"])
+    quarantine.insert_missing(invalid.withColumn("reason", F.lit("invalid_definition")))
     table = space.table("registry", ["workflow_key"])
     table.upsert_changed(definitions.registry(submitted))
     return table.read()

@@ -28,7 +28,11 @@ def _usual(observed: DataFrame) -> DataFrame:
         *(F.avg(measure).alias(f"{measure}_mean") for measure in _MEASURES),
         *(F.stddev_pop(measure).alias(f"{measure}_spread") for measure in _MEASURES),
     )
-    moves = observed.groupBy("kind", "move").count().select("*", "move.function_name", F.struct("move.previous").alias("origin"))
+    moves = (
+        observed.groupBy("kind", "move")
+        .count()
+        .select("*", "move.function_name", F.struct("move.previous").alias("origin"))
+    )
     departures = moves.groupBy("kind", "origin").agg(F.sum("count").alias("departures"))
     shares = lookup(moves, departures, ["kind", "origin"], "function_name", "inner")
     return materialize(shares.join(profiles, ["kind", "function_name"]).drop("function_name", "origin"))

@@ -90,34 +90,43 @@ def _similarity(left: str, right: str) -> Column:
     return F.try_divide(total(F.least), total(F.greatest))
 
 
-def cluster_error_messages(steps: DataFrame, logs: DataFrame, min_similarity: float = 0.45) -> DataFrame:
-    """One row per fault (``cluster_id``) and masked first line, with its counts in steps and logs.
-
-    ``cluster_label`` is the first line of the fault's most frequent wording, and ``cluster_texts`` the
-    number of all its errors and log lines.
-    """
-    wordings = materialize(_wordings(_texts(steps, logs)))
-    texts = F.col("step_errors") + F.col("log_lines")
-    placed = materialize(wordings.select(F.struct(texts.alias("texts"), "node").alias("rank"), F.explode_outer(_buckets()).alias("bucket")))
+def _more_frequent_matches(wordings: DataFrame, min_similarity: float) -> DataFrame:
+    """For each wording (``node``) that resembles a more frequent one, the most frequent such (``target``)."""
+    rank = F.struct("texts", "node").alias("rank")
+    placed = materialize(wordings.select(rank, F.explode_outer(_buckets()).alias("bucket")))
     leaders = placed.groupBy("bucket").agg(F.max("rank").alias("leader"))
+    weights = wordings.select("node", "weights")
     candidates = (
         lookup(placed, leaders, "bucket", "rank", "inner")
         .where(F.col("rank") < F.col("leader"))
         .select("rank.node", "leader", F.col("leader.node").alias("target"))
         .distinct()
-        .join(wordings.select("node", "weights"), "node")
+        .join(weights, "node")
     )
-    pointers = materialize(
-        lookup(candidates, wordings.select(F.col("node").alias("target"), F.col("weights").alias("theirs")), "target", "node", "inner")
+    return (
+        lookup(candidates, weights.toDF("target", "theirs"), "target", "node", "inner")
         .where(_similarity("weights", "theirs") >= min_similarity)
         .groupBy("node")
         .agg(F.max("leader")["node"].alias("target"))
     )
+
+
+def cluster_error_messages(steps: DataFrame, logs: DataFrame, min_similarity: float = 0.45) -> DataFrame:
+    """One row per fault (``cluster_id``) and masked first line, with its counts in steps and logs.
+
+    ``cluster_label`` is the first line of the fault's most frequent wording, and ``cluster_texts`` the
+    number of all its errors and log lines.
+    """
+    texts = F.col("step_errors") + F.col("log_lines")
+    wordings = materialize(_wordings(_texts(steps, logs)).withColumn("texts", texts))
+    pointers = materialize(_more_frequent_matches(wordings, min_similarity))
     members = wordings.join(walk_ends(pointers), "node", "left").withColumn("cluster_id", F.coalesce("end", "node"))
     clusters = members.groupBy("cluster_id").agg(
         F.max(F.when(F.isnull("end"), F.col("headline"))).alias("cluster_label"), F.sum(texts).alias("cluster_texts")
     )
-    lines = members.groupBy("cluster_id", "headline").agg(*(F.sum(name).alias(name) for name in ("step_errors", "log_lines")))
+    lines = members.groupBy("cluster_id", "headline").agg(
+        *(F.sum(name).alias(name) for name in ("step_errors", "log_lines"))
+    )
     return lookup(lines, clusters, "cluster_id", "headline", "inner").select(
         "cluster_id", "cluster_label", "cluster_texts", "headline", "step_errors", "log_lines"
     )

@@ -21,7 +21,8 @@ def _hourly_arrivals(workflows: DataFrame, queues: DataFrame, first_hour: int, h
         .groupBy("queue_name", floor_div(F.unix_millis("created_at"), HOUR_MS).alias("hour"))
         .agg(F.count("*").alias("arrivals"))
     )
-    grid = queues.select("queue_name", F.explode(F.sequence(F.lit(first_hour), F.lit(first_hour + hours - 1).cast("long"))).alias("hour"))
+    period = F.sequence(F.lit(first_hour), F.lit(first_hour + hours - 1).cast("long"))
+    grid = queues.select("queue_name", F.explode(period).alias("hour"))
     return grid.join(counts, ["queue_name", "hour"], "left").fillna({"arrivals": 0})
 
 
@@ -61,8 +62,9 @@ def forecast_arrivals(workflows: DataFrame, queues: DataFrame, start: datetime,
 def forecast_errors(forecast: DataFrame, workflows: DataFrame, queues: DataFrame, start: datetime) -> DataFrame:
     """Per queue, the mean squared error of the forecast and that of always forecasting its mean rate."""
     actual = _hourly_arrivals(workflows, queues, epoch_ms(start) // HOUR_MS, _WEEK)
+    actual = actual.withColumn("hour_start", F.timestamp_millis(F.col("hour") * HOUR_MS))
     return (
-        forecast.join(actual.withColumn("hour_start", F.timestamp_millis(F.col("hour") * HOUR_MS)), ["queue_name", "hour_start"])
+        forecast.join(actual, ["queue_name", "hour_start"])
         .groupBy("queue_name")
         .agg(
             F.avg((F.col("expected_arrivals") - F.col("arrivals")) ** 2).alias("squared_error"),

@@ -82,7 +82,8 @@ def _train(examples: DataFrame, learner: Estimator, path: str) -> None:
 def train_failure_model(workflows: DataFrame, cutoff: datetime, path: str) -> None:
     """Learn from the workflows that succeeded or erred before ``cutoff``, and save the model."""
     finished = _with_features(_finished_before(workflows, cutoff).where(has_status(SUCCESS, ERROR)))
-    examples = finished.groupBy(*_FEATURES, has_status(ERROR).cast("double").alias("label")).agg(F.count("*").alias("weight"))
+    label = has_status(ERROR).cast("double").alias("label")
+    examples = finished.groupBy(*_FEATURES, label).agg(F.count("*").alias("weight"))
     _train(examples, LogisticRegression(maxIter=60, tol=1e-5), path)
 
 
@@ -98,7 +99,8 @@ def train_run_time_model(workflows: DataFrame, cutoff: datetime, path: str) -> N
 def score_failure(workflows: DataFrame, model_path: str) -> DataFrame:
     """Add ``error_probability`` from a saved model."""
     scored = PipelineModel.load(model_path).transform(_with_features(workflows))
-    return scored.select(*workflows.columns, F.round(vector_to_array(F.col("probability"))[1], 6).alias("error_probability"))
+    probability = vector_to_array(F.col("probability"))[1]
+    return scored.select(*workflows.columns, F.round(probability, 6).alias("error_probability"))
 
 
 def score_run_time(workflows: DataFrame, model_path: str) -> DataFrame:

@@ -52,7 +52,7 @@ def tree_members(workflows: DataFrame, *columns: str) -> DataFrame:
     roots = rows.where(F.isnull("parent_workflow_id")).withColumn("root_id", F.col("workflow_id"))
     children = rows.where(F.isnotnull("parent_workflow_id"))
     ends = walk_ends(children.select(F.col("workflow_id").alias("node"), F.col("parent_workflow_id").alias("target")))
-    placed = children.join(ends.select(F.col("node").alias("workflow_id"), F.col("end").alias("root_id")), "workflow_id")
+    placed = children.join(ends.select("node", "end").toDF("workflow_id", "root_id"), "workflow_id")
     below = lookup(placed, roots.select("root_id"), "root_id", "workflow_id", "left_semi")
     return materialize(roots.unionByName(below).select("workflow_id", "root_id", *columns))
 

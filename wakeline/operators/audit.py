@@ -80,7 +80,13 @@ def format_drift(workflows: DataFrame, steps: DataFrame, expected: str = payload
         rows.groupBy("workflow_id")
         .agg(F.count("*").alias("total_rows"))
         .join(foreign, "workflow_id")
-        .select("workflow_id", formats.alias("formats"), "total_rows", "foreign_rows", (F.array_size(formats) > 1).alias("mixed"))
+        .select(
+            "workflow_id",
+            formats.alias("formats"),
+            "total_rows",
+            "foreign_rows",
+            (F.array_size(formats) > 1).alias("mixed"),
+        )
     )
 
 
@@ -89,7 +95,9 @@ def largest_outputs(steps: DataFrame, top: int) -> DataFrame:
     sizes = steps.where(F.isnotnull("output")).select(
         "function_name", "workflow_id", "function_id", stored_bytes("output").alias("output_bytes")
     )
-    totals = sizes.groupBy("function_name").agg(F.sum("output_bytes").alias("name_bytes"), F.count("*").alias("name_steps"))
+    totals = sizes.groupBy("function_name").agg(
+        F.sum("output_bytes").alias("name_bytes"), F.count("*").alias("name_steps")
+    )
     # Spark applies the limit per input task too, so only `top` rows per name and task are shuffled.
     largest_first = Window.partitionBy("function_name").orderBy(F.desc("output_bytes"), "workflow_id", "function_id")
     return (

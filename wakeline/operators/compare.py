@@ -33,9 +33,10 @@ def scrub_steps(steps: DataFrame) -> DataFrame:
 def _differences(baseline: DataFrame, rerun: DataFrame, keys: list[str]) -> DataFrame:
     """The rows, one per ``keys`` on each side, that only one ``side`` has. Nulls equal nulls."""
     content = F.struct(*baseline.drop(*keys).columns)
-    both = baseline.select(*keys, content.alias("baseline")).join(rerun.select(*keys, content.alias("rerun")), keys, "full")
     return (
-        both.where(~F.col("baseline").eqNullSafe(F.col("rerun")))
+        baseline.select(*keys, content.alias("baseline"))
+        .join(rerun.select(*keys, content.alias("rerun")), keys, "full")
+        .where(~F.col("baseline").eqNullSafe(F.col("rerun")))
         .unpivot(keys, ["baseline", "rerun"], "side", "content")
         .where(F.isnotnull("content"))
         .select(*keys, "side", "content.*")
@@ -55,17 +56,15 @@ def diff_runs(workflows: DataFrame, steps: DataFrame) -> DataFrame:
     runs = workflows.where(has_status(SUCCESS) & F.isnull("parent_workflow_id") & F.isnotnull("input")).select(
         "workflow_id", "created_at", fingerprint("class_name", "workflow_name", "input").alias("work")
     )
-    baselines = (
-        runs.groupBy("work")
-        .agg(F.min(F.struct("created_at", "workflow_id"))["workflow_id"].alias("baseline_id"), F.count("*").alias("runs"))
-        .where(F.col("runs") > 1)
-    )
+    earliest = F.min(F.struct("created_at", "workflow_id"))["workflow_id"].alias("baseline_id")
+    baselines = runs.groupBy("work").agg(earliest, F.count("*").alias("runs")).where(F.col("runs") > 1)
     repeated = materialize(lookup(runs, baselines, "work", "workflow_id", "inner").select("workflow_id", "baseline_id"))
     reruns = repeated.where(F.col("workflow_id") != F.col("baseline_id"))
     involved = lookup(steps, repeated, "workflow_id", "function_id", "left_semi")
     reduced = materialize(scrub_steps(involved).drop("error"))
 
-    expected = lookup(reruns, reduced.withColumnRenamed("workflow_id", "baseline_id"), "baseline_id", "workflow_id", "inner")
+    baseline_steps = reduced.withColumnRenamed("workflow_id", "baseline_id")
+    expected = lookup(reruns, baseline_steps, "baseline_id", "workflow_id", "inner")
     actual = lookup(reduced, reruns, "workflow_id", "function_id", "inner")
     return _differences(expected, actual, ["workflow_id", "function_id", "baseline_id"]).select(
         "workflow_id", "side", "function_id", "baseline_id", "function_name", "child_ref", "output"
@@ -104,6 +103,7 @@ def step_sequence_variants(workflows: DataFrame, steps: DataFrame) -> DataFrame:
         .groupBy("release", F.coalesce("step_sequence", F.lit("")).alias("step_sequence"))
         .agg(F.count("*").alias("runs"), F.min("workflow_id").alias("example_id"))
     )
-    return lookup(variants, variants.groupBy("release").agg(F.sum("runs").alias("count")), "release", "example_id").select(
+    totals = variants.groupBy("release").agg(F.sum("runs").alias("count"))
+    return lookup(variants, totals, "release", "example_id").select(
         "release.*", "step_sequence", "runs", (F.col("runs") / F.col("count")).alias("run_share"), "example_id"
     )

@@ -43,14 +43,20 @@ def error_chains(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     data_path = F.concat(
         F.lit("$"), F.repeat(F.lit(f"['{payload.ERROR_CAUSE}']"), "link_number"), F.lit(f"['{payload.ERROR_DATA}']")
     )
+    data = F.call_function("get_json_object", "error", data_path)
     return (
         _with_links(rows)
-        .select(*keys, "error", F.array_size("links").alias("length"), F.posexplode_outer("links").alias("link_number", "link"))
+        .select(
+            *keys,
+            "error",
+            F.array_size("links").alias("length"),
+            F.posexplode_outer("links").alias("link_number", "link"),
+        )
         .select(
             *keys,
             "link_number",
             *(value.alias(name) for name, value in _described(F.col("link")).items()),
-            F.when(data_fields.isNull(), "{}").otherwise(F.call_function("get_json_object", "error", data_path)).alias("data_json"),
+            F.when(data_fields.isNull(), "{}").otherwise(data).alias("data_json"),
             F.coalesce(F.sort_array(F.map_keys(data_fields)), F.array()).alias("data_keys"),
             (F.col("link_number") == F.col("length") - 1).alias("is_last"),
         )

@@ -26,9 +26,8 @@ def tag_log_lines(logs: DataFrame, steps: DataFrame) -> DataFrame:
     Identical lines travel as one row with a count, in bundles, so a flood of them is spread too.
     """
     line = ["logged_at", "workflow_id", "message"]
-    innermost = F.struct(
-        "started_at_epoch_ms", F.bitwise_not("completed_at_epoch_ms").alias("ends_first"), "function_id", "function_name"
-    )
+    ends_first = F.bitwise_not("completed_at_epoch_ms").alias("ends_first")
+    innermost = F.struct("started_at_epoch_ms", ends_first, "function_id", "function_name")
     spans = _steps_of_loggers(steps, logs).select(
         "workflow_id",
         F.col("started_at_epoch_ms").alias("first"),
@@ -60,7 +59,9 @@ def step_retry_counts(logs: DataFrame, steps: DataFrame) -> DataFrame:
         F.countDistinct("logged_at").alias("attempts")
     )
     before = F.bitwise_not("completed_at_epoch_ms").alias("before")
-    step = F.struct(before, F.bitwise_not("function_id").alias("lowest"), "function_name", F.isnull("error").alias("passed"))
+    step = F.struct(
+        before, F.bitwise_not("function_id").alias("lowest"), "function_name", F.isnull("error").alias("passed")
+    )
     completions = _steps_of_loggers(steps.where(is_timed() & is_user_step()), starts).select(
         "workflow_id", before, step.alias("step")
     )

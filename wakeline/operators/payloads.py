@@ -69,7 +69,9 @@ def payload_nodes(rows: DataFrame, column: str, keys: Sequence[str]) -> DataFram
     top = _node(F.col("value"), F.array().cast("array<string>"), F.lit(None).cast("string"), F.lit(False))
     return (
         rows.where(F.isnotnull(column))
-        .select(*keys, payload.parse(column, "serialization").alias("value"), payload.depth_bound(column).alias("levels"))
+        .select(
+            *keys, payload.parse(column, "serialization").alias("value"), payload.depth_bound(column).alias("levels")
+        )
         .select(*keys, F.inline(payload.unfold(top, _inner_nodes, F.col("levels"))))
     )
 

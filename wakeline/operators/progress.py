@@ -37,7 +37,10 @@ def durable_sleeps(workflows: DataFrame, steps: DataFrame, now: datetime) -> Dat
     """
     current = (
         steps.groupBy("workflow_id")
-        .agg(F.max("function_id").alias("function_id"), F.max(F.when(is_named(SLEEP), F.col("function_id"))).alias("current"))
+        .agg(
+            F.max("function_id").alias("function_id"),
+            F.max(F.when(is_named(SLEEP), F.col("function_id"))).alias("current"),
+        )
         .where(F.col("function_id") == F.col("current"))
         .join(workflows.where(has_status(PENDING)), "workflow_id", "left_semi")
     )

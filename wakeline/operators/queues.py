@@ -33,9 +33,9 @@ def _priority() -> Column:
 
 def _rise_and_fall(rise_at: Column, fall_at: Column) -> Column:
     """Two rows of ``at`` and ``change``, for a running count of what is open between the two times."""
-    return F.inline(
-        F.array(*(F.struct(at.alias("at"), F.lit(change).alias("change")) for at, change in ((rise_at, 1), (fall_at, -1))))
-    )
+    rise = F.struct(rise_at.alias("at"), F.lit(1).alias("change"))
+    fall = F.struct(fall_at.alias("at"), F.lit(-1).alias("change"))
+    return F.inline(F.array(rise, fall))
 
 
 def claim_order(workflows: DataFrame, queues: DataFrame) -> DataFrame:
@@ -58,50 +58,48 @@ def claim_order(workflows: DataFrame, queues: DataFrame) -> DataFrame:
     )
 
 
+def _offer(queue: Column | None, version: Column) -> Column:
+    """A queue and a version as one join key, in which null is a value: it stands for "any"."""
+    return F.array(F.lit(queue), version).cast("array<string>").alias("offer")
+
+
 def claimable_work(workflows: DataFrame, queues: DataFrame, executors: DataFrame) -> DataFrame:
     """For every waiting workflow, the executors that can claim it, or why it will sit unclaimed.
 
     A workflow without a version suits any executor, and an executor without a list of queues listens
-    on all registered ones. Both are kept as null wildcards, so executors and queues are never paired up.
+    on all registered ones. Both stay wildcards, so executors and queues are never paired up. The
+    verdict is found once per queue and version, and only then joined to the workflows.
     """
-
-    def offer(queue: Column, version: Column) -> Column:
-        return F.array(queue, version).cast("array<string>").alias("offer")
-
-    serving = executors.withColumn("version", F.explode(F.array_distinct(F.array("app_version", F.lit(None)))))
-    on_any_queue = F.isnull("listen_queues") | (F.array_size("listen_queues") == 0)
+    queue, version = F.col("queue_name"), F.col("app_version")
+    serving = executors.withColumn("app_version", F.explode(F.array_distinct(F.array(version, F.lit(None)))))
     offers = (
-        serving.withColumn("queue", F.explode_outer(F.array_distinct("listen_queues")))
-        .where(F.isnotnull("queue") | on_any_queue)
-        .groupBy(offer(F.col("queue"), F.col("version")))
-        .agg(F.struct(F.count("*").alias("count"), F.min("executor_id").alias("first")).alias("claimers"))
+        serving.withColumn("queue_name", F.explode_outer(F.array_distinct("listen_queues")))
+        .where(queue.isNotNull() | F.isnull("listen_queues") | (F.array_size("listen_queues") == 0))
+        .groupBy(_offer(queue, version))
+        .agg(F.count("*").alias("claimers"), F.min("executor_id").alias("first_claimer"))
     )
-    waiting = workflows.where(has_status(ENQUEUED)).select("workflow_id", "queue_name", "app_version")
-    demands = waiting.select("queue_name", "app_version").distinct()
-    for name, queue, table in (
-        ("by_name", F.col("queue_name"), offers),
-        ("by_default", F.lit(None), offers),
-        ("version_served", F.lit(None), serving.groupBy(offer(F.lit(None), F.col("version"))).count()),
-    ):
-        wanted = demands.select("*", offer(queue, F.col("app_version")))
-        demands = wanted.join(table.toDF("offer", name), "offer", "left").drop("offer")
-
+    waiting = workflows.where(has_status(ENQUEUED)).select("workflow_id", queue, version)
     registered = F.isnotnull("registered")
-    listening = F.coalesce("by_name.count", F.lit(0)) + F.coalesce("by_default.count", F.lit(0))
     verdict = (
         F.when(~registered, "unknown_queue")
-        .when(F.isnull("version_served"), "no_version_match")
-        .when(listening == 0, "no_listener")
+        .when(F.isnull("count"), "no_version_match")
+        .when(F.col("claimers") == 0, "no_listener")
         .otherwise("claimable")
     )
-    demand = offer(F.col("queue_name"), F.col("app_version"))
-    answers = demands.join(queues.select("queue_name", F.lit(True).alias("registered")), "queue_name", "left").select(
-        demand,
-        F.when(registered, listening).otherwise(0).alias("claimers"),
-        F.when(registered, F.least("by_name.first", "by_default.first")).alias("first_claimer"),
-        verdict.alias("verdict"),
+    suitable = F.when(registered, F.array(_offer(queue, version), _offer(None, version)))
+    answers = (
+        waiting.select(queue, version)
+        .distinct()
+        .join(queues.select(queue, F.lit(True).alias("registered")), "queue_name", "left")
+        .withColumn("offer", F.explode_outer(suitable))
+        .join(offers, "offer", "left")
+        .groupBy(queue, version, "registered")
+        .agg(F.coalesce(F.sum("claimers"), F.lit(0)).alias("claimers"), F.min("first_claimer").alias("first_claimer"))
+        .select("*", _offer(None, version))
+        .join(serving.groupBy(_offer(None, version)).count(), "offer", "left")
+        .select(_offer(queue, version), "claimers", "first_claimer", verdict.alias("verdict"))
     )
-    return lookup(waiting.select("*", demand), answers, "offer", "workflow_id").drop("offer")
+    return lookup(waiting.select("*", _offer(queue, version)), answers, "offer", "workflow_id").drop("offer")
 
 
 def concurrency_peaks(workflows: DataFrame, queues: DataFrame, now: datetime) -> DataFrame:
@@ -195,7 +193,9 @@ def hourly_backlog(workflows: DataFrame, queues: DataFrame, start: datetime, end
         .agg(F.count("*").alias("arrivals"), F.min(entered).alias("entered"))
     )
     waits = F.when(F.col("enters") < F.col("leaves"), F.col("arrivals"))
-    moves = stays.unpivot(["queue_name", "arrivals", "entered", waits.alias("waits")], ["enters", "leaves"], "move", "hour")
+    moves = stays.unpivot(
+        ["queue_name", "arrivals", "entered", waits.alias("waits")], ["enters", "leaves"], "move", "hour"
+    )
     hours = queues.select("queue_name", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("hour"))
     enters = F.col("move") == "enters"
 
@@ -223,6 +223,14 @@ def hourly_backlog(workflows: DataFrame, queues: DataFrame, start: datetime, end
     )
 
 
+def _priority_ranks(workflows: DataFrame) -> DataFrame:
+    """Each priority in use in a queue with its ``rank`` from 0, and the ``bits`` that the queue's ranks need."""
+    in_use = workflows.select("queue_name", "priority").distinct()
+    ranks = running(in_use, ["queue_name"], "priority", {"rank": (F.sum, F.lit(1))}, inclusive=False)
+    bits = in_use.groupBy("queue_name").agg(F.length(F.bin(F.count("*") - 1)).alias("bits"))
+    return materialize(ranks.fillna({"rank": 0}).join(bits, "queue_name"))
+
+
 def priority_inversions(workflows: DataFrame, queues: DataFrame) -> DataFrame:
     """Each workflow that started while more urgent ones of its lane were waiting, and how many.
 
@@ -238,10 +246,7 @@ def priority_inversions(workflows: DataFrame, queues: DataFrame) -> DataFrame:
         (F.unix_millis("created_at") + 1).alias("waits_from"),
         F.col("started_at_epoch_ms").alias("start"),
     )
-    in_use = started.select("queue_name", "priority").distinct()
-    ranks = running(in_use, ["queue_name"], "priority", {"rank": (F.sum, F.lit(1))}, inclusive=False).fillna({"rank": 0})
-    bits = in_use.groupBy("queue_name").agg(F.length(F.bin(F.count("*") - 1)).alias("bits"))
-    started = lookup(started, materialize(ranks.join(bits, "queue_name")), ["queue_name", "priority"], "workflow_id")
+    started = lookup(started, _priority_ranks(started), ["queue_name", "priority"], "workflow_id")
 
     # At each bit, the ranks with a 0 there are counted, and those with a 1 and the same higher bits ask.
     asks = F.getbit("rank", "bit") == 1
@@ -257,7 +262,8 @@ def priority_inversions(workflows: DataFrame, queues: DataFrame) -> DataFrame:
         .groupBy(*keys, "at")
         .agg(F.sum("change").alias("change"), F.bool_or(F.col("change") == 0).alias("asked"))
     )
-    waiting = running(changes, keys, "at", {"waiting": (F.sum, "change")}).where(F.col("asked") & (F.col("waiting") > 0))
+    counts = running(changes, keys, "at", {"waiting": (F.sum, "change")})
+    waiting = counts.where(F.col("asked") & (F.col("waiting") > 0))
     return (
         lookup(askers, waiting, [*keys, "at"], "workflow_id", "inner")
         .groupBy("workflow_id", "queue_name", "priority")

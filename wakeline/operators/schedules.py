@@ -49,7 +49,8 @@ def _ticks_before(second: Column) -> Column:
 def _tick_at(index: Column) -> Column:
     """The epoch second of the tick with this index, from 0, in the row's ``hour``."""
     per_minute = F.array_size("seconds")
-    return F.col("hour") + F.get("minutes", F.floor(index / per_minute).cast("int")) * 60 + F.get("seconds", index % per_minute)
+    minute = F.get("minutes", F.floor(index / per_minute).cast("int"))
+    return F.col("hour") + minute * 60 + F.get("seconds", index % per_minute)
 
 
 def tick_hours(schedules: DataFrame, start: datetime, end: datetime, since_registration: bool) -> DataFrame:
@@ -135,7 +136,8 @@ def match_ticks(
         .agg(F.sum("runs").alias("runs"), F.min("run").alias("run"))
     )
     lag = F.unix_millis("run.created_at") - F.unix_millis("tick")
-    verdict = F.when(lag.isNull(), "missed").when(lag > tolerance // timedelta(milliseconds=1), "late").otherwise("on_time")
+    is_late = lag > tolerance // timedelta(milliseconds=1)
+    verdict = F.when(lag.isNull(), "missed").when(is_late, "late").otherwise("on_time")
     return (
         _ticks(hours)
         .join(per_tick, ["workflow_key", "hour", "index"], "left")

@@ -65,8 +65,9 @@ def time_breakdown(workflows: DataFrame, steps: DataFrame) -> DataFrame:
         ended.alias("ended"),
     )
     start, end = F.greatest("started_at_epoch_ms", "began"), F.least("completed_at_epoch_ms", "ended")
+    busy = steps.where(is_timed() & (is_user_step() | is_named(AWAIT)))
     spans = (
-        lookup(steps.where(is_timed() & (is_user_step() | is_named(AWAIT))), runs, "workflow_id", "function_id", "inner")
+        lookup(busy, runs, "workflow_id", "function_id", "inner")
         .where(start < end)
         .groupBy("workflow_id", start.alias("start"))
         .agg(F.max(F.when(is_user_step(), end)).alias("work_end"), F.max(end).alias("busy_end"))

@@ -13,6 +13,9 @@ OPTIONS = ("name", "max-attempts", "retry-interval", "backoff-rate", "retry?")
 
 SEVERITIES = {"invalid-step": "error", "invalid-step-option": "warning", "empty-step-body": "warning"}
 
+_INTEGER = "[+-]?[0-9]+"
+_FLOAT = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
 
 def _declared_as(*kinds: str) -> Column:
     return F.col("spec_kind").isin(*kinds)
@@ -32,11 +35,11 @@ def _is_kind(entry: Column, *kinds: str) -> Column:
 
 def _whole_number(entry: Column, kind: str) -> Column:
     """The digits of an entry of this kind, still as text."""
-    return F.when(_is_kind(entry, kind) & matches(entry["literal"], "[+-]?[0-9]+"), entry["literal"])
+    return F.when(_is_kind(entry, kind) & matches(entry["literal"], _INTEGER), entry["literal"])
 
 
 def _number(entry: Column) -> Column:
-    is_float = _is_kind(entry, "float") & matches(entry["literal"], r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
+    is_float = _is_kind(entry, "float") & matches(entry["literal"], _FLOAT)
     return F.when(is_float, entry["literal"]).otherwise(_whole_number(entry, "integer")).try_cast("double")
 
 

@@ -61,8 +61,8 @@ def _expand(workflows: DataFrame, steps: DataFrame, roots: DataFrame) -> tuple[D
     mentions = materialize(
         lookup(_first_mentions(steps), workflows.select("workflow_id"), "workflow_id", "via", "left_semi")
     )
-    parents = mentions.select("workflow_id").distinct()
-    inner = materialize(lookup(mentions, parents.toDF("child_workflow_id"), "child_workflow_id", "workflow_id", "left_semi"))
+    parents = mentions.select(F.col("workflow_id").alias("child_workflow_id")).distinct()
+    inner = materialize(lookup(mentions, parents, "child_workflow_id", "workflow_id", "left_semi"))
     tops = roots.select(
         F.col("workflow_id").alias("root_id"),
         "max_depth",

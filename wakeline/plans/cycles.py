@@ -1,4 +1,16 @@
-"""Finding the links of a directed graph that lie on a cycle of any length."""
+"""Finding the links of a directed graph that lie on a cycle of any length.
+
+No table of who reaches whom is built; every pass holds one row per link. Three reductions take
+turns, and a dearer one is tried only when the cheaper ones stop making headway:
+
+1. Trimming drops the links at dead ends. It disposes of shallow trees, which is nearly everything.
+2. Shortening turns each unbranched chain into a single link, in passes logarithmic in its length.
+3. Splitting spreads labels both ways and so separates strongly connected components. Its passes
+   grow with the longest shortest path of what is left, however many cycles pass through one node.
+
+A row keeps its original ``link`` while ``source`` and ``sink`` are rewritten. Once those two are
+equal, the link is known to be on a cycle.
+"""
 
 from __future__ import annotations
 
@@ -7,19 +19,9 @@ from pyspark.sql import functions as F
 
 from wakeline.plans.joins import lookup
 from wakeline.plans.scratch import materialize, materialize_counting
-from wakeline.plans.walks import cycle_members, walk_ends
-
-
-def _back_pointers(links: DataFrame) -> DataFrame:
-    """One predecessor per node, and whether it is the only one.
+from wakeline.plans.walks import walk_ends
 
-    The choice is by a hash that is the same in both directions, so that a long chain linked both
-    ways falls into many short cycles at once instead of one at a time.
-    """
-    weight = F.xxhash64(F.least("source", "sink"), F.greatest("source", "sink"))
-    return links.groupBy(F.col("sink").alias("node")).agg(
-        F.min(F.struct(weight, "source"))["source"].alias("target"), (F.min("source") == F.max("source")).alias("sole")
-    )
+_HEADWAY = 0.75
 
 
 def _trimmed(links: DataFrame) -> DataFrame:
@@ -29,38 +31,94 @@ def _trimmed(links: DataFrame) -> DataFrame:
     return lookup(lookup(links, left, "sink", "link", "left_semi"), entered, "source", "link", "left_semi")
 
 
-def _without_trees(links: DataFrame) -> DataFrame:
-    """Without the links whose only way back ends at a node that no link enters."""
-    pointers = materialize(_back_pointers(links))
-    ends = walk_ends(pointers.where("sole")).where(F.col("end").isNotNull())
-    in_tree = lookup(ends, pointers.select(F.col("node").alias("end")), "end", "node", "left_anti")
-    suspects = pointers.join(in_tree, "node", "left_anti").select(F.col("node").alias("source"))
-    return lookup(links, suspects, "source", "link", "left_semi")
+def _both_ways(links: DataFrame) -> DataFrame:
+    """Each distinct link twice, as a step from ``id`` to ``next``: once ``forward`` and once against it."""
+    forward = F.struct(F.lit(True).alias("forward"), F.col("source").alias("id"), F.col("sink").alias("next"))
+    backward = F.struct(F.lit(False).alias("forward"), F.col("sink").alias("id"), F.col("source").alias("next"))
+    return links.select("source", "sink").distinct().select(F.inline(F.array(forward, backward)))
 
 
-def _with_cycles_merged(links: DataFrame) -> DataFrame:
-    """Every cycle among the back pointers becomes a single node."""
-    members = cycle_members(_back_pointers(links))
+def _with_ends(links: DataFrame, nodes: DataFrame, value: str) -> DataFrame:
+    """Add ``at_source`` and ``at_sink``: a node's ``value`` when going ``forward`` and ``backward``."""
+    per_way = (
+        F.max(F.when(F.col("forward") == forward, F.col(value))).alias(name)
+        for name, forward in (("forward", True), ("backward", False))
+    )
+    values = nodes.groupBy("id").agg(F.struct(*per_way))
     for end in ("source", "sink"):
-        renamed = lookup(links, members.select(F.col("node").alias(end), "cycle"), end, "link")
-        links = renamed.withColumn(end, F.coalesce("cycle", end)).drop("cycle")
+        links = lookup(links, values.toDF(end, f"at_{end}"), end, "link")
     return links
 
 
-def links_on_cycles(links: DataFrame, source: str, sink: str) -> DataFrame:
-    """The distinct ``(source, sink)`` links whose source can be reached from their sink.
+def _shortened(links: DataFrame) -> DataFrame:
+    """Every link stretched over the chain of nodes with one way in and one way out that it is part of."""
+    steps = (
+        _both_ways(links)
+        .groupBy("forward", "id")
+        .agg(F.min("next").alias("next"), F.count("*").alias("ways"))
+        .where(F.col("ways") == 1)
+    )
+    through = steps.groupBy("id").agg(F.collect_list(F.struct("forward", "next")).alias("steps"))
+    pointers = (
+        through.where(F.array_size("steps") == 2)
+        .select("id", F.inline("steps"))
+        .select(F.struct("forward", "id").alias("node"), F.struct("forward", F.col("next").alias("id")).alias("target"))
+    )
+    ends = walk_ends(materialize(pointers)).select("node.*", F.col("end.id").alias("end"))
+    # A chain that never ends is a cycle by itself.
+    is_ring = F.isnotnull("at_source") & F.isnull("at_source.backward")
+    return _with_ends(links, ends, "end").select(
+        "link",
+        F.coalesce("at_source.backward", "source").alias("source"),
+        F.when(is_ring, F.col("source")).otherwise(F.coalesce("at_sink.forward", "sink")).alias("sink"),
+    )
+
 
-    Each pass removes whole trees and merges whole cycles, at any depth, so the passes only grow
-    with how often paths rejoin one after another. One of the two always applies: a graph in which
-    every node is entered has a cycle among its back pointers. A link is on a cycle once both its
-    ends have been merged into the same node.
+def _split(links: DataFrame) -> DataFrame:
+    """Without the links between different components, and with at least one component closed.
+
+    Each node learns the least node that reaches it and the least that it reaches, in an order by hash.
+    The nodes of a component agree on both, and where the two are the same node, they are its component.
     """
+    steps, place = materialize(_both_ways(links)), ["forward", "id"]
+    labels = (
+        steps.select("id")
+        .distinct()
+        .select("id", F.explode(F.lit([True, False])).alias("forward"), F.struct(F.xxhash64("id"), "id").alias("label"))
+    )
+    news = labels
+    while True:
+        offers = (
+            lookup(steps, news, place, "next", "inner")
+            .groupBy("forward", F.col("next").alias("id"))
+            .agg(F.min("label").alias("offer"))
+        )
+        improved = F.col("offer") < F.col("label")
+        table, counts = materialize_counting(labels.join(offers, place, "left"), improved=improved)
+        labels = table.select(*place, F.least("label", "offer").alias("label"))
+        news = table.where(improved).select(*place, F.col("offer").alias("label"))
+        if not counts["improved"]:
+            break
+    settled = F.col("at_source.forward") == F.col("at_source.backward")
+    return (
+        _with_ends(links, labels, "label")
+        .where(F.col("at_source") == F.col("at_sink"))
+        .select("link", "source", F.when(settled, F.col("source")).otherwise(F.col("sink")).alias("sink"))
+    )
+
+
+def links_on_cycles(links: DataFrame, source: str, sink: str) -> DataFrame:
+    """Of the distinct ``(source, sink)`` links, those whose source can be reached from their sink."""
     closed = F.col("source") == F.col("sink")
     rest = links.select(F.struct(source, sink).alias("link"), F.col(source).alias("source"), F.col(sink).alias("sink"))
-    found = rest.where(closed)
+    found, before = rest.where(closed), float("inf")
     while True:
-        rest, counts = materialize_counting(_trimmed(rest.where(~closed)))
-        if not counts["rows"]:
-            return found.select("link.*")
-        rest = materialize(_with_cycles_merged(materialize(_without_trees(rest))))
-        found = found.unionByName(rest.where(closed))
+        for reduction in (_trimmed, _shortened, _trimmed, _split):
+            rest, counts = materialize_counting(reduction(rest.where(~closed)), undecided=~closed)
+            if counts["rows"] > counts["undecided"]:
+                found = found.unionByName(rest.where(closed))
+            if not counts["undecided"]:
+                return found.select("link.*")
+            if counts["undecided"] <= before * _HEADWAY:
+                break
+        before = counts["undecided"]

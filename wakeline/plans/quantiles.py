@@ -20,40 +20,31 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents
     block = F.floor(F.log2(F.col(value) + 1.0) * _BLOCKS_PER_DOUBLING)
     values = rows.where(F.col(value).isNotNull()).select(F.struct(*keys).alias("key"), value, block.alias("block"))
 
-    def wanted(percent: int) -> Column:
-        return F.col("total") * percent
+    # Positions are compared in hundredths, so that no rounding is involved.
+    positions = {name: F.col("total") * percent for name, percent in percents.items()}
+    in_order = Window.partitionBy("key").orderBy("block")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def is_in_block(position: Column) -> Column:
+        return (F.col("before") * 100 < position) & (position <= (F.col("before") + F.col("count")) * 100)
 
-    by_key = Window.partitionBy("key")
-    through = F.sum("count").over(by_key.orderBy("block"))
     blocks = (
         values.groupBy("key", "block")
         .count()
-        .select(
-            "key",
-            "block",
-            (through - F.col("count")).alias("before"),
-            through.alias("through"),
-            F.sum("count").over(by_key).alias("total"),
-        )
-        .where(
-            F.exists(
-                F.array(*map(wanted, percents.values())),
-                lambda position: (F.col("before") * 100 < position) & (position <= F.col("through") * 100),
-            )
-        )
+        .withColumns({"before": F.sum("count").over(in_order) - F.col("count"), "total": F.sum("count").over(whole)})
+        .where(F.exists(F.array(*positions.values()), is_in_block))
+        .drop("count")
     )
     rank = F.col("before") + F.sum("count").over(Window.partitionBy("key", "block").orderBy(value))
+    first_to_reach = (
+        F.min(F.when(F.col("rank") * 100 >= position, F.col(value))).alias(name) for name, position in positions.items()
+    )
     return (
         values.groupBy("key", "block", value)
         .count()
         .join(blocks, ["key", "block"])
         .withColumn("rank", rank)
         .groupBy("key")
-        .agg(
-            *(
-                F.min(F.when(F.col("rank") * 100 >= wanted(percent), F.col(value))).alias(name)
-                for name, percent in percents.items()
-            )
-        )
+        .agg(*first_to_reach)
         .select("key.*", *percents)
     )

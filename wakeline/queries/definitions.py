@@ -38,7 +38,11 @@ def apply_schedules(spark: SparkSession, source: str, target: str | None = None)
 
 
 def expand_schedule_ticks(
-    spark: SparkSession, source: str, target: str | None = None, start: datetime = OUTLOOK_START, end: datetime = OUTLOOK_END
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    start: datetime = OUTLOOK_START,
+    end: datetime = OUTLOOK_END,
 ) -> DataFrame:
     """Every tick of every active schedule in a coming period."""
     return schedules.expand_ticks(registry.active_schedules(Workspace(spark, source, target)), start, end)

@@ -22,12 +22,16 @@ def _outcomes(space: Workspace, requests: str | None, route: str, *if_fresh: str
     return outcomes.select("request_id", "outcome", "workflow_id", "run_id", *shown, "recorded_output")
 
 
-def start_workflows(spark: SparkSession, source: str, target: str | None = None, requests: str | None = None) -> DataFrame:
+def start_workflows(
+    spark: SparkSession, source: str, target: str | None = None, requests: str | None = None
+) -> DataFrame:
     """Turn start requests into new workflows: registry check, cleaning, version and idempotent ids."""
     return _outcomes(Workspace(spark, source, target), requests, dispatch.START, "status", "app_version")
 
 
-def enqueue_workflows(spark: SparkSession, source: str, target: str | None = None, requests: str | None = None) -> DataFrame:
+def enqueue_workflows(
+    spark: SparkSession, source: str, target: str | None = None, requests: str | None = None
+) -> DataFrame:
     """Turn requests from outside processes into ENQUEUED workflows; they need a queue, not a definition."""
     details = ("class_name", "workflow_name", "queue_name", "app_version", "priority")
     return _outcomes(Workspace(spark, source, target), requests, dispatch.ENQUEUE, *details).drop("recorded_output")
@@ -68,7 +72,9 @@ def request_eligibility(spark: SparkSession, source: str, now: datetime = SNAPSH
     return dispatch.eligibility(history.requests, history.workflows, now)
 
 
-def bulk_enqueue_records(spark: SparkSession, source: str, target: str | None = None, now: datetime = SNAPSHOT) -> DataFrame:
+def bulk_enqueue_records(
+    spark: SparkSession, source: str, target: str | None = None, now: datetime = SNAPSHOT
+) -> DataFrame:
     """Backfill: enqueue one shipment per open order, under an id that makes a second run add nothing."""
     space = Workspace(spark, source, target)
     argument = {

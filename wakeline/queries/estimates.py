@@ -30,18 +30,26 @@ def approx_most_polled(spark: SparkSession, source: str, one_in: int = 200) -> D
     return sketches.most_polled(History(spark, source).calls, one_in)
 
 
-def predict_failure(spark: SparkSession, source: str, target: str | None = None, cutoff: datetime = LAST_WEEK_START) -> DataFrame:
+def predict_failure(
+    spark: SparkSession, source: str, target: str | None = None, cutoff: datetime = LAST_WEEK_START
+) -> DataFrame:
     """How likely each workflow created since the cutoff is to end in an error, learned from earlier runs."""
     return outcomes.predict_failure(Workspace(spark, source, target), cutoff)
 
 
-def predict_run_time(spark: SparkSession, source: str, target: str | None = None, cutoff: datetime = LAST_WEEK_START) -> DataFrame:
+def predict_run_time(
+    spark: SparkSession, source: str, target: str | None = None, cutoff: datetime = LAST_WEEK_START
+) -> DataFrame:
     """How long each workflow created since the cutoff will run, learned from earlier runs."""
     return outcomes.predict_run_time(Workspace(spark, source, target), cutoff)
 
 
 def forecast_queue_load(
-    spark: SparkSession, source: str, target: str | None = None, start: datetime = LAST_WEEK_START, training_weeks: int = 3
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    start: datetime = LAST_WEEK_START,
+    training_weeks: int = 3,
 ) -> DataFrame:
     """A week of hourly arrivals per queue, for sizing worker pools. Each queue's error is recorded too."""
     space = Workspace(spark, source, target)

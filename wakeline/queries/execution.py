@@ -6,9 +6,8 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from wakeline.jobs import registry, sync, updates, workflows
+from wakeline.jobs import fan_out, registry, stamps, sync, ticks, updates
 from wakeline.jobs.ledger import Work
 from wakeline.operators import progress, schedules
 from wakeline.queries.period import HISTORY_START, SNAPSHOT
@@ -21,17 +20,21 @@ def run_fan_out(
     target: str | None = None,
     workflow_key: str = "calc/square-batch",
     now: datetime = SNAPSHOT,
-    work: Work = workflows.square_items,
+    work: Work = fan_out.square_items,
 ) -> DataFrame:
     """Scatter and gather: run one child per item, reuse recorded results, and total them per parent."""
-    return workflows.run_fan_out(Workspace(spark, source, target), workflow_key, now, work)
+    return fan_out.run_fan_out(Workspace(spark, source, target), workflow_key, now, work)
 
 
 def run_stamp_workflow(
-    spark: SparkSession, source: str, target: str | None = None, workflow_key: str = "docs/stamp-note", now: datetime = SNAPSHOT
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    workflow_key: str = "docs/stamp-note",
+    now: datetime = SNAPSHOT,
 ) -> DataFrame:
     """Run the three steps stamp, sleep and finish for every open request; stamps survive a replay."""
-    return workflows.run_stamp_workflow(Workspace(spark, source, target), workflow_key, now)
+    return stamps.run_stamp_workflow(Workspace(spark, source, target), workflow_key, now)
 
 
 def run_parent_child(
@@ -43,16 +46,20 @@ def run_parent_child(
     now: datetime = SNAPSHOT,
 ) -> DataFrame:
     """Run parents that start one child and await it; a recorded child is never started twice."""
-    return workflows.run_parent_child(Workspace(spark, source, target), parent_key, child_key, now)
+    return stamps.run_parent_child(Workspace(spark, source, target), parent_key, child_key, now)
 
 
 def run_scheduled_ticks(
-    spark: SparkSession, source: str, target: str | None = None, start: datetime = HISTORY_START, end: datetime = SNAPSHOT
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    start: datetime = HISTORY_START,
+    end: datetime = SNAPSHOT,
 ) -> DataFrame:
     """Catch up scheduled heartbeats: one run per tick of a period, reusing the recorded runs."""
     space = Workspace(spark, source, target)
-    ticks = schedules.expand_ticks(registry.active_schedules(space), start, end, since_registration=True)
-    return workflows.run_scheduled_ticks(space, ticks)
+    due = schedules.expand_ticks(registry.active_schedules(space), start, end, since_registration=True)
+    return ticks.run_scheduled_ticks(space, due)
 
 
 def sync_records_once(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -64,7 +71,7 @@ def sync_records_once(spark: SparkSession, source: str, target: str | None = Non
     space = Workspace(spark, source, target)
     workflow_id = F.concat(F.lit("sync-"), F.col("c_custkey").cast("string")).alias("workflow_id")
     customers = space.source.read("customer").select(workflow_id, "c_name")
-    outbox = space.table("outbox", schema=StructType.fromDDL("workflow_id STRING, value STRING"))
+    outbox = space.table("outbox", schema="workflow_id STRING, value STRING")
 
     def fetch(records: DataFrame) -> DataFrame:
         return records.withColumns({"output": F.col("c_name"), "serialization": F.lit("plain_text")})
@@ -74,9 +81,11 @@ def sync_records_once(spark: SparkSession, source: str, target: str | None = Non
     sync.fetch_records(customers, sync.sync_ledger(space), fetch, run=3)
     sync.push_fetched(sync.sync_ledger(space), outbox.append, run=3)
 
-    sent = outbox.read().select("workflow_id", F.lit(sync.PUSH).alias("function_id"), F.col("value").alias("sent_value"))
-    ledger = sync.sync_ledger(space).read().select("workflow_id", "function_id", "function_name", "output", "recorded_in_run")
-    return ledger.join(sent.distinct(), ["workflow_id", "function_id"], "left")
+    sent = outbox.read().distinct().withColumn("function_id", F.lit(sync.PUSH))
+    steps = sync.sync_ledger(space).read().join(sent, ["workflow_id", "function_id"], "left")
+    return steps.select(
+        "workflow_id", "function_id", "function_name", "output", "recorded_in_run", F.col("value").alias("sent_value")
+    )
 
 
 def recover_workflows(
@@ -93,7 +102,9 @@ def recover_workflows(
     return updates.recover(Workspace(spark, source, target), run_id, default_cap)
 
 
-def cancel_resume_workflows(spark: SparkSession, source: str, target: str | None = None, run_id: str = "1") -> DataFrame:
+def cancel_resume_workflows(
+    spark: SparkSession, source: str, target: str | None = None, run_id: str = "1"
+) -> DataFrame:
     """Apply the cancel and resume calls of the call log to the statuses, in order.
 
     Restart a stopped run under its ``run_id``; a new one applies the calls that have come since.

@@ -15,10 +15,14 @@ _INCLUDE = re.compile(r"@\{(\w+)\}")
 
 def with_includes(text: str) -> str:
     """Replace each ``@{name}`` by ``sql/shared/name.sql``."""
-    return _INCLUDE.sub(lambda found: with_includes((_FOLDER / "shared" / f"{found[1]}.sql").read_text("utf-8").strip()), text)
+
+    def shared(found: re.Match) -> str:
+        return with_includes((_FOLDER / "shared" / f"{found[1]}.sql").read_text("utf-8").strip())
+
+    return _INCLUDE.sub(shared, text)
 
 
 def expected_sql() -> dict[str, str]:
     """The statement of every query that has one, by query name."""
-    statements = sorted((entry for entry in _FOLDER.iterdir() if entry.name.endswith(".sql")), key=lambda entry: entry.name)
-    return {entry.name.removesuffix(".sql"): with_includes(entry.read_text("utf-8")) for entry in statements}
+    names = sorted(entry.name.removesuffix(".sql") for entry in _FOLDER.iterdir() if entry.name.endswith(".sql"))
+    return {name: with_includes((_FOLDER / f"{name}.sql").read_text("utf-8")) for name in names}

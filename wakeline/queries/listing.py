@@ -75,7 +75,8 @@ def list_workflows_filtered(
 def lookup_statuses(spark: SparkSession, source: str) -> DataFrame:
     """The answer to every status lookup in the call log; an unknown id gives nulls."""
     history = History(spark, source)
-    return listing.lookup_statuses(listing.calls_of(history.calls, "get_status", "seq", "workflow_id"), history.workflows)
+    calls = listing.calls_of(history.calls, "get_status", "seq", "workflow_id")
+    return listing.lookup_statuses(calls, history.workflows)
 
 
 def list_workflow_steps(spark: SparkSession, source: str) -> DataFrame:

@@ -31,7 +31,9 @@ def typed_payload_fields(
 ) -> DataFrame:
     """The inputs of the invoice workflow as a typed table, with the caller's readers for tags."""
     space = Workspace(spark, source, target)
-    invoices = space.source.workflows.where((F.col("class_name") == "billing") & (F.col("workflow_name") == "issue-invoice"))
+    invoices = space.source.workflows.where(
+        (F.col("class_name") == "billing") & (F.col("workflow_name") == "issue-invoice")
+    )
     space.quarantine("unreadable_invoices").replace(payloads.unreadable(invoices, "input", ["workflow_id"]))
     columns = {
         "account": ("~:account", payload.as_integer),

@@ -33,7 +33,14 @@ def merge_status_feed(spark: SparkSession, source: str, target: str | None = Non
     """Bring the stored statuses up to date from a change feed with late and repeated rows."""
     space = Workspace(spark, source, target)
     return updates.merge_status_feed(space, space.source.status_feed).select(
-        "workflow_id", "merge_action", "status", "workflow_name", "executor_id", "recovery_attempts", "created_at", "updated_at"
+        "workflow_id",
+        "merge_action",
+        "status",
+        "workflow_name",
+        "executor_id",
+        "recovery_attempts",
+        "created_at",
+        "updated_at",
     )
 
 

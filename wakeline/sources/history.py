@@ -76,7 +76,11 @@ class Workspace:
         return self.path(f"{name}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}")
 
     def table(
-        self, name: str, key: Sequence[str] = (), schema: StructType | None = None, partition_by: Sequence[str] = ()
+        self,
+        name: str,
+        key: Sequence[str] = (),
+        schema: StructType | str | None = None,
+        partition_by: Sequence[str] = (),
     ) -> Table:
         """An output table of the job."""
         return Table(self.spark, self.path(name), key, schema, partition_by)

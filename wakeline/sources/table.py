@@ -44,13 +44,13 @@ class Table:
         spark: SparkSession,
         path: str,
         key: Sequence[str] = (),
-        schema: StructType | None = None,
+        schema: StructType | str | None = None,
         partition_by: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.path = path
         self.key = list(key)
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = list(partition_by)
         self._finished: set[_Commit] = set()
 

@@ -45,6 +45,8 @@ def checkpointed(stream: DataFrame, space: Workspace, name: str) -> DataStreamWr
     return stream.writeStream.option("checkpointLocation", space.path(f"checkpoints/{name}"))
 
 
-def each_batch(stream: DataFrame, space: Workspace, name: str, handle: Callable[[DataFrame, int], object]) -> DataStreamWriter:
+def each_batch(
+    stream: DataFrame, space: Workspace, name: str, handle: Callable[[DataFrame, int], object]
+) -> DataStreamWriter:
     """A writer that hands over each batch's new or changed rows. After a stop, a batch comes again."""
     return checkpointed(stream, space, name).outputMode("update").foreachBatch(handle)

@@ -9,7 +9,6 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wakeline.functions.status import PENDING, has_status
 from wakeline.functions.text import is_blank
@@ -24,6 +23,10 @@ from wakeline.sources.history import Workspace
 from wakeline.sources.schemas import STEPS, WORKFLOWS
 from wakeline.streaming.job import StreamJob, each_batch
 
+_RECEIPT = "request_id BIGINT, workflow_id STRING, creates BOOLEAN"
+_STEP_RESULT = "workflow_id STRING, replayed BOOLEAN, output STRING, error STRING"
+_LATENCY = "request_id BIGINT, workflow_id STRING, started_at TIMESTAMP, latency_ms BIGINT"
+
 
 def dispatch_stream(space: Workspace, requests: DataFrame) -> StreamJob:
     """Create each requested workflow once, from whichever of its accepted requests arrives first.
@@ -33,13 +36,12 @@ def dispatch_stream(space: Workspace, requests: DataFrame) -> StreamJob:
     statuses = space.copy_of(WORKFLOWS)
     registered = materialize(registry(space.source.definitions).select("workflow_key"))
     rejections = space.quarantine("rejected_requests", ["request_id"])
-    receipts = space.table(
-        "accepted_requests", ["request_id"], StructType.fromDDL("request_id BIGINT, workflow_id STRING, creates BOOLEAN")
-    )
+    receipts = space.table("accepted_requests", ["request_id"], _RECEIPT)
 
     def admit(batch: DataFrame, _: int) -> None:
         given_id = F.coalesce("workflow_id", F.concat(F.lit("request-"), F.col("request_id").cast("string")))
-        screened = dispatch.screen(batch.distinct(), space.source.versions, registered).withColumn("workflow_id", given_id)
+        screened = dispatch.screen(batch.distinct(), space.source.versions, registered)
+        screened = screened.withColumn("workflow_id", given_id)
         outcomes = materialize(dispatch.admit(screened, statuses.read()).drop("recorded_output"))
         is_fresh = F.col("outcome") == "fresh"
         rejections.insert_missing(dispatch.rejected(outcomes))
@@ -62,9 +64,7 @@ def run_once(space: Workspace, requests: DataFrame, step: Step) -> StreamJob:
     The result has one row per id, with the step's result and whether it was ``replayed``.
     """
     ledger = space.copy_of(STEPS)
-    answers = space.table(
-        "step_results", ["workflow_id"], StructType.fromDDL("workflow_id STRING, replayed BOOLEAN, output STRING, error STRING")
-    )
+    answers = space.table("step_results", ["workflow_id"], _STEP_RESULT)
 
     def answer(batch: DataFrame, _: int) -> None:
         unanswered = batch.distinct().join(narrowed(answers.read(), batch, ["workflow_id"]), "workflow_id", "left_anti")
@@ -83,7 +83,9 @@ def start_latency(space: Workspace, requests: DataFrame, feed: DataFrame, within
     """
     width = within // timedelta(microseconds=1)
     period = floor_div("at", width)
-    asks = requests.where(~is_blank("workflow_id")).select("workflow_id", "request_id", F.unix_micros("requested_at").alias("at"))
+    asks = requests.where(~is_blank("workflow_id")).select(
+        "workflow_id", "request_id", F.unix_micros("requested_at").alias("at")
+    )
     starts = feed.where(has_status(PENDING)).select("workflow_id", F.unix_micros("updated_at").alias("at"))
     # A start can answer the requests of its own period and of the one before.
     both = asks.withColumn("period", period).unionByName(
@@ -91,17 +93,16 @@ def start_latency(space: Workspace, requests: DataFrame, feed: DataFrame, within
     )
     cell = ["workflow_id", "period"]
     arrivals = space.table("start_arrivals", schema=both.schema)
-    latencies = space.table(
-        "start_latency",
-        ["request_id"],
-        StructType.fromDDL("request_id BIGINT, workflow_id STRING, started_at TIMESTAMP, latency_ms BIGINT"),
-    )
+    latencies = space.table("start_latency", ["request_id"], _LATENCY)
 
     def match(batch: DataFrame, batch_id: int) -> None:
         touched = arrivals.append(batch, f"batch-{batch_id}").select(*cell).distinct()
-        near = lookup(arrivals.read(), touched, cell, ["at", "request_id"], "left_semi").withColumn("back", -F.col("at"))
+        near = lookup(arrivals.read(), touched, cell, ["at", "request_id"], "left_semi")
+        # With time negated, the next start is the last one before.
+        near = near.withColumn("back", -F.col("at"))
         marks = near.where(F.isnull("request_id")).withColumn("next", F.col("back"))
-        matched = as_of_join(near.dropna().distinct(), marks, cell, "back", "next", "request_id", MICROSECOND_BLOCK_BITS)
+        asked = near.where(F.isnotnull("request_id")).distinct()
+        matched = as_of_join(asked, marks, cell, "back", "next", "request_id", MICROSECOND_BLOCK_BITS)
         started_at = F.timestamp_micros(F.when(-F.col("next") - F.col("at") <= width, -F.col("next")))
         latency = F.unix_millis(started_at) - floor_div("at", 1000)
         latencies.upsert(matched.withColumns({"started_at": started_at, "latency_ms": latency}))

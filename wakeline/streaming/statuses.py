@@ -6,7 +6,6 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wakeline.functions.status import PENDING, SUCCESS, has_status, is_failed, is_terminal
 from wakeline.functions.text import is_true, workflow_key
@@ -15,6 +14,9 @@ from wakeline.operators.statuses import newest_changes
 from wakeline.sources.history import Workspace
 from wakeline.streaming.job import StreamJob, each_batch
 
+_ALERT_TIMES = ("deadline_epoch_ms", "finished_at_ms")
+_ALERT = "workflow_id STRING, deadline_epoch_ms BIGINT, finished_at_ms BIGINT, action STRING"
+
 
 def status_board(space: Workspace, feed: DataFrame) -> StreamJob:
     """Keep each workflow's current status, and after each batch the counts per queue and status."""
@@ -57,7 +59,9 @@ def heartbeats(space: Workspace, feed: DataFrame, hours: DataFrame, grace: timed
     """
     window = ["workflow_key", "window_start"]
     expected = space.table("expected_ticks").replace(
-        hours.select("workflow_key", F.timestamp_seconds("hour").alias("window_start"), F.col("ticks").alias("expected"))
+        hours.select(
+            "workflow_key", F.timestamp_seconds("hour").alias("window_start"), F.col("ticks").alias("expected")
+        )
     )
     hour = F.timestamp_seconds(floor_div(F.unix_seconds("created_at"), 3600) * 3600)
     # Every run is counted once as seen, and once more if any of its reports was on time.
@@ -65,7 +69,12 @@ def heartbeats(space: Workspace, feed: DataFrame, hours: DataFrame, grace: timed
     on_time = F.count_if("on_time")
     counts = (
         feed.where(has_status(SUCCESS))
-        .select(workflow_key().alias("workflow_key"), hour.alias("window_start"), "workflow_id", F.explode(tallies).alias("on_time"))
+        .select(
+            workflow_key().alias("workflow_key"),
+            hour.alias("window_start"),
+            "workflow_id",
+            F.explode(tallies).alias("on_time"),
+        )
         .join(expected, window)
         .dropDuplicates([*window, "workflow_id", "on_time"])
         .groupBy(*window)
@@ -84,6 +93,19 @@ def heartbeats(space: Workspace, feed: DataFrame, hours: DataFrame, grace: timed
     return StreamJob(each_batch(judged(counts), space, "heartbeats", lambda batch, _: table.upsert(batch)), table.read)
 
 
+def _alert_changes(overdue: DataFrame, standing: DataFrame) -> DataFrame:
+    """Of the workflows whose deadline has passed, those whose alert needs an ``action``."""
+    times = F.struct(*_ALERT_TIMES)
+    in_time = is_true(F.col("finished_at_ms") <= F.col("deadline_epoch_ms"))
+    action = (
+        F.when(in_time, F.when(F.isnotnull("alerted"), "withdrawn"))
+        .when(F.isnull("alerted"), "raised")
+        .when(F.col("alerted") != times, "amended")
+    )
+    compared = overdue.join(standing.select("workflow_id", times.alias("alerted")), "workflow_id", "left")
+    return compared.withColumn("action", action).where(F.isnotnull("action"))
+
+
 def timeouts(space: Workspace, feed: DataFrame) -> StreamJob:
     """Keep one alert for each started workflow that passed its deadline without finishing.
 
@@ -91,15 +113,14 @@ def timeouts(space: Workspace, feed: DataFrame) -> StreamJob:
     those whose deadline the clock has just passed. The alert table records whether an alert was last
     ``raised``, ``amended`` or ``withdrawn`` because a timely finish came late.
     """
-    alert_columns = ["workflow_id", "deadline_epoch_ms", "finished_at_ms"]
+    deadline = F.col("deadline_epoch_ms")
     states = feed.groupBy("workflow_id").agg(
-        F.min(F.when(has_status(PENDING), F.col("deadline_epoch_ms"))).alias("deadline_epoch_ms"),
+        F.min(F.when(has_status(PENDING), deadline)).alias("deadline_epoch_ms"),
         F.min(F.when(is_terminal(), F.unix_millis("updated_at"))).alias("finished_at_ms"),
         F.max(F.unix_millis("updated_at")).alias("clock_ms"),
     )
     watched = space.table("deadlines", schema=states.schema)
-    clock = space.table("deadline_clock", schema=StructType.fromDDL("clock_ms BIGINT"))
-    alerts = space.table("timeout_alerts", ["workflow_id"], states.select(*alert_columns, F.lit("").alias("action")).schema)
+    alerts = space.table("timeout_alerts", ["workflow_id"], _ALERT)
 
     def standing() -> DataFrame:
         return alerts.read().where(F.col("action") != "withdrawn").drop("action")
@@ -109,27 +130,17 @@ def timeouts(space: Workspace, feed: DataFrame) -> StreamJob:
         if watched.exists(label):
             # Stored before a stop. Spark still has to run the batch to bring its own state up to date.
             batch.count()
+        earlier = watched.read(before=label).withColumn("was_clock_ms", F.col("clock_ms"))
         changed = watched.append(batch, label)
-        readings = clock.read().withColumn("before", F.col("clock_ms")).unionByName(changed, allowMissingColumns=True)
-        before, now = readings.agg(F.max("before"), F.max("clock_ms")).first()
-        deadline = F.col("deadline_epoch_ms")
-        just_passed = watched.read().where((deadline >= F.lit(before)) & (deadline < F.lit(now)))
-        due = changed.where(deadline < F.lit(now)).unionByName(just_passed)
+        known = earlier.unionByName(changed, allowMissingColumns=True)
+        was, now = map(F.lit, known.agg(F.max("was_clock_ms"), F.max("clock_ms")).first())
+        due = earlier.where(deadline >= was).unionByName(changed, allowMissingColumns=True).where(deadline < now)
         # Both times only ever move down, so the least of a workflow's stored states is its current one.
-        current = (
-            watched.read()
-            .join(due.select("workflow_id"), "workflow_id", "left_semi")
+        overdue = (
+            known.join(due.select("workflow_id"), "workflow_id", "left_semi")
             .groupBy("workflow_id")
-            .agg(*(F.min(name).alias(name) for name in alert_columns[1:]))
-        )
-        times = F.struct(*alert_columns[1:])
-        action = (
-            F.when(is_true(F.col("finished_at_ms") <= deadline), F.when(F.isnotnull("alerted"), "withdrawn"))
-            .when(F.isnull("alerted"), "raised")
-            .when(F.col("alerted") != times, "amended")
+            .agg(*(F.min(name).alias(name) for name in _ALERT_TIMES))
         )
-        compared = current.join(standing().select("workflow_id", times.alias("alerted")), "workflow_id", "left")
-        alerts.upsert(compared.withColumn("action", action).where(F.isnotnull("action")))
-        clock.replace(readings.agg(F.max("clock_ms").alias("clock_ms")))
+        alerts.upsert(_alert_changes(overdue, standing()), label)
 
     return StreamJob(each_batch(states, space, "timeouts", judge), standing)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wakeline.functions.steps import AWAIT, is_named, names_child
 from wakeline.functions.text import stored_bytes
@@ -12,6 +11,12 @@ from wakeline.functions.times import utc_date
 from wakeline.sources.history import Workspace
 from wakeline.streaming.job import StreamJob, checkpointed, each_batch
 
+_LINK = ["workflow_id", "child_workflow_id"]
+# Each counter of a parent counts its started children for which some mention has this flag.
+_COUNTERS = {"started": "starts", "gathered": "awaits", "failed": "fails"}
+_PROGRESS = """
+    workflow_id STRING, started BIGINT, gathered BIGINT, failed BIGINT, complete BOOLEAN, last_result_ms BIGINT"""
+
 
 def step_archive(space: Workspace, steps: DataFrame) -> StreamJob:
     """Copy every step into folders by ``completed_date``. Spark's file sink commits each batch once.
@@ -20,7 +25,12 @@ def step_archive(space: Workspace, steps: DataFrame) -> StreamJob:
     """
     dated = steps.withColumn("completed_date", utc_date("completed_at_epoch_ms"))
     folder = space.path("step_archive")
-    writer = checkpointed(dated, space, "step_archive").format("parquet").partitionBy("completed_date").option("path", folder)
+    writer = (
+        checkpointed(dated, space, "step_archive")
+        .format("parquet")
+        .partitionBy("completed_date")
+        .option("path", folder)
+    )
 
     def summary() -> DataFrame:
         archive = space.spark.read.schema(dated.schema).parquet(folder)
@@ -34,48 +44,46 @@ def step_archive(space: Workspace, steps: DataFrame) -> StreamJob:
     return StreamJob(writer, summary)
 
 
+def _gains(mentions: DataFrame) -> DataFrame:
+    """Per parent and child, what all its mentions add to each counter beyond what the ``earlier`` ones did."""
+
+    def gain(flag: str) -> Column:
+        now = F.bool_or("starts") & F.bool_or(flag)
+        before = F.bool_or(F.col("earlier") & F.col("starts")) & F.bool_or(F.col("earlier") & F.col(flag))
+        return (now & ~before).cast("long")
+
+    return mentions.groupBy(*_LINK).agg(
+        *(gain(flag).alias(name) for name, flag in _COUNTERS.items()),
+        F.when(F.bool_or("starts"), F.max("result_ms")).alias("last_result_ms"),
+    )
+
+
 def fan_in(space: Workspace, steps: DataFrame) -> StreamJob:
     """Keep, per parent, how many of its started children have been gathered, and how many of those failed.
 
     A batch works out what its own children contributed before it and after it, and adds the
     difference to the parent's row. A parent with a billion children is never counted over again.
     """
-    link = ["workflow_id", "child_workflow_id"]
     mentions = steps.where(names_child()).select(
-        *link,
+        *_LINK,
         (~is_named(AWAIT)).alias("starts"),
         is_named(AWAIT).alias("awaits"),
         (is_named(AWAIT) & F.isnotnull("error")).alias("fails"),
         F.when(is_named(AWAIT), F.col("completed_at_epoch_ms")).alias("result_ms"),
     )
     seen = space.table("child_mentions", schema=mentions.schema)
-    progress = space.table(
-        "fan_in",
-        ["workflow_id"],
-        StructType.fromDDL("workflow_id STRING, started BIGINT, gathered BIGINT, failed BIGINT, complete BOOLEAN, last_result_ms BIGINT"),
-    )
-    counters = {"started": "starts", "gathered": "awaits", "failed": "fails"}
-
-    def counts(flag: str, among: Column) -> Column:
-        return (F.bool_or(among & F.col("starts")) & F.bool_or(among & F.col(flag))).cast("long")
+    progress = space.table("fan_in", ["workflow_id"], _PROGRESS)
 
     def track(batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
         new = seen.append(batch, label).withColumn("earlier", F.lit(False))
-        old = seen.read(before=label).join(new, link, "left_semi").withColumn("earlier", F.lit(True))
-        gains = (
-            old.unionByName(new)
-            .groupBy(*link)
-            .agg(
-                *((counts(flag, F.lit(True)) - counts(flag, F.col("earlier"))).alias(name) for name, flag in counters.items()),
-                F.when(F.bool_or("starts"), F.max("result_ms")).alias("last_result_ms"),
-            )
-        )
+        old = seen.read(before=label).join(new, _LINK, "left_semi").withColumn("earlier", F.lit(True))
         so_far = progress.read(before=label).join(new.select("workflow_id").distinct(), "workflow_id", "left_semi")
         totals = (
-            gains.unionByName(so_far, allowMissingColumns=True)
+            _gains(old.unionByName(new))
+            .unionByName(so_far, allowMissingColumns=True)
             .groupBy("workflow_id")
-            .agg(*(F.sum(name).alias(name) for name in counters), F.max("last_result_ms").alias("last_result_ms"))
+            .agg(*(F.sum(name).alias(name) for name in _COUNTERS), F.max("last_result_ms").alias("last_result_ms"))
             .where(F.col("started") > 0)
         )
         progress.upsert(totals.withColumn("complete", F.col("gathered") == F.col("started")), label)
