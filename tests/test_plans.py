@@ -13,7 +13,7 @@ from tests.compare import assert_same_rows
 from tests.rows import frame, tuples
 from wakeline.plans.cycles import links_on_cycles
 from wakeline.plans.intervals import best_containing_span, containing_spans
-from wakeline.plans.joins import lookup, narrowed
+from wakeline.plans.joins import balanced_join, lookup, narrowed
 from wakeline.plans.quantiles import exact_percentiles
 from wakeline.plans.running import as_of_join, ranked, running
 from wakeline.plans.scratch import materialize_counting, shared_folder
@@ -40,6 +40,19 @@ def test_lookup_spreads_a_hot_key_over_the_tasks(no_broadcast):
     assert len(tasks) == 3 and max(tasks.values()) < 6_000
 
 
+def test_a_join_with_hot_keys_on_both_sides_equals_a_plain_one(no_broadcast):
+    def side(name, hot_key):
+        key = F.when(F.col("id") < 1_000, "both").when(F.col("id") < 3_000, hot_key)
+        rare = F.element_at(F.lit(["left", "right", "cold"]), (F.col("id") - 2_999).cast("int"))
+        return no_broadcast.range(3_003).select(F.col("id").alias(name), key.otherwise(rare).alias("key"))
+
+    def digest(pairs):
+        return pairs.groupBy("key").agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")))
+
+    left, right = side("a", "left"), side("b", "right")
+    assert_same_rows(digest(balanced_join(left, right, "key", "a", "b")), digest(left.join(right, "key")))
+
+
 def test_lookup_refuses_what_it_cannot_salt(spark):
     facts = skewed_facts(spark)
     with pytest.raises(ValueError, match="full"):
@@ -123,7 +136,7 @@ def test_interval_joins_match_all_pairs_search(spark):
     sides = frame(spark, "key STRING, at BIGINT", points * 2), frame(
         spark, "key STRING, first BIGINT, last BIGINT, value INT", spans
     )
-    assert tuples(containing_spans(*sides, "key"), "key", "at", "value") == sorted(inside)
+    assert tuples(containing_spans(*sides, "key", "value"), "key", "at", "value") == sorted(inside)
     best = {(key, time): value for key, time, value in sorted(inside)}
     assert tuples(best_containing_span(*sides, "key", "value")) == [(*point, value) for point, value in best.items()]
 

@@ -39,25 +39,31 @@ def format_name(serialization: Column | str = "serialization") -> Column:
     return F.coalesce(serialization, F.lit(FORMAT))
 
 
-def parse(text: Column | str, serialization: Column | str | None = None) -> Column:
-    """The payload as a VARIANT, or null if it is null or unreadable.
-
-    Readable means valid JSON without a repeated field, in a row whose ``serialization`` is the
-    expected format or null. Spark's parser stops after the first value and would read
-    ``404 not found`` as a number, so the text is parsed in front of a mark that must be reached.
+def _framed(text: Column | str, serialization: Column | str | None) -> Column:
+    """The payload parsed in front of a mark. Spark's parser stops after the first value it finds and
+    would read ``404 not found`` as a number; only exactly one value leaves the mark in second place.
     """
     text = column(text)
     if serialization is not None:
         text = F.when(format_name(serialization) == FORMAT, text)
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    is_whole = F.try_variant_get(framed, "$[1]", "string") == _END_MARK
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+
+
+def is_readable(text: Column | str, serialization: Column | str | None = None) -> Column:
+    """Whether the text is valid JSON without a repeated field, in a row of the standard format; never null."""
+    return F.try_variant_get(_framed(text, serialization), "$[1]", "string").eqNullSafe(_END_MARK)
+
+
+def parse(text: Column | str, serialization: Column | str | None = None) -> Column:
+    """The payload as a VARIANT, or null if it is null or unreadable."""
+    value = F.try_variant_get(_framed(text, serialization), "$[0]", "variant")
     # Not a plain `when`: Spark shares the parse only between parts that are always evaluated.
-    return F.get(F.array(F.try_variant_get(framed, "$[0]", "variant")), F.when(is_whole, 0))
+    return F.get(F.array(value), F.when(is_readable(text, serialization), 0))
 
 
 def if_readable(text: Column | str, serialization: Column | str = "serialization") -> Column:
     """The stored text, or null if it is unreadable."""
-    return F.when(parse(text, serialization).isNotNull(), column(text))
+    return F.when(is_readable(text, serialization), column(text))
 
 
 def field(value: Column, *names: str) -> Column:

@@ -29,11 +29,11 @@ _WORD = r"\p{L}++(?:[._-]++\p{L}++)*+"
 
 def _texts(steps: DataFrame, logs: DataFrame) -> DataFrame:
     """Every error ``text``, as a stack trace would begin, and whether it was ``logged``."""
-    legible = steps.where(payload.format_name() == payload.FORMAT)
+    legible = steps.where((payload.format_name() == payload.FORMAT) & ~is_blank("error"))
     text = F.concat_ws(": ", "error_class", F.nullif("message", F.lit(DEFAULT_MESSAGE)))
     stored = innermost_causes(legible).select(text.alias("text"), F.lit(False).alias("logged"))
     reports = logs.where((F.lower("severity") == "error") | F.col("message").rlike(_STACK_FRAME))
-    return stored.union(reports.select("message", F.lit(True))).where(~is_blank("text"))
+    return stored.union(reports.where(~is_blank("message")).select("message", F.lit(True)))
 
 
 def _wordings(texts: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.status import SUCCESS, has_status
 from wakeline.functions.steps import SLEEP, is_named
 from wakeline.functions.text import INSTANT, UUID, fingerprint
-from wakeline.plans.joins import lookup
+from wakeline.plans.joins import balanced_join, lookup
 from wakeline.plans.running import STEP_BLOCK_BITS
 from wakeline.plans.scratch import materialize
 
@@ -18,7 +18,7 @@ def _scrubbed(text: str) -> Column:
     return F.regexp_replace(F.regexp_replace(without_id, "~u" + UUID, "<uuid>"), INSTANT, "<instant>")
 
 
-def scrub_steps(steps: DataFrame) -> DataFrame:
+def scrub_steps(steps: DataFrame, *also_keep: str) -> DataFrame:
     """Steps without their times, and with their own id, UUIDs, instants and wake-up times masked."""
     return steps.select(
         "workflow_id",
@@ -27,6 +27,7 @@ def scrub_steps(steps: DataFrame) -> DataFrame:
         _scrubbed("child_workflow_id").alias("child_ref"),
         F.when(is_named(SLEEP), "<epoch-ms>").otherwise(_scrubbed("output")).alias("output"),
         _scrubbed("error").alias("error"),
+        *also_keep,
     )
 
 
@@ -59,13 +60,12 @@ def diff_runs(workflows: DataFrame, steps: DataFrame) -> DataFrame:
     earliest = F.min(F.struct("created_at", "workflow_id"))["workflow_id"].alias("baseline_id")
     baselines = runs.groupBy("work").agg(earliest, F.count("*").alias("runs")).where(F.col("runs") > 1)
     repeated = materialize(lookup(runs, baselines, "work", "workflow_id", "inner").select("workflow_id", "baseline_id"))
-    reruns = repeated.where(F.col("workflow_id") != F.col("baseline_id"))
-    involved = lookup(steps, repeated, "workflow_id", "function_id", "left_semi")
-    reduced = materialize(scrub_steps(involved).drop("error"))
+    is_rerun = F.col("workflow_id") != F.col("baseline_id")
+    involved = lookup(steps, repeated, "workflow_id", "function_id", "inner")
+    reduced = materialize(scrub_steps(involved, "baseline_id").drop("error"))
 
-    baseline_steps = reduced.withColumnRenamed("workflow_id", "baseline_id")
-    expected = lookup(reruns, baseline_steps, "baseline_id", "workflow_id", "inner")
-    actual = lookup(reduced, reruns, "workflow_id", "function_id", "inner")
+    baseline_steps, actual = reduced.where(~is_rerun).drop("workflow_id"), reduced.where(is_rerun)
+    expected = balanced_join(repeated.where(is_rerun), baseline_steps, "baseline_id", "workflow_id", "function_id")
     return _differences(expected, actual, ["workflow_id", "function_id", "baseline_id"]).select(
         "workflow_id", "side", "function_id", "baseline_id", "function_name", "child_ref", "output"
     )

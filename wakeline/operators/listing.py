@@ -85,6 +85,7 @@ def list_workflows(
 def list_page(workflows: DataFrame, *, limit: int, newest_first: bool = False, **options) -> DataFrame:
     """One page of :func:`list_workflows` as status records, numbered by ``page_position`` from 1."""
     page = status_records(list_workflows(workflows, newest_first=newest_first, limit=limit, **options))
+    # This window sees one page, never the table.
     position = F.row_number().over(Window.orderBy(*_creation_order(newest_first)))
     return page.select("workflow_id", position.alias("page_position"), *page.drop("workflow_id").columns)
 

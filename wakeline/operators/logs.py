@@ -42,7 +42,7 @@ def tag_log_lines(logs: DataFrame, steps: DataFrame) -> DataFrame:
     )
     running_steps = best_containing_span(logs, spans, "workflow_id", "step")
     return (
-        lookup(bundles, running_steps, ["workflow_id", "at"], ["logged_at", "message", "left"])
+        lookup(bundles, running_steps, ["workflow_id", "at"], ["logged_at", "message", "left"], sample_from=logs)
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("left", F.lit(_COPIES_PER_ROW)))))
         .select(*line, "step.function_id", "step.function_name")
     )

@@ -22,13 +22,13 @@ _TAG_NAME = rf'{_OPENING}(~#{_CONTENT})"\s*+:'
 _TAG_PREFIX = rf'{_OPENING}(~(?:[^~^`"\\]|\\u....|\\.))(?={_CONTENT}"(?!\s*+:))'
 
 FormatReader = Callable[[Column], Column]
-"""Turns the stored text of one format into a VARIANT, or into null if it cannot."""
+"""Turns the stored text of one format into a VARIANT; null, and what it cannot read, into null."""
 
 
 def unreadable(rows: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
     """The payloads that are present but cannot be read, with their text, format and a ``reason``."""
     reason = F.when(F.col("serialization") != payload.FORMAT, "foreign_format").otherwise("invalid_json")
-    broken = rows.where(F.isnotnull(column) & payload.parse(column, "serialization").isNull())
+    broken = rows.where(F.isnotnull(column) & ~payload.is_readable(column, "serialization"))
     return broken.select(*keys, column, "serialization", reason.alias("reason"))
 
 
@@ -197,7 +197,7 @@ def decode_by_format(workflows: DataFrame, steps: DataFrame, readers: Mapping[st
     of_workflows = workflows.unpivot(["workflow_id", "serialization"], ["input", "output", "error"], "part", "text")
     of_steps = steps.unpivot(["workflow_id", "function_id", "serialization"], ["output", "error"], "part", "text")
     name = payload.format_name()
-    decoded = F.coalesce(*(F.when(name == known, F.to_json(read(F.col("text")))) for known, read in readers.items()))
+    decoded = F.coalesce(*(F.to_json(read(F.when(name == known, F.col("text")))) for known, read in readers.items()))
     state = F.when(~name.isin(*readers), "no_reader").when(F.isnull("decoded"), "unreadable").otherwise("decoded")
     return (
         of_steps.unionByName(of_workflows, allowMissingColumns=True)

@@ -129,7 +129,7 @@ def recovery_verdicts(
     It is ``orphaned`` without a registry entry, has ``no_executor`` if none runs its version, is
     ``exceeded`` if one more attempt passes its cap, and will otherwise ``resume``.
     """
-    pending = resume_points(workflows.where(has_status(PENDING)), steps).withColumn("workflow_key", workflow_key())
+    pending = workflows.where(has_status(PENDING)).withColumn("workflow_key", workflow_key())
     caps = registry.select("workflow_key", F.coalesce("max_recovery_attempts", F.lit(default_cap)).alias("attempt_cap"))
     served = executors.select("app_version", F.lit(True).alias("served")).distinct()
     attempts = F.coalesce(F.col("recovery_attempts").cast("long"), F.lit(0)) + 1
@@ -139,7 +139,8 @@ def recovery_verdicts(
         .when(attempts > F.col("attempt_cap"), "exceeded")
         .otherwise("resume")
     )
-    return lookup(lookup(pending, caps, "workflow_key", "workflow_id"), served, "app_version", "workflow_id").select(
+    capped = lookup(resume_points(pending, steps), caps, "workflow_key", "workflow_id", sample_from=pending)
+    return lookup(capped, served, "app_version", "workflow_id", sample_from=pending).select(
         "workflow_id",
         verdict.alias("verdict"),
         attempts.alias("attempts"),

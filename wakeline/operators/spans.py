@@ -41,7 +41,7 @@ def step_overlaps(steps: DataFrame) -> DataFrame:
     )
     outer_end = F.col("last") + 1
     plain_kind = F.when(F.col("inner_end") <= outer_end, "nested_step").otherwise("overlapping_step")
-    enclosed = materialize(containing_spans(inner, outer, "workflow_id"))
+    enclosed = materialize(containing_spans(inner, outer, "workflow_id", "outer_function_id"))
     return lookup(inner, enclosed, ["workflow_id", "at"], "inner_function_id", "inner").select(
         "workflow_id",
         "outer_function_id",

@@ -3,6 +3,9 @@
 All trees are expanded together, one join per level. A child is expanded at the first step that
 names it, unless the depth limit is reached or the child is already on the way down from the root.
 A child that two parents name appears under both.
+
+``roots`` holds distinct ``workflow_id, max_depth``. If it also has their ``status``, as rows taken from
+the status table do, the roots are not looked up again.
 """
 
 from __future__ import annotations
@@ -14,23 +17,27 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.steps import names_child
 from wakeline.functions.text import is_true
-from wakeline.plans.joins import lookup
+from wakeline.plans.joins import balanced_join, lookup
 from wakeline.plans.running import in_ranges
 from wakeline.plans.scratch import materialize, materialize_counting
 
 DEFAULT_MAX_DEPTH = 10
 
 _TREE = ("root_id", "max_depth")
+_NODE = ("root_id", "route")
 
 
 def top_level(workflows: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
     """Every workflow without a parent, as ``roots`` for the functions of this module."""
-    return workflows.where(F.isnull("parent_workflow_id")).select("workflow_id", F.lit(max_depth).alias("max_depth"))
+    return workflows.where(F.isnull("parent_workflow_id")).withColumn("max_depth", F.lit(max_depth))
 
 
-def _first_mentions(steps: DataFrame) -> DataFrame:
-    """Per workflow and child, the first step that names the child."""
-    return steps.where(names_child()).groupBy("workflow_id", "child_workflow_id").agg(F.min("function_id").alias("via"))
+def _first_mentions(workflows: DataFrame, steps: DataFrame) -> DataFrame:
+    """Per workflow and child, the first step that names the child (``via``) and the ``child_status``."""
+    naming = steps.where(names_child())
+    first = naming.groupBy("workflow_id", "child_workflow_id").agg(F.min("function_id").alias("via"))
+    statuses = workflows.select("workflow_id", "status").toDF("child_workflow_id", "child_status")
+    return materialize(lookup(first, statuses, "child_workflow_id", "workflow_id", sample_from=naming))
 
 
 def _may_expand() -> Column:
@@ -40,11 +47,12 @@ def _may_expand() -> Column:
 def _children(nodes: DataFrame, mentions: DataFrame) -> DataFrame:
     """The nodes one level below these."""
     return (
-        lookup(mentions, nodes, "workflow_id", "via", "inner")
+        balanced_join(mentions, nodes, "workflow_id", "via", _NODE)
         .where(_may_expand())
         .select(
             *_TREE,
             F.col("child_workflow_id").alias("workflow_id"),
+            F.col("child_status").alias("status"),
             (F.col("depth") + 1).alias("depth"),
             F.concat("path", F.array("child_workflow_id")).alias("path"),
             F.concat("route", F.array("via")).alias("route"),
@@ -52,21 +60,22 @@ def _children(nodes: DataFrame, mentions: DataFrame) -> DataFrame:
     )
 
 
-def _expand(workflows: DataFrame, steps: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """All nodes below and including ``roots``, with or without a status row, and the first mentions.
+def _expand(workflows: DataFrame, mentions: DataFrame, roots: DataFrame) -> DataFrame:
+    """All nodes of the trees. ``path`` holds the ids from the root down, ``route`` the steps taken.
 
-    ``path`` holds the ids from the root down, ``route`` the steps taken. The level loop only follows
-    children that have children themselves; the leaves, which are most of a tree, take one last join.
+    The level loop only follows children that have children themselves. The leaves, which are most
+    of a tree, take one last join.
     """
-    mentions = materialize(
-        lookup(_first_mentions(steps), workflows.select("workflow_id"), "workflow_id", "via", "left_semi")
-    )
     parents = mentions.select(F.col("workflow_id").alias("child_workflow_id")).distinct()
-    inner = materialize(lookup(mentions, parents, "child_workflow_id", "workflow_id", "left_semi"))
+    recorded = mentions.where(F.isnotnull("child_status"))
+    inner = materialize(lookup(recorded, parents, "child_workflow_id", "workflow_id", "left_semi"))
+    if "status" not in roots.columns:
+        roots = lookup(roots, workflows.select("workflow_id", "status"), "workflow_id", "max_depth", "inner")
     tops = roots.select(
         F.col("workflow_id").alias("root_id"),
         "max_depth",
         "workflow_id",
+        "status",
         F.lit(0).alias("depth"),
         F.array("workflow_id").alias("path"),
         F.array().cast("array<bigint>").alias("route"),
@@ -77,56 +86,40 @@ def _expand(workflows: DataFrame, steps: DataFrame, roots: DataFrame) -> tuple[D
         level, counts = materialize_counting(below, deeper=F.col("depth") + 1 < F.col("max_depth"))
         levels.append(level)
         if not counts["deeper"]:
-            return tops.unionByName(_children(reduce(DataFrame.unionByName, levels), mentions)), mentions
+            return tops.unionByName(_children(reduce(DataFrame.unionByName, levels), mentions))
 
 
-def _steps_of(nodes: DataFrame, steps: DataFrame, mentions: DataFrame, workflows: DataFrame) -> DataFrame:
+def _steps_of(nodes: DataFrame, steps: DataFrame, mentions: DataFrame) -> DataFrame:
     """One row per node and step, with the flags ``expanded`` and ``child_missing``."""
-    recorded = workflows.select(F.col("workflow_id").alias("child_workflow_id"), F.lit(True).alias("recorded"))
-    openers = lookup(mentions, recorded, "child_workflow_id", "workflow_id").select(
-        "workflow_id", F.col("via").alias("function_id"), F.isnull("recorded").alias("child_missing")
+    openers = mentions.select(
+        "workflow_id", F.col("via").alias("function_id"), F.isnull("child_status").alias("child_missing")
     )
     flagged = steps.join(openers, ["workflow_id", "function_id"], "left")
     expanded = is_true(F.isnotnull("child_missing") & _may_expand())
-    return lookup(flagged, nodes, "workflow_id", "function_id", "inner").withColumns(
+    return balanced_join(flagged, nodes, "workflow_id", "function_id", _NODE, sample_left_from=steps).withColumns(
         {"expanded": expanded, "child_missing": expanded & F.col("child_missing")}
     )
 
 
-def _with_status(nodes: DataFrame, workflows: DataFrame, how: str) -> DataFrame:
-    return lookup(nodes, workflows, "workflow_id", ["root_id", "route"], how)
-
-
 def _step_path() -> Column:
     return F.array_join(F.col("route").cast("array<string>"), "/").alias("step_path")
 
 
 def tree_nodes(workflows: DataFrame, steps: DataFrame, roots: DataFrame) -> DataFrame:
-    """One row per node of the trees under ``roots`` (distinct ``workflow_id, max_depth``).
+    """One row per node of the trees under ``roots``.
 
     An unknown root gives no rows. A child without a status row stays as a leaf with a null status.
     """
-    nodes, _ = _expand(workflows, steps, roots)
-    return (
-        _with_status(nodes, workflows.select("workflow_id", "status"), "left")
-        .where((F.col("depth") > 0) | F.isnotnull("status"))
-        .select(
-            "root_id",
-            _step_path(),
-            "workflow_id",
-            "depth",
-            "path",
-            F.try_element_at("route", F.lit(-1)).alias("via_function_id"),
-            "status",
-        )
-    )
+    via = F.try_element_at("route", F.lit(-1)).alias("via_function_id")
+    nodes = _expand(workflows, _first_mentions(workflows, steps), roots)
+    return nodes.select("root_id", _step_path(), "workflow_id", "depth", "path", via, "status")
 
 
 def tree_steps(workflows: DataFrame, steps: DataFrame, roots: DataFrame) -> DataFrame:
     """Every step of the trees under ``roots``. Steps that do not expand their child keep its id."""
-    nodes, mentions = _expand(workflows, steps, roots)
-    recorded = _with_status(nodes, workflows.select("workflow_id"), "left_semi")
-    return _steps_of(recorded, steps, mentions, workflows).select(
+    mentions = _first_mentions(workflows, steps)
+    recorded = _expand(workflows, mentions, roots).where(F.isnotnull("status"))
+    return _steps_of(recorded, steps, mentions).select(
         "root_id",
         _step_path(),
         "function_id",
@@ -146,14 +139,12 @@ def _open_object(*columns: str) -> Column:
 
 def _pieces(workflows: DataFrame, steps: DataFrame, roots: DataFrame) -> DataFrame:
     """The text of each node's opening, each step and each node's closing, with its ``place`` in the document."""
-    nodes, mentions = _expand(workflows, steps, roots)
+    mentions = _first_mentions(workflows, steps)
+    nodes = _expand(workflows, mentions, roots).drop("status")
     first_steps = steps.groupBy("workflow_id").agg(F.min("function_id").alias("first_step"))
     opening = F.concat(_open_object("workflow_id", "status", "workflow_name", "input", "output"), F.lit(',"steps":['))
-    nodes = materialize(
-        _with_status(nodes, workflows.join(first_steps, "workflow_id", "left"), "inner").select(
-            *nodes.columns, "first_step", opening.alias("opening")
-        )
-    )
+    described = lookup(nodes, workflows.join(first_steps, "workflow_id", "left"), "workflow_id", _NODE, "inner")
+    nodes = materialize(described.select(*nodes.columns, "first_step", opening.alias("opening")))
     # Below the ordinal of a step come its own text, then its child's opening, steps and closing.
     own, opens, contains, closes = (F.lit(part).cast("long") for part in range(4))
     at_node = F.flatten(F.transform("route", lambda via: F.array(contains, via)))
@@ -167,7 +158,7 @@ def _pieces(workflows: DataFrame, steps: DataFrame, roots: DataFrame) -> DataFra
         counts = (F.lit(nodes).alias("node_count"), F.lit(steps).alias("step_count"))
         return rows.select(*_TREE, F.concat(at_node, F.array(*place)).alias("place"), text.alias("text"), *counts)
 
-    step_rows = _steps_of(nodes.drop("opening"), steps, mentions, workflows)
+    step_rows = _steps_of(nodes.drop("opening"), steps, mentions)
     return (
         pieces(nodes, F.col("opening"), opens, nodes=1)
         .union(pieces(step_rows, step_text, contains, F.col("function_id"), own, steps=1))

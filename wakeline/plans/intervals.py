@@ -37,8 +37,9 @@ def _with_levels(points: DataFrame, spans: DataFrame, key: str) -> DataFrame:
     """The distinct points, each with the ``levels`` of its key's spans as bits, and the ``longest`` span."""
     level_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("level"))
     used = spans.groupBy(key).agg(F.bit_or(level_bit).alias("levels"), F.max(_length()).alias("longest"))
+    distinct = points.select(key, "at").dropna().distinct()
     # An outer join, or Spark might broadcast the points and unfold all of one key in a single task.
-    return lookup(points.select(key, "at").dropna().distinct(), used, key, "at").fillna({"levels": 0})
+    return lookup(distinct, used, key, "at", sample_from=points).fillna({"levels": 0})
 
 
 def _visits(points: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def _visits(points: DataFrame) -> DataFrame:
     return points.withColumn("level", F.explode(levels)).withColumn("cell", _cell("at")).drop("levels")
 
 
-def containing_spans(points: DataFrame, spans: DataFrame, key: str) -> DataFrame:
+def containing_spans(points: DataFrame, spans: DataFrame, key: str, span_id: str) -> DataFrame:
     """One row per distinct ``(key, at)`` and span of that key with ``first <= at <= last``.
 
     A span's cells are about as wide as the span is long, so it only meets points near it.
@@ -56,9 +57,9 @@ def containing_spans(points: DataFrame, spans: DataFrame, key: str) -> DataFrame
     level = F.least(F.ceil(_bit_length(_length()) / _LEVEL_STEP).cast("int") * _LEVEL_STEP, F.lit(_SIGN_BIT))
     spans = spans.where(F.col("first") <= F.col("last")).withColumn("level", level)
     placed = spans.withColumn("cell", F.explode(F.sequence(_cell("first"), _cell("last"))))
+    visits = _visits(_with_levels(points, spans, key))
     return (
-        _visits(_with_levels(points, spans, key))
-        .join(placed, [key, "level", "cell"])
+        lookup(placed, visits, [key, "level", "cell"], span_id, "inner")
         .where(F.col("at").between(F.col("first"), F.col("last")))
         .drop("level", "cell", "longest")
     )

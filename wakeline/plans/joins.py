@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 _SAMPLE_SHARE = 0.02
 _LEAST_SAMPLED_ROWS = 10
 _MOST_HOT_KEYS = 256
-_LEAST_SALTS = 32
+_LEAST_SALTS = 64
 _COMPRESSION = 8
 _BYTES_PER_HASH = 16
 
@@ -70,12 +70,29 @@ def narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFram
     return table.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
 
 
+def _names(columns: str | Sequence[str]) -> list[str]:
+    return [columns] if isinstance(columns, str) else list(columns)
+
+
+def _salted(
+    crowded: DataFrame, other: DataFrame, keys: Sequence[str], hot_keys: list[int], spread_by: Sequence[str], salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``salt``: one per row for the crowded side's hot keys, all of them for the other's."""
+    salts = max(_LEAST_SALTS, 2 * shuffle_partitions(crowded))
+    copies = F.when(F.xxhash64(*keys).isin(hot_keys), salts).otherwise(1)
+    return (
+        crowded.withColumn(salt, F.pmod(F.hash(*spread_by), copies)),
+        other.withColumn(salt, F.explode(F.sequence(F.lit(0), copies - 1))),
+    )
+
+
 def lookup(
     facts: DataFrame,
     table: DataFrame,
     on: str | Sequence[str],
     spread_by: str | Sequence[str],
     how: str = "left",
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """``facts.join(table, on, how)`` without sending all facts of one key to one task.
 
@@ -83,20 +100,42 @@ def lookup(
     key are salted by ``spread_by``, columns that tell them apart, and only the table's rows of those
     keys are repeated per salt. Adaptive execution alone is not enough: it does not split a join whose
     table comes straight out of an aggregation. The keys must have the same types on both sides.
+
+    Hot keys are found in a sample of the facts. If those are dear to compute, name the rows that
+    they come from as ``sample_from``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup keeps or filters its facts; {how!r} does neither")
-    keys = [on] if isinstance(on, str) else list(on)
-    spread = [spread_by] if isinstance(spread_by, str) else list(spread_by)
+    keys = _names(on)
     if how in ("left_semi", "left_anti"):
         table = table.select(*keys)
     _require_same_types(facts, table, keys)
-    hot_keys = [] if _is_small(table) else _hot_keys(facts, keys)
+    hot_keys = [] if _is_small(table) else _hot_keys(facts if sample_from is None else sample_from, keys)
     if not hot_keys:
         return facts.join(table, keys, how)
+    facts, table = _salted(facts, table, keys, hot_keys, _names(spread_by), "_salt")
+    return facts.join(table, [*keys, "_salt"], how).drop("_salt")
 
-    salts = max(_LEAST_SALTS, shuffle_partitions(facts))
-    copies = F.when(F.xxhash64(*keys).isin(hot_keys), salts).otherwise(1)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*spread), copies))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+def balanced_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: str | Sequence[str],
+    spread_left_by: str | Sequence[str],
+    spread_right_by: str | Sequence[str],
+    sample_left_from: DataFrame | None = None,
+) -> DataFrame:
+    """An inner join in which either side may have hot keys. Each side is salted as in :func:`lookup`."""
+    keys, salts = _names(on), []
+    _require_same_types(left, right, keys)
+    if _is_small(left) or _is_small(right):
+        return left.join(right, keys)
+    hot_left = _hot_keys(left if sample_left_from is None else sample_left_from, keys)
+    hot_right = _hot_keys(right, keys)
+    if hot_left:
+        salts.append("_left_salt")
+        left, right = _salted(left, right, keys, hot_left, _names(spread_left_by), salts[-1])
+    if hot_right:
+        salts.append("_right_salt")
+        right, left = _salted(right, left, keys, hot_right, _names(spread_right_by), salts[-1])
+    return left.join(right, [*keys, *salts]).drop(*salts)

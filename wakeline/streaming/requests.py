@@ -96,7 +96,7 @@ def start_latency(space: Workspace, requests: DataFrame, feed: DataFrame, within
     latencies = space.table("start_latency", ["request_id"], _LATENCY)
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        touched = arrivals.append(batch, f"batch-{batch_id}").select(*cell).distinct()
+        touched = arrivals.append(batch.distinct(), f"batch-{batch_id}").select(*cell).distinct()
         near = lookup(arrivals.read(), touched, cell, ["at", "request_id"], "left_semi")
         # With time negated, the next start is the last one before.
         near = near.withColumn("back", -F.col("at"))
