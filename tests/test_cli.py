@@ -27,9 +27,10 @@ def test_options_reach_the_query(spark, history, target):
     [
         (["archive_history"], "--source"),
         (["archive_history", "--source", "no-such-folder"], "no table 'workflow_status'"),
+        (["archive_history", "--source", "anywhere", "--output", "."], "exists already"),
     ],
 )
-def test_a_missing_source_is_reported_plainly(spark, capsys, arguments, complaint):
+def test_a_wrong_location_is_reported_plainly(spark, capsys, arguments, complaint):
     with pytest.raises(SystemExit) as stopped:
         main(arguments)
     assert stopped.value.code and complaint in capsys.readouterr().err

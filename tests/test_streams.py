@@ -112,6 +112,13 @@ def test_a_change_that_comes_again_counts_once(feed):
     assert [row[1] for row in tuples(rates, "window_start", "failure_rate")] == [1.0, 0.5, 0.5, 0.5, 0.0]
 
 
+def test_a_closed_window_ignores_later_arrivals(feed):
+    send = feed(lambda space, stream: statuses.failure_rates(space, stream, close_after="1 day"), "status_feed")
+    send([change(1, "a", "ERROR", 0), change(2, "b", "ERROR", 200_000)])
+    rates = send([change(3, "c", "SUCCESS", 0), change(4, "d", "SUCCESS", 200_000)])
+    assert [row[1] for row in tuples(rates, "window_start", "finished")] == [1] * 4 + [2] * 4
+
+
 def test_a_silent_hour_alerts_until_its_run_is_reported_on_time(spark, feed):
     hours = frame(spark, "workflow_key STRING, hour BIGINT, ticks BIGINT", [("app/job", epoch_ms(at(0)) // 1000, 1)])
     send = feed(lambda space, stream: statuses.heartbeats(space, stream, hours, timedelta(minutes=10)), "status_feed")

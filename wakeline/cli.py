@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wakeline.jobs import imports
 from wakeline.queries.catalog import catalog
 from wakeline.session import build_session
+from wakeline.sources import files
 from wakeline.sources.database import Database
 
 # How an option is read, by the annotation of its parameter. Other parameters need Python.
@@ -25,6 +26,7 @@ _OPTION_KINDS = {
     "timedelta": {"type": lambda text: timedelta(seconds=float(text)), "metavar": "SECONDS"},
     "Sequence[str]": {"nargs": "*"},
 }
+_HELP = {"source": "the folder that holds the history", "target": "the folder for the tables that the job writes"}
 
 
 def import_exports(spark: SparkSession, workflows_json: str, steps_csv: str, target: str) -> DataFrame:
@@ -50,12 +52,14 @@ def import_database(
 def _add_options(parser: argparse.ArgumentParser, query: Callable[..., DataFrame]) -> None:
     for name, parameter in inspect.signature(query).parameters.items():
         if parameter.annotation in _OPTION_KINDS:
-            required = parameter.default is parameter.empty
+            default = parameter.default
+            required = default is parameter.empty
+            shown = default.total_seconds() if isinstance(default, timedelta) else default
             parser.add_argument(
                 f"--{name.replace('_', '-')}",
                 required=required,
                 default=argparse.SUPPRESS,
-                help=None if required else f"default: {parameter.default}",
+                help=_HELP.get(name, None if required else f"default: {shown}"),
                 **_OPTION_KINDS[parameter.annotation],
             )
     parser.add_argument("--output", help="a new folder for the whole result as Parquet; else its first rows are shown")
@@ -76,8 +80,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = vars(parser.parse_args(arguments))
     query, output = options.pop("query"), options.pop("output")
+    spark = build_session()
+    if output and files.exists(spark, output):
+        parser.exit(1, f"wakeline: {output} exists already\n")
     try:
-        result = query(build_session(), **options)
+        result = query(spark, **options)
     except (ValueError, FileNotFoundError) as error:
         parser.exit(1, f"wakeline: {error}\n")
     if output:

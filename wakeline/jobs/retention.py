@@ -22,8 +22,8 @@ STORED = "stored"
 
 
 def archive_table(space: Workspace, name: str) -> Table:
-    """The archive of a history table. Its folders are ``shelf=archive`` and ``shelf=quarantine``, each by day."""
-    return space.table(f"archive/{name}", partition_by=["shelf", "created_date"])
+    """The archive of a history table: ``shelf=archive`` and ``shelf=quarantine``, by day, sorted by key."""
+    return space.table(f"archive/{name}", KEYS[name], partition_by=["shelf", "created_date"])
 
 
 def _with_key_fault(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -122,7 +122,8 @@ def run_parent_child(space: Workspace, parent_key: str, child_key: str, now: dat
     wait = own_step(1, AWAIT, child_id, result, F.col("error"))
     stamp = own_step(0, "stamp", output=result)
     parent_steps = parents.select("workflow_id", "serialization", F.inline(F.array(start, wait)))
-    child_steps = children.select("workflow_id", "serialization", F.inline(F.array(stamp)))
+    only_children = children.join(requests, "workflow_id", "left_anti")
+    child_steps = only_children.select("workflow_id", "serialization", F.inline(F.array(stamp)))
     ledger.insert_missing(step_rows(parent_steps.unionByName(child_steps), now))
 
     opening = F.rtrim(payload.write_object({"~:child": payload.escaped(child_id)}), F.lit("}"))

@@ -24,6 +24,7 @@ def run_scheduled_ticks(space: Workspace, ticks: DataFrame) -> DataFrame:
     ledger, statuses = space.copy_of(STEPS), space.copy_of(WORKFLOWS)
     tick = payload.with_tag("time/instant", iso_instant("tick"))
     beat = payload.write_object({"~:beat": tick})
+    # No other id can match, and this way the scan skips them.
     recorded = statuses.read().where(F.col("workflow_id").startswith(_ID_PREFIX))
     is_fresh = F.isnull("recorded")
     runs = materialize(

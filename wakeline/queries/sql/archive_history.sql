@@ -10,5 +10,6 @@ stored AS (
     SELECT 'operation_outputs', created_date, coalesce(disposition, 'no_workflow'), s.output
     FROM operation_outputs s LEFT JOIN fates USING (workflow_id)
 )
-SELECT table_name, created_date, disposition, count(*) AS row_count, coalesce(sum(strlen(output)), 0)::BIGINT AS output_bytes
+SELECT table_name, created_date, disposition, count(*) AS row_count,
+       coalesce(sum(strlen(output)), 0)::BIGINT AS output_bytes
 FROM stored GROUP BY ALL

@@ -2,7 +2,8 @@ WITH RECURSIVE slowest AS (
     SELECT parent_workflow_id, workflow_id FROM workflow_status c
     WHERE EXISTS (
         FROM operation_outputs s
-        WHERE s.workflow_id = c.parent_workflow_id AND s.child_workflow_id = c.workflow_id AND function_name = 'SYS.getResult'
+        WHERE s.workflow_id = c.parent_workflow_id AND s.child_workflow_id = c.workflow_id
+            AND function_name = 'SYS.getResult'
     )
     QUALIFY row_number() OVER (PARTITION BY parent_workflow_id ORDER BY updated_at DESC, workflow_id) = 1
 ),

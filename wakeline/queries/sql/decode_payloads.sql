@@ -14,7 +14,8 @@ placed AS (
 SELECT workflow_id, path, tag,
        CASE WHEN type IN ('OBJECT', 'ARRAY') THEN 'empty' WHEN type IN ('NULL', 'BOOLEAN') THEN lower(type)
             WHEN type <> 'VARCHAR' THEN 'number'
-            ELSE CASE left(text, 2) WHEN '~:' THEN 'keyword' WHEN '~u' THEN 'uuid' WHEN '~f' THEN 'decimal' WHEN '~n' THEN 'bigint'
+            ELSE CASE left(text, 2) WHEN '~:' THEN 'keyword' WHEN '~u' THEN 'uuid' WHEN '~f' THEN 'decimal' WHEN '~n'
+                THEN 'bigint'
                                     WHEN '~t' THEN 'instant' WHEN '~r' THEN 'uri' ELSE 'string' END END AS kind,
        CASE WHEN kind IN ('string', 'boolean') THEN regexp_replace(text, '^~([~^`])', '\1')
             WHEN type = 'VARCHAR' THEN substr(text, 3) END AS text_value,

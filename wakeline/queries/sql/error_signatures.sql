@@ -10,7 +10,8 @@ causes AS (
            CASE WHEN json_type(link, '$."~:ex/message"') = 'VARCHAR' THEN link ->> '$."~:ex/message"'
                 WHEN json_type(link) = 'OBJECT' THEN 'workflow error' ELSE error END AS message,
            translate(message, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS lowered,
-           regexp_replace(regexp_replace(lowered, '[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}', '<uuid>', 'g'), '\d+', '<n>', 'g') AS masked
+           regexp_replace(regexp_replace(lowered, '[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}', '<uuid>', 'g'), '\d+',
+               '<n>', 'g') AS masked
     FROM links WHERE json_type(link, '$."~:ex/cause"') IS DISTINCT FROM 'OBJECT'
 )
 SELECT error_class, trim(regexp_replace(masked, '[ \t\r\n]+', ' ', 'g'), ' ') AS signature, count(*) AS failures,

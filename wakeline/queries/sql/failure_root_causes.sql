@@ -6,7 +6,8 @@ blame AS (
       AND child_workflow_id IN (SELECT workflow_id FROM workflow_status)
 ),
 walk AS (
-    SELECT workflow_id, workflow_id AS origin_id, 0 AS hops, [workflow_id] AS seen FROM workflow_status WHERE status = 'ERROR'
+    SELECT workflow_id, workflow_id AS origin_id, 0 AS hops, [workflow_id] AS seen FROM workflow_status
+    WHERE status = 'ERROR'
     UNION ALL
     SELECT w.workflow_id, child_workflow_id, hops + 1, list_append(seen, child_workflow_id)
     FROM walk w JOIN blame b ON b.workflow_id = origin_id WHERE NOT list_contains(seen, child_workflow_id)

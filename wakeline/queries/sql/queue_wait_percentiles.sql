@@ -1,5 +1,6 @@
 WITH grouped AS (
-    SELECT queue_name, coalesce(priority, 0) AS priority, count(*) AS waits, avg(wait) AS mean_ms, list(wait ORDER BY wait) AS sorted
+    SELECT queue_name, coalesce(priority, 0) AS priority, count(*) AS waits, avg(wait) AS mean_ms,
+           list(wait ORDER BY wait) AS sorted
     FROM (SELECT *, started_at_epoch_ms - epoch_us(created_at) // 1000 AS wait FROM workflow_status)
     WHERE queue_name IS NOT NULL AND wait >= 0 GROUP BY 1, 2
 )

@@ -7,7 +7,8 @@ WITH specs AS (
     FROM step_specs
 ),
 named AS (
-    SELECT *, CASE WHEN spec_kind IN ('string', 'built') THEN name WHEN names[-1].kind = 'string' THEN names[-1].literal END AS step_name,
+    SELECT *, CASE WHEN spec_kind IN ('string', 'built') THEN name WHEN names[-1].kind = 'string'
+        THEN names[-1].literal END AS step_name,
            CASE WHEN spec_kind = 'computed' OR names[-1].kind = 'computed' THEN 'unknown'
                 WHEN NOT regexp_full_match(step_name, @{blank}) THEN 'ok' ELSE 'rejected' END AS outcome
     FROM specs

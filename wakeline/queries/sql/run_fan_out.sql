@@ -7,13 +7,15 @@ asked AS (
 ),
 parents AS (
     SELECT workflow_id, CASE WHEN NOT json_exists(doc, '$."~:n"') THEN 5
-                             WHEN json_type(doc, '$."~:n"') LIKE '%BIGINT' THEN try_cast(doc -> '$."~:n"' AS BIGINT) END AS n
+                             WHEN json_type(doc, '$."~:n"') LIKE '%BIGINT' THEN try_cast(doc -> '$."~:n"' AS BIGINT) END
+                                 AS n
     FROM asked WHERE json_type(doc) = 'OBJECT' AND n IS NOT NULL
 ),
 items AS (
     SELECT p.workflow_id, item, s.workflow_id IS NOT NULL AS replayed,
            CASE WHEN NOT replayed THEN item * item
-                WHEN json_type(output_doc, '$."~:squared"') LIKE '%BIGINT' THEN try_cast(output_doc -> '$."~:squared"' AS BIGINT) END AS value
+                WHEN json_type(output_doc, '$."~:squared"') LIKE '%BIGINT'
+                    THEN try_cast(output_doc -> '$."~:squared"' AS BIGINT) END AS value
     FROM (SELECT workflow_id, unnest(range(1, n + 1)) AS item FROM parents) p
     LEFT JOIN steps s ON s.workflow_id = p.workflow_id || '|item-' || item AND function_id = 0
 )

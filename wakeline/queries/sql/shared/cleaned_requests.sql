@@ -2,7 +2,8 @@ cleaned AS (
     SELECT DISTINCT * REPLACE (
         if(opts_form <> 'built' AND regexp_full_match(workflow_id, blank), NULL, workflow_id) AS workflow_id,
         if(opts_form <> 'built' AND regexp_full_match(queue_name, blank), NULL, queue_name) AS queue_name,
-        if(opts_form <> 'built' AND regexp_full_match(deduplication_id, blank), NULL, deduplication_id) AS deduplication_id,
+        if(opts_form <> 'built' AND regexp_full_match(deduplication_id, blank), NULL, deduplication_id)
+            AS deduplication_id,
         if(opts_form <> 'built' AND regexp_full_match(app_version, blank), NULL, app_version) AS app_version,
         if(opts_form <> 'built' AND regexp_full_match(queue_partition_key, blank), NULL, queue_partition_key)
             AS queue_partition_key),

@@ -25,11 +25,13 @@ step_docs AS (
     FROM operation_outputs
 ),
 workflows AS (
-    SELECT *, if(json_type(error_doc, '$."~:ex/message"') = 'VARCHAR', error_doc ->> '$."~:ex/message"', error) AS message
+    SELECT *, if(json_type(error_doc, '$."~:ex/message"') = 'VARCHAR', error_doc ->> '$."~:ex/message"', error)
+        AS message
     FROM workflow_docs
 ),
 steps AS (
-    SELECT *, if(json_type(error_doc, '$."~:ex/message"') = 'VARCHAR', error_doc ->> '$."~:ex/message"', error) AS message,
+    SELECT *, if(json_type(error_doc, '$."~:ex/message"') = 'VARCHAR', error_doc ->> '$."~:ex/message"', error)
+        AS message,
            if(json_keys(output_doc) = ['~#'''], output_doc -> '$."~#''"', output_doc::JSON) AS scalar,
            CASE WHEN json_type(scalar) LIKE '%BIGINT' THEN try_cast(scalar AS BIGINT) END AS integer_output
     FROM step_docs

@@ -4,7 +4,8 @@ scrubbed AS (
     FROM (
         SELECT *, [
             regexp_replace(
-                regexp_replace(replace(t, workflow_id, '<wf>'), '~u[[:xdigit:]]{8}(-[[:xdigit:]]{4}){3}-[[:xdigit:]]{12}', '<uuid>', 'g'),
+                regexp_replace(replace(t, workflow_id, '<wf>'),
+                    '~u[[:xdigit:]]{8}(-[[:xdigit:]]{4}){3}-[[:xdigit:]]{12}', '<uuid>', 'g'),
                 '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?Z', '<instant>', 'g')
             FOR t IN [child_workflow_id, output, error]
         ] AS texts

@@ -8,7 +8,8 @@ pending AS (
                (SELECT epoch_us(max(ts)) // 1000 FROM event_log e WHERE e.workflow_id = w.workflow_id)
            ) AS last_activity_ms,
            function_name AS last_step, integer_output,
-           (SELECT count(*) FROM workflow_status c WHERE c.parent_workflow_id = w.workflow_id AND c.status IN @{live}) AS live_children
+           (SELECT count(*) FROM workflow_status c WHERE c.parent_workflow_id = w.workflow_id AND c.status IN @{live})
+               AS live_children
     FROM workflow_status w LEFT JOIN last_steps USING (workflow_id) WHERE status = 'PENDING'
 )
 SELECT * EXCLUDE (integer_output),

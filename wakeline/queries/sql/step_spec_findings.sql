@@ -1,6 +1,8 @@
 WITH entries AS (
-    SELECT call_id, (place - 1)::INT AS option_index, e.opt, coalesce(e.kind, '') AS kind, coalesce(e.literal, '') AS literal
-    FROM (SELECT call_id, unnest(options) AS e, generate_subscripts(options, 1) AS place FROM step_specs WHERE spec_kind = 'map')
+    SELECT call_id, (place - 1)::INT AS option_index, e.opt, coalesce(e.kind, '') AS kind,
+           coalesce(e.literal, '') AS literal
+    FROM (SELECT call_id, unnest(options) AS e, generate_subscripts(options, 1) AS place FROM step_specs
+        WHERE spec_kind = 'map')
 )
 SELECT call_id, -1 AS option_index, 'invalid-step' AS rule_name, 'error' AS severity FROM step_specs
 WHERE spec_kind NOT IN ('string', 'map', 'built', 'computed')
@@ -12,7 +14,8 @@ WHERE opt = 'name' AND kind <> 'computed' AND (kind <> 'string' OR regexp_full_m
 UNION ALL
 SELECT call_id, option_index, 'invalid-step-option', 'warning' FROM entries
 WHERE opt NOT IN ('name', 'max-attempts', 'retry-interval', 'backoff-rate', 'retry?')
-   OR opt = 'max-attempts' AND kind <> 'computed' AND NOT (kind = 'integer' AND regexp_full_match(literal, '\+?0*[1-9]\d*'))
+   OR opt = 'max-attempts' AND kind <> 'computed'
+       AND NOT (kind = 'integer' AND regexp_full_match(literal, '\+?0*[1-9]\d*'))
    OR opt = 'backoff-rate' AND kind NOT IN ('computed', 'integer', 'float')
    OR opt = 'retry-interval' AND kind IN ('integer', 'float')
 UNION ALL

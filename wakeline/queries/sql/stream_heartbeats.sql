@@ -1,6 +1,7 @@
 WITH period AS (SELECT epoch(DATE '2025-03-22')::BIGINT AS since, epoch(DATE '2025-03-29')::BIGINT AS until),
 @{ticks},
-hours AS (SELECT workflow_key, tick_second // 3600 AS h, count(*) AS expected FROM ticks WHERE tick >= registered_at GROUP BY ALL),
+hours AS (SELECT workflow_key, tick_second // 3600 AS h, count(*) AS expected FROM ticks WHERE tick >= registered_at
+    GROUP BY ALL),
 runs AS (
     SELECT class_name || '/' || workflow_name AS workflow_key, epoch_us(created_at) // 3600000000 AS h, workflow_id,
            bool_or(received_at <= updated_at + INTERVAL 10 MINUTE) AS on_time

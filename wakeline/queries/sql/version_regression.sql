@@ -3,7 +3,8 @@ WITH runs AS (
     FROM workflow_status JOIN app_versions ON version_id = app_version WHERE status IN ('SUCCESS', 'ERROR')
 ),
 releases AS (
-    SELECT class_name, workflow_name, app_version, version_timestamp, count(*) AS runs, avg((status = 'ERROR')::INT) AS error_rate,
+    SELECT class_name, workflow_name, app_version, version_timestamp, count(*) AS runs,
+           avg((status = 'ERROR')::INT) AS error_rate,
            list(run_ms ORDER BY run_ms) FILTER (status = 'SUCCESS' AND run_ms >= 0) AS times
     FROM runs GROUP BY ALL
 )

@@ -21,7 +21,7 @@ from wakeline.sources import files
 from wakeline.sources.schemas import conform
 
 _LABEL = r"[A-Za-z0-9_.-]*"
-_FOLDER = re.compile(rf"commit=([0-9]+)-(append|upsert|replace)-({_LABEL})")
+_FOLDER = re.compile(rf"commit=([0-9]+)-(append|upsert|replace)-?({_LABEL})")
 _UPSERTS_BEFORE_COMPACTION = 64
 
 
@@ -157,11 +157,12 @@ class Table:
         if earlier:
             return self._scan(earlier).drop("commit")
         number = 1 + max((attempt.number for attempt in self._attempts()), default=0)
-        commit = _Commit(f"{self.path}/commit={number:09d}-{kind}-{label}", number, kind, label)
+        name = "-".join(filter(None, (f"{number:09d}", kind, label)))
+        commit = _Commit(f"{self.path}/commit={name}", number, kind, label)
         rows = conform(rows, self.schema)
         if self.partition_by:
             # Gathers small partitions into few files and splits a crowded one over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
+            rows = rows.hint("rebalance", *self.partition_by).sortWithinPartitions(*self.partition_by, *self.key)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*self.partition_by).parquet(commit.folder)
         return self._scan([commit]).drop("commit")

@@ -16,8 +16,8 @@ from wakeline.sources.streams import Replay
 class StreamJob:
     """A streaming job that has not been started. ``result()`` reads what it has written so far.
 
-    None of the jobs sets a watermark: a retry or a change may come any time later and still counts.
-    Their state therefore grows with the keys seen; use Spark's RocksDB state store for large feeds.
+    No job sets a watermark unless asked to: a retry or a change may come any time later and still
+    counts. State therefore grows with the keys seen; use Spark's RocksDB state store for large feeds.
     """
 
     writer: DataStreamWriter

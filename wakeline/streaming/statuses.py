@@ -37,15 +37,23 @@ def status_board(space: Workspace, feed: DataFrame) -> StreamJob:
     return StreamJob(each_batch(changes, space, "status_board", refresh), board.read)
 
 
-def failure_rates(space: Workspace, feed: DataFrame, length: str = "1 hour", slide: str = "15 minutes") -> StreamJob:
-    """Keep the share of failures among each queue's finished workflows, in sliding windows."""
-    failed = F.count_if(is_failed())
+def failure_rates(
+    space: Workspace, feed: DataFrame, length: str = "1 hour", slide: str = "15 minutes", close_after: str | None = None
+) -> StreamJob:
+    """Keep the share of failures among each queue's finished workflows, in sliding windows.
+
+    By default a change counts however late it comes. ``close_after``, such as ``"2 days"``, sets a
+    watermark instead: older windows are closed, which bounds the state of a job that runs for ever.
+    """
+    finished = feed.where(is_terminal()).select("change_id", "queue_name", "status", "updated_at")
+    if close_after:
+        finished = finished.withWatermark("updated_at", close_after)
     windows = (
-        feed.where(is_terminal())
-        .select("change_id", "queue_name", "status", "updated_at")
-        .dropDuplicates(["change_id"])
-        .groupBy("queue_name", F.window("updated_at", length, slide)["start"].alias("window_start"))
-        .agg(F.count("*").alias("finished"), failed.alias("failed"), (failed / F.count("*")).alias("failure_rate"))
+        finished.dropDuplicates(["change_id", "updated_at"])
+        .groupBy("queue_name", F.window("updated_at", length, slide))
+        .agg(F.count("*").alias("finished"), F.count_if(is_failed()).alias("failed"))
+        .select("queue_name", F.col("window.start").alias("window_start"), "finished", "failed")
+        .withColumn("failure_rate", F.col("failed") / F.col("finished"))
     )
     rates = space.table("failure_rates", ["queue_name", "window_start"], windows.schema)
     return StreamJob(each_batch(windows, space, "failure_rates", lambda batch, _: rates.upsert(batch)), rates.read)
