@@ -17,9 +17,9 @@ def test_normalizing_twice_equals_normalizing_once(spark, awkward):
 @pytest.mark.parametrize("releases", [3, 400])
 def test_the_latest_version_follows_releases_and_pins(spark, releases):
     listed = [{"version_id": f"v{number}", "version_timestamp": at(100 * number)} for number in range(1, releases + 1)]
-    listed[0]["pinned_at"] = at(250)
+    rolled_back = versions.pin_version(table(spark, "app_versions", listed), "v1", at(250))
     asked = frame(spark, "id INT, ts TIMESTAMP", [(second, at(second)) for second in (99, 100, 249, 250, 300)])
-    found = versions.with_latest_version(asked, table(spark, "app_versions", listed), "ts", "id")
+    found = versions.with_latest_version(asked, rolled_back, "ts", "id")
     assert tuples(found, "id", "latest_version") == [(99, None), (100, "v1"), (249, "v2"), (250, "v1"), (300, "v3")]
 
 
