@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions import payload
+from wakeline.functions.text import column
 from wakeline.functions.times import epoch_ms
 from wakeline.plans.joins import narrowed
 from wakeline.plans.scratch import materialize_counting
@@ -57,9 +58,9 @@ class Retry:
             raise ValueError("max_attempts must be at least 1")
 
 
-def column_work(output: Column) -> Work:
+def column_work(output: Column | str) -> Work:
     """Work whose result is an expression over the item's columns. It never leaves the JVM."""
-    return lambda items: items.select("workflow_id", output.alias("output"))
+    return lambda items: items.select("workflow_id", column(output).alias("output"))
 
 
 def python_work(call: Callable[[dict], str | None], retry: Retry = Retry()) -> Work:
@@ -107,22 +108,28 @@ def _results(steps: DataFrame) -> DataFrame:
     return steps.select("workflow_id", F.struct(*_RESULT).alias("_result"))
 
 
-def run_step(items: DataFrame, ledger: Table, step: Step, now: datetime | None = None) -> DataFrame:
+def _execute(items: DataFrame, step: Step, now: datetime | None) -> DataFrame:
+    done = step.work(items).withColumns({"function_id": F.lit(step.function_id), "function_name": F.lit(step.name)})
+    return step_rows(done if step.keep_output else done.drop("output"), now)
+
+
+def run_step(items: DataFrame, ledger: Table, step: Step, now: datetime | None = None, label: str = "") -> DataFrame:
     """Run the step for the items, one per ``workflow_id``, for which the ledger does not hold it.
 
     Returns the items with the step's ``output``, ``error`` and ``serialization`` and whether it was
     ``replayed``. Results are read back from the ledger, so nobody sees one that is not recorded.
+    A call that is repeated with the same items and ``label`` does not count its own work as replayed.
     """
-    recorded = narrowed(ledger.read().where(F.col("function_id") == step.function_id), items, ["workflow_id"])
+    recorded = ledger.read(before=label or None).where(F.col("function_id") == step.function_id)
+    known = items.join(_results(narrowed(recorded, items, ["workflow_id"])), "workflow_id", "left")
     is_new = F.isnull("_result")
-    checked, counts = materialize_counting(items.join(_results(recorded), "workflow_id", "left"), new=is_new)
-    results = checked.where(~is_new).withColumn("replayed", F.lit(True))
+    known, counts = materialize_counting(known, new=is_new)
+    results = known.where(~is_new).withColumn("replayed", F.lit(True))
     if counts["new"]:
-        new_items = checked.where(is_new).drop("_result")
-        done = step.work(new_items).withColumns(
-            {"function_id": F.lit(step.function_id), "function_name": F.lit(step.name)}
-        )
-        written = ledger.append(step_rows(done if step.keep_output else done.drop("output"), now))
+        new_items = known.where(is_new).drop("_result")
+        written = ledger.written(label)
+        if written is None:
+            written = ledger.append(_execute(new_items, step, now), label)
         executed = new_items.join(_results(written), "workflow_id")
         results = results.unionByName(executed.withColumn("replayed", F.lit(False)))
     return results.drop(*_RESULT).select("*", "_result.*").drop("_result")

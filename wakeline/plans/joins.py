@@ -7,10 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key counts as hot from about 500 rows. One that is not among the most frequent 256 holds at most
+# 0.4 percent of the rows, which is left to adaptive execution.
 _SAMPLE_SHARE = 0.02
 _LEAST_SAMPLED_ROWS = 10
 _MOST_HOT_KEYS = 256
 _LEAST_SALTS = 64
+
+# How much larger rows are in memory than in Parquet, and the size of a row that holds one hash.
 _COMPRESSION = 8
 _BYTES_PER_HASH = 16
 

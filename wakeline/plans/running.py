@@ -31,18 +31,17 @@ def _scan_blocks(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold], inclusive: bool
 ) -> DataFrame:
     """Fold along ``order`` within ``keys``, given a ``_block`` column that rises with the order."""
-    rows = rows.select("*", *(column(value).alias(f"_{name}") for name, (_, value) in folds.items()))
-
-    def folded(frame) -> list[Column]:
-        return [fold(f"_{name}").over(frame) for name, (fold, _) in folds.items()]
+    inputs = {name: f"_{name}" for name in folds}
+    rows = rows.withColumns({inputs[name]: column(value) for name, (_, value) in folds.items()})
+    folded = {name: fold(inputs[name]) for name, (fold, _) in folds.items()}
 
     earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    inputs = [f"_{name}" for name in folds]
-    totals = rows.groupBy(*keys, "_block").agg(
-        *(fold(name).alias(name) for name, (fold, _) in zip(inputs, folds.values()))
+    inherited = (
+        rows.groupBy(*keys, "_block")
+        .agg(*(total.alias(inputs[name]) for name, total in folded.items()))
+        .withColumns({inputs[name]: total.over(earlier_blocks) for name, total in folded.items()})
+        .dropna("all", subset=list(inputs.values()))
     )
-    inherited = totals.withColumns(dict(zip(inputs, folded(earlier_blocks)))).dropna("all", subset=inputs)
-
     # What a block inherits enters it as one extra row that sorts first.
     so_far = (
         Window.partitionBy(*keys, "_block")
@@ -52,9 +51,9 @@ def _scan_blocks(
     return (
         rows.withColumn("_own", F.lit(True))
         .unionByName(inherited, allowMissingColumns=True)
-        .withColumns(dict(zip(folds, folded(so_far))))
+        .withColumns({name: total.over(so_far) for name, total in folded.items()})
         .where("_own")
-        .drop("_own", "_block", *inputs)
+        .drop("_own", "_block", *inputs.values())
     )
 
 

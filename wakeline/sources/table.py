@@ -54,9 +54,14 @@ class Table:
         self.partition_by = list(partition_by)
         self._finished: set[_Commit] = set()
 
-    def exists(self, label: str | None = None) -> bool:
-        """Whether anything, or a write with this label, has been committed."""
-        return any(label in (None, commit.label) for commit in self._commits())
+    def exists(self) -> bool:
+        """Whether anything has been committed."""
+        return bool(self._commits())
+
+    def written(self, label: str) -> DataFrame | None:
+        """The rows of the write with this label, or None if there has been none."""
+        commits = [commit for commit in self._commits() if commit.label == label] if label else []
+        return self._scan(commits).drop("commit") if commits else None
 
     def read(self, before: str | None = None) -> DataFrame:
         """The rows as of now, or as they were just before the commit with this label.
@@ -153,9 +158,8 @@ class Table:
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
         if self.schema is None:
             self.schema = rows.schema.toNullable()
-        earlier = [commit for commit in self._commits() if commit.label == label] if label else []
-        if earlier:
-            return self._scan(earlier).drop("commit")
+        if (earlier := self.written(label)) is not None:
+            return earlier
         number = 1 + max((attempt.number for attempt in self._attempts()), default=0)
         name = "-".join(filter(None, (f"{number:09d}", kind, label)))
         commit = _Commit(f"{self.path}/commit={name}", number, kind, label)

@@ -41,7 +41,10 @@ class StreamJob:
 
 
 def checkpointed(stream: DataFrame, space: Workspace, name: str) -> DataStreamWriter:
-    """A writer whose offsets and state are kept in the workspace under the job's name."""
+    """A writer whose offsets and state are kept in the workspace under the job's name.
+
+    The job's tables remember batches by number, so they and the checkpoint belong together.
+    """
     return stream.writeStream.option("checkpointLocation", space.path(f"checkpoints/{name}"))
 
 

@@ -39,10 +39,12 @@ def dispatch_stream(space: Workspace, requests: DataFrame) -> StreamJob:
     receipts = space.table("accepted_requests", ["request_id"], _RECEIPT)
 
     def admit(batch: DataFrame, _: int) -> None:
-        given_id = F.coalesce("workflow_id", F.concat(F.lit("request-"), F.col("request_id").cast("string")))
+        default_id = F.concat(F.lit("request-"), F.col("request_id").cast("string"))
+        possible_ids = batch.select(F.explode(F.array("workflow_id", default_id)).alias("workflow_id"))
+        recorded = narrowed(statuses.read(), possible_ids, ["workflow_id"])
         screened = dispatch.screen(batch.distinct(), space.source.versions, registered)
-        screened = screened.withColumn("workflow_id", given_id)
-        outcomes = materialize(dispatch.admit(screened, statuses.read()).drop("recorded_output"))
+        screened = screened.withColumn("workflow_id", F.coalesce("workflow_id", default_id))
+        outcomes = materialize(dispatch.admit(screened, recorded).drop("recorded_output"))
         is_fresh = F.col("outcome") == "fresh"
         rejections.insert_missing(dispatch.rejected(outcomes))
         receipts.insert_missing(outcomes.where(F.isnull("rejection")).withColumn("creates", is_fresh))
@@ -58,20 +60,20 @@ def dispatch_stream(space: Workspace, requests: DataFrame) -> StreamJob:
     return StreamJob(each_batch(requests, space, "dispatch", admit), created)
 
 
-def run_once(space: Workspace, requests: DataFrame, step: Step) -> StreamJob:
+def run_once(space: Workspace, requests: DataFrame, step: Step, now: datetime | None = None) -> StreamJob:
     """Run a step once for every requested workflow id, unless the ledger holds it already.
 
     The result has one row per id, with the step's result and whether it was ``replayed``.
     """
-    ledger = space.copy_of(STEPS)
-    answers = space.table("step_results", ["workflow_id"], _STEP_RESULT)
+    ledger, name = space.copy_of(STEPS), f"step_{step.function_id}"
+    answers = space.table(f"{name}_results", ["workflow_id"], _STEP_RESULT)
 
-    def answer(batch: DataFrame, _: int) -> None:
+    def answer(batch: DataFrame, batch_id: int) -> None:
         unanswered = batch.distinct().join(narrowed(answers.read(), batch, ["workflow_id"]), "workflow_id", "left_anti")
-        answers.append(run_step(unanswered, ledger, step))
+        answers.append(run_step(unanswered, ledger, step, now, f"{name}-batch-{batch_id}"))
 
     ids = requests.where(~is_blank("workflow_id")).select("workflow_id")
-    return StreamJob(each_batch(ids, space, "run_once", answer), answers.read)
+    return StreamJob(each_batch(ids, space, name, answer), answers.read)
 
 
 def start_latency(space: Workspace, requests: DataFrame, feed: DataFrame, within: timedelta) -> StreamJob:

@@ -135,7 +135,7 @@ def timeouts(space: Workspace, feed: DataFrame) -> StreamJob:
 
     def judge(batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
-        if watched.exists(label):
+        if watched.written(label) is not None:
             # Stored before a stop. Spark still has to run the batch to bring its own state up to date.
             batch.count()
         earlier = watched.read(before=label).withColumn("was_clock_ms", F.col("clock_ms"))
