@@ -33,14 +33,23 @@ def exact(large):
     return lambda statement: connection.sql(statement).fetchall()
 
 
-def test_latency_quantiles_are_close_in_rank(spark, large, exact):
+@pytest.fixture(params=["large", "awkward"])
+def sketched(request):
+    """A folder, and a function that answers a statement over it."""
+    folder = request.getfixturevalue(request.param)
+    connection = duck(folder)
+    return folder, lambda statement: connection.sql(statement).fetchall()
+
+
+def test_latency_quantiles_are_close_in_rank(spark, sketched):
+    source, exact = sketched
     durations = dict(
         exact("""
             SELECT function_name, list(completed_at_epoch_ms - started_at_epoch_ms) FROM operation_outputs
             WHERE completed_at_epoch_ms >= started_at_epoch_ms GROUP BY ALL
         """)
     )
-    found = estimates.approx_step_latency(spark, large).collect()
+    found = estimates.approx_step_latency(spark, source).collect()
     assert {row[:3] for row in found} == {(name, len(values), max(values)) for name, values in durations.items()}
     for row in found:
         values = durations[row.function_name]
@@ -50,14 +59,15 @@ def test_latency_quantiles_are_close_in_rank(spark, large, exact):
             assert sum(value <= estimate for value in values) >= (share - 0.002) * len(values)
 
 
-def test_active_workflows_are_within_five_percent(spark, large, exact):
+def test_active_workflows_are_within_five_percent(spark, sketched):
+    source, exact = sketched
     active = dict(
         exact("""
             SELECT completed_at_epoch_ms // 86400000 AS day, list(workflow_id) FROM operation_outputs
             WHERE day IS NOT NULL GROUP BY ALL
         """)
     )
-    found = estimates.approx_active_workflows(spark, large).collect()
+    found = estimates.approx_active_workflows(spark, source).collect()
     assert len(found) == len(active)
     for row in found:
         day = (row.activity_date - date(1970, 1, 1)).days
@@ -66,11 +76,12 @@ def test_active_workflows_are_within_five_percent(spark, large, exact):
         assert (row.active_day, row.active_week) == pytest.approx((len(set(active[day])), len(week)), rel=0.05, abs=3)
 
 
-def test_the_most_polled_are_all_found(spark, large, exact):
+def test_the_most_polled_are_all_found(spark, sketched):
+    source, exact = sketched
     calls = dict(exact("SELECT workflow_id, count(*) FROM api_calls WHERE workflow_id IS NOT NULL GROUP BY ALL"))
     total = sum(calls.values())
     expected = sorted((workflow_id, count, total) for workflow_id, count in calls.items() if count * 200 >= total)
-    assert expected and tuples(estimates.approx_most_polled(spark, large)) == expected
+    assert expected and tuples(estimates.approx_most_polled(spark, source)) == expected
 
 
 def test_failure_scores_rank_unseen_errors_high(spark, large, exact, target, written):

@@ -39,6 +39,11 @@ def format_name(serialization: Column | str = "serialization") -> Column:
     return F.coalesce(serialization, F.lit(FORMAT))
 
 
+def _only_if(condition: Column, value: Column) -> Column:
+    """``when(condition, value)`` with both always evaluated, for only then does Spark share their parse."""
+    return F.get(F.array(value), F.when(condition, 0))
+
+
 def _framed(text: Column | str, serialization: Column | str | None) -> Column:
     """The payload parsed in front of a mark. Spark's parser stops after the first value it finds and
     would read ``404 not found`` as a number; only exactly one value leaves the mark in second place.
@@ -57,8 +62,7 @@ def is_readable(text: Column | str, serialization: Column | str | None = None) -
 def parse(text: Column | str, serialization: Column | str | None = None) -> Column:
     """The payload as a VARIANT, or null if it is null or unreadable."""
     value = F.try_variant_get(_framed(text, serialization), "$[0]", "variant")
-    # Not a plain `when`: Spark shares the parse only between parts that are always evaluated.
-    return F.get(F.array(value), F.when(is_readable(text, serialization), 0))
+    return _only_if(is_readable(text, serialization), value)
 
 
 def if_readable(text: Column | str, serialization: Column | str = "serialization") -> Column:
@@ -71,9 +75,14 @@ def field(value: Column, *names: str) -> Column:
     return F.try_variant_get(value, "$" + "".join(f'["{name}"]' for name in names), "variant")
 
 
-def output_field(name: str) -> Column:
-    """A top-level field of a row's ``output``."""
-    return field(parse("output", "serialization"), name)
+def may_mention(text: Column | str, word: str) -> Column:
+    """A cheap test that spares most parses: JSON holds a word only spelled out or behind escapes."""
+    return column(text).contains(word) | column(text).contains("\\")
+
+
+def output_field(name: str, output: Column | str = "output") -> Column:
+    """A top-level field of a row's output."""
+    return field(parse(F.when(may_mention(output, name), column(output)), "serialization"), name)
 
 
 def fields(value: Column) -> Column:
@@ -109,12 +118,12 @@ def sole_argument(workflow_input: Column) -> Column:
 
 def as_string(value: Column) -> Column:
     """A JSON string as stored, with any prefix."""
-    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+    return _only_if(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
 def as_integer(value: Column) -> Column:
     """A number without fraction or exponent that fits 64 bits."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "bigint"))
+    return _only_if(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "bigint"))
 
 
 def as_keyword(value: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,11 @@ def is_true(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def any_null(columns: Sequence[str]) -> Column:
+    """Whether at least one of the columns is null."""
+    return F.array_contains(F.array(*map(F.isnull, columns)), True)
+
+
 def matches(text: Column | str, pattern: str) -> Column:
     """Whether the whole text matches. Unlike ``$``, this does not forgive a final line break."""
     return column(text).rlike(rf"\A(?:{pattern})\z")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.status import is_unknown
-from wakeline.functions.text import is_blank, stored_bytes
+from wakeline.functions.text import any_null, is_blank, stored_bytes
 from wakeline.functions.times import utc_date
 from wakeline.operators.ancestry import finished_trees
 from wakeline.plans.joins import lookup
@@ -29,8 +29,7 @@ def archive_table(space: Workspace, name: str) -> Table:
 def _with_key_fault(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add ``key_fault`` to the rows whose key is incomplete or occurs twice; null for all others."""
     repeated = materialize(rows.groupBy(*key).count().where(F.col("count") > 1))
-    incomplete = F.array_contains(F.array(*map(F.isnull, key)), True)
-    fault = F.when(incomplete, "null_key").when(F.isnotnull("count"), "repeated_key")
+    fault = F.when(any_null(key), "null_key").when(F.isnotnull("count"), "repeated_key")
     return lookup(rows, repeated, key, rows.columns).select(*rows.columns, fault.alias("key_fault"))
 
 

@@ -168,11 +168,9 @@ def boxed_objects(workflows: DataFrame, steps: DataFrame, known_classes: Sequenc
     outputs = steps.select(*keys, "output", "serialization").unionByName(
         workflows.select("workflow_id", "output", "serialization"), allowMissingColumns=True
     )
-    # A box spells its tag out, unless the writer hid letters behind Unicode escapes.
-    may_hold_box = F.col("output").contains(BOX_TAG) | F.col("output").contains("\\u")
     boxed_class, text = (payload.as_string(payload.field(F.col("value"), name)) for name in (BOX_CLASS, BOX_REPR))
     return (
-        payload_nodes(outputs.where(may_hold_box), "output", keys)
+        payload_nodes(outputs.where(payload.may_mention("output", BOX_TAG)), "output", keys)
         .where(F.col("is_content") & (F.col("tag") == BOX_TAG))
         .groupBy(*keys, boxed_class.alias("boxed_class"), text.alias("repr"))
         .agg(F.count("*").alias("boxes"))
