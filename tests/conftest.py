@@ -1,3 +1,5 @@
+"""Sessions, histories and folders that the tests share."""
+
 from __future__ import annotations
 
 import os

@@ -1,3 +1,5 @@
+"""Admitting requests, and what the dispatch jobs write."""
+
 from __future__ import annotations
 
 import pytest

@@ -16,7 +16,7 @@ from wakeline.functions.text import UUID
 from wakeline.jobs import sync
 from wakeline.jobs.fan_out import square_items
 from wakeline.jobs.ledger import Retry, Step, column_work, python_work, run_step
-from wakeline.queries import execution
+from wakeline.queries import execution, trees, upkeep
 from wakeline.sources.history import History, Workspace
 
 
@@ -117,6 +117,21 @@ def test_a_fan_out_records_its_children_and_its_own_steps(spark, history, target
     assert tuples(written("quarantine/unusable_requests"), "workflow_id", "reason") == [("bad", "unusable_input")]
 
 
+def test_a_fan_out_leaves_a_sound_history(spark, history, target):
+    source = history(
+        dispatch_requests=[request(1, "p", "calc/square-batch", input='{"~:n":2}')],
+        workflow_status=[workflow("p", "PENDING", workflow_name="square-batch")],
+    )
+    execution.run_fan_out(spark, source, target)
+    columns = ("workflow_id", "parent_workflow_id", "workflow_name", "status", "output")
+    assert tuples(History(spark, target).workflows, *columns) == [
+        ("p", None, "square-batch", "SUCCESS", '{"~:n":2,"~:total":5}'),
+        ("p|item-1", "p", "square-item", "SUCCESS", '{"~:item":1,"~:squared":1}'),
+        ("p|item-2", "p", "square-item", "SUCCESS", '{"~:item":2,"~:squared":4}'),
+    ]
+    assert trees.link_audit(spark, target).isEmpty() and upkeep.history_audit(spark, target).isEmpty()
+
+
 def test_a_wide_fan_out_keeps_item_order(spark, history):
     source = history(dispatch_requests=[request(1, "p", "calc/square-batch", input='{"~:n":10000}')])
     assert execution.run_fan_out(spark, source).first().squares == [item * item for item in range(1, 10_001)]

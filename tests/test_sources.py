@@ -1,3 +1,5 @@
+"""Output tables, text exports and the database import."""
+
 from __future__ import annotations
 
 import random

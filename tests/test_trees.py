@@ -1,3 +1,5 @@
+"""Tree expansion, nested documents and sampling of whole trees."""
+
 from __future__ import annotations
 
 import math

@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from wakeline.functions import payload
 from wakeline.functions.status import ERROR, SUCCESS, has_status
 from wakeline.functions.steps import AWAIT
+from wakeline.functions.text import class_name
 from wakeline.jobs.ledger import Step, Work, run_step, step_rows
-from wakeline.jobs.runs import open_requests, own_step
+from wakeline.jobs.runs import finish, open_requests, own_step, with_children
 from wakeline.plans.joins import shuffle_partitions
 from wakeline.plans.scratch import materialize
 from wakeline.sources.history import Workspace
-from wakeline.sources.schemas import STEPS
+from wakeline.sources.schemas import STEPS, WORKFLOWS
 
+_CHILD_NAME = "square-item"
 _DEFAULT_ITEMS = 5
 _ITEMS_PER_BLOCK = 4_096
 
@@ -53,37 +55,49 @@ def _gather(parents: DataFrame, children: DataFrame) -> DataFrame:
         F.bool_or("failed").alias("failed"),
         F.sum("total").alias("total"),
     )
-    total = F.coalesce("total", F.lit(0)).try_cast("long")
     return parents.join(totals, "parent_id", "left").select(
         F.col("parent_id").alias("workflow_id"),
-        "n_items",
+        *parents.drop("parent_id").columns,
         F.coalesce("replayed", F.lit(0)).alias("replayed_items"),
         F.coalesce("values", F.array()).alias("squares"),
         F.when(F.col("failed"), ERROR).otherwise(SUCCESS).alias("status"),
-        F.when(F.col("failed"), None).otherwise(total).alias("sum_of_squares"),
+        F.when(F.col("failed"), None).otherwise(F.coalesce("total", F.lit(0))).try_cast("long").alias("sum_of_squares"),
     )
 
 
-def _parent_steps(children: DataFrame, results: DataFrame) -> DataFrame:
-    """What each parent did: list its items, start all children, await them in order, and total up."""
-    n, item, child = F.col("n_items"), F.col("item"), F.col("workflow_id")
-    child_error = F.when(F.isnull("value"), F.coalesce("error", payload.write_error("the child's result is unusable")))
-    start = own_step(item, "square-item", child)
-    wait = own_step(n + item, AWAIT, child, F.col("output"), child_error)
-
-    items = F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(F.array())
-    opening = own_step(0, "list-items", output=F.to_json(items))
-    closing = own_step(
-        2 * n + 1,
-        "total-up",
-        output=F.when(has_status(SUCCESS), payload.write_object({"~:n": n, "~:total": F.col("sum_of_squares")})),
-        error=F.when(has_status(ERROR), payload.write_error("an item has no result")),
+def _child_outcomes(children: DataFrame) -> DataFrame:
+    """Each child as a finished run, with its ``value``. A child without one has failed."""
+    has_value = F.isnotnull("value")
+    return children.withColumn("value", payload.as_integer(payload.output_field("~:squared"))).withColumns(
+        {
+            "parent_workflow_id": F.col("parent_id"),
+            "workflow_key": F.concat_ws("/", class_name("workflow_key"), F.lit(_CHILD_NAME)),
+            "input": payload.write_object({"~:item": F.col("item")}),
+            "status": F.when(has_value, SUCCESS).otherwise(ERROR),
+            "output": F.when(has_value, F.col("output")),
+            "error": F.when(~has_value, F.coalesce(payload.if_readable("error"), payload.write_error("no result"))),
+        }
     )
-    per_child = children.select(
-        F.col("parent_id").alias("workflow_id"), "serialization", F.inline(F.array(start, wait))
+
+
+def _parent_outcomes(results: DataFrame) -> DataFrame:
+    summary = payload.write_object({"~:n": F.col("n_items"), "~:total": F.col("sum_of_squares")})
+    return results.withColumns(
+        {
+            "output": F.when(has_status(SUCCESS), summary),
+            "error": F.when(has_status(ERROR), payload.write_error("an item has no result")),
+        }
     )
-    per_parent = results.select("workflow_id", F.inline(F.array(opening, closing)))
-    return per_child.unionByName(per_parent.withColumn("serialization", F.lit(payload.FORMAT)))
+
+
+def _parent_steps(parents: DataFrame, children: DataFrame) -> DataFrame:
+    """What each parent did: list its items, start all children, await them in order, and total up."""
+    n, item, child = F.col("n_items"), F.col("item"), F.col("workflow_id")
+    outcome = {"output": F.col("output"), "error": F.col("error")}
+    items = F.to_json(F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(F.array()))
+    per_parent = F.array(own_step(0, "list-items", output=items), own_step(2 * n + 1, "total-up", **outcome))
+    per_child = F.array(own_step(item, _CHILD_NAME, child), own_step(n + item, AWAIT, child, **outcome))
+    return parents.select("workflow_id", F.inline(per_parent)).union(children.select("parent_id", F.inline(per_child)))
 
 
 def run_fan_out(space: Workspace, workflow_key: str, now: datetime, work: Work = square_items) -> DataFrame:
@@ -94,12 +108,16 @@ def run_fan_out(space: Workspace, workflow_key: str, now: datetime, work: Work =
     """
     given = payload.field(payload.parse("input"), "~:n")
     count = F.when(given.isNull(), _DEFAULT_ITEMS).otherwise(payload.as_integer(given))
-    parents = open_requests(space, workflow_key, count.isNotNull()).select(
-        F.col("workflow_id").alias("parent_id"), F.greatest(count, F.lit(0)).alias("n_items")
+    requests = (
+        open_requests(space, workflow_key, count.isNotNull())
+        .withColumn("n_items", F.greatest(count, F.lit(0)))
+        .withColumnRenamed("workflow_id", "parent_id")
     )
-    ledger = space.copy_of(STEPS)
-    children = run_step(_scatter(parents), ledger, Step(0, "square", work), now)
-    children = children.withColumn("value", payload.as_integer(payload.output_field("~:squared")))
-    results = materialize(_gather(parents, children))
-    ledger.insert_missing(step_rows(_parent_steps(children, results), now))
-    return results
+    ledger, statuses = space.copy_of(STEPS), space.copy_of(WORKFLOWS)
+    executed = run_step(_scatter(requests.drop("input")), ledger, Step(0, "square", work), now)
+    children = materialize(_child_outcomes(executed))
+    parents = _parent_outcomes(materialize(_gather(requests, children)))
+
+    ledger.insert_missing(step_rows(_parent_steps(parents, children), now))
+    finish(statuses, with_children(parents, children), now)
+    return parents.select("workflow_id", "n_items", "replayed_items", "squares", "status", "sum_of_squares")

@@ -15,9 +15,10 @@ from wakeline.operators.dispatch import first_requests
 from wakeline.plans.joins import narrowed
 from wakeline.plans.scratch import materialize
 from wakeline.sources.history import Workspace
+from wakeline.sources.schemas import conform
 from wakeline.sources.table import Table, patched
 
-_OUTCOME_COLUMNS = ("status", "input", "output", "error", "serialization", "updated_at")
+_OUTCOME_COLUMNS = ("parent_workflow_id", "status", "input", "output", "error", "serialization", "updated_at")
 
 
 def open_requests(space: Workspace, workflow_key: str, usable: Column | None = None) -> DataFrame:
@@ -71,9 +72,20 @@ def as_status_rows(runs: DataFrame, created_at: Column, updated_at: Column) -> D
     )
 
 
-def finish(statuses: Table, runs: DataFrame, now: datetime, *also_set: str) -> None:
-    """Write the outcome of requested runs; those without a status row get one. Finished rows stay."""
+def with_children(parents: DataFrame, children: DataFrame) -> DataFrame:
+    """Parents and their children as one set of runs. An id that was also requested counts as a parent."""
+    only_children = children.join(parents.select("workflow_id"), "workflow_id", "left_anti")
+    return parents.unionByName(only_children, allowMissingColumns=True)
+
+
+def finish(statuses: Table, runs: DataFrame, now: datetime) -> None:
+    """Write the outcome of runs, and the parent of those that name one. Finished rows stay as they are."""
     stored = narrowed(statuses.read(), runs, ["workflow_id"])
-    unfinished = runs.join(stored.where(is_terminal()), "workflow_id", "left_anti")
-    rows = as_status_rows(unfinished, F.least("requested_at", instant(now)), instant(now))
-    statuses.upsert(patched(stored, rows, "workflow_id", [*_OUTCOME_COLUMNS, *also_set]))
+    known = stored.select("workflow_id", is_terminal().alias("finished"), F.col("parent_workflow_id").alias("parent"))
+    rows = (
+        conform(as_status_rows(runs, F.least("requested_at", instant(now)), instant(now)), stored.schema)
+        .join(known, "workflow_id", "left")
+        .where(~is_true(F.col("finished")))
+        .withColumn("parent_workflow_id", F.coalesce("parent_workflow_id", "parent"))
+    )
+    statuses.upsert(patched(stored, rows, "workflow_id", _OUTCOME_COLUMNS))

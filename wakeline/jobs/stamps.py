@@ -16,7 +16,7 @@ from wakeline.functions.status import ERROR, SUCCESS, has_status, is_failed, is_
 from wakeline.functions.steps import AWAIT, SLEEP
 from wakeline.functions.times import epoch_ms, instant, iso_instant
 from wakeline.jobs.ledger import Step, column_work, run_step, step_rows
-from wakeline.jobs.runs import finish, open_requests, own_step
+from wakeline.jobs.runs import finish, open_requests, own_step, with_children
 from wakeline.plans.joins import narrowed
 from wakeline.sources.history import Workspace
 from wakeline.sources.schemas import STEPS, WORKFLOWS
@@ -134,6 +134,5 @@ def run_parent_child(space: Workspace, parent_key: str, child_key: str, now: dat
         "output": F.when(has_status(SUCCESS), relayed),
         "error": F.when(has_status(ERROR), payload.write_error("the child failed")),
     }
-    finish(statuses, children, now, "parent_workflow_id")
-    finish(statuses, parents.withColumns(outcome), now)
+    finish(statuses, with_children(parents.withColumns(outcome), children), now)
     return parents.select(*decided.schema.names).drop("error", "serialization")

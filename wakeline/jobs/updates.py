@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.operators import events, progress
 from wakeline.operators.definitions import registry
 from wakeline.operators.statuses import apply_commands, control_commands, newest_changes
-from wakeline.plans.joins import lookup
+from wakeline.plans.joins import lookup, narrowed
 from wakeline.plans.scratch import materialize
 from wakeline.sources.history import Workspace
 from wakeline.sources.schemas import WORKFLOWS
@@ -18,6 +20,10 @@ from wakeline.sources.table import patched
 _CHANGING_COLUMNS = ("status", "executor_id", "recovery_attempts", "updated_at")
 
 
+def _changed_rows(stored: DataFrame, changes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return patched(narrowed(stored, changes, ["workflow_id"]), changes, "workflow_id", columns)
+
+
 def merge_status_feed(space: Workspace, feed: DataFrame) -> DataFrame:
     """Apply each workflow's newest change unless the stored row is as new.
 
@@ -32,7 +38,7 @@ def merge_status_feed(space: Workspace, feed: DataFrame) -> DataFrame:
         .withColumn("merge_action", action)
         .where(F.isnotnull("merge_action"))
     )
-    table.upsert(patched(stored, changes, "workflow_id", _CHANGING_COLUMNS))
+    table.upsert(_changed_rows(stored, changes, _CHANGING_COLUMNS))
     actions = changes.select("workflow_id", "merge_action")
     return table.read().join(actions, "workflow_id", "left").fillna({"merge_action": "kept"})
 
@@ -56,7 +62,7 @@ def cancel_and_resume(space: Workspace, calls: DataFrame, run_id: str) -> DataFr
     changes = outcomes.where(F.col("effective_commands") > 0).select(
         "workflow_id", F.col("new_status").alias("status"), F.col("changed_at").alias("updated_at")
     )
-    statuses.upsert(patched(stored, changes, "workflow_id", ["status", "updated_at"]), label)
+    statuses.upsert(_changed_rows(stored, changes, ["status", "updated_at"]), label)
     return outcomes
 
 
@@ -78,7 +84,7 @@ def recover(space: Workspace, run_id: str, default_cap: int = progress.DEFAULT_R
     changes = verdicts.where(F.col("verdict").isin("resume", "exceeded")).select(
         "workflow_id", F.col("new_status").alias("status"), F.col("attempts").try_cast("int").alias("recovery_attempts")
     )
-    statuses.upsert(patched(stored, changes, "workflow_id", ["status", "recovery_attempts"]), label)
+    statuses.upsert(_changed_rows(stored, changes, ["status", "recovery_attempts"]), label)
     return verdicts
 
 
