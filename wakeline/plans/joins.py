@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key counts as hot from about 500 rows. One that is not among the most frequent 256 holds at most
-# 0.4 percent of the rows, which is left to adaptive execution.
+# A key is hot if it has about 500 rows or more and would fill over half of an average task. One that is
+# not among the most frequent 256 holds at most 0.4 percent of the rows, which is left to adaptive execution.
 _SAMPLE_SHARE = 0.02
 _LEAST_SAMPLED_ROWS = 10
 _MOST_HOT_KEYS = 256
-_LEAST_SALTS = 64
+_SALTS_PER_TASK = 2
 
 # How much larger rows are in memory than in Parquet, and the size of a row that holds one hash.
 _COMPRESSION = 8
 _BYTES_PER_HASH = 16
 
+_sampled: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], dict[int, float]]] = WeakKeyDictionary()
+
 
 def _broadcast_limit(rows: DataFrame) -> int:
     """The session's broadcast threshold in bytes; negative if broadcasts are off."""
@@ -50,13 +54,26 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the most frequent keys. The sample steers where rows go, never which rows come out."""
-    hashes = facts.select(F.xxhash64(*keys).alias("key"))
+def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """How many salts each hot key needs for its size, by the key's hash.
+
+    The sample steers where rows go, never which rows come out. It is taken once per DataFrame and keys.
+    """
+    known = _sampled.setdefault(facts, {})
+    if tuple(keys) not in known:
+        known[tuple(keys)] = _frequent_keys(facts.select(F.xxhash64(*keys).alias("key")))
+    slots = _SALTS_PER_TASK * shuffle_partitions(facts)
+    return {key: math.ceil(share * slots) for key, share in known[tuple(keys)].items() if share * slots > 1}
+
+
+def _frequent_keys(hashes: DataFrame) -> dict[int, float]:
+    """The estimated share of the rows that each of the most frequent hashes has."""
     if _is_small(hashes):
-        return []
-    frequent = hashes.sample(_SAMPLE_SHARE, seed=0).groupBy("key").count().where(F.col("count") >= _LEAST_SAMPLED_ROWS)
-    return [row.key for row in frequent.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)]
+        return {}
+    counted = hashes.sample(_SAMPLE_SHARE, seed=0).rollup("key").count().where(F.col("count") >= _LEAST_SAMPLED_ROWS)
+    counts = dict(counted.orderBy(F.desc("count")).take(_MOST_HOT_KEYS + 1))
+    total = counts.pop(None, 0)
+    return {key: count / total for key, count in counts.items()}
 
 
 def narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -79,11 +96,11 @@ def _names(columns: str | Sequence[str]) -> list[str]:
 
 
 def _salted(
-    crowded: DataFrame, other: DataFrame, keys: Sequence[str], hot_keys: list[int], spread_by: Sequence[str], salt: str
+    crowded: DataFrame, other: DataFrame, keys: Sequence[str], hot: dict[int, int], spread_by: Sequence[str], salt: str
 ) -> tuple[DataFrame, DataFrame]:
     """Both sides with a ``salt``: one per row for the crowded side's hot keys, all of them for the other's."""
-    salts = max(_LEAST_SALTS, 2 * shuffle_partitions(crowded))
-    copies = F.when(F.xxhash64(*keys).isin(hot_keys), salts).otherwise(1)
+    salts = F.expr("map(" + ", ".join(f"{key}L, {count}" for key, count in hot.items()) + ")")
+    copies = F.when(F.xxhash64(*keys).isin(list(hot)), salts[F.xxhash64(*keys)]).otherwise(1)
     return (
         crowded.withColumn(salt, F.pmod(F.hash(*spread_by), copies)),
         other.withColumn(salt, F.explode(F.sequence(F.lit(0), copies - 1))),
@@ -114,7 +131,7 @@ def lookup(
     if how in ("left_semi", "left_anti"):
         table = table.select(*keys)
     _require_same_types(facts, table, keys)
-    hot_keys = [] if _is_small(table) else _hot_keys(facts if sample_from is None else sample_from, keys)
+    hot_keys = {} if _is_small(table) else _hot_keys(facts if sample_from is None else sample_from, keys)
     if not hot_keys:
         return facts.join(table, keys, how)
     facts, table = _salted(facts, table, keys, hot_keys, _names(spread_by), "_salt")
