@@ -59,10 +59,11 @@ def cancel_and_resume(space: Workspace, calls: DataFrame, run_id: str) -> DataFr
     strays = lookup(commands, known, "workflow_id", "seq", "left_anti").withColumn("reason", reason)
     space.quarantine("commands").append(strays, label)
 
-    changes = outcomes.where(F.col("effective_commands") > 0).select(
-        "workflow_id", F.col("new_status").alias("status"), F.col("changed_at").alias("updated_at")
-    )
-    statuses.upsert(_changed_rows(stored, changes, ["status", "updated_at"]), label)
+    changes = outcomes.where(F.col("effective_commands") > 0).select("workflow_id", "new_status", "changed_at")
+    changed = narrowed(stored, changes, ["workflow_id"]).join(changes, "workflow_id")
+    # A call may be older than the row's last change; the row's clock must not run backwards.
+    updates = {"status": F.col("new_status"), "updated_at": F.greatest("updated_at", "changed_at")}
+    statuses.upsert(changed.withColumns(updates), label)
     return outcomes
 
 
