@@ -74,6 +74,18 @@ def test_setting_a_field_keeps_the_rest(spark):
     assert_maps(spark, lambda given: payload.set_fields(given, {"new": F.lit(1)}), cases)
 
 
+def test_replacing_a_field_keeps_the_others_to_the_letter(spark):
+    others = ['"a":1.0', '"b" : 2.50', f'"c":{"1234567" * 6}', r'"d":{"x":0,"new":[1e2,"new"]}', r'"e":"}\",\"new\":"']
+    cases = {
+        "{" + ",".join([*others[:at], old, *others[at:]]) + "}": "{" + ",".join([*others, '"new":1']) + "}"
+        for at in range(6)
+        for old in ('"new":0', ' "new"\n: {"y":[",",{}]} ', r'"n\u0065w":"]"')
+    }
+    assert_maps(spark, lambda given: payload.set_fields(given, {"new": F.lit(1)}), cases)
+    both = {'{"p":0,"k":1.0,"q":0}': '{"k":1.0,"p":1,"q":2}', '{"q":0,"p":0}': '{"p":1,"q":2}'}
+    assert_maps(spark, lambda given: payload.set_fields(given, {"p": F.lit(1), "q": F.lit(2)}), both)
+
+
 def test_written_text_is_escaped(spark):
     cases = {"~a": "~~a", "^": "~^", "`": "~`", 'a~"\\\n': 'a~"\\\n', "": "", None: None}
     stored = {given: json.dumps({"v": value}, separators=(",", ":")) for given, value in cases.items()}

@@ -170,6 +170,16 @@ def test_stamps_are_unique_and_survive_a_rerun(spark, history, target):
     ]
 
 
+@pytest.mark.parametrize(
+    ("run", "key"), [(execution.run_stamp_workflow, "docs/stamp-note"), (execution.run_parent_child, "docs/relay-note")]
+)
+def test_numbers_are_recorded_as_written_when_the_state_is_replaced(spark, history, target, run, key):
+    numbers = f'"~:price":1.0,"~:rate":2.50,"~:serial":{"1234567" * 6}'
+    run(spark, history(dispatch_requests=[request(1, "w", key, input=f'{{"~:state":"~:new",{numbers}}}')]), target)
+    output = History(spark, target).workflows.where("workflow_id = 'w'").first().output
+    assert numbers in output and '"~:state":"~:completed"' in output and "~:new" not in output
+
+
 def test_a_parent_never_starts_its_child_twice(spark, history, target):
     names = ["done", "failed", "fresh", "resumed"]
     source = history(

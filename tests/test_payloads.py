@@ -54,7 +54,7 @@ def test_each_row_is_read_by_the_reader_of_its_format(spark, history):
         ("unheard-of", "[3]"),
     ]
     steps = [step("w", ordinal, serialization=name, output=output) for ordinal, (name, output) in enumerate(stored)]
-    readers = {"packed": payloads.read_base64, "mirrored": lambda stored_text: payload.parse(F.reverse(stored_text))}
+    readers = {"packed": payload.from_base64, "mirrored": F.reverse}
     decoded = decode_custom_format(
         spark, history(operation_outputs=steps, workflow_status=[workflow("w", input="[")]), readers
     )
@@ -62,7 +62,7 @@ def test_each_row_is_read_by_the_reader_of_its_format(spark, history):
         (None, "unreadable", None),
         (0, "decoded", "[1]"),
         (1, "decoded", '{"a":1}'),
-        (2, "decoded", '{"bytes":2,"hex":"FF00"}'),
+        (2, "opaque", None),
         (3, "unreadable", None),
         (4, "decoded", "[2]"),
         (5, "no_reader", None),

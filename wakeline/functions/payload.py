@@ -30,8 +30,12 @@ ERROR_CAUSE = "~:ex/cause"
 
 Reader = Callable[[Column], Column]
 """Turns a VARIANT into a typed column."""
+FormatReader = Callable[[Column], Column]
+"""Turns the stored text of another format into a standard payload, as text or bytes; null if it is damaged."""
 
 _END_MARK = "end of payload 5f0c1e"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_FEW_BRACKETS = 8
 
 
 def format_name(serialization: Column | str = "serialization") -> Column:
@@ -55,7 +59,10 @@ def _framed(text: Column | str, serialization: Column | str | None) -> Column:
 
 
 def is_readable(text: Column | str, serialization: Column | str | None = None) -> Column:
-    """Whether the text is valid JSON without a repeated field, in a row of the standard format; never null."""
+    """Whether the text is valid JSON without a repeated field, in a row of the standard format; never null.
+
+    Spark's parser also refuses some huge payloads. ``wakeline.operators.oversized`` reads those.
+    """
     return F.try_variant_get(_framed(text, serialization), "$[1]", "string").eqNullSafe(_END_MARK)
 
 
@@ -77,7 +84,7 @@ def field(value: Column, *names: str) -> Column:
 
 def may_mention(text: Column | str, word: str) -> Column:
     """A cheap test that spares most parses: JSON holds a word only spelled out or behind escapes."""
-    return column(text).contains(word) | column(text).contains("\\")
+    return column(text).contains(word) | column(text).contains("\\u" if "/" not in word else "\\")
 
 
 def output_field(name: str, output: Column | str = "output") -> Column:
@@ -166,15 +173,33 @@ def error_message(error: Column | str = "error", serialization: Column | str = "
     return F.coalesce(as_string(field(parse(error, serialization), ERROR_MESSAGE)), column(error))
 
 
-def depth_bound(text: Column | str) -> Column:
-    """An upper bound on how deep a JSON text nests: the number of its opening brackets."""
+def opening_brackets(text: Column | str) -> Column:
+    """How many arrays and objects a JSON text can hold at most."""
     return F.regexp_count(text, F.lit(r"[\[{]"))
 
 
+def _depth_change(token: Column) -> Column:
+    return F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
+
+
+def depth_bound(text: Column | str) -> Column:
+    """How deep a readable text nests. A text with only a few brackets is not measured; it gets their number."""
+
+    def follow(state: Column, bracket: Column) -> Column:
+        depth = state["depth"] + _depth_change(bracket)
+        return F.struct(depth.alias("depth"), F.greatest(depth, state["deepest"]).alias("deepest"))
+
+    brackets = F.split(F.regexp_replace(text, rf'{_STRING}|[^\[\]{{}}"]++', ""), "")
+    start = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("deepest"))
+    count = opening_brackets(text)
+    return F.when(count <= _FEW_BRACKETS, count).otherwise(F.aggregate(brackets, start, follow)["deepest"])
+
+
 def unfold(first: Column, expand: Callable[[Column], Column], levels: Column) -> Column:
     """An array of ``first`` and all that ``expand`` reaches from it in ``levels`` steps, by level.
 
     This walks a nested value inside its own row, so any depth costs neither a shuffle nor a job.
+    Each level copies what has been seen, so ``levels`` should be close to the true depth.
     """
 
     def deeper(walk: Column, _: Column) -> Column:
@@ -215,14 +240,53 @@ def write_input(argument: Column | str) -> Column:
     return F.concat(F.lit("["), F.coalesce(argument, F.lit("null")), F.lit("]"))
 
 
+def _members_except(members: Column, names: list[str]) -> Column:
+    """Of an object's members, each with a comma in front, the text of those with other names."""
+    tokens = F.regexp_extract_all(members, F.lit(rf',\s*+{_STRING}|{_STRING}|[^\[\]{{}}",]++|.'), 0)
+
+    def follow(state: Column, token: Column) -> Column:
+        """``switches`` lists the tokens at which a stretch of unwanted members begins or ends."""
+        depth, index, switches = state["depth"], state["index"], state["switches"]
+        unwanted = F.try_parse_json(F.substr(token, F.lit(2))).cast("string").isin(names)
+        switch = F.when((depth == 0) & token.startswith(","), unwanted != (F.size(switches) % 2 == 1))
+        return F.struct(
+            (depth + _depth_change(token)).alias("depth"),
+            (index + 1).alias("index"),
+            F.when(switch, F.array_append(switches, index)).otherwise(switches).alias("switches"),
+        )
+
+    def wanted(state: Column) -> Column:
+        return F.filter(tokens, lambda _, index: F.size(F.filter(state["switches"], lambda at: at <= index)) % 2 == 0)
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("index"), F.array().cast("array<int>").alias("switches"))
+    return F.array_join(F.aggregate(tokens, start, follow, wanted), "")
+
+
 def set_fields(text: Column | str, values: Mapping[str, Column]) -> Column:
     """The text of a readable object with these fields added or replaced; null for any other text.
 
-    Unless a field has to be replaced, the stored text is kept to the letter.
+    All other members are kept to the letter, for a parsed and rewritten ``1.0`` would become ``1``.
     """
-    present = fields(parse(text))
-    others = F.map_filter(present, lambda name, _: ~name.isin(*values))
-    replaces = F.arrays_overlap(F.map_keys(present), F.lit(list(values)))
-    kept = F.when(replaces, F.to_json(others)).when(~replaces, F.btrim(text, F.lit(" \t\r\n")))
-    separator = F.when(F.array_size(F.map_keys(others)) > 0, ",").otherwise("")
-    return F.concat(F.left(kept, F.length(kept) - 1), separator, F.substr(write_object(values), F.lit(2)))
+    names, whole = F.map_keys(fields(parse(text))), F.btrim(text, F.lit(" \t\r\n"))
+    members = F.concat(F.lit(","), F.substr(whole, F.lit(2), F.length(whole) - 2))
+    replaces = F.arrays_overlap(names, F.lit(list(values)))
+    kept = F.when(replaces, _members_except(members, list(values))).when(~replaces, members)
+    separator = F.when(F.array_size(F.array_except(names, F.lit(list(values)))) > 0, ",").otherwise("")
+    return F.concat(F.lit("{"), F.substr(kept, F.lit(2)), separator, F.substr(write_object(values), F.lit(2)))
+
+
+def from_base64(text: Column) -> Column:
+    """The bytes that standard base64 with padding and without white space stands for; null for other text."""
+    standard = matches(text, "[A-Za-z0-9+/]*+={0,2}") & (F.octet_length(text) % 4 == 0)
+    return F.when(standard, F.unbase64(text))
+
+
+def decoded_text(text: Column | str, readers: Mapping[str, FormatReader]) -> Column:
+    """What the reader for the row's format makes of a payload; null without a reader or if that is no UTF-8."""
+    return F.try_validate_utf8(unpacked(text, readers))
+
+
+def unpacked(text: Column | str, readers: Mapping[str, FormatReader]) -> Column:
+    """:func:`decoded_text` before its encoding is checked."""
+    choices = (F.when(format_name() == name, read(column(text)).cast("string")) for name, read in readers.items())
+    return F.coalesce(*choices, F.lit(None).cast("string"))

@@ -12,6 +12,7 @@ from wakeline.functions.status import is_terminal
 from wakeline.functions.text import class_name, is_blank, is_true, workflow_name
 from wakeline.functions.times import instant
 from wakeline.operators.dispatch import first_requests
+from wakeline.operators.oversized import may_be_oversized
 from wakeline.plans.joins import narrowed
 from wakeline.plans.scratch import materialize
 from wakeline.sources.history import Workspace
@@ -24,7 +25,8 @@ _OUTCOME_COLUMNS = ("parent_workflow_id", "status", "input", "output", "error",
 def open_requests(space: Workspace, workflow_key: str, usable: Column | None = None) -> DataFrame:
     """The first request with this key for each id that has not finished in the source history.
 
-    Requests whose input is no readable object, or fails ``usable``, go to quarantine.
+    Requests whose input is no readable object, or fails ``usable``, go to quarantine. So do those that
+    are too large for Spark's parser, under a reason of their own.
     """
     asked = space.source.requests.where((F.col("workflow_key") == workflow_key) & ~is_blank("workflow_id"))
     finished = narrowed(space.source.workflows.where(is_terminal()).select("workflow_id"), asked, ["workflow_id"])
@@ -34,7 +36,8 @@ def open_requests(space: Workspace, workflow_key: str, usable: Column | None = N
         .join(finished, "workflow_id", "left_anti")
         .withColumn("usable", is_object if usable is None else is_object & is_true(usable))
     )
-    unusable = unfinished.where(~F.col("usable")).drop("usable").withColumn("reason", F.lit("unusable_input"))
+    reason = F.when(may_be_oversized("input", None), "oversized_input").otherwise("unusable_input")
+    unusable = unfinished.where(~F.col("usable")).drop("usable").withColumn("reason", reason)
     space.quarantine("unusable_requests", ["request_id"]).insert_missing(unusable)
     return unfinished.where("usable").drop("usable")
 

@@ -2,50 +2,72 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions import payload
+from wakeline.functions.payload import ERROR_CAUSE, ERROR_CLASS, ERROR_DATA, ERROR_MESSAGE
 from wakeline.functions.steps import is_user_step
 from wakeline.functions.text import UUID
+from wakeline.operators import oversized
+from wakeline.operators.oversized import parse
 
 # What stands in for the message of an error that has none.
 DEFAULT_MESSAGE = "workflow error"
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_LINK = """
+    link_number int, error_class string, message string, data_json string, data_keys array<string>, is_last boolean"""
 
 
 def _with_links(rows: DataFrame) -> DataFrame:
     """The rows that have an error, with ``links``: that error and each of its causes, outermost first."""
 
     def cause(link: Column) -> Column:
-        return F.filter(F.array(payload.field(link, payload.ERROR_CAUSE)), payload.is_object)
+        return F.filter(F.array(payload.field(link, ERROR_CAUSE)), payload.is_object)
 
     parsed = rows.where(F.isnotnull("error")).withColumn("links", payload.parse("error", "serialization"))
-    return parsed.withColumn("links", payload.unfold(F.col("links"), cause, payload.depth_bound("error")))
+    levels = F.when(F.isnull("links"), 0).otherwise(payload.depth_bound("error"))
+    return parsed.withColumn("links", payload.unfold(F.col("links"), cause, levels))
 
 
 def _described(link: Column) -> dict[str, Column]:
     """A link's class and message. An error that is no readable object is its own message."""
-    message = F.coalesce(payload.as_string(payload.field(link, payload.ERROR_MESSAGE)), F.lit(DEFAULT_MESSAGE))
+    message = F.coalesce(payload.as_string(payload.field(link, ERROR_MESSAGE)), F.lit(DEFAULT_MESSAGE))
     return {
-        "error_class": payload.as_string(payload.field(link, payload.ERROR_CLASS)),
+        "error_class": payload.as_string(payload.field(link, ERROR_CLASS)),
         "message": F.when(payload.is_object(link), message).otherwise(F.col("error")),
     }
 
 
+def _oversized_links(text: str) -> Iterator[tuple]:
+    """The rows of :func:`error_chains` for one error."""
+    link, number = parse(text), 0
+    if not isinstance(link, dict):
+        yield 0, None, text, "{}", [], True
+    while isinstance(link, dict):
+        strings = {name: value for name, value in link.items() if type(value) is str}
+        data, link = link.get(ERROR_DATA), link.get(ERROR_CAUSE)
+        described = strings.get(ERROR_CLASS), strings.get(ERROR_MESSAGE, DEFAULT_MESSAGE)
+        attached = (text[data.span], sorted(data)) if isinstance(data, dict) else ("{}", [])
+        yield number, *described, *attached, not isinstance(link, dict)
+        number += 1
+
+
 def error_chains(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per link of each stored error's cause chain, however long, with the link's data."""
-    data_fields = payload.fields(payload.field(F.col("link"), payload.ERROR_DATA))
+    data_fields = payload.fields(payload.field(F.col("link"), ERROR_DATA))
     # Taken from the text, because a VARIANT would write the float 1.0 back as the integer 1.
     data_path = F.concat(
-        F.lit("$"), F.repeat(F.lit(f"['{payload.ERROR_CAUSE}']"), "link_number"), F.lit(f"['{payload.ERROR_DATA}']")
+        F.lit("$"), F.repeat(F.lit(f"['{ERROR_CAUSE}']"), "link_number"), F.lit(f"['{ERROR_DATA}']")
     )
     data = F.call_function("get_json_object", "error", data_path)
-    return (
-        _with_links(rows)
+    usual, large = oversized.split(rows.select(*keys, "error", "serialization"), "error")
+    links = (
+        _with_links(usual)
         .select(
             *keys,
             "error",
@@ -61,12 +83,20 @@ def error_chains(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
             (F.col("link_number") == F.col("length") - 1).alias("is_last"),
         )
     )
+    if large is None:
+        return links
+    return links.union(oversized.expand(large.select(*keys, "error"), "error", _LINK, _oversized_links))
 
 
 def innermost_causes(rows: DataFrame) -> DataFrame:
-    """The rows that have an error, with ``error_class`` and ``message`` of its innermost cause."""
-    innermost = _with_links(rows).withColumn("links", F.element_at("links", -1))
-    return innermost.withColumns(_described(F.col("links"))).drop("links")
+    """The rows that have an error, with ``error_class`` and ``message`` of its innermost cause in its place."""
+    usual, large = oversized.split(rows, "error")
+    innermost = _with_links(usual).withColumn("links", F.element_at("links", -1))
+    causes = innermost.withColumns(_described(F.col("links"))).drop("links", "error")
+    if large is None:
+        return causes
+    last_links = oversized.expand(large, "error", _LINK, lambda text: deque(_oversized_links(text), maxlen=1))
+    return causes.union(last_links.select(causes.columns))
 
 
 def signature(message: Column | str) -> Column:

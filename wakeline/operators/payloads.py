@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions import payload
+from wakeline.functions.payload import ESCAPED_STARTS, KEYWORD, TAG, WRAPPED_SCALAR, FormatReader
 from wakeline.functions.text import is_true
+from wakeline.operators import oversized
+from wakeline.operators.oversized import Number, parse, values_of
 
 # A value that had no tag of its own is stored in a box with these fields.
 BOX_TAG = "java-object"
@@ -21,15 +25,15 @@ _CONTENT = r'(?:[^"\\]++|\\.)*+'
 _TAG_NAME = rf'{_OPENING}(~#{_CONTENT})"\s*+:'
 _TAG_PREFIX = rf'{_OPENING}(~(?:[^~^`"\\]|\\u....|\\.))(?={_CONTENT}"(?!\s*+:))'
 
-FormatReader = Callable[[Column], Column]
-"""Turns the stored text of one format into a VARIANT; null, and what it cannot read, into null."""
+_LEAF = "path array<string>, tag string, json_type string, text string, number double"
 
 
 def unreadable(rows: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
     """The payloads that are present but cannot be read, with their text, format and a ``reason``."""
     reason = F.when(F.col("serialization") != payload.FORMAT, "foreign_format").otherwise("invalid_json")
-    broken = rows.where(F.isnotnull(column) & ~payload.is_readable(column, "serialization"))
-    return broken.select(*keys, column, "serialization", reason.alias("reason"))
+    usual, _ = oversized.split(rows.select(*keys, column, "serialization"), column)
+    broken = usual.where(F.isnotnull(column) & ~payload.is_readable(column, "serialization"))
+    return broken.withColumn("reason", reason)
 
 
 def _node(value: Column, path: Column, tag: Column, is_content: Column) -> Column:
@@ -40,51 +44,81 @@ def _inner_nodes(node: Column) -> Column:
     """The values directly inside a node. A tag is not a step on the path; it marks all below it."""
     value, path, tag = node["value"], node["path"], node["tag"]
 
-    def of_field(entry: Column) -> Column:
+    def of_field(entry: Column, is_only: Column) -> Column:
         name = entry["key"]
         bare_name = payload.without_prefix(name)
-        is_tag = name.startswith(payload.TAG) & (F.size(payload.fields(value)) == 1)
-        inner_tag = F.when(bare_name == payload.WRAPPED_SCALAR, tag).otherwise(bare_name)
-        step = F.when(name.startswith(payload.KEYWORD), bare_name).otherwise(name)
-        return F.when(is_tag, _node(entry["value"], path, inner_tag, bare_name != payload.WRAPPED_SCALAR)).otherwise(
+        is_tag = name.startswith(TAG) & is_only
+        inner_tag = F.when(bare_name == WRAPPED_SCALAR, tag).otherwise(bare_name)
+        step = F.when(name.startswith(KEYWORD), bare_name).otherwise(name)
+        return F.when(is_tag, _node(entry["value"], path, inner_tag, bare_name != WRAPPED_SCALAR)).otherwise(
             _node(entry["value"], F.array_append(path, step), tag, F.lit(False))
         )
 
     def of_element(element: Column, index: Column) -> Column:
         return _node(element, F.array_append(path, index.cast("string")), tag, F.lit(False))
 
+    def of_fields(entries: Column) -> Column:
+        return F.transform(entries, lambda entry: of_field(entry, F.size(entries) == 1))
+
     return F.coalesce(
-        F.transform(F.map_entries(payload.fields(value)), of_field),
+        F.transform(F.array(F.map_entries(payload.fields(value))), of_fields)[0],
         F.transform(payload.elements(value), of_element),
         F.array(),
     )
 
 
-def payload_nodes(rows: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
+def _nodes(rows: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
     """One row per ``value`` in each non-null payload, at any depth, with its ``path``.
 
     ``tag`` is the innermost tag around the value, and ``is_content`` tells whether the value is that
     tag's whole content. An unreadable payload gives one row with a null value.
     """
     top = _node(F.col("value"), F.array().cast("array<string>"), F.lit(None).cast("string"), F.lit(False))
+    levels = F.when(payload.is_readable(column, "serialization"), payload.depth_bound(column)).otherwise(0)
     return (
         rows.where(F.isnotnull(column))
-        .select(
-            *keys, payload.parse(column, "serialization").alias("value"), payload.depth_bound(column).alias("levels")
-        )
+        .select(*keys, payload.parse(column, "serialization").alias("value"), levels.alias("levels"))
         .select(*keys, F.inline(payload.unfold(top, _inner_nodes, F.col("levels"))))
     )
 
 
+def _oversized_leaves(text: str) -> Iterator[tuple]:
+    """The leaves that :func:`_nodes` would reach. A trail is a path as nested pairs, which share their beginnings."""
+    waiting = [(parse(text), None, None)]
+    while waiting:
+        value, trail, tag = waiting.pop()
+        if value and isinstance(value, list):
+            waiting.extend((inner, (trail, str(index)), tag) for index, inner in enumerate(value))
+        elif value and isinstance(value, dict):
+            for name, inner in value.items():
+                if len(value) == 1 and name.startswith(TAG):
+                    waiting.append((inner, trail, tag if name[2:] == WRAPPED_SCALAR else name[2:]))
+                else:
+                    waiting.append((inner, (trail, name.removeprefix(KEYWORD)), tag))
+        else:
+            path = []
+            while trail:
+                trail, step = trail
+                path.append(step)
+            json_type = {type(None): "VOID", bool: "BOOLEAN", str: "STRING", Number: "DOUBLE"}.get(type(value), "ARRAY")
+            spelled = value if json_type == "STRING" else str(value).lower()
+            yield path[::-1], tag, json_type, spelled, float(value) if json_type == "DOUBLE" else None
+
+
 def payload_leaves(rows: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
     """One typed row per leaf of each non-null payload. An unreadable one is of kind ``unreadable``."""
     value, text, json_type = F.col("value"), F.col("text"), F.col("json_type")
     size = F.coalesce(F.array_size(F.map_keys(payload.fields(value))), F.array_size(payload.elements(value)))
-    leaves = (
-        payload_nodes(rows, column, keys)
-        .where(F.coalesce(size, F.lit(0)) == 0)
-        .withColumns({"json_type": F.schema_of_variant(value), "text": F.try_variant_get(value, "$", "string")})
-    )
+    usual, large = oversized.split(rows.select(*keys, column, "serialization"), column)
+    scalars = {
+        "json_type": F.schema_of_variant(value),
+        "text": F.try_variant_get(value, "$", "string"),
+        "number": F.when(F.schema_of_variant(value) != "STRING", F.try_variant_get(value, "$", "double")),
+    }
+    leaves = _nodes(usual, column, keys).where(F.coalesce(size, F.lit(0)) == 0)
+    leaves = leaves.withColumns(scalars).drop("value", "is_content")
+    if large is not None:
+        leaves = leaves.unionByName(oversized.expand(large.select(*keys, column), column, _LEAF, _oversized_leaves))
     is_string, prefix = json_type == "STRING", text.substr(1, 2)
     kind_of_prefix = F.coalesce(*(F.when(prefix == start, kind) for start, kind in payload.STRING_KINDS.items()))
     kind = (
@@ -97,7 +131,7 @@ def payload_leaves(rows: DataFrame, column: str, keys: Sequence[str]) -> DataFra
     )
     text_value = (
         F.when(is_string & kind_of_prefix.isNotNull(), payload.without_prefix(text))
-        .when(is_string & prefix.isin(["~" + start for start in payload.ESCAPED_STARTS]), F.substr(text, F.lit(2)))
+        .when(is_string & prefix.isin(["~" + start for start in ESCAPED_STARTS]), F.substr(text, F.lit(2)))
         .when(json_type.isin("STRING", "BOOLEAN"), text)
     )
     return leaves.select(
@@ -106,7 +140,7 @@ def payload_leaves(rows: DataFrame, column: str, keys: Sequence[str]) -> DataFra
         "tag",
         kind.alias("kind"),
         text_value.alias("text_value"),
-        F.when(kind == "number", F.try_variant_get(value, "$", "double")).alias("number_value"),
+        F.when(kind == "number", F.col("number")).alias("number_value"),
     )
 
 
@@ -125,7 +159,7 @@ def typed_inputs(workflows: DataFrame, columns: Mapping[str, tuple[str, payload.
     ``input_ok`` tells whether the input is a readable array of one object. A field that is absent or
     of another type gives null for its own column only.
     """
-    parsed = workflows.select("workflow_id", payload.parse("input", "serialization").alias("input"))
+    parsed = oversized.with_parsed(workflows.select("workflow_id", "input", "serialization"), "input", "input")
     arguments = parsed.select("workflow_id", payload.sole_argument(F.col("input")).alias("argument"))
     return arguments.select(
         "workflow_id",
@@ -134,29 +168,51 @@ def typed_inputs(workflows: DataFrame, columns: Mapping[str, tuple[str, payload.
     )
 
 
+def _oversized_tags(text: str) -> Iterator[tuple[str, int]]:
+    tags: Counter[str] = Counter()
+    for value in values_of(text):
+        if isinstance(value, dict):
+            tags.update(name for name in value if name.startswith(TAG))
+        elif isinstance(value, str) and value.startswith("~") and value[1:2] not in ("", *ESCAPED_STARTS):
+            tags[value[:2]] += 1
+    yield from tags.items()
+
+
 def tag_census(rows: DataFrame, column: str, by: str) -> DataFrame:
     """Per ``by`` and type tag, its ``occurrences`` in readable payloads and the ``payloads`` that have it.
 
     A tag is a field name that starts with ``~#`` or the two-character prefix of a string value. The
     payload is written anew first, so that every character has one spelling.
     """
+    usual, large = oversized.split(rows.select(by, column, "serialization"), column)
     may_hold_tag = F.col(column).rlike(rf"\\u|{_TAG_NAME}|{_TAG_PREFIX}")
     compact = F.to_json(payload.parse(column, "serialization"))
     spelled = F.concat(*(F.regexp_extract_all("compact", F.lit(pattern)) for pattern in (_TAG_NAME, _TAG_PREFIX)))
     unescaped = F.try_parse_json(F.concat(F.lit('"'), "tag", F.lit('"'))).cast("string")
-    return (
-        rows.where(may_hold_tag)
+    # A payload's distinct tags come first and count it; all its tags follow and count as occurrences.
+    distinct = F.array_distinct("tags")
+    counts_payload = F.col("index") < F.col("kinds")
+    census = (
+        usual.where(may_hold_tag)
         .select(by, compact.alias("compact"))
-        .select(by, F.sort_array(spelled).alias("tags"))
-        .select(by, "tags", F.posexplode_outer("tags").alias("index", "tag"))
-        .where(F.isnotnull("tag"))
+        .select(by, spelled.alias("tags"))
+        .select(by, F.size(distinct).alias("kinds"), F.posexplode(F.concat(distinct, "tags")).alias("index", "tag"))
         .groupBy(by, "tag")
-        .agg(
-            F.count("*").alias("occurrences"),
-            F.count_if(~F.col("tag").eqNullSafe(F.get("tags", F.col("index") - 1))).alias("payloads"),
-        )
+        .agg(F.count_if(~counts_payload).alias("occurrences"), F.count_if(counts_payload).alias("payloads"))
         .withColumn("tag", unescaped)
     )
+    if large is None:
+        return census
+    further = oversized.expand(large.select(by, column), column, "tag string, occurrences long", _oversized_tags)
+    both = census.union(further.withColumn("payloads", F.lit(1)))
+    return both.groupBy(by, "tag").agg(*(F.sum(name).alias(name) for name in ("occurrences", "payloads")))
+
+
+def _oversized_boxes(text: str) -> Iterator[tuple]:
+    for value in values_of(text):
+        if isinstance(value, dict) and value.keys() == {TAG + BOX_TAG}:
+            content = value[TAG + BOX_TAG] if isinstance(value[TAG + BOX_TAG], dict) else {}
+            yield tuple(content[name] if type(content.get(name)) is str else None for name in (BOX_CLASS, BOX_REPR))
 
 
 def boxed_objects(workflows: DataFrame, steps: DataFrame, known_classes: Sequence[str]) -> DataFrame:
@@ -168,38 +224,69 @@ def boxed_objects(workflows: DataFrame, steps: DataFrame, known_classes: Sequenc
     outputs = steps.select(*keys, "output", "serialization").unionByName(
         workflows.select("workflow_id", "output", "serialization"), allowMissingColumns=True
     )
+    usual, large = oversized.split(outputs.where(payload.may_mention("output", BOX_TAG)), "output")
     boxed_class, text = (payload.as_string(payload.field(F.col("value"), name)) for name in (BOX_CLASS, BOX_REPR))
+    boxes = _nodes(usual, "output", keys).where(F.col("is_content") & (F.col("tag") == BOX_TAG))
+    boxes = boxes.select(*keys, boxed_class.alias("boxed_class"), text.alias("repr"))
+    if large is not None:
+        schema = "boxed_class string, repr string"
+        boxes = boxes.union(oversized.expand(large.select(*keys, "output"), "output", schema, _oversized_boxes))
     return (
-        payload_nodes(outputs.where(payload.may_mention("output", BOX_TAG)), "output", keys)
-        .where(F.col("is_content") & (F.col("tag") == BOX_TAG))
-        .groupBy(*keys, boxed_class.alias("boxed_class"), text.alias("repr"))
+        boxes.groupBy(*boxes.columns)
         .agg(F.count("*").alias("boxes"))
         .withColumn("reconstructable", is_true(F.col("boxed_class").isin(list(known_classes))))
     )
 
 
-def read_base64(text: Column) -> Column:
-    """A :data:`FormatReader` for binary formats: the JSON inside if it is JSON, else the bytes in hex."""
-    content = F.try_to_binary(text, F.lit("base64"))
-    opaque = F.to_variant_object(F.struct(F.octet_length(content).alias("bytes"), F.hex(content).alias("hex")))
-    return F.when(content.isNotNull(), F.coalesce(payload.parse(F.try_validate_utf8(content.cast("string"))), opaque))
-
-
 def decode_by_format(workflows: DataFrame, steps: DataFrame, readers: Mapping[str, FormatReader]) -> DataFrame:
-    """Every payload of both tables as JSON, read by the reader for its row's format.
+    """Every payload of both tables as standard text, ``decoded`` by the reader for its row's format.
 
-    ``state`` is ``decoded``, ``unreadable`` if the reader gave up, or ``no_reader``. The standard
-    format needs no entry in ``readers``.
+    ``state`` is ``decoded``; ``opaque`` if the reader unpacked something that is no payload;
+    ``unreadable`` if it gave up or a standard payload is broken; or ``no_reader``. Only the first has a
+    text. The standard format needs no entry in ``readers``.
     """
-    readers = {payload.FORMAT: payload.parse, **readers}
+    readers = {payload.FORMAT: lambda text: text, **readers}
     of_workflows = workflows.unpivot(["workflow_id", "serialization"], ["input", "output", "error"], "part", "text")
     of_steps = steps.unpivot(["workflow_id", "function_id", "serialization"], ["output", "error"], "part", "text")
     name = payload.format_name()
-    decoded = F.coalesce(*(F.to_json(read(F.when(name == known, F.col("text")))) for known, read in readers.items()))
-    state = F.when(~name.isin(*readers), "no_reader").when(F.isnull("decoded"), "unreadable").otherwise("decoded")
-    return (
+    failure = (
+        F.when(~name.isin(*readers), "no_reader")
+        .when((name == payload.FORMAT) | payload.unpacked("text", readers).isNull(), "unreadable")
+        .otherwise("opaque")
+    )
+    unpacked = (
         of_steps.unionByName(of_workflows, allowMissingColumns=True)
         .where(F.isnotnull("text"))
-        .withColumn("decoded", decoded)
-        .select("workflow_id", "function_id", "part", name.alias("format_name"), state.alias("state"), "decoded")
+        .withColumns({"format_name": name, "state": failure, "decoded": payload.decoded_text("text", readers)})
+        .withColumn("serialization", F.lit(payload.FORMAT))
+    )
+    usual, large = oversized.split(unpacked.drop("text"), "decoded")
+    judged = usual.withColumn("decoded", payload.if_readable("decoded"))
+    judged = judged if large is None else judged.union(large)
+    state = F.when(F.isnull("decoded"), F.col("state")).otherwise("decoded")
+    return judged.select("workflow_id", "function_id", "part", "format_name", state.alias("state"), "decoded")
+
+
+def convert_format(rows: DataFrame, readers: Mapping[str, FormatReader]) -> DataFrame:
+    """Workflows or steps with their payloads in the standard format where possible, and the ``outcome``.
+
+    That is ``standard``, ``no_reader``, ``damaged`` if any payload of the row cannot be decoded, or
+    ``converted``. Only converted rows change; they get the decoded texts verbatim, valid JSON or not.
+    """
+    parts = [part for part in ("input", "output", "error") if part in rows.columns]
+    decoded = {part: F.col("_decoded")[part] for part in parts}
+    lost = F.array(*(F.isnotnull(part) & text.isNull() for part, text in decoded.items()))
+    outcome = (
+        F.when(payload.format_name() == payload.FORMAT, "standard")
+        .when(~payload.format_name().isin(list(readers)), "no_reader")
+        .when(F.array_contains(lost, True), "damaged")
+        .otherwise("converted")
+    )
+    changes = {**decoded, "serialization": F.lit(payload.FORMAT)}
+    converted = F.col("outcome") == "converted"
+    return (
+        rows.withColumn("_decoded", F.struct(*(payload.decoded_text(part, readers).alias(part) for part in parts)))
+        .withColumn("outcome", outcome)
+        .withColumns({name: F.when(converted, value).otherwise(F.col(name)) for name, value in changes.items()})
+        .drop("_decoded")
     )

@@ -13,7 +13,8 @@ from wakeline.operators import errors, payloads
 from wakeline.sources.history import History, Workspace
 
 TAG_READERS = {"time/local-date": payload.as_date, "time/instant": payload.as_instant, "set": payload.as_keywords}
-FORMAT_READERS = {"packed_base64": payloads.read_base64}
+TEXT_READERS = {"text_base64": payload.from_base64}
+FORMAT_READERS = {**TEXT_READERS, "packed_base64": payload.from_base64}
 # The boxed classes that a reader can rebuild with nothing but the Java platform.
 PLATFORM_CLASSES = ("java.time.Duration", "java.time.Instant", "java.time.OffsetDateTime", "java.io.File")
 
@@ -58,9 +59,9 @@ def boxed_objects(spark: SparkSession, source: str, known_classes: Sequence[str]
 
 
 def decode_custom_format(
-    spark: SparkSession, source: str, readers: Mapping[str, payloads.FormatReader] = FORMAT_READERS
+    spark: SparkSession, source: str, readers: Mapping[str, payload.FormatReader] = FORMAT_READERS
 ) -> DataFrame:
-    """Every stored payload as JSON, read by the caller's reader for the format that its row names."""
+    """Every stored payload as standard text, read by the caller's reader for the format that its row names."""
     history = History(spark, source)
     return payloads.decode_by_format(history.workflows, history.steps, readers)
 
