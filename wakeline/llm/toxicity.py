@@ -202,7 +202,7 @@ def _select_cues(examples: DataFrame, most_cues: int) -> pa.Array:
         .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     )
     seen = ((F.col("toxic"), usual), (F.col("texts") - F.col("toxic"), 1 - usual))
-    evidence = sum(F.when(times > 0, times * F.log(times / F.col("texts") / share)).otherwise(0) for times, share in seen)
+    evidence = sum(F.when(n > 0, n * F.log(n / F.col("texts") / share)).otherwise(0) for n, share in seen)
     leaning = (F.col("toxic") >= _LEAST_EXAMPLES) & (F.col("toxic") / F.col("texts") >= (1 + usual) / 2)
     best = features.where(leaning & (evidence >= _LEAST_EVIDENCE)).orderBy(evidence.desc(), "feature").limit(most_cues)
     return best.select("feature").toArrow()["feature"].combine_chunks()
