@@ -8,6 +8,7 @@ from datetime import timedelta
 
 import pytest
 from pyspark import TaskContext
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
@@ -81,6 +82,20 @@ def test_a_task_that_is_lost_midway_records_nothing_twice(spark, ledger):
     assert_same_rows(ledger.read().where("function_id = 2").select("workflow_id"), many)
 
 
+@pytest.mark.parametrize(
+    ("work", "complaint"),
+    [
+        (lambda items: items.where("n != 3"), "0 results for 1 items c"),
+        (lambda items: items.union(items.where("n = 3")), "2 results for 1 items c"),
+        (lambda items: items.union(items.limit(1).withColumn("workflow_id", F.lit("x"))), "1 results for 0 items x"),
+    ],
+)
+def test_work_must_give_one_result_per_item(items, ledger, work, complaint):
+    with pytest.raises(SparkRuntimeException, match=complaint):
+        run_step(items, ledger, Step(2, "sloppy", work))
+    assert ledger.read().count() == 3
+
+
 def test_steps_and_retries_are_checked_when_declared():
     with pytest.raises(ValueError, match="name"):
         Step(0, " ", refuse)

@@ -143,6 +143,17 @@ def test_timeouts_are_raised_by_the_clock_and_withdrawn_by_a_timely_finish(feed,
     ]
 
 
+def test_a_deadline_that_moves_is_judged_by_its_earliest_value(feed):
+    send = feed(statuses.timeouts, "status_feed")
+    early, late = epoch_ms(at(10)), epoch_ms(at(20_000))
+    send([change(number, name, "PENDING", 1, deadline_epoch_ms=late) for number, name in enumerate("ab")])
+    moved = [change(2 + number, name, "PENDING", 2, deadline_epoch_ms=early) for number, name in enumerate("ab")]
+    assert tuples(send([*moved, change(4, "a", "SUCCESS", 5), change(5, "b", "SUCCESS", 8000)])) == [
+        ("b", early, epoch_ms(at(8000)))
+    ]
+    assert tuples(send([change(6, "other", "ENQUEUED", 30_000)])) == [("b", early, epoch_ms(at(8000)))]
+
+
 def test_an_await_may_arrive_before_its_start(feed):
     send = feed(steps.fan_in, "operation_outputs")
     assert send([step("p", 2, "SYS.getResult", "a", (1, 5), error="boom")]).isEmpty()

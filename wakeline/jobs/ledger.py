@@ -108,8 +108,20 @@ def _results(steps: DataFrame) -> DataFrame:
     return steps.select("workflow_id", F.struct(*_RESULT).alias("_result"))
 
 
+def _one_per_item(results: DataFrame, items: DataFrame, step: Step) -> DataFrame:
+    """The results, in a plan that fails, and so commits nothing, unless each item has exactly one."""
+    both = results.select("workflow_id", F.struct("*").alias("result")).unionByName(
+        items.select("workflow_id"), allowMissingColumns=True
+    )
+    given, asked = F.count("result"), F.count_if(F.isnull("result"))
+    complaint = F.format_string("%s gave %s results for %s items %s", F.lit(step.name), given, asked, "workflow_id")
+    checked = F.when((given == 1) & (asked == 1), F.first("result", True)).otherwise(F.raise_error(complaint))
+    return both.groupBy("workflow_id").agg(checked.alias("result")).select("result.*")
+
+
 def _execute(items: DataFrame, step: Step, now: datetime | None) -> DataFrame:
-    done = step.work(items).withColumns({"function_id": F.lit(step.function_id), "function_name": F.lit(step.name)})
+    done = _one_per_item(step.work(items), items, step)
+    done = done.withColumns({"function_id": F.lit(step.function_id), "function_name": F.lit(step.name)})
     return step_rows(done if step.keep_output else done.drop("output"), now)
 
 
@@ -119,8 +131,10 @@ def run_step(items: DataFrame, ledger: Table, step: Step, now: datetime | None =
     Returns the items with the step's ``output``, ``error`` and ``serialization`` and whether it was
     ``replayed``. Results are read back from the ledger, so nobody sees one that is not recorded.
     A call that is repeated with the same items and ``label`` does not count its own work as replayed.
+    Work that leaves out, repeats or invents an item fails the step before anything is recorded.
     """
-    recorded = ledger.read(before=label or None).where(F.col("function_id") == step.function_id)
+    wanted = items.withColumn("function_id", F.lit(step.function_id))
+    recorded = ledger.read(before=label, near=wanted).where(F.col("function_id") == step.function_id)
     known = items.join(_results(narrowed(recorded, items, ["workflow_id"])), "workflow_id", "left")
     is_new = F.isnull("_result")
     known, counts = materialize_counting(known, new=is_new)

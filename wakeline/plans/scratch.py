@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.sources import files
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -24,8 +29,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new, empty folder in the shared folder. It lasts until the application ends."""
-    return files.make_temporary_folder(spark, f"{shared_folder(spark)}/wakeline-{purpose}-{uuid.uuid4().hex}")
+    """Make a new, empty folder in the shared folder. It lasts until the application or the scratch scope ends."""
+    path = f"{shared_folder(spark)}/wakeline-{purpose}-{uuid.uuid4().hex}"
+    release = files.make_temporary_folder(spark, path)
+    if scope := _scope.get():
+        scope.callback(release)
+    return path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes inside the block when the block ends."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

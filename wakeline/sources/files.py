@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -24,6 +26,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below a folder."""
+    system, location = _resolve(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Make a folder and its parents, unless it is there already."""
     system, location = _resolve(spark, path)
@@ -31,14 +39,19 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"cannot make the folder {path}")
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> str:
-    """Make a folder that did not exist before, to be removed again when the application ends."""
+def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
+    """Make a folder that did not exist before. It is removed when the application ends, or by the returned call."""
     system, location = _resolve(spark, path)
     if system.exists(location):
         raise FileExistsError(f"{path} exists already")
     make_folder(spark, path)
     system.deleteOnExit(location)
-    return path
+
+    def release() -> None:
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
+
+    return release
 
 
 def publish_folder(spark: SparkSession, staged: str, path: str) -> None:

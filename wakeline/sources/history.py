@@ -34,6 +34,7 @@ class History:
     logs = _table("log_lines")
     definitions = _table("workflow_definitions")
     step_specs = _table("step_specs")
+    deployed_step_specs = _table("deployed_step_specs")
     queues = _table("work_queues")
     executors = _table("executors")
     versions = _table("app_versions")
@@ -85,14 +86,19 @@ class Workspace:
         """An output table of the job."""
         return Table(self.spark, self.path(name), key, schema, partition_by)
 
-    def quarantine(self, name: str, key: Sequence[str] = ()) -> Table:
+    def quarantine(self, name: str, key: Sequence[str] = (), schema: StructType | str | None = None) -> Table:
         """A table for rows that were set aside; each carries a ``reason``."""
-        return self.table(f"quarantine/{name}", key)
+        return self.table(f"quarantine/{name}", key, schema)
 
     def history_table(self, name: str) -> Table:
         """A history table in the target, whether or not it has been written yet."""
         return self.table(name, KEYS[name], schema_of(name))
 
+    def latest(self, name: str) -> DataFrame:
+        """A history table as earlier jobs have left it in the target, or else as the source has it."""
+        table = self.history_table(name)
+        return table.read() if table.exists() else self.source.read(name)
+
     def copy_of(self, name: str) -> Table:
         """The job's working copy of a history table. Only the first run on a target makes the copy."""
         table = self.history_table(name)

@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 
 WORKFLOWS = "workflow_status"
 STEPS = "operation_outputs"
+REPLAYED_STEPS = "replay_outputs"
+VERSIONS = "app_versions"
 
 _COLUMNS = {
     WORKFLOWS: """
@@ -45,18 +47,26 @@ _COLUMNS = {
         queue_name STRING, concurrency INT, worker_concurrency INT, rate_limit INT,
         rate_period_ms BIGINT, priority_enabled BOOLEAN, partitioning_enabled BOOLEAN""",
     "executors": "executor_id STRING, app_version STRING, listen_queues ARRAY<STRING>",
-    "app_versions": """
+    VERSIONS: """
         version_id STRING, version_name STRING, version_timestamp TIMESTAMP, created_at TIMESTAMP,
         pinned_at TIMESTAMP""",
     "orders": """
         o_orderkey BIGINT, o_custkey BIGINT, o_orderstatus STRING, o_totalprice DOUBLE,
         o_orderdate TIMESTAMP_NTZ, o_orderpriority STRING""",
     "customer": "c_custkey BIGINT, c_name STRING, c_nationkey INT, c_acctbal DOUBLE, c_mktsegment STRING",
+    "lineitem": "l_orderkey BIGINT, l_suppkey BIGINT, l_shipdate TIMESTAMP_NTZ",
 }
+_COLUMNS[REPLAYED_STEPS] = _COLUMNS[STEPS]
+_COLUMNS["deployed_step_specs"] = _COLUMNS["step_specs"] + ", app_version STRING"
 
 TABLES = tuple(_COLUMNS)
 
-KEYS = {WORKFLOWS: ("workflow_id",), STEPS: ("workflow_id", "function_id"), "event_log": ("seq",)}
+KEYS = {
+    WORKFLOWS: ("workflow_id",),
+    STEPS: ("workflow_id", "function_id"),
+    "event_log": ("seq",),
+    VERSIONS: ("version_id",),
+}
 """The keys of the tables that jobs write to."""
 
 

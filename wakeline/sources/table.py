@@ -8,6 +8,7 @@ changed or deleted, and a change costs its own size, not the table's. One job wr
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -21,15 +22,27 @@ from wakeline.sources import files
 from wakeline.sources.schemas import conform
 
 _LABEL = r"[A-Za-z0-9_.-]*"
-_FOLDER = re.compile(rf"commit=([0-9]+)-(append|upsert|replace)-?({_LABEL})")
+_FOLDER = re.compile(rf"commit=([0-9]+)-(append|upsert|replace)(?:_from([0-9]+)_in([0-9]+))?-?({_LABEL})")
 _UPSERTS_BEFORE_COMPACTION = 64
 
 
-class _Commit(NamedTuple):
+class Commit(NamedTuple):
+    """One write. It stands for all commits from ``first`` on; ``paths`` is what a reader opens of it."""
+
     folder: str
     number: int
     kind: str
+    first: int
+    buckets: int
     label: str
+    paths: Sequence[str]
+
+    @classmethod
+    def named(cls, table: str, name: str) -> Commit:
+        """The commit that a folder's name describes."""
+        number, kind, first, buckets, label = _FOLDER.fullmatch(name).groups()
+        first = 0 if kind == "replace" else int(first or number)
+        return cls(f"{table}/{name}", int(number), kind, first, int(buckets or 0), label, [f"{table}/{name}"])
 
 
 class Table:
@@ -52,54 +65,44 @@ class Table:
         self.key = list(key)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = list(partition_by)
-        self._finished: set[_Commit] = set()
+        self._finished: set[str] = set()
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self._commits())
+        return bool(self._current())
 
     def written(self, label: str) -> DataFrame | None:
         """The rows of the write with this label, or None if there has been none."""
-        commits = [commit for commit in self._commits() if commit.label == label] if label else []
-        return self._scan(commits).drop("commit") if commits else None
+        commit = self._labelled(label)
+        return commit and self._merged([commit])
 
-    def read(self, before: str | None = None) -> DataFrame:
+    def read(self, before: str | None = None, near: DataFrame | None = None) -> DataFrame:
         """The rows as of now, or as they were just before the commit with this label.
 
-        Later writes do not change a DataFrame that has been returned.
+        Given rows to be ``near``, the result is right for their keys only and may skip the files of
+        others. Later writes do not change a DataFrame that has been returned.
         """
         commits = self._current(before)
-        upserts = [commit for commit in commits if commit.kind == "upsert"]
-        others = [commit for commit in commits if commit.kind != "upsert"]
-        if not upserts:
-            return self._scan(others).drop("commit")
-        newest = self._scan(upserts)
-        if len(upserts) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("commit")))
-            newest = newest.withColumn("_age", age).where("_age = 1").drop("_age")
-        if others:
-            newest = self._without_keys(self._scan(others), self._scan(upserts)).unionByName(newest)
-        return newest.drop("commit")
+        return self._merged(commits if near is None else self._near(commits, near))
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add rows. In a table with a key, their keys must be new."""
+        self.tidy()
         return self._commit("append", rows, label)
 
     def insert_missing(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add those of the rows, one per key, whose key the table lacks."""
         commits = self._current()
         if commits:
-            stored = self._scan(commits).drop("commit")
+            stored = self._scan(self._near(commits, rows)).drop("commit")
             rows = conform(rows, stored.schema)
             rows = self._without_keys(rows, narrowed(stored.select(*self.key), rows, self.key))
         return self.append(rows, label)
 
     def upsert(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Put the rows, one per key, in place of any with the same key."""
-        written = self._commit("upsert", rows, label)
-        if sum(commit.kind == "upsert" for commit in self._current()) > _UPSERTS_BEFORE_COMPACTION:
-            self.compact()
-        return written
+        self.tidy()
+        return self._commit("upsert", rows, label)
 
     def upsert_changed(self, rows: DataFrame) -> DataFrame:
         """:meth:`upsert` only the rows that the table does not hold already."""
@@ -113,56 +116,80 @@ class Table:
         """Rewrite the table as one commit. Earlier folders are no longer read, and may be expired."""
         self.replace(self.read())
 
+    def tidy(self) -> None:
+        """Keep reads cheap before one more commit is added: compact once there are many upserts to merge."""
+        if sum(commit.kind == "upsert" for commit in self._current()) >= _UPSERTS_BEFORE_COMPACTION:
+            self.compact()
+
+    def _near(self, commits: Sequence[Commit], rows: DataFrame) -> Sequence[Commit]:
+        return commits
+
+    def _merged(self, commits: Sequence[Commit]) -> DataFrame:
+        upserts = [commit for commit in commits if commit.kind == "upsert"]
+        others = [commit for commit in commits if commit.kind != "upsert"]
+        if not upserts:
+            return self._scan(others).drop("commit")
+        newest = self._scan(upserts)
+        if len(upserts) > 1:
+            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("commit")))
+            newest = newest.withColumn("_age", age).where("_age = 1").drop("_age")
+        if others:
+            newest = self._without_keys(self._scan(others), self._scan(upserts)).unionByName(newest)
+        return newest.drop("commit")
+
     def _without_keys(self, rows: DataFrame, known: DataFrame) -> DataFrame:
         if not self.key:
             raise ValueError(f"the table at {self.path} was opened without a key")
         keys = known.select(*(F.col(name).alias(f"_known_{name}") for name in self.key))
         return rows.join(keys, [F.col(name).eqNullSafe(F.col(f"_known_{name}")) for name in self.key], "left_anti")
 
-    def _attempts(self) -> list[_Commit]:
-        found = filter(None, map(_FOLDER.fullmatch, files.list_names(self.spark, self.path)))
-        return [_Commit(f"{self.path}/{name[0]}", int(name[1]), name[2], name[3]) for name in found]
-
-    def _commits(self) -> list[_Commit]:
-        commits = [
-            attempt
-            for attempt in self._attempts()
-            if attempt in self._finished or files.exists(self.spark, f"{attempt.folder}/_SUCCESS")
-        ]
-        self._finished.update(commits)
-        return commits
-
-    def _current(self, before: str | None = None) -> list[_Commit]:
-        current: list[_Commit] = []
-        for commit in self._commits():
-            if commit.label == before:
-                break
-            if commit.kind == "replace":
-                current.clear()
-            current.append(commit)
-        return current
-
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
+    def _attempts(self) -> list[Commit]:
+        names = filter(_FOLDER.fullmatch, files.list_names(self.spark, self.path))
+        return [Commit.named(self.path, name) for name in names]
+
+    def _is_finished(self, attempt: Commit) -> bool:
+        if attempt.folder not in self._finished and files.exists(self.spark, f"{attempt.folder}/_SUCCESS"):
+            self._finished.add(attempt.folder)
+        return attempt.folder in self._finished
+
+    def _labelled(self, label: str | None) -> Commit | None:
+        attempts = self._attempts() if label else []
+        return next((attempt for attempt in attempts if attempt.label == label and self._is_finished(attempt)), None)
+
+    def _current(self, before: str | None = None) -> list[Commit]:
+        """The commits that no later one stands for, oldest first."""
+        limit, current = self._labelled(before), []
+        below = limit.number if limit else math.inf
+        for attempt in reversed(self._attempts()):
+            if attempt.number < below and self._is_finished(attempt):
+                current.append(attempt)
+                below = attempt.first
+        return current[::-1]
+
+    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         if not commits:
             if self.schema is None:
                 raise FileNotFoundError(f"nothing has been written to {self.path}")
             return conform(self.spark.range(0).select(), self.schema).where(F.lit(False))
         reader = self.spark.read.option("basePath", self.path)
+        paths = [path for commit in commits for path in commit.paths]
         if self.schema is None:
-            return reader.parquet(*(commit.folder for commit in commits))
-        rows = reader.schema(self.schema).parquet(*(commit.folder for commit in commits))
+            return reader.parquet(*paths)
+        rows = reader.schema(self.schema).parquet(*paths)
         return rows.select(*self.schema.names, *({"commit"} & set(rows.columns)))
 
-    def _commit(self, kind: str, rows: DataFrame, label: str) -> DataFrame:
+    def _commit(self, kind: str, rows: DataFrame, label: str, first: int = 0, buckets: int = 0) -> DataFrame:
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
         if self.schema is None:
             self.schema = rows.schema.toNullable()
         if (earlier := self.written(label)) is not None:
             return earlier
-        number = 1 + max((attempt.number for attempt in self._attempts()), default=0)
-        name = "-".join(filter(None, (f"{number:09d}", kind, label)))
-        commit = _Commit(f"{self.path}/commit={name}", number, kind, label)
+        attempts = self._attempts()
+        number = attempts[-1].number + 1 if attempts else 1
+        kind += f"_from{first}_in{buckets}" if buckets else ""
+        commit = Commit.named(self.path, "-".join(filter(None, (f"commit={number:09d}", kind, label))))
+        attempts.append(commit)
         rows = conform(rows, self.schema)
         if self.partition_by:
             # Gathers small partitions into few files and splits a crowded one over many tasks.

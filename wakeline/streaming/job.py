@@ -4,32 +4,56 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wakeline.plans.scratch import scratch_scope
 from wakeline.sources.history import Workspace
 from wakeline.sources.streams import Replay
 
+# State lives on the executors' disks and not on their heaps, and each batch uploads only its changes.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
     """A streaming job that has not been started. ``result()`` reads what it has written so far.
 
     No job sets a watermark unless asked to: a retry or a change may come any time later and still
-    counts. State therefore grows with the keys seen; use Spark's RocksDB state store for large feeds.
+    counts. State therefore grows with the keys seen. It is kept in RocksDB unless the session says otherwise.
     """
 
+    spark: SparkSession
     writer: DataStreamWriter
     result: Callable[[], DataFrame]
 
     def start(self, every: str = "1 minute") -> StreamingQuery:
         """Run until stopped, going on from the job's checkpoint."""
-        return self.writer.trigger(processingTime=every).start()
+        return self._start(processingTime=every)
 
     def catch_up(self) -> None:
         """Process what has arrived since the job's checkpoint, then stop."""
-        self.writer.trigger(availableNow=True).start().awaitTermination()
+        self._start(availableNow=True).awaitTermination()
+
+    def _start(self, **trigger: str | bool) -> StreamingQuery:
+        """A query copies the session's settings as it starts, so ours need to be there for that moment only."""
+        with _starting:
+            unset = [name for name in STATE_SETTINGS if self.spark.conf.get(name, None) is None]
+            try:
+                for name in unset:
+                    self.spark.conf.set(name, STATE_SETTINGS[name])
+                return self.writer.trigger(**trigger).start()
+            finally:
+                for name in unset:
+                    self.spark.conf.unset(name)
 
     def replay(self, *feeds: Replay) -> DataFrame:
         """Catch up after each delivery of the feeds, stopping in between, and return the result."""
@@ -51,5 +75,8 @@ def checkpointed(stream: DataFrame, space: Workspace, name: str) -> DataStreamWr
 def each_batch(
     stream: DataFrame, space: Workspace, name: str, handle: Callable[[DataFrame, int], object]
 ) -> DataStreamWriter:
-    """A writer that hands over each batch's new or changed rows. After a stop, a batch comes again."""
-    return checkpointed(stream, space, name).outputMode("update").foreachBatch(handle)
+    """A writer that hands over each batch's new or changed rows. After a stop, a batch comes again.
+
+    Scratch tables that ``handle`` makes are released as soon as it returns.
+    """
+    return checkpointed(stream, space, name).outputMode("update").foreachBatch(scratch_scope()(handle))

@@ -5,7 +5,7 @@ An id has to be remembered for ever, so the stored history is the memory here, n
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +20,9 @@ from wakeline.plans.joins import lookup, narrowed
 from wakeline.plans.running import MICROSECOND_BLOCK_BITS, as_of_join
 from wakeline.plans.scratch import materialize
 from wakeline.sources.history import Workspace
-from wakeline.sources.schemas import STEPS, WORKFLOWS
+from wakeline.sources.schemas import STEPS, VERSIONS, WORKFLOWS
 from wakeline.streaming.job import StreamJob, each_batch
+from wakeline.streaming.tables import StreamTable
 
 _RECEIPT = "request_id BIGINT, workflow_id STRING, creates BOOLEAN"
 _STEP_RESULT = "workflow_id STRING, replayed BOOLEAN, output STRING, error STRING"
@@ -33,16 +34,17 @@ def dispatch_stream(space: Workspace, requests: DataFrame) -> StreamJob:
 
     The result has one row per created workflow, with that request and the number of accepted ones.
     """
-    statuses = space.copy_of(WORKFLOWS)
+    statuses = StreamTable(space.copy_of(WORKFLOWS))
     registered = materialize(registry(space.source.definitions).select("workflow_key"))
-    rejections = space.quarantine("rejected_requests", ["request_id"])
-    receipts = space.table("accepted_requests", ["request_id"], _RECEIPT)
+    rejected = dispatch.rejected(requests.withColumn("rejection", F.lit(""))).schema.toNullable()
+    rejections = StreamTable(space.quarantine("rejected_requests", ["request_id"], rejected))
+    receipts = StreamTable(space.table("accepted_requests", ["request_id"], _RECEIPT))
 
     def admit(batch: DataFrame, _: int) -> None:
         default_id = F.concat(F.lit("request-"), F.col("request_id").cast("string"))
         possible_ids = batch.select(F.explode(F.array("workflow_id", default_id)).alias("workflow_id"))
-        recorded = narrowed(statuses.read(), possible_ids, ["workflow_id"])
-        screened = dispatch.screen(batch.distinct(), space.source.versions, registered)
+        recorded = narrowed(statuses.read(near=possible_ids), possible_ids, ["workflow_id"])
+        screened = dispatch.screen(batch.distinct(), space.latest(VERSIONS), registered)
         screened = screened.withColumn("workflow_id", F.coalesce("workflow_id", default_id))
         outcomes = materialize(dispatch.admit(screened, recorded).drop("recorded_output"))
         is_fresh = F.col("outcome") == "fresh"
@@ -57,7 +59,7 @@ def dispatch_stream(space: Workspace, requests: DataFrame) -> StreamJob:
         rows = statuses.read().select("workflow_id", "status", "queue_name", "app_version")
         return counted.where(F.isnotnull("request_id")).join(rows, "workflow_id")
 
-    return StreamJob(each_batch(requests, space, "dispatch", admit), created)
+    return StreamJob(space.spark, each_batch(requests, space, "dispatch", admit), created)
 
 
 def run_once(space: Workspace, requests: DataFrame, step: Step, now: datetime | None = None) -> StreamJob:
@@ -65,15 +67,16 @@ def run_once(space: Workspace, requests: DataFrame, step: Step, now: datetime |
 
     The result has one row per id, with the step's result and whether it was ``replayed``.
     """
-    ledger, name = space.copy_of(STEPS), f"step_{step.function_id}"
-    answers = space.table(f"{name}_results", ["workflow_id"], _STEP_RESULT)
+    ledger, name = StreamTable(space.copy_of(STEPS)), f"step_{step.function_id}"
+    answers = StreamTable(space.table(f"{name}_results", ["workflow_id"], _STEP_RESULT))
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        unanswered = batch.distinct().join(narrowed(answers.read(), batch, ["workflow_id"]), "workflow_id", "left_anti")
+        answered = narrowed(answers.read(near=batch), batch, ["workflow_id"])
+        unanswered = batch.distinct().join(answered, "workflow_id", "left_anti")
         answers.append(run_step(unanswered, ledger, step, now, f"{name}-batch-{batch_id}"))
 
     ids = requests.where(~is_blank("workflow_id")).select("workflow_id")
-    return StreamJob(each_batch(ids, space, name, answer), answers.read)
+    return StreamJob(space.spark, each_batch(ids, space, name, answer), answers.read)
 
 
 def start_latency(space: Workspace, requests: DataFrame, feed: DataFrame, within: timedelta) -> StreamJob:
@@ -94,12 +97,12 @@ def start_latency(space: Workspace, requests: DataFrame, feed: DataFrame, within
         starts.withColumn("period", F.explode(F.array(period - 1, period))), allowMissingColumns=True
     )
     cell = ["workflow_id", "period"]
-    arrivals = space.table("start_arrivals", schema=both.schema)
-    latencies = space.table("start_latency", ["request_id"], _LATENCY)
+    arrivals = StreamTable(space.table("start_arrivals", schema=both.schema), cell)
+    latencies = StreamTable(space.table("start_latency", ["request_id"], _LATENCY))
 
     def match(batch: DataFrame, batch_id: int) -> None:
         touched = arrivals.append(batch.distinct(), f"batch-{batch_id}").select(*cell).distinct()
-        near = lookup(arrivals.read(), touched, cell, ["at", "request_id"], "left_semi")
+        near = lookup(arrivals.read(near=touched), touched, cell, ["at", "request_id"], "left_semi")
         # With time negated, the next start is the last one before.
         near = near.withColumn("back", -F.col("at"))
         marks = near.where(F.isnull("request_id")).withColumn("next", F.col("back"))
@@ -109,4 +112,4 @@ def start_latency(space: Workspace, requests: DataFrame, feed: DataFrame, within
         latency = F.unix_millis(started_at) - floor_div("at", 1000)
         latencies.upsert(matched.withColumns({"started_at": started_at, "latency_ms": latency}))
 
-    return StreamJob(each_batch(both, space, "start_latency", match), latencies.read)
+    return StreamJob(space.spark, each_batch(both, space, "start_latency", match), latencies.read)

@@ -9,32 +9,44 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.status import PENDING, SUCCESS, has_status, is_failed, is_terminal
 from wakeline.functions.text import is_true, workflow_key
-from wakeline.functions.times import floor_div
+from wakeline.functions.times import HOUR_MS, floor_div
 from wakeline.operators.statuses import newest_changes
+from wakeline.plans.joins import narrowed
 from wakeline.sources.history import Workspace
 from wakeline.streaming.job import StreamJob, each_batch
+from wakeline.streaming.tables import StreamTable
 
+_GROUP = "queue_name STRING, status STRING, workflows BIGINT, oldest_updated_at TIMESTAMP"
 _ALERT_TIMES = ("deadline_epoch_ms", "finished_at_ms")
 _ALERT = "workflow_id STRING, deadline_epoch_ms BIGINT, finished_at_ms BIGINT, action STRING"
 
 
 def status_board(space: Workspace, feed: DataFrame) -> StreamJob:
-    """Keep each workflow's current status, and after each batch the counts per queue and status."""
+    """Keep each workflow's current status, and after each batch the counts per queue and status.
 
-    def counted(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("queue_name", "status").agg(
-            F.count("*").alias("workflows"), F.min("updated_at").alias("oldest_updated_at")
+    An oldest time cannot be updated by subtraction. So the counts are kept per slot of the id's hash, a
+    batch counts again only the slots that it touched, and the board is the sum of a fixed number of slots.
+    """
+
+    def counted(rows: DataFrame, *by: str) -> DataFrame:
+        return rows.groupBy(*by, "queue_name", "status").agg(
+            F.sum("workflows").alias("workflows"), F.min("oldest_updated_at").alias("oldest_updated_at")
         )
 
     changes = newest_changes(feed, ["queue_name", "status"])
-    current = space.table("current_statuses", ["workflow_id"], changes.schema)
-    board = space.table("status_board", schema=counted(changes).schema)
+    current = StreamTable(space.table("current_statuses", ["workflow_id"], changes.schema))
+    slots = StreamTable(space.table("status_slots", ["slot"], f"slot INT, groups ARRAY<STRUCT<{_GROUP}>>"))
+    board = StreamTable(space.table("status_board", schema=_GROUP))
 
     def refresh(batch: DataFrame, _: int) -> None:
-        current.upsert(batch)
-        board.replace(counted(current.read()))
+        changed = current.upsert(batch).withColumn("slot", current.slot())
+        as_group = {"slot": current.slot(), "workflows": F.lit(1), "oldest_updated_at": F.col("updated_at")}
+        touched = current.read(near=changed).withColumns(as_group).join(changed.select("slot").distinct(), "slot")
+        groups = F.collect_list(F.struct(*board.schema.names)).alias("groups")
+        slots.upsert(counted(touched, "slot").groupBy("slot").agg(groups))
+        board.replace(counted(slots.read().select(F.inline("groups"))))
 
-    return StreamJob(each_batch(changes, space, "status_board", refresh), board.read)
+    return StreamJob(space.spark, each_batch(changes, space, "status_board", refresh), board.read)
 
 
 def failure_rates(
@@ -55,8 +67,9 @@ def failure_rates(
         .select("queue_name", F.col("window.start").alias("window_start"), "finished", "failed")
         .withColumn("failure_rate", F.col("failed") / F.col("finished"))
     )
-    rates = space.table("failure_rates", ["queue_name", "window_start"], windows.schema)
-    return StreamJob(each_batch(windows, space, "failure_rates", lambda batch, _: rates.upsert(batch)), rates.read)
+    rates = StreamTable(space.table("failure_rates", ["queue_name", "window_start"], windows.schema))
+    writer = each_batch(windows, space, "failure_rates", lambda batch, _: rates.upsert(batch))
+    return StreamJob(space.spark, writer, rates.read)
 
 
 def heartbeats(space: Workspace, feed: DataFrame, hours: DataFrame, grace: timedelta) -> StreamJob:
@@ -96,9 +109,10 @@ def heartbeats(space: Workspace, feed: DataFrame, hours: DataFrame, grace: timed
     def judged(rows: DataFrame) -> DataFrame:
         return rows.withColumn("alert", F.col("on_time_runs") < F.col("expected"))
 
-    table = space.table("heartbeats", window, judged(counts).schema)
+    table = StreamTable(space.table("heartbeats", window, judged(counts).schema))
     table.insert_missing(judged(expected.withColumns({"on_time_runs": F.lit(0), "late_runs": F.lit(0)})))
-    return StreamJob(each_batch(judged(counts), space, "heartbeats", lambda batch, _: table.upsert(batch)), table.read)
+    writer = each_batch(judged(counts), space, "heartbeats", lambda batch, _: table.upsert(batch))
+    return StreamJob(space.spark, writer, table.read)
 
 
 def _alert_changes(overdue: DataFrame, standing: DataFrame) -> DataFrame:
@@ -120,35 +134,46 @@ def timeouts(space: Workspace, feed: DataFrame) -> StreamJob:
     The clock is the latest ``updated_at`` seen. Each batch judges the workflows that it changed and
     those whose deadline the clock has just passed. The alert table records whether an alert was last
     ``raised``, ``amended`` or ``withdrawn`` because a timely finish came late.
+
+    A workflow's state is filed under the hour of every deadline that it has had. The hours that the clock
+    has passed in a batch thus hold the current state of all that may be due, and no others are read.
     """
     deadline = F.col("deadline_epoch_ms")
+    pending_until = F.when(has_status(PENDING), deadline)
     states = feed.groupBy("workflow_id").agg(
-        F.min(F.when(has_status(PENDING), deadline)).alias("deadline_epoch_ms"),
+        F.min(pending_until).alias("deadline_epoch_ms"),
         F.min(F.when(is_terminal(), F.unix_millis("updated_at"))).alias("finished_at_ms"),
         F.max(F.unix_millis("updated_at")).alias("clock_ms"),
+        F.collect_set(floor_div(pending_until, HOUR_MS)).alias("hour"),
     )
-    watched = space.table("deadlines", schema=states.schema)
-    alerts = space.table("timeout_alerts", ["workflow_id"], _ALERT)
+    hours = F.when(F.size("hour") > 0, F.col("hour")).otherwise(F.array(floor_div("clock_ms", HOUR_MS)))
+    filed = states.withColumn("hour", F.explode(hours))
+    watched = StreamTable(space.table("deadlines", schema=filed.schema), ["hour"])
+    alerts = StreamTable(space.table("timeout_alerts", ["workflow_id"], _ALERT))
+    clock_before: dict[int, int | None] = {}
 
-    def standing() -> DataFrame:
-        return alerts.read().where(F.col("action") != "withdrawn").drop("action")
+    def standing(near: DataFrame | None = None) -> DataFrame:
+        return alerts.read(near=near).where(F.col("action") != "withdrawn").drop("action")
+
+    def clock(rows: DataFrame, at_least: int | None = None) -> int | None:
+        return rows.agg(F.greatest(F.max("clock_ms"), F.lit(at_least))).first()[0]
 
     def judge(batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
         if watched.written(label) is not None:
             # Stored before a stop. Spark still has to run the batch to bring its own state up to date.
             batch.count()
-        earlier = watched.read(before=label).withColumn("was_clock_ms", F.col("clock_ms"))
-        changed = watched.append(batch, label)
-        known = earlier.unionByName(changed, allowMissingColumns=True)
-        was, now = map(F.lit, known.agg(F.max("was_clock_ms"), F.max("clock_ms")).first())
-        due = earlier.where(deadline >= was).unionByName(changed, allowMissingColumns=True).where(deadline < now)
+        was = clock_before.pop(batch_id) if batch_id in clock_before else clock(watched.read(before=label))
+        changed = known = watched.append(batch, label)
+        now = clock(changed, was)
+        if was is not None:
+            passed = space.spark.range(was // HOUR_MS, now // HOUR_MS + 1, numPartitions=1).toDF("hour")
+            earlier = watched.read(label, near=passed).where(F.col("hour").between(was // HOUR_MS, now // HOUR_MS))
+            known = changed.union(earlier)
         # Both times only ever move down, so the least of a workflow's stored states is its current one.
-        overdue = (
-            known.join(due.select("workflow_id"), "workflow_id", "left_semi")
-            .groupBy("workflow_id")
-            .agg(*(F.min(name).alias(name) for name in _ALERT_TIMES))
-        )
-        alerts.upsert(_alert_changes(overdue, standing()), label)
+        current = known.groupBy("workflow_id").agg(*(F.min(name).alias(name) for name in _ALERT_TIMES))
+        overdue = current.where(deadline < now)
+        alerts.upsert(_alert_changes(overdue, narrowed(standing(known), known, ["workflow_id"])), label)
+        clock_before[batch_id + 1] = now
 
-    return StreamJob(each_batch(states, space, "timeouts", judge), standing)
+    return StreamJob(space.spark, each_batch(filed, space, "timeouts", judge), standing)

@@ -10,6 +10,7 @@ from wakeline.functions.text import stored_bytes
 from wakeline.functions.times import utc_date
 from wakeline.sources.history import Workspace
 from wakeline.streaming.job import StreamJob, checkpointed, each_batch
+from wakeline.streaming.tables import StreamTable
 
 _LINK = ["workflow_id", "child_workflow_id"]
 # Each counter of a parent counts its started children for which some mention has this flag.
@@ -41,7 +42,7 @@ def step_archive(space: Workspace, steps: DataFrame) -> StreamJob:
             F.sum(stored_bytes("output")).alias("output_bytes"),
         )
 
-    return StreamJob(writer, summary)
+    return StreamJob(space.spark, writer, summary)
 
 
 def _gains(mentions: DataFrame) -> DataFrame:
@@ -71,14 +72,14 @@ def fan_in(space: Workspace, steps: DataFrame) -> StreamJob:
         (is_named(AWAIT) & F.isnotnull("error")).alias("fails"),
         F.when(is_named(AWAIT), F.col("completed_at_epoch_ms")).alias("result_ms"),
     )
-    seen = space.table("child_mentions", schema=mentions.schema)
-    progress = space.table("fan_in", ["workflow_id"], _PROGRESS)
+    seen = StreamTable(space.table("child_mentions", schema=mentions.schema), _LINK)
+    progress = StreamTable(space.table("fan_in", ["workflow_id"], _PROGRESS))
 
     def track(batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
         new = seen.append(batch, label).withColumn("earlier", F.lit(False))
-        old = seen.read(before=label).join(new, _LINK, "left_semi").withColumn("earlier", F.lit(True))
-        so_far = progress.read(before=label).join(new.select("workflow_id").distinct(), "workflow_id", "left_semi")
+        old = seen.read(label, near=new).join(new, _LINK, "left_semi").withColumn("earlier", F.lit(True))
+        so_far = progress.read(label, near=new).join(new.select("workflow_id").distinct(), "workflow_id", "left_semi")
         totals = (
             _gains(old.unionByName(new))
             .unionByName(so_far, allowMissingColumns=True)
@@ -88,4 +89,4 @@ def fan_in(space: Workspace, steps: DataFrame) -> StreamJob:
         )
         progress.upsert(totals.withColumn("complete", F.col("gathered") == F.col("started")), label)
 
-    return StreamJob(each_batch(mentions, space, "fan_in", track), progress.read)
+    return StreamJob(space.spark, each_batch(mentions, space, "fan_in", track), progress.read)

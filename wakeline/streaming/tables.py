@@ -1,0 +1,76 @@
+"""Tables that a streaming job writes and searches in every batch, for months on end.
+
+Left alone, such a table gains a folder per batch and every lookup scans all of history. Here the newest
+commits are folded into one whenever they rival an older one in size, which keeps their number
+logarithmic. A fold is split by key hash into files of a fixed size, and a lookup opens only the files
+that its keys fall into, so its cost follows the batch and not the table.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wakeline.sources import files
+from wakeline.sources.table import Commit, Table
+
+SLOTS = 1 << 16
+"""Keys are hashed to this many slots. Of a fold in ``n`` buckets, the file ``slot % n`` holds a slot."""
+COMMITS_PER_FOLD = 8
+BUCKET_BYTES = 16 << 20
+
+
+class StreamTable(Table):
+    """A table that this object alone writes from now on, searched by ``search_by`` or else by its key."""
+
+    def __init__(self, table: Table, search_by: Sequence[str] = ()) -> None:
+        super().__init__(table.spark, table.path, table.key, table.schema)
+        self.search_by = list(search_by or table.key)
+        self._known = super()._attempts()
+        self._sizes: dict[str, int] = {}
+        self._files: dict[str, dict[str, int]] = {}
+
+    def slot(self) -> Column:
+        """The slot of a row that has the columns by which the table is searched."""
+        values = (F.col(name).cast(self.schema[name].dataType) for name in self.search_by)
+        return F.pmod(F.xxhash64(*values), F.lit(SLOTS)).cast("int")
+
+    def tidy(self) -> None:
+        """Fold from the oldest commit that is large but not in buckets, or that enough newer ones outweigh."""
+        commits = self._current()
+        self._sizes = {one.folder: self._sizes.get(one.folder) or files.size(self.spark, one.folder) for one in commits}
+        self._files = {folder: buckets for folder, buckets in self._files.items() if folder in self._sizes}
+        sizes = list(self._sizes.values())
+        for age, (commit, size) in enumerate(zip(commits, sizes)):
+            unsearchable = not age and not commit.buckets and size > BUCKET_BYTES
+            outweighed = len(commits) - age >= COMMITS_PER_FOLD and size <= sum(sizes[age + 1 :])
+            if unsearchable or outweighed:
+                return self._fold(commits[age:], sum(sizes[age:]), whole=not age)
+
+    def _fold(self, commits: Sequence[Commit], size: int, whole: bool) -> None:
+        buckets = min(SLOTS, 1 << (size // BUCKET_BYTES).bit_length())
+        rows = self._merged(commits).repartitionById(buckets, self.slot() % buckets)
+        kind = "append" if whole or all(commit.kind == "append" for commit in commits) else "upsert"
+        self._commit(kind, rows, "", commits[0].first, buckets)
+
+    def _near(self, commits: Sequence[Commit], rows: DataFrame) -> Sequence[Commit]:
+        most = max((commit.buckets for commit in commits), default=0)
+        if most < 2:
+            return commits
+        slots = [row[0] for row in rows.select(self.slot() % most).distinct().collect()]
+        pruned = (self._in_slots(commit, slots) if commit.buckets else commit for commit in commits)
+        return [commit for commit in pruned if commit.paths]
+
+    def _in_slots(self, commit: Commit, slots: Sequence[int]) -> Commit:
+        """The commit with only the files of these slots. Spark numbers each file after its task, the bucket."""
+        if commit.folder not in self._files:
+            parts = filter(None, map(re.compile(r"part-([0-9]+).*").match, files.list_names(self.spark, commit.folder)))
+            self._files[commit.folder] = {f"{commit.folder}/{part[0]}": int(part[1]) for part in parts}
+        wanted = {slot % commit.buckets for slot in slots}
+        return commit._replace(paths=[path for path, bucket in self._files[commit.folder].items() if bucket in wanted])
+
+    def _attempts(self) -> list[Commit]:
+        return self._known
