@@ -47,6 +47,25 @@ def test_an_unknown_root_has_no_tree(spark, fan_out):
     assert trees.tree_nodes(*fan_out, roots(spark, ("nobody", 10))).isEmpty()
 
 
+def test_a_few_trees_are_expanded_without_the_rest_of_a_large_history(spark, history, monkeypatch):
+    links = [("a", "b"), ("b", "c"), ("c", "a"), ("c", "d"), ("d", "e"), ("e", "f"), ("x", "c")]
+    links += [(f"parent-{number}", f"child-{number}") for number in range(5_000)]
+    source = history(
+        workflow_status=[workflow(name) for name in {name for link in links for name in link}],
+        operation_outputs=[step(parent, ordinal, child=child) for ordinal, (parent, child) in enumerate(links)],
+    )
+
+    def documents(session):
+        tables, asked = History(session, source), roots(session, ("a", 4), ("x", 1))
+        return tuples(trees.whole_documents(trees.document_parts(tables.workflows, tables.steps, asked)))
+
+    expected, sizes, materialize = documents(spark), [], trees.materialize
+    monkeypatch.setattr(trees, "materialize", lambda rows: sizes.append((kept := materialize(rows)).count()) or kept)
+    tight = spark.newSession()
+    tight.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    assert documents(tight) == expected and max(sizes) < 30
+
+
 def recursive_documents(history: History) -> list[tuple]:
     """The documents that the call log asks for, built one workflow at a time."""
     workflows = {row.workflow_id: row for row in history.workflows.collect()}

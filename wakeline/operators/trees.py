@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.steps import names_child
 from wakeline.functions.text import is_true
-from wakeline.plans.joins import balanced_join, lookup
+from wakeline.plans.joins import balanced_join, lookup, narrowed
 from wakeline.plans.running import in_ranges
 from wakeline.plans.scratch import materialize, materialize_counting
 
@@ -32,6 +32,25 @@ def top_level(workflows: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH) -> DataF
     return workflows.where(F.isnull("parent_workflow_id")).withColumn("max_depth", F.lit(max_depth))
 
 
+def _within_reach(workflows: DataFrame, steps: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The parts of both tables that the trees can touch, so that a few trees do not shuffle a whole history.
+
+    Each level filters a scan of the links by the ids reached last. Once those are too many for a
+    broadcast, and for small tables, the tables come back whole.
+    """
+    key, links = ["workflow_id"], steps.where(names_child()).select("workflow_id", "child_workflow_id")
+    reached = frontier = roots.groupBy(*key).agg(F.max("max_depth").alias("levels"))
+    while (near := narrowed(links, frontier, key)) is not links:
+        children = near.join(frontier.where("levels > 0"), key).groupBy(F.col("child_workflow_id").alias("workflow_id"))
+        known = reached.groupBy(*key).agg(F.max("levels").alias("known"))
+        further = children.agg((F.max("levels") - 1).alias("levels")).join(known, key, "left")
+        frontier, counts = materialize_counting(further.where("known IS NULL OR levels > known").drop("known"))
+        if not counts["rows"]:
+            return narrowed(workflows, reached, key), narrowed(steps, reached, key)
+        reached = reached.union(frontier)
+    return workflows, steps
+
+
 def _first_mentions(workflows: DataFrame, steps: DataFrame) -> DataFrame:
     """Per workflow and child, the first step that names the child (``via``) and the ``child_status``."""
     naming = steps.where(names_child())
@@ -111,12 +130,14 @@ def tree_nodes(workflows: DataFrame, steps: DataFrame, roots: DataFrame) -> Data
     An unknown root gives no rows. A child without a status row stays as a leaf with a null status.
     """
     via = F.try_element_at("route", F.lit(-1)).alias("via_function_id")
+    workflows, steps = _within_reach(workflows, steps, roots)
     nodes = _expand(workflows, _first_mentions(workflows, steps), roots)
     return nodes.select("root_id", _step_path(), "workflow_id", "depth", "path", via, "status")
 
 
 def tree_steps(workflows: DataFrame, steps: DataFrame, roots: DataFrame) -> DataFrame:
     """Every step of the trees under ``roots``. Steps that do not expand their child keep its id."""
+    workflows, steps = _within_reach(workflows, steps, roots)
     mentions = _first_mentions(workflows, steps)
     recorded = _expand(workflows, mentions, roots).where(F.isnotnull("status"))
     return _steps_of(recorded, steps, mentions).select(
@@ -139,6 +160,7 @@ def _open_object(*columns: str) -> Column:
 
 def _pieces(workflows: DataFrame, steps: DataFrame, roots: DataFrame) -> DataFrame:
     """The text of each node's opening, each step and each node's closing, with its ``place`` in the document."""
+    workflows, steps = _within_reach(workflows, steps, roots)
     mentions = _first_mentions(workflows, steps)
     nodes = _expand(workflows, mentions, roots).drop("status")
     first_steps = steps.groupBy("workflow_id").agg(F.min("function_id").alias("first_step"))

@@ -20,6 +20,8 @@ _SALTS_PER_TASK = 2
 _COMPRESSION = 8
 _BYTES_PER_HASH = 16
 
+# What has been learned about a DataFrame is kept while it lives, since each answer costs a job.
+_counted: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 _sampled: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], dict[int, float]]] = WeakKeyDictionary()
 
 
@@ -85,7 +87,11 @@ def narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFram
     """
     _require_same_types(rows, table, keys)
     limit = _broadcast_limit(table)
-    if limit <= 0 or _estimated_bytes(table) <= limit or rows.count() * _BYTES_PER_HASH > limit:
+    if limit <= 0 or _estimated_bytes(table) <= limit:
+        return table
+    if rows not in _counted:
+        _counted[rows] = rows.count()
+    if _counted[rows] * _BYTES_PER_HASH > limit:
         return table
     hashes = rows.select(F.xxhash64(*keys).alias("_wanted")).distinct()
     return table.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")

@@ -27,8 +27,8 @@ def tree_documents(spark: SparkSession, source: str, target: str | None = None)
     space = Workspace(spark, source, target)
     max_depth = F.coalesce("max_depth", F.lit(trees.DEFAULT_MAX_DEPTH)).alias("max_depth")
     roots = listing.calls_of(space.source.calls, "get_tree", "workflow_id", max_depth)
-    parts = materialize(trees.document_parts(space.source.workflows, space.source.steps, roots))
-    documents = trees.whole_documents(parts)
+    parts = trees.document_parts(space.source.workflows, space.source.steps, roots)
+    documents = materialize(trees.whole_documents(parts))
     documents.select("document").write.text(space.new_path("tree_documents"))
     return documents
 
