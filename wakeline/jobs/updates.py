@@ -90,9 +90,16 @@ def recover(space: Workspace, run_id: str, default_cap: int = progress.DEFAULT_R
 
 
 def publish_events(space: Workspace, writes: DataFrame) -> DataFrame:
-    """Add writes to the event log, update the current value of the events they touch, return all values."""
-    log, current = space.history_table("event_log"), space.table("current_events", events.EVENT)
-    log.insert_missing(writes.distinct())
-    touched = lookup(log.read(), writes.select("workflow_id").distinct(), "workflow_id", "seq", "left_semi")
-    current.upsert_changed(events.current_values(touched, F.count("*").alias("writes")))
+    """Update the current value of the events that the writes touch, and return all values.
+
+    Only winning values are stored. A write's ``seq`` is remembered without its value, so that it counts once.
+    """
+    seen, current = space.table("published_writes", ["seq"]), space.table("current_events", events.EVENT)
+    writes, event = events.named(writes), list(events.EVENT)
+    seen.insert_missing(writes.select("seq", *event).distinct())
+    if current.exists():
+        stored = current.read().join(writes.select(*event).distinct(), event)
+        writes = writes.unionByName(stored, allowMissingColumns=True)
+    counts = seen.read().groupBy(*event).agg(F.count("*").alias("writes"))
+    current.upsert_changed(events.last_writes(writes).join(counts, event))
     return current.read()

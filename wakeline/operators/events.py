@@ -23,15 +23,14 @@ def _write() -> Column:
     return F.struct("ts", "seq", "value")
 
 
-def current_values(events: DataFrame, *extras: Column) -> DataFrame:
-    """The last write per workflow and event name, with any further aggregates. Works on a stream too."""
-    latest = named(events).groupBy(*EVENT).agg(F.max(_write()).alias("write"), *extras)
-    return latest.select(*EVENT, "write.value", "write.ts", "write.seq", *latest.drop(*EVENT, "write").columns)
+def last_writes(writes: DataFrame) -> DataFrame:
+    """The last of the named writes per workflow and event name."""
+    return writes.groupBy(*EVENT).agg(F.max(_write()).alias("last")).select(*EVENT, "last.value", "last.ts", "last.seq")
 
 
-def latest_events(events: DataFrame) -> DataFrame:
-    """:func:`current_values` with the number of distinct ``writes``."""
-    return current_values(events.distinct(), F.count("*").alias("writes"))
+def current_values(events: DataFrame) -> DataFrame:
+    """The last write per workflow and event name. Works on a stream too."""
+    return last_writes(named(events))
 
 
 def lookup_current(calls: DataFrame, values: DataFrame) -> DataFrame:

@@ -11,12 +11,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.status import ENQUEUED, PENDING, has_status, is_terminal
+from wakeline.functions.text import is_true
 from wakeline.functions.times import HOUR_MS, ceil_div, epoch_ms
 from wakeline.plans.joins import lookup
 from wakeline.plans.quantiles import exact_percentiles
 from wakeline.plans.running import ranked, running
 from wakeline.plans.scratch import materialize
 
+_LARGEST_EARLY_CUT = 256
+
 
 def _in_queues(workflows: DataFrame, queues: DataFrame) -> DataFrame:
     """The workflows of these queues, with their queue's settings."""
@@ -51,8 +54,14 @@ def claim_order(workflows: DataFrame, queues: DataFrame) -> DataFrame:
         "created_at",
         "concurrency",
     )
+    lane, order = ["queue_name", "lane_key"], ["effective_priority", "created_at", "workflow_id"]
+    has_small_cap = is_true(F.col("concurrency") <= _LARGEST_EARLY_CUT)
+    # Under a constant limit, Spark cuts each lane to its first rows before the shuffle.
+    place = F.row_number().over(Window.partitionBy(*lane).orderBy(*order))
+    heads = waiting.where(has_small_cap).withColumn("claim_rank", place)
     return (
-        ranked(waiting, ["queue_name", "lane_key"], ["effective_priority", "created_at", "workflow_id"], "claim_rank")
+        ranked(waiting.where(~has_small_cap), lane, order, "claim_rank")
+        .unionByName(materialize(heads.where(F.col("claim_rank") <= _LARGEST_EARLY_CUT)))
         .where(F.isnull("concurrency") | (F.col("claim_rank") <= F.col("concurrency")))
         .drop("created_at", "concurrency")
     )
