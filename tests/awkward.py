@@ -7,6 +7,7 @@ about a third of every table, and many payloads and crons are deliberately corru
 from __future__ import annotations
 
 import random
+from base64 import b64encode
 from datetime import datetime, timedelta
 
 from tests.rows import at, call, change, definition, event, request, step, text, workflow
@@ -409,7 +410,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         for key, urgency in enumerate(urgencies * 4)
     ]
     workflows = _workflows(dice, ids)
-    return {
+    tables = {
         "workflow_status": workflows,
         "operation_outputs": _steps(dice, ids, workflows),
         "status_feed": dice.with_repeats(_feed(dice, any_id)),
@@ -422,3 +423,40 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         **_declarations(dice),
         **_settings(),
     }
+    return tables | _derived(dice, tables)
+
+
+def _derived(dice: _Dice, tables: dict[str, list[dict]]) -> dict[str, list[dict]]:
+    """A replay that differs here and there, deployed declarations of the recorded steps, and order lines."""
+
+    def replayed(row: dict) -> dict:
+        if dice.random() < 0.3:
+            encoded = {part: row[part] and b64encode(row[part].encode()).decode() for part in ("output", "error")}
+            row = row | encoded | {"serialization": dice.pick("text_base64", "text_base64", "Text_base64")}
+        damage = {"output": dice.pick("", None, "/w==", "MQ", "MQ==\n", "M===")}
+        changes = (damage, {"function_name": "other", "error": None}, {"child_workflow_id": row["workflow_id"]})
+        return row | dice.pick(*changes, {"function_id": row["function_id"] + 20_000}, *[{}] * 12)
+
+    def deployed(call_id: int) -> dict:
+        name = {"opt": "name", "kind": dice.pick("string", "string", "keyword"), "literal": dice.pick("load", "save")}
+        limit = {"opt": "max-attempts", "kind": "integer", "literal": dice.pick("1", "2", "3", "-1", "+2", "9" * 30)}
+        return {
+            "call_id": call_id,
+            "workflow_key": dice.choice([*KEYS, None]),
+            "spec_kind": dice.pick("map", "map", "map", "string", "string", "built", "computed"),
+            "name": dice.pick("load", "Save", " "),
+            "options": dice.pick([name], [name, limit], [{**limit, "kind": "float"}, limit, name]),
+            "body_size": 1,
+            "app_version": dice.choice(VERSIONS),
+        }
+
+    shipped = (datetime(1999, 1, 31, 23, 59), datetime(1998, 5, 1), None)
+    lines = [
+        {"l_orderkey": dice.randrange(-3, 40), "l_suppkey": dice.pick(1, 2, 3, None), "l_shipdate": dice.pick(*shipped)}
+        for _ in range(60)
+    ]
+    return {
+        "replay_outputs": list(map(replayed, tables["operation_outputs"])),
+        "deployed_step_specs": list(map(deployed, range(300))),
+        "lineitem": dice.with_repeats(lines),
+    }

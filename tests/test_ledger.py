@@ -15,8 +15,8 @@ from tests.compare import assert_same_rows
 from tests.rows import at, definition, frame, request, step, text, tuples, workflow
 from wakeline.functions.text import UUID
 from wakeline.jobs import sync
-from wakeline.jobs.fan_out import square_items
 from wakeline.jobs.ledger import Retry, Step, column_work, python_work, run_step
+from wakeline.jobs.squares import square_items
 from wakeline.queries import execution, trees, upkeep
 from wakeline.sources.history import History, Workspace
 

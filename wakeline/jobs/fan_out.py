@@ -1,78 +1,87 @@
-"""Scatter and gather: one child workflow per item, totalled per parent."""
+"""Scatter and gather: one durable child workflow per item, gathered per parent.
+
+The caller supplies the items, the work, how a result is read and how results are totalled. Children are
+rows and totals are aggregates, so a parent may have any number of items.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions import payload
 from wakeline.functions.status import ERROR, SUCCESS, has_status
 from wakeline.functions.steps import AWAIT
-from wakeline.functions.text import class_name
-from wakeline.jobs.ledger import Step, Work, run_step, step_rows
-from wakeline.jobs.runs import finish, open_requests, own_step, with_children
-from wakeline.plans.joins import shuffle_partitions
+from wakeline.jobs.ledger import Step, run_step, step_rows
+from wakeline.jobs.runs import finish, own_step, with_children
+from wakeline.operators.oversized import with_parsed
+from wakeline.plans.joins import lookup
+from wakeline.plans.running import ranked
 from wakeline.plans.scratch import materialize
 from wakeline.sources.history import Workspace
 from wakeline.sources.schemas import STEPS, WORKFLOWS
 
-_CHILD_NAME = "square-item"
-_DEFAULT_ITEMS = 5
-_ITEMS_PER_BLOCK = 4_096
+Gather = Callable[[DataFrame], DataFrame]
+"""Takes ``parent_id``, ``item`` and ``value`` of the successful children; returns totals per ``parent_id``."""
 
 
-def square_items(items: DataFrame) -> DataFrame:
-    """The default work of :func:`run_fan_out`: square each ``item``."""
-    result = payload.write_object({"~:item": F.col("item"), "~:squared": F.try_multiply("item", "item")})
-    return items.select("workflow_id", result.alias("output"))
+def aggregates(**totals: Column) -> Gather:
+    """Gather with these aggregates over ``value``."""
+    return lambda results: results.groupBy("parent_id").agg(*(total.alias(name) for name, total in totals.items()))
 
 
-def _scatter(parents: DataFrame) -> DataFrame:
-    """One row per child. Items are made in blocks that go to all tasks, however few the parents are."""
-    block_end = F.least(F.col("block") + _ITEMS_PER_BLOCK - 1, "n_items")
-    return (
-        parents.where(F.col("n_items") > 0)
-        .withColumn("block", F.explode(F.sequence(F.lit(1), "n_items", F.lit(_ITEMS_PER_BLOCK))))
-        .repartition(shuffle_partitions(parents), "parent_id", "block")
-        .withColumn("item", F.explode(F.sequence("block", block_end)))
-        .withColumn("workflow_id", F.concat("parent_id", F.lit("|item-"), F.col("item").cast("string")))
-    )
+@dataclass(frozen=True)
+class FanOut:
+    """A kind of fan-out.
 
+    Each child runs ``step``. ``read`` turns its output into its ``value``; a child without one has failed.
+    ``without_results`` has the totals of a parent with no successful child, where those are not null.
+    """
+
+    parent_key: str
+    child_key: str
+    step: Step
+    read: payload.Reader
+    gather: Gather
+    without_results: Mapping[str, int | float | str] = field(default_factory=dict)
 
-def _gather(parents: DataFrame, children: DataFrame) -> DataFrame:
-    """Per parent, its children's values in item order and their total, put together block by block."""
-    blocks = children.groupBy("parent_id", "block").agg(
-        F.sort_array(F.collect_list(F.struct("item", "value")))["value"].alias("values"),
-        F.count_if("replayed").alias("replayed"),
-        F.bool_or(F.isnull("value")).alias("failed"),
-        F.sum(F.col("value").cast("decimal(20, 0)")).alias("total"),
-    )
-    totals = blocks.groupBy("parent_id").agg(
-        F.flatten(F.sort_array(F.collect_list(F.struct("block", "values")))["values"]).alias("values"),
-        F.sum("replayed").alias("replayed"),
-        F.bool_or("failed").alias("failed"),
-        F.sum("total").alias("total"),
-    )
-    return parents.join(totals, "parent_id", "left").select(
-        F.col("parent_id").alias("workflow_id"),
-        *parents.drop("parent_id").columns,
-        F.coalesce("replayed", F.lit(0)).alias("replayed_items"),
-        F.coalesce("values", F.array()).alias("squares"),
-        F.when(F.col("failed"), ERROR).otherwise(SUCCESS).alias("status"),
-        F.when(F.col("failed"), None).otherwise(F.coalesce("total", F.lit(0))).try_cast("long").alias("sum_of_squares"),
-    )
 
+def numbered(items: DataFrame, *order: str) -> DataFrame:
+    """Add ``item``, which counts from 1 along an order without ties within each ``parent_id``, and ``n_items``."""
+    counts = items.groupBy("parent_id").agg(F.count("*").alias("n_items"))
+    return lookup(ranked(items, ["parent_id"], order, "item"), counts, "parent_id", "item", sample_from=items)
+
+
+def scatter_gather(
+    space: Workspace, parents: DataFrame, items: DataFrame, fan_out: FanOut, now: datetime
+) -> tuple[DataFrame, DataFrame]:
+    """Run the children that the ledger lacks, gather all from the ledger, and record steps and statuses.
+
+    ``parents`` has ``workflow_id``, ``input`` and ``requested_at``. ``items`` has the child's ``workflow_id``
+    and ``input``, ``parent_id``, ``item`` and ``n_items`` (see :func:`numbered`), and what the work needs.
+
+    Returns the parents with ``status``, ``children``, ``failed_children``, ``replayed_children``,
+    ``first_failed_id`` and their totals; and the children with ``status`` and ``value``.
+    """
+    ledger, statuses = space.copy_of(STEPS, or_empty=True), space.copy_of(WORKFLOWS, or_empty=True)
+    children = materialize(_child_outcomes(run_step(items, ledger, fan_out.step, now), fan_out))
+    parents = materialize(_parent_outcomes(parents, children, fan_out))
+    ledger.insert_missing(step_rows(_parent_steps(parents, children, fan_out), now))
+    finish(statuses, with_children(parents, children), now)
+    return parents, children
 
-def _child_outcomes(children: DataFrame) -> DataFrame:
-    """Each child as a finished run, with its ``value``. A child without one has failed."""
+
+def _child_outcomes(children: DataFrame, fan_out: FanOut) -> DataFrame:
     has_value = F.isnotnull("value")
-    return children.withColumn("value", payload.as_integer(payload.output_field("~:squared"))).withColumns(
+    valued = with_parsed(children, "output", "value").withColumn("value", fan_out.read(F.col("value")))
+    return valued.withColumns(
         {
             "parent_workflow_id": F.col("parent_id"),
-            "workflow_key": F.concat_ws("/", class_name("workflow_key"), F.lit(_CHILD_NAME)),
-            "input": payload.write_object({"~:item": F.col("item")}),
+            "workflow_key": F.lit(fan_out.child_key),
             "status": F.when(has_value, SUCCESS).otherwise(ERROR),
             "output": F.when(has_value, F.col("output")),
             "error": F.when(~has_value, F.coalesce(payload.if_readable("error"), payload.write_error("no result"))),
@@ -80,44 +89,35 @@ def _child_outcomes(children: DataFrame) -> DataFrame:
     )
 
 
-def _parent_outcomes(results: DataFrame) -> DataFrame:
-    summary = payload.write_object({"~:n": F.col("n_items"), "~:total": F.col("sum_of_squares")})
-    return results.withColumns(
-        {
-            "output": F.when(has_status(SUCCESS), summary),
-            "error": F.when(has_status(ERROR), payload.write_error("an item has no result")),
-        }
+def _parent_outcomes(parents: DataFrame, children: DataFrame, fan_out: FanOut) -> DataFrame:
+    failed = has_status(ERROR)
+    counts = {"children": F.lit(True), "failed_children": failed, "replayed_children": F.col("replayed")}
+    counted = children.groupBy("parent_id").agg(
+        *(F.count_if(test).alias(name) for name, test in counts.items()),
+        F.min_by("workflow_id", F.when(failed, F.col("item"))).alias("first_failed_id"),
     )
-
-
-def _parent_steps(parents: DataFrame, children: DataFrame) -> DataFrame:
-    """What each parent did: list its items, start all children, await them in order, and total up."""
-    n, item, child = F.col("n_items"), F.col("item"), F.col("workflow_id")
+    totals = fan_out.gather(children.where(~failed).select("parent_id", "item", "value"))
+    gathered = counted.join(totals, "parent_id", "left").withColumnRenamed("parent_id", "workflow_id")
+
+    empty = F.col("children") == F.col("failed_children")
+    defaults = {name: F.when(empty, value).otherwise(F.col(name)) for name, value in fan_out.without_results.items()}
+    summary = {"~:n": F.col("children"), **{f"~:{name}": F.col(name) for name in totals.drop("parent_id").columns}}
+    succeeded = F.col("failed_children") == 0
+    outcome = {
+        "workflow_key": F.lit(fan_out.parent_key),
+        "status": F.when(succeeded, SUCCESS).otherwise(ERROR),
+        "output": F.when(succeeded, payload.write_object(summary)),
+        "error": F.when(~succeeded, payload.write_error("an item has no result")),
+    }
+    parents = parents.join(gathered, "workflow_id", "left").fillna(0, list(counts))
+    return parents.withColumns(defaults).withColumns(outcome)
+
+
+def _parent_steps(parents: DataFrame, children: DataFrame, fan_out: FanOut) -> DataFrame:
+    """What each parent did: count its items, start all children, await them in order, and total up."""
+    item, child, name = F.col("item"), F.col("workflow_id"), fan_out.child_key.split("/", 1)[-1]
     outcome = {"output": F.col("output"), "error": F.col("error")}
-    items = F.to_json(F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(F.array()))
-    per_parent = F.array(own_step(0, "list-items", output=items), own_step(2 * n + 1, "total-up", **outcome))
-    per_child = F.array(own_step(item, _CHILD_NAME, child), own_step(n + item, AWAIT, child, **outcome))
+    listed = own_step(0, "list-items", output=payload.write_object({"~:n": F.col("children")}))
+    per_parent = F.array(listed, own_step(2 * F.col("children") + 1, "total-up", **outcome))
+    per_child = F.array(own_step(item, name, child), own_step(F.col("n_items") + item, AWAIT, child, **outcome))
     return parents.select("workflow_id", F.inline(per_parent)).union(children.select("parent_id", F.inline(per_child)))
-
-
-def run_fan_out(space: Workspace, workflow_key: str, now: datetime, work: Work = square_items) -> DataFrame:
-    """Run one child for each of a parent's ``n`` items and total their results; one row per parent.
-
-    ``work`` gets the children that are not recorded, with their ``item``, and puts the integer
-    ``~:squared`` in each output. After a stop, a second run executes only what is still missing.
-    """
-    given = payload.field(payload.parse("input"), "~:n")
-    count = F.when(given.isNull(), _DEFAULT_ITEMS).otherwise(payload.as_integer(given))
-    requests = (
-        open_requests(space, workflow_key, count.isNotNull())
-        .withColumn("n_items", F.greatest(count, F.lit(0)))
-        .withColumnRenamed("workflow_id", "parent_id")
-    )
-    ledger, statuses = space.copy_of(STEPS), space.copy_of(WORKFLOWS)
-    executed = run_step(_scatter(requests.drop("input")), ledger, Step(0, "square", work), now)
-    children = materialize(_child_outcomes(executed))
-    parents = _parent_outcomes(materialize(_gather(requests, children)))
-
-    ledger.insert_missing(step_rows(_parent_steps(parents, children), now))
-    finish(statuses, with_children(parents, children), now)
-    return parents.select("workflow_id", "n_items", "replayed_items", "squares", "status", "sum_of_squares")

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.jobs import fan_out, registry, stamps, sync, ticks, updates
+from wakeline.jobs import accounts, registry, squares, stamps, sync, ticks, updates
 from wakeline.jobs.ledger import Work
 from wakeline.operators import progress, schedules
 from wakeline.queries.period import HISTORY_START, SNAPSHOT
@@ -20,10 +20,19 @@ def run_fan_out(
     target: str | None = None,
     workflow_key: str = "calc/square-batch",
     now: datetime = SNAPSHOT,
-    work: Work = fan_out.square_items,
+    work: Work = squares.square_items,
 ) -> DataFrame:
     """Scatter and gather: run one child per item, reuse recorded results, and total them per parent."""
-    return fan_out.run_fan_out(Workspace(spark, source, target), workflow_key, now, work)
+    return squares.run_squares(Workspace(spark, source, target), workflow_key, now, work)
+
+
+def scatter_gather_records(
+    spark: SparkSession, source: str, target: str | None = None, now: datetime = SNAPSHOT
+) -> DataFrame:
+    """Review every customer's orders, one durable child per order, and gather lines and suppliers per customer."""
+    outcome = ("children", "failed_children", "first_failed_id", "status")
+    parents = accounts.review_accounts(Workspace(spark, source, target), now)
+    return parents.select("workflow_id", *outcome, "line_count", "suppliers", "last_shipped")
 
 
 def run_stamp_workflow(

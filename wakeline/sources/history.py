@@ -45,6 +45,10 @@ class History:
         self.spark = spark
         self.location = str(location).rstrip("/")
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds this table."""
+        return any(files.exists(self.spark, f"{self.location}/{name}{suffix}") for suffix in (".parquet", ""))
+
     def read(self, name: str) -> DataFrame:
         """One table."""
         schema = schema_of(name)
@@ -99,9 +103,12 @@ class Workspace:
         table = self.history_table(name)
         return table.read() if table.exists() else self.source.read(name)
 
-    def copy_of(self, name: str) -> Table:
-        """The job's working copy of a history table. Only the first run on a target makes the copy."""
+    def copy_of(self, name: str, or_empty: bool = False) -> Table:
+        """The job's working copy of a history table. Only the first run on a target makes the copy.
+
+        With ``or_empty``, a source that lacks the table is no error.
+        """
         table = self.history_table(name)
-        if not table.exists():
+        if not table.exists() and (not or_empty or self.source.has(name)):
             table.replace(self.source.read(name), "copy")
         return table
