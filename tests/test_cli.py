@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.rows import at, tuples, workflow
+from tests.rows import at, request, tuples, workflow
 from wakeline.cli import main
 from wakeline.queries.catalog import catalog
 
@@ -24,15 +24,23 @@ def test_options_reach_the_query(spark, history, target):
     assert tuples(spark.read.parquet(target), "workflow_id", "reason") == [("quiet", "stuck")]
 
 
+def test_pairs_reach_the_query_as_a_mapping(spark, history, target):
+    source = history(app_versions=[{"version_id": "v1"}], dispatch_requests=[request(60, "w", app_version=":latest")])
+    main(["pin_latest_version", "--source", source, "--pins", "v1=2025-03-01T00:01", "--output", target])
+    assert tuples(spark.read.parquet(target)) == [(60, None, "v1", True)]
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [
         (["archive_history"], "--source"),
+        (["purge_finished_trees", "--source", "anywhere"], "--before"),
+        (["pin_latest_version", "--source", "anywhere", "--pins", "v1"], "expected ID=TIME"),
         (["archive_history", "--source", "no-such-folder"], "no table 'workflow_status'"),
         (["archive_history", "--source", "anywhere", "--output", "."], "exists already"),
     ],
 )
-def test_a_wrong_location_is_reported_plainly(spark, capsys, arguments, complaint):
+def test_a_wrong_call_is_reported_plainly(spark, capsys, arguments, complaint):
     with pytest.raises(SystemExit) as stopped:
         main(arguments)
     assert stopped.value.code and complaint in capsys.readouterr().err

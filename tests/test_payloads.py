@@ -6,10 +6,18 @@ import base64
 
 from pyspark.sql import functions as F
 
+from tests.compare import assert_same_rows
 from tests.rows import step, table, text, tuples, workflow
 from wakeline.functions import payload
 from wakeline.operators import compare, errors, payloads
-from wakeline.queries.payloads import decode_custom_format, decode_payloads, typed_payload_fields
+from wakeline.queries.payloads import (
+    convert_history_format,
+    decode_custom_format,
+    decode_payloads,
+    error_chains,
+    typed_payload_fields,
+)
+from wakeline.sources.history import History
 
 
 def test_corrupt_payloads_are_kept_apart_from_nulls(spark, history, target, written):
@@ -69,6 +77,36 @@ def test_each_row_is_read_by_the_reader_of_its_format(spark, history):
     ]
 
 
+def test_a_converted_history_can_be_read_by_the_other_reports(spark, history, tmp_path, target, written):
+    error = base64.b64encode(text({"~:ex/message": "outer", "~:ex/cause": {"~:ex/message": "é"}}).encode()).decode()
+    own = {"serialization": "text_base64"}
+    source = history(
+        workflow_status=[
+            workflow("converted", input="", error=error, **own),
+            workflow("damaged", output="/w==", error=error, **own),
+            workflow("foreign", output="MQ==", serialization="Text_base64"),
+            workflow("standard", output="MQ=="),
+        ],
+        replay_outputs=[step("s", 0, output="eyI=", **own), step("s", 1, output="MQ", **own)],
+    )
+    assert tuples(convert_history_format(spark, source, target)) == [
+        ("converted", None, "converted", payload.FORMAT, "", None, "outer"),
+        ("damaged", None, "damaged", "text_base64", None, "/w==", error),
+        ("foreign", None, "no_reader", "Text_base64", None, "MQ==", None),
+        ("s", 0, "converted", payload.FORMAT, None, '{"', None),
+        ("s", 1, "damaged", "text_base64", None, "MQ", None),
+        ("standard", None, "standard", None, None, "MQ==", None),
+    ]
+    assert tuples(error_chains(spark, target).where("workflow_id = 'converted'"), "message") == [("outer",), ("é",)]
+    assert tuples(written("quarantine/unconverted_workflow_status")) == [
+        ("damaged", "damaged", "text_base64"),
+        ("foreign", "no_reader", "Text_base64"),
+    ]
+    convert_history_format(spark, target, str(tmp_path / "again"), steps_table="operation_outputs")
+    for name in ("workflow_status", "operation_outputs"):
+        assert_same_rows(History(spark, str(tmp_path / "again")).read(name), History(spark, target).read(name))
+
+
 def test_tags_and_boxes_are_found_however_the_json_is_spelled(spark):
     hidden_tilde, hidden_j = ("\\u%04x" % ord(letter) for letter in "~j")
     outputs = [f'[ "{hidden_tilde}:a" ]', '{ "~#set" : [ "~:a" ] , "~:name" : 1 }', f'{{"~#{hidden_j}ava-object":1}}']
@@ -98,6 +136,6 @@ def test_two_ledgers_differ_only_in_what_scrubbing_leaves(spark):
         rows = [step("w", 0, output=stamp), step("w", 1, "SYS.sleep", output=digit), step("w", 2, output=total)]
         return table(spark, "operation_outputs", rows)
 
-    assert compare.diff_histories(ledger("1", "55"), ledger("2", "55")).isEmpty()
-    changed = compare.diff_histories(ledger("1", "55"), ledger("2", None))
-    assert tuples(changed, "side", "function_id", "output") == [("baseline", 2, "55"), ("rerun", 2, None)]
+    assert compare.diff_histories(ledger("1", "55"), ledger("2", "55"), {}).isEmpty()
+    changed = compare.diff_histories(ledger("1", "55"), ledger("2", None), {})
+    assert tuples(changed) == [("w", 2, "changed", ["output"], "work", "work", "55", None, True)]

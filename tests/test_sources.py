@@ -12,10 +12,15 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.rows import at, frame, step, table, tuples, workflow
+from wakeline.functions.times import epoch_ms
 from wakeline.jobs import imports
+from wakeline.queries.trees import child_links
 from wakeline.sources import database, exports
+from wakeline.sources.layout import Layout
 from wakeline.sources.table import Table
 
+NATIVE = Layout({"workflow_id": "workflow_uuid", "workflow_name": "name", "input": "inputs"}, "ENGINE.")
+
 
 @pytest.fixture
 def pairs(spark):
@@ -136,6 +141,57 @@ def test_a_database_is_copied_over_several_connections(spark, target):
         assert len(imported.read(name).inputFiles()) == 4
 
 
+@pytest.fixture
+def native_tables(spark):
+    names = [("order", "c"), ("ENGINE.getResult", "c"), ("engine.sleep", None), ("myENGINE.x", None)]
+    return {
+        "workflow_status": frame(
+            spark,
+            "WORKFLOW_UUID STRING, NAME STRING, INPUTS STRING, CREATED_AT BIGINT, OWNER STRING",
+            [("p", "job", "[1]", epoch_ms(at(1.5)), "ignored")],
+        ),
+        "operation_outputs": frame(
+            spark,
+            "WORKFLOW_UUID STRING, FUNCTION_ID INT, FUNCTION_NAME STRING, CHILD_WORKFLOW_ID STRING",
+            [("p", ordinal, *named) for ordinal, named in enumerate(names)],
+        ),
+    }
+
+
+def test_a_database_in_its_own_layout_is_imported(spark, target, native_tables):
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    url = f"jdbc:derby:memory:test{uuid.uuid4().hex}"
+    for name, rows in native_tables.items():
+        rows.write.jdbc(f"{url};create=true", f"workflows.{name}")
+    with pytest.raises(ValueError, match="no column started_at_epoch_ms to be split by"):
+        imports.import_database(spark, database.Database(url, layout=NATIVE), target)
+    assert not Path(target).exists()
+
+    source = database.Database(url, connections=3, layout=NATIVE, split_by={"operation_outputs": "function_id"})
+    imported = imports.import_database(spark, source, target)
+    expected = {"workflow_id": "p", "workflow_name": "job", "input": "[1]", "created_at": at(1.5)}
+    assert_same_rows(imported.workflows, table(spark, "workflow_status", [expected]))
+    names = [name for _, name in tuples(imported.steps, "function_id", "function_name")]
+    assert names == ["order", "SYS.getResult", "engine.sleep", "myENGINE.x"] and len(imported.steps.inputFiles()) == 3
+    assert tuples(child_links(spark, target), "workflow_id", "start_function_id", "await_function_id") == [("p", 0, 1)]
+
+
+@pytest.mark.parametrize(
+    ("columns", "complaint"),
+    [
+        ({}, "workflow_status lacks the columns workflow_id"),
+        ({**NATIVE.columns, "function_name": "step"}, "operation_outputs lacks the columns step"),
+        ({"workflow_uuid": "workflow_id"}, "no columns workflow_uuid"),
+    ],
+)
+def test_a_wrong_mapping_fails_before_anything_is_written(spark, tmp_path, target, native_tables, columns, complaint):
+    for name, rows in native_tables.items():
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    with pytest.raises(ValueError, match=complaint):
+        imports.adopt_history(spark, str(tmp_path), target, Layout(columns))
+    assert not Path(target).exists()
+
+
 def test_database_settings_are_checked_and_the_password_is_not_shown():
     # The credentials are made up for the test.
     source = database.Database("jdbc:example://host/db", "reader", "made-up-password")

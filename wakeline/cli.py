@@ -4,17 +4,32 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wakeline.functions.steps import SYSTEM_PREFIX
 from wakeline.jobs import imports
+from wakeline.operators.links import step_census
 from wakeline.queries.catalog import catalog
 from wakeline.session import build_session
 from wakeline.sources import files
 from wakeline.sources.database import Database
+from wakeline.sources.layout import Layout
+
+
+class _Pairs(argparse.Action):
+    """Collects ``NAME=VALUE`` arguments in a dict. ``const`` reads the values."""
+
+    def __call__(self, parser, namespace, values, option_string=None) -> None:
+        try:
+            pairs = [pair.split("=", 1) for pair in values]
+            setattr(namespace, self.dest, {name: self.const(value) for name, value in pairs})
+        except ValueError as error:
+            raise argparse.ArgumentError(self, f"expected {self.metavar}") from error
+
 
 # How an option is read, by the annotation of its parameter. Other parameters need Python.
 _OPTION_KINDS = {
@@ -25,6 +40,8 @@ _OPTION_KINDS = {
     "datetime": {"type": datetime.fromisoformat, "metavar": "ISO_TIME"},
     "timedelta": {"type": lambda text: timedelta(seconds=float(text)), "metavar": "SECONDS"},
     "Sequence[str]": {"nargs": "*"},
+    "Mapping[str, str] | None": {"action": _Pairs, "nargs": "+", "const": str, "metavar": "NAME=COLUMN"},
+    "Mapping[str, datetime]": {"action": _Pairs, "nargs": "+", "const": datetime.fromisoformat, "metavar": "ID=TIME"},
 }
 _HELP = {"source": "the folder that holds the history", "target": "the folder for the tables that the job writes"}
 
@@ -42,18 +59,39 @@ def import_database(
     password_file: str | None = None,
     schema: str = Database.schema,
     connections: int = Database.connections,
+    columns: Mapping[str, str] | None = None,
+    step_prefix: str = SYSTEM_PREFIX,
+    split_by: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Copy both history tables in parallel from the application's database."""
+    """Copy both history tables in parallel from the application's database.
+
+    ``columns`` gives the application's name for each of our columns that it calls otherwise, and
+    ``split_by`` an indexed column per table.
+    """
     password = Path(password_file).read_text().rstrip("\n") if password_file else None
-    database = Database(url, user, password, schema, connections)
+    layout = Layout(columns or {}, step_prefix)
+    database = Database(url, user, password, schema, connections, layout=layout, split_by=split_by or {})
     return imports.import_report(imports.import_database(spark, database, target))
 
 
+def adopt_history(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    columns: Mapping[str, str] | None = None,
+    step_prefix: str = SYSTEM_PREFIX,
+) -> DataFrame:
+    """Take over Parquet tables that have an application's own column names and engine-step prefix."""
+    history = imports.adopt_history(spark, source, target, Layout(columns or {}, step_prefix))
+    return step_census(history.workflows, history.steps)
+
+
 def _add_options(parser: argparse.ArgumentParser, query: Callable[..., DataFrame]) -> None:
     for name, parameter in inspect.signature(query).parameters.items():
         if parameter.annotation in _OPTION_KINDS:
             default = parameter.default
-            required = default is parameter.empty
+            # The functions' default dates are examples. A job on real data must be told its own.
+            required = default is parameter.empty or "datetime" in parameter.annotation
             shown = default.total_seconds() if isinstance(default, timedelta) else default
             parser.add_argument(
                 f"--{name.replace('_', '-')}",
@@ -69,8 +107,8 @@ def _add_options(parser: argparse.ArgumentParser, query: Callable[..., DataFrame
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wakeline", description="Reports and jobs over workflow histories.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, query in {**catalog(), "import_exports": import_exports, "import_database": import_database}.items():
-        description = inspect.getdoc(query)
+    for query in (*catalog().values(), import_exports, import_database, adopt_history):
+        name, description = query.__name__, inspect.getdoc(query)
         _add_options(commands.add_parser(name, help=description.splitlines()[0], description=description), query)
     return parser
 

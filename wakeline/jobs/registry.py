@@ -1,14 +1,20 @@
-"""Jobs that keep the registry and the schedule table in step with the submitted definitions."""
+"""Jobs that keep the small tables that dispatching relies on: the registry, the schedules and the versions."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.functions.times import epoch_us
 from wakeline.operators import definitions
 from wakeline.operators.schedules import installed_schedules
+from wakeline.operators.versions import pin_version
 from wakeline.plans.scratch import materialize
 from wakeline.sources.history import Workspace
+from wakeline.sources.schemas import VERSIONS
 
 
 def register_workflows(space: Workspace) -> DataFrame:
@@ -35,3 +41,24 @@ def active_schedules(space: Workspace) -> DataFrame:
     invalid = schedules.where(~F.col("cron_valid")).select("definition_id", "workflow_key", "cron")
     space.quarantine("schedules", ["definition_id"]).insert_missing(invalid.withColumn("reason", F.lit("invalid_cron")))
     return schedules.where("cron_valid")
+
+
+def store_pins(space: Workspace, pins: Mapping[str, datetime]) -> DataFrame:
+    """Make each version the latest from its time on, in the target's copy of the releases, and return that copy.
+
+    Dispatch jobs on the same target resolve ``:latest`` by it. A pin of an unknown version changes nothing
+    and goes to quarantine.
+    """
+    table = space.copy_of(VERSIONS)
+    pinned = table.read()
+    for version_id, moment in pins.items():
+        pinned = pin_version(pinned, version_id, moment)
+    asked = [(version_id, epoch_us(moment)) for version_id, moment in pins.items()]
+    refused = (
+        space.spark.createDataFrame(asked, "version_id STRING, pinned_at BIGINT")
+        .join(pinned, "version_id", "left_anti")
+        .withColumns({"pinned_at": F.timestamp_micros("pinned_at"), "reason": F.lit("unknown_version")})
+    )
+    space.quarantine("pins", ["version_id", "pinned_at"]).insert_missing(refused)
+    table.upsert_changed(pinned)
+    return table.read()

@@ -36,17 +36,18 @@ def _with_key_fault(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def archive_history(space: Workspace) -> DataFrame:
     """Store both history tables by the day their workflow was created; return what the folders hold.
 
-    A step shares the fate of its workflow. Refused rows are kept unchanged on the quarantine shelf,
-    with their ``disposition`` as the reason. Both shelves are one write, so no stop can part them.
+    A null or repeated key refuses a row; any other step shares the fate of its workflow. Refused rows are
+    kept unchanged on the quarantine shelf, with their ``disposition`` as the reason. Both shelves are one
+    write, so no stop can part them.
     """
-    fault = F.when(is_blank("workflow_id"), "blank_id").when(F.isnotnull("key_fault"), F.col("key_fault"))
+    fault = F.when(F.isnotnull("key_fault"), F.col("key_fault")).when(is_blank("workflow_id"), "blank_id")
     workflows = _with_key_fault(space.source.workflows, KEYS[WORKFLOWS]).withColumns(
         {
             "disposition": fault.when(is_unknown(), "unknown_status").otherwise(STORED),
             "created_date": utc_date(F.unix_millis("created_at")),
         }
     )
-    fates = workflows.where(F.isnull("key_fault")).select("workflow_id", "disposition", "created_date")
+    fates = workflows.groupBy("workflow_id", "disposition").agg(F.min("created_date").alias("created_date"))
     steps = lookup(_with_key_fault(space.source.steps, KEYS[STEPS]), fates, "workflow_id", "function_id").withColumn(
         "disposition", F.coalesce("key_fault", "disposition", F.lit("no_workflow"))
     )

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.functions.payload import FormatReader, decoded_text
 from wakeline.functions.status import SUCCESS, has_status
 from wakeline.functions.steps import SLEEP, is_named
 from wakeline.functions.text import INSTANT, UUID, fingerprint
@@ -44,9 +47,30 @@ def _differences(baseline: DataFrame, rerun: DataFrame, keys: list[str]) -> Data
     )
 
 
-def diff_histories(baseline: DataFrame, rerun: DataFrame) -> DataFrame:
-    """The scrubbed steps that only one of two ledgers has. No rows means that they did the same."""
-    return _differences(scrub_steps(baseline), scrub_steps(rerun), ["workflow_id", "function_id"])
+def diff_histories(old: DataFrame, new: DataFrame, readers: Mapping[str, FormatReader]) -> DataFrame:
+    """The steps at which two ledgers differ once decoded and scrubbed. No rows means that they did the same.
+
+    ``change_kind`` is ``missing``, ``extra`` or ``changed``; ``is_first`` marks where a workflow diverges.
+    """
+    keys, compared = ["workflow_id", "function_id"], ["function_name", "child_workflow_id", "output", "error"]
+
+    def reduced(steps: DataFrame, side: str) -> DataFrame:
+        plain = steps.withColumns({part: F.coalesce(decoded_text(part, readers), part) for part in ("output", "error")})
+        return scrub_steps(plain).toDF(*keys, *compared).select(*keys, F.struct(*compared).alias(side))
+
+    paired = reduced(old, "old").join(reduced(new, "new"), keys, "full")
+    differing = materialize(paired.where(~F.equal_null("old", "new")))
+    firsts = differing.groupBy("workflow_id").agg(F.min("function_id").alias("first"))
+    kind = F.when(F.isnull("new"), "missing").when(F.isnull("old"), "extra").otherwise("changed")
+    changed = (F.when((kind == "changed") & ~F.equal_null(f"old.{name}", f"new.{name}"), name) for name in compared)
+    return lookup(differing, firsts, "workflow_id", "function_id").select(
+        *keys,
+        kind.alias("change_kind"),
+        F.array_compact(F.array(*changed)).alias("changed_fields"),
+        *(F.col(f"{side}.function_name").alias(f"{side}_name") for side in ("old", "new")),
+        *(F.col(f"{side}.output").alias(f"{side}_output") for side in ("old", "new")),
+        (F.col("function_id") == F.col("first")).alias("is_first"),
+    )
 
 
 def diff_runs(workflows: DataFrame, steps: DataFrame) -> DataFrame:

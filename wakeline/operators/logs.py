@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.steps import is_timed, is_user_step
+from wakeline.operators.step_specs import attempt_limits
 from wakeline.plans.intervals import best_containing_span
 from wakeline.plans.joins import lookup
 from wakeline.plans.running import carry_forward
+from wakeline.plans.scratch import materialize
 
 # What an executor logs at every attempt of a user step.
 STEP_START = "Step start"
@@ -48,8 +50,8 @@ def tag_log_lines(logs: DataFrame, steps: DataFrame) -> DataFrame:
     )
 
 
-def step_retry_counts(logs: DataFrame, steps: DataFrame) -> DataFrame:
-    """Per step name, how many attempts its steps took. The ledger keeps only each step's last one.
+def _attempted_steps(logs: DataFrame, steps: DataFrame) -> DataFrame:
+    """Each step with logged attempts, their number as ``tries``, and whether it ``passed`` in the end.
 
     An attempt belongs to the user step of its workflow that completed next. Time is mirrored
     (``~t``) to turn "next" into the "last before" of a running maximum.
@@ -65,18 +67,50 @@ def step_retry_counts(logs: DataFrame, steps: DataFrame) -> DataFrame:
     completions = _steps_of_loggers(steps.where(is_timed() & is_user_step()), starts).select(
         "workflow_id", before, step.alias("step")
     )
-    retried = F.col("tries") > 1
     return (
         carry_forward(attempts, completions, ["workflow_id"], "before", "step")
         .where(F.isnotnull("step"))
         .groupBy("workflow_id", "step")
         .agg(F.sum("attempts").alias("tries"))
-        .groupBy("step.function_name")
+        .selectExpr("workflow_id", "~step.lowest AS function_id", "step.function_name", "step.passed", "tries")
+    )
+
+
+def step_retry_counts(logs: DataFrame, steps: DataFrame) -> DataFrame:
+    """Per step name, how many attempts its steps took. The ledger keeps only each step's last one."""
+    retried = F.col("tries") > 1
+    return (
+        _attempted_steps(logs, steps)
+        .groupBy("function_name")
         .agg(
             F.count("*").alias("logged_steps"),
             F.sum("tries").alias("attempts"),
             F.count_if(retried).alias("retried_steps"),
-            F.count_if(retried & F.col("step.passed")).alias("rescued_steps"),
+            F.count_if(retried & F.col("passed")).alias("rescued_steps"),
             F.max("tries").alias("most_attempts"),
         )
     )
+
+
+def retry_budget(logs: DataFrame, steps: DataFrame, workflows: DataFrame, specs: DataFrame) -> DataFrame:
+    """Each logged step's attempts against the most that the release which ran it declares.
+
+    The ``verdict`` is ``undeclared``, ``unknown_limit``, ``over``, ``exhausted`` if its last allowed attempt
+    failed, or ``within``.
+    """
+    key = F.concat_ws("/", "class_name", "workflow_name").alias("workflow_key")
+    attempted = materialize(_attempted_steps(logs, steps))
+    releases = workflows.select("workflow_id", key, "app_version")
+    released = materialize(lookup(attempted, releases, "workflow_id", "function_id"))
+    tries, allowed = F.col("tries"), F.col("max_attempts")
+    verdict = (
+        F.when(F.isnull("declarations"), "undeclared")
+        .when(allowed.isNull(), "unknown_limit")
+        .when(tries > allowed, "over")
+        .when((tries == allowed) & ~F.col("passed"), "exhausted")
+        .otherwise("within")
+    )
+    declared_as = ["workflow_key", "app_version", "function_name"]
+    return lookup(released, attempt_limits(specs), declared_as, ["workflow_id", "function_id"]).select(
+        "workflow_id", "function_id", "function_name", tries.alias("attempts"), allowed, verdict.alias("verdict")
+    )

@@ -43,7 +43,7 @@ def _number(entry: Column) -> Column:
     return F.when(is_float, entry["literal"]).otherwise(_whole_number(entry, "integer")).try_cast("double")
 
 
-def resolve_step_options(specs: DataFrame) -> DataFrame:
+def resolve_step_options(specs: DataFrame, *also_keep: Column | str) -> DataFrame:
     """Each declaration's name and retry settings.
 
     ``outcome`` is ``ok``, ``rejected`` without a usable name, or ``unknown`` if the name is only
@@ -63,8 +63,22 @@ def resolve_step_options(specs: DataFrame) -> DataFrame:
         "retry_interval_ms": _whole_number(_last_entry("retry-interval"), "duration").try_cast("long"),
         "backoff_rate": _number(_last_entry("backoff-rate")),
     }
-    return specs.withColumn("outcome", outcome).select(
-        "call_id", "outcome", *(F.when(F.col("outcome") == "ok", value).alias(name) for name, value in settings.items())
+    effective = (F.when(F.col("outcome") == "ok", value).alias(name) for name, value in settings.items())
+    return specs.withColumn("outcome", outcome).select("call_id", "outcome", *effective, *also_keep)
+
+
+def attempt_limits(specs: DataFrame) -> DataFrame:
+    """Per workflow, release and step name, its ``declarations`` and their greatest ``max_attempts``.
+
+    That is null if any of them has a limit that is not a plain number: digits with at most a minus.
+    """
+    is_plain = ~is_true(_last_entry("max-attempts")["literal"].startswith("+"))
+    resolved = resolve_step_options(specs, "workflow_key", "app_version", is_plain.alias("is_plain"))
+    all_known = F.bool_and(F.isnotnull("max_attempts") & F.col("is_plain"))
+    return (
+        resolved.where(F.col("outcome") == "ok")
+        .groupBy("workflow_key", "app_version", F.col("step_name").alias("function_name"))
+        .agg(F.count("*").alias("declarations"), F.when(all_known, F.max("max_attempts")).alias("max_attempts"))
     )
 
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.jobs import registry
 from wakeline.operators import definitions, schedules, step_specs, versions
-from wakeline.queries.period import HISTORY_START, OUTLOOK_END, OUTLOOK_START, SNAPSHOT
+from wakeline.queries.period import HISTORY_START, OUTLOOK_END, OUTLOOK_START, ROLLBACK_PINS, SNAPSHOT
 from wakeline.sources.history import History, Workspace
 
 
@@ -67,6 +68,14 @@ def version_drain_report(spark: SparkSession, source: str, now: datetime = SNAPS
     return versions.drain_report(history.versions, history.workflows, history.executors, now)
 
 
+def pin_latest_version(
+    spark: SparkSession, source: str, target: str | None = None, pins: Mapping[str, datetime] = ROLLBACK_PINS
+) -> DataFrame:
+    """Roll back by storing pins of the latest version, and show which requests go to another version for it."""
+    space = Workspace(spark, source, target)
+    return versions.rerouted_requests(space.source.requests, space.source.versions, registry.store_pins(space, pins))
+
+
 def version_regression(spark: SparkSession, source: str) -> DataFrame:
     """Each workflow's error rate and median run time from one release to the next."""
     history = History(spark, source)

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions import payload
+from wakeline.jobs.imports import convert_history
 from wakeline.operators import errors, payloads
 from wakeline.sources.history import History, Workspace
+from wakeline.sources.schemas import REPLAYED_STEPS
 
 TAG_READERS = {"time/local-date": payload.as_date, "time/instant": payload.as_instant, "set": payload.as_keywords}
 TEXT_READERS = {"text_base64": payload.from_base64}
@@ -66,6 +68,19 @@ def decode_custom_format(
     return payloads.decode_by_format(history.workflows, history.steps, readers)
 
 
+def convert_history_format(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    readers: Mapping[str, payload.FormatReader] = TEXT_READERS,
+    steps_table: str = REPLAYED_STEPS,
+) -> DataFrame:
+    """Rewrite a history from an application's own payload format into the standard one, for all reports to read."""
+    written = convert_history(Workspace(spark, source, target), readers, steps_table)
+    message = payload.error_message().alias("error_message")
+    return written.select("workflow_id", "function_id", "outcome", "serialization", "input", "output", message)
+
+
 def error_chains(spark: SparkSession, source: str) -> DataFrame:
     """Each workflow's stored error, unfolded into one row per link of its cause chain."""
     return errors.error_chains(History(spark, source).workflows, ["workflow_id"])

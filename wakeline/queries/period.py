@@ -1,4 +1,4 @@
-"""The period that the ready-made queries report on unless they are given another."""
+"""The example dates that the ready-made functions use unless given others. The command line always asks."""
 
 from datetime import datetime, timezone
 
@@ -8,3 +8,8 @@ LAST_WEEK_START = datetime(2025, 3, 22, tzinfo=timezone.utc)
 SNAPSHOT = datetime(2025, 3, 29, tzinfo=timezone.utc)
 OUTLOOK_START = datetime(2025, 3, 30, 12, tzinfo=timezone.utc)
 OUTLOOK_END = datetime(2025, 4, 1, 12, tzinfo=timezone.utc)
+ROLLBACK_PINS = {
+    "4.2.1": datetime(2025, 3, 26, tzinfo=timezone.utc),
+    "5.0.0": datetime(2025, 3, 27, tzinfo=timezone.utc),
+    "4.9.0": datetime(2025, 3, 28, tzinfo=timezone.utc),
+}

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wakeline.functions.payload import FormatReader
 from wakeline.operators import compare, logs, replay, spans, versions
+from wakeline.queries.payloads import TEXT_READERS
 from wakeline.queries.period import SNAPSHOT
 from wakeline.sources.history import History
+from wakeline.sources.schemas import REPLAYED_STEPS
 
 
 def step_overlaps(spark: SparkSession, source: str) -> DataFrame:
@@ -34,6 +38,12 @@ def step_retry_counts(spark: SparkSession, source: str) -> DataFrame:
     return logs.step_retry_counts(history.logs, history.steps)
 
 
+def retry_budget(spark: SparkSession, source: str) -> DataFrame:
+    """The attempts seen in the logs against the most that each step declares in the release that ran it."""
+    history = History(spark, source)
+    return logs.retry_budget(history.logs, history.steps, history.workflows, history.deployed_step_specs)
+
+
 def scrub_steps(spark: SparkSession, source: str) -> DataFrame:
     """Every step without its run-to-run noise, so that runs can be compared."""
     return compare.scrub_steps(History(spark, source).steps)
@@ -45,6 +55,18 @@ def diff_runs(spark: SparkSession, source: str) -> DataFrame:
     return compare.diff_runs(history.workflows, history.steps)
 
 
+def diff_histories(
+    spark: SparkSession, source: str, replay: str | None = None, readers: Mapping[str, FormatReader] = TEXT_READERS
+) -> DataFrame:
+    """Where two whole ledgers, such as production and a replay of it, did not take the same steps.
+
+    The second is that of the history ``replay``, or else the source's table ``replay_outputs``.
+    """
+    history = History(spark, source)
+    replayed = History(spark, replay).steps if replay else history.read(REPLAYED_STEPS)
+    return compare.diff_histories(history.steps, replayed, readers)
+
+
 def step_sequence_variants(spark: SparkSession, source: str) -> DataFrame:
     """The distinct step orders of each workflow and version, to spot branches and code changes."""
     history = History(spark, source)
