@@ -34,7 +34,8 @@ def _comparable(value):
     return value
 
 
-def _row_counts(table: pa.Table) -> Counter:
+def row_counts(table: pa.Table) -> Counter:
+    """How often each row occurs."""
     return Counter(zip(*(map(_comparable, column.to_pylist()) for column in table.columns)))
 
 
@@ -42,7 +43,7 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns and the same rows, each as often, in any order."""
     tables = [side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected)]
     assert tables[0].column_names == tables[1].column_names
-    found, wanted = map(_row_counts, tables)
+    found, wanted = map(row_counts, tables)
     extra, missing = (sorted(rows, key=repr) for rows in (found - wanted, wanted - found))
     assert not (extra or missing), f"{len(extra)} unexpected: {extra[:3]}\n{len(missing)} missing: {missing[:3]}"
 

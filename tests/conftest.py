@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
+from tests.compare import row_counts
 from tests.rows import write_history
+from wakeline.queries.catalog import catalog
 from wakeline.session import build_session
 from wakeline.sources.history import Workspace
 
@@ -40,6 +43,8 @@ def no_broadcast(spark) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample histories, one per size."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -59,6 +64,16 @@ def history(spark, tmp_path):
     return lambda **tables: write_history(tmp_path / f"source-{len(list(tmp_path.iterdir()))}", **tables)
 
 
+@pytest.fixture
+def expect(spark, history):
+    """Asserts that a query over the given tables returns exactly these rows, in any order. Arrays are tuples."""
+
+    def check(query: str, rows: list[tuple], **tables) -> None:
+        assert row_counts(catalog()[query](spark, history(**tables)).toArrow()) == Counter(rows)
+
+    return check
+
+
 @pytest.fixture
 def target(tmp_path) -> str:
     return str(tmp_path / "target")

@@ -13,15 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wakeline.queries.period import HISTORY_START
+from wakeline.functions.times import epoch_ms
+from wakeline.queries.period import HISTORY_START, SNAPSHOT
 from wakeline.sources.schemas import TABLES, schema_of
 
+NOW = (SNAPSHOT - HISTORY_START).total_seconds()
+"""The default time of reports, in seconds for :func:`at`."""
+
 
 def at(seconds: float):
     """An instant this long after the start of the history."""
     return HISTORY_START + timedelta(seconds=seconds)
 
 
+def ms(seconds: float) -> int:
+    """:func:`at` in epoch milliseconds."""
+    return epoch_ms(at(seconds))
+
+
 def text(value) -> str:
     """A value as compact JSON."""
     return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
