@@ -37,7 +37,8 @@ _STEM_BYTES = (4, 5, 6, 7)
 _LEAST_EXAMPLES = 2
 _LEAST_EVIDENCE = 4.0
 _PENALTY = 0.25
-_STEPS = 300
+_DROPOUT = 0.3
+_STEPS = 200
 
 
 def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -89,14 +90,22 @@ class _Link:
 
     @classmethod
     def fit(cls, presence: _Presence, cues: int, earlier: np.ndarray, target: np.ndarray, weight: np.ndarray) -> _Link:
-        """Minimise the weighted log loss plus an L1 penalty, which drops cues that others explain."""
+        """Minimise the weighted log loss plus an L1 penalty, which drops cues that others explain.
+
+        Each step hides some inputs of the positive examples. Cues that tend to come together would
+        otherwise share their weight, and a text with only one of them would pass.
+        """
+        random = np.random.default_rng(0)
         prior = (weight @ target + 0.5) / (weight @ (1 - target) + 1.5)
         link = cls(np.zeros(cues), np.zeros(earlier.shape[1]), np.log([prior]))
 
         def gradients() -> list[np.ndarray]:
-            error = weight * (link.predict(presence, earlier) - target)
-            by_cue = np.bincount(presence.cues, error[presence.rows], cues)
-            return [by_cue + _PENALTY, error @ earlier + _PENALTY, error.sum(keepdims=True)]
+            shown = random.random(len(presence.rows)) >= _DROPOUT * target[presence.rows]
+            some_cues = _Presence(presence.rows[shown], presence.cues[shown], presence.count)
+            some_earlier = earlier * (random.random(earlier.shape) >= _DROPOUT * target[:, None])
+            error = weight * (link.predict(some_cues, some_earlier) - target)
+            by_cue = np.bincount(some_cues.cues, error[some_cues.rows], cues)
+            return [by_cue + _PENALTY, error @ some_earlier + _PENALTY, error.sum(keepdims=True)]
 
         steps = _STEPS if weight @ target else 0
         for _ in adam([link.of_cues, link.of_earlier, link.bias], gradients, steps, rate=0.5):
