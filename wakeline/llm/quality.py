@@ -21,7 +21,7 @@ _CALIBRATION_FOLDS = 5
 _TEMPERATURES = np.geomspace(1 / 8, 8, 97)
 _STEPS = 2000
 _BATCH_ROWS = 128
-_WEIGHT_DECAY = 1e-3
+_WEIGHT_DECAY = 3e-4
 
 
 @dataclass(frozen=True)

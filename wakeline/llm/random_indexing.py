@@ -52,27 +52,32 @@ class WordVectors:
     @property
     def pooled_width(self) -> int:
         """The number of values that :meth:`pool` gives a text."""
-        return 3 * self.table.shape[1] + 2
+        return self.table.shape[1] + 5
 
     def pool(self, texts: pa.Array) -> np.ndarray:
-        """Per text the mean and spread of its vectors, their steps, the closeness of neighbours, and its log length."""
+        """Per text the mean of its word vectors, and five numbers that a mean hides.
+
+        Those are the mean's length, the spread around it, the step from word to word, the closeness of
+        neighbouring words, and the logarithm of their number.
+        """
         shape, bucket, bounds = _keys(texts, len(self.table) - _SHAPES)
-        sums, squares, steps = np.zeros((3, len(texts), self.table.shape[1]))
-        closeness = np.zeros((len(texts), 1))
+        sums, (squares, steps, closeness) = np.zeros((len(texts), self.table.shape[1])), np.zeros((3, len(texts)))
         for text, (first, end) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
             for start in range(first, end, _WORDS_AT_ONCE):
                 with_next = slice(start, min(start + _WORDS_AT_ONCE + 1, end))
                 vectors = self.table.take(shape[with_next], axis=0) + self.table.take(bucket[with_next], axis=0)
                 own, moves = vectors[:_WORDS_AT_ONCE], vectors[1:] - vectors[:-1]
+                squared_moves = np.einsum("ij,ij->i", moves, moves)
                 sums[text] += np.einsum("ij->j", own)
-                squares[text] += np.einsum("ij,ij->j", own, own)
-                steps[text] += np.einsum("ij,ij->j", moves, moves)
-                closeness[text] += np.exp(-4 * np.einsum("ij,ij->i", moves, moves)).sum()
-        counts = np.diff(bounds)[:, None]
-        mean = sums / np.maximum(counts, 1)
-        spread = np.sqrt(np.maximum(squares / np.maximum(counts, 1) - mean * mean, 0))
-        pairs = np.maximum(counts - 1, 1)
-        return np.hstack([mean, spread, np.sqrt(steps / pairs), closeness / pairs, np.log1p(counts)])
+                squares[text] += np.vdot(own, own)
+                steps[text] += squared_moves.sum()
+                closeness[text] += np.exp(-4 * squared_moves).sum()
+        counts = np.diff(bounds)
+        words, pairs = np.maximum(counts, 1), np.maximum(counts - 1, 1)
+        mean = sums / words[:, None]
+        length = np.linalg.norm(mean, axis=1)
+        spread = np.sqrt(np.maximum(squares / words - length**2, 0))
+        return np.column_stack([mean, length, spread, np.sqrt(steps / pairs), closeness / pairs, np.log1p(counts)])
 
 
 def learn_word_vectors(
