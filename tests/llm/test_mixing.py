@@ -60,7 +60,8 @@ def test_usage_blocks_and_passages_tell_the_same_mix(no_broadcast):
     assert Counter(int(token.split(":")[0]) for token in tokens.elements()) == Counter({r[0]: r.taken for r in usage})
     assert max(tokens.values()) == 3
     assert sorted(block.shard * 50 + block.slot for block in blocks) == list(range(len(blocks)))
-    assert sum(len(block.tokens) != 16 for block in blocks) <= 6
+    short = Counter(block.source for block in blocks if len(block.tokens) != 16)
+    assert short <= Counter({row.source: math.ceil(row.target / row.source_size) for row in usage})
     assert Counter(token for row in mix.passages().collect() for token in row.text.split()) == tokens
     assert Counter(mix_sources(table.repartition(5), **settings).usage().collect()) == Counter(usage)
 
