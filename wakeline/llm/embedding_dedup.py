@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from wakeline.llm.arrays import from_texts, rows_to_binary, rows_to_lists, to_matrix
 from wakeline.llm.components import TALLY, classes, tally
 from wakeline.llm.product_quantiser import Quantiser, unit_rows
-from wakeline.llm.tasks import Columns, count_up_to, map_batches, map_tiles
+from wakeline.llm.tasks import Columns, count_up_to, hash_sample, map_batches, map_tiles
 from wakeline.llm.vectors import count_and_width, finite_vectors
 from wakeline.plans.scratch import materialize
 
@@ -70,7 +70,7 @@ def near_duplicate_vectors(
     )
     count, width = count_and_width(nodes)
     if count:
-        sample = nodes.orderBy(F.xxhash64("node")).limit(sample_size).select("vector").toArrow()["vector"]
+        sample = hash_sample(nodes, "node", count, sample_size).select("vector").toArrow()["vector"]
         sample = unit_rows(to_matrix(sample.combine_chunks(), width))
         lists = max(1, min(math.isqrt(count), len(sample) // _POINTS_PER_LIST))
         quantiser = Quantiser.fit(sample, lists, subspaces, threshold, recall)

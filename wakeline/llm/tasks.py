@@ -33,6 +33,15 @@ def broadcast_if_few(narrow_rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(narrow_rows) if count <= MOST_BROADCAST_ROWS else narrow_rows
 
 
+def hash_sample(rows: DataFrame, key: str, count: int, size: int) -> DataFrame:
+    """Of ``count`` rows with distinct keys, the ``size`` with the smallest hashes, in that order.
+
+    A generous filter comes first, or the one task that merges would get ``size`` rows from every other.
+    """
+    share = min(1.0, 2 * (size + 100) / max(count, 1))
+    return rows.where(F.xxhash64(key) <= (2 * share - 1) * 2.0**63).orderBy(F.xxhash64(key)).limit(size)
+
+
 def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
     """Cut texts or lists into runs of about ``size``. No value is split."""
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length

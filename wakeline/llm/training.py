@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.tasks import text_or_empty
+from wakeline.llm.tasks import hash_sample, text_or_empty
 
 PER_CLASS = 10_000
 """How many labelled rows of each class a classifier learns from at most, unless told otherwise."""
@@ -37,16 +37,15 @@ def labelled_sample(
     known = known.groupBy(F.col(id_col).alias("id")).agg(F.max(targets).alias("targets")).dropna()
     last = F.element_at("targets", -1)
     totals = dict(known.groupBy(last).count().collect())
-    negative, positive = (
-        known.where(last == value)
-        .orderBy(F.xxhash64("id"))
-        .limit(per_class)
-        .withColumn("weight", F.lit(max(1.0, totals.get(value, 0) / per_class)))
-        for value in (0, 1)
-    )
+
+    def chosen(value: int) -> DataFrame:
+        count = totals.get(value, 0)
+        sample = hash_sample(known.where(last == value), "id", count, per_class)
+        return sample.withColumn("weight", F.lit(max(1.0, count / per_class)))
+
     texts = documents.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
     return (
-        texts.join(F.broadcast(negative.union(positive)), "id")
+        texts.join(F.broadcast(chosen(0).union(chosen(1))), "id")
         .groupBy("id", F.struct("targets", "weight").alias("label"))
         .agg(F.max("text").alias("text"))
         .groupBy("text")
