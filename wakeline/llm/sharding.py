@@ -106,7 +106,7 @@ def shard_by_bytes(
     """Add each row's ``size``, its ``shard`` from 0, and its ``slot`` in that shard, gapless from 0.
 
     Shards and slots follow the integer ``order``, nulls first; by default that is a shuffle that the
-    ``seed`` fixes. Ties are broken by a hash of id and size, so one value may span many shards. Every
+    ``seed`` fixes. Ties are broken by a hash of id and text, so one value may span many shards. Every
     boundary is within ``tolerance`` times a shard's bytes of its goal, or as near as whole rows allow.
     A shard is sorted in several ranges at once, so no task has to hold one.
 
@@ -118,7 +118,7 @@ def shard_by_bytes(
         raise ValueError("there must be a shard, and the tolerance cannot be negative")
     size = stored_bytes(text_col) + ROW_OVERHEAD
     major = F.xxhash64(F.lit(seed), id_col) if order is None else column(order).cast("long")
-    major, minor = F.coalesce(major, F.lit(-_SIGN)), F.xxhash64(id_col, size, F.lit(seed))
+    major, minor = F.coalesce(major, F.lit(-_SIGN)), F.xxhash64(id_col, text_col, F.lit(seed))
     keys = materialize(documents.select(major.alias("major"), minor.alias("minor"), size.alias("size")))
 
     per_shard = math.ceil(shuffle_partitions(documents) / shards)
