@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -36,6 +36,7 @@ _OPTION_KINDS = {
     "str": {"type": str},
     "str | None": {"type": lambda text: text or None},
     "int": {"type": int},
+    "float": {"type": float},
     "bool": {"action": argparse.BooleanOptionalAction},
     "datetime": {"type": datetime.fromisoformat, "metavar": "ISO_TIME"},
     "timedelta": {"type": lambda text: timedelta(seconds=float(text)), "metavar": "SECONDS"},
@@ -43,7 +44,7 @@ _OPTION_KINDS = {
     "Mapping[str, str] | None": {"action": _Pairs, "nargs": "+", "const": str, "metavar": "NAME=COLUMN"},
     "Mapping[str, datetime]": {"action": _Pairs, "nargs": "+", "const": datetime.fromisoformat, "metavar": "ID=TIME"},
 }
-_HELP = {"source": "the folder that holds the history", "target": "the folder for the tables that the job writes"}
+_HELP = {"source": "the folder that holds the tables", "target": "the folder for the tables that the job writes"}
 
 
 def import_exports(spark: SparkSession, workflows_json: str, steps_csv: str, target: str) -> DataFrame:
@@ -104,18 +105,20 @@ def _add_options(parser: argparse.ArgumentParser, query: Callable[..., DataFrame
     parser.set_defaults(query=query)
 
 
-def _parser() -> argparse.ArgumentParser:
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command over a workflow history."""
     parser = argparse.ArgumentParser(prog="wakeline", description="Reports and jobs over workflow histories.")
+    run_command(parser, [*catalog().values(), import_exports, import_database, adopt_history], arguments)
+
+
+def run_command(
+    parser: argparse.ArgumentParser, queries: Iterable[Callable[..., DataFrame]], arguments: Sequence[str] | None
+) -> None:
+    """Make each query a command of the parser, and run the one that the arguments name."""
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for query in (*catalog().values(), import_exports, import_database, adopt_history):
+    for query in queries:
         name, description = query.__name__, inspect.getdoc(query)
         _add_options(commands.add_parser(name, help=description.splitlines()[0], description=description), query)
-    return parser
-
-
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command."""
-    parser = _parser()
     options = vars(parser.parse_args(arguments))
     query, output = options.pop("query"), options.pop("output")
     spark = build_session()

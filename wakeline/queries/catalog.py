@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -24,11 +25,11 @@ from wakeline.queries import (
 TOPICS = (listing, trees, dispatch, definitions, queues, execution, steps, payloads, upkeep, streams, estimates)
 
 
-def catalog() -> dict[str, Callable[..., DataFrame]]:
+def catalog(topics: Sequence[ModuleType] = TOPICS) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the topic modules, in the order in which they are written."""
     return {
         name: query
-        for topic in TOPICS
+        for topic in topics
         for name, query in vars(topic).items()
         if inspect.isfunction(query) and query.__module__ == topic.__name__ and not name.startswith("_")
     }
