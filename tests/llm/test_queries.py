@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 from tests.compare import assert_same_rows
 from tests.llm.test_licenses import words_of
 from wakeline.llm import expected, queries
+from wakeline.llm.__main__ import main
 from wakeline.llm.corpus import BYTE_TOKENIZER, PIECE_MODEL, Corpus, is_held_out
 from wakeline.llm.tokenizer_files import tokenizer_file
 
@@ -70,6 +71,11 @@ def test_document_shards(spark, sample, texts):
     assert all(abs(size - sizes.total() / 40) <= max(row.size for row in rows.values()) for size in sizes.values())
 
 
+def test_the_command_line_runs_a_query(spark, sample, target):
+    main(["document_shards", "--source", sample, "--shards", "2", "--output", target])
+    assert set(pq.read_table(target)["shard"].to_pylist()) == {0, 1}
+
+
 def test_source_mix(spark, sample, texts):
     rows, taken = by_id(queries.source_mix(spark, sample), texts), Counter()
     for doc_id, row in rows.items():
