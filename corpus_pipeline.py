@@ -14,10 +14,10 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.llm import sentence_pieces
 from wakeline.llm.corpus import PIECE_MODEL, Corpus, cycling_weights
 from wakeline.llm.jaccard_join import drop_near_duplicates
 from wakeline.llm.mixing import mix_sources
+from wakeline.llm.sentence_pieces import Vocabulary, round_trip
 from wakeline.llm.tokenizer_files import tokenizer_file
 from wakeline.plans.scratch import materialize
 from wakeline.session import build_session
@@ -56,9 +56,14 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its SentencePiece ``token_ids``, with begin and end ids, and ``n_tokens``."""
-    encoded = sentence_pieces.encode(docs, sentence_pieces.Vocabulary(tokenizer_file(PIECE_MODEL)))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
+    """Replace each row's text by its SentencePiece ids, begin and end included, as ``packed_ids`` and ``n_tokens``.
+
+    The ids are decoded again, and ``lossless`` tells whether that gives the text back.
+    """
+    coded = round_trip(_wrapped(docs), Vocabulary(tokenizer_file(PIECE_MODEL)), "row.text")
+    row = F.col("row").withField("n_tokens", F.col("n_tokens")).withField("packed_ids", F.col("packed_ids"))
+    row = row.withField("lossless", F.col("decoded") == F.coalesce("row.text", F.lit(""))).dropFields("text")
+    return coded.select(row.alias("row")).select("row.*")
 
 
 STAGES = [
