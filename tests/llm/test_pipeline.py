@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -13,7 +14,7 @@ from tests.llm.texts import ODD_TEXTS
 from wakeline.llm.corpus import PIECE_MODEL, Corpus
 from wakeline.llm.tokenizer_files import tokenizer_file
 
-CLASHING = ["row", "toxic", "score", "predicted", "id", "kept", "key", "size"]
+CLASHING = ["row", "toxic", "score", "predicted", "id", "kept", "key", "size", "decoded"]
 
 
 def test_each_stage_works_on_what_the_one_before_kept(spark, sample, monkeypatch):
@@ -36,7 +37,8 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, sample, monkeypatch
     assert 1 < max(Counter(row.doc_id for row in mixed).values()) <= 3
     assert all(row.n_chars == len(row.text) for row in mixed)
     library = SentencePieceProcessor(model_file=str(tokenizer_file(PIECE_MODEL)))
-    assert Counter((row.doc_id, library.decode(row.token_ids)) for row in encoded) == Counter(row[:2] for row in mixed)
+    decoded = [(row.doc_id, library.decode(np.frombuffer(row.packed_ids, "<u4").tolist())) for row in encoded]
+    assert Counter(decoded) == Counter(row[:2] for row in mixed) and all(row.lossless for row in encoded)
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
