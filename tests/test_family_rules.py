@@ -56,7 +56,9 @@ def test_resolve_roots(expect):
             *((name, "dangling", "lost", "lost-job", depth) for depth, name in enumerate(["lost", "below-lost"])),
             *((name, "cyclic", None, None, None) for name in ("x", "y", "below")),
         ],
-        workflow_status=[workflow(name, parent=parent, workflow_name=f"{name}-job") for name, parent in parents.items()],
+        workflow_status=[
+            workflow(name, parent=parent, workflow_name=f"{name}-job") for name, parent in parents.items()
+        ],
     )
 
 

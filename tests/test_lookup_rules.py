@@ -45,7 +45,9 @@ def test_list_workflow_steps(expect):
             ("w", 2, 1, "work", "1", "boom", "c", at(1), None, ms(1), None, None),
             ("w", 10_000, 2, "work", None, "plain", None, None, None, None, None, None),
         ],
-        api_calls=[*(call(seq, "list_steps", name) for seq, name in enumerate(["w", "w", None])), call(5, "cancel", "v")],
+        api_calls=[
+            *(call(seq, "list_steps", name) for seq, name in enumerate(["w", "w", None])), call(5, "cancel", "v")
+        ],
         operation_outputs=[
             step("w", 10_000, error="plain"),
             step("w", 2, child="c", span=(ms(1), None), output="1", error=ERROR),
@@ -76,7 +78,9 @@ def test_progress_report(expect):
             ("float", at(5), None, None, None),
             ("silent", None, None, None, None),
         ],
-        workflow_status=[*(workflow(name, "PENDING") for name in reports), workflow("silent", "ENQUEUED"), workflow("w")],
+        workflow_status=[
+            *(workflow(name, "PENDING") for name in reports), workflow("silent", "ENQUEUED"), workflow("w")
+        ],
         event_log=[
             *(event(seq, name, ":job/progress", value, second=5) for seq, (name, value) in enumerate(reports.items())),
             event(7, "float", "progress", reports["ahead"], second=4),
@@ -121,7 +125,9 @@ def test_version_regression(expect):
             ("app", "job", "9", 4, 0.25, 1000, "undated", 1.0, None),
             ("app", "job", "10", 1, 0.0, 0, "9", 0.25, 1000),
         ],
-        app_versions=[{"version_id": "undated"}, *({"version_id": str(n), "version_timestamp": at(n)} for n in (9, 10))],
+        app_versions=[
+            {"version_id": "undated"}, *({"version_id": str(n), "version_timestamp": at(n)} for n in (9, 10))
+        ],
         workflow_status=[
             run("a", "undated", 1, "ERROR"),
             *(run(f"b{seconds}", "9", seconds) for seconds in (-1, 1, 3)),
@@ -135,7 +141,9 @@ def test_version_regression(expect):
 
 def test_match_schedule_ticks(expect):
     day = 86_400
-    created = {"before": day - 1, "b": day + 12, "B": day + 12, "slow": 2 * day + 12.001, "last-moment": 3 * day - 0.001}
+    created = {
+        "before": day - 1, "b": day + 12, "B": day + 12, "slow": 2 * day + 12.001, "last-moment": 3 * day - 0.001
+    }
     expect(
         "match_schedule_ticks",
         [

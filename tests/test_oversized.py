@@ -10,10 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tests.rows import step, table, text, tuples, workflow
+from tests.rows import call, event, request, step, table, text, tuples, workflow
 from wakeline.functions import payload
-from wakeline.functions.text import is_true
 from wakeline.operators import oversized, payloads
+from wakeline.queries import execution, listing, trees
 from wakeline.queries import payloads as queries
 
 BOX = '{"~#java-object":{"~:java-object/class":"java.io.File","~:java-object/repr":"f"}}'
@@ -66,8 +66,11 @@ def test_the_fallback_gives_the_same_rows_for_any_payload(spark, awkward, monkey
         spacing_free = {name: F.to_json(F.parse_json(name)) for name in rows.columns if name == "data_json"}
         return rows.withColumns(spacing_free).toArrow()
 
-    expected, standard = comparable(), payload.format_name() == payload.FORMAT
-    monkeypatch.setattr(oversized, "may_be_oversized", lambda column: is_true(F.isnotnull(column) & standard))
+    def suspect_all(stored, serialization):
+        return F.isnotnull(stored) & (serialization is None or payload.format_name() == payload.FORMAT)
+
+    expected = comparable()
+    monkeypatch.setattr(oversized, "_is_suspect", suspect_all)
     assert_same_rows(comparable(), expected)
 
 
@@ -94,7 +97,9 @@ def test_oversized_outputs_are_read_in_full(spark, history, target, written):
 
 
 def test_a_chain_of_1500_causes_is_followed_to_its_end(spark, history):
-    links = (f'{{"~:ex/class":"C{n}","~:ex/message":"at {n}","~:ex/data":{{"n":1.0}},"~:ex/cause":' for n in range(1500))
+    links = (
+        f'{{"~:ex/class":"C{n}","~:ex/message":"at {n}","~:ex/data":{{"n":1.0}},"~:ex/cause":' for n in range(1500)
+    )
     error = "".join(links) + "null" + "}" * 1500
     source = history(workflow_status=[workflow("w", error=error)], operation_outputs=[step("w", 0, error=error)])
     assert tuples(queries.error_chains(spark, source)) == [
@@ -103,6 +108,35 @@ def test_a_chain_of_1500_causes_is_followed_to_its_end(spark, history):
     assert tuples(queries.error_signatures(spark, source), "error_class", "signature") == [("C1499", "at <n>")]
 
 
+def test_fields_are_picked_from_oversized_payloads(spark, history):
+    stored = f'{{"~:ex/message":"boom","~:units":3,"~:done":1,"~:trace":{TOO_LARGE["deep"]}}}'
+    source = history(
+        workflow_status=[
+            workflow("w", "ERROR", error=stored), workflow("c", output=stored), workflow("live", "PENDING")
+        ],
+        operation_outputs=[step("w", 0, child="c", error=stored), step("w", 1, error=stored[:-1])],
+        api_calls=[call(1, "get_status", "w"), call(2, "list_steps", "w")],
+        event_log=[event(1, "live", "progress", stored)],
+    )
+    assert tuples(listing.lookup_statuses(spark, source), "error_message") == [("boom",)]
+    assert tuples(listing.list_workflows_page(spark, source, None, "w", offset=0), "error") == [("boom",)]
+    assert tuples(listing.list_workflow_steps(spark, source), "error") == [("boom",), (stored[:-1],)]
+    assert tuples(listing.progress_report(spark, source), "done") == [(1,)]
+    assert tuples(trees.gather_child_results(spark, source), "total_units") == [(3,)]
+    assert tuples(trees.failure_root_causes(spark, source), "origin_message") == [("boom",)]
+
+
+def test_an_oversized_input_is_stamped_and_relayed_to_the_letter(spark, history):
+    members = f'"~:note":"hi","~:trace":{TOO_LARGE["deep"]},"~:serial":{TOO_LARGE["digits"]}'
+    keys = {"s": "docs/stamp-note", "r": "docs/relay-note"}
+    given = f'{{"~:state":"~:new",{members}}}'
+    source = history(dispatch_requests=[request(n, *named, input=given) for n, named in enumerate(keys.items())])
+    finished = execution.run_stamp_workflow(spark, source).where("function_id = 2").first()
+    assert finished.note == "hi"
+    for output in (finished.output, execution.run_parent_child(spark, source).first().child_result):
+        assert output.startswith("{" + members) and '"~:state":"~:completed"' in output
+
+
 def test_a_list_of_50000_objects_takes_linear_time(spark):
     # Work that is quadratic in the objects takes over ten minutes for this row.
     output = text([{"~:item": item} for item in range(50_000)] + [json.loads(BOX)])

@@ -105,7 +105,9 @@ def test_rate_limit_breaches(expect):
             {"queue_name": "q", "rate_limit": 2, "rate_period_ms": 10_000},
             {"queue_name": "no-period", "rate_limit": 0, "rate_period_ms": 0},
         ],
-        workflow_status=[*(queued(name, started=at) for name, at in starts.items()), queued("x", "no-period", started=0)],
+        workflow_status=[
+            *(queued(name, started=at) for name, at in starts.items()), queued("x", "no-period", started=0)
+        ],
     )
 
 
@@ -145,7 +147,9 @@ def test_priority_inversions(expect):
     expect(
         "priority_inversions",
         [("pushy", "q", 5, 2)],
-        work_queues=[{"queue_name": "q", "priority_enabled": True, "partitioning_enabled": True}, {"queue_name": "fifo"}],
+        work_queues=[
+            {"queue_name": "q", "priority_enabled": True, "partitioning_enabled": True}, {"queue_name": "fifo"}
+        ],
         workflow_status=[
             queued("pushy", started=10, priority=5),
             queued("overtaken", created=9.999, started=10.001),

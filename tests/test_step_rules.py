@@ -28,7 +28,9 @@ NAMED = ("name", "string", "load")
 
 
 def test_resolve_step_options(expect):
-    settings = [("max-attempts", "integer", "3"), ("retry-interval", "duration", "250"), ("backoff-rate", "float", "1.5")]
+    settings = [
+        ("max-attempts", "integer", "3"), ("retry-interval", "duration", "250"), ("backoff-rate", "float", "1.5")
+    ]
     mistyped = [("max-attempts", "float", "3"), ("retry-interval", "integer", "250"), ("backoff-rate", "string", "2")]
     expect(
         "resolve_step_options",

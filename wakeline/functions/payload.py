@@ -30,6 +30,8 @@ ERROR_CAUSE = "~:ex/cause"
 
 Reader = Callable[[Column], Column]
 """Turns a VARIANT into a typed column."""
+Parse = Callable[..., Column]
+""":func:`parse`, or a function like it that also takes oversized payloads."""
 FormatReader = Callable[[Column], Column]
 """Turns the stored text of another format into a standard payload, as text or bytes; null if it is damaged."""
 
@@ -72,9 +74,9 @@ def parse(text: Column | str, serialization: Column | str | None = None) -> Colu
     return _only_if(is_readable(text, serialization), value)
 
 
-def if_readable(text: Column | str, serialization: Column | str = "serialization") -> Column:
+def if_readable(text: Column | str, parse: Parse = parse) -> Column:
     """The stored text, or null if it is unreadable."""
-    return F.when(is_readable(text, serialization), column(text))
+    return F.when(parse(text, "serialization").isNotNull(), column(text))
 
 
 def field(value: Column, *names: str) -> Column:
@@ -87,7 +89,7 @@ def may_mention(text: Column | str, word: str) -> Column:
     return column(text).contains(word) | column(text).contains("\\u" if "/" not in word else "\\")
 
 
-def output_field(name: str, output: Column | str = "output") -> Column:
+def output_field(name: str, output: Column | str = "output", parse: Parse = parse) -> Column:
     """A top-level field of a row's output."""
     return field(parse(F.when(may_mention(output, name), column(output)), "serialization"), name)
 
@@ -168,9 +170,9 @@ def without_prefix(text: Column) -> Column:
     return F.substr(text, F.lit(3))
 
 
-def error_message(error: Column | str = "error", serialization: Column | str = "serialization") -> Column:
-    """The message of a readable error that has one, otherwise the error's whole text."""
-    return F.coalesce(as_string(field(parse(error, serialization), ERROR_MESSAGE)), column(error))
+def error_message(parse: Parse = parse) -> Column:
+    """The message of a row's error if that is readable and has one, otherwise the error's whole text."""
+    return F.coalesce(as_string(field(parse("error", "serialization"), ERROR_MESSAGE)), "error")
 
 
 def opening_brackets(text: Column | str) -> Column:
@@ -262,7 +264,7 @@ def _members_except(members: Column, names: list[str]) -> Column:
     return F.array_join(F.aggregate(tokens, start, follow, wanted), "")
 
 
-def set_fields(text: Column | str, values: Mapping[str, Column]) -> Column:
+def set_fields(text: Column | str, values: Mapping[str, Column], parse: Parse = parse) -> Column:
     """The text of a readable object with these fields added or replaced; null for any other text.
 
     All other members are kept to the letter, for a parsed and rewritten ``1.0`` would become ``1``.

@@ -18,7 +18,7 @@ from wakeline.functions.status import ERROR, SUCCESS, has_status
 from wakeline.functions.steps import AWAIT
 from wakeline.jobs.ledger import Step, run_step, step_rows
 from wakeline.jobs.runs import finish, own_step, with_children
-from wakeline.operators.oversized import with_parsed
+from wakeline.operators.oversized import parser
 from wakeline.plans.joins import lookup
 from wakeline.plans.running import ranked
 from wakeline.plans.scratch import materialize
@@ -77,14 +77,17 @@ def scatter_gather(
 
 def _child_outcomes(children: DataFrame, fan_out: FanOut) -> DataFrame:
     has_value = F.isnotnull("value")
-    valued = with_parsed(children, "output", "value").withColumn("value", fan_out.read(F.col("value")))
+    parse = parser(children.select(F.explode(F.array("output", "error"))))
+    parsed = children.withColumn("value", parse("output", "serialization"))
+    valued = parsed.withColumn("value", fan_out.read(F.col("value")))
+    error = F.coalesce(payload.if_readable("error", parse), payload.write_error("no result"))
     return valued.withColumns(
         {
             "parent_workflow_id": F.col("parent_id"),
             "workflow_key": F.lit(fan_out.child_key),
             "status": F.when(has_value, SUCCESS).otherwise(ERROR),
             "output": F.when(has_value, F.col("output")),
-            "error": F.when(~has_value, F.coalesce(payload.if_readable("error"), payload.write_error("no result"))),
+            "error": F.when(~has_value, error),
         }
     )
 

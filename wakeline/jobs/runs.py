@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from wakeline.functions import payload
 from wakeline.functions.status import is_terminal
-from wakeline.functions.text import class_name, is_blank, is_true, workflow_name
+from wakeline.functions.text import any_null, class_name, is_blank, is_true, workflow_name
 from wakeline.functions.times import instant
 from wakeline.operators.dispatch import first_requests
-from wakeline.operators.oversized import may_be_oversized
+from wakeline.operators.oversized import parser
 from wakeline.plans.joins import narrowed
 from wakeline.plans.scratch import materialize
 from wakeline.sources.history import Workspace
@@ -22,22 +22,24 @@ from wakeline.sources.table import Table, patched
 _OUTCOME_COLUMNS = ("parent_workflow_id", "status", "input", "output", "error", "serialization", "updated_at")
 
 
-def open_requests(space: Workspace, workflow_key: str, usable: Column | None = None) -> DataFrame:
+def open_requests(space: Workspace, workflow_key: str, **required: payload.Reader) -> DataFrame:
     """The first request with this key for each id that has not finished in the source history.
 
-    Requests whose input is no readable object, or fails ``usable``, go to quarantine. So do those that
-    are too large for Spark's parser, under a reason of their own.
+    Each reader in ``required`` adds a column from the input. Requests whose input is no readable object,
+    or gives null for one of those, go to quarantine.
     """
     asked = space.source.requests.where((F.col("workflow_key") == workflow_key) & ~is_blank("workflow_id"))
     finished = narrowed(space.source.workflows.where(is_terminal()).select("workflow_id"), asked, ["workflow_id"])
-    is_object = payload.is_object(payload.parse("input"))
+    argument = F.col("argument")
     unfinished = materialize(
         first_requests(asked.select("workflow_id", "request_id", "requested_at", "workflow_key", "input"))
         .join(finished, "workflow_id", "left_anti")
-        .withColumn("usable", is_object if usable is None else is_object & is_true(usable))
+        .withColumn("argument", parser(asked.select("input"))("input"))
+        .select("*", *(read(argument).alias(name) for name, read in required.items()))
+        .withColumn("usable", payload.is_object(argument) & ~any_null(["argument", *required]))
+        .drop("argument")
     )
-    reason = F.when(may_be_oversized("input", None), "oversized_input").otherwise("unusable_input")
-    unusable = unfinished.where(~F.col("usable")).drop("usable").withColumn("reason", reason)
+    unusable = unfinished.where(~F.col("usable")).drop("usable").withColumn("reason", F.lit("unusable_input"))
     space.quarantine("unusable_requests", ["request_id"]).insert_missing(unusable)
     return unfinished.where("usable").drop("usable")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions import payload
@@ -25,6 +25,11 @@ def square_items(items: DataFrame) -> DataFrame:
     return items.select("workflow_id", result.alias("output"))
 
 
+def _asked_for(argument: Column) -> Column:
+    given = payload.field(argument, "~:n")
+    return F.when(given.isNull(), _DEFAULT_ITEMS).otherwise(payload.as_integer(given))
+
+
 def _items(requests: DataFrame) -> DataFrame:
     """One row per child. Items are made in blocks that go to all tasks, however few the parents are."""
     block_end = F.least(F.col("block") + _ITEMS_PER_BLOCK - 1, "n_items")
@@ -56,9 +61,7 @@ def run_squares(space: Workspace, workflow_key: str, now: datetime, work: Work =
     ``~:squared`` in each output. The array ``squares`` exists in the returned rows only, so a parent that
     is too large for one value still has all its steps and statuses written.
     """
-    given = payload.field(payload.parse("input"), "~:n")
-    count = F.when(given.isNull(), _DEFAULT_ITEMS).otherwise(payload.as_integer(given))
-    requests = open_requests(space, workflow_key, count.isNotNull()).withColumn("n_items", F.greatest(count, F.lit(0)))
+    requests = open_requests(space, workflow_key, n=_asked_for).withColumn("n_items", F.greatest("n", F.lit(0)))
     fan_out = FanOut(
         parent_key=workflow_key,
         child_key="/".join([*workflow_key.split("/", 1)[:-1], "square-item"]),

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from wakeline.functions import payload
 from wakeline.functions.status import ERROR, SUCCESS, has_status, run_time_ms
 from wakeline.functions.times import instant
+from wakeline.operators.oversized import parser
 from wakeline.plans.running import running
 from wakeline.plans.scratch import materialize
 from wakeline.sources.history import Workspace
@@ -43,7 +44,7 @@ def _with_features(workflows: DataFrame) -> DataFrame:
     kind = category("class_name", "workflow_name")
     settings = (F.isnull(name).cast("string") for name in ("parent_workflow_id", "timeout_ms"))
     return (
-        workflows.withColumn("argument", payload.parse("input"))
+        workflows.withColumn("argument", parser(workflows.select("input"))("input"))
         .withColumn("argument", payload.sole_argument(F.col("argument")))
         .withColumn("log_size", log_size)
         .withColumns(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wakeline.functions import payload
 from wakeline.functions.status import is_live
 from wakeline.functions.text import event_name
+from wakeline.operators.oversized import parser
 from wakeline.plans.joins import lookup
 from wakeline.plans.running import MICROSECOND_BLOCK_BITS, as_of_join
 
@@ -56,7 +57,7 @@ def progress_report(workflows: DataFrame, events: DataFrame) -> DataFrame:
         workflows.where(is_live())
         .select("workflow_id")
         .join(reports, "workflow_id", "left")
-        .withColumn("value", payload.parse("value"))
+        .withColumn("value", parser(events.select("value"))("value"))
         .select("workflow_id", F.col("ts").alias("reported_at"), done.alias("done"), total.alias("total"))
         .withColumn("fraction", F.when(F.col("total") > 0, F.col("done") / F.col("total")))
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from wakeline.functions import payload
 from wakeline.functions.status import KNOWN, is_terminal
 from wakeline.functions.times import instant, utc_date
+from wakeline.operators.oversized import parser
 from wakeline.plans.joins import lookup, narrowed
 from wakeline.plans.running import STEP_BLOCK_BITS, running
 
@@ -92,15 +93,15 @@ def list_page(workflows: DataFrame, *, limit: int, newest_first: bool = False, *
 
 def status_records(workflows: DataFrame) -> DataFrame:
     """Workflows as callers see them: no bookkeeping columns, and ``error`` reduced to its message."""
-    shown = workflows.withColumn("error", payload.error_message())
+    shown = workflows.withColumn("error", payload.error_message(parser(workflows.select("error"))))
     return shown.drop("deduplication_id", "queue_partition_key", "serialization")
 
 
-def step_records(steps: DataFrame) -> DataFrame:
+def step_records(steps: DataFrame, parse: payload.Parse | None = None) -> DataFrame:
     """Steps as callers see them: with both times as instants, and ``error`` reduced to its message."""
     return steps.withColumns(
         {
-            "error": payload.error_message(),
+            "error": payload.error_message(parse or parser(steps.select("error"))),
             "started_at": F.timestamp_millis("started_at_epoch_ms"),
             "completed_at": F.timestamp_millis("completed_at_epoch_ms"),
         }
@@ -125,7 +126,7 @@ def lookup_statuses(calls: DataFrame, workflows: DataFrame) -> DataFrame:
         "workflow_name",
         "updated_at",
         "output",
-        payload.error_message().alias("error_message"),
+        payload.error_message(parser(workflows.select("error"))).alias("error_message"),
         is_terminal().alias("finished"),
     )
 
@@ -136,7 +137,7 @@ def list_steps(steps: DataFrame, ids: DataFrame) -> DataFrame:
     numbered = running(
         wanted, ["workflow_id"], "function_id", {"step_position": (F.sum, F.lit(1))}, block_bits=STEP_BLOCK_BITS
     )
-    return step_records(numbered).select(
+    return step_records(numbered, parser(steps.select("error"))).select(
         "workflow_id",
         "function_id",
         "step_position",

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wakeline.functions import payload
-from wakeline.functions.text import is_true
+from wakeline.functions.text import column, is_true
 from wakeline.plans.scratch import materialize
 
 _NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
@@ -28,7 +28,7 @@ _LITERALS = {"true": True, "false": False, "null": None}
 _ROWS_PER_BATCH = 1000
 
 # What a shortened payload keeps: a little less than the parser takes, and no more levels than readers go down.
-_LEVELS, _NUMBER_LENGTH, _NAME_LENGTH, _STRING_LENGTH = 100, 990, 20_000, 1_000_000
+_LEVELS, _NUMBER_LENGTH, _NAME_LENGTH, _STRING_LENGTH = 100, 990, 49_000, 19_000_000
 
 
 class Number(str):
@@ -99,21 +99,21 @@ def _is_valid(text: str) -> bool:
     return True
 
 
-def may_be_oversized(column: str, serialization: str | None = "serialization") -> Column:
+def _is_suspect(text: Column | str, serialization: Column | str | None) -> Column:
     """Whether Spark refuses the payload and it is large enough for that to be the parser's fault; never null."""
-    length = F.octet_length(column)
-    large = (length > _NAME_LENGTH) | (payload.opening_brackets(column) > 990) | F.col(column).rlike("[0-9]{300}")
+    length = F.octet_length(text)
+    large = (length > _NAME_LENGTH) | (payload.opening_brackets(text) > 990) | column(text).rlike("[0-9]{300}")
     standard = F.lit(True) if serialization is None else payload.format_name(serialization) == payload.FORMAT
-    return is_true(F.when(standard & (length > _NUMBER_LENGTH) & large, ~payload.is_readable(column)))
+    return is_true(F.when((length > _NUMBER_LENGTH) & standard & large, ~payload.is_readable(text)))
 
 
-def split(rows: DataFrame, column: str) -> tuple[DataFrame, DataFrame | None]:
+def split(rows: DataFrame, name: str) -> tuple[DataFrame, DataFrame | None]:
     """The rows whose payload Spark's parser judges rightly, and the oversized ones or None. This scans the column."""
-    suspects = rows.where(may_be_oversized(column))
-    if not suspects.count():
+    is_suspect = _is_suspect(name, "serialization")
+    if rows.where(is_suspect).isEmpty():
         return rows, None
-    judged = materialize(suspects.withColumn("_valid", F.udf(_is_valid, "boolean", useArrow=True)(column)))
-    usual = rows.where(~may_be_oversized(column)).union(judged.where("NOT _valid").drop("_valid"))
+    judged = materialize(rows.where(is_suspect).withColumn("_valid", F.udf(_is_valid, "boolean", useArrow=True)(name)))
+    usual = rows.where(~is_suspect).union(judged.where("NOT _valid").drop("_valid"))
     return usual, judged.where("_valid").drop("_valid")
 
 
@@ -124,18 +124,18 @@ def _storable(value: object) -> object:
     return value.encode(errors="replace") if isinstance(value, str) else value
 
 
-def expand(rows: DataFrame, column: str, schema: str, read: Callable[[str], Iterable[tuple]]) -> DataFrame:
+def expand(rows: DataFrame, name: str, schema: str, read: Callable[[str], Iterable[tuple]]) -> DataFrame:
     """Replace the payload column by one row of ``schema`` for each tuple that ``read`` makes of its text."""
     added = StructType.fromDDL(schema)
     types = to_arrow_schema(added).types
-    result = StructType([*rows.drop(column).schema, *added])
+    result = StructType([*rows.drop(name).schema, *added])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, text in enumerate(batch[column]):
+            for row, text in enumerate(batch[name]):
                 made = iter(read(text.as_py()))
                 while some := list(islice(made, _ROWS_PER_BATCH)):
-                    kept = batch.drop_columns(column).take([row] * len(some)).columns
+                    kept = batch.drop_columns(name).take([row] * len(some)).columns
                     new = [pa.array(_storable(list(values)), kind) for values, kind in zip(zip(*some), types)]
                     yield pa.RecordBatch.from_arrays([*kept, *new], result.names)
 
@@ -161,11 +161,17 @@ def _shortened(value: object, levels: int) -> str:
     return "null" if isinstance(value, str) and len(value) > _STRING_LENGTH else json.dumps(value)
 
 
-def with_parsed(rows: DataFrame, column: str, name: str) -> DataFrame:
-    """Add the payload as a VARIANT to pick fields from. An oversized one lacks only the parts that are too large."""
-    usual, large = split(rows, column)
-    parsed = usual.withColumn(name, payload.parse(column, "serialization"))
-    if large is None:
-        return parsed
-    shorten = F.udf(lambda text: _shortened(parse(text), _LEVELS), "string", useArrow=True)
-    return parsed.union(materialize(large.withColumn(name, shorten(column))).withColumn(name, payload.parse(name)))
+def parser(*texts: DataFrame) -> payload.Parse:
+    """A ``payload.parse`` for picking fields from the payloads in these one-column tables, which it scans.
+
+    If some are oversized, they are parsed from a copy that lacks only the parts that are too large.
+    """
+    if all(table.where(_is_suspect(table[0], None)).isEmpty() for table in texts):
+        return payload.parse
+    shorten = F.udf(lambda text: _shortened(parse(text), _LEVELS) if text and _is_valid(text) else None, useArrow=True)
+
+    def parse_any_size(text: Column | str, serialization: Column | str | None = None) -> Column:
+        shortened = shorten(F.when(_is_suspect(text, serialization), column(text)))
+        return payload.parse(F.coalesce(shortened, text), serialization)
+
+    return parse_any_size

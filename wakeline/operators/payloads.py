@@ -159,7 +159,8 @@ def typed_inputs(workflows: DataFrame, columns: Mapping[str, tuple[str, payload.
     ``input_ok`` tells whether the input is a readable array of one object. A field that is absent or
     of another type gives null for its own column only.
     """
-    parsed = oversized.with_parsed(workflows.select("workflow_id", "input", "serialization"), "input", "input")
+    parse_input = oversized.parser(workflows.select("input"))
+    parsed = workflows.select("workflow_id", parse_input("input", "serialization").alias("input"))
     arguments = parsed.select("workflow_id", payload.sole_argument(F.col("input")).alias("argument"))
     return arguments.select(
         "workflow_id",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from wakeline.functions import payload
 from wakeline.jobs.imports import convert_history
 from wakeline.operators import errors, payloads
+from wakeline.operators.oversized import parser
 from wakeline.sources.history import History, Workspace
 from wakeline.sources.schemas import REPLAYED_STEPS
 
@@ -77,7 +78,7 @@ def convert_history_format(
 ) -> DataFrame:
     """Rewrite a history from an application's own payload format into the standard one, for all reports to read."""
     written = convert_history(Workspace(spark, source, target), readers, steps_table)
-    message = payload.error_message().alias("error_message")
+    message = payload.error_message(parser(written.select("error"))).alias("error_message")
     return written.select("workflow_id", "function_id", "outcome", "serialization", "input", "output", message)
 
 
