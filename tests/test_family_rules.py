@@ -89,7 +89,11 @@ def test_critical_path(expect):
     awaits = [("r", "b"), ("r", "B"), ("r", "early"), ("r", "adopted"), ("B", "g")]
     expect(
         "critical_path",
-        [("r", 0, "r", "job", 10_000, 2_000), ("r", 1, "B", "job", 8_000, -12_000), ("r", 2, "g", "job", 20_000, 20_000)],
+        [
+            ("r", 0, "r", "job", 10_000, 2_000),
+            ("r", 1, "B", "job", 8_000, -12_000),
+            ("r", 2, "g", "job", 20_000, 20_000),
+        ],
         workflow_status=[workflow(name, parent=parent, updated_at=at(end)) for name, (parent, end) in family.items()],
         operation_outputs=[
             *(step(parent, ordinal, AWAIT, child) for ordinal, (parent, child) in enumerate(awaits)),
