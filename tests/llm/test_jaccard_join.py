@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.texts import ODD_TEXTS, classes_of, documents, prose
+from wakeline.llm import crowds, tasks
 from wakeline.llm import jaccard_join as module
-from wakeline.llm import tasks
 from wakeline.llm.jaccard_join import drop_near_duplicates, jaccard_join
-from wakeline.llm.lsh_forest import Forest, shingle_sets
+from wakeline.llm.lsh_forest import Forest
+from wakeline.llm.shingles import shingle_sets
 
 
 def shingles(text: str | None) -> set[tuple]:
@@ -48,8 +49,11 @@ def test_shingle_sets_have_the_sizes_of_the_real_ones():
     assert list(map(len, shingle_sets(pa.array(texts), 5))) == [len(shingles(text)) for text in texts]
 
 
-def test_crowds_chains_copies_and_odd_rows_match_brute_force(no_broadcast, monkeypatch):
+@pytest.mark.parametrize("crowd", [4, 24])
+def test_crowds_chains_copies_and_odd_rows_match_brute_force(no_broadcast, monkeypatch, crowd):
     monkeypatch.setattr(tasks, "MOST_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(module, "_CROWD_NODES", crowd)
+    monkeypatch.setattr(crowds, "_SHINGLES_PER_RANGE", 1000)
     base, passage, numbered = prose(1, 150), prose(2, 60), [f"w{number}" for number in range(400)]
     texts = [
         *(edited(base, 1 + seed % 4, seed) for seed in range(70)),
@@ -74,10 +78,12 @@ def test_the_threshold_is_inclusive_and_an_id_is_one_document(spark):
     assert found(jaccard_join(documents(spark, rows))) == {1: (1, 1), 2: (1, 1), 3: (3, 0), 4: (4, 0)}
 
 
-def test_a_tight_group_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+def test_neither_a_tight_group_nor_a_shared_passage_has_its_pairs_compared(spark, monkeypatch):
     monkeypatch.setattr(module, "_verify", lambda tile, forest: 1 / 0)
     rows = [(seed, edited(prose(1, 300), 1, seed)) for seed in range(200)]
-    assert found(jaccard_join(documents(spark, rows), block_nodes=16)) == dict.fromkeys(range(200), (0, 199))
+    rows += [(seed, f"{prose(2, 200)} {prose(seed, 60)}") for seed in range(1000, 1600)]
+    expected = dict.fromkeys(range(200), (0, 199)) | {seed: (seed, 0) for seed in range(1000, 1600)}
+    assert found(jaccard_join(documents(spark, rows), block_nodes=16)) == expected
 
 
 def test_prefixes_are_shortened_until_expected_and_measured_recall_are_met():
@@ -102,7 +108,7 @@ def test_dropping_keeps_one_whole_row_per_class(spark):
     table = documents(spark, rows).withColumns({"kept": F.lit("mine"), "id": F.lit(0)})
     kept = drop_near_duplicates(table)
     assert kept.columns == table.columns
-    assert [(row.doc_id, row.kept) for row in kept.orderBy("doc_id").collect()] == [(n, "mine") for n in (None, 2, 3, 5)]
+    assert kept.select("doc_id", "kept").orderBy("doc_id").collect() == [(n, "mine") for n in (None, 2, 3, 5)]
 
 
 def test_an_empty_table_gives_no_rows(spark):

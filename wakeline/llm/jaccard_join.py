@@ -4,10 +4,10 @@
 2. The LSH forest tells which nodes share a prefix, shortened until the target recall is met.
 3. Each such node moves to a *home*, that of the smallest node it shares a prefix with. Homes are cut
    into blocks of bounded size.
-4. Two blocks whose homes meet under a prefix form a *tile*, in which similarities are computed exactly.
+4. Two blocks that meet under a prefix form a *tile*, in which similarities are computed exactly.
    Every pair of nodes lies in one tile at most, and no pair ever becomes a row.
-5. In a crowded home, the nodes close to its consensus are all linked by the triangle inequality. That
-   *core* needs no tiles of its own, so a tight group of near copies costs linear time.
+5. Crowded prefixes are sorted out first (see ``crowds``), so that neither a tight group of near copies
+   nor a much-used passage needs tiles among its texts.
 """
 
 from __future__ import annotations
@@ -21,15 +21,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.llm.components import TALLY, classes, tally
-from wakeline.llm.lsh_forest import Forest, set_digest, shingle_sets
-from wakeline.llm.tasks import Columns, broadcast_if_few, count_up_to, map_tiles, slices, text_or_empty
+from wakeline.llm.crowds import CORE, LONER, roles
+from wakeline.llm.lsh_forest import Forest
+from wakeline.llm.shingles import overlaps, shingled
+from wakeline.llm.tasks import Columns, broadcast_if_few, map_tiles, text_or_empty
 from wakeline.plans.joins import lookup
 from wakeline.plans.scratch import materialize, materialize_counting
 
 BLOCK_NODES = 384
 """Nodes in a block. A long text counts as several."""
 _SHINGLES_PER_NODE = 2048
-_SHINGLES_PER_PRODUCT = 2048
+_CROWD_NODES = 32
+_UNCROWDED = "uncrowded"
 
 TextJoin = Callable[[DataFrame, int], DataFrame]
 """Adds ``text`` to so many rows with a ``node``."""
@@ -66,7 +69,7 @@ def jaccard_join(
         return joined.distinct() if counts["repeated"] else joined
 
     blocks = _blocks(_candidates(signed, nodes, forest), with_texts, forest, block_nodes)
-    in_cores = blocks.where("core").selectExpr("node", "home_copies - copies AS links", "home AS root")
+    in_cores = blocks.where(F.col("role") == CORE).selectExpr("node", "home_copies - copies AS links", "home AS root")
     tallies = materialize(_verify_tiles(blocks, with_texts, forest).unionByName(in_cores))
     found = classes(members.drop("times"), nodes, tallies)
     return found.select(F.col("id").alias(id_col), "class_id", "n_links", "n_copies", "kept")
@@ -95,15 +98,15 @@ def drop_near_duplicates(
 
 
 def _candidates(signed: DataFrame, nodes: DataFrame, forest: Forest) -> DataFrame:
-    """The nodes that share a prefix with another, with those ``prefixes`` and the smallest node below them."""
+    """The nodes that share a prefix with another, those ``prefixes``, their least node and largest ``crowd``."""
     length = forest.prefix_length(dict(signed.where("size > 0").groupBy("reach").count().collect()))
     leaves = signed.withColumnRenamed("id", "node").join(nodes, ["node", "digest"])
     matched = materialize(forest.matched_prefixes(leaves, length))
-    shared = matched.groupBy("prefix").agg(F.min("node").alias("anchor"), F.max("node").alias("last"))
+    shared = matched.groupBy("prefix").agg(F.min("node").alias("anchor"), F.count("*").alias("crowd"))
     anchored = (
-        lookup(matched, shared.where("anchor < last"), "prefix", "node", "inner")
+        lookup(matched, shared.where("crowd > 1"), "prefix", "node", "inner")
         .groupBy("node")
-        .agg(F.min("anchor").alias("anchor"), F.collect_set("prefix").alias("prefixes"))
+        .agg(F.min("anchor").alias("anchor"), F.collect_set("prefix").alias("prefixes"), F.max("crowd").alias("crowd"))
     )
     sizes = signed.groupBy(F.col("id").alias("node")).agg(F.max("size").alias("size"))
     return materialize(anchored.join(nodes, "node").join(sizes, "node"))
@@ -120,109 +123,67 @@ def _part() -> Column:
 
 
 def _blocks(candidates: DataFrame, with_texts: TextJoin, forest: Forest, block_nodes: int) -> DataFrame:
-    """Give each candidate its ``home`` and its ``part`` of that. A core is a home of its own."""
-    crowds = candidates.groupBy("anchor").agg(_parts(block_nodes)).where("parts > 1")
-    crowded = lookup(candidates.select("anchor", "node", "digest"), crowds, "anchor", "node", "inner")
+    """Give each candidate its ``role``, its ``home`` among those of that role, and its ``part`` of the home."""
+    crowded = candidates.where(F.col("crowd") > _CROWD_NODES).select("anchor", "node", "digest", "size")
+    crowded = lookup(crowded, crowded.groupBy("anchor").agg(_parts(block_nodes)), "anchor", "node")
     crowded, counts = materialize_counting(crowded.withColumn("part", _part()))
     if counts["rows"]:
-        cores = materialize(_cores(materialize(with_texts(crowded, counts["rows"])), forest))
-        candidates = candidates.join(cores.withColumn("core", F.lit(True)), "node", "left").fillna({"core": False})
+        sorted_out = materialize(roles(materialize(with_texts(crowded, counts["rows"])), forest))
+        candidates = candidates.join(sorted_out, "node", "left").fillna({"role": _UNCROWDED})
     else:
-        candidates = candidates.withColumn("core", F.lit(False))
-    homes = candidates.groupBy("anchor", "core").agg(
+        candidates = candidates.withColumn("role", F.lit(_UNCROWDED))
+    homes = candidates.groupBy("anchor", "role").agg(
         F.min("node").alias("home"), F.sum("copies").alias("home_copies"), _parts(block_nodes)
     )
-    return materialize(lookup(candidates, homes, ["anchor", "core"], "node").withColumn("part", _part()))
-
-
-def _cores(crowded: DataFrame, forest: Forest) -> DataFrame:
-    """The nodes within half the linking distance of their crowd's consensus.
-
-    Any set would do as the centre; the shingles that most texts of one block have make a large core.
-    """
-    radius = (1 - forest.exact_threshold) / 2
-
-    def consensus(block: pa.RecordBatch) -> Columns:
-        block, sets = _shingled(block, forest)
-        shingles, times = np.unique(np.concatenate(sets), return_counts=True)
-        return block["anchor"][:1], block["parts"][:1], [shingles[2 * times > len(sets)].tobytes()]
-
-    def close(block: pa.RecordBatch) -> Columns:
-        centre = np.frombuffer(b"".join(block["centre"].drop_null().to_pylist()), np.uint64)
-        block, sets = _shingled(block.filter(block["centre"].is_null()), forest)
-        common = np.array([len(np.intersect1d(one, centre, assume_unique=True)) for one in sets], np.int64)
-        union = np.array(list(map(len, sets)), np.int64) + len(centre) - common
-        return [block["node"].filter((union - common) * radius.denominator <= union * radius.numerator)]
-
-    keys, turn = ["anchor", "part"], F.hash("anchor") + F.col("part")
-    centres = map_tiles(crowded.where("part = 0"), keys, turn, "anchor long, parts long, centre binary", consensus)
-    with_centres = crowded.unionByName(centres.withColumn("part", count_up_to(F.col("parts"))), True)
-    return map_tiles(with_centres, keys, turn, "node long", close)
+    return materialize(lookup(candidates, homes, ["anchor", "role"], "node").withColumn("part", _part()))
+
+
+def _partners(blocks: DataFrame) -> DataFrame:
+    """Per ``node``, each ``other`` block that is present under one of its prefixes and may hold an unknown link."""
+    leaves = blocks.withColumn("prefix", F.explode("prefixes"))
+    present = leaves.select("prefix", F.struct("home", "part", "parts", "role").alias("other")).distinct()
+    both_roles = F.array("role", "other.role")
+    all_linked = (F.col("home") == F.col("other.home")) & (F.col("role") == CORE)
+    none_linked = F.array_contains(both_roles, LONER) & ~F.array_contains(both_roles, _UNCROWDED)
+    meetings = (
+        leaves.select("prefix", "home", "role")
+        .distinct()
+        .join(present, "prefix")
+        .where(~all_linked & ~none_linked)
+        .groupBy("prefix", "home")
+        .agg(F.collect_list("other").alias("others"))
+    )
+    met = lookup(leaves, meetings, ["prefix", "home"], "node", "inner")
+    distinct = met.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("others"))).alias("others"))
+    return distinct.select("node", F.explode("others").alias("other"))
 
 
 def _verify_tiles(blocks: DataFrame, with_texts: TextJoin, forest: Forest) -> DataFrame:
-    """Send each text to the tiles of its block, and tally the links in every tile."""
-    present = blocks.select(F.explode("prefixes").alias("prefix"), "home", "parts", "core").distinct()
-    others = present.selectExpr("prefix", "home AS other_home", "parts AS other_parts")
-    meetings = present.join(others, "prefix").where("home != other_home OR NOT core")
-    meetings = meetings.select("home", "other_home", "other_parts").distinct()
-
-    own, other = F.struct("home", "part"), F.expr("struct(other_home AS home, other_part AS part)")
+    """Send each text to the tiles that its block forms with its partners, and tally the links in every tile."""
+    own, other = F.struct("home", "part", "parts", "role"), F.col("other")
     places, counts = materialize_counting(
-        lookup(blocks, meetings, "home", "node", "inner")
-        .withColumn("other_part", count_up_to(F.col("other_parts")))
-        .select(
+        blocks.join(_partners(blocks), "node").select(
             "node",
             "digest",
             "copies",
-            F.least(own, other).alias("first"),
-            F.greatest(own, other).alias("second"),
+            F.least(own, other).dropFields("role").alias("first"),
+            F.greatest(own, other).dropFields("role").alias("second"),
             (own <= other).alias("in_first"),
             (own >= other).alias("in_second"),
-            F.greatest("parts", "other_parts").alias("parts"),
         )
     )
-    turn = F.hash("first.home", "second.home") + F.col("first.part") * F.col("parts") + F.col("second.part")
+    turn = F.hash("first.home", "second.home") + F.expr("first.part * second.parts + second.part")
     tiles = with_texts(places, counts["rows"])
     return map_tiles(tiles, ["first", "second"], turn, TALLY, partial(_verify, forest=forest))
 
 
-def _shingled(rows: pa.RecordBatch, forest: Forest) -> tuple[pa.RecordBatch, list[np.ndarray]]:
-    """The rows whose text is the one that their node stands for, and their shingle sets."""
-    texts = rows["text"]
-    sets = [one for part in slices(texts) for one in shingle_sets(texts[part], forest.shingle_words)]
-    meant = [row for row, digest in enumerate(rows["digest"].to_pylist()) if set_digest(sets[row]) == digest]
-    return rows.drop_columns("text").take(pa.array(meant, pa.int64())), [sets[row] for row in meant]
-
-
 def _verify(tile: pa.RecordBatch, forest: Forest) -> Columns:
-    tile, sets = _shingled(tile, forest)
+    tile, sets = shingled(tile, forest.shingle_words)
     in_first, in_second = (tile[side].to_numpy(zero_copy_only=False) for side in ("in_first", "in_second"))
     first, second = np.flatnonzero(in_first), np.flatnonzero(in_second)
     sizes, threshold = np.array(list(map(len, sets))), forest.exact_threshold
-    common = _overlaps(sets, in_first, in_second)
+    common = overlaps(sets, in_first, in_second)
     union = sizes[first, None] + sizes[second] - common
     linked = common * threshold.denominator >= union * threshold.numerator
     left, right = np.nonzero(np.triu(linked, 1) if np.array_equal(first, second) else linked)
     return tally(tile["node"].to_numpy(), tile["copies"].to_numpy(), first[left], second[right])
-
-
-def _overlaps(sets: list[np.ndarray], in_first: np.ndarray, in_second: np.ndarray) -> np.ndarray:
-    """How many shingles each first set shares with each other second set, as products of 0/1 matrices."""
-    shingles = np.concatenate(sets)
-    order = np.argsort(shingles)
-    shingles, owner = shingles[order], np.repeat(np.arange(len(sets)), list(map(len, sets)))[order]
-    starts = np.flatnonzero(np.concatenate([[True], shingles[1:] != shingles[:-1]]))
-    times = np.diff(starts, append=len(shingles))
-    shared = times > 1
-    for side in (in_first, in_second):
-        shared &= np.logical_or.reduceat(side[owner], starts)
-    owner, column = owner[np.repeat(shared, times)], np.repeat(np.arange(shared.sum()), times[shared])
-
-    common = np.zeros((in_first.sum(), in_second.sum()), np.int64)
-    for start in range(0, shared.sum(), _SHINGLES_PER_PRODUCT):
-        part = slice(*np.searchsorted(column, [start, start + _SHINGLES_PER_PRODUCT]))
-        has = np.zeros((len(sets), column[part][-1] + 1 - start), np.float32)
-        has[owner[part], column[part] - start] = 1
-        common += (has[in_first] @ has[in_second].T).astype(np.int64)
-    return common

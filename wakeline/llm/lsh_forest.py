@@ -6,7 +6,6 @@ leaves of its prefix trie from left to right, so all texts below one prefix stan
 
 from __future__ import annotations
 
-import hashlib
 import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
@@ -14,44 +13,17 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.arrays import from_texts, owners_of, rows_to_binary, scramble
+from wakeline.llm.arrays import from_texts, rows_to_binary, scramble
+from wakeline.llm.shingles import set_digest, shingle_sets
 from wakeline.llm.tasks import Columns, count_up_to, map_batches, with_computed
-from wakeline.llm.words import NON_SPACE, Words
 
 _SYMBOL_BYTES = 2
 _SHINGLES_AT_ONCE = 512
 
 
-def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
-    """Per text, the sorted, distinct 64-bit hashes of its runs of ``width`` lower-cased words.
-
-    A text with fewer words has them all as its one shingle, and a text without words has none.
-    """
-    words = Words.of(pc.utf8_lower(texts), NON_SPACE)
-    # Zeros after each text keep its shingles from reaching into the next one.
-    spaced = np.zeros(len(words.starts) + width * len(texts), np.uint64)
-    spaced[np.arange(len(words.starts)) + width * owners_of(words.bounds)] = words.hashes()
-    rolled = np.zeros(len(spaced) - width + 1, np.uint64)
-    for step in range(width):
-        rolled *= np.uint64(0x9E3779B97F4A7C15)
-        rolled += spaced[step : step + len(rolled)]
-    hashes, sets = scramble(rolled), []
-    for text, count in enumerate(np.diff(words.bounds).tolist()):
-        start = words.bounds[text] + width * text
-        found = np.sort(hashes[start : start + max(count - width + 1, min(count, 1))])
-        sets.append(np.concatenate([found[:1], found[1:][found[1:] != found[:-1]]]))
-    return sets
-
-
-def set_digest(shingles: np.ndarray) -> bytes | None:
-    """Sixteen bytes that stand for a shingle set; none for the empty set."""
-    return hashlib.blake2b(shingles, digest_size=16).digest() if len(shingles) else None
-
-
 def _minima(shingles: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
     """The least value of the shingles under each of the permutations "multiply modulo 2 ** 32"."""
     values = shingles.astype(np.uint32) | np.uint32(1)
