@@ -29,12 +29,16 @@ def abusive(doc_id: int) -> tuple[str, tuple[int, int, int]]:
 
 def graded(doc_id: int) -> tuple[str, int]:
     words = prose(doc_id, 30 + doc_id % 90).split()
-    spoiled = {0: "### ".join(words), 1: "!! ".join(words).upper(), 2: " ".join(w for w in words[:6] for _ in range(12))}
+    spoiled = {
+        0: "### ".join(words), 1: "!! ".join(words).upper(), 2: " ".join(w for w in words[:6] for _ in range(12))
+    }
     return (spoiled[doc_id % 10], 0) if doc_id % 10 in spoiled else (" ".join(words), 1)
 
 
 def test_a_sample_is_bounded_weighted_and_holds_each_text_once(spark):
-    table = documents(spark, [*((n, f"text {n}") for n in range(100)), *((n, "copy") for n in (100, 101, 101)), (102, None)])
+    table = documents(
+        spark, [*((n, f"text {n}") for n in range(100)), *((n, "copy") for n in (100, 101, 101)), (102, None)]
+    )
     labels = [*((n, 0) for n in range(100)), (100, 1), (101, 1), (101, 0), (102, 1), (103, None), (None, 1), (999, 1)]
     sample = labelled_sample(table, spark.createDataFrame(labels, "doc_id long, bad int"), ["bad"], 20).collect()
     assert sorted((row.targets, row.weight) for row in sample) == [([0], 5.0)] * 20 + [([1], 1.0)] * 2
@@ -66,7 +70,9 @@ def test_the_chain_tells_the_kinds_of_unseen_texts(spark, monkeypatch):
 
 
 def test_seeds_sort_only_toxic_examples_into_kinds(spark):
-    examples = spark.createDataFrame([("a Blorp.", [1]), ("a blorp", [0]), ("blorpish", [1])], "text string, targets array<int>")
+    examples = spark.createDataFrame(
+        [("a Blorp.", [1]), ("a blorp", [0]), ("blorpish", [1])], "text string, targets array<int>"
+    )
     seeded = with_seeded_categories(examples, {"rude": ["blorp"], "menacing": ["grumble"]})
     assert [row.targets for row in seeded.collect()] == [[1, 0, 1], [0, 0, 0], [0, 0, 1]]
 

@@ -31,7 +31,9 @@ def brute_force(text: str | None, templates) -> tuple:
 
 def assert_complete(spark, rows, templates) -> None:
     table = documents(spark, rows).withColumns(dict.fromkeys(["row", "matches", "id"], F.lit("x")))
-    found = [(row.doc_id, row.n_words, tuple(map(tuple, row.matches))) for row in scan_licenses(table, templates).collect()]
+    found = [
+        (row.doc_id, row.n_words, tuple(map(tuple, row.matches))) for row in scan_licenses(table, templates).collect()
+    ]
     assert Counter(found) == Counter((doc_id, *brute_force(text, templates)) for doc_id, text in rows)
 
 
@@ -49,14 +51,19 @@ def test_the_filters_lose_no_block(spark):
 def test_notices_are_found_at_any_offset_in_odd_long_and_repeated_rows(spark):
     lines = ["Released under the MIT License.", "CC-BY-NC cc by nc", "under the MIT licenseé", "mit license under the"]
     texts = [*ODD_TEXTS, *(f"{prose(shift, shift)} {line}" for line in lines for shift in range(18))]
-    texts += [f"{prose(1, 45)} {notice.text}" for notice in NOTICES] + [prose(2, 20_000) + " Apache License, Version 2.0"]
+    texts += [f"{prose(1, 45)} {notice.text}" for notice in NOTICES]
+    texts.append(prose(2, 20_000) + " Apache License, Version 2.0")
     rows = [*enumerate(texts), (20, texts[20]), (None, "cc by nc")]
     assert_complete(spark, rows, (*BASE_PHRASES, *NOTICES))
 
 
 def test_a_reworded_notice_is_labelled_and_prose_is_not(spark):
-    reworded = "Permission is granted, free of charge, to any person getting a copy of this software and documentation files"
-    table = documents(spark, [(1, f"{prose(1, 70)} {reworded}"), (2, "This software is free and any person may copy it.")])
+    reworded = (
+        "Permission is granted, free of charge, to any person getting a copy of this software and documentation files"
+    )
+    table = documents(
+        spark, [(1, f"{prose(1, 70)} {reworded}"), (2, "This software is free and any person may copy it.")]
+    )
     labels = {row.doc_id: {match.label for match in row.matches} for row in scan_licenses(table).collect()}
     assert labels == {1: {"mit"}, 2: set()}
     assert scan_licenses(table.limit(0)).collect() == []

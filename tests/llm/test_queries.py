@@ -110,7 +110,8 @@ def test_license_findings(spark, sample, texts):
         runs = ((at, " ".join(words[at : at + size])) for size in (3, 4) for at in range(len(words) - size + 1))
         places = {at: phrases[run] for at, run in runs if run in phrases}
         base = sorted(set(places.values()))
-        assert row[1:6] == (len(words), len(places), min(places, default=None), max(places, default=None), ",".join(base))
+        first, last = min(places, default=None), max(places, default=None)
+        assert row[1:6] == (len(words), len(places), first, last, ",".join(base))
         assert set(base) <= set(row.labels.split(",")) and (row.score > 0) == bool(row.labels)
     assert {"", "gpl", "mit"} <= {row.labels for row in rows.values()}
 

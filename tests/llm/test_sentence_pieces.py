@@ -30,7 +30,9 @@ def library() -> SentencePieceProcessor:
     return SentencePieceProcessor(model_file=str(tokenizer_file(PIECE_MODEL)))
 
 
-@given(st.lists(st.text(max_size=60) | st.text("ab  e\r\n=-▁é", max_size=200), max_size=5), st.booleans(), st.booleans())
+@given(
+    st.lists(st.text(max_size=60) | st.text("ab  e\r\n=-▁é", max_size=200), max_size=5), st.booleans(), st.booleans()
+)
 @settings(deadline=None, database=None, max_examples=300)
 def test_any_text_gets_the_ids_of_the_library(vocabulary, library, texts, begin, end):
     found = to_lists(*vocabulary.encode(pa.array(texts, pa.string()), begin, end)).to_pylist()

@@ -17,8 +17,8 @@ ODD_TEXTS = [
     "  two  spaces   and a tail  ",
     "line\r\nbreaks\n\n\nand\ttabs\x0b\x0c",
     "nul\x00inside \x1c and \x7f",
-    "no break 　 wide  \u0085 spaces᠎ x",
-    "Ünïcödé 漢字のテキスト 😀👩‍👩‍👧 \U0010ffff",
+    "no\u00a0break \u3000 wide\u2003 \u0085 spaces\u180e x",
+    "Ünïcödé 漢字のテキスト 😀👩\u200d👩\u200d👧 \U0010ffff",
     "<s> </s> <unk> <0x41> ▁mark ▁▁ a   <|endoftext|> b<|endoftext|><|endoftext",
     "it's we're I'll 'quoted' 1234567 3.14",
 ]
