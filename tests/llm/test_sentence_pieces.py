@@ -20,9 +20,11 @@ from wakeline.llm.tokenizer_files import tokenizer_file
 LONG_TEXTS = [prose(1, 50_000), prose(2, 5_000).replace(" ", ""), " " * 333 + "a" * 777, "漢字" * 400 + "=" * 200]
 
 
-@pytest.fixture(scope="module")
-def vocabulary() -> Vocabulary:
-    return Vocabulary(tokenizer_file(PIECE_MODEL))
+@pytest.fixture(scope="module", params=[sentence_pieces._STRETCH, 3], ids=["usual stretches", "tiny stretches"])
+def vocabulary(request):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(sentence_pieces, "_STRETCH", request.param)
+        yield Vocabulary(tokenizer_file(PIECE_MODEL))
 
 
 @pytest.fixture(scope="module")

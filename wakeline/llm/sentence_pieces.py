@@ -7,12 +7,17 @@ characters, so each distinct segment of a batch is worked out once.
 
 The sentencepiece library supplies the vocabulary and the normalizer. It also encodes and decodes the
 same Arrow batches, and any difference fails the job.
+
+A very long text is handled in stretches, which bounds the memory of both sides. They are cut at a space
+that no piece can span; a model puts that space back in front of each stretch and drops it when decoding.
 """
 
 from __future__ import annotations
 
 import heapq
 import re
+from collections.abc import Iterator
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -23,12 +28,14 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from wakeline.llm.arrays import bounds_of, from_lists, from_texts, ranges, to_binary, to_lists
-from wakeline.llm.tasks import Columns, text_or_empty, with_computed
+from wakeline.llm.tasks import Columns, slices, text_or_empty, with_computed
 
 _SPACE_MARK = "▁"
 _NO_MERGE = (1 << 31) - 1
 _MERGED_AWAY = -1
 _LONGEST_LOCKSTEP_SEGMENT = 64
+_STRETCH = 1 << 18
+_IDS_AT_ONCE = 1 << 19
 
 
 class Vocabulary:
@@ -60,6 +67,11 @@ class Vocabulary:
         within = [spelled[piece].encode() if is_text[piece] else opening[piece] for piece in ids]
         self.surfaces = pa.array([*within, *opening, b"\xff"], pa.large_binary())
 
+        adds_space = library.normalize("a") == _SPACE_MARK + "a"
+        endings = "".join(chr(code) for code in range(0x21, 0x7F) if adds_space and not self.may_join[code, 0x20])
+        self.seam = re.compile(rf"(?<=[{re.escape(endings)}]) (?=[!-~])" if endings else "(?!)")
+        self.opens_word = np.array([len(first) > 0 and b" " + first == later for first, later in zip(opening, within)])
+
     def _index_merges(self, pieces: dict[str, int]) -> None:
         def symbol(text: str) -> int | None:
             return pieces.get(text, self.size + ord(text) if len(text) == 1 else None)
@@ -146,10 +158,8 @@ class Vocabulary:
         emits = unknown | opens_character & (of_byte != _MERGED_AWAY)
         return np.where(unknown, self.byte_ids[data], of_byte)[emits].astype(np.int32), bounds_of(emits)[byte_bounds]
 
-    def encode(self, texts: pa.Array, begin: bool, end: bool) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts and the bounds of each."""
-        originals = texts.to_pylist()
-        normalized = [self.library.normalize(text).replace(_SPACE_MARK, " ") for text in originals]
+    def _encode_stretches(self, stretches: list[str]) -> pa.Array:
+        normalized = [self.library.normalize(text).replace(_SPACE_MARK, " ") for text in stretches]
         data, text_bounds = from_texts(pa.array(normalized, pa.large_string()))
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = ~self.may_join.ravel().take(data[:-1].astype(np.uint16) << 8 | data[1:])
@@ -157,22 +167,38 @@ class Vocabulary:
         cuts = np.flatnonzero(is_cut)
         segments = to_binary(data, cuts).dictionary_encode()
         ids, bounds = from_lists(to_lists(*self._encode_segments(segments.dictionary)).take(segments.indices))
-        bounds = bounds[np.searchsorted(cuts, text_bounds)]
+        encoded = to_lists(ids, bounds[np.searchsorted(cuts, text_bounds)])
+
+        checked = stretches[:: self.check_every]
+        for text, ours, theirs in zip(checked, self._checked(encoded), map(self.library.encode, checked)):
+            if ours != theirs:
+                raise ValueError(f"sentencepiece encodes this text differently: {text!r:.200}")
+        return encoded
+
+    def _checked(self, lists: pa.Array) -> Iterator[list[int]]:
+        return (lists[row].values.to_numpy().tolist() for row in range(0, len(lists), self.check_every))
+
+    def _stretches(self, text: str) -> Iterator[str]:
+        start = 0
+        while seam := self.seam.search(text, start + _STRETCH):
+            yield text[start : seam.start()]
+            start = seam.end()
+        yield text[start:]
+
+    def encode(self, texts: pa.Array, begin: bool, end: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts and the bounds of each."""
+        cut = pa.array([list(self._stretches(text)) for text in texts.to_pylist()], pa.list_(pa.string()))
+        parts = [self._encode_stretches(cut.values[part].to_pylist()) for part in slices(cut.values)]
+        ids, bounds = from_lists(pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks())
+        bounds = bounds[cut.offsets.to_numpy()]
         if begin:
             ids, bounds = np.insert(ids, bounds[:-1], self.library.bos_id()), bounds + np.arange(len(bounds))
         if end:
             ids, bounds = np.insert(ids, bounds[1:], self.library.eos_id()), bounds + np.arange(len(bounds))
-
-        for row in range(0, len(originals), self.check_every):
-            expected = self.library.encode(originals[row], add_bos=begin, add_eos=end)
-            if ids[bounds[row] : bounds[row + 1]].tolist() != expected:
-                raise ValueError(f"sentencepiece encodes this text differently: {originals[row]!r:.200}")
         return ids, bounds
 
-    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
-        """The text of each list of ids."""
-        if len(ids) and not 0 <= ids.min() <= ids.max() < self.size:
-            raise ValueError(f"ids must be from 0 to {self.size - 1}")
+    def _decode_stretches(self, stretches: pa.Array) -> list[str]:
+        ids, bounds = from_lists(stretches)
         surface, is_control = ids.copy(), self.is_control[ids]
         visible = np.append(np.flatnonzero(~is_control), len(ids))
         opening = visible[np.searchsorted(visible, bounds[:-1])]
@@ -183,11 +209,27 @@ class Vocabulary:
         data, piece_bounds = from_texts(self.surfaces.take(surface))
         texts = list(map(_utf8, to_binary(data, piece_bounds[bounds]).to_pylist()))
 
-        for row in range(0, len(texts), self.check_every):
-            if texts[row] != self.library.decode([ids[bounds[row] : bounds[row + 1]].tolist()], num_threads=1)[0]:
-                raise ValueError(f"sentencepiece decodes this text differently: {texts[row]!r:.200}")
+        expected = (self.library.decode([one], num_threads=1)[0] for one in self._checked(stretches))
+        for ours, theirs in zip(texts[:: self.check_every], expected, strict=True):
+            if ours != theirs:
+                raise ValueError(f"sentencepiece decodes this text differently: {ours!r:.200}")
         return texts
 
+    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
+        """The text of each list of ids."""
+        if len(ids) and not 0 <= ids.min() <= ids.max() < self.size:
+            raise ValueError(f"ids must be from 0 to {self.size - 1}")
+        cuts, counts = [], []
+        for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+            # The first word is no seam: it may be the text's opening, which loses its space.
+            words = np.flatnonzero(self.opens_word[ids[start:end]]) if end - start > _STRETCH else np.zeros(0, int)
+            seams = words[1:][np.diff(words // _STRETCH) > 0]
+            cuts += [start, *(start + seams)]
+            counts.append(1 + len(seams))
+        stretches = to_lists(ids, np.array([*cuts, len(ids)]))
+        texts = (text for part in slices(stretches, _IDS_AT_ONCE) for text in self._decode_stretches(stretches[part]))
+        return [" ".join(islice(texts, count)) for count in counts]
+
 
 def _utf8(data: bytes) -> str:
     """The text, with one replacement character for each byte that is not valid UTF-8."""
