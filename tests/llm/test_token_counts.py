@@ -11,10 +11,11 @@ from tokenizers import Tokenizer
 
 from tests.llm.texts import ODD_TEXTS, documents, prose
 from wakeline.llm.corpus import BYTE_TOKENIZER
-from wakeline.llm.token_counts import Counter, count_tokens
+from wakeline.llm.pre_tokens import Counter
+from wakeline.llm.token_counts import count_tokens
 from wakeline.llm.tokenizer_files import tokenizer_file
 
-AWKWARD = [*" \n\t'!1aé漢😀 　\u0085\x1c", "  ", "'re", "'ll", " the", "<|endoftext|>", "<|end"]
+AWKWARD = [*" \n\t'!1aé漢😀\u00a0\u3000\u0085\x1c", "  ", "'re", "'ll", " the", "<|endoftext|>", "<|end"]
 
 
 @pytest.fixture(scope="module")
@@ -30,8 +31,20 @@ def whole():
 
 @given(st.lists(st.text(max_size=40) | st.lists(st.sampled_from(AWKWARD)).map("".join), min_size=1, max_size=4))
 @settings(deadline=None, database=None, max_examples=300)
-def test_counting_distinct_words_equals_encoding_whole_texts(counter, whole, texts):
-    assert counter.count(pa.array(texts))[0].tolist() == list(map(whole, texts))
+def test_counting_distinct_pre_tokens_equals_encoding_whole_texts(counter, whole, texts):
+    assert counter.count(pa.array(texts)).tolist() == list(map(whole, texts))
+
+
+def test_boundaries_are_those_of_the_library(counter):
+    rng = random.Random(1)
+    pieces = [piece for piece in AWKWARD if "|" not in piece] + [*"stmdvel"]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(12))) for _ in range(20_000)]
+    texts.append("".join(f"{character} {character * 2}a{character}1" for character in map(chr, range(0x3100))))
+    cuts, _, bounds = counter.scan(pa.array(texts))
+    for text, first, last in zip(texts, bounds, bounds[1:]):
+        data, own = text.encode(), cuts[first : last + 1] - cuts[first]
+        expected = [text[start:end] for _, (start, end) in counter.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+        assert [data[start:end].decode() for start, end in zip(own, own[1:])] == expected
 
 
 @pytest.mark.parametrize(("chunk_size", "overlap"), [(40, 20), (200, 2)], ids=["merging", "widening"])

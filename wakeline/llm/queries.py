@@ -14,8 +14,9 @@ from wakeline.llm.license_templates import BASE_PHRASES, NOTICES
 from wakeline.llm.licenses import scan_licenses
 from wakeline.llm.lsh_forest import Forest
 from wakeline.llm.mixing import mix_sources
+from wakeline.llm.pre_tokens import Counter
 from wakeline.llm.sharding import shard_by_bytes
-from wakeline.llm.token_counts import Counter, count_tokens
+from wakeline.llm.token_counts import count_tokens
 from wakeline.llm.tokenizer_files import tokenizer_file
 from wakeline.llm.training import PER_CLASS
 

@@ -10,86 +10,25 @@ boundary in common, their overlap is widened, and at last they are encoded as on
 
 from __future__ import annotations
 
-import json
-import os
 from collections.abc import Iterator
 from functools import partial
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from wakeline.functions.text import stored_bytes
-from wakeline.llm.arrays import bounds_of, from_texts, to_binary
+from wakeline.llm.arrays import bounds_of, from_texts
+from wakeline.llm.pre_tokens import Counter
 from wakeline.llm.tasks import Columns, map_batches, slices, text_or_empty, with_computed
 from wakeline.plans.joins import shuffle_partitions
 from wakeline.plans.scratch import materialize_counting
 
 _WIDENING = 8
-_PATTERN_LOOKAHEAD = 2
-_SLICE_BYTES = 1 << 24
-_ENCODED_BYTES_AT_ONCE = 1 << 16
-
-# The last two UTF-8 bytes of every non-ASCII character that any Unicode version counts as white space.
-_WIDE_SPACE_ENDINGS = [
-    int.from_bytes(character.encode()[-2:], "big")
-    for character in map(chr, range(0x80, 0x3001))
-    if character.isspace() or character == "\u180e"
-]
-
-
-class Counter:
-    """A tokenizer file of the ``tokenizers`` library, checked for what splicing relies on."""
-
-    def __init__(self, tokenizer_file: str | Path) -> None:
-        definition = Path(tokenizer_file).read_text("utf-8")
-        settings = json.loads(definition)
-        split, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
-        if (
-            settings["normalizer"]
-            or settings["model"].get("dropout")
-            or (split.get("type"), split.get("add_prefix_space"), split.get("use_regex", True))
-            != ("ByteLevel", False, True)
-            or any(one["lstrip"] or one["rstrip"] or one["single_word"] or " " in one["content"] for one in added)
-        ):
-            raise ValueError(f"{tokenizer_file} is no plain byte-level tokenizer, so no boundary is proven stable")
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.tokenizer.post_processor = None
-        self.sight = _PATTERN_LOOKAHEAD + max((len(one["content"]) for one in added), default=0)
-        """How many characters after a boundary can have a say in it."""
-
-    def count(self, texts: pa.Array) -> Columns:
-        """The tokens of each text.
-
-        A space after anything but white space always opens a pre-token, so texts are cut there and
-        the library encodes each distinct word of the batch once.
-        """
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        data, text_bounds = from_texts(texts)
-        spaces = np.flatnonzero((data[2:] == 0x20) & (data[1:-1] > 0x20)) + 2
-        endings = data[spaces - 2].astype(np.uint16) << 8 | data[spaces - 1]
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces[~np.isin(endings, _WIDE_SPACE_ENDINGS)]] = is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        words = to_binary(data, cuts).dictionary_encode()
-        distinct = words.dictionary.cast(pa.large_string())
-        counts = np.zeros(len(distinct), np.int32)
-        for part in slices(distinct, _ENCODED_BYTES_AT_ONCE):
-            encoded = self.tokenizer.encode_batch_fast(distinct[part].to_pylist(), add_special_tokens=False)
-            counts[part] = list(map(len, encoded))
-        return [np.diff(bounds_of(counts[words.indices.to_numpy()])[np.searchsorted(cuts, text_bounds)])]
-
-    def boundaries(self, chunk: str) -> tuple[int, np.ndarray]:
-        """The chunk's tokens, and for each boundary out of sight of its end, its offset and the tokens before it."""
-        encoded = self.tokenizer.encode(chunk, add_special_tokens=False)
-        opening = np.flatnonzero(np.diff(encoded.word_ids, prepend=-1))
-        marks = np.column_stack([np.array([start for start, _ in encoded.offsets])[opening], opening])
-        return len(encoded), marks[marks[:, 0] <= len(chunk) - self.sight]
+_SLICE_BYTES = 1 << 23
+_CHUNKS_PER_TASK = 64
+_EXTENT = "key long, extent struct<start: long, head: int, stop: long, tail: int>"
 
 
 def count_tokens(
@@ -108,8 +47,9 @@ def count_tokens(
     others = F.struct("*").withField("n_bytes", stored_bytes(text_col)).dropFields("n_tokens")
     rows = documents.select(others.alias("row"), text_or_empty(text_col).alias("text"))
     is_huge = F.col("row.n_bytes") > chunk_size
-    short = with_computed(rows.where(~is_huge), F.col("text"), "n_tokens long", counter.count, _SLICE_BYTES)
-    counted = short.select("row", "n_tokens")
+    counted = with_computed(
+        rows.where(~is_huge), F.col("text"), "n_tokens long", lambda texts: [counter.count(texts)], _SLICE_BYTES
+    ).select("row", "n_tokens")
 
     huge, found = materialize_counting(rows.where(is_huge).select("row", F.monotonically_increasing_id().alias("key")))
     if found["rows"]:
@@ -125,10 +65,10 @@ def _spliced_counts(texts: DataFrame, counter: Counter, chunk_size: int, overlap
     A chunk owns the characters from ``start`` to ``stop`` and reads on for ``tail`` more, which are the
     next chunk's ``head``. A window holds only the chunks of one text, without their characters.
     """
-    length = F.length("text").cast("long")
-    starts = texts.select("key", F.explode(F.sequence(F.lit(0), length - 1, F.lit(chunk_size))).alias("start"))
-    wanted = _with_extents(starts.withColumn("head", F.lit(overlap)))
-    chunks = _encode_chunks(wanted, texts, counter)
+    last_start = F.greatest(F.length("text").cast("long") - overlap, F.lit(0))
+    starts = texts.select("key", F.explode(F.sequence(F.lit(0), last_start, F.lit(chunk_size))).alias("start"))
+    wanted, planned = materialize_counting(_with_extents(starts.withColumn("head", F.lit(overlap))))
+    chunks = _encode_chunks(wanted, planned["rows"], texts, counter)
     while True:
         chunks, seams = materialize_counting(_spliced(chunks), failed=F.col("entry").isNull())
         if not seams["failed"]:
@@ -136,7 +76,7 @@ def _spliced_counts(texts: DataFrame, counter: Counter, chunk_size: int, overlap
         head = F.col("extent.head") * F.when(F.col("entry").isNull(), _WIDENING).otherwise(1)
         widened = chunks.withColumns({"start": F.col("extent.start"), "head": head, "encoded": F.col("extent")})
         wanted = _with_extents(widened.where(F.col("head") <= chunk_size))
-        anew = _encode_chunks(wanted.where("extent != encoded"), texts, counter)
+        anew = _encode_chunks(wanted.where("extent != encoded"), 2 * seams["failed"], texts, counter)
         chunks = anew.union(wanted.where("extent = encoded").select(anew.columns))
 
 
@@ -147,14 +87,11 @@ def _with_extents(chunks: DataFrame) -> DataFrame:
     return chunks.withColumn("extent", F.struct("start", "head", stop.alias("stop"), tail.alias("tail")))
 
 
-_EXTENT = "key long, extent struct<start: long, head: int, stop: long, tail: int>"
-
-
-def _encode_chunks(wanted: DataFrame, texts: DataFrame, counter: Counter) -> DataFrame:
-    """Cut the wanted chunks from their texts, deal them out and encode them."""
+def _encode_chunks(wanted: DataFrame, count: int, texts: DataFrame, counter: Counter) -> DataFrame:
+    """Cut about ``count`` wanted chunks from their texts, deal them out and encode them."""
     per_text = texts.join(wanted.groupBy("key").agg(F.collect_list("extent").alias("extents")), "key")
     chunks = map_batches(per_text, f"{_EXTENT}, text string", _cut)
-    dealt = chunks.repartition(shuffle_partitions(texts), "key", "extent")
+    dealt = chunks.repartition(min(shuffle_partitions(texts), count // _CHUNKS_PER_TASK + 1), "key", "extent")
     schema = f"{_EXTENT}, tokens long, head_marks map<long, long>, tail_marks map<long, long>"
     return map_batches(dealt, schema, partial(_encode, counter=counter))
 
@@ -169,15 +106,17 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 def _encode(batches: Iterator[pa.RecordBatch], counter: Counter) -> Iterator[Columns]:
     """Per chunk its tokens, and for the boundaries in its head and tail, the tokens before them by text offset."""
-    for batch in batches:
-        counts, heads, tails = [], [], []
-        for extent, text in zip(batch["extent"].to_pylist(), batch["text"]):
-            count, marks = counter.boundaries(text.as_py())
-            marks[:, 0] += extent["start"]
-            counts.append(count)
-            heads.append(dict(marks[marks[:, 0] < extent["start"] + extent["head"]].tolist()))
-            tails.append(dict(marks[marks[:, 0] >= extent["stop"]].tolist()) if extent["stop"] else {})
-        yield batch["key"], batch["extent"], counts, heads, tails
+    for chunks in (batch[part] for batch in batches for part in slices(batch["text"], _SLICE_BYTES)):
+        data, (cuts, tokens_before, bounds) = from_texts(chunks["text"])[0], counter.scan(chunks["text"])
+        heads, tails = [], []
+        for extent, first, last in zip(chunks["extent"].to_pylist(), bounds, bounds[1:]):
+            offset_of_byte = extent["start"] + bounds_of(data[cuts[first] : cuts[last]] & 0xC0 != 0x80)
+            offsets = offset_of_byte[cuts[first:last] - cuts[first]]
+            marks = np.column_stack([offsets, tokens_before[first:last] - tokens_before[first]])
+            is_stable = offsets <= offset_of_byte[-1] - counter.sight
+            heads.append(dict(marks[is_stable & (offsets < extent["start"] + extent["head"])].tolist()))
+            tails.append(dict(marks[is_stable & (offsets >= extent["stop"])].tolist()) if extent["stop"] else {})
+        yield chunks["key"], chunks["extent"], np.diff(tokens_before[bounds]), heads, tails
 
 
 def _spliced(chunks: DataFrame) -> DataFrame:
