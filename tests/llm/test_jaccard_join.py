@@ -74,7 +74,7 @@ def test_crowds_chains_copies_and_odd_rows_match_brute_force(no_broadcast, monke
 def test_the_threshold_is_inclusive_and_an_id_is_one_document(spark):
     words = [f"w{number}" for number in range(104)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:84]).upper()), (3, " ".join(words[-83:]))]
-    rows += [rows[1], rows[1], (None, rows[0][1]), (4, prose(1, 30)), (4, prose(2, 30))]
+    rows += [rows[1], (2, rows[1][1].lower()), (None, rows[0][1]), (4, prose(1, 30)), (4, prose(2, 30))]
     assert found(jaccard_join(documents(spark, rows))) == {1: (1, 1), 2: (1, 1), 3: (3, 0), 4: (4, 0)}
 
 

@@ -60,9 +60,11 @@ def jaccard_join(
     texts = documents.select(F.col(id_col).cast("long").alias("id"), text_or_empty(text_col).alias("text"))
     texts = texts.dropna(subset="id")
     signed = materialize(forest.sign(texts))
-    by_id = signed.groupBy("id").agg(F.min("digest").alias("digest"), F.count("*").alias("times"))
+    content = F.min(F.when(F.col("size") > 0, F.struct("digest", "size"))).alias("content")
+    by_id = signed.groupBy("id").agg(content, F.count("*").alias("times")).select("id", "content.*", "times")
     members, counts = materialize_counting(by_id, repeated=F.col("times") > 1)
-    nodes = materialize(members.dropna().groupBy("digest").agg(F.min("id").alias("node"), F.count("*").alias("copies")))
+    copies = members.dropna().groupBy("digest", "size")
+    nodes = materialize(copies.agg(F.min("id").alias("node"), F.count("*").alias("copies")))
 
     def with_texts(rows: DataFrame, count: int) -> DataFrame:
         joined = texts.withColumnRenamed("id", "node").join(broadcast_if_few(rows, count), "node")
@@ -71,7 +73,7 @@ def jaccard_join(
     blocks = _blocks(_candidates(signed, nodes, forest), with_texts, forest, block_nodes)
     in_cores = blocks.where(F.col("role") == CORE).selectExpr("node", "home_copies - copies AS links", "home AS root")
     tallies = materialize(_verify_tiles(blocks, with_texts, forest).unionByName(in_cores))
-    found = classes(members.drop("times"), nodes, tallies)
+    found = classes(members.select("id", "digest"), nodes, tallies)
     return found.select(F.col("id").alias(id_col), "class_id", "n_links", "n_copies", "kept")
 
 
@@ -108,8 +110,7 @@ def _candidates(signed: DataFrame, nodes: DataFrame, forest: Forest) -> DataFram
         .groupBy("node")
         .agg(F.min("anchor").alias("anchor"), F.collect_set("prefix").alias("prefixes"), F.max("crowd").alias("crowd"))
     )
-    sizes = signed.groupBy(F.col("id").alias("node")).agg(F.max("size").alias("size"))
-    return materialize(anchored.join(nodes, "node").join(sizes, "node"))
+    return materialize(anchored.join(nodes, "node"))
 
 
 def _parts(block_nodes: int) -> Column:

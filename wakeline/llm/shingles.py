@@ -42,10 +42,11 @@ def set_digest(shingles: np.ndarray) -> bytes | None:
 
 
 def shingled(rows: pa.RecordBatch, width: int) -> tuple[pa.RecordBatch, list[np.ndarray]]:
-    """The rows whose ``text`` has their ``digest``, which another text under the same id has not, and their sets."""
+    """Per ``node`` one row whose ``text`` has its ``digest``, as others under its id may not, and their sets."""
     texts = rows["text"]
     sets = [one for part in slices(texts) for one in shingle_sets(texts[part], width)]
-    meant = [row for row, digest in enumerate(rows["digest"].to_pylist()) if set_digest(sets[row]) == digest]
+    given = enumerate(zip(rows["node"].to_pylist(), rows["digest"].to_pylist()))
+    meant = list({node: row for row, (node, digest) in given if set_digest(sets[row]) == digest}.values())
     return rows.drop_columns("text").take(pa.array(meant, pa.int64())), [sets[row] for row in meant]
 
 
