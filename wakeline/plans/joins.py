@@ -15,6 +15,7 @@ _SAMPLE_SHARE = 0.02
 _LEAST_SAMPLED_ROWS = 10
 _MOST_HOT_KEYS = 256
 _SALTS_PER_TASK = 2
+_LEAST_SALTS = 16
 
 # How much larger rows are in memory than in Parquet, and the size of a row that holds one hash.
 _COMPRESSION = 8
@@ -65,7 +66,9 @@ def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     if tuple(keys) not in known:
         known[tuple(keys)] = _frequent_keys(facts.select(F.xxhash64(*keys).alias("key")))
     slots = _SALTS_PER_TASK * shuffle_partitions(facts)
-    return {key: math.ceil(share * slots) for key, share in known[tuple(keys)].items() if share * slots > 1}
+    needed = {key: math.ceil(share * slots) for key, share in known[tuple(keys)].items()}
+    # Salts are hashed to tasks, so a mere few of them would often meet again.
+    return {key: max(salts, _LEAST_SALTS) for key, salts in needed.items() if salts > 1}
 
 
 def _frequent_keys(hashes: DataFrame) -> dict[int, float]:
