@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -51,10 +51,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     The table survives the loss of any executor. Unlike a checkpoint it can be read by column, and
     Spark learns its true size, so later joins are planned on facts and not on compounded estimates.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "table") + "/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` what ``compute`` returns, and release the scratch tables that it made on the way."""
+    folder = scratch_folder(spark, "table")
+    with scratch_scope():
+        return _written(compute(), folder)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def materialize_counting(rows: DataFrame, **conditions: Column) -> tuple[DataFrame, dict[str, int]]:
