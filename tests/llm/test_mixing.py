@@ -70,6 +70,7 @@ def test_odd_and_repeated_rows_are_documents_of_their_own(spark):
     rows = [(n, "a", text) for n, text in enumerate(ODD_TEXTS)] + [(None, "a", "no id"), *[(20, "a", "one two")] * 3]
     table = spark.createDataFrame(rows, SCHEMA).withColumns(dict.fromkeys(["key", "size", "row"], F.lit("mine")))
     mix = mix_sources(table, cycling_weights, share=2, block_size=4)
+    assert "Broadcast" not in mix.spans._jdf.queryExecution().executedPlan().toString()
     sizes = [(doc_id, len((text or "").encode().split())) for doc_id, _, text in rows]
     assert Counter(row[:2] + (row.taken,) for row in mix.usage().collect()) == Counter((*s, 2 * s[1]) for s in sizes)
     expected = [(*row, "mine", "mine", "mine") for row, (_, size) in zip(rows, sizes) if size]

@@ -246,7 +246,8 @@ def _spans(slots: DataFrame, layout: DataFrame, block_size: int) -> DataFrame:
         .groupBy("source_number", "block")
         .agg(F.collect_list(F.struct("key", "offset", "size")).alias("documents"))
     )
-    filled = slots.join(blocks, ["source_number", "block"]).select("*", F.inline("documents"))
+    # Spark would estimate the slots by the few shard numbers that they come from, and broadcast them.
+    filled = slots.hint("merge").join(blocks, ["source_number", "block"]).select("*", F.inline("documents"))
     block_start = F.col("block") * block_size
     start = F.greatest("offset", block_start)
     end = F.least(F.col("offset") + F.col("size"), block_start + F.col("length"))
