@@ -43,6 +43,12 @@ def test_fewer_candidates_than_k_are_all_returned(spark, exclude):
     assert sorted(map(tuple, result.collect())) == brute_force(vectors, [1, 2, 3], 5, exclude)
 
 
+def test_scores_are_exact_up_to_64_bits_and_clipped_beyond(spark):
+    table = spark.createDataFrame([(1, [2.0**50, 1 / 256]), (2, [3 / 256, -1 / 256]), (3, [-(2.0**50), 0.0])], SCHEMA)
+    found = top_k(table.where("vec_id = 1"), table, 2).collect()
+    assert sorted(found) == [(1, 1, 2, 3 * 2**58 - 1), (1, 2, 3, -(2**63))]
+
+
 def test_an_empty_side_gives_no_rows(spark):
     table = spark.createDataFrame([(1, [1.0])], SCHEMA)
     assert top_k(table.limit(0), table, 3).count() == top_k(table, table.limit(0), 3).count() == 0

@@ -43,8 +43,8 @@ def top_k(
     the smaller id; with fewer than ``k`` candidates all are returned. Every block of the index meets
     every block of queries in a task of its own size, so neither side needs to fit anywhere.
 
-    No part is taken by null ids, null vectors, vectors with a null or non-finite component, and those
-    longer than ``2 ** 31`` once scaled, whose scores would not fit 64 bits. Shorter vectors are filled
+    No part is taken by null ids, null vectors, and vectors with a component that is null, not finite or
+    beyond ``2 ** 62`` once scaled. A score that does not fit 64 bits is clipped. Shorter vectors are filled
     up with zeros. A repeated id counts once. Other columns are ignored; an empty side gives no rows.
     """
     if min(k, scale, block_rows, block_queries) < 1:
@@ -79,7 +79,7 @@ def top_k(
 
 def _quantised(rows: DataFrame, id_col: str, vector_col: str, scale: int) -> DataFrame:
     scaled = F.transform("vector", lambda x: x.cast("double") * scale)
-    fits = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x) <= 2.0**62
+    fits = F.forall(scaled, lambda x: F.abs(x) < 2.0**62)
     usable = finite_vectors(rows, id_col, vector_col).where(fits)
     return usable.withColumn("vector", F.transform(scaled, lambda x: F.floor(x)))
 
@@ -164,9 +164,9 @@ def _search_tile(tile: pa.RecordBatch, k: int, width: int, exclude_own_id: bool)
         total = _weighted_sum(slices, weights)
         eligible = _to_bitmaps((query_ids[:, None] != ids) | (not exclude_own_id))
         query, row = np.nonzero(_select(total, eligible, k))
-        # Scores fit 64 bits, so reading the sums and undoing the base and complements may wrap around.
-        bit = (row % 64).astype(np.uint64)
-        sums = sum((digit[query, row // 64] >> bit & 1) << place for place, digit in enumerate(total[:64]))
+        # The chosen sums are read, and the base and complements undone, in integers of any width.
+        bit, weights = (row % 64).astype(np.uint64), weights.astype(object)
+        sums = sum((digit[query, row // 64] >> bit & 1).astype(object) << place for place, digit in enumerate(total))
         shift = weights.sum(axis=1) * base + np.minimum(weights, 0).sum(axis=1) * ((1 << len(slices)) - 1)
-        found.append((query_ids[query], ids[row], sums.view(np.int64) + shift[query]))
+        found.append((query_ids[query], ids[row], (sums + shift[query]).clip(-(2**63), 2**63 - 1).astype(np.int64)))
     return [np.concatenate(column) for column in zip(*found)]
