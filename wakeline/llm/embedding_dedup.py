@@ -23,11 +23,13 @@ from wakeline.llm.components import TALLY, classes, tally
 from wakeline.llm.product_quantiser import Quantiser, unit_rows
 from wakeline.llm.tasks import Columns, count_up_to, hash_sample, map_batches, map_tiles
 from wakeline.llm.vectors import count_and_width, finite_vectors
-from wakeline.plans.scratch import materialize
+from wakeline.plans.scratch import materialize, materialize_result
 
 _POINTS_PER_LIST = 16
 _LOOKUP_ROUNDING = 1e-3
 _COSINE_ROUNDING = 1e-9
+# Lists go to the tasks in turn, and the further tiles of a crowded list a large prime apart.
+_TILE_SPACING = 7919
 
 
 def _directed(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -61,24 +63,29 @@ def near_duplicate_vectors(
     """
     if not (0 < threshold <= 1 and 0 < recall <= 1) or min(sample_size, subspaces, block_nodes) < 1:
         raise ValueError("threshold and recall must be in (0, 1], and all sizes positive")
-    digest = F.when(F.col("vector").isNotNull(), F.array(F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector")))
-    members = materialize(_directed(rows, id_col, vector_col).withColumn("digest", digest))
-    nodes = materialize(
-        members.dropna()
-        .groupBy("digest")
-        .agg(F.min("id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
-    )
-    count, width = count_and_width(nodes)
-    if count:
+    vectors = _directed(rows, id_col, vector_col)
+
+    def tallies(nodes: DataFrame) -> DataFrame:
+        count, width = count_and_width(nodes)
+        if not count:
+            return rows.sparkSession.createDataFrame([], TALLY)
         sample = hash_sample(nodes, "node", count, sample_size).select("vector").toArrow()["vector"]
         sample = unit_rows(to_matrix(sample.combine_chunks(), width))
         lists = max(1, min(math.isqrt(count), len(sample) // _POINTS_PER_LIST))
         quantiser = Quantiser.fit(sample, lists, subspaces, threshold, recall)
-        index = materialize(_index(nodes, quantiser, threshold))
-        tallies = materialize(_search(index, quantiser, threshold, block_nodes))
-    else:
-        tallies = rows.sparkSession.createDataFrame([], TALLY)
-    found = classes(members.drop("vector"), nodes.drop("vector"), tallies)
+        return materialize(_search(materialize(_index(nodes, quantiser, threshold)), quantiser, threshold, block_nodes))
+
+    def components() -> DataFrame:
+        digest = F.when(F.col("vector").isNotNull(), F.array(F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector")))
+        members = materialize(vectors.withColumn("digest", digest))
+        nodes = materialize(
+            members.dropna()
+            .groupBy("digest")
+            .agg(F.min("id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
+        )
+        return classes(members.drop("vector"), nodes.drop("vector"), tallies(nodes))
+
+    found = materialize_result(rows.sparkSession, components)
     return found.selectExpr(f"id AS `{id_col}`", "n_links", "class_id AS component_id", "kept", "n_copies")
 
 
@@ -125,7 +132,7 @@ def _search(index: DataFrame, quantiser: Quantiser, threshold: float, block_node
     shared = [*keys, F.expr("query_blocks + core_blocks AS stride"), "node", "copies", "vector"]
     members = placed(visits.where("choice = 0"), "member", "query").select(*shared, "probes", "codes", "error")
     queries = placed(visits, "query", "member").select(*shared, F.col("probes")[0].alias("own_cell"))
-    turn = F.col("cell") + (F.col("member_block") * F.col("stride") + F.col("query_block")) * 7919
+    turn = F.col("cell") + (F.col("member_block") * F.col("stride") + F.col("query_block")) * _TILE_SPACING
     tiles = members.unionByName(queries, allowMissingColumns=True)
     compared = map_tiles(tiles, keys, turn, TALLY, partial(_compare, quantiser=quantiser, threshold=threshold))
     return compared.union(visits.where("core").selectExpr("node", "core_copies - copies", "core_root"))
