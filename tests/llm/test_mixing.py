@@ -62,6 +62,7 @@ def test_usage_blocks_and_passages_tell_the_same_mix(no_broadcast):
     assert sorted(block.shard * 50 + block.slot for block in blocks) == list(range(len(blocks)))
     short = Counter(block.source for block in blocks if len(block.tokens) != 16)
     assert short <= Counter({row.source: math.ceil(row.target / row.source_size) for row in usage})
+    assert mix.passages()._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(cast(") == 0
     assert Counter(token for row in mix.passages().collect() for token in row.text.split()) == tokens
     assert Counter(mix_sources(table.repartition(5), **settings).usage().collect()) == Counter(usage)
 

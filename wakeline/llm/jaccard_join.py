@@ -26,7 +26,7 @@ from wakeline.llm.lsh_forest import Forest
 from wakeline.llm.shingles import overlaps, shingled
 from wakeline.llm.tasks import Columns, broadcast_if_few, map_tiles, text_or_empty
 from wakeline.plans.joins import lookup
-from wakeline.plans.scratch import materialize, materialize_counting
+from wakeline.plans.scratch import materialize, materialize_counting, materialize_result
 
 BLOCK_NODES = 384
 """Nodes in a block. A long text counts as several."""
@@ -58,7 +58,11 @@ def jaccard_join(
     table gives an empty result.
     """
     texts = documents.select(F.col(id_col).cast("long").alias("id"), text_or_empty(text_col).alias("text"))
-    texts = texts.dropna(subset="id")
+    found = materialize_result(texts.sparkSession, partial(_classes, texts.dropna(subset="id"), forest, block_nodes))
+    return found.select(F.col("id").alias(id_col), "class_id", "n_links", "n_copies", "kept")
+
+
+def _classes(texts: DataFrame, forest: Forest, block_nodes: int) -> DataFrame:
     signed = materialize(forest.sign(texts))
     content = F.min(F.when(F.col("size") > 0, F.struct("digest", "size"))).alias("content")
     by_id = signed.groupBy("id").agg(content, F.count("*").alias("times")).select("id", "content.*", "times")
@@ -73,8 +77,7 @@ def jaccard_join(
     blocks = _blocks(_candidates(signed, nodes, forest), with_texts, forest, block_nodes)
     in_cores = blocks.where(F.col("role") == CORE).selectExpr("node", "home_copies - copies AS links", "home AS root")
     tallies = materialize(_verify_tiles(blocks, with_texts, forest).unionByName(in_cores))
-    found = classes(members.select("id", "digest"), nodes, tallies)
-    return found.select(F.col("id").alias(id_col), "class_id", "n_links", "n_copies", "kept")
+    return classes(members.select("id", "digest"), nodes, tallies)
 
 
 def drop_near_duplicates(

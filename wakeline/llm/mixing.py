@@ -154,7 +154,8 @@ class Mix:
         """Per document and epoch, the input ``row`` and its ``spans`` in order."""
         spans = F.sort_array(F.collect_list(F.struct("start", "length", *span_fields))).alias("spans")
         used = self.spans.groupBy("key", "offset", "epoch", "size").agg(spans, F.sum("length").alias("taken"))
-        key = _row_key(self.id_col, self.source_col, self.text_col)
+        # Without the very type of the stored keys, the join would shuffle the texts a second time.
+        key = _row_key(self.id_col, self.source_col, self.text_col).cast(self.layout.schema["key"].dataType)
         rows = self.documents.select(key.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
         return lookup(used, rows, "key", "offset", "inner", sample_from=self.layout)
 

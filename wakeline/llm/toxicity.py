@@ -24,7 +24,7 @@ from wakeline.llm.arrays import from_lists, owners_of, to_lists, to_matrix
 from wakeline.llm.tasks import Columns, map_batches, slices, text_or_empty, with_computed
 from wakeline.llm.training import adam, sigmoid
 from wakeline.llm.words import ALPHANUMERIC, Words
-from wakeline.plans.scratch import materialize
+from wakeline.plans.scratch import materialize, scratch_scope
 
 # Everyday English words by which examples that are labelled toxic are sorted into kinds.
 SEED_WORDS = {
@@ -157,6 +157,7 @@ def with_seeded_categories(examples: DataFrame, seeds: Mapping[str, Sequence[str
     return examples.withColumn("targets", F.array(*kinds, toxic))
 
 
+@scratch_scope()
 def fit_chain(examples: DataFrame, categories: Sequence[str], folds: int = 3, most_cues: int = 8192) -> ToxicityChain:
     """Fit a chain on a ``training.labelled_sample`` whose targets are the ``categories``, in that order.
 
