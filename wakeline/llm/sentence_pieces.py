@@ -8,16 +8,16 @@ characters, so each distinct segment of a batch is worked out once.
 The sentencepiece library supplies the vocabulary and the normalizer. It also encodes and decodes the
 same Arrow batches, and any difference fails the job.
 
-A very long text is handled in stretches, which bounds the memory of both sides. They are cut at a space
-that no piece can span; a model puts that space back in front of each stretch and drops it when decoding.
+Both sides work on *stretches*, cut at a space that no piece can span; a model puts that space back in
+front of each stretch and drops it when decoding. For encoding these are the batch's distinct words, which
+cover all of its texts, and some texts are compared whole as well. For decoding only very long lists are cut.
 """
 
 from __future__ import annotations
 
 import heapq
 import re
-from collections.abc import Iterator
-from itertools import islice
+from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
@@ -34,20 +34,18 @@ _SPACE_MARK = "▁"
 _NO_MERGE = (1 << 31) - 1
 _MERGED_AWAY = -1
 _LONGEST_LOCKSTEP_SEGMENT = 64
+_SLICE_BYTES = 1 << 23
 _STRETCH = 1 << 18
-_IDS_AT_ONCE = 1 << 19
+_IDS_AT_ONCE = 1 << 17
+_WORD_BYTES_AT_ONCE = 1 << 18
+_TEXTS_PER_WHOLE_CHECK = 32
+_IS_VISIBLE_ASCII = np.isin(np.arange(256), range(0x21, 0x7F))
 
 
 class Vocabulary:
-    """A model file as lookup tables. A *symbol* is a piece's id, or ``size`` plus the code of an unknown character.
+    """A model file as lookup tables. A *symbol* is a piece's id, or ``size`` plus the code of an unknown character."""
 
-    One text in ``check_every`` is compared with the library; by default all are.
-    """
-
-    def __init__(self, model_file: str | Path, check_every: int = 1) -> None:
-        if check_every < 1:
-            raise ValueError("check_every must be positive")
-        self.check_every = check_every
+    def __init__(self, model_file: str | Path) -> None:
         self.library = library = SentencePieceProcessor(model_proto=Path(model_file).read_bytes())
         self.size = library.get_piece_size()
         ids = list(range(self.size))
@@ -68,8 +66,7 @@ class Vocabulary:
         self.surfaces = pa.array([*within, *opening, b"\xff"], pa.large_binary())
 
         adds_space = library.normalize("a") == _SPACE_MARK + "a"
-        endings = "".join(chr(code) for code in range(0x21, 0x7F) if adds_space and not self.may_join[code, 0x20])
-        self.seam = re.compile(rf"(?<=[{re.escape(endings)}]) (?=[!-~])" if endings else "(?!)")
+        self.ends_word = _IS_VISIBLE_ASCII & ~self.may_join[:, 0x20] & adds_space
         self.opens_word = np.array([len(first) > 0 and b" " + first == later for first, later in zip(opening, within)])
 
     def _index_merges(self, pieces: dict[str, int]) -> None:
@@ -159,7 +156,7 @@ class Vocabulary:
         return np.where(unknown, self.byte_ids[data], of_byte)[emits].astype(np.int32), bounds_of(emits)[byte_bounds]
 
     def _encode_stretches(self, stretches: list[str]) -> pa.Array:
-        normalized = [self.library.normalize(text).replace(_SPACE_MARK, " ") for text in stretches]
+        normalized = [text.replace(_SPACE_MARK, " ") for text in self.library.normalize(stretches)]
         data, text_bounds = from_texts(pa.array(normalized, pa.large_string()))
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = ~self.may_join.ravel().take(data[:-1].astype(np.uint16) << 8 | data[1:])
@@ -167,30 +164,39 @@ class Vocabulary:
         cuts = np.flatnonzero(is_cut)
         segments = to_binary(data, cuts).dictionary_encode()
         ids, bounds = from_lists(to_lists(*self._encode_segments(segments.dictionary)).take(segments.indices))
-        encoded = to_lists(ids, bounds[np.searchsorted(cuts, text_bounds)])
-
-        checked = stretches[:: self.check_every]
-        for text, ours, theirs in zip(checked, self._checked(encoded), map(self.library.encode, checked)):
-            if ours != theirs:
-                raise ValueError(f"sentencepiece encodes this text differently: {text!r:.200}")
-        return encoded
-
-    def _checked(self, lists: pa.Array) -> Iterator[list[int]]:
-        return (lists[row].values.to_numpy().tolist() for row in range(0, len(lists), self.check_every))
-
-    def _stretches(self, text: str) -> Iterator[str]:
-        start = 0
-        while seam := self.seam.search(text, start + _STRETCH):
-            yield text[start : seam.start()]
-            start = seam.end()
-        yield text[start:]
+        bounds = bounds[np.searchsorted(cuts, text_bounds)]
+        self._check_encoding(stretches, ids, bounds)
+        return to_lists(ids, bounds)
+
+    def _check_encoding(self, texts: list[str], ids: np.ndarray, bounds: np.ndarray) -> None:
+        expected = self.library.encode(texts, num_threads=1)
+        if ids.tolist() != list(chain.from_iterable(expected)) or np.diff(bounds).tolist() != list(map(len, expected)):
+            both = zip(texts, to_lists(ids, bounds).to_pylist(), expected)
+            text = next(text for text, ours, theirs in both if ours != theirs)
+            raise ValueError(f"sentencepiece encodes this text differently: {text!r:.200}")
+
+    def _words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The texts cut at every space that may be left out, and where each text's words start."""
+        data, text_bounds = from_texts(texts)
+        is_edge = np.zeros(len(data) + 1, bool)
+        is_edge[text_bounds] = True
+        spaces = np.flatnonzero((data == 0x20) & ~is_edge[:-1] & ~is_edge[1:])
+        seams = spaces[self.ends_word[data[spaces - 1]] & _IS_VISIBLE_ASCII[data[spaces + 1]]]
+        text_bounds = text_bounds - np.searchsorted(seams, text_bounds)
+        cuts = np.sort(np.concatenate([np.unique(text_bounds), seams - np.arange(len(seams))]))
+        words = to_binary(np.delete(data, seams), cuts).cast(pa.large_string())
+        return words.dictionary_encode(), np.searchsorted(cuts, text_bounds)
 
     def encode(self, texts: pa.Array, begin: bool, end: bool) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and the bounds of each."""
-        cut = pa.array([list(self._stretches(text)) for text in texts.to_pylist()], pa.list_(pa.string()))
-        parts = [self._encode_stretches(cut.values[part].to_pylist()) for part in slices(cut.values)]
-        ids, bounds = from_lists(pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks())
-        bounds = bounds[cut.offsets.to_numpy()]
+        words, first_words = self._words(texts)
+        distinct = words.dictionary
+        parts = [self._encode_stretches(distinct[part].to_pylist()) for part in slices(distinct, _WORD_BYTES_AT_ONCE)]
+        ids, bounds = from_lists(pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks().take(words.indices))
+        bounds = bounds[first_words]
+        for row in range(0, len(texts), _TEXTS_PER_WHOLE_CHECK):
+            if len(whole := ids[bounds[row] : bounds[row + 1]]) <= _STRETCH:
+                self._check_encoding([texts[row].as_py()], whole, np.array([0, len(whole)]))
         if begin:
             ids, bounds = np.insert(ids, bounds[:-1], self.library.bos_id()), bounds + np.arange(len(bounds))
         if end:
@@ -209,8 +215,8 @@ class Vocabulary:
         data, piece_bounds = from_texts(self.surfaces.take(surface))
         texts = list(map(_utf8, to_binary(data, piece_bounds[bounds]).to_pylist()))
 
-        expected = (self.library.decode([one], num_threads=1)[0] for one in self._checked(stretches))
-        for ours, theirs in zip(texts[:: self.check_every], expected, strict=True):
+        expected = self.library.decode([one.tolist() for one in np.split(ids, bounds[1:-1])], num_threads=1)
+        for ours, theirs in zip(texts, expected, strict=True):
             if ours != theirs:
                 raise ValueError(f"sentencepiece decodes this text differently: {ours!r:.200}")
         return texts
@@ -251,7 +257,7 @@ def encode(
     def compute(texts: pa.Array) -> Columns:
         return [to_lists(*vocabulary.encode(texts, begin, end))]
 
-    return with_computed(documents, text_or_empty(text_col), "token_ids array<int>", compute)
+    return with_computed(documents, text_or_empty(text_col), "token_ids array<int>", compute, _SLICE_BYTES)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids") -> DataFrame:
@@ -272,4 +278,4 @@ def round_trip(documents: DataFrame, vocabulary: Vocabulary, text_col: str = "te
         return np.diff(bounds), to_binary(ids.astype("<u4").view(np.uint8), 4 * bounds), vocabulary.decode(ids, bounds)
 
     schema = "n_tokens long, packed_ids binary, decoded string"
-    return with_computed(documents, text_or_empty(text_col), schema, compute)
+    return with_computed(documents, text_or_empty(text_col), schema, compute, _SLICE_BYTES)
