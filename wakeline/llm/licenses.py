@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import rows_to_lists, to_lists
 from wakeline.llm.license_templates import BASE_PHRASES, NOTICES, Template
-from wakeline.llm.tasks import Columns, map_batches, slices, text_or_empty, with_computed
+from wakeline.llm.tasks import Columns, map_batches, slices, small_table, text_or_empty, with_computed
 from wakeline.llm.words import ALPHANUMERIC, Words
 from wakeline.plans.scratch import materialize
 
@@ -64,7 +64,7 @@ def scan_licenses(
     scanned = with_computed(texts, F.col("text"), _BLOCKS, cut).drop("text")
     scanned = materialize(scanned.withColumn("row", F.monotonically_increasing_id()))
 
-    table = F.broadcast(documents.sparkSession.createDataFrame(indexed, _INDEXED))
+    table = small_table(documents.sparkSession, _INDEXED, [[one[name] for one in indexed] for name in indexed[0]])
     matches = _verified(_candidates(scanned.select("row", "n_words", F.inline("blocks")), table), table)
     per_row = matches.groupBy("row").agg(F.sort_array(F.collect_list("match")).alias("matches"))
     return scanned.join(per_row, "row", "left").select(

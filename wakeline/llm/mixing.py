@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import ranges, scramble
-from wakeline.llm.tasks import Columns, map_batches, text_or_empty
+from wakeline.llm.tasks import Columns, map_batches, small_table, text_or_empty
 from wakeline.plans.joins import lookup, shuffle_partitions
 from wakeline.plans.running import running
 from wakeline.plans.scratch import materialize
@@ -222,12 +222,13 @@ def mix_sources(
     if len(shares) != len(names) or any(weight < 0 for weight in shares):
         raise ValueError("every source needs a weight that is not negative")
     targets = capped_targets(sizes, shares, Fraction(share) * sum(sizes), max_epochs)
-    sources = spark.createDataFrame(
-        list(zip(range(len(names)), names, sizes, map(float, targets))),
+    sources = small_table(
+        spark,
         "source_number int, name string, source_size long, target double",
+        [np.arange(len(names)), names, sizes, list(map(float, targets))],
     )
 
-    shuffled = counted.join(F.broadcast(sources), F.col("key.source").eqNullSafe(F.col("name")))
+    shuffled = counted.join(sources, F.col("key.source").eqNullSafe(F.col("name")))
     shuffled = shuffled.withColumn("draw", F.xxhash64(F.lit(seed), "key"))
     block_bits = 64 - shuffle_partitions(documents).bit_length()
     packed = running(shuffled, ["source_number"], "draw", {"end": (F.sum, "size")}, block_bits=block_bits)

@@ -8,7 +8,6 @@ take part in that; the documents themselves are exchanged once, when the splitte
 from __future__ import annotations
 
 import math
-import uuid
 from bisect import bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -20,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.text import column, stored_bytes
+from wakeline.llm.tasks import unused_name
 from wakeline.plans.joins import shuffle_partitions
 from wakeline.plans.scratch import materialize
 
@@ -127,7 +127,7 @@ def shard_by_bytes(
     splitters, rows_below = _splitters(keys, slack)
     first_slots = [rows - rows_below[number - number % per_shard] for number, rows in enumerate(rows_below)]
 
-    name = f"range_{uuid.uuid4().hex}"
+    name = unused_name(documents, "range")
     exchanged = documents.withColumn(name, _bin_number(splitters, major, minor)).repartitionById(ranges, name)
     first_slot = F.from_json(F.lit(str(first_slots)), "array<long>")[F.col(name)]
     in_range = F.row_number().over(Window.partitionBy(name).orderBy(major, minor)) - 1

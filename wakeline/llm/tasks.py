@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,6 +20,7 @@ Columns = Sequence[np.ndarray | pa.Array | list]
 SLICE_SIZE = 1 << 21
 """Bytes of text, or list elements, that numpy code gets at once. Its working memory is a multiple of that."""
 MOST_BROADCAST_ROWS = 500_000
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 23
 
 
 def text_or_empty(name: str) -> Column:
@@ -28,6 +28,13 @@ def text_or_empty(name: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """The name, with underscores in front until no column has it."""
+    while name.lower() in map(str.lower, rows.columns):
+        name = f"_{name}"
+    return name
+
+
 def broadcast_if_few(narrow_rows: DataFrame, count: int) -> DataFrame:
     """Hint a broadcast for counted rows of fixed width. Beyond the limit the join shuffles instead."""
     return F.broadcast(narrow_rows) if count <= MOST_BROADCAST_ROWS else narrow_rows
@@ -63,6 +70,18 @@ def _schemas(ddl: str) -> tuple[StructType, pa.Schema]:
     return schema, to_arrow_schema(schema)
 
 
+def small_table(spark: SparkSession, schema: str, columns: Columns) -> DataFrame:
+    """Settings as a table for broadcast joins. Unlike a list of rows, it needs no Python worker to be read."""
+    spark_schema, arrow_schema = _schemas(schema)
+    return F.broadcast(spark.createDataFrame(pa.Table.from_batches([_batch(columns, arrow_schema)]), spark_schema))
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size, send Python 8 MB at a time: each batch is held several times over."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def with_computed(
     rows: DataFrame, source: Column, schema: str, compute: Callable[[pa.Array], Columns], size: int = SLICE_SIZE
 ) -> DataFrame:
@@ -71,15 +90,17 @@ def with_computed(
     Only that column goes to Python. Columns of the same names are replaced, as in ``withColumn``.
     """
     spark_schema, arrow_schema = _schemas(schema)
+    _limit_batches(rows.sparkSession)
 
     @F.arrow_udf(spark_schema)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:
             for part in slices(values, size):
                 yield _batch(compute(values[part]), arrow_schema).to_struct_array()
+            pa.default_memory_pool().release_unused()
 
     # A generator keeps the optimizer from copying the call into each filter on its result.
-    names = {f"{name}_{uuid.uuid4().hex}": name for name in spark_schema.names}
+    names = {unused_name(rows, f"new_{name}"): name for name in spark_schema.names}
     added = F.inline(F.array(computed(source))).alias(*names)
     return rows.select("*", added).drop(*spark_schema.names).withColumnsRenamed(names)
 
@@ -89,6 +110,7 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain columns."""
     spark_schema, arrow_schema = _schemas(schema)
+    _limit_batches(rows.sparkSession)
     return rows.mapInArrow(lambda batches: (_batch(made, arrow_schema) for made in compute(batches)), spark_schema)
 
 
