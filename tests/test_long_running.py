@@ -80,10 +80,22 @@ def test_many_batches_leave_no_scratch_and_read_few_files(spark, history, tmp_pa
     most_commits, most_paths, most_scratch = map(max, zip(*scans))
     assert most_commits <= 6 and most_paths <= 10 and most_scratch == 1
     assert len(list(shared.iterdir())) == scratch_before
-    assert len(listed) == len(set(listed)) and all("commit=" in path for path in listed)
+    assert len(listed) == len(set(listed))
     assert job.result().count() == 13 and History(spark, target).steps.count() == 10_012
 
 
+def test_two_jobs_may_take_turns_on_one_ledger(spark, history, tmp_path, target):
+    (inbox := tmp_path / "inbox").mkdir()
+    space, stream = Workspace(spark, history(), target), follow(spark, str(inbox), "dispatch_requests")
+    jobs = [requests.run_once(space, stream, Step(ordinal, "echo", column_work("workflow_id"))) for ordinal in (0, 1)]
+    for number, name in enumerate("ab"):
+        deliver(inbox, "dispatch_requests", [request(number, name)])
+        for job in jobs:
+            job.catch_up()
+    recorded = tuples(History(spark, target).steps, "workflow_id", "function_id")
+    assert recorded == [("a", 0), ("a", 1), ("b", 0), ("b", 1)]
+
+
 @pytest.mark.parametrize("name", ["stream_start_latency", "stream_status_board", "stream_timeouts", "stream_fan_in"])
 def test_results_are_the_same_from_folded_tables(spark, awkward, name):
     assert_matches_sql(getattr(streams, name)(spark, awkward), awkward, expected_sql()[name])

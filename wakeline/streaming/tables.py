@@ -24,12 +24,12 @@ BUCKET_BYTES = 16 << 20
 
 
 class StreamTable(Table):
-    """A table that this object alone writes from now on, searched by ``search_by`` or else by its key."""
+    """A table for a streaming job, searched by ``search_by`` or else by its key."""
 
     def __init__(self, table: Table, search_by: Sequence[str] = ()) -> None:
         super().__init__(table.spark, table.path, table.key, table.schema)
         self.search_by = list(search_by or table.key)
-        self._known = super()._attempts()
+        self._listed: dict[str, list[Commit]] = {}
         self._sizes: dict[str, int] = {}
         self._files: dict[str, dict[str, int]] = {}
 
@@ -73,4 +73,10 @@ class StreamTable(Table):
         return commit._replace(paths=[path for path, bucket in self._files[commit.folder].items() if bucket in wanted])
 
     def _attempts(self) -> list[Commit]:
-        return self._known
+        """A running query is the table's only writer, so it lists the folders once and then adds its own."""
+        setting = self.spark.sparkContext.getLocalProperty
+        if not (run := setting("sql.streaming.queryId") and setting("spark.jobGroup.id")):
+            return super()._attempts()
+        if run not in self._listed:
+            self._listed = {run: super()._attempts()}
+        return self._listed[run]
