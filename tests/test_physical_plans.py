@@ -45,9 +45,16 @@ def test_row_by_row_work_needs_neither_python_nor_a_shuffle(plan_of, name):
 @pytest.mark.parametrize(
     "name", ["list_workflow_steps", "lookup_events", "concurrency_peaks", "queue_claim_order", "queue_wait_percentiles"]
 )
-def test_windows_run_within_blocks_or_over_their_totals(plan_of, name):
-    windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan_of(name))
-    assert windows and all("block" in window for window in windows)
+def test_windows_run_within_blocks_over_their_totals_or_as_a_top_k(plan_of, name):
+    plan = plan_of(name)
+    windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan)
+    top_k = re.findall(r"row_number\(\), \d+, Final", plan)
+    assert windows and sum("block" not in window for window in windows) == len(top_k)
+
+
+def test_capped_queues_are_cut_before_the_shuffle(spark, awkward, capsys):
+    catalog()["queue_claim_order"](spark, awkward).explain("formatted")
+    assert re.search(r"row_number\(\), \d+, Partial", capsys.readouterr().out)
 
 
 @pytest.mark.parametrize("name", ["lookup_statuses", "claimable_work", "rate_limit_breaches", "version_drain_report"])

@@ -61,7 +61,7 @@ def claim_order(workflows: DataFrame, queues: DataFrame) -> DataFrame:
     heads = waiting.where(has_small_cap).withColumn("claim_rank", place)
     return (
         ranked(waiting.where(~has_small_cap), lane, order, "claim_rank")
-        .unionByName(materialize(heads.where(F.col("claim_rank") <= _LARGEST_EARLY_CUT)))
+        .unionByName(heads.where(F.col("claim_rank") <= _LARGEST_EARLY_CUT))
         .where(F.isnull("concurrency") | (F.col("claim_rank") <= F.col("concurrency")))
         .drop("created_at", "concurrency")
     )
