@@ -31,7 +31,8 @@ def _broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with, which for a whole table is that of its files. This runs no job."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
@@ -41,7 +42,7 @@ def _is_small(rows: DataFrame) -> bool:
     Spark's estimates start from compressed file sizes, and it gives a broadcast up again if the rows
     turn out larger. Nothing is hinted on the strength of an estimate: Spark still decides.
     """
-    return _estimated_bytes(rows) * _COMPRESSION <= _broadcast_limit(rows)
+    return estimated_bytes(rows) * _COMPRESSION <= _broadcast_limit(rows)
 
 
 def _require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
@@ -90,7 +91,7 @@ def narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFram
     """
     _require_same_types(rows, table, keys)
     limit = _broadcast_limit(table)
-    if limit <= 0 or _estimated_bytes(table) <= limit:
+    if limit <= 0 or estimated_bytes(table) <= limit:
         return table
     if rows not in _counted:
         _counted[rows] = rows.count()
