@@ -77,7 +77,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written to the shared folder and read again."""
-    docs = Corpus(spark, sf_dir).documents
+    docs = Corpus(spark, sf_dir).spread_documents
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs

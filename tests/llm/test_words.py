@@ -8,8 +8,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.texts import classes_of
+from wakeline.llm import tasks
 from wakeline.llm.components import connected_components
-from wakeline.llm.tasks import map_tiles, slices, with_computed
+from wakeline.llm.tasks import map_tiles, on_all_cores, slices, with_computed
 from wakeline.llm.words import NON_SPACE, Words
 
 
@@ -55,3 +56,19 @@ def test_components_of_a_long_path_a_late_hub_and_a_random_graph(no_broadcast):
     edges = no_broadcast.createDataFrame([(max(pair), min(pair)) for pair in pairs], "node long, root long")
     expected = [(node, root) for node, (root, _) in sorted(classes_of(links).items()) if node != root]
     assert sorted(map(tuple, connected_components(edges).collect())) == expected
+
+
+def test_only_a_table_of_too_few_files_is_dealt_out_to_the_cores(spark, tmp_path, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    for name, files in {"one": 1, "many": cores}.items():
+        spark.range(10_000, numPartitions=files).write.parquet(str(tmp_path / name))
+    one, many = (spark.read.parquet(str(tmp_path / name)) for name in ("one", "many"))
+    assert on_all_cores(one, "id") is one
+
+    monkeypatch.setattr(tasks, "_LEAST_TASK_BYTES", 1)
+    shares = [row[1] for row in on_all_cores(one, "id").groupBy(F.spark_partition_id()).count().collect()]
+    assert (len(shares), sum(shares)) == (cores, 10_000)
+    assert on_all_cores(many, "id") is many
+
+    monkeypatch.setattr(tasks, "_ROW_GROUP_BYTES", 1)
+    assert on_all_cores(one, "id") is one

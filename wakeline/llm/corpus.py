@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wakeline.llm.quality import QualityClassifier, fit_quality
 from wakeline.llm.random_indexing import learn_word_vectors
+from wakeline.llm.tasks import on_all_cores
 from wakeline.llm.toxicity import SEED_WORDS, ToxicityChain, fit_chain, with_seeded_categories
 from wakeline.llm.training import PER_CLASS, labelled_sample
 
@@ -41,6 +42,11 @@ class Corpus:
         """``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
         return self._read("documents")
 
+    @property
+    def spread_documents(self) -> DataFrame:
+        """The documents for work that costs far more than reading them, which even one file should share out."""
+        return on_all_cores(self.documents, "doc_id")
+
     @property
     def labels(self) -> DataFrame:
         """``quality`` and ``toxic``, 0 or 1, for some values of ``doc_id``."""
@@ -59,4 +65,4 @@ class Corpus:
     def quality_classifier(self, per_class: int = PER_CLASS) -> QualityClassifier:
         """Word vectors from all documents, and a network from the labels that are not held out."""
         examples = labelled_sample(self.documents, self.labels.where(~is_held_out()), ["quality"], per_class)
-        return fit_quality(examples, learn_word_vectors(self.documents))
+        return fit_quality(examples, learn_word_vectors(self.spread_documents))

@@ -23,7 +23,7 @@ from wakeline.llm.training import PER_CLASS
 
 def similar_documents(spark: SparkSession, source: str, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
     """Every document with its class of near copies and its number of links, by shingle Jaccard similarity."""
-    return jaccard_join(Corpus(spark, source).documents, Forest(threshold, shingle_words))
+    return jaccard_join(Corpus(spark, source).spread_documents, Forest(threshold, shingle_words))
 
 
 def nearest_embeddings(spark: SparkSession, source: str, k: int = 5, query_every: int = 50) -> DataFrame:
@@ -35,7 +35,7 @@ def nearest_embeddings(spark: SparkSession, source: str, k: int = 5, query_every
 def piece_digests(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document encoded into SentencePiece ids and decoded again, with digests of both."""
     vocabulary = sentence_pieces.Vocabulary(tokenizer_file(PIECE_MODEL, tokenizer_dir))
-    return sentence_pieces.round_trip(Corpus(spark, source).documents, vocabulary).select(
+    return sentence_pieces.round_trip(Corpus(spark, source).spread_documents, vocabulary).select(
         "doc_id",
         "n_tokens",
         F.sha2("packed_ids", 256).alias("ids_sha256"),
@@ -64,7 +64,7 @@ def source_mix(spark: SparkSession, source: str) -> DataFrame:
 def token_counts(spark: SparkSession, source: str, limit: int = 1024, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's bytes and byte-level BPE tokens, and whether those exceed a context window."""
     counter = Counter(tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
-    counted = count_tokens(Corpus(spark, source).documents.select("doc_id", "text"), counter)
+    counted = count_tokens(Corpus(spark, source).spread_documents.select("doc_id", "text"), counter)
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
 
@@ -74,7 +74,7 @@ def _labels(matches: Column) -> Column:
 
 def license_findings(spark: SparkSession, source: str) -> DataFrame:
     """Every document's licenses: the places of the base phrases, all labels found, and the best containment."""
-    scanned = scan_licenses(Corpus(spark, source).documents, (*BASE_PHRASES, *NOTICES))
+    scanned = scan_licenses(Corpus(spark, source).spread_documents, (*BASE_PHRASES, *NOTICES))
     base = F.filter("matches", lambda match: match["template"] < len(BASE_PHRASES))
     return scanned.select(
         "doc_id",
@@ -93,7 +93,7 @@ def toxicity_scores(spark: SparkSession, source: str, per_class: int = PER_CLASS
     corpus = Corpus(spark, source)
     chain = corpus.toxicity_chain(per_class)
     kinds = (F.col("categories")[kind].alias(kind) for kind in chain.categories[:-1])
-    return chain.score(corpus.documents).select("doc_id", "toxicity", "toxic", *kinds)
+    return chain.score(corpus.spread_documents).select("doc_id", "toxicity", "toxic", *kinds)
 
 
 def similar_embeddings(spark: SparkSession, source: str, threshold: float = 0.95) -> DataFrame:
@@ -104,5 +104,5 @@ def similar_embeddings(spark: SparkSession, source: str, threshold: float = 0.95
 def quality_scores(spark: SparkSession, source: str, per_class: int = PER_CLASS) -> DataFrame:
     """Every document's probability of being good, learned without the held-out third of the labels."""
     corpus = Corpus(spark, source)
-    scored = corpus.quality_classifier(per_class).score(corpus.documents)
+    scored = corpus.quality_classifier(per_class).score(corpus.spread_documents)
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")

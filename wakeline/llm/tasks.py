@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wakeline.plans.joins import shuffle_partitions
+from wakeline.plans.joins import estimated_bytes, shuffle_partitions
 
 Columns = Sequence[np.ndarray | pa.Array | list]
 """The values of some result columns, in the order of their schema."""
@@ -20,6 +20,7 @@ Columns = Sequence[np.ndarray | pa.Array | list]
 SLICE_SIZE = 1 << 21
 """Bytes of text, or list elements, that numpy code gets at once. Its working memory is a multiple of that."""
 MOST_BROADCAST_ROWS = 500_000
+_LEAST_TASK_BYTES, _ROW_GROUP_BYTES = 1 << 20, 1 << 27
 _BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 23
 
 
@@ -40,6 +41,19 @@ def broadcast_if_few(narrow_rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(narrow_rows) if count <= MOST_BROADCAST_ROWS else narrow_rows
 
 
+def on_all_cores(table: DataFrame, key: str) -> DataFrame:
+    """A stored table, dealt out by ``key`` if its files would leave half of the cores or more without work.
+
+    A Parquet row group is read by one task, however long its texts then take. A table with a row group's
+    bytes per core comes back as it is, and its files are not even listed.
+    """
+    cores, size = table.sparkSession.sparkContext.defaultParallelism, estimated_bytes(table)
+    tasks = min(cores, size // _LEAST_TASK_BYTES)
+    if size >= cores * _ROW_GROUP_BYTES or tasks < 2 * max(len(table.inputFiles()), 1):
+        return table
+    return table.repartition(tasks, key)
+
+
 def hash_sample(rows: DataFrame, key: str, count: int, size: int) -> DataFrame:
     """Of ``count`` rows with distinct keys, the ``size`` with the smallest hashes, in that order.
 
