@@ -69,6 +69,18 @@ def test_the_chain_tells_the_kinds_of_unseen_texts(spark, monkeypatch):
     assert [row.toxic for row in scored.select("toxic").collect()] == [False] * (len(rows) - 2) + [True] * 2
 
 
+def test_doubtful_cues_do_not_add_up_in_a_long_text_but_a_sure_one_counts(spark):
+    doubtful = [f"{number}odd" for number in range(100, 140)]
+    marks = [*((word, toxic) for word in doubtful for toxic in (1, 1, 1, 1, 0)), *[("blorp", 1)] * 80, *[("", 0)] * 1500]
+    table = documents(spark, [(n, f"{prose(n, 40)} {word}") for n, (word, _) in enumerate(marks)])
+    labels = spark.createDataFrame([(n, toxic) for n, (_, toxic) in enumerate(marks)], "doc_id long, toxic int")
+    chain = fit_chain(labelled_sample(table, labels, ["toxic"]), ["toxic"])
+
+    line, book, some = prose(5000, 20), prose(5001, 100_000), " ".join(doubtful[:5])
+    found = chain.probabilities(pa.array([f"{line} {some}", f"{book} {some}", f"{book} blorp"]))[:, 0]
+    assert (found >= 0.5).tolist() == [True, False, True]
+
+
 def test_seeds_sort_only_toxic_examples_into_kinds(spark):
     examples = spark.createDataFrame(
         [("a Blorp.", [1]), ("a blorp", [0]), ("blorpish", [1])], "text string, targets array<int>"

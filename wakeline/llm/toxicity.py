@@ -4,15 +4,16 @@ One logistic model per category reads which *cues*, words and word stems, a text
 probabilities of the categories before it. In training those probabilities come from models that have not
 seen the example, so each link learns how far the earlier ones can be trusted on new texts.
 
-Cues count by presence and can only raise a probability. One insult therefore weighs as much in a long
-text as in a short one, and padding a text cannot hide it.
+Cues count by presence and can only raise a probability. The longer a text, the more cues it holds by
+chance, so a cue fades with the text's length as far as it is in *doubt*: rare, or seen in clean texts too.
+A well-known insult weighs nearly as much in a book as in one line, and padding a text does not hide it.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -39,11 +40,16 @@ _LEAST_EVIDENCE = 4.0
 _PENALTY = 0.25
 _DROPOUT = 0.3
 _STEPS = 200
+# Beyond this many words, a cue's strength falls with the length to the power of twice its doubt.
+_SHORT_TEXT_WORDS = 128
 
 
-def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The lower-cased words, then the stems of each length, as text numbers and 64-bit codes."""
-    words = Words.of(pc.utf8_lower(texts), ALPHANUMERIC)
+def _words(texts: pa.Array) -> Words:
+    return Words.of(pc.utf8_lower(texts), ALPHANUMERIC)
+
+
+def _features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The words, then their stems of each length, as text numbers and 64-bit codes."""
     owner, heads, lengths = owners_of(words.bounds), words.heads().view(np.int64), words.ends - words.starts
     yield owner, words.hashes().view(np.int64)
     for size in _STEM_BYTES:
@@ -58,22 +64,36 @@ def _distinct_pairs(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray,
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
+@dataclass(frozen=True)
+class _Cues:
+    """Each cue's feature code, and its doubt: the estimated chance that an example which holds it is clean."""
+
+    codes: pa.Array
+    doubts: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.codes)
+
+
 @dataclass(frozen=True)
 class _Presence:
-    """Which of ``count`` texts hold which cues: text ``rows[i]`` holds cue ``cues[i]``."""
+    """Which of ``count`` texts hold which cues: text ``rows[i]`` holds cue ``cues[i]`` at ``strengths[i]``."""
 
     rows: np.ndarray
     cues: np.ndarray
+    strengths: np.ndarray
     count: int
 
     @classmethod
-    def of(cls, texts: pa.Array, cues: pa.Array) -> _Presence:
-        rows, columns = [], []
-        for owner, codes in _features(texts):
-            found = pc.index_in(codes, cues)
+    def of(cls, texts: pa.Array, cues: _Cues) -> _Presence:
+        words, rows, columns = _words(texts), [], []
+        for owner, codes in _features(words):
+            found = pc.index_in(codes, cues.codes)
             rows.append(owner[found.is_valid().to_numpy(zero_copy_only=False)])
             columns.append(found.drop_null().to_numpy())
-        return cls(*_distinct_pairs(np.concatenate(rows), np.concatenate(columns)), len(texts))
+        rows, columns = _distinct_pairs(np.concatenate(rows), np.concatenate(columns))
+        shortness = _SHORT_TEXT_WORDS / np.maximum(np.diff(words.bounds), _SHORT_TEXT_WORDS)
+        return cls(rows, columns, shortness[rows] ** (2 * cues.doubts[columns]), len(texts))
 
 
 @dataclass(frozen=True)
@@ -85,7 +105,7 @@ class _Link:
     bias: np.ndarray
 
     def predict(self, presence: _Presence, earlier: np.ndarray) -> np.ndarray:
-        from_cues = np.bincount(presence.rows, self.of_cues[presence.cues], presence.count)
+        from_cues = np.bincount(presence.rows, self.of_cues[presence.cues] * presence.strengths, presence.count)
         return sigmoid(from_cues + earlier @ self.of_earlier + self.bias)
 
     @classmethod
@@ -101,10 +121,10 @@ class _Link:
 
         def gradients() -> list[np.ndarray]:
             shown = random.random(len(presence.rows)) >= _DROPOUT * target[presence.rows]
-            some_cues = _Presence(presence.rows[shown], presence.cues[shown], presence.count)
+            some_cues = replace(presence, strengths=presence.strengths * shown)
             some_earlier = earlier * (random.random(earlier.shape) >= _DROPOUT * target[:, None])
             error = weight * (link.predict(some_cues, some_earlier) - target)
-            by_cue = np.bincount(some_cues.cues, error[some_cues.rows], cues)
+            by_cue = np.bincount(some_cues.cues, error[some_cues.rows] * some_cues.strengths, cues)
             return [by_cue + _PENALTY, error @ some_earlier + _PENALTY, error.sum(keepdims=True)]
 
         steps = _STEPS if weight @ target else 0
@@ -119,7 +139,7 @@ class ToxicityChain:
     """A fitted chain. Its last category is the overall verdict."""
 
     categories: tuple[str, ...]
-    cues: pa.Array
+    cues: _Cues
     links: tuple[_Link, ...]
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
@@ -172,11 +192,13 @@ def fit_chain(examples: DataFrame, categories: Sequence[str], folds: int = 3, mo
 
     def held(texts: pa.Array) -> Columns:
         presence = _Presence.of(texts, cues)
-        return [to_lists(presence.cues, np.searchsorted(presence.rows, np.arange(len(texts) + 1)))]
+        bounds = np.searchsorted(presence.rows, np.arange(len(texts) + 1))
+        return to_lists(presence.cues, bounds), to_lists(presence.strengths, bounds)
 
-    table = with_computed(examples, F.col("text"), "cues array<int>", held).drop("text").toArrow().sort_by("draw")
-    columns, bounds = from_lists(table["cues"].combine_chunks())
-    presence = _Presence(owners_of(bounds), columns.astype(np.int64), len(table))
+    with_cues = with_computed(examples, F.col("text"), "cues array<int>, strengths array<double>", held)
+    table = with_cues.drop("text").toArrow().sort_by("draw")
+    (columns, bounds), (strengths, _) = (from_lists(table[name].combine_chunks()) for name in ("cues", "strengths"))
+    presence = _Presence(owners_of(bounds), columns.astype(np.int64), strengths, len(table))
     targets = to_matrix(table["targets"].combine_chunks(), len(categories))
     weight, fold = table["weight"].to_numpy(), table["draw"].to_numpy() % folds
 
@@ -195,13 +217,13 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
         for part in slices(batch["text"]):
             toxic = batch["toxic"][part].to_numpy()
-            for owner, codes in _features(batch["text"][part]):
+            for owner, codes in _features(_words(batch["text"][part])):
                 features = pa.array(codes).dictionary_encode()
                 rows, columns = _distinct_pairs(owner, features.indices.to_numpy())
                 yield features.dictionary, np.bincount(columns), np.bincount(columns, toxic[rows])
 
 
-def _select_cues(examples: DataFrame, most_cues: int) -> pa.Array:
+def _select_cues(examples: DataFrame, most_cues: int) -> _Cues:
     """The features whose share of toxic texts is least likely by chance, by log-likelihood ratio."""
     marked = examples.select("text", F.array_max("targets").alias("toxic"))
     count, toxic = marked.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
@@ -215,4 +237,5 @@ def _select_cues(examples: DataFrame, most_cues: int) -> pa.Array:
     evidence = sum(F.when(n > 0, n * F.log(n / F.col("texts") / share)).otherwise(0) for n, share in seen)
     leaning = (F.col("toxic") >= _LEAST_EXAMPLES) & (F.col("toxic") / F.col("texts") >= (1 + usual) / 2)
     best = features.where(leaning & (evidence >= _LEAST_EVIDENCE)).orderBy(evidence.desc(), "feature").limit(most_cues)
-    return best.select("feature").toArrow()["feature"].combine_chunks()
+    codes, doubts = best.selectExpr("feature", "(texts - toxic + 1) / (texts + 2)").toArrow().columns
+    return _Cues(codes.combine_chunks(), doubts.to_numpy())
