@@ -71,7 +71,7 @@ def test_the_chain_tells_the_kinds_of_unseen_texts(spark, monkeypatch):
 
 def test_doubtful_cues_do_not_add_up_in_a_long_text_but_a_sure_one_counts(spark):
     doubtful = [f"{number}odd" for number in range(100, 140)]
-    marks = [*((word, toxic) for word in doubtful for toxic in (1, 1, 1, 1, 0)), *[("blorp", 1)] * 80, *[("", 0)] * 1500]
+    marks = [(word, toxic) for word in doubtful for toxic in (1, 1, 1, 1, 0)] + [("blorp", 1)] * 80 + [("", 0)] * 1500
     table = documents(spark, [(n, f"{prose(n, 40)} {word}") for n, (word, _) in enumerate(marks)])
     labels = spark.createDataFrame([(n, toxic) for n, (_, toxic) in enumerate(marks)], "doc_id long, toxic int")
     chain = fit_chain(labelled_sample(table, labels, ["toxic"]), ["toxic"])
