@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,6 +48,31 @@ def test_pairs_around_the_threshold_are_recalled_and_none_below_it_is_linked(spa
     assert measure_recall(table, result, F.col("vec_id") >= 0) == pytest.approx(recall)
 
 
+@pytest.fixture(scope="module")
+def wide(spark):
+    """Pairs just above the threshold that vary in 32 of 256 directions, as a table, and their true classes."""
+    rng = np.random.default_rng(3)
+    points = unit(rng.standard_normal((4000, 32)))
+    points = np.vstack([points, at_cosine(points, np.full(4000, 0.950001), rng)])
+    points = points @ np.linalg.qr(rng.standard_normal((256, 32)))[0].T
+    table = pa.table({"vec_id": np.arange(len(points)), "embedding": points.tolist()})
+    return spark.createDataFrame(table), brute_force(points)
+
+
+def test_no_link_is_lost_in_a_wide_table_far_larger_than_the_sample(wide):
+    table, true = wide
+    got = found(near_duplicate_vectors(table, sample_size=512))
+    assert sum(links for _, links in got.values()) == 8000
+    assert got == true
+
+
+def test_a_lower_recall_holds_for_vectors_outside_the_sample(wide):
+    table, true = wide
+    got = found(near_duplicate_vectors(table, recall=0.99, sample_size=512))
+    assert all(got[row][1] <= true[row][1] for row in true)
+    assert sum(links for _, links in got.values()) / 8000 >= 0.98
+
+
 def test_a_crowd_with_core_rim_and_copies_matches_brute_force(no_broadcast):
     rng = np.random.default_rng(2)
     others = unit(rng.standard_normal((500, 24)))

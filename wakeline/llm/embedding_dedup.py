@@ -1,8 +1,9 @@
 """Near-duplicate embeddings by cosine, found through a product-quantised inverted index.
 
-Equal vectors become one *node*. Every node is a member of one list and a query of the lists nearest to
-it. Table lookups shortlist the pairs, allowing for each member's coding error so that they lose none,
-and the shortlist is checked in double precision. Crowded lists are cut into tiles of bounded size.
+Equal vectors become one *node*. Every node is a member of one list and a query of all lists whose border
+is near enough for a link to cross it. Table lookups shortlist the pairs, allowing for each member's coding
+error so that they lose none, and the shortlist is checked in double precision. Crowded lists are cut
+into tiles of bounded size.
 The nodes within half the linking angle of their list's centre, its *core*, are all linked with each
 other and are not compared, so a tight group of near copies costs linear time.
 """
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.arrays import from_texts, rows_to_binary, rows_to_lists, to_matrix
+from wakeline.llm.arrays import from_lists, from_texts, owners_of, rows_to_binary, to_lists, to_matrix
 from wakeline.llm.components import TALLY, classes, tally
 from wakeline.llm.product_quantiser import Quantiser, unit_rows
 from wakeline.llm.tasks import Columns, count_up_to, hash_sample, map_batches, map_tiles
@@ -41,7 +42,7 @@ def _directed(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 def near_duplicate_vectors(
     rows: DataFrame,
     threshold: float = 0.95,
-    recall: float = 0.995,
+    recall: float = 1.0,
     sample_size: int = 32_768,
     subspaces: int = 16,
     block_nodes: int = 1024,
@@ -54,8 +55,10 @@ def near_duplicate_vectors(
     smallest id that links lead to), ``kept`` (whether that is its own) and ``n_copies``.
 
     The index is fitted on at most ``sample_size`` distinct vectors and then holds all. It has about as
-    many lists as the root of their number, but no more than a sixteenth of the sample. Searches probe
-    enough lists to find the share ``recall`` of pairs right at the threshold; see :func:`measure_recall`.
+    many lists as the root of their number, but no more than a sixteenth of the sample. By default every
+    link is found, whatever the sample; vectors that form no clusters then cost quadratic time. A ``recall``
+    below 1 probes fewer lists, for about that share of the pairs right at the threshold, as estimated on
+    vectors held out of the sample; see :func:`measure_recall`.
 
     Vectors that are null, zero or have a null or non-finite component link with nothing. Shorter ones
     are filled up with zeros. Null ids are left out and a repeated id counts once. Other columns are
@@ -97,9 +100,11 @@ def _index(nodes: DataFrame, quantiser: Quantiser, threshold: float) -> DataFram
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             points = unit_rows(to_matrix(batch["vector"], directions.shape[1]))
-            probed, codes, error = quantiser.encode(points)
-            core = (points * directions[probed[:, 0]]).sum(axis=1) >= least_core_cosine
-            yield *batch.columns, rows_to_lists(probed), rows_to_binary(codes), error, core
+            probed, bounds = quantiser.probes(points)
+            cells = probed[bounds[:-1]]
+            codes, error = quantiser.encode(points, cells)
+            core = (points * directions[cells]).sum(axis=1) >= least_core_cosine
+            yield *batch.columns, to_lists(probed, bounds), rows_to_binary(codes), error, core
 
     given = f"node long, copies long, vector {nodes.schema['vector'].dataType.simpleString()}"
     added = "probes array<int>, codes binary, error float, core boolean"
@@ -151,7 +156,8 @@ def _compare(tile: pa.RecordBatch, quantiser: Quantiser, threshold: float) -> Co
 
     # If two nodes probe each other's lists, the pair counts where the smaller one is the query.
     probed = np.zeros((len(member), len(quantiser.centres)), bool)
-    np.put_along_axis(probed, to_matrix(tile["probes"].take(member), quantiser.probes, np.int64), True, axis=1)
+    cells, bounds = from_lists(tile["probes"].take(member))
+    probed[owners_of(bounds), cells] = True
     shortlist &= (nodes[query] < nodes[member, None]) | ~probed[:, tile["own_cell"].take(query).to_numpy()]
 
     rows, columns = shortlist.any(axis=1), shortlist.any(axis=0)

@@ -10,11 +10,14 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from wakeline.llm.arrays import bounds_of
+
 _CODEWORDS = 256
 _CODEBOOK_POINTS = 8192
 _CALIBRATION_POINTS = 2048
 _K_MEANS_PASSES = 8
 _DISTANCES_AT_ONCE = 1 << 20
+_BORDER_ROUNDING = 1e-6
 
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
@@ -28,20 +31,22 @@ def _remoteness(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return (centres * centres).sum(axis=1) - points @ (2 * centres.T)
 
 
-def nearest(points: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndarray:
-    """Each point's ``count`` nearest centres, the nearest first."""
-    found, at_once = [], max(1, _DISTANCES_AT_ONCE // len(centres))
-    for start in range(0, len(points), at_once):
-        remoteness = _remoteness(points[start : start + at_once], centres)
-        found.append(remoteness.argmin(axis=1)[:, None] if count == 1 else remoteness.argsort(axis=1)[:, :count].copy())
-    return np.concatenate(found)
+def _runs(points: np.ndarray, centres: np.ndarray) -> list[np.ndarray]:
+    """The points in runs that are short enough to be compared with all centres at once."""
+    at_once = max(1, _DISTANCES_AT_ONCE // len(centres))
+    return [points[start : start + at_once] for start in range(0, len(points), at_once)]
+
+
+def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Each point's nearest centre."""
+    return np.concatenate([_remoteness(run, centres).argmin(axis=1) for run in _runs(points, centres)])
 
 
 def _k_means(points: np.ndarray, count: int) -> np.ndarray:
     """Centres for points that come in random order."""
     centres = points[:count].copy()
     for _ in range(_K_MEANS_PASSES):
-        owner = nearest(points, centres)[:, 0]
+        owner = nearest(points, centres)
         sizes = np.bincount(owner, minlength=len(centres))
         sums = np.column_stack([np.bincount(owner, values, len(centres)) for values in points.T])
         centres[sizes > 0] = sums[sizes > 0] / sizes[sizes > 0, None]
@@ -54,51 +59,83 @@ def _thinned(centres: np.ndarray, threshold: float) -> np.ndarray:
     return centres[[not (directions[:row] @ directions[row] >= threshold).any() for row in range(len(centres))]]
 
 
-def _sufficient_probes(points: np.ndarray, centres: np.ndarray, threshold: float, recall: float) -> int:
-    """The fewest probes with which the given share of pairs exactly at the threshold meet, from either side."""
-    points = np.resize(points, (_CALIBRATION_POINTS, points.shape[1]))
-    noise = np.random.default_rng(0).standard_normal(points.shape, np.float32)
-    aside = unit_rows(noise - (noise * points).sum(axis=1, keepdims=True) * points)
-    partners = threshold * points + math.sqrt(1 - threshold**2) * aside
+def _sufficient_margin(held_out: np.ndarray, centres: np.ndarray, threshold: float, recall: float) -> float:
+    """The least margin with which the given share of pairs exactly at the threshold meet, from either side.
 
-    def probes_to_reach(origins: np.ndarray, goals: np.ndarray) -> np.ndarray:
-        remoteness = _remoteness(origins, centres)
-        return (remoteness <= np.take_along_axis(remoteness, nearest(goals, centres), axis=1)).sum(axis=1)
+    The points must not have trained the centres, or they lie deeper inside their lists than others do.
+    Partners are displaced along differences of the points, the directions in which borders are crossed.
+    """
+    rng = np.random.default_rng(0)
+    points = np.resize(held_out, (_CALIBRATION_POINTS, held_out.shape[1]))
+    first = rng.integers(len(held_out), size=len(points))
+    shifts = held_out[first] - held_out[first - rng.integers(1, len(held_out), len(points))]
+    aside = unit_rows(shifts - (shifts * points).sum(axis=1, keepdims=True) * points)
+    partners = threshold * points + math.sqrt(1 - threshold**2) * aside
 
-    needed = np.minimum(probes_to_reach(points, partners), probes_to_reach(partners, points))
-    return int(np.quantile(needed, recall, method="higher"))
+    own, other = centres[nearest(points, centres)], centres[nearest(partners, centres)]
+    across, middle = unit_rows(other - own), (own + other) / 2
+    needed = np.minimum(((middle - points) * across).sum(axis=1), ((partners - middle) * across).sum(axis=1))
+    return max(0.0, float(np.quantile(needed, recall, method="higher")))
 
 
 @dataclass(frozen=True)
 class Quantiser:
-    """The ``centres`` of the lists, a codebook per subspace of the residuals, and the lists that a search probes."""
+    """The ``centres`` of the lists, a codebook per subspace of the residuals, and the ``margin`` of a search.
+
+    The *border* of two lists is the plane halfway between their centres. A point probes every list whose
+    border with its own lies within the margin. Two points in different lists have that border between them,
+    so one is at most half their distance from it: a margin of half the linking distance loses no pair.
+    """
 
     centres: np.ndarray
     codebooks: list[np.ndarray]
-    probes: int
+    margin: float
 
     @classmethod
     def fit(cls, sample: np.ndarray, lists: int, subspaces: int, threshold: float, recall: float) -> Quantiser:
-        """Fit on unit vectors in random order, for finding pairs with a cosine of ``threshold`` or more."""
+        """Fit on unit vectors in random order, for finding pairs with a cosine of ``threshold`` or more.
+
+        The margin loses no pair, unless ``recall`` is below 1 and the sample is large enough to measure it.
+        """
         sample = sample.astype(np.float32)
-        centres = _thinned(_k_means(sample, lists), threshold)
+        held_out = min(_CALIBRATION_POINTS, len(sample) // 4)
+        if (held_out - 1) * (1 - recall) < 1:
+            centres = _thinned(_k_means(sample, lists), threshold)
+            margin = math.sqrt(2 - 2 * threshold) / 2
+        else:
+            centres = _thinned(_k_means(sample[:-held_out], lists), threshold)
+            margin = _sufficient_margin(sample[-held_out:], centres, threshold, recall)
         points = sample[-_CODEBOOK_POINTS:]
-        residuals = points - centres[nearest(points, centres)[:, 0]]
+        residuals = points - centres[nearest(points, centres)]
         parts = np.array_split(residuals, min(subspaces, sample.shape[1]), axis=1)
         codebooks = [_k_means(np.ascontiguousarray(part), _CODEWORDS) for part in parts]
-        return cls(centres, codebooks, _sufficient_probes(points[::-1], centres, threshold, recall))
+        return cls(centres, codebooks, margin)
 
     def _subspaces(self, residuals: np.ndarray) -> zip:
         return zip(np.array_split(residuals.astype(np.float32), len(self.codebooks), axis=1), self.codebooks)
 
-    def encode(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per point the lists to probe, its own first; its codes; and its distance from what they stand for."""
-        probed = nearest(points.astype(np.float32), self.centres, self.probes)
+    def probes(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The lists that each point probes, its own first, as flat values and the bounds of each point."""
+        centres, probed, counts = self.centres.astype(np.float64), [], []
+        for run in _runs(points, centres):
+            remoteness = _remoteness(run, centres)
+            own = remoteness.argmin(axis=1)
+            squared_gaps = _remoteness(centres[own], centres) + np.square(centres[own]).sum(axis=1, keepdims=True)
+            allowed = 2 * self.margin * np.sqrt(np.maximum(squared_gaps, 0)) + _BORDER_ROUNDING
+            near = remoteness - remoteness.min(axis=1, keepdims=True) <= allowed
+            near[np.arange(len(run)), own] = False
+            others = near.sum(axis=1)
+            probed.append(np.insert(np.nonzero(near)[1], bounds_of(others)[:-1], own).astype(np.int32))
+            counts.append(others + 1)
+        return np.concatenate(probed), bounds_of(np.concatenate(counts))
+
+    def encode(self, points: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per point its codes in its own list, and its distance from what they stand for."""
         codes, squared_error = [], 0
-        for part, codebook in self._subspaces(points - self.centres[probed[:, 0]]):
-            codes.append(nearest(part, codebook)[:, 0])
+        for part, codebook in self._subspaces(points - self.centres[cells]):
+            codes.append(nearest(part, codebook))
             squared_error += np.square(part - codebook[codes[-1]]).sum(axis=1)
-        return probed, np.column_stack(codes).astype(np.uint8), np.sqrt(squared_error)
+        return np.column_stack(codes).astype(np.uint8), np.sqrt(squared_error)
 
     def squared_distances(self, cell: int, codes: np.ndarray, queries: np.ndarray) -> np.ndarray:
         """From the coded members of a list (rows) to exact queries (columns), by one table lookup per subspace."""
