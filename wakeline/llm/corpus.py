@@ -15,6 +15,7 @@ from wakeline.llm.training import PER_CLASS, labelled_sample
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
 def is_held_out() -> Column:
@@ -28,7 +29,7 @@ def cycling_weights(sources: Sequence[str | None]) -> list[int]:
 
 
 class Corpus:
-    """The Parquet tables ``documents``, ``labels`` and ``embeddings`` in one folder."""
+    """The Parquet tables ``documents``, ``labels``, ``embeddings`` and ``conversations`` in one folder."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -57,6 +58,11 @@ class Corpus:
         """``vec_id`` and ``embedding``."""
         return self._read("embeddings")
 
+    @property
+    def conversations(self) -> DataFrame:
+        """``conv_id``, ``turn``, ``role`` and ``text``."""
+        return self._read("conversations")
+
     def toxicity_chain(self, per_class: int = PER_CLASS) -> ToxicityChain:
         """A chain of the seeded kinds of toxicity and then the label itself."""
         examples = labelled_sample(self.documents, self.labels, ["toxic"], per_class)

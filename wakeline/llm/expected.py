@@ -1,4 +1,4 @@
-"""What two of the queries return under their default parameters, stated by brute force in DuckDB's SQL."""
+"""What some of the queries return under their default parameters, stated by brute force in DuckDB's SQL."""
 
 SIMILAR_DOCUMENTS_SQL = r"""
 WITH RECURSIVE
@@ -39,3 +39,42 @@ scored AS (
 SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
 FROM scored QUALIFY rank <= 5
 """
+
+FILTER_INTERACTIONS_SQL = r"""
+WITH RECURSIVE
+letters AS (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter),
+beginnings(filter_order) AS (
+    SELECT '' UNION ALL SELECT filter_order || letter FROM beginnings, letters WHERE NOT contains(filter_order, letter)
+),
+texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+),
+judged AS (
+    SELECT part, quality, toxic, concat(
+        if(len(words) < 100, 'A', ''),
+        if(100 * len(list_distinct(words)) < 80 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(body, '[A-Z]')) > 10 * length(body), 'C', ''),
+        if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')
+    ) AS failed
+    FROM texts LEFT JOIN labels USING (doc_id)
+),
+walked AS (
+    SELECT *, filter_order[step] AS letter,
+        coalesce(list_min([i FOR i IN range(1, 6) IF contains(failed, filter_order[i])]), 6) AS removed_at
+    FROM judged, beginnings, range(1, 6) steps(step) WHERE length(filter_order) = 5
+),
+counted AS (
+    SELECT part, filter_order, step::INT AS step, letter,
+        count(*) FILTER (removed_at > step) AS kept,
+        count(*) FILTER (removed_at = step) AS removed,
+        count(*) FILTER (removed_at < step AND contains(failed, letter)) AS redundant,
+        count(*) FILTER (failed = letter) AS unique_fails,
+        count(*) FILTER (removed_at = step AND quality = 1) AS good_lost,
+        count(*) FILTER (removed_at = step AND toxic = 1) AS toxic_lost
+    FROM walked GROUP BY part, filter_order, step, letter
+)
+SELECT * EXCLUDE (letter), (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley FROM counted
+"""

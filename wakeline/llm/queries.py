@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.llm import sentence_pieces
+from wakeline.llm import byte_pairs, sentence_pieces
 from wakeline.llm.bit_sliced_search import top_k
-from wakeline.llm.corpus import BYTE_TOKENIZER, PIECE_MODEL, Corpus, cycling_weights, is_held_out
+from wakeline.llm.byte_ranks import ByteRanks
+from wakeline.llm.conversation_repair import repair_conversations
+from wakeline.llm.corpus import BYTE_RANKS, BYTE_TOKENIZER, PIECE_MODEL, Corpus, cycling_weights, is_held_out
 from wakeline.llm.embedding_dedup import near_duplicate_vectors
+from wakeline.llm.filter_audit import audit_filters
 from wakeline.llm.jaccard_join import jaccard_join
 from wakeline.llm.license_templates import BASE_PHRASES, NOTICES
 from wakeline.llm.licenses import scan_licenses
@@ -16,6 +19,7 @@ from wakeline.llm.lsh_forest import Forest
 from wakeline.llm.mixing import mix_sources
 from wakeline.llm.pre_tokens import Counter
 from wakeline.llm.sharding import shard_by_bytes
+from wakeline.llm.text_filters import failures, measure_texts
 from wakeline.llm.token_counts import count_tokens
 from wakeline.llm.tokenizer_files import tokenizer_file
 from wakeline.llm.training import PER_CLASS
@@ -106,3 +110,29 @@ def quality_scores(spark: SparkSession, source: str, per_class: int = PER_CLASS)
     corpus = Corpus(spark, source)
     scored = corpus.quality_classifier(per_class).score(corpus.spread_documents)
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def repaired_conversations(spark: SparkSession, source: str) -> DataFrame:
+    """Every conversation's turns after the cheapest repair of its structure."""
+    return repair_conversations(Corpus(spark, source).conversations).turns()
+
+
+def filter_interactions(spark: SparkSession, source: str) -> DataFrame:
+    """Per language, what five text filters remove at each step of every order, and what labels that loses."""
+    corpus = Corpus(spark, source)
+    marks = {"good_lost": F.col("quality") == 1, "toxic_lost": F.col("toxic") == 1}
+    labels = corpus.labels.groupBy("doc_id").agg(*(F.bool_or(mark).alias(name) for name, mark in marks.items()))
+    measured = measure_texts(corpus.spread_documents, ["lang"]).join(labels, "doc_id", "left")
+    return audit_filters(measured, failures(), "lang", {name: name for name in marks})
+
+
+def byte_pair_digests(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document encoded into byte-level BPE ids and decoded again, with digests of both."""
+    vocabulary = ByteRanks(tokenizer_file(BYTE_RANKS, tokenizer_dir))
+    digests = {
+        "n_tokens": F.size("token_ids").cast("long"),
+        "ids_sha256": F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256),
+    }
+    encoded = byte_pairs.encode(Corpus(spark, source).spread_documents, vocabulary).withColumns(digests)
+    decoded = byte_pairs.decode(encoded, vocabulary, ["doc_id", *digests])
+    return decoded.select("doc_id", *digests, F.sha2("decoded", 256).alias("decoded_sha256"))
