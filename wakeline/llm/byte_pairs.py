@@ -5,33 +5,47 @@ distinct word:
 
 1. Each task gathers its texts into blocks and splits them into words. A block keeps each of its distinct
    words once, in a *slot*, and for every position the slot of the word that stands there.
-2. The slots are exploded and shuffled by word. The commonest word is one row per block, so no key is hot.
-   Equal words come together, and are merged once.
-3. The ids are joined back to their blocks and laid out by position.
-
-Decoding explodes the ids with their positions and joins them to the table of each token's bytes.
+2. The slots are exploded and shuffled by the word's hash, its *lane*. Those of one block and lane travel as
+   one compressed *packet*. The commonest word takes one slot per block, so no lane is hot. Equal words
+   come together, and are merged once.
+3. The ids are joined back to their blocks and laid out by position. The blocks are stored in buckets, so
+   that join moves only the ids: neither the texts nor the positions are ever shuffled.
+
+Decoding mirrors this. The distinct ids of each task's rows are joined to the table of every token's
+bytes, and the bytes are laid out by position.
 """
 
 from __future__ import annotations
 
+import hashlib
+import struct
+import zlib
 from collections.abc import Iterator, Sequence
-from functools import partial
-from itertools import chain
+from functools import cache, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import bounds_of, from_lists, from_texts, to_binary, to_lists
 from wakeline.llm.byte_ranks import ByteRanks
-from wakeline.llm.tasks import Columns, map_batches, slices, small_table, text_or_empty
-from wakeline.plans.scratch import materialize
+from wakeline.llm.tasks import Columns, map_batches, slices, small_table, text_or_empty, with_computed
+from wakeline.plans.buckets import Buckets, most_buckets
+from wakeline.plans.joins import shuffle_partitions
 
 BLOCK_BYTES = 1 << 24
 """The text in a block. Larger blocks shuffle fewer words, and a task's memory is a multiple of this."""
+_LEAST_LANES = 256
+_LEAST_BUCKETS = 64
 _WORDS_PER_BATCH = 1 << 18
+_IDS_PER_STRETCH = 1 << 20
+# This byte separates the words of a packet. UTF-8 never holds it.
+_BETWEEN_WORDS = b"\xff"
+_ENDS_WORD = 1 << 31
 
 
 def encode(
@@ -43,6 +57,9 @@ def encode(
 ) -> DataFrame:
     """One row per document with its id and ``token_ids``: those of the whole text, without special tokens.
 
+    A task remembers the distinct words of one lane at a time. There are as many lanes as the session has
+    shuffle partitions, and 256 at least.
+
     A null or empty text has no ids, and invalid UTF-8 is read as replacement characters. A text longer than
     a block stays whole. Ids only label the rows, so null ids and repeated rows all come back. Other columns
     are ignored, and an empty table stays empty.
@@ -50,33 +67,36 @@ def encode(
     if block_bytes < 1:
         raise ValueError("block_bytes must be positive")
     texts = documents.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
-    id_type = texts.schema["id"].dataType.simpleString()
-    block_schema = f"ids array<{id_type}>, lengths array<int>, words array<string>, positions binary"
-    split = map_batches(texts, block_schema, partial(_split, vocabulary=vocabulary, block_bytes=block_bytes))
+    id_type, tasks = texts.schema["id"].dataType.simpleString(), shuffle_partitions(texts)
+    buckets = Buckets("block", min(max(tasks, _LEAST_BUCKETS), most_buckets(texts.sparkSession)))
+    block_schema = f"""
+        ids array<{id_type}>, lengths array<int>, positions binary, lanes binary,
+        packets array<struct<lane: int, words: binary>>"""
+    split = partial(_split, vocabulary=vocabulary, block_bytes=block_bytes, lanes=max(tasks, _LEAST_LANES))
     # Stored, because a task that ran again might draw its blocks differently.
-    blocks = materialize(split.withColumn("block", F.monotonically_increasing_id()))
+    blocks = map_batches(texts, block_schema, split).withColumn("block", F.monotonically_increasing_id())
+    blocks = buckets.materialize(blocks)
 
-    slots = blocks.select("block", F.posexplode("words").alias("slot", "word"))
-    together = slots.repartition("word").sortWithinPartitions("word")
-    merged = map_batches(together, "block long, slot int, tokens binary", partial(_merge, vocabulary=vocabulary))
-    answers = merged.groupBy("block").agg(F.collect_list(F.struct("slot", "tokens")).alias("answers"))
+    together = blocks.select("block", F.inline("packets")).repartition("lane").sortWithinPartitions("lane")
+    merged = map_batches(together, "block long, lane int, tokens binary", partial(_merge, vocabulary=vocabulary))
+    in_lane_order = F.sort_array(F.collect_list(F.struct("lane", "tokens")))["tokens"]
+    answers = merged.repartition(buckets.count, "block").groupBy("block").agg(in_lane_order.alias("answers"))
 
-    joined = blocks.drop("words").join(answers.hint("merge"), "block", "left")
-    encoded = map_batches(joined, f"id {id_type}, token_ids array<int>", partial(_lay_out, id_type=vocabulary.id_type))
+    joined = blocks.drop("packets").join(answers.hint("merge"), "block", "left")
+    encoded = map_batches(joined, f"id {id_type}, token_ids array<int>", _lay_out)
     return encoded.withColumnRenamed("id", id_col)
 
 
-def _pack(slots: np.ndarray) -> bytes:
-    """The lowest bytes of all slots, then the next higher ones: each such plane compresses well."""
-    return pa.compress(slots.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+def _pack(numbers: np.ndarray) -> bytes:
+    """The lowest bytes of all numbers, then the next higher ones: each such plane compresses well."""
+    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
 
-def _unpack(packed: bytes, count: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(packed, 4 * count, "zstd"), np.uint8)
-    return planes.reshape(4, count).T.ravel().view("<u4")
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T.ravel().view("<u4")
 
 
-def _split(batches: Iterator[pa.RecordBatch], vocabulary: ByteRanks, block_bytes: int) -> Iterator[Columns]:
+def _split(batches: Iterator[pa.RecordBatch], vocabulary: ByteRanks, block_bytes: int, lanes: int) -> Iterator[Columns]:
     ids, lengths, words, size = [], [], [], 0
     for rows in (batch[part] for batch in batches for part in slices(batch["text"], block_bytes // 16 + 1)):
         counts, runs = np.zeros(len(rows), np.int32), [pa.array([], pa.string())]
@@ -89,44 +109,74 @@ def _split(batches: Iterator[pa.RecordBatch], vocabulary: ByteRanks, block_bytes
         words.append(pa.concat_arrays(runs))
         size += rows.nbytes
         if size >= block_bytes:
-            yield _block(ids, lengths, words)
+            yield _block(ids, lengths, words, lanes)
             ids, lengths, words, size = [], [], [], 0
     if ids:
-        yield _block(ids, lengths, words)
+        yield _block(ids, lengths, words, lanes)
 
 
-def _block(ids: list[pa.Array], lengths: list[np.ndarray], words: list[pa.Array]) -> Columns:
-    """One row for some texts. The more frequent a word, the lower its slot."""
+def _block(ids: list[pa.Array], lengths: list[np.ndarray], words: list[pa.Array], lanes: int) -> Columns:
+    """One row for some texts. The more frequent a word, the lower its slot; a packet is in the order of its slots."""
     coded = pa.chunked_array(words).dictionary_encode().combine_chunks()
-    codes = coded.indices.to_numpy()
-    by_frequency = np.argsort(-np.bincount(codes), kind="stable")
-    lists = pa.concat_arrays(ids), np.concatenate(lengths), coded.dictionary.take(by_frequency)
-    positions = _pack(np.argsort(by_frequency).astype(np.uint32)[codes])
-    return *(to_lists(values, np.array([0, len(values)])) for values in lists), [positions]
+    codes, spelled = coded.indices.to_numpy(), coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    lane = np.fromiter(map(zlib.crc32, spelled), np.int64, len(spelled)) % lanes
+    by_slot = np.lexsort((lane, -np.bincount(codes)))
+    spelled, lane = spelled[by_slot], lane[by_slot]
+    as_sent = np.argsort(lane, kind="stable")
+    used, starts = np.unique(lane[as_sent], return_index=True)
+    joined = map(_BETWEEN_WORDS.join, np.split(spelled[as_sent], starts[1:]))
+    packets = list(zip(used.tolist(), map(zstandard.ZstdCompressor(1).compress, joined)))
+    per_text = (to_lists(values, np.array([0, len(values)])) for values in (pa.concat_arrays(ids), np.hstack(lengths)))
+    return *per_text, [_pack(np.argsort(by_slot).astype(np.uint32)[codes])], [_pack(lane)], [packets]
 
 
 def _merge(batches: Iterator[pa.RecordBatch], vocabulary: ByteRanks) -> Iterator[Columns]:
-    """The packed ids for slots that are sorted by word. A word that runs on into the next batch is remembered."""
-    last_word, last_ids = None, []
-    for batch in filter(len, batches):
-        words = batch["word"].cast(pa.large_binary()).dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-        ids = [last_ids if word == last_word else vocabulary.merge(word) for word in distinct]
-        last_word, last_ids = distinct[-1], ids[-1]
-        flat = np.fromiter(chain.from_iterable(ids), vocabulary.id_type)
-        packed = to_binary(flat.view(np.uint8), flat.itemsize * bounds_of(list(map(len, ids))))
-        yield batch["block"], batch["slot"], packed.take(words.indices)
-
-
-def _lay_out(batches: Iterator[pa.RecordBatch], id_type: np.dtype) -> Iterator[Columns]:
+    """The ids for packets that are sorted by lane. The last id of each word is marked."""
+
+    @cache
+    def marked_ids(word: bytes) -> bytes:
+        ids = vocabulary.merge(word)
+        ids[-1] |= _ENDS_WORD
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    current_lane = None
+    for batch in batches:
+        answers = []
+        for lane, packet in zip(batch["lane"].to_pylist(), batch["words"].to_pylist()):
+            if lane != current_lane:
+                marked_ids.cache_clear()
+                current_lane = lane
+            words = zstandard.decompress(packet).split(_BETWEEN_WORDS)
+            answers.append(_pack(np.frombuffer(b"".join(map(marked_ids, words)), "<u4")))
+        yield batch["block"], batch["lane"], answers
+
+
+def _ids_by_slot(block: pa.RecordBatch) -> pa.Array:
+    marked = np.hstack([np.zeros(0, "<u4"), *map(_unpack, block["answers"].flatten().to_pylist())])
+    as_sent = to_lists((marked % _ENDS_WORD).astype(np.int32), np.append(0, np.flatnonzero(marked >= _ENDS_WORD) + 1))
+    return as_sent.take(np.argsort(np.argsort(_unpack(block["lanes"][0].as_py()), kind="stable")))
+
+
+def _lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
-        ids, (lengths, _), answers = block["ids"].flatten(), from_lists(block["lengths"]), block["answers"].flatten()
-        tokens = answers.field("tokens").take(pc.sort_indices(answers.field("slot"))).cast(pa.large_binary())
-        texts = to_lists(_unpack(block["positions"][0].as_py(), int(lengths.sum())), bounds_of(lengths))
+        ids, (lengths, _), tokens = block["ids"].flatten(), from_lists(block["lengths"]), _ids_by_slot(block)
+        texts = to_lists(_unpack(block["positions"][0].as_py()), bounds_of(lengths))
         for part in slices(texts, _WORDS_PER_BATCH):
             slots, first_words = from_lists(texts[part])
-            data, word_bounds = from_texts(tokens.take(slots))
-            yield ids[part], to_lists(data.view(id_type).astype(np.int32), word_bounds[first_words] // id_type.itemsize)
+            token_ids, word_bounds = from_lists(tokens.take(slots))
+            yield ids[part], to_lists(token_ids, word_bounds[first_words])
+
+
+def with_ids_digest(rows: DataFrame, vocabulary: ByteRanks, ids_col: str = "token_ids") -> DataFrame:
+    """Add ``ids_sha256``, the digest of the decimal ids joined by commas, to the rows that :func:`encode` returns."""
+    numerals = pa.array([f"{token}," for token in range(max(vocabulary.ranks.values()) + 1)], pa.large_binary())
+
+    def compute(lists: pa.Array) -> Columns:
+        ids, bounds = from_lists(lists)
+        data, numeral_bounds = from_texts(numerals.take(ids))
+        return [[hashlib.sha256(data[start:end][:-1]).hexdigest() for start, end in pairwise(numeral_bounds[bounds])]]
+
+    return with_computed(rows, F.col(ids_col), "ids_sha256 string", compute, _IDS_PER_STRETCH)
 
 
 def token_table(spark: SparkSession, vocabulary: ByteRanks) -> DataFrame:
@@ -146,36 +196,42 @@ def decode(
     keep = [name for name in keep if name.lower() != "decoded"]
     if not keep:
         raise ValueError("keep at least one column to tell the rows apart")
-    # A generator of its own makes Spark compute the kept columns once per row and not once per token.
-    whole = rows.select(F.inline(F.array(F.struct(F.struct(*keep).alias("row"), F.col(ids_col).alias("ids")))))
-    tokens = whole.select("row", F.posexplode_outer("ids").alias("position", "token"))
-    position = F.coalesce("position", F.lit(0))
-    missing = F.when(F.isnull("token"), F.lit(b"")).otherwise(F.raise_error(F.format_string("unknown id %s", "token")))
-    spelled = tokens.join(token_table(rows.sparkSession, vocabulary), "token", "left").select(
-        F.when(position == 0, F.col("row")).alias("row"),
-        position.alias("position"),
-        F.coalesce("bytes", missing).alias("bytes"),
-    )
-    schema = f"{spelled.select('row').schema.toNullable().toDDL()}, decoded binary"
-    return map_batches(spelled, schema, _concatenate).select("row.*", "decoded")
-
-
-def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Join each row's tokens. A broadcast join leaves them in their task and in order, which is checked."""
-    unfinished: list[pa.RecordBatch] = []
+    lists = rows.select(F.struct(*keep).alias("row"), F.col(ids_col).cast("array<int>").alias("ids"))
+    row = lists.select("row").schema.toNullable().toDDL()
+    asked = map_batches(lists, f"token int, {row}, ids binary", _ask_for_tokens)
+    spelled = asked.join(token_table(rows.sparkSession, vocabulary), "token", "left")
+    return map_batches(spelled, f"{row}, decoded binary", _spell_out).select("row.*", "decoded")
+
+
+def _ask_for_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Pass the rows on with their ids packed. Before them comes one row for each ``token`` that is new to the task."""
+    asked = pa.array([], pa.int32())
+    for batch in batches:
+        lists = batch["ids"].fill_null([])
+        for part in slices(lists, _IDS_PER_STRETCH):
+            given, rows = lists[part].flatten(), batch["row"][part]
+            tokens = given.unique().drop_null()
+            new = tokens.filter(pc.invert(pc.is_in(tokens, asked)))
+            asked = pa.concat_arrays([asked, new])
+            yield new, pa.nulls(len(new), rows.type), pa.nulls(len(new), pa.binary())
+            is_valid = given.is_valid().to_numpy(zero_copy_only=False)
+            bounds = bounds_of(is_valid)[bounds_of(pc.list_value_length(lists[part]).to_numpy())]
+            packed = to_binary(given.drop_null().to_numpy().view(np.uint8), 4 * bounds)
+            yield pa.nulls(len(rows), pa.int32()), rows, packed
+
+
+def _spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Lay out each row's bytes. A broadcast join leaves rows in their task and in order, so its tokens came first."""
+    tokens, spellings = pa.array([], pa.int32()), pa.array([], pa.large_binary())
     for batch in batches:
-        firsts = np.flatnonzero(batch["position"].to_numpy() == 0)
-        if len(firsts) and (unfinished or firsts[-1]):
-            yield _whole_rows(pa.concat_batches([*unfinished, batch[: firsts[-1]]]))
-            unfinished, batch = [], batch[firsts[-1] :]
-        unfinished.append(batch)
-    if unfinished:
-        yield _whole_rows(pa.concat_batches(unfinished))
-
-
-def _whole_rows(tokens: pa.RecordBatch) -> Columns:
-    positions = tokens["position"].to_numpy()
-    if ((positions != 0) & (np.diff(positions, prepend=-1) != 1)).any():
-        raise RuntimeError("the join with the token table did not keep the order of the tokens")
-    firsts, (data, bounds) = np.flatnonzero(positions == 0), from_texts(tokens["bytes"])
-    return tokens["row"].take(firsts), to_binary(data, bounds[np.append(firsts, len(tokens))])
+        known, rows = batch.filter(batch["bytes"].is_valid()), batch.filter(batch["token"].is_null())
+        tokens = pa.concat_arrays([tokens, known["token"]])
+        spellings = pa.concat_arrays([spellings, known["bytes"].cast(pa.large_binary())])
+        for part in slices(rows["ids"], 4 * _IDS_PER_STRETCH):
+            packed, bounds = from_texts(rows["ids"][part])
+            ids = np.frombuffer(packed.tobytes(), np.int32)
+            places = pc.index_in(ids, tokens)
+            if places.null_count:
+                raise ValueError(f"unknown id {ids[pc.index(places.is_null(), True).as_py()]}")
+            data, token_bounds = from_texts(spellings.take(places))
+            yield rows["row"][part], to_binary(data, token_bounds[bounds // 4])

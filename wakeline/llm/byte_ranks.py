@@ -41,7 +41,6 @@ class ByteRanks:
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         if any(bytes([value]) not in self.ranks for value in range(256)):
             raise ValueError(f"{rank_file} lacks a token for some byte")
-        self.id_type = np.min_scalar_type(max(self.ranks.values()))
         self._newer = _newer_characters()
         self._pattern = regex.compile(pattern)
         narrowed = regex.sub(r"\\p\{[LN]\w?\}", lambda found: f"[{found[0]}--{self._newer}]", pattern)

@@ -129,10 +129,7 @@ def filter_interactions(spark: SparkSession, source: str) -> DataFrame:
 def byte_pair_digests(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document encoded into byte-level BPE ids and decoded again, with digests of both."""
     vocabulary = ByteRanks(tokenizer_file(BYTE_RANKS, tokenizer_dir))
-    digests = {
-        "n_tokens": F.size("token_ids").cast("long"),
-        "ids_sha256": F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256),
-    }
-    encoded = byte_pairs.encode(Corpus(spark, source).spread_documents, vocabulary).withColumns(digests)
-    decoded = byte_pairs.decode(encoded, vocabulary, ["doc_id", *digests])
-    return decoded.select("doc_id", *digests, F.sha2("decoded", 256).alias("decoded_sha256"))
+    encoded = byte_pairs.encode(Corpus(spark, source).spread_documents, vocabulary)
+    digested = byte_pairs.with_ids_digest(encoded, vocabulary).withColumn("n_tokens", F.size("token_ids").cast("long"))
+    kept = ["doc_id", "n_tokens", "ids_sha256"]
+    return byte_pairs.decode(digested, vocabulary, kept).select(*kept, F.sha2("decoded", 256).alias("decoded_sha256"))
