@@ -15,6 +15,7 @@ from tests.rows import write_history
 from wakeline.queries.catalog import catalog
 from wakeline.session import build_session
 from wakeline.sources.history import Workspace
+from wakeline.streaming.change_log import ChangeLog
 
 
 @pytest.fixture(scope="session")
@@ -23,6 +24,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.crossJoin.enabled": "false",
         "spark.driver.memory": "6g",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     session = build_session("local[*, 2]", settings)
@@ -83,3 +85,19 @@ def target(tmp_path) -> str:
 def written(spark, target):
     """Reads a table that a job has written to the target."""
     return lambda name, *key: Workspace(spark, target, target).table(name, key).read()
+
+
+@pytest.fixture
+def logged(spark, target):
+    """Opens a change log that a streaming job has written to the target."""
+    return lambda name, *key: ChangeLog(Workspace(spark, target, target), name, key)
+
+
+@pytest.fixture
+def bytes_read(spark):
+    """Gives the number of bytes that the JVM has read through Hadoop's local file system so far."""
+    # Parquet's vectored reads would bypass the counter.
+    spark.conf.set("parquet.hadoop.vectored.io.enabled", "false")
+    statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics
+    yield lambda: sum(counter.getBytesRead() for counter in statistics())
+    spark.conf.unset("parquet.hadoop.vectored.io.enabled")

@@ -1,91 +1,108 @@
-"""What a streaming job reads and leaves behind must not grow with the number of its batches."""
+"""What a streaming job reads in a batch must grow neither with the history nor with the batches before it."""
 
 from __future__ import annotations
 
-import random
+import hashlib
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.compare import assert_matches_sql
-from tests.rows import deliver, event, frame, request, step, tuples
+from tests.rows import at, change, definition, deliver, event, ms, request, step, table, tuples, workflow
 from wakeline.jobs.ledger import Step, column_work
 from wakeline.queries import streams
-from wakeline.queries.expected import expected_sql
-from wakeline.sources import files
 from wakeline.sources.history import History, Workspace
 from wakeline.sources.streams import follow
-from wakeline.sources.table import Table
-from wakeline.streaming import requests, tables
+from wakeline.streaming import requests, statuses, steps
 from wakeline.streaming.job import STATE_SETTINGS
-from wakeline.streaming.tables import StreamTable
 
+KEYS_PER_BATCH, KEYS_IN_BACKLOG = 2_000, 60_000
+ECHO = Step(0, "echo", column_work(F.upper("workflow_id")))
 
-@pytest.fixture(autouse=True)
-def small_folds(monkeypatch):
-    monkeypatch.setattr(tables, "COMMITS_PER_FOLD", 2)
-    monkeypatch.setattr(tables, "BUCKET_BYTES", 2_000)
 
+def scattered(number: int) -> str:
+    """Ids that neither compress nor keep to a range."""
+    return hashlib.md5(str(number).encode()).hexdigest()
 
-def folders(rows) -> set[Path]:
-    return {Path(path).parent for path in rows.inputFiles()}
 
+def asked(number: int, second: int) -> dict:
+    return request(number, scattered(number), requested_at=at(second))
 
-def test_folding_keeps_rows_and_labels_in_few_folders(spark, target):
-    stored, dice, states = StreamTable(Table(spark, target, ["key"], "key INT, n INT")), random.Random(1), [{}]
-    for batch in range(20):
-        keys = dice.sample(range(60), 5) if batch % 3 else [100 + batch]
-        write = stored.upsert if batch % 3 else stored.append
-        write(frame(spark, "key INT, n INT", [(key, batch) for key in keys]).coalesce(1), f"batch-{batch}")
-        states.append(states[-1] | dict.fromkeys(keys, batch))
-        assert len(folders(stored.read())) <= 6
 
-    reader = Table(spark, target, ["key"])
-    assert tuples(reader.read()) == sorted(states[20].items())
-    assert tuples(reader.read(before="batch-13")) == sorted(states[13].items())
-    assert tuples(stored.append(stored.read(), "batch-3")) == [(103, 3)]
+def started(number: int, second: int) -> dict:
+    return change(number, scattered(number), "PENDING", second, deadline_epoch_ms=ms(second - 1))
 
 
-def test_a_lookup_opens_only_the_files_of_its_keys(spark, target):
-    stored = StreamTable(Table(spark, target, ["key"], "key BIGINT, n BIGINT"))
-    stored.append(spark.range(5_000).selectExpr("id AS key", "id AS n"))
-    stored.upsert(frame(spark, "key BIGINT, n BIGINT", [(7, -1)]))
-    wanted = frame(spark, "key INT", [(7,), (4321,)])
-    near = stored.read(near=wanted)
-    assert tuples(near.join(wanted, "key")) == [(7, -1), (4321, 4321)]
-    assert len(near.inputFiles()) <= 3 and len(stored.read().inputFiles()) > 16
+def mentioned(number: int, _: int) -> dict:
+    return step(scattered(number) if number % 3 else "busy", number, child=scattered(-number))
 
 
-def test_many_batches_leave_no_scratch_and_read_few_files(spark, history, tmp_path, target, monkeypatch):
-    inbox, shared = tmp_path / "inbox", Path(spark.conf.get("spark.checkpoint.dir"))
-    inbox.mkdir()
-    for batch in range(12):
-        deliver(inbox, "dispatch_requests", [request(batch, f"new-{batch}"), request(100 + batch, "old-5")])
-    space = Workspace(spark, history(operation_outputs=[step(f"old-{n}", 0) for n in range(10_000)]), target)
-    stream = follow(spark, str(inbox), "dispatch_requests", max_files_per_batch=1)
-    job = requests.run_once(space, stream, Step(0, "echo", column_work(F.upper("workflow_id"))))
-
-    scratch_before, scans, listed = len(list(shared.iterdir())), [], []
-    scan, list_names = Table._scan, files.list_names
-
-    def watched_scan(table, commits):
-        scratch = len(list(shared.iterdir())) - scratch_before
-        scans.append((len(commits), sum(len(commit.paths) for commit in commits), scratch))
-        return scan(table, commits)
-
-    monkeypatch.setattr(Table, "_scan", watched_scan)
-    monkeypatch.setattr(files, "list_names", lambda session, path: listed.append(path) or list_names(session, path))
-    job.catch_up()
-    most_commits, most_paths, most_scratch = map(max, zip(*scans))
-    assert most_commits <= 6 and most_paths <= 10 and most_scratch == 1
-    assert len(list(shared.iterdir())) == scratch_before
-    assert len(listed) == len(set(listed))
-    assert job.result().count() == 13 and History(spark, target).steps.count() == 10_012
+def own_latency(space, stream):
+    feed = stream.select("workflow_id", F.lit("PENDING").alias("status"), F.col("requested_at").alias("updated_at"))
+    return requests.start_latency(space, stream, feed, timedelta(hours=1))
 
 
-def test_two_jobs_may_take_turns_on_one_ledger(spark, history, tmp_path, target):
-    (inbox := tmp_path / "inbox").mkdir()
+@pytest.mark.parametrize(
+    ("build", "name", "make_row"),
+    [
+        pytest.param(requests.dispatch_stream, "dispatch_requests", asked, id="dispatch"),
+        pytest.param(lambda *given: requests.run_once(*given, ECHO), "dispatch_requests", asked, id="run_once"),
+        pytest.param(own_latency, "dispatch_requests", asked, id="start_latency"),
+        pytest.param(statuses.timeouts, "status_feed", started, id="timeouts"),
+        pytest.param(statuses.status_board, "status_feed", started, id="status_board"),
+        pytest.param(steps.fan_in, "operation_outputs", mentioned, id="fan_in"),
+    ],
+)
+def test_a_batch_reads_as_little_after_a_backlog_thirty_times_its_size(
+    spark, history, tmp_path, target, bytes_read, build, name, make_row
+):
+    inbox, shared = tmp_path / "inbox", Path(spark.conf.get("spark.checkpoint.dir"))
+    inbox.mkdir()
+    job = build(Workspace(spark, history(workflow_definitions=[definition(1)]), target), follow(spark, str(inbox), name))
+    scratch_before, queries, costs = set(shared.iterdir()), job.start("0 seconds"), []
+    try:
+        for day, keys in enumerate([KEYS_PER_BATCH, KEYS_PER_BATCH, KEYS_IN_BACKLOG, KEYS_PER_BATCH]):
+            (staged := tmp_path / f"day-{day}").mkdir()
+            deliver(staged, name, [make_row(day * 1_000_000 + key, day * 86_400 + 100) for key in range(keys)])
+            before = bytes_read()
+            staged.rename(inbox / staged.name)
+            # Twice, since a query that was listing its folder just then would report that nothing is left.
+            for query in queries:
+                query.processAllAvailable()
+                query.processAllAvailable()
+            costs.append(bytes_read() - before)
+    finally:
+        for query in queries:
+            query.stop()
+    _, early, backlog, late = costs
+    assert late <= 1.2 * early and backlog >= 5 * early, costs
+    assert set(shared.iterdir()) == scratch_before
+
+
+@pytest.fixture
+def inbox(tmp_path) -> Path:
+    (folder := tmp_path / "inbox").mkdir()
+    return folder
+
+
+def test_the_stored_history_seeds_the_state_once(spark, history, inbox, target):
+    recorded = [workflow(scattered(number)) for number in range(5_000)]
+    space = Workspace(spark, history(workflow_status=recorded, workflow_definitions=[definition(1)]), target)
+    job, rows_read = requests.dispatch_stream(space, follow(spark, str(inbox), "dispatch_requests")), []
+    for numbers in ([1, 7_000], [2, 7_000, 7_001]):
+        deliver(inbox, "dispatch_requests", [asked(number, 0) for number in numbers])
+        (query,) = job.start("0 seconds")
+        query.processAllAvailable()
+        query.stop()
+        rows_read.append(sum(progress.numInputRows for progress in query.recentProgress))
+    assert rows_read[0] > 5_000 and rows_read[1] < 10
+    assert tuples(job.result(), "request_id") == [(7_000,), (7_001,)]
+    assert History(spark, target).workflows.count() == 5_002
+
+
+def test_two_jobs_may_take_turns_on_one_ledger(spark, history, inbox, target):
     space, stream = Workspace(spark, history(), target), follow(spark, str(inbox), "dispatch_requests")
     jobs = [requests.run_once(space, stream, Step(ordinal, "echo", column_work("workflow_id"))) for ordinal in (0, 1)]
     for number, name in enumerate("ab"):
@@ -96,16 +113,21 @@ def test_two_jobs_may_take_turns_on_one_ledger(spark, history, tmp_path, target)
     assert recorded == [("a", 0), ("a", 1), ("b", 0), ("b", 1)]
 
 
-@pytest.mark.parametrize("name", ["stream_start_latency", "stream_status_board", "stream_timeouts", "stream_fan_in"])
-def test_results_are_the_same_from_folded_tables(spark, awkward, name):
-    assert_matches_sql(getattr(streams, name)(spark, awkward), awkward, expected_sql()[name])
-
+def test_what_another_job_records_is_replayed_even_by_a_batch_that_was_stopped(spark, history, inbox, target):
+    def failing(items):
+        raise InterruptedError
 
-def test_dispatching_against_folded_tables_creates_each_workflow_once(spark, awkward, target, monkeypatch):
-    folded = tuples(streams.stream_dispatch(spark, awkward, target))
-    assert History(spark, target).workflows.groupBy("workflow_id").count().where("count > 1").isEmpty()
-    monkeypatch.undo()
-    assert folded == tuples(streams.stream_dispatch(spark, awkward))
+    space, stream = Workspace(spark, history(), target), follow(spark, str(inbox), "dispatch_requests")
+    deliver(inbox, "dispatch_requests", [request(1, "a"), request(2, "b")])
+    with pytest.raises(StreamingQueryException):
+        requests.run_once(space, stream, Step(0, "echo", failing)).catch_up()
+    theirs = [step(name, 0, output="theirs") for name in "ac"]
+    space.copy_of("operation_outputs").append(table(spark, "operation_outputs", theirs))
+    deliver(inbox, "dispatch_requests", [request(3, "c")])
+    job = requests.run_once(space, stream, ECHO)
+    job.catch_up()
+    assert tuples(job.result()) == [("a", True, "theirs", None), ("b", False, "B", None), ("c", True, "theirs", None)]
+    assert History(spark, target).steps.count() == 3
 
 
 def test_state_is_kept_in_rocksdb_and_the_session_is_left_alone(spark, history, target):

@@ -41,7 +41,7 @@ def feed(spark, history, tmp_path, target):
     return connect
 
 
-def test_the_first_request_to_arrive_creates_the_workflow(spark, feed, history, target, written):
+def test_the_first_request_to_arrive_creates_the_workflow(spark, feed, history, target, logged):
     source = history(workflow_definitions=[definition(1)], workflow_status=[workflow("old")])
     send = feed(requests.dispatch_stream, "dispatch_requests", source=source)
     rejected = request(7, "b", route="enqueue")
@@ -49,7 +49,8 @@ def test_the_first_request_to_arrive_creates_the_workflow(spark, feed, history,
     created = send([request(1, "a"), request(9, "a", queue_name="q"), request(2, " "), rejected])
     assert tuples(created) == [("a", 2, 9, "ENQUEUED", "q", None), ("request-2", 1, 2, "PENDING", None, None)]
     assert tuples(History(spark, target).workflows, "workflow_id") == [("a",), ("old",), ("request-2",)]
-    assert tuples(written("quarantine/rejected_requests"), "request_id", "reason") == [(7, "missing_queue")]
+    quarantined = logged("quarantine/streamed_requests", "request_id").read()
+    assert tuples(quarantined, "request_id", "reason") == [(7, "missing_queue")]
 
 
 def test_every_created_workflow_comes_from_one_of_its_accepted_requests(spark, awkward):
@@ -105,6 +106,18 @@ def test_the_board_moves_a_workflow_and_drops_the_emptied_group(feed):
     ]
 
 
+def test_the_next_oldest_workflow_takes_the_place_of_one_that_leaves_its_group(feed, logged):
+    send = feed(statuses.status_board, "status_feed")
+    send([change(second, name, "ENQUEUED", second) for name, second in zip("abc", (1, 9_000, 90_000))])
+    board = send([change(2, "a", "PENDING", 99_000, queue_name="q")])
+    assert tuples(board.withColumn("oldest_updated_at", F.unix_millis("oldest_updated_at"))) == [
+        (None, "ENQUEUED", 2, epoch_ms(at(9_000))),
+        ("q", "PENDING", 1, epoch_ms(at(99_000))),
+    ]
+    current = logged("current_statuses", "workflow_id").read()
+    assert tuples(current, "workflow_id", "status") == [("a", "PENDING"), ("b", "ENQUEUED"), ("c", "ENQUEUED")]
+
+
 def test_a_change_that_comes_again_counts_once(feed):
     send = feed(statuses.failure_rates, "status_feed")
     send([change(1, "a", "ERROR", 0)])
@@ -127,7 +140,7 @@ def test_a_silent_hour_alerts_until_its_run_is_reported_on_time(spark, feed):
     assert seen == [[(0, 0, True)], [(0, 1, True)], [(1, 0, False)]]
 
 
-def test_timeouts_are_raised_by_the_clock_and_withdrawn_by_a_timely_finish(feed, written):
+def test_timeouts_are_raised_by_the_clock_and_withdrawn_by_a_timely_finish(feed, logged):
     send = feed(statuses.timeouts, "status_feed")
     deadline = epoch_ms(at(10))
     assert send(
@@ -137,12 +150,30 @@ def test_timeouts_are_raised_by_the_clock_and_withdrawn_by_a_timely_finish(feed,
     assert tuples(send([change(4, "a", "SUCCESS", 10), change(5, "b", "ERROR", 12)])) == [
         ("b", deadline, deadline + 2000)
     ]
-    assert tuples(written("timeout_alerts", "workflow_id"), "workflow_id", "action") == [
-        ("a", "withdrawn"),
-        ("b", "amended"),
+    send([change(5, "b", "ERROR", 12), change(6, "other", "PENDING", 9000)])
+    assert tuples(logged("timeout_alerts").changes(), "workflow_id", "batch", "action") == [
+        ("a", 1, "raised"),
+        ("a", 2, "withdrawn"),
+        ("b", 1, "raised"),
+        ("b", 2, "amended"),
     ]
 
 
+def test_an_alert_that_moves_to_an_earlier_hour_is_not_raised_again(spark, feed, logged):
+    send = feed(statuses.timeouts, "status_feed")
+    early, late, never = epoch_ms(at(10)), epoch_ms(at(20_000)), 2**63 - 2
+    send([change(1, "a", "PENDING", 1, deadline_epoch_ms=late), change(2, "b", "PENDING", 1, deadline_epoch_ms=never)])
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        send([])
+        assert tuples(send([change(3, "other", "ENQUEUED", 90 * 86_400)])) == [("a", late, None)]
+        assert tuples(send([change(4, "a", "PENDING", 2, deadline_epoch_ms=early)])) == [("a", early, None)]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert [row[1] for row in tuples(logged("timeout_alerts").changes(), "batch", "action")] == ["raised", "amended"]
+
+
 def test_a_deadline_that_moves_is_judged_by_its_earliest_value(feed):
     send = feed(statuses.timeouts, "status_feed")
     early, late = epoch_ms(at(10)), epoch_ms(at(20_000))

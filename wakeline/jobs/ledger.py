@@ -119,10 +119,16 @@ def _one_per_item(results: DataFrame, items: DataFrame, step: Step) -> DataFrame
     return both.groupBy("workflow_id").agg(checked.alias("result")).select("result.*")
 
 
-def _execute(items: DataFrame, step: Step, now: datetime | None) -> DataFrame:
+def record_step(items: DataFrame, ledger: Table, step: Step, now: datetime | None = None, label: str = "") -> DataFrame:
+    """Run the step for items that are known to lack it, and return the rows that the ledger has gained.
+
+    If the ledger has a write with this ``label``, nothing runs and its rows are returned.
+    """
+    if (written := ledger.written(label)) is not None:
+        return written
     done = _one_per_item(step.work(items), items, step)
     done = done.withColumns({"function_id": F.lit(step.function_id), "function_name": F.lit(step.name)})
-    return step_rows(done if step.keep_output else done.drop("output"), now)
+    return ledger.append(step_rows(done if step.keep_output else done.drop("output"), now), label)
 
 
 def run_step(items: DataFrame, ledger: Table, step: Step, now: datetime | None = None, label: str = "") -> DataFrame:
@@ -133,17 +139,13 @@ def run_step(items: DataFrame, ledger: Table, step: Step, now: datetime | None =
     A call that is repeated with the same items and ``label`` does not count its own work as replayed.
     Work that leaves out, repeats or invents an item fails the step before anything is recorded.
     """
-    wanted = items.withColumn("function_id", F.lit(step.function_id))
-    recorded = ledger.read(before=label, near=wanted).where(F.col("function_id") == step.function_id)
+    recorded = ledger.read(before=label).where(F.col("function_id") == step.function_id)
     known = items.join(_results(narrowed(recorded, items, ["workflow_id"])), "workflow_id", "left")
     is_new = F.isnull("_result")
     known, counts = materialize_counting(known, new=is_new)
     results = known.where(~is_new).withColumn("replayed", F.lit(True))
     if counts["new"]:
         new_items = known.where(is_new).drop("_result")
-        written = ledger.written(label)
-        if written is None:
-            written = ledger.append(_execute(new_items, step, now), label)
-        executed = new_items.join(_results(written), "workflow_id")
+        executed = new_items.join(_results(record_step(new_items, ledger, step, now, label)), "workflow_id")
         results = results.unionByName(executed.withColumn("replayed", F.lit(False)))
     return results.drop(*_RESULT).select("*", "_result.*").drop("_result")

@@ -133,7 +133,7 @@ def lookup(
     table comes straight out of an aggregation. The keys must have the same types on both sides.
 
     Hot keys are found in a sample of the facts. If those are dear to compute, name the rows that
-    they come from as ``sample_from``.
+    they come from as ``sample_from``. A stream cannot be sampled, so its join is left to Spark.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup keeps or filters its facts; {how!r} does neither")
@@ -141,7 +141,8 @@ def lookup(
     if how in ("left_semi", "left_anti"):
         table = table.select(*keys)
     _require_same_types(facts, table, keys)
-    hot_keys = {} if _is_small(table) else _hot_keys(facts if sample_from is None else sample_from, keys)
+    sampled = facts if sample_from is None else sample_from
+    hot_keys = {} if sampled.isStreaming or _is_small(table) else _hot_keys(sampled, keys)
     if not hot_keys:
         return facts.join(table, keys, how)
     facts, table = _salted(facts, table, keys, hot_keys, _names(spread_by), "_salt")

@@ -8,7 +8,6 @@ changed or deleted, and a change costs its own size, not the table's. One job wr
 
 from __future__ import annotations
 
-import math
 import re
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -22,27 +21,23 @@ from wakeline.sources import files
 from wakeline.sources.schemas import conform
 
 _LABEL = r"[A-Za-z0-9_.-]*"
-_FOLDER = re.compile(rf"commit=([0-9]+)-(append|upsert|replace)(?:_from([0-9]+)_in([0-9]+))?-?({_LABEL})")
+_FOLDER = re.compile(rf"commit=([0-9]+)-(append|upsert|replace)(?:-({_LABEL}))?")
 _UPSERTS_BEFORE_COMPACTION = 64
 
 
 class Commit(NamedTuple):
-    """One write. It stands for all commits from ``first`` on; ``paths`` is what a reader opens of it."""
+    """One write."""
 
     folder: str
     number: int
     kind: str
-    first: int
-    buckets: int
     label: str
-    paths: Sequence[str]
 
     @classmethod
     def named(cls, table: str, name: str) -> Commit:
         """The commit that a folder's name describes."""
-        number, kind, first, buckets, label = _FOLDER.fullmatch(name).groups()
-        first = 0 if kind == "replace" else int(first or number)
-        return cls(f"{table}/{name}", int(number), kind, first, int(buckets or 0), label, [f"{table}/{name}"])
+        number, kind, label = _FOLDER.fullmatch(name).groups("")
+        return cls(f"{table}/{name}", int(number), kind, label)
 
 
 class Table:
@@ -76,32 +71,36 @@ class Table:
         commit = self._labelled(label)
         return commit and self._merged([commit])
 
-    def read(self, before: str | None = None, near: DataFrame | None = None) -> DataFrame:
+    def read(self, before: str | None = None) -> DataFrame:
         """The rows as of now, or as they were just before the commit with this label.
 
-        Given rows to be ``near``, the result is right for their keys only and may skip the files of
-        others. Later writes do not change a DataFrame that has been returned.
+        Later writes do not change a DataFrame that has been returned.
         """
-        commits = self._current(before)
-        return self._merged(commits if near is None else self._near(commits, near))
+        return self._merged(self._current(before))
+
+    def written_after(self, number: int, but_for: str) -> DataFrame | None:
+        """The rows of the later commits whose label does not start with ``but_for``; None if there is no such commit."""
+        later = (one for one in self._attempts() if one.number > number and not one.label.startswith(but_for))
+        commits = list(filter(self._is_finished, later))
+        return self._scan(commits).drop("commit") if commits else None
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add rows. In a table with a key, their keys must be new."""
-        self.tidy()
         return self._commit("append", rows, label)
 
     def insert_missing(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add those of the rows, one per key, whose key the table lacks."""
         commits = self._current()
         if commits:
-            stored = self._scan(self._near(commits, rows)).drop("commit")
+            stored = self._scan(commits).drop("commit")
             rows = conform(rows, stored.schema)
             rows = self._without_keys(rows, narrowed(stored.select(*self.key), rows, self.key))
         return self.append(rows, label)
 
     def upsert(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Put the rows, one per key, in place of any with the same key."""
-        self.tidy()
+        """Put the rows, one per key, in place of any with the same key. Many earlier upserts are compacted first."""
+        if sum(commit.kind == "upsert" for commit in self._current()) >= _UPSERTS_BEFORE_COMPACTION:
+            self.compact()
         return self._commit("upsert", rows, label)
 
     def upsert_changed(self, rows: DataFrame) -> DataFrame:
@@ -116,14 +115,6 @@ class Table:
         """Rewrite the table as one commit. Earlier folders are no longer read, and may be expired."""
         self.replace(self.read())
 
-    def tidy(self) -> None:
-        """Keep reads cheap before one more commit is added: compact once there are many upserts to merge."""
-        if sum(commit.kind == "upsert" for commit in self._current()) >= _UPSERTS_BEFORE_COMPACTION:
-            self.compact()
-
-    def _near(self, commits: Sequence[Commit], rows: DataFrame) -> Sequence[Commit]:
-        return commits
-
     def _merged(self, commits: Sequence[Commit]) -> DataFrame:
         upserts = [commit for commit in commits if commit.kind == "upsert"]
         others = [commit for commit in commits if commit.kind != "upsert"]
@@ -157,13 +148,13 @@ class Table:
         return next((attempt for attempt in attempts if attempt.label == label and self._is_finished(attempt)), None)
 
     def _current(self, before: str | None = None) -> list[Commit]:
-        """The commits that no later one stands for, oldest first."""
+        """The finished commits from the last replacement on, oldest first."""
         limit, current = self._labelled(before), []
-        below = limit.number if limit else math.inf
         for attempt in reversed(self._attempts()):
-            if attempt.number < below and self._is_finished(attempt):
+            if (limit is None or attempt.number < limit.number) and self._is_finished(attempt):
                 current.append(attempt)
-                below = attempt.first
+                if attempt.kind == "replace":
+                    break
         return current[::-1]
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
@@ -172,13 +163,13 @@ class Table:
                 raise FileNotFoundError(f"nothing has been written to {self.path}")
             return conform(self.spark.range(0).select(), self.schema).where(F.lit(False))
         reader = self.spark.read.option("basePath", self.path)
-        paths = [path for commit in commits for path in commit.paths]
+        paths = [commit.folder for commit in commits]
         if self.schema is None:
             return reader.parquet(*paths)
         rows = reader.schema(self.schema).parquet(*paths)
         return rows.select(*self.schema.names, *({"commit"} & set(rows.columns)))
 
-    def _commit(self, kind: str, rows: DataFrame, label: str, first: int = 0, buckets: int = 0) -> DataFrame:
+    def _commit(self, kind: str, rows: DataFrame, label: str) -> DataFrame:
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
         if self.schema is None:
@@ -187,9 +178,7 @@ class Table:
             return earlier
         attempts = self._attempts()
         number = attempts[-1].number + 1 if attempts else 1
-        kind += f"_from{first}_in{buckets}" if buckets else ""
         commit = Commit.named(self.path, "-".join(filter(None, (f"commit={number:09d}", kind, label))))
-        attempts.append(commit)
         rows = conform(rows, self.schema)
         if self.partition_by:
             # Gathers small partitions into few files and splits a crowded one over many tasks.

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame
 
 from wakeline.operators.events import EVENT, current_values
 from wakeline.sources.history import Workspace
-from wakeline.streaming.job import StreamJob, each_batch
-from wakeline.streaming.tables import StreamTable
+from wakeline.streaming.change_log import ChangeLog
+from wakeline.streaming.job import StreamJob
 
 
 def latest_events(space: Workspace, events: DataFrame) -> StreamJob:
     """Keep a table of current event values. An older write that arrives later replaces nothing."""
     values = current_values(events)
-    table = StreamTable(space.table("live_events", EVENT, values.schema))
-    writer = each_batch(values, space, "latest_events", lambda batch, _: table.upsert(batch))
-    return StreamJob(space.spark, writer, table.read)
+    table = ChangeLog(space, "live_events", EVENT, values.schema)
+    return StreamJob(space.spark, [table.sink(values)], table.read)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from threading import Lock
 
@@ -27,30 +27,35 @@ _starting = Lock()
 class StreamJob:
     """A streaming job that has not been started. ``result()`` reads what it has written so far.
 
+    A job that needs state under two different keys has two ``stages``, and the second follows what the
+    first writes.
+
     No job sets a watermark unless asked to: a retry or a change may come any time later and still
-    counts. State therefore grows with the keys seen. It is kept in RocksDB unless the session says otherwise.
+    counts. State therefore grows with the keys seen, but a batch touches only that of its own keys.
+    It is kept in RocksDB unless the session says otherwise.
     """
 
     spark: SparkSession
-    writer: DataStreamWriter
+    stages: Sequence[DataStreamWriter]
     result: Callable[[], DataFrame]
 
-    def start(self, every: str = "1 minute") -> StreamingQuery:
-        """Run until stopped, going on from the job's checkpoint."""
-        return self._start(processingTime=every)
+    def start(self, every: str = "1 minute") -> list[StreamingQuery]:
+        """Run until stopped, going on from the job's checkpoint. Each stage is one query."""
+        return [self._start(stage, processingTime=every) for stage in self.stages]
 
     def catch_up(self) -> None:
         """Process what has arrived since the job's checkpoint, then stop."""
-        self._start(availableNow=True).awaitTermination()
+        for stage in self.stages:
+            self._start(stage, availableNow=True).awaitTermination()
 
-    def _start(self, **trigger: str | bool) -> StreamingQuery:
+    def _start(self, stage: DataStreamWriter, **trigger: str | bool) -> StreamingQuery:
         """A query copies the session's settings as it starts, so ours need to be there for that moment only."""
         with _starting:
             unset = [name for name in STATE_SETTINGS if self.spark.conf.get(name, None) is None]
             try:
                 for name in unset:
                     self.spark.conf.set(name, STATE_SETTINGS[name])
-                return self.writer.trigger(**trigger).start()
+                return stage.trigger(**trigger).start()
             finally:
                 for name in unset:
                     self.spark.conf.unset(name)

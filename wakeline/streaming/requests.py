@@ -1,7 +1,4 @@
-"""Streams of dispatch requests: creating workflows, running a step once, and timing starts.
-
-An id has to be remembered for ever, so the stored history is the memory here, not stream state.
-"""
+"""Streams of dispatch requests: creating workflows, running a step once, and timing starts."""
 
 from __future__ import annotations
 
@@ -12,17 +9,18 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.status import PENDING, has_status
 from wakeline.functions.text import is_blank
-from wakeline.functions.times import floor_div
-from wakeline.jobs.ledger import Step, run_step
+from wakeline.functions.times import HOUR_MS, floor_div
+from wakeline.jobs.ledger import Step, record_step
 from wakeline.operators import dispatch
 from wakeline.operators.definitions import registry
-from wakeline.plans.joins import lookup, narrowed
+from wakeline.plans.joins import lookup
 from wakeline.plans.running import MICROSECOND_BLOCK_BITS, as_of_join
-from wakeline.plans.scratch import materialize
+from wakeline.plans.scratch import materialize, materialize_counting
 from wakeline.sources.history import Workspace
 from wakeline.sources.schemas import STEPS, VERSIONS, WORKFLOWS
+from wakeline.streaming.change_log import ChangeLog
 from wakeline.streaming.job import StreamJob, each_batch
-from wakeline.streaming.tables import StreamTable
+from wakeline.streaming.memory import Batch, remembering
 
 _RECEIPT = "request_id BIGINT, workflow_id STRING, creates BOOLEAN"
 _STEP_RESULT = "workflow_id STRING, replayed BOOLEAN, output STRING, error STRING"
@@ -34,57 +32,65 @@ def dispatch_stream(space: Workspace, requests: DataFrame) -> StreamJob:
 
     The result has one row per created workflow, with that request and the number of accepted ones.
     """
-    statuses = StreamTable(space.copy_of(WORKFLOWS))
+    statuses = space.copy_of(WORKFLOWS)
     registered = materialize(registry(space.source.definitions).select("workflow_key"))
-    rejected = dispatch.rejected(requests.withColumn("rejection", F.lit(""))).schema.toNullable()
-    rejections = StreamTable(space.quarantine("rejected_requests", ["request_id"], rejected))
-    receipts = StreamTable(space.table("accepted_requests", ["request_id"], _RECEIPT))
-
-    def admit(batch: DataFrame, _: int) -> None:
-        default_id = F.concat(F.lit("request-"), F.col("request_id").cast("string"))
-        possible_ids = batch.select(F.explode(F.array("workflow_id", default_id)).alias("workflow_id"))
-        recorded = narrowed(statuses.read(near=possible_ids), possible_ids, ["workflow_id"])
-        screened = dispatch.screen(batch.distinct(), space.latest(VERSIONS), registered)
-        screened = screened.withColumn("workflow_id", F.coalesce("workflow_id", default_id))
-        outcomes = materialize(dispatch.admit(screened, recorded).drop("recorded_output"))
-        is_fresh = F.col("outcome") == "fresh"
-        rejections.insert_missing(dispatch.rejected(outcomes))
-        receipts.insert_missing(outcomes.where(F.isnull("rejection")).withColumn("creates", is_fresh))
-        # Last, so that a batch that comes again is decided as it was the first time.
-        statuses.append(dispatch.status_rows(outcomes.where(is_fresh)))
+    screened = dispatch.with_default_ids(dispatch.with_rejections(requests, registered))
+    rejections = ChangeLog(space, "quarantine/streamed_requests", ["request_id"], dispatch.rejected(screened).schema)
+    receipts = ChangeLog(space, "accepted_requests", schema=_RECEIPT)
+    is_accepted = F.isnull("rejection")
+
+    def admit(batch: Batch) -> None:
+        accepted, new_ids = batch.rows.where(is_accepted), batch.first_asked.where(F.isnull("record"))
+        fresh = dispatch.first_requests(accepted).join(new_ids, "workflow_id", "left_semi")
+        fresh, counts = materialize_counting(dispatch.resolve_latest(fresh, space.latest(VERSIONS)))
+        if counts["rows"]:
+            statuses.append(dispatch.status_rows(fresh.withColumn("run_id", F.col("workflow_id"))), batch.label)
+        creators = fresh.select("request_id", F.lit(True).alias("creates"))
+        receipts.write(accepted.join(creators, "request_id", "left").fillna({"creates": False}), batch.number)
+        rejections.write(dispatch.rejected(batch.rows), batch.number)
 
     def created() -> DataFrame:
         creator = F.max(F.when(F.col("creates"), F.col("request_id"))).alias("request_id")
-        counted = receipts.read().groupBy("workflow_id").agg(F.count("*").alias("accepted_requests"), creator)
-        rows = statuses.read().select("workflow_id", "status", "queue_name", "app_version")
-        return counted.where(F.isnotnull("request_id")).join(rows, "workflow_id")
+        accepted = F.countDistinct("request_id").alias("accepted_requests")
+        counted = receipts.changes().groupBy("workflow_id").agg(accepted, creator).where(F.isnotnull("request_id"))
+        return counted.join(statuses.read().select("workflow_id", "status", "queue_name", "app_version"), "workflow_id")
 
-    return StreamJob(space.spark, each_batch(requests, space, "dispatch", admit), created)
+    asked_id = F.when(is_accepted, F.col("workflow_id"))
+    stage = remembering(space, "dispatch", screened, asked_id, statuses, F.lit(True), admit)
+    return StreamJob(space.spark, [stage], created)
 
 
 def run_once(space: Workspace, requests: DataFrame, step: Step, now: datetime | None = None) -> StreamJob:
     """Run a step once for every requested workflow id, unless the ledger holds it already.
 
-    The result has one row per id, with the step's result and whether it was ``replayed``.
+    The result has one row per id, with the step's result and whether it was ``replayed``. To replay
+    without a scan, the job's state holds the results that others have recorded for this step.
     """
-    ledger, name = StreamTable(space.copy_of(STEPS)), f"step_{step.function_id}"
-    answers = StreamTable(space.table(f"{name}_results", ["workflow_id"], _STEP_RESULT))
-
-    def answer(batch: DataFrame, batch_id: int) -> None:
-        answered = narrowed(answers.read(near=batch), batch, ["workflow_id"])
-        unanswered = batch.distinct().join(answered, "workflow_id", "left_anti")
-        answers.append(run_step(unanswered, ledger, step, now, f"{name}-batch-{batch_id}"))
+    ledger, name = space.copy_of(STEPS), f"step_{step.function_id}"
+    answers = ChangeLog(space, f"{name}_results", ["workflow_id"], _STEP_RESULT)
+
+    def answer(batch: Batch) -> None:
+        is_new = F.isnull("record")
+        asked, counts = materialize_counting(batch.first_asked, new=is_new)
+        results = asked.where(~is_new).select("workflow_id", F.lit(True).alias("replayed"), "record.*")
+        if counts["new"]:
+            executed = record_step(asked.where(is_new).select("workflow_id"), ledger, step, now, batch.label)
+            results = results.union(executed.select("workflow_id", F.lit(False), "output", "error"))
+        answers.write(results, batch.number)
 
     ids = requests.where(~is_blank("workflow_id")).select("workflow_id")
-    return StreamJob(space.spark, each_batch(ids, space, name, answer), answers.read)
+    record = F.when(F.col("function_id") == step.function_id, F.struct("output", "error"))
+    stage = remembering(space, name, ids, F.col("workflow_id"), ledger, record, answer)
+    return StreamJob(space.spark, [stage], answers.read)
 
 
 def start_latency(space: Workspace, requests: DataFrame, feed: DataFrame, within: timedelta) -> StreamJob:
     """Match each request to its workflow's first change to PENDING within a time, or to nothing yet.
 
     Spark's own stream join would hold unmatched requests back until a watermark passes, and would pair
-    every request of a busy id with every change. Instead both kinds of arrival are stored by id and
-    period, and each batch redoes an as-of join for just the periods that it touches.
+    every request of a busy id with every change in one task. Instead both kinds of arrival are stored
+    in Parquet partitions by hour. A batch reads only the hours that it touches, and redoes an as-of join
+    for its own ids in them.
     """
     width = within // timedelta(microseconds=1)
     period = floor_div("at", width)
@@ -96,20 +102,25 @@ def start_latency(space: Workspace, requests: DataFrame, feed: DataFrame, within
     both = asks.withColumn("period", period).unionByName(
         starts.withColumn("period", F.explode(F.array(period - 1, period))), allowMissingColumns=True
     )
-    cell = ["workflow_id", "period"]
-    arrivals = StreamTable(space.table("start_arrivals", schema=both.schema), cell)
-    latencies = StreamTable(space.table("start_latency", ["request_id"], _LATENCY))
-
-    def match(batch: DataFrame, batch_id: int) -> None:
-        touched = arrivals.append(batch.distinct(), f"batch-{batch_id}").select(*cell).distinct()
-        near = lookup(arrivals.read(near=touched), touched, cell, ["at", "request_id"], "left_semi")
+    both = both.withColumn("hour", floor_div(F.col("period") * width, 1000 * HOUR_MS))
+    cell, arrivals = ["workflow_id", "period"], space.path("start_arrivals")
+    latencies = ChangeLog(space, "start_latency", ["request_id"], _LATENCY)
+
+    def match(batch: DataFrame, number: int) -> None:
+        arrived = materialize(batch)
+        hours = [f"{arrivals}/hour={hour}" for (hour,) in arrived.select("hour").distinct().collect()]
+        if not hours:
+            return
+        arrived.repartitionByRange("hour", "at", "request_id").write.parquet(arrivals, "append", "hour")
+        stored = space.spark.read.schema(both.drop("hour").schema).parquet(*hours)
+        near = lookup(stored, arrived.select(*cell).distinct(), cell, ["at", "request_id"], "left_semi")
         # With time negated, the next start is the last one before.
-        near = near.withColumn("back", -F.col("at"))
+        near = materialize(near.distinct().withColumn("back", -F.col("at")))
         marks = near.where(F.isnull("request_id")).withColumn("next", F.col("back"))
-        asked = near.where(F.isnotnull("request_id")).distinct()
+        asked = near.where(F.isnotnull("request_id"))
         matched = as_of_join(asked, marks, cell, "back", "next", "request_id", MICROSECOND_BLOCK_BITS)
         started_at = F.timestamp_micros(F.when(-F.col("next") - F.col("at") <= width, -F.col("next")))
         latency = F.unix_millis(started_at) - floor_div("at", 1000)
-        latencies.upsert(matched.withColumns({"started_at": started_at, "latency_ms": latency}))
+        latencies.write(matched.withColumns({"started_at": started_at, "latency_ms": latency}), number)
 
-    return StreamJob(space.spark, each_batch(both, space, "start_latency", match), latencies.read)
+    return StreamJob(space.spark, [each_batch(both, space, "start_latency", match)], latencies.read)

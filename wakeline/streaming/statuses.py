@@ -4,49 +4,65 @@ from __future__ import annotations
 
 from datetime import timedelta
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.status import PENDING, SUCCESS, has_status, is_failed, is_terminal
-from wakeline.functions.text import is_true, workflow_key
+from wakeline.functions.text import workflow_key
 from wakeline.functions.times import HOUR_MS, floor_div
-from wakeline.operators.statuses import newest_changes
-from wakeline.plans.joins import narrowed
+from wakeline.plans.scratch import materialize
 from wakeline.sources.history import Workspace
+from wakeline.streaming.change_log import BEFORE_ALL_BATCHES, ChangeLog
+from wakeline.streaming.hour_cells import CELL, Cell, HourCells
 from wakeline.streaming.job import StreamJob, each_batch
-from wakeline.streaming.tables import StreamTable
 
-_GROUP = "queue_name STRING, status STRING, workflows BIGINT, oldest_updated_at TIMESTAMP"
-_ALERT_TIMES = ("deadline_epoch_ms", "finished_at_ms")
-_ALERT = "workflow_id STRING, deadline_epoch_ms BIGINT, finished_at_ms BIGINT, action STRING"
+_GROUP = ["queue_name", "status"]
+_CELL_COUNTS = "queue_name STRING, status STRING, workflows BIGINT, oldest_us BIGINT"
+_BOARD = "queue_name STRING, status STRING, workflows BIGINT, oldest_updated_at TIMESTAMP"
+_ALERT_TIMES = "deadline_epoch_ms BIGINT, finished_at_ms BIGINT"
+_NEVER = (1 << 63) - 1
+
+
+def _count_cell(before: Cell, after: Cell) -> pa.Table:
+    """The counts of a cell's groups. A cell that has been emptied says so with one group of no workflows."""
+    if not len(after.members):
+        return pa.table({"queue_name": [""], "status": [""], "workflows": [0], "oldest_us": [0]})
+    groups = after.members.group_by(_GROUP, use_threads=False).aggregate([([], "count_all"), ("updated_us", "min")])
+    return groups.rename_columns({"count_all": "workflows", "updated_us_min": "oldest_us"})
 
 
 def status_board(space: Workspace, feed: DataFrame) -> StreamJob:
     """Keep each workflow's current status, and after each batch the counts per queue and status.
 
-    An oldest time cannot be updated by subtraction. So the counts are kept per slot of the id's hash, a
-    batch counts again only the slots that it touched, and the board is the sum of a fixed number of slots.
+    An oldest time cannot be updated by subtraction. So each workflow is filed under the hour of its
+    current change, a batch counts again only the cells that it touched, and the board adds up the cells.
     """
-
-    def counted(rows: DataFrame, *by: str) -> DataFrame:
-        return rows.groupBy(*by, "queue_name", "status").agg(
-            F.sum("workflows").alias("workflows"), F.min("oldest_updated_at").alias("oldest_updated_at")
-        )
-
-    changes = newest_changes(feed, ["queue_name", "status"])
-    current = StreamTable(space.table("current_statuses", ["workflow_id"], changes.schema))
-    slots = StreamTable(space.table("status_slots", ["slot"], f"slot INT, groups ARRAY<STRUCT<{_GROUP}>>"))
-    board = StreamTable(space.table("status_board", schema=_GROUP))
-
-    def refresh(batch: DataFrame, _: int) -> None:
-        changed = current.upsert(batch).withColumn("slot", current.slot())
-        as_group = {"slot": current.slot(), "workflows": F.lit(1), "oldest_updated_at": F.col("updated_at")}
-        touched = current.read(near=changed).withColumns(as_group).join(changed.select("slot").distinct(), "slot")
-        groups = F.collect_list(F.struct(*board.schema.names)).alias("groups")
-        slots.upsert(counted(touched, "slot").groupBy("slot").agg(groups))
-        board.replace(counted(slots.read().select(F.inline("groups"))))
-
-    return StreamJob(space.spark, each_batch(changes, space, "status_board", refresh), board.read)
+    newest = F.max(F.struct("updated_at", "change_id", *_GROUP)).alias("newest")
+    hour = floor_div(F.unix_millis("updated_at"), HOUR_MS)
+    states = feed.groupBy("workflow_id").agg(newest, *HourCells.bookkeeping(hour)).select("*", "newest.*")
+    shown = states.select("workflow_id", "updated_at", *_GROUP)
+    current = ChangeLog(space, "current_statuses", ["workflow_id"], shown.schema)
+    cells = HourCells(space, "status_cells", "updated_us BIGINT, queue_name STRING, status STRING")
+    recounted = cells.watch(_count_cell, _CELL_COUNTS)
+    counts = ChangeLog(space, "status_cell_counts", schema=recounted.schema)
+    board = ChangeLog(space, "status_board", schema=_BOARD)
+
+    def file(batch: DataFrame, number: int) -> None:
+        changed = materialize(batch.drop("newest").withColumn("updated_us", F.unix_micros("updated_at")))
+        current.write(changed, number)
+        cells.file(changed, hour, number)
+
+    def add_up(batch: DataFrame, number: int) -> None:
+        changed = materialize(batch)
+        untouched = counts.of_batch(number - 1).join(changed, CELL, "left_anti")
+        counts.write(untouched.unionByName(changed.where("workflows > 0")), number)
+        oldest = F.timestamp_micros(F.min("oldest_us")).alias("oldest_updated_at")
+        board.write(counts.of_batch(number).groupBy(*_GROUP).agg(F.sum("workflows").alias("workflows"), oldest), number)
+
+    stages = [each_batch(states, space, "current_statuses", file), each_batch(recounted, space, "status_board", add_up)]
+    return StreamJob(space.spark, stages, board.of_last_batch)
 
 
 def failure_rates(
@@ -67,9 +83,8 @@ def failure_rates(
         .select("queue_name", F.col("window.start").alias("window_start"), "finished", "failed")
         .withColumn("failure_rate", F.col("failed") / F.col("finished"))
     )
-    rates = StreamTable(space.table("failure_rates", ["queue_name", "window_start"], windows.schema))
-    writer = each_batch(windows, space, "failure_rates", lambda batch, _: rates.upsert(batch))
-    return StreamJob(space.spark, writer, rates.read)
+    rates = ChangeLog(space, "failure_rates", ["queue_name", "window_start"], windows.schema)
+    return StreamJob(space.spark, [rates.sink(windows)], rates.read)
 
 
 def heartbeats(space: Workspace, feed: DataFrame, hours: DataFrame, grace: timedelta) -> StreamJob:
@@ -109,71 +124,61 @@ def heartbeats(space: Workspace, feed: DataFrame, hours: DataFrame, grace: timed
     def judged(rows: DataFrame) -> DataFrame:
         return rows.withColumn("alert", F.col("on_time_runs") < F.col("expected"))
 
-    table = StreamTable(space.table("heartbeats", window, judged(counts).schema))
-    table.insert_missing(judged(expected.withColumns({"on_time_runs": F.lit(0), "late_runs": F.lit(0)})))
-    writer = each_batch(judged(counts), space, "heartbeats", lambda batch, _: table.upsert(batch))
-    return StreamJob(space.spark, writer, table.read)
+    table = ChangeLog(space, "heartbeats", window, judged(counts).schema)
+    table.write(judged(expected.withColumns({"on_time_runs": F.lit(0), "late_runs": F.lit(0)})), BEFORE_ALL_BATCHES)
+    return StreamJob(space.spark, [table.sink(judged(counts))], table.read)
 
 
-def _alert_changes(overdue: DataFrame, standing: DataFrame) -> DataFrame:
-    """Of the workflows whose deadline has passed, those whose alert needs an ``action``."""
-    times = F.struct(*_ALERT_TIMES)
-    in_time = is_true(F.col("finished_at_ms") <= F.col("deadline_epoch_ms"))
-    action = (
-        F.when(in_time, F.when(F.isnotnull("alerted"), "withdrawn"))
-        .when(F.isnull("alerted"), "raised")
-        .when(F.col("alerted") != times, "amended")
-    )
-    compared = overdue.join(standing.select("workflow_id", times.alias("alerted")), "workflow_id", "left")
-    return compared.withColumn("action", action).where(F.isnotnull("action"))
+def _overdue(cell: Cell, sign: int) -> pa.Table:
+    due = cell.members[: cell.members["deadline_epoch_ms"].to_numpy().searchsorted(cell.clock)]
+    return due.append_column("sign", pa.repeat(sign, len(due)))
+
+
+def _alert_changes(before: Cell, after: Cell) -> pa.Table:
+    """The alerts that a cell has gained, with the ``sign`` 1, and those that it has lost, with -1."""
+    both = pa.concat_tables([_overdue(before, -1), _overdue(after, 1)])
+    netted = both.group_by(after.members.column_names, use_threads=False).aggregate([("sign", "sum")])
+    return netted.filter(pc.not_equal(netted["sign_sum"], 0)).rename_columns({"sign_sum": "sign"})
 
 
 def timeouts(space: Workspace, feed: DataFrame) -> StreamJob:
     """Keep one alert for each started workflow that passed its deadline without finishing.
 
-    The clock is the latest ``updated_at`` seen. Each batch judges the workflows that it changed and
-    those whose deadline the clock has just passed. The alert table records whether an alert was last
-    ``raised``, ``amended`` or ``withdrawn`` because a timely finish came late.
+    The clock is the latest ``updated_at`` seen. The log of alerts tells, batch by batch, which were
+    ``raised``, ``amended``, or ``withdrawn`` because a timely finish came late.
 
-    A workflow's state is filed under the hour of every deadline that it has had. The hours that the clock
-    has passed in a batch thus hold the current state of all that may be due, and no others are read.
+    Workflows that have not finished in time wait in the cells of their deadline's hour, in order of
+    deadline. The clock is sent to the hours that it passes, so a silent workflow alerts without a
+    watermark, which would drop late rows, and without a look at any other hour.
     """
-    deadline = F.col("deadline_epoch_ms")
+    deadline, finished = F.col("deadline_epoch_ms"), F.col("finished_at_ms")
     pending_until = F.when(has_status(PENDING), deadline)
-    states = feed.groupBy("workflow_id").agg(
+    # The rollup's total, which has no id, holds the feed's clock and every hour that has a deadline.
+    states = feed.rollup("workflow_id").agg(
         F.min(pending_until).alias("deadline_epoch_ms"),
-        F.min(F.when(is_terminal(), F.unix_millis("updated_at"))).alias("finished_at_ms"),
-        F.max(F.unix_millis("updated_at")).alias("clock_ms"),
-        F.collect_set(floor_div(pending_until, HOUR_MS)).alias("hour"),
+        F.min(F.when(is_terminal(), F.unix_millis("updated_at")).otherwise(_NEVER)).alias("finished_at_ms"),
+        F.max(F.unix_millis("updated_at")).alias("clock"),
+        *HourCells.bookkeeping(floor_div(pending_until, HOUR_MS)),
     )
-    hours = F.when(F.size("hour") > 0, F.col("hour")).otherwise(F.array(floor_div("clock_ms", HOUR_MS)))
-    filed = states.withColumn("hour", F.explode(hours))
-    watched = StreamTable(space.table("deadlines", schema=filed.schema), ["hour"])
-    alerts = StreamTable(space.table("timeout_alerts", ["workflow_id"], _ALERT))
-    clock_before: dict[int, int | None] = {}
-
-    def standing(near: DataFrame | None = None) -> DataFrame:
-        return alerts.read(near=near).where(F.col("action") != "withdrawn").drop("action")
-
-    def clock(rows: DataFrame, at_least: int | None = None) -> int | None:
-        return rows.agg(F.greatest(F.max("clock_ms"), F.lit(at_least))).first()[0]
-
-    def judge(batch: DataFrame, batch_id: int) -> None:
-        label = f"batch-{batch_id}"
-        if watched.written(label) is not None:
-            # Stored before a stop. Spark still has to run the batch to bring its own state up to date.
-            batch.count()
-        was = clock_before.pop(batch_id) if batch_id in clock_before else clock(watched.read(before=label))
-        changed = known = watched.append(batch, label)
-        now = clock(changed, was)
-        if was is not None:
-            passed = space.spark.range(was // HOUR_MS, now // HOUR_MS + 1, numPartitions=1).toDF("hour")
-            earlier = watched.read(label, near=passed).where(F.col("hour").between(was // HOUR_MS, now // HOUR_MS))
-            known = changed.union(earlier)
-        # Both times only ever move down, so the least of a workflow's stored states is its current one.
-        current = known.groupBy("workflow_id").agg(*(F.min(name).alias(name) for name in _ALERT_TIMES))
-        overdue = current.where(deadline < now)
-        alerts.upsert(_alert_changes(overdue, narrowed(standing(known), known, ["workflow_id"])), label)
-        clock_before[batch_id + 1] = now
-
-    return StreamJob(space.spark, each_batch(filed, space, "timeouts", judge), standing)
+    cells = HourCells(space, "deadline_cells", _ALERT_TIMES)
+    changes = cells.watch(_alert_changes, f"workflow_id STRING, {_ALERT_TIMES}, sign BIGINT")
+    alerts = ChangeLog(space, "timeout_alerts", ["workflow_id"], f"workflow_id STRING, {_ALERT_TIMES}, action STRING")
+
+    def file(batch: DataFrame, number: int) -> None:
+        changed = materialize(batch.where(F.isnotnull(deadline) | F.isnull("workflow_id")))
+        total = changed.where(F.isnull("workflow_id")).select("clock", "hours").first()
+        home = F.when(finished > deadline, floor_div(deadline, HOUR_MS))
+        cells.file(changed.where(F.isnotnull("workflow_id")), home, number, *(total or ()))
+
+    def record(batch: DataFrame, number: int) -> None:
+        # An alert whose times change, or that moves to another cell with them, is both lost and gained.
+        action = F.when(F.sum("sign") > 0, "raised").when(F.sum("sign") < 0, "withdrawn").otherwise("amended")
+        netted = batch.groupBy("workflow_id").agg(
+            F.max_by(deadline, "sign").alias("deadline_epoch_ms"),
+            F.max_by(F.when(finished < _NEVER, finished), "sign").alias("finished_at_ms"),
+            action.alias("action"),
+        )
+        alerts.write(netted, number)
+
+    stages = [each_batch(states, space, "deadlines", file), each_batch(changes, space, "timeout_alerts", record)]
+    return StreamJob(space.spark, stages, lambda: alerts.read().where(F.col("action") != "withdrawn").drop("action"))

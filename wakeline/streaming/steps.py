@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,14 +11,11 @@ from wakeline.functions.steps import AWAIT, is_named, names_child
 from wakeline.functions.text import stored_bytes
 from wakeline.functions.times import utc_date
 from wakeline.sources.history import Workspace
-from wakeline.streaming.job import StreamJob, checkpointed, each_batch
-from wakeline.streaming.tables import StreamTable
+from wakeline.streaming.change_log import ChangeLog
+from wakeline.streaming.job import StreamJob, checkpointed
 
 _LINK = ["workflow_id", "child_workflow_id"]
-# Each counter of a parent counts its started children for which some mention has this flag.
-_COUNTERS = {"started": "starts", "gathered": "awaits", "failed": "fails"}
-_PROGRESS = """
-    workflow_id STRING, started BIGINT, gathered BIGINT, failed BIGINT, complete BOOLEAN, last_result_ms BIGINT"""
+_COUNTERS = ("started", "gathered", "failed")
 
 
 def step_archive(space: Workspace, steps: DataFrame) -> StreamJob:
@@ -42,51 +41,41 @@ def step_archive(space: Workspace, steps: DataFrame) -> StreamJob:
             F.sum(stored_bytes("output")).alias("output_bytes"),
         )
 
-    return StreamJob(space.spark, writer, summary)
-
-
-def _gains(mentions: DataFrame) -> DataFrame:
-    """Per parent and child, what all its mentions add to each counter beyond what the ``earlier`` ones did."""
-
-    def gain(flag: str) -> Column:
-        now = F.bool_or("starts") & F.bool_or(flag)
-        before = F.bool_or(F.col("earlier") & F.col("starts")) & F.bool_or(F.col("earlier") & F.col(flag))
-        return (now & ~before).cast("long")
-
-    return mentions.groupBy(*_LINK).agg(
-        *(gain(flag).alias(name) for name, flag in _COUNTERS.items()),
-        F.when(F.bool_or("starts"), F.max("result_ms")).alias("last_result_ms"),
-    )
+    return StreamJob(space.spark, [writer], summary)
 
 
 def fan_in(space: Workspace, steps: DataFrame) -> StreamJob:
     """Keep, per parent, how many of its started children have been gathered, and how many of those failed.
 
-    A batch works out what its own children contributed before it and after it, and adds the
-    difference to the parent's row. A parent with a billion children is never counted over again.
+    The first stage keeps what is known of each child, so an await may come before its start. What is true
+    of a child stays true, and the second stage counts each such fact the first time that it hears of it.
+    A parent with a billion children is never counted over again, and its children are spread over all tasks.
     """
-    mentions = steps.where(names_child()).select(
-        *_LINK,
-        (~is_named(AWAIT)).alias("starts"),
-        is_named(AWAIT).alias("awaits"),
-        (is_named(AWAIT) & F.isnotnull("error")).alias("fails"),
-        F.when(is_named(AWAIT), F.col("completed_at_epoch_ms")).alias("result_ms"),
-    )
-    seen = StreamTable(space.table("child_mentions", schema=mentions.schema), _LINK)
-    progress = StreamTable(space.table("fan_in", ["workflow_id"], _PROGRESS))
-
-    def track(batch: DataFrame, batch_id: int) -> None:
-        label = f"batch-{batch_id}"
-        new = seen.append(batch, label).withColumn("earlier", F.lit(False))
-        old = seen.read(label, near=new).join(new, _LINK, "left_semi").withColumn("earlier", F.lit(True))
-        so_far = progress.read(label, near=new).join(new.select("workflow_id").distinct(), "workflow_id", "left_semi")
-        totals = (
-            _gains(old.unionByName(new))
-            .unionByName(so_far, allowMissingColumns=True)
-            .groupBy("workflow_id")
-            .agg(*(F.sum(name).alias(name) for name in _COUNTERS), F.max("last_result_ms").alias("last_result_ms"))
-            .where(F.col("started") > 0)
+    is_await = is_named(AWAIT)
+    states = (
+        steps.where(names_child())
+        .groupBy(*_LINK)
+        .agg(
+            F.bool_or(~is_await).alias("started"),
+            F.bool_or(is_await).alias("gathered"),
+            F.bool_or(is_await & F.isnotnull("error")).alias("failed"),
+            F.max(F.when(is_await, F.col("completed_at_epoch_ms"))).alias("result_ms"),
         )
-        progress.upsert(totals.withColumn("complete", F.col("gathered") == F.col("started")), label)
-
-    return StreamJob(space.spark, each_batch(mentions, space, "fan_in", track), progress.read)
+        .where("started")
+    )
+    children = ChangeLog(space, "fan_in_children", _LINK, states.schema)
+
+    def total(fact: str, fold: Callable[[Column], Column]) -> Column:
+        return fold(F.when(F.col("fact") == fact, F.col("value")))
+
+    flags = children.follow().withColumns({name: F.when(F.col(name), 1).cast("long") for name in _COUNTERS})
+    totals = (
+        flags.unpivot(_LINK, [*_COUNTERS, "result_ms"], "fact", "value")
+        .dropna()
+        .dropDuplicates()
+        .groupBy("workflow_id")
+        .agg(*(total(name, F.count).alias(name) for name in _COUNTERS), total("result_ms", F.max).alias("last"))
+        .selectExpr("workflow_id", *_COUNTERS, "gathered = started AS complete", "last AS last_result_ms")
+    )
+    progress = ChangeLog(space, "fan_in", ["workflow_id"], totals.schema)
+    return StreamJob(space.spark, [children.sink(states), progress.sink(totals)], progress.read)
