@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import functions as F
@@ -9,13 +10,14 @@ from pyspark.sql import functions as F
 from tests.rows import at, frame, step, tuples
 from wakeline.functions import payload
 from wakeline.jobs import accounts
-from wakeline.jobs.fan_out import FanOut, aggregates, numbered, scatter_gather
+from wakeline.jobs.fan_out import FanOut, aggregates, in_item_order, numbered, scatter_gather
 from wakeline.jobs.ledger import Step, column_work
+from wakeline.plans.folds import Reducer
 from wakeline.queries import execution, trees, upkeep
 from wakeline.sources.history import History, Workspace
 
 
-def measure_lines(spark, space):
+def measure_lines(spark, space, **changes):
     longest_word = FanOut(
         parent_key="text/measure-line",
         child_key="text/measure-word",
@@ -27,7 +29,7 @@ def measure_lines(spark, space):
     parents = frame(spark, "workflow_id STRING, input STRING, requested_at TIMESTAMP", [(p, "1", at(0)) for p in "pqr"])
     words = frame(spark, "parent_id STRING, word STRING", [("p", "pear"), ("p", "fig"), ("q", "plum"), ("q", None)])
     items = numbered(words, "word").selectExpr("*", "concat(parent_id, item) AS workflow_id", "'1' AS input")
-    return scatter_gather(space, parents, items, longest_word, at(5))[0]
+    return scatter_gather(space, parents, items, replace(longest_word, **changes), at(5))[0]
 
 
 def test_the_caller_chooses_items_work_and_aggregates_and_needs_no_history(spark, tmp_path, target):
@@ -39,6 +41,13 @@ def test_the_caller_chooses_items_work_and_aggregates_and_needs_no_history(spark
     ]
 
 
+def test_a_python_reducer_gathers_the_children_in_item_order(spark, tmp_path, target):
+    spelled = Reducer(">", lambda child: str(child["value"]), lambda a, b: a + b, lambda text: [text], "lengths STRING")
+    space = Workspace(spark, str(tmp_path), target)
+    parents = measure_lines(spark, space, gather=in_item_order(spelled), without_results={})
+    assert tuples(parents, "workflow_id", "lengths") == [("p", ">34"), ("q", ">4"), ("r", None)]
+
+
 def test_a_recorded_result_counts_however_deep_the_rest_of_it_is(spark, history, target):
     recorded = step("p1", 0, output='{"~:letters":9,"~:trace":' + "[" * 1500 + "]" * 1500 + "}")
     parents = measure_lines(spark, Workspace(spark, history(operation_outputs=[recorded]), target))

@@ -13,8 +13,10 @@ from tests.compare import assert_same_rows
 from tests.rows import call, event, request, step, table, text, tuples, workflow
 from wakeline.functions import payload
 from wakeline.operators import oversized, payloads
+from wakeline.operators.payload_schemas import all_payloads, schemas, with_places
 from wakeline.queries import execution, listing, trees
 from wakeline.queries import payloads as queries
+from wakeline.sources.history import History
 
 BOX = '{"~#java-object":{"~:java-object/class":"java.io.File","~:java-object/repr":"f"}}'
 TOO_LARGE = {
@@ -49,6 +51,11 @@ def test_the_reader_accepts_exactly_what_the_json_module_does():
     assert valid > 1000
 
 
+def inferred_schemas(spark, source):
+    history = History(spark, source)
+    return schemas(with_places(all_payloads(history.workflows, history.steps)))
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -58,6 +65,7 @@ def test_the_reader_accepts_exactly_what_the_json_module_does():
         queries.error_chains,
         queries.error_signatures,
         queries.typed_payload_fields,
+        inferred_schemas,
     ],
 )
 def test_the_fallback_gives_the_same_rows_for_any_payload(spark, awkward, monkeypatch, query):
@@ -137,6 +145,53 @@ def test_an_oversized_input_is_stamped_and_relayed_to_the_letter(spark, history)
         assert output.startswith("{" + members) and '"~:state":"~:completed"' in output
 
 
+def test_a_message_that_is_itself_oversized_is_returned_whole(spark, history, target):
+    stored = f'{{"~:ex/message":{TOO_LARGE["long"]}}}'
+    source = history(
+        workflow_status=[workflow("w", "ERROR", error=stored)],
+        operation_outputs=[step("w", 0, error=stored)],
+        api_calls=[call(1, "get_status", "w"), call(2, "list_steps", "w")],
+    )
+    reports = [
+        listing.lookup_statuses(spark, source).select("error_message"),
+        listing.list_workflows_page(spark, source, None, "w", offset=0).select("error"),
+        listing.list_workflow_steps(spark, source).select("error"),
+        trees.failure_root_causes(spark, source).select("origin_message"),
+        queries.convert_history_format(spark, source, target).select("error_message"),
+    ]
+    for messages in reports:
+        assert tuples(messages.select(F.length(messages[0]), F.btrim(messages[0], F.lit("x")))) == [(21_000_000, "")]
+
+
+def test_an_input_whose_only_field_has_an_oversized_name_stays_valid_json(spark, history):
+    keys = {"s": "docs/stamp-note", "r": "docs/relay-note"}
+    asked = [request(number, *named, input=TOO_LARGE["name"]) for number, named in enumerate(keys.items())]
+    source = history(dispatch_requests=asked)
+    finished = execution.run_stamp_workflow(spark, source).where("function_id = 2").first()
+    for output in map(json.loads, (finished.output, execution.run_parent_child(spark, source).first().child_result)):
+        assert output["n" * 60_000] is True and output["~:state"] == "~:completed"
+
+
+def test_a_picked_value_that_is_itself_oversized_comes_whole(spark):
+    rows = table(spark, "operation_outputs", [step(name, 0, output=f'{{"v":{v}}}') for name, v in TOO_LARGE.items()])
+    picked = rows.select("workflow_id", oversized.output_field("v").alias("value"))
+    kind = F.substring_index(F.schema_of_variant("value"), "<", 1)
+    length, is_object = F.length(F.col("value").try_cast("binary")), payload.is_object(F.col("value"))
+    assert tuples(picked.select("workflow_id", kind, length, is_object)) == [
+        ("deep", "BINARY", len(TOO_LARGE["deep"]), False),
+        ("digits", "DOUBLE", None, False),
+        ("long", "STRING", 21_000_000, False),
+        ("name", "OBJECT", None, True),
+    ]
+
+
+@pytest.mark.parametrize("query", [listing.lookup_statuses, listing.list_workflow_steps, listing.list_workflows_page])
+def test_building_a_lookup_reads_nothing(spark, sample, bytes_read, query):
+    before = bytes_read()
+    query(spark, sample)
+    assert bytes_read() == before
+
+
 def test_a_list_of_50000_objects_takes_linear_time(spark):
     # Work that is quadratic in the objects takes over ten minutes for this row.
     output = text([{"~:item": item} for item in range(50_000)] + [json.loads(BOX)])

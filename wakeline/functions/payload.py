@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wakeline.functions.text import INSTANT, column, matches
+from wakeline.functions.text import INSTANT, column, is_true, matches
 
 # The vocabulary of the stored format.
 FORMAT = "transit_json_verbose"
@@ -30,8 +30,6 @@ ERROR_CAUSE = "~:ex/cause"
 
 Reader = Callable[[Column], Column]
 """Turns a VARIANT into a typed column."""
-Parse = Callable[..., Column]
-""":func:`parse`, or a function like it that also takes oversized payloads."""
 FormatReader = Callable[[Column], Column]
 """Turns the stored text of another format into a standard payload, as text or bytes; null if it is damaged."""
 
@@ -74,9 +72,9 @@ def parse(text: Column | str, serialization: Column | str | None = None) -> Colu
     return _only_if(is_readable(text, serialization), value)
 
 
-def if_readable(text: Column | str, parse: Parse = parse) -> Column:
+def if_readable(text: Column | str) -> Column:
     """The stored text, or null if it is unreadable."""
-    return F.when(parse(text, "serialization").isNotNull(), column(text))
+    return F.when(is_readable(text, "serialization"), column(text))
 
 
 def field(value: Column, *names: str) -> Column:
@@ -89,11 +87,6 @@ def may_mention(text: Column | str, word: str) -> Column:
     return column(text).contains(word) | column(text).contains("\\u" if "/" not in word else "\\")
 
 
-def output_field(name: str, output: Column | str = "output", parse: Parse = parse) -> Column:
-    """A top-level field of a row's output."""
-    return field(parse(F.when(may_mention(output, name), column(output)), "serialization"), name)
-
-
 def fields(value: Column) -> Column:
     """An object as a map of VARIANTs."""
     return F.try_variant_get(value, "$", "map<string, variant>")
@@ -170,7 +163,7 @@ def without_prefix(text: Column) -> Column:
     return F.substr(text, F.lit(3))
 
 
-def error_message(parse: Parse = parse) -> Column:
+def error_message() -> Column:
     """The message of a row's error if that is readable and has one, otherwise the error's whole text."""
     return F.coalesce(as_string(field(parse("error", "serialization"), ERROR_MESSAGE)), "error")
 
@@ -249,7 +242,7 @@ def _members_except(members: Column, names: list[str]) -> Column:
     def follow(state: Column, token: Column) -> Column:
         """``switches`` lists the tokens at which a stretch of unwanted members begins or ends."""
         depth, index, switches = state["depth"], state["index"], state["switches"]
-        unwanted = F.try_parse_json(F.substr(token, F.lit(2))).cast("string").isin(names)
+        unwanted = is_true(F.try_parse_json(F.substr(token, F.lit(2))).cast("string").isin(names))
         switch = F.when((depth == 0) & token.startswith(","), unwanted != (F.size(switches) % 2 == 1))
         return F.struct(
             (depth + _depth_change(token)).alias("depth"),
@@ -264,16 +257,19 @@ def _members_except(members: Column, names: list[str]) -> Column:
     return F.array_join(F.aggregate(tokens, start, follow, wanted), "")
 
 
-def set_fields(text: Column | str, values: Mapping[str, Column], parse: Parse = parse) -> Column:
+def set_fields(
+    text: Column | str, values: Mapping[str, Column], is_readable: Callable[[Column | str], Column] = is_readable
+) -> Column:
     """The text of a readable object with these fields added or replaced; null for any other text.
 
     All other members are kept to the letter, for a parsed and rewritten ``1.0`` would become ``1``.
     """
-    names, whole = F.map_keys(fields(parse(text))), F.btrim(text, F.lit(" \t\r\n"))
+    whole = F.btrim(text, F.lit(" \t\r\n"))
     members = F.concat(F.lit(","), F.substr(whole, F.lit(2), F.length(whole) - 2))
-    replaces = F.arrays_overlap(names, F.lit(list(values)))
-    kept = F.when(replaces, _members_except(members, list(values))).when(~replaces, members)
-    separator = F.when(F.array_size(F.array_except(names, F.lit(list(values)))) > 0, ",").otherwise("")
+    may_replace = F.array_contains(F.array(*(may_mention(text, name) for name in values)), True)
+    kept = F.when(may_replace, _members_except(members, list(values))).otherwise(members)
+    kept = F.when(whole.startswith("{") & is_readable(text), kept)
+    separator = F.when(kept.contains('"'), ",").otherwise("")
     return F.concat(F.lit("{"), F.substr(kept, F.lit(2)), separator, F.substr(write_object(values), F.lit(2)))
 
 

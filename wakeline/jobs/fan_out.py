@@ -18,7 +18,8 @@ from wakeline.functions.status import ERROR, SUCCESS, has_status
 from wakeline.functions.steps import AWAIT
 from wakeline.jobs.ledger import Step, run_step, step_rows
 from wakeline.jobs.runs import finish, own_step, with_children
-from wakeline.operators.oversized import parser
+from wakeline.operators import oversized
+from wakeline.plans.folds import Reducer, fold_in_order
 from wakeline.plans.joins import lookup
 from wakeline.plans.running import ranked
 from wakeline.plans.scratch import materialize
@@ -34,6 +35,11 @@ def aggregates(**totals: Column) -> Gather:
     return lambda results: results.groupBy("parent_id").agg(*(total.alias(name) for name, total in totals.items()))
 
 
+def in_item_order(reducer: Reducer) -> Gather:
+    """Gather with a Python reducer that gets each ``item`` and ``value``, first to last."""
+    return lambda results: fold_in_order(results, ["parent_id"], ["item"], reducer)
+
+
 @dataclass(frozen=True)
 class FanOut:
     """A kind of fan-out.
@@ -77,10 +83,9 @@ def scatter_gather(
 
 def _child_outcomes(children: DataFrame, fan_out: FanOut) -> DataFrame:
     has_value = F.isnotnull("value")
-    parse = parser(children.select(F.explode(F.array("output", "error"))))
-    parsed = children.withColumn("value", parse("output", "serialization"))
+    parsed = children.withColumn("value", oversized.pick("output", serialization="serialization"))
     valued = parsed.withColumn("value", fan_out.read(F.col("value")))
-    error = F.coalesce(payload.if_readable("error", parse), payload.write_error("no result"))
+    error = F.coalesce(oversized.if_readable("error"), payload.write_error("no result"))
     return valued.withColumns(
         {
             "parent_workflow_id": F.col("parent_id"),

@@ -11,8 +11,8 @@ from wakeline.functions import payload
 from wakeline.functions.status import is_terminal
 from wakeline.functions.text import any_null, class_name, is_blank, is_true, workflow_name
 from wakeline.functions.times import instant
+from wakeline.operators import oversized
 from wakeline.operators.dispatch import first_requests
-from wakeline.operators.oversized import parser
 from wakeline.plans.joins import narrowed
 from wakeline.plans.scratch import materialize
 from wakeline.sources.history import Workspace
@@ -34,7 +34,7 @@ def open_requests(space: Workspace, workflow_key: str, **required: payload.Reade
     unfinished = materialize(
         first_requests(asked.select("workflow_id", "request_id", "requested_at", "workflow_key", "input"))
         .join(finished, "workflow_id", "left_anti")
-        .withColumn("argument", parser(asked.select("input"))("input"))
+        .withColumn("argument", oversized.pick("input"))
         .select("*", *(read(argument).alias(name) for name, read in required.items()))
         .withColumn("usable", payload.is_object(argument) & ~any_null(["argument", *required]))
         .drop("argument")

@@ -17,7 +17,7 @@ from wakeline.functions.steps import AWAIT, SLEEP
 from wakeline.functions.times import epoch_ms, instant, iso_instant
 from wakeline.jobs.ledger import Step, column_work, run_step, step_rows
 from wakeline.jobs.runs import finish, open_requests, own_step, with_children
-from wakeline.operators.oversized import parser
+from wakeline.operators import oversized
 from wakeline.plans.joins import narrowed
 from wakeline.sources.history import Workspace
 from wakeline.sources.schemas import STEPS, WORKFLOWS
@@ -34,14 +34,14 @@ def _completed() -> dict[str, Column]:
     return {"~:state": F.lit("~:completed")}
 
 
-def _step_report(step: Step, results: DataFrame, parse: payload.Parse) -> DataFrame:
+def _step_report(step: Step, results: DataFrame) -> DataFrame:
     return results.select(
         "workflow_id",
         F.lit(step.function_id).cast("long").alias("function_id"),
         F.lit(step.name).alias("function_name"),
         "replayed",
         "output",
-        payload.as_string(payload.output_field("~:note", parse=parse)).alias("note"),
+        payload.as_string(oversized.output_field("~:note")).alias("note"),
     )
 
 
@@ -51,21 +51,20 @@ def run_stamp_workflow(space: Workspace, workflow_key: str, now: datetime) -> Da
     The stamp is recorded before the last step reads it, which is why a replay ends with the same one.
     """
     requests, ledger = open_requests(space, workflow_key), space.copy_of(STEPS)
-    parse = parser(requests.select("input"), ledger.read().where(F.col("function_id").between(0, 2)).select("output"))
     marks = {"~:stamped-at": payload.with_tag("time/instant", iso_instant(instant(now))), _STAMP_ID: _new_stamp()}
-    stamp = Step(0, "stamp", column_work(payload.set_fields("input", marks, parse)))
+    stamp = Step(0, "stamp", column_work(payload.set_fields("input", marks, oversized.is_readable)))
     sleep = Step(1, SLEEP, column_work(F.lit(str(epoch_ms(now + _SLEEP)))))
-    complete = Step(2, "finish", column_work(payload.set_fields("stamped", _completed(), parse)))
+    complete = Step(2, "finish", column_work(payload.set_fields("stamped", _completed(), oversized.is_readable)))
 
     stamped = run_step(requests, ledger, stamp, now)
-    slept = run_step(stamped.withColumn("stamped", payload.if_readable("output", parse)), ledger, sleep, now)
+    slept = run_step(stamped.withColumn("stamped", oversized.if_readable("output")), ledger, sleep, now)
     completed = run_step(slept, ledger, complete, now)
 
     error = F.coalesce("error", F.when(F.isnull("output"), payload.write_error("the recorded stamp is unusable")))
     outcomes = completed.withColumns({"error": error, "status": F.when(error.isNull(), SUCCESS).otherwise(ERROR)})
     finish(space.copy_of(WORKFLOWS), outcomes, now)
     taken = zip((stamp, sleep, complete), (stamped, slept, completed))
-    return reduce(DataFrame.unionByName, (_step_report(step, results, parse) for step, results in taken))
+    return reduce(DataFrame.unionByName, (_step_report(step, results) for step, results in taken))
 
 
 def _decide(parents: DataFrame, workflows: DataFrame, steps: DataFrame) -> DataFrame:
@@ -79,15 +78,14 @@ def _decide(parents: DataFrame, workflows: DataFrame, steps: DataFrame) -> DataF
     children = workflows.select(as_child, F.struct("status", "output", "error", "serialization").alias("child"))
     first_steps = steps.where(F.col("function_id") == 0).select(as_child, "output", "serialization")
     finished, failed = is_terminal("child.status"), is_failed("child.status")
-    parse = parser(parents.select("input"), first_steps.select("output"))
     marks = {**_completed(), _STAMP_ID: F.coalesce("recorded_stamp", _new_stamp())}
-    new_result = payload.set_fields("input", marks, parse)
+    new_result = payload.set_fields("input", marks, oversized.is_readable)
     return (
         parents.withColumn("child_workflow_id", child_id)
         .join(children, "child_workflow_id", "left")
         .join(first_steps, "child_workflow_id", "left")
         .join(steps.groupBy("workflow_id").count(), "workflow_id", "left")
-        .withColumn("recorded_stamp", payload.as_string(payload.output_field(_STAMP_ID, parse=parse)))
+        .withColumn("recorded_stamp", payload.as_string(oversized.output_field(_STAMP_ID)))
         .select(
             "workflow_id",
             "child_workflow_id",
@@ -132,7 +130,7 @@ def run_parent_child(space: Workspace, parent_key: str, child_key: str, now: dat
     ledger.insert_missing(step_rows(parent_steps.unionByName(child_steps), now))
 
     opening = F.rtrim(payload.write_object({"~:child": payload.escaped(child_id)}), F.lit("}"))
-    readable = payload.if_readable(result, parser(decided.read().select(result)))
+    readable = oversized.if_readable(result)
     relayed = F.concat(opening, F.lit(',"~:result":'), F.coalesce(readable, F.lit("null")), F.lit("}"))
     outcome = {
         "output": F.when(has_status(SUCCESS), relayed),

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from wakeline.functions import payload
 from wakeline.functions.status import ERROR, SUCCESS, has_status, run_time_ms
 from wakeline.functions.times import instant
-from wakeline.operators.oversized import parser
+from wakeline.operators import oversized
 from wakeline.plans.running import running
 from wakeline.plans.scratch import materialize
 from wakeline.sources.history import Workspace
@@ -39,24 +39,19 @@ def _with_features(workflows: DataFrame) -> DataFrame:
     def category(*parts: Column | str) -> Column:
         return F.concat_ws("/", *parts)
 
-    sizes = (payload.as_integer(payload.field(F.col("argument"), name)) for name in SIZE_FIELDS)
+    sizes = (payload.as_integer(oversized.pick("input", oversized.SOLE_ARGUMENT, name)) for name in SIZE_FIELDS)
     log_size = F.round(F.log2(F.greatest(F.coalesce(*sizes), F.lit(0)) + 1.0) * 4) / 4
     kind = category("class_name", "workflow_name")
     settings = (F.isnull(name).cast("string") for name in ("parent_workflow_id", "timeout_ms"))
-    return (
-        workflows.withColumn("argument", parser(workflows.select("input"))("input"))
-        .withColumn("argument", payload.sole_argument(F.col("argument")))
-        .withColumn("log_size", log_size)
-        .withColumns(
-            {
-                "kind": kind,
-                "queue": category("queue_name"),
-                "version": category("app_version"),
-                "kind_and_version": category(kind, "app_version"),
-                "kind_and_size": category(kind, F.floor("log_size").cast("string")),
-                "kind_and_setting": category(kind, *settings),
-            }
-        )
+    return workflows.withColumn("log_size", log_size).withColumns(
+        {
+            "kind": kind,
+            "queue": category("queue_name"),
+            "version": category("app_version"),
+            "kind_and_version": category(kind, "app_version"),
+            "kind_and_size": category(kind, F.floor("log_size").cast("string")),
+            "kind_and_setting": category(kind, *settings),
+        }
     )
 
 

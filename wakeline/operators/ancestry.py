@@ -7,12 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions import payload
 from wakeline.functions.status import ERROR, has_status, is_failed, is_live, is_terminal
 from wakeline.functions.steps import AWAIT, is_named
 from wakeline.functions.times import instant
 from wakeline.operators.links import distinct_links
-from wakeline.operators.oversized import parser
+from wakeline.operators import oversized
 from wakeline.operators.progress import last_steps
 from wakeline.plans.joins import lookup
 from wakeline.plans.scratch import materialize
@@ -180,5 +179,5 @@ def failure_root_causes(workflows: DataFrame, steps: DataFrame) -> DataFrame:
         F.col("status").alias("origin_status"),
         F.col("workflow_name").alias("origin_name"),
         F.col("function_name").alias("origin_step"),
-        payload.error_message(parser(workflows.select("error"))).alias("origin_message"),
+        oversized.error_message().alias("origin_message"),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wakeline.functions import payload
 from wakeline.functions.status import is_live
 from wakeline.functions.text import event_name
-from wakeline.operators.oversized import parser
+from wakeline.operators import oversized
 from wakeline.plans.joins import lookup
 from wakeline.plans.running import MICROSECOND_BLOCK_BITS, as_of_join
 
@@ -52,12 +52,11 @@ def lookup_as_of(calls: DataFrame, events: DataFrame) -> DataFrame:
 def progress_report(workflows: DataFrame, events: DataFrame) -> DataFrame:
     """How far each live workflow has come, by ``done`` and ``total`` of its last ``progress`` event."""
     reports = current_values(events.where(event_name("event_key") == "progress"))
-    done, total = (payload.as_integer(payload.field(F.col("value"), name)) for name in ("~:done", "~:total"))
+    done, total = (payload.as_integer(oversized.pick("value", name)) for name in ("~:done", "~:total"))
     return (
         workflows.where(is_live())
         .select("workflow_id")
         .join(reports, "workflow_id", "left")
-        .withColumn("value", parser(events.select("value"))("value"))
         .select("workflow_id", F.col("ts").alias("reported_at"), done.alias("done"), total.alias("total"))
         .withColumn("fraction", F.when(F.col("total") > 0, F.col("done") / F.col("total")))
     )

@@ -8,10 +8,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions import payload
 from wakeline.functions.status import KNOWN, is_terminal
 from wakeline.functions.times import instant, utc_date
-from wakeline.operators.oversized import parser
+from wakeline.operators import oversized
 from wakeline.plans.joins import lookup, narrowed
 from wakeline.plans.running import STEP_BLOCK_BITS, running
 
@@ -85,23 +84,23 @@ def list_workflows(
 
 def list_page(workflows: DataFrame, *, limit: int, newest_first: bool = False, **options) -> DataFrame:
     """One page of :func:`list_workflows` as status records, numbered by ``page_position`` from 1."""
-    page = status_records(list_workflows(workflows, newest_first=newest_first, limit=limit, **options))
+    page = list_workflows(workflows, newest_first=newest_first, limit=limit, **options)
     # This window sees one page, never the table.
-    position = F.row_number().over(Window.orderBy(*_creation_order(newest_first)))
-    return page.select("workflow_id", position.alias("page_position"), *page.drop("workflow_id").columns)
+    position = F.row_number().over(Window.orderBy(*_creation_order(newest_first))).alias("page_position")
+    return status_records(page.select("workflow_id", position, *page.drop("workflow_id").columns))
 
 
 def status_records(workflows: DataFrame) -> DataFrame:
     """Workflows as callers see them: no bookkeeping columns, and ``error`` reduced to its message."""
-    shown = workflows.withColumn("error", payload.error_message(parser(workflows.select("error"))))
+    shown = workflows.withColumn("error", oversized.error_message())
     return shown.drop("deduplication_id", "queue_partition_key", "serialization")
 
 
-def step_records(steps: DataFrame, parse: payload.Parse | None = None) -> DataFrame:
+def step_records(steps: DataFrame) -> DataFrame:
     """Steps as callers see them: with both times as instants, and ``error`` reduced to its message."""
     return steps.withColumns(
         {
-            "error": payload.error_message(parse or parser(steps.select("error"))),
+            "error": oversized.error_message(),
             "started_at": F.timestamp_millis("started_at_epoch_ms"),
             "completed_at": F.timestamp_millis("completed_at_epoch_ms"),
         }
@@ -126,7 +125,7 @@ def lookup_statuses(calls: DataFrame, workflows: DataFrame) -> DataFrame:
         "workflow_name",
         "updated_at",
         "output",
-        payload.error_message(parser(workflows.select("error"))).alias("error_message"),
+        oversized.error_message().alias("error_message"),
         is_terminal().alias("finished"),
     )
 
@@ -137,7 +136,7 @@ def list_steps(steps: DataFrame, ids: DataFrame) -> DataFrame:
     numbered = running(
         wanted, ["workflow_id"], "function_id", {"step_position": (F.sum, F.lit(1))}, block_bits=STEP_BLOCK_BITS
     )
-    return step_records(numbered, parser(steps.select("error"))).select(
+    return step_records(numbered).select(
         "workflow_id",
         "function_id",
         "step_position",

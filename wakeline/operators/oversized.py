@@ -2,21 +2,22 @@
 
 It gives up beyond 1,000 levels, numbers of 1,000 digits, names of 50,000 characters and strings of 20
 million. Such payloads are rare, so operators read all others as VARIANT and send only these through
-Python on the executors, where nothing recurses. Without one, no Python worker is started.
+Python on the executors. A report on whole payloads uses :func:`split`. One that picks fields uses
+:func:`pick` or :func:`error_message`, which look at no other rows than those that it returns.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import BooleanType, DataType, MapType, StringType, StructType
 
 from wakeline.functions import payload
 from wakeline.functions.text import column, is_true
@@ -27,8 +28,14 @@ _TOKEN = re.compile(rf'[ \t\r\n]*(?:([\[\]{{}},:"])|(true|false|null)|({_NUMBER}
 _LITERALS = {"true": True, "false": False, "null": None}
 _ROWS_PER_BATCH = 1000
 
-# What a shortened payload keeps: a little less than the parser takes, and no more levels than readers go down.
-_LEVELS, _NUMBER_LENGTH, _NAME_LENGTH, _STRING_LENGTH = 100, 990, 49_000, 19_000_000
+# A little less than what Spark's parser takes.
+_LEVELS, _NUMBER_LENGTH, _NAME_LENGTH = 990, 990, 49_000
+_ABSENT = Ellipsis
+_SPELLED = StructType().add("json", StringType()).add("string", StringType())
+_PICKED = StructType().add("value", _SPELLED).add("members", MapType(StringType(), _SPELLED))
+
+SOLE_ARGUMENT = None
+"""The step of a path that leads from a workflow's stored input to its one argument."""
 
 
 class Number(str):
@@ -41,6 +48,12 @@ class Object(dict):
     span: slice
 
 
+class Array(list):
+    """A JSON array that knows its ``span`` in the text."""
+
+    span: slice
+
+
 def _tokens(text: str) -> Iterator[tuple[str, object, int]]:
     """The punctuation mark (a quote for a string, nothing for another scalar), the scalar, and where it ends."""
     at, end = 0, len(text.rstrip(" \t\r\n"))
@@ -69,9 +82,8 @@ def parse(text: str) -> object:
         if mark not in ("", '"', "[", "{"):
             raise ValueError(f"no value at {at}")
         if opens := mark in ("[", "{"):
-            unclosed.append(value := [] if mark == "[" else Object())
-            if mark == "{":
-                value.span = slice(at - 1, None)
+            unclosed.append(value := Array() if mark == "[" else Object())
+            value.span = slice(at - 1, None)
         if name is None:
             around.append(value)
         else:
@@ -79,8 +91,8 @@ def parse(text: str) -> object:
 
         mark, value, at = next(tokens)
         while len(unclosed) > 1 and mark == ("}" if isinstance(unclosed[-1], dict) else "]"):
-            if isinstance(closed := unclosed.pop(), dict):
-                closed.span = slice(closed.span.start, at)
+            closed = unclosed.pop()
+            closed.span = slice(closed.span.start, at)
             opens, (mark, value, at) = False, next(tokens)
         if opens:
             continue
@@ -102,7 +114,7 @@ def _is_valid(text: str) -> bool:
 def _is_suspect(text: Column | str, serialization: Column | str | None) -> Column:
     """Whether Spark refuses the payload and it is large enough for that to be the parser's fault; never null."""
     length = F.octet_length(text)
-    large = (length > _NAME_LENGTH) | (payload.opening_brackets(text) > 990) | column(text).rlike("[0-9]{300}")
+    large = (length > _NAME_LENGTH) | (payload.opening_brackets(text) > _LEVELS) | column(text).rlike("[0-9]{300}")
     standard = F.lit(True) if serialization is None else payload.format_name(serialization) == payload.FORMAT
     return is_true(F.when((length > _NUMBER_LENGTH) & standard & large, ~payload.is_readable(text)))
 
@@ -119,8 +131,8 @@ def split(rows: DataFrame, name: str) -> tuple[DataFrame, DataFrame | None]:
 
 def _storable(value: object) -> object:
     """Half a surrogate pair becomes a question mark, as it does in the JVM."""
-    if isinstance(value, list):
-        return list(map(_storable, value))
+    if isinstance(value, list | tuple):
+        return type(value)(map(_storable, value))
     return value.encode(errors="replace") if isinstance(value, str) else value
 
 
@@ -150,28 +162,91 @@ def values_of(text: str) -> Iterator[object]:
         waiting.extend(value.values() if isinstance(value, dict) else value if isinstance(value, list) else ())
 
 
-def _shortened(value: object, levels: int) -> str:
-    if isinstance(value, dict):
-        members = ((name, inner) for name, inner in value.items() if levels and len(name) <= _NAME_LENGTH)
-        return "{" + ",".join(f"{json.dumps(name)}:{_shortened(inner, levels - 1)}" for name, inner in members) + "}"
-    if isinstance(value, list):
-        return "[" + ",".join(_shortened(inner, levels - 1) for inner in value if levels) + "]"
+def _fallback(
+    text: Column | str, serialization: Column | str | None, kind: DataType, read: Callable[[object, str], object]
+) -> Column:
+    """What ``read`` makes of a valid oversized payload and its text. All others reach Python as nulls and give null."""
+    arrow_type = to_arrow_type(kind)
+
+    def read_one(text: str | None) -> object:
+        try:
+            whole = parse(text or "")
+        except ValueError:
+            return None
+        return read(whole, text)
+
+    @F.arrow_udf(kind)
+    def read_oversized(texts: pa.Array) -> pa.Array:
+        if texts.null_count == len(texts):
+            return pa.nulls(len(texts), arrow_type)
+        return pa.array([read_one(text) for text in texts.to_pylist()], arrow_type)
+
+    return read_oversized(F.when(_is_suspect(text, serialization), column(text)))
+
+
+def _at(value: object, path: Sequence[str | None]) -> object:
+    for step in path:
+        if step is SOLE_ARGUMENT:
+            value = value[0] if isinstance(value, list) and len(value) == 1 else _ABSENT
+        else:
+            value = value.get(step, _ABSENT) if isinstance(value, dict) else _ABSENT
+    return value
+
+
+def is_readable(text: Column | str, serialization: Column | str | None = None) -> Column:
+    """``payload.is_readable`` for a payload of any size."""
+    large = _fallback(text, serialization, BooleanType(), lambda *_: True)
+    return payload.is_readable(text, serialization) | large.isNotNull()
+
+
+def if_readable(text: Column | str) -> Column:
+    """A row's stored text of any size, or null if it is unreadable."""
+    return F.when(is_readable(text, "serialization"), column(text))
+
+
+def error_message() -> Column:
+    """The message of a row's error, of any size, if that is readable and has one; otherwise its whole text."""
+
+    def message(error: object, _: str) -> object:
+        return _storable(found) if type(found := _at(error, [payload.ERROR_MESSAGE])) is str else None
+
+    return F.coalesce(_fallback("error", "serialization", StringType(), message), payload.error_message())
+
+
+def _spelled(value: object, text: str) -> dict[str, object]:
+    """A value of the payload ``text`` as a plain ``string``, or else as ``json``."""
+    if isinstance(value, Object | Array):
+        return {"json": text[value.span]}
     if isinstance(value, Number):
-        return value if len(value) <= _NUMBER_LENGTH else "null"
-    return "null" if isinstance(value, str) and len(value) > _STRING_LENGTH else json.dumps(value)
+        return {"json": value if len(value) <= _NUMBER_LENGTH else f"{float(value):.17e}".replace("inf", "1e999")}
+    return {"string": _storable(value)} if isinstance(value, str) else {"json": json.dumps(value)}
+
 
+def _as_variant(spelled: Column) -> Column:
+    as_bytes = spelled["json"].cast("binary").cast("variant")
+    return F.coalesce(spelled["string"].cast("variant"), F.try_parse_json(spelled["json"]), as_bytes)
 
-def parser(*texts: DataFrame) -> payload.Parse:
-    """A ``payload.parse`` for picking fields from the payloads in these one-column tables, which it scans.
 
-    If some are oversized, they are parsed from a copy that lacks only the parts that are too large.
+def pick(text: Column | str, *path: str | None, serialization: Column | str | None = None) -> Column:
+    """A payload of any size, or the value under a chain of its field names, as a VARIANT; null if there is none.
+
+    A step of the path may also be ``SOLE_ARGUMENT``. Nothing is left out: an array, or an object inside the
+    picked one, that Spark cannot parse comes as the bytes of its text. A longer path leads into it.
     """
-    if all(table.where(_is_suspect(table[0], None)).isEmpty() for table in texts):
-        return payload.parse
-    shorten = F.udf(lambda text: _shortened(parse(text), _LEVELS) if text and _is_valid(text) else None, useArrow=True)
 
-    def parse_any_size(text: Column | str, serialization: Column | str | None = None) -> Column:
-        shortened = shorten(F.when(_is_suspect(text, serialization), column(text)))
-        return payload.parse(F.coalesce(shortened, text), serialization)
+    def read(whole: object, text: str) -> dict[str, object] | None:
+        if isinstance(value := _at(whole, path), dict):
+            return {"members": [(_storable(name), _spelled(inner, text)) for name, inner in value.items()]}
+        return None if value is _ABSENT else {"value": _spelled(value, text)}
+
+    usual = payload.parse(text, serialization)
+    for step in path:
+        usual = payload.sole_argument(usual) if step is SOLE_ARGUMENT else payload.field(usual, step)
+    large = _fallback(text, serialization, _PICKED, read)
+    as_object = F.to_variant_object(F.transform_values(large["members"], lambda _, member: _as_variant(member)))
+    return F.coalesce(usual, _as_variant(large["value"]), as_object)
+
 
-    return parse_any_size
+def output_field(name: str, output: Column | str = "output") -> Column:
+    """A top-level field of a row's output of any size."""
+    return pick(F.when(payload.may_mention(output, name), column(output)), name, serialization="serialization")

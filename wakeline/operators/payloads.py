@@ -159,9 +159,11 @@ def typed_inputs(workflows: DataFrame, columns: Mapping[str, tuple[str, payload.
     ``input_ok`` tells whether the input is a readable array of one object. A field that is absent or
     of another type gives null for its own column only.
     """
-    parse_input = oversized.parser(workflows.select("input"))
-    parsed = workflows.select("workflow_id", parse_input("input", "serialization").alias("input"))
+    usual, large = oversized.split(workflows.select("workflow_id", "input", "serialization"), "input")
+    parsed = usual.select("workflow_id", payload.parse("input", "serialization").alias("input"))
     arguments = parsed.select("workflow_id", payload.sole_argument(F.col("input")).alias("argument"))
+    if large is not None:
+        arguments = arguments.union(large.select("workflow_id", oversized.pick("input", oversized.SOLE_ARGUMENT)))
     return arguments.select(
         "workflow_id",
         payload.is_object(F.col("argument")).alias("input_ok"),

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from wakeline.functions import payload
 from wakeline.jobs.imports import convert_history
-from wakeline.operators import errors, payloads
-from wakeline.operators.oversized import parser
+from wakeline.jobs.typed_tables import write_typed_tables
+from wakeline.operators import errors, oversized, payloads
 from wakeline.sources.history import History, Workspace
 from wakeline.sources.schemas import REPLAYED_STEPS
 
@@ -49,6 +49,13 @@ def typed_payload_fields(
     return payloads.typed_inputs(invoices, columns)
 
 
+def infer_payload_schemas(
+    spark: SparkSession, source: str, target: str | None = None, readers: Mapping[str, payload.Reader] = TAG_READERS
+) -> DataFrame:
+    """Discover each workflow's fields, their types and where those conflict, and write all payloads as typed tables."""
+    return write_typed_tables(Workspace(spark, source, target), readers)
+
+
 def payload_tag_census(spark: SparkSession, source: str) -> DataFrame:
     """The type tags in each step's results, which tell what readers an application needs."""
     census = payloads.tag_census(History(spark, source).steps, "output", "function_name")
@@ -78,7 +85,7 @@ def convert_history_format(
 ) -> DataFrame:
     """Rewrite a history from an application's own payload format into the standard one, for all reports to read."""
     written = convert_history(Workspace(spark, source, target), readers, steps_table)
-    message = payload.error_message(parser(written.select("error"))).alias("error_message")
+    message = oversized.error_message().alias("error_message")
     return written.select("workflow_id", "function_id", "outcome", "serialization", "input", "output", message)
 
 
