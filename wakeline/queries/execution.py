@@ -7,9 +7,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.jobs import accounts, registry, squares, stamps, sync, ticks, updates
+from wakeline.functions.payload import Reader
+from wakeline.jobs import accounts, reductions, registry, squares, stamps, sync, ticks, updates
 from wakeline.jobs.ledger import Work
 from wakeline.operators import progress, schedules
+from wakeline.plans.folds import Reducer
 from wakeline.queries.period import HISTORY_START, SNAPSHOT
 from wakeline.sources.history import History, Workspace
 
@@ -35,6 +37,18 @@ def scatter_gather_records(
     return parents.select("workflow_id", *outcome, "line_count", "suppliers", "last_shipped")
 
 
+def fold_child_results(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    reducer: Reducer = reductions.checksum_and_failures(),
+    read: Reader = reductions.squared_or_units,
+    table: str = "folded_results",
+) -> DataFrame:
+    """Reduce each parent's awaited results in order; by default to a checksum and its worst run of failures."""
+    return reductions.reduce_results(Workspace(spark, source, target), table, reducer, read)
+
+
 def run_stamp_workflow(
     spark: SparkSession,
     source: str,
