@@ -63,7 +63,30 @@ def test_a_few_trees_are_expanded_without_the_rest_of_a_large_history(spark, his
     monkeypatch.setattr(trees, "materialize", lambda rows: sizes.append((kept := materialize(rows)).count()) or kept)
     tight = spark.newSession()
     tight.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
-    assert documents(tight) == expected and max(sizes) < 30
+    assert documents(tight) == expected
+    narrow_links, *others = sizes
+    assert narrow_links == len(links) and max(others) < 30
+
+
+@pytest.mark.parametrize("depth", [1, 6])
+def test_the_ledger_is_scanned_twice_at_any_depth(spark, history, depth):
+    source = history(
+        workflow_status=[workflow(f"w{number}") for number in range(5_000)],
+        operation_outputs=[step(f"w{number}", 0, child=f"w{number + 1}") for number in range(5_000)],
+    )
+    tight, scanned = spark.newSession(), spark.sparkContext.accumulator(0)
+    tight.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    tables = History(tight, source)
+    ledger = tables.steps.mapInArrow(counted, tables.steps.schema)
+    parts = trees.document_parts(tables.workflows, ledger, roots(tight, ("w0", depth)))
+    assert tuples(trees.whole_documents(parts), "node_count") == [(depth + 1,)]
+    assert scanned.value == 2 * 5_000
 
 
 def recursive_documents(history: History) -> list[tuple]:

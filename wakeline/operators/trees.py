@@ -35,18 +35,23 @@ def top_level(workflows: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH) -> DataF
 def _within_reach(workflows: DataFrame, steps: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The parts of both tables that the trees can touch, so that a few trees do not shuffle a whole history.
 
-    Each level filters a scan of the links by the ids reached last. Once those are too many for a
-    broadcast, and for small tables, the tables come back whole.
+    The ledger is scanned twice at any depth: for a narrow table of links, which the levels then walk, and
+    for the steps of the ids reached. If those are too many for a broadcast, or the tables are small, the
+    tables come back whole.
     """
-    key, links = ["workflow_id"], steps.where(names_child()).select("workflow_id", "child_workflow_id")
+    key, links = ["workflow_id"], None
     reached = frontier = roots.groupBy(*key).agg(F.max("max_depth").alias("levels"))
-    while (near := narrowed(links, frontier, key)) is not links:
-        children = near.join(frontier.where("levels > 0"), key).groupBy(F.col("child_workflow_id").alias("workflow_id"))
+    while narrowed(steps, frontier, key) is not steps:
+        if links is None:
+            links = materialize(steps.where(names_child()).select("workflow_id", "child_workflow_id"))
+        near = narrowed(links, frontier, key).join(frontier.where("levels > 0"), key)
+        children = near.groupBy(F.col("child_workflow_id").alias("workflow_id"))
         known = reached.groupBy(*key).agg(F.max("levels").alias("known"))
         further = children.agg((F.max("levels") - 1).alias("levels")).join(known, key, "left")
         frontier, counts = materialize_counting(further.where("known IS NULL OR levels > known").drop("known"))
         if not counts["rows"]:
-            return narrowed(workflows, reached, key), narrowed(steps, reached, key)
+            near = narrowed(steps, reached, key)
+            return narrowed(workflows, reached, key), steps if near is steps else materialize(near)
         reached = reached.union(frontier)
     return workflows, steps
 
