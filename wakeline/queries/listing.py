@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.status import ERROR, LIVE
 from wakeline.jobs import updates
-from wakeline.operators import events, listing
+from wakeline.operators import events, listing, reads
 from wakeline.operators.statuses import summarize
 from wakeline.queries.period import LAST_WEEK_START
 from wakeline.sources.history import History, Workspace
+from wakeline.sources.lookup_store import LookupStore
 
 STANDING_LISTINGS = {
     "by_ids": {"ids": ["reindex-all-2025-03", "no-such-id"], "load_output": False},
@@ -116,3 +117,9 @@ def progress_report(spark: SparkSession, source: str) -> DataFrame:
     """How far each live workflow has come, from its latest progress event."""
     history = History(spark, source)
     return events.progress_report(history.workflows, history.events)
+
+
+def build_lookup_store(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Store the history for reads by id, and answer every status, step list and tree call from that store."""
+    space = Workspace(spark, source, target)
+    return reads.answer_calls(LookupStore.build(space), space.source.calls)
