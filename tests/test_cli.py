@@ -36,6 +36,10 @@ def test_pairs_reach_the_query_as_a_mapping(spark, history, target):
         (["archive_history"], "--source"),
         (["purge_finished_trees", "--source", "anywhere"], "--before"),
         (["pin_latest_version", "--source", "anywhere", "--pins", "v1"], "expected ID=TIME"),
+        (["rename_workflows", "--source", "anywhere"], "--renamings"),
+        (["rename_workflows", "--source", "anywhere", "--renamings", "a/b=c"], "needs a namespace"),
+        (["follow_database", "--url", "", "--target", "anywhere"], "JDBC address"),
+        (["enqueue_in_database", "--source", "anywhere", "--target", "elsewhere"], "--url"),
         (["archive_history", "--source", "no-such-folder"], "no table 'workflow_status'"),
         (["archive_history", "--source", "anywhere", "--output", "."], "exists already"),
     ],

@@ -11,12 +11,14 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.functions.steps import SYSTEM_PREFIX
-from wakeline.jobs import imports
+from wakeline.jobs import dispatch, imports
+from wakeline.jobs.mirror import Mirror
 from wakeline.operators.links import step_census
 from wakeline.queries.catalog import catalog
 from wakeline.session import build_session
 from wakeline.sources import files
 from wakeline.sources.database import Database
+from wakeline.sources.history import Workspace
 from wakeline.sources.layout import Layout
 
 
@@ -31,6 +33,11 @@ class _Pairs(argparse.Action):
             raise argparse.ArgumentError(self, f"expected {self.metavar}") from error
 
 
+def _pair(text: str) -> tuple[str, str]:
+    old, new = text.split("=", 1)
+    return old, new
+
+
 # How an option is read, by the annotation of its parameter. Other parameters need Python.
 _OPTION_KINDS = {
     "str": {"type": str},
@@ -41,12 +48,17 @@ _OPTION_KINDS = {
     "datetime": {"type": datetime.fromisoformat, "metavar": "ISO_TIME"},
     "timedelta": {"type": lambda text: timedelta(seconds=float(text)), "metavar": "SECONDS"},
     "Sequence[str]": {"nargs": "*"},
+    "Sequence[tuple[str, str]]": {"type": _pair, "nargs": "+", "metavar": "OLD=NEW"},
     "Mapping[str, str] | None": {"action": _Pairs, "nargs": "+", "const": str, "metavar": "NAME=COLUMN"},
     "Mapping[str, datetime]": {"action": _Pairs, "nargs": "+", "const": datetime.fromisoformat, "metavar": "ID=TIME"},
 }
 _HELP = {"source": "the folder that holds the tables", "target": "the folder for the tables that the job writes"}
 
 
+def _password(file: str | None) -> str | None:
+    return Path(file).read_text().rstrip("\n") if file else None
+
+
 def import_exports(spark: SparkSession, workflows_json: str, steps_csv: str, target: str) -> DataFrame:
     """Load text exports into typed tables, setting damaged records aside."""
     return imports.import_report(imports.import_exports(spark, workflows_json, steps_csv, target))
@@ -69,12 +81,49 @@ def import_database(
     ``columns`` gives the application's name for each of our columns that it calls otherwise, and
     ``split_by`` an indexed column per table.
     """
-    password = Path(password_file).read_text().rstrip("\n") if password_file else None
-    layout = Layout(columns or {}, step_prefix)
+    layout, password = Layout(columns or {}, step_prefix), _password(password_file)
     database = Database(url, user, password, schema, connections, layout=layout, split_by=split_by or {})
     return imports.import_report(imports.import_database(spark, database, target))
 
 
+def follow_database(
+    spark: SparkSession,
+    url: str,
+    target: str,
+    user: str | None = None,
+    password_file: str | None = None,
+    schema: str = Database.schema,
+    longest_delay: timedelta = timedelta(hours=1),
+    connections: int = Database.connections,
+    columns: Mapping[str, str] | None = None,
+    step_prefix: str = SYSTEM_PREFIX,
+) -> DataFrame:
+    """Refresh a mirror of the application's live database, and report what has changed.
+
+    The first run copies both tables. ``longest_delay`` is how long after its own time a row may be committed.
+    """
+    layout = Layout(columns or {}, step_prefix)
+    database = Database(url, user, _password(password_file), schema, connections, layout=layout)
+    return Mirror(spark, database, target, longest_delay).refresh()
+
+
+def enqueue_in_database(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    url: str,
+    user: str | None = None,
+    password_file: str | None = None,
+    schema: str = Database.schema,
+    connections: int = Database.connections,
+    columns: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Enqueue the source's requests in the application's own database, each id once, and list the new ids."""
+    database = Database(url, user, _password(password_file), schema, connections, layout=Layout(columns or {}))
+    space = Workspace(spark, source, target)
+    return dispatch.enqueue_in_database(space, space.source.requests, database)
+
+
 def adopt_history(
     spark: SparkSession,
     source: str,
@@ -91,8 +140,8 @@ def _add_options(parser: argparse.ArgumentParser, query: Callable[..., DataFrame
     for name, parameter in inspect.signature(query).parameters.items():
         if parameter.annotation in _OPTION_KINDS:
             default = parameter.default
-            # The functions' default dates are examples. A job on real data must be told its own.
-            required = default is parameter.empty or "datetime" in parameter.annotation
+            # The functions' default dates and renamings are examples. A job on real data must be told its own.
+            required = default is parameter.empty or "datetime" in parameter.annotation or name == "renamings"
             shown = default.total_seconds() if isinstance(default, timedelta) else default
             parser.add_argument(
                 f"--{name.replace('_', '-')}",
@@ -108,7 +157,8 @@ def _add_options(parser: argparse.ArgumentParser, query: Callable[..., DataFrame
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command over a workflow history."""
     parser = argparse.ArgumentParser(prog="wakeline", description="Reports and jobs over workflow histories.")
-    run_command(parser, [*catalog().values(), import_exports, import_database, adopt_history], arguments)
+    transfers = [import_exports, import_database, follow_database, enqueue_in_database, adopt_history]
+    run_command(parser, [*catalog().values(), *transfers], arguments)
 
 
 def run_command(

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.jobs import retention, updates
+from wakeline.jobs import renaming, retention, updates
 from wakeline.operators import audit
 from wakeline.queries.period import RETENTION_CUTOFF
 from wakeline.sources.history import History, Workspace
 
+EXAMPLE_RENAMINGS = (
+    ("legacy/sync-ledger", "billing/sync-ledger"),
+    ("archive/reindex-shard", "search/index-shard"),
+    ("tidy-up", "ops/tidy-spool"),
+)
+
 
 def history_audit(spark: SparkSession, source: str) -> DataFrame:
     """Unknown statuses, reversed clocks, missing errors, step gaps and orphaned steps."""
@@ -54,3 +61,13 @@ def purge_finished_trees(
 ) -> DataFrame:
     """Retention: leave out old execution trees as a whole, never one with unfinished or recent members."""
     return retention.purge_finished_trees(Workspace(spark, source, target), before)
+
+
+def rename_workflows(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    renamings: Sequence[tuple[str, str]] = EXAMPLE_RENAMINGS,
+) -> DataFrame:
+    """Carry a renaming of workflows through the history, so that runs in flight go on and their parents replay."""
+    return renaming.rename_workflows(Workspace(spark, source, target), renamings)
