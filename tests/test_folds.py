@@ -25,7 +25,7 @@ def one_by_one(results: list[dict], checksum: int = 0) -> tuple:
 
 @given(st.lists(st.tuples(st.booleans(), st.integers(-(2**63), 2**63 - 1)), max_size=30), st.randoms())
 @settings(deadline=None, database=None, max_examples=300)
-def test_the_checksum_reducer_gives_the_same_however_its_stretches_are_merged(outcomes, dice):
+def test_the_default_reducer_gives_the_same_however_its_stretches_are_merged(outcomes, dice):
     results = [{"function_id": 3 * n, "failed": failed, "value": value} for n, (failed, value) in enumerate(outcomes)]
     reducer = checksum_and_failures(seed=7)
     summaries = [reducer.start, *map(reducer.of_row, results)]

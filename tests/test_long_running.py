@@ -19,7 +19,7 @@ from wakeline.streaming import requests, statuses, steps
 from wakeline.streaming.job import STATE_SETTINGS
 
 KEYS_PER_BATCH, KEYS_IN_BACKLOG = 2_000, 60_000
-ECHO = Step(0, "echo", column_work(F.upper("workflow_id")))
+ECHO = Step(0, "echo", lambda items: items.withColumn("output", F.upper("workflow_id")))
 
 
 def scattered(number: int) -> str:
