@@ -58,6 +58,14 @@ def test_odd_long_and_repeated_rows_make_the_round_trip(no_broadcast, vocabulary
     assert sorted(found, key=repr) == sorted(((doc_id, text or "") for doc_id, text in rows), key=repr)
 
 
+def test_the_round_trip_in_one_pass_takes_odd_rows_too(spark, vocabulary, library):
+    rows = [*enumerate(ODD_TEXTS), (3, "x"), (None, "no id")]
+    found = byte_pairs.round_trip(documents(spark, rows).withColumn("n_tokens", F.lit("mine")), vocabulary).collect()
+    expected = [(doc_id, len(library.encode_ordinary(text or "")), (text or "").encode()) for doc_id, text in rows]
+    assert sorted(((*row[:2], bytes(row.decoded)) for row in found), key=repr) == sorted(expected, key=repr)
+    assert {row.ids_sha256 for row in found if not row.n_tokens} == {hashlib.sha256().hexdigest()}
+
+
 def test_a_word_is_merged_once_however_many_blocks_hold_it(spark):
     merges = spark.sparkContext.accumulator(0)
 

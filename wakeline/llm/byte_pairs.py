@@ -20,7 +20,7 @@ from __future__ import annotations
 import hashlib
 import struct
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cache, partial
 from itertools import pairwise
 
@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import bounds_of, from_lists, from_texts, to_binary, to_lists
 from wakeline.llm.byte_ranks import ByteRanks
-from wakeline.llm.tasks import Columns, map_batches, slices, small_table, text_or_empty, with_computed
+from wakeline.llm.tasks import Columns, map_batches, slices, small_table, text_or_empty
 from wakeline.plans.buckets import Buckets, most_buckets
 from wakeline.plans.joins import shuffle_partitions
 
@@ -42,7 +42,7 @@ BLOCK_BYTES = 1 << 24
 _LEAST_LANES = 256
 _LEAST_BUCKETS = 64
 _WORDS_PER_BATCH = 1 << 18
-_IDS_PER_STRETCH = 1 << 20
+_IDS_PER_STRETCH = 1 << 18
 # This byte separates the words of a packet. UTF-8 never holds it.
 _BETWEEN_WORDS = b"\xff"
 _ENDS_WORD = 1 << 31
@@ -64,6 +64,18 @@ def encode(
     a block stays whole. Ids only label the rows, so null ids and repeated rows all come back. Other columns
     are ignored, and an empty table stays empty.
     """
+    blocks = _answered_blocks(documents, vocabulary, id_col, text_col, block_bytes)
+    return map_batches(blocks, f"`{id_col}` {_id_type(blocks)}, token_ids array<int>", _lay_out)
+
+
+def _id_type(blocks: DataFrame) -> str:
+    return blocks.schema["ids"].dataType.elementType.simpleString()
+
+
+def _answered_blocks(
+    documents: DataFrame, vocabulary: ByteRanks, id_col: str, text_col: str, block_bytes: int
+) -> DataFrame:
+    """The blocks of the texts, each with the ids of its packets as ``answers``."""
     if block_bytes < 1:
         raise ValueError("block_bytes must be positive")
     texts = documents.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
@@ -81,10 +93,7 @@ def encode(
     merged = map_batches(together, "block long, lane int, tokens binary", partial(_merge, vocabulary=vocabulary))
     in_lane_order = F.sort_array(F.collect_list(F.struct("lane", "tokens")))["tokens"]
     answers = merged.repartition(buckets.count, "block").groupBy("block").agg(in_lane_order.alias("answers"))
-
-    joined = blocks.drop("packets").join(answers.hint("merge"), "block", "left")
-    encoded = map_batches(joined, f"id {id_type}, token_ids array<int>", _lay_out)
-    return encoded.withColumnRenamed("id", id_col)
+    return blocks.drop("packets").join(answers.hint("merge"), "block", "left")
 
 
 def _pack(numbers: np.ndarray) -> bytes:
@@ -111,6 +120,7 @@ def _split(batches: Iterator[pa.RecordBatch], vocabulary: ByteRanks, block_bytes
         if size >= block_bytes:
             yield _block(ids, lengths, words, lanes)
             ids, lengths, words, size = [], [], [], 0
+            pa.default_memory_pool().release_unused()
     if ids:
         yield _block(ids, lengths, words, lanes)
 
@@ -165,18 +175,7 @@ def _lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             slots, first_words = from_lists(texts[part])
             token_ids, word_bounds = from_lists(tokens.take(slots))
             yield ids[part], to_lists(token_ids, word_bounds[first_words])
-
-
-def with_ids_digest(rows: DataFrame, vocabulary: ByteRanks, ids_col: str = "token_ids") -> DataFrame:
-    """Add ``ids_sha256``, the digest of the decimal ids joined by commas, to the rows that :func:`encode` returns."""
-    numerals = pa.array([f"{token}," for token in range(max(vocabulary.ranks.values()) + 1)], pa.large_binary())
-
-    def compute(lists: pa.Array) -> Columns:
-        ids, bounds = from_lists(lists)
-        data, numeral_bounds = from_texts(numerals.take(ids))
-        return [[hashlib.sha256(data[start:end][:-1]).hexdigest() for start, end in pairwise(numeral_bounds[bounds])]]
-
-    return with_computed(rows, F.col(ids_col), "ids_sha256 string", compute, _IDS_PER_STRETCH)
+        pa.default_memory_pool().release_unused()
 
 
 def token_table(spark: SparkSession, vocabulary: ByteRanks) -> DataFrame:
@@ -197,27 +196,59 @@ def decode(
     if not keep:
         raise ValueError("keep at least one column to tell the rows apart")
     lists = rows.select(F.struct(*keep).alias("row"), F.col(ids_col).cast("array<int>").alias("ids"))
-    row = lists.select("row").schema.toNullable().toDDL()
-    asked = map_batches(lists, f"token int, {row}, ids binary", _ask_for_tokens)
-    spelled = asked.join(token_table(rows.sparkSession, vocabulary), "token", "left")
+
+    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return ((batch["row"], batch["ids"].fill_null([])) for batch in batches)
+
+    return _decoded(lists, lists.select("row").schema.toNullable().toDDL(), unpacked, vocabulary)
+
+
+def round_trip(
+    documents: DataFrame,
+    vocabulary: ByteRanks,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """:func:`encode` and :func:`decode` with one Python worker less per task, and the same rules for odd rows.
+
+    Returns the id, ``n_tokens``, ``ids_sha256`` (of the decimal ids joined by commas) and ``decoded``.
+    """
+    numerals = pa.array([f"{token}," for token in range(max(vocabulary.ranks.values()) + 1)], pa.large_binary())
+
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for ids, lists in _lay_out(batches):
+            tokens, bounds = from_lists(lists)
+            data, starts = from_texts(numerals.take(tokens))
+            digests = [hashlib.sha256(data[start:end][:-1]).hexdigest() for start, end in pairwise(starts[bounds])]
+            yield pa.StructArray.from_arrays([ids, np.diff(bounds), digests], ["id", "n_tokens", "ids_sha256"]), lists
+
+    blocks = _answered_blocks(documents, vocabulary, id_col, text_col, block_bytes)
+    row = f"row struct<id: {_id_type(blocks)}, n_tokens: long, ids_sha256: string>"
+    return _decoded(blocks, row, described, vocabulary).withColumnRenamed("id", id_col)
+
+
+def _decoded(
+    source: DataFrame, row: str, read: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], vocabulary: ByteRanks
+) -> DataFrame:
+    """The rows that ``read`` makes of the source, each with its list of ids replaced by their bytes."""
+    asked = map_batches(source, f"token int, {row}, ids binary", lambda batches: _ask_for_tokens(read(batches)))
+    spelled = asked.join(token_table(source.sparkSession, vocabulary), "token", "left")
     return map_batches(spelled, f"{row}, decoded binary", _spell_out).select("row.*", "decoded")
 
 
-def _ask_for_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _ask_for_tokens(batches: Iterator[Columns]) -> Iterator[Columns]:
     """Pass the rows on with their ids packed. Before them comes one row for each ``token`` that is new to the task."""
     asked = pa.array([], pa.int32())
-    for batch in batches:
-        lists = batch["ids"].fill_null([])
-        for part in slices(lists, _IDS_PER_STRETCH):
-            given, rows = lists[part].flatten(), batch["row"][part]
-            tokens = given.unique().drop_null()
-            new = tokens.filter(pc.invert(pc.is_in(tokens, asked)))
-            asked = pa.concat_arrays([asked, new])
-            yield new, pa.nulls(len(new), rows.type), pa.nulls(len(new), pa.binary())
-            is_valid = given.is_valid().to_numpy(zero_copy_only=False)
-            bounds = bounds_of(is_valid)[bounds_of(pc.list_value_length(lists[part]).to_numpy())]
-            packed = to_binary(given.drop_null().to_numpy().view(np.uint8), 4 * bounds)
-            yield pa.nulls(len(rows), pa.int32()), rows, packed
+    for rows, lists in ((rows[part], ids[part]) for rows, ids in batches for part in slices(ids, _IDS_PER_STRETCH)):
+        given = lists.flatten()
+        tokens = given.unique().drop_null()
+        new = tokens.filter(pc.invert(pc.is_in(tokens, asked)))
+        asked = pa.concat_arrays([asked, new])
+        yield new, pa.nulls(len(new), rows.type), pa.nulls(len(new), pa.binary())
+        is_valid = given.is_valid().to_numpy(zero_copy_only=False)
+        bounds = bounds_of(is_valid)[bounds_of(pc.list_value_length(lists).to_numpy())]
+        yield pa.nulls(len(rows), pa.int32()), rows, to_binary(given.drop_null().to_numpy().view(np.uint8), 4 * bounds)
 
 
 def _spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -235,3 +266,4 @@ def _spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
                 raise ValueError(f"unknown id {ids[pc.index(places.is_null(), True).as_py()]}")
             data, token_bounds = from_texts(spellings.take(places))
             yield rows["row"][part], to_binary(data, token_bounds[bounds // 4])
+        pa.default_memory_pool().release_unused()

@@ -129,7 +129,5 @@ def filter_interactions(spark: SparkSession, source: str) -> DataFrame:
 def byte_pair_digests(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document encoded into byte-level BPE ids and decoded again, with digests of both."""
     vocabulary = ByteRanks(tokenizer_file(BYTE_RANKS, tokenizer_dir))
-    encoded = byte_pairs.encode(Corpus(spark, source).spread_documents, vocabulary)
-    digested = byte_pairs.with_ids_digest(encoded, vocabulary).withColumn("n_tokens", F.size("token_ids").cast("long"))
-    kept = ["doc_id", "n_tokens", "ids_sha256"]
-    return byte_pairs.decode(digested, vocabulary, kept).select(*kept, F.sha2("decoded", 256).alias("decoded_sha256"))
+    coded = byte_pairs.round_trip(Corpus(spark, source).spread_documents, vocabulary)
+    return coded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
