@@ -56,6 +56,21 @@ def test_a_difference_from_the_library_is_an_error():
         broken.encode(pa.array(["", prose(1, 100)]), True, True)
 
 
+@pytest.mark.parametrize("faulty", [0, 17, 39], ids=["first", "any", "end of a long one"])
+def test_a_fault_in_rejoining_any_one_text_is_an_error(vocabulary, monkeypatch, faulty):
+    texts, cut = [*(f"{prose(seed, 9)} end" for seed in range(39)), f"{prose(1, 150_000)} end"], vocabulary._words
+
+    def with_last_words_swapped(batch):
+        words, firsts = cut(batch)
+        order, last = np.arange(len(words)), firsts[faulty + 1] - 1
+        order[[last - 1, last]] = last, last - 1
+        return words.take(order), firsts
+
+    monkeypatch.setattr(Vocabulary, "_words", lambda _, batch: with_last_words_swapped(batch))
+    with pytest.raises(ValueError, match="differently"):
+        vocabulary.encode(pa.array(texts), True, True)
+
+
 def test_odd_long_and_repeated_rows_make_the_round_trip(spark, vocabulary, library):
     rows = [*enumerate([*ODD_TEXTS, *LONG_TEXTS]), (3, "x"), (None, "no id")]
     table = documents(spark, rows).withColumns(dict.fromkeys(["token_ids", "decoded", "other"], F.lit("mine")))

@@ -8,16 +8,16 @@ characters, so each distinct segment of a batch is worked out once.
 The sentencepiece library supplies the vocabulary and the normalizer. It also encodes and decodes the
 same Arrow batches, and any difference fails the job.
 
-Both sides work on *stretches*, cut at a space that no piece can span; a model puts that space back in
-front of each stretch and drops it when decoding. For encoding these are the batch's distinct words, which
-cover all of its texts, and some texts are compared whole as well. For decoding only very long lists are cut.
+Every text is compared in full. A very long one goes to the library in *stretches*, cut at a space that no
+piece can span; a model puts that space back in front of each stretch and drops it when decoding.
 """
 
 from __future__ import annotations
 
 import heapq
 import re
-from itertools import chain, islice
+from collections.abc import Iterator
+from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -38,7 +38,6 @@ _SLICE_BYTES = 1 << 23
 _STRETCH = 1 << 18
 _IDS_AT_ONCE = 1 << 17
 _WORD_BYTES_AT_ONCE = 1 << 18
-_TEXTS_PER_WHOLE_CHECK = 32
 _IS_VISIBLE_ASCII = np.isin(np.arange(256), range(0x21, 0x7F))
 
 
@@ -67,6 +66,8 @@ class Vocabulary:
 
         adds_space = library.normalize("a") == _SPACE_MARK + "a"
         self.ends_word = _IS_VISIBLE_ASCII & ~self.may_join[:, 0x20] & adds_space
+        word_ends = re.escape(bytes(np.flatnonzero(self.ends_word).tolist()).decode())
+        self.seam = re.compile(f"(?<=[{word_ends}]) (?=[!-~])" if word_ends else "(?!)")
         self.opens_word = np.array([len(first) > 0 and b" " + first == later for first, later in zip(opening, within)])
 
     def _index_merges(self, pieces: dict[str, int]) -> None:
@@ -164,15 +165,22 @@ class Vocabulary:
         cuts = np.flatnonzero(is_cut)
         segments = to_binary(data, cuts).dictionary_encode()
         ids, bounds = from_lists(to_lists(*self._encode_segments(segments.dictionary)).take(segments.indices))
-        bounds = bounds[np.searchsorted(cuts, text_bounds)]
-        self._check_encoding(stretches, ids, bounds)
-        return to_lists(ids, bounds)
-
-    def _check_encoding(self, texts: list[str], ids: np.ndarray, bounds: np.ndarray) -> None:
-        expected = self.library.encode(texts, num_threads=1)
-        if ids.tolist() != list(chain.from_iterable(expected)) or np.diff(bounds).tolist() != list(map(len, expected)):
-            both = zip(texts, to_lists(ids, bounds).to_pylist(), expected)
-            text = next(text for text, ours, theirs in both if ours != theirs)
+        return to_lists(ids, bounds[np.searchsorted(cuts, text_bounds)])
+
+    def _stretches(self, text: str) -> Iterator[str]:
+        start = 0
+        while seam := self.seam.search(text, start + _STRETCH):
+            yield text[start : seam.start()]
+            start = seam.end()
+        yield text[start:]
+
+    def _check_encoding(self, text: str, ids: np.ndarray) -> None:
+        """The library gets the text as it came, so this also covers the cutting into words and their rejoining."""
+        checked, agrees = 0, True
+        for expected in map(self.library.encode, self._stretches(text)):
+            agrees &= ids[checked : checked + len(expected)].tolist() == expected
+            checked += len(expected)
+        if not agrees or checked != len(ids):
             raise ValueError(f"sentencepiece encodes this text differently: {text!r:.200}")
 
     def _words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -194,9 +202,8 @@ class Vocabulary:
         parts = [self._encode_stretches(distinct[part].to_pylist()) for part in slices(distinct, _WORD_BYTES_AT_ONCE)]
         ids, bounds = from_lists(pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks().take(words.indices))
         bounds = bounds[first_words]
-        for row in range(0, len(texts), _TEXTS_PER_WHOLE_CHECK):
-            if len(whole := ids[bounds[row] : bounds[row + 1]]) <= _STRETCH:
-                self._check_encoding([texts[row].as_py()], whole, np.array([0, len(whole)]))
+        for text, (start, stop) in zip(texts, pairwise(bounds.tolist()), strict=True):
+            self._check_encoding(text.as_py(), ids[start:stop])
         if begin:
             ids, bounds = np.insert(ids, bounds[:-1], self.library.bos_id()), bounds + np.arange(len(bounds))
         if end:
