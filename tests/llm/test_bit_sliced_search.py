@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wakeline.llm.bit_sliced_search import top_k
 
 SCHEMA = "vec_id long, embedding array<double>"
-UNUSABLE = [None, [1.0, None], [math.nan, 1.0], [math.inf], [-math.inf, 0.0], [1e300, 1.0]]
+UNUSABLE = [None, [1.0, None], [math.nan, 1.0], [math.inf], [-math.inf, 0.0]]
 
 
 def brute_force(vectors: dict[int, list[float]], queries: list[int], k: int, exclude: bool = True) -> list[tuple]:
@@ -43,10 +43,13 @@ def test_fewer_candidates_than_k_are_all_returned(spark, exclude):
     assert sorted(map(tuple, result.collect())) == brute_force(vectors, [1, 2, 3], 5, exclude)
 
 
-def test_scores_are_exact_up_to_64_bits_and_clipped_beyond(spark):
+def test_scores_are_exact_up_to_64_bits_and_an_error_beyond(spark):
     table = spark.createDataFrame([(1, [2.0**50, 1 / 256]), (2, [3 / 256, -1 / 256]), (3, [-(2.0**50), 0.0])], SCHEMA)
-    found = top_k(table.where("vec_id = 1"), table, 2).collect()
-    assert sorted(found) == [(1, 1, 2, 3 * 2**58 - 1), (1, 2, 3, -(2**63))]
+    assert top_k(table.where("vec_id = 1"), table, 1).collect() == [(1, 1, 2, 3 * 2**58 - 1)]
+    with pytest.raises(Exception, match="a score of query 1 does not fit 64 bits"):
+        top_k(table.where("vec_id = 1"), table, 2).collect()
+    with pytest.raises(Exception, match="component of vector 4 does not fit"):
+        top_k(table, spark.createDataFrame([(4, [1e300, 1.0])], SCHEMA), 1)
 
 
 def test_an_empty_side_gives_no_rows(spark):

@@ -14,7 +14,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import to_matrix
@@ -43,9 +43,10 @@ def top_k(
     the smaller id; with fewer than ``k`` candidates all are returned. Every block of the index meets
     every block of queries in a task of its own size, so neither side needs to fit anywhere.
 
-    No part is taken by null ids, null vectors, and vectors with a component that is null, not finite or
-    beyond ``2 ** 62`` once scaled. A score that does not fit 64 bits is clipped. Shorter vectors are filled
-    up with zeros. A repeated id counts once. Other columns are ignored; an empty side gives no rows.
+    No part is taken by null ids, null vectors, and vectors with a component that is null or not finite.
+    A component beyond ``2 ** 62`` once scaled, or a returned score that does not fit 64 bits, is an error.
+    Shorter vectors are filled up with zeros. A repeated id counts once. Other columns are ignored; an empty
+    side gives no rows.
     """
     if min(k, scale, block_rows, block_queries) < 1:
         raise ValueError("k, the scale and the block sizes must be positive")
@@ -78,10 +79,12 @@ def top_k(
 
 
 def _quantised(rows: DataFrame, id_col: str, vector_col: str, scale: int) -> DataFrame:
-    scaled = F.transform("vector", lambda x: x.cast("double") * scale)
-    fits = F.forall(scaled, lambda x: F.abs(x) < 2.0**62)
-    usable = finite_vectors(rows, id_col, vector_col).where(fits)
-    return usable.withColumn("vector", F.transform(scaled, lambda x: F.floor(x)))
+    def quantised(component: Column) -> Column:
+        scaled = component.cast("double") * scale
+        too_large = F.raise_error(F.format_string("a scaled component of vector %s does not fit 63 bits", "id"))
+        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled)).otherwise(too_large)
+
+    return finite_vectors(rows, id_col, vector_col).dropna().withColumn("vector", F.transform("vector", quantised))
 
 
 def _to_bitmaps(flags: np.ndarray) -> np.ndarray:
@@ -168,5 +171,8 @@ def _search_tile(tile: pa.RecordBatch, k: int, width: int, exclude_own_id: bool)
         bit, weights = (row % 64).astype(np.uint64), weights.astype(object)
         sums = sum((digit[query, row // 64] >> bit & 1).astype(object) << place for place, digit in enumerate(total))
         shift = weights.sum(axis=1) * base + np.minimum(weights, 0).sum(axis=1) * ((1 << len(slices)) - 1)
-        found.append((query_ids[query], ids[row], (sums + shift[query]).clip(-(2**63), 2**63 - 1).astype(np.int64)))
+        scores = sums + shift[query]
+        if (too_large := (scores < -(2**63)) | (scores >= 2**63)).any():
+            raise OverflowError(f"a score of query {query_ids[query[too_large][0]]} does not fit 64 bits")
+        found.append((query_ids[query], ids[row], scores.astype(np.int64)))
     return [np.concatenate(column) for column in zip(*found)]
