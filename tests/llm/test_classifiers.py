@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,10 +13,11 @@ from pyspark.sql import functions as F
 
 from tests.llm.texts import ODD_TEXTS, documents, prose
 from wakeline.llm import random_indexing, toxicity
-from wakeline.llm.quality import fit_quality, fit_temperature
+from wakeline.llm.quality import Network, QualityClassifier, fit_quality, fit_temperature
 from wakeline.llm.random_indexing import learn_word_vectors
 from wakeline.llm.toxicity import fit_chain, with_seeded_categories
 from wakeline.llm.training import labelled_sample, sigmoid
+from wakeline.llm.words import ALPHANUMERIC, Words
 
 KINDS = ["rude", "menacing", "toxic"]
 KIND_LABELS = "doc_id long, rude int, menacing int, toxic int"
@@ -69,7 +72,7 @@ def test_the_chain_tells_the_kinds_of_unseen_texts(spark, monkeypatch):
     assert [row.toxic for row in scored.select("toxic").collect()] == [False] * (len(rows) - 2) + [True] * 2
 
 
-def test_doubtful_cues_do_not_add_up_in_a_long_text_but_a_sure_one_counts(spark):
+def test_doubtful_cues_add_up_only_close_together_and_no_padding_hides_them(spark):
     doubtful = [f"{number}odd" for number in range(100, 140)]
     marks = [(word, toxic) for word in doubtful for toxic in (1, 1, 1, 1, 0)] + [("blorp", 1)] * 80 + [("", 0)] * 1500
     table = documents(spark, [(n, f"{prose(n, 40)} {word}") for n, (word, _) in enumerate(marks)])
@@ -77,8 +80,34 @@ def test_doubtful_cues_do_not_add_up_in_a_long_text_but_a_sure_one_counts(spark)
     chain = fit_chain(labelled_sample(table, labels, ["toxic"]), ["toxic"])
 
     line, book, some = prose(5000, 20), prose(5001, 100_000), " ".join(doubtful[:5])
-    found = chain.probabilities(pa.array([f"{line} {some}", f"{book} {some}", f"{book} blorp"]))[:, 0]
-    assert (found >= 0.5).tolist() == [True, False, True]
+    scattered = f" {prose(5002, 200)} ".join(doubtful)
+    texts = [f"{line} {some}", f"{book} {some}", f"{some} {book}", f"{book} blorp", scattered, *doubtful]
+    together, after, before, sure, apart, *alone = chain.probabilities(pa.array(texts))[:, 0]
+    assert min(after, before) >= together >= 0.5 and sure >= 0.5
+    assert apart == max(alone) < together
+
+
+@pytest.mark.parametrize("window", [1, 3, 50])
+def test_the_chain_gives_what_a_plain_loop_over_all_windows_gives(window):
+    rng, vocabulary = random.Random(1), ["aa", "bb", "cc", "dd", "grumble", "grumbly", "x", "y", "z"]
+    cues = ["aa", "bb", "cc", "dd", "grumble"]
+    codes = [*Words.of(pa.array(cues), ALPHANUMERIC).hashes().view(np.int64), int.from_bytes(b"grumb", "little")]
+    weights = [[rng.random() * 2 for _ in codes] for _ in range(2)]
+    links = [toxicity._Link(np.array(weights[n]), np.full(n, 1.5), np.array([-3.0])) for n in range(2)]
+    texts = [rng.choices(vocabulary, k=rng.randrange(30)) for _ in range(200)]
+
+    def by_hand(words: list[str]) -> list[float]:
+        windows = [words[start : start + window] for start in range(len(words) + 1)]
+        held = [[*(cue in some for cue in cues), any(word.startswith("grumb") for word in some)] for some in windows]
+        found = []
+        for own in weights:
+            strongest = max(sum(weight for weight, there in zip(own, flags) if there) for flags in held)
+            found.append(1 / (1 + math.exp(3 - strongest - 1.5 * sum(found))))
+        return found
+
+    chain = toxicity.ToxicityChain(("kind", "toxic"), pa.array(codes, pa.int64()), tuple(links))
+    found = chain.probabilities(pa.array([", ".join(words).upper() for words in texts]), window)
+    assert np.allclose(found, list(map(by_hand, texts)))
 
 
 def test_seeds_sort_only_toxic_examples_into_kinds(spark):
@@ -105,6 +134,31 @@ def test_pooling_in_pieces_equals_pooling_at_once(monkeypatch):
     assert np.allclose(vectors.pool(texts), whole, atol=1e-5)
 
 
+def test_quality_scores_are_those_of_a_plain_loop_over_the_words(spark):
+    rng = np.random.default_rng(1)
+    vectors = random_indexing.WordVectors(rng.standard_normal((5000, 4), np.float32) / 4)
+    centres, units, biases, outputs = (rng.uniform(-1, 1, size) for size in (9, (6, 9), 6, 6))
+    network = Network(centres, rng.uniform(0.5, 1, 9), units.T, biases, outputs, np.array([0.3]))
+
+    def vector_of(word: str) -> np.ndarray:
+        (shape,), (bucket,), _ = random_indexing._keys(pa.array([word]), 5000 - 8**4)
+        return vectors.table[shape].astype(float) + vectors.table[bucket]
+
+    def by_hand(text: str) -> float:
+        words = [vector_of(word) for word in text.split()]
+        mean, moves = sum(words) / len(words), [math.dist(*pair) ** 2 for pair in pairwise(words)]
+        spread = math.sqrt(sum(math.dist(word, mean) ** 2 for word in words) / len(words))
+        step, closeness = math.sqrt(sum(moves) / len(moves)), sum(math.exp(-4 * move) for move in moves) / len(moves)
+        features = [*mean, math.hypot(*mean), spread, step, closeness, math.log(1 + len(words))]
+        inputs = [(value - centre) / scale for value, centre, scale in zip(features, network.centre, network.scale)]
+        hidden = [max(0, sum(unit * inputs) + bias) for unit, bias in zip(units, biases)]
+        return 1 / (1 + math.exp(-(sum(outputs * hidden) + 0.3) / 2.5))
+
+    texts = [graded(number)[0] for number in range(12)]
+    scored = QualityClassifier(vectors, network, 2.5).score(documents(spark, enumerate(texts))).collect()
+    assert [row.score for row in scored] == pytest.approx(list(map(by_hand, texts)), abs=1e-5)
+
+
 def test_the_temperature_undoes_overconfidence():
     rng = np.random.default_rng(1)
     logits = rng.normal(0, 2, 20_000)

@@ -4,16 +4,16 @@ One logistic model per category reads which *cues*, words and word stems, a text
 probabilities of the categories before it. In training those probabilities come from models that have not
 seen the example, so each link learns how far the earlier ones can be trusted on new texts.
 
-Cues count by presence and can only raise a probability. The longer a text, the more cues it holds by
-chance, so a cue fades with the text's length as far as it is in *doubt*: rare, or seen in clean texts too.
-A well-known insult weighs nearly as much in a book as in one line, and padding a text does not hide it.
+Cues count by presence and can only raise a probability. A long text holds many cues by chance, but far
+apart. So a window slides over the whole text, word by word, and each category is judged by its strongest
+window. Text that is added before or after a passage can therefore never lower a score.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -40,8 +40,10 @@ _LEAST_EVIDENCE = 4.0
 _PENALTY = 0.25
 _DROPOUT = 0.3
 _STEPS = 200
-# Beyond this many words, a cue's strength falls with the length to the power of twice its doubt.
-_SHORT_TEXT_WORDS = 128
+_WEIGHT_UNIT = 2.0**-30
+
+WINDOW_WORDS = 128
+"""Cues add up only if they stand within this many words, unless told otherwise."""
 
 
 def _words(texts: pa.Array) -> Words:
@@ -49,13 +51,13 @@ def _words(texts: pa.Array) -> Words:
 
 
 def _features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The words, then their stems of each length, as text numbers and 64-bit codes."""
-    owner, heads, lengths = owners_of(words.bounds), words.heads().view(np.int64), words.ends - words.starts
-    yield owner, words.hashes().view(np.int64)
+    """The words, then their stems of each length, as word numbers and 64-bit codes."""
+    place, heads, lengths = np.arange(len(words.starts)), words.heads().view(np.int64), words.ends - words.starts
+    yield place, words.hashes().view(np.int64)
     for size in _STEM_BYTES:
         long_enough = lengths >= size
-        owner, heads, lengths = owner[long_enough], heads[long_enough], lengths[long_enough]
-        yield owner, heads & (1 << 8 * size) - 1
+        place, heads, lengths = place[long_enough], heads[long_enough], lengths[long_enough]
+        yield place, heads & (1 << 8 * size) - 1
 
 
 def _distinct_pairs(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -64,37 +66,46 @@ def _distinct_pairs(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray,
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
-@dataclass(frozen=True)
-class _Cues:
-    """Each cue's feature code, and its doubt: the estimated chance that an example which holds it is clean."""
+def _occurrences(words: Words, cues: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each occurrence of a cue, as the cue's number and the word's, sorted by both."""
+    numbers, places = [], []
+    for place, codes in _features(words):
+        found = pc.index_in(codes, cues)
+        places.append(place[found.is_valid().to_numpy(zero_copy_only=False)])
+        numbers.append(found.drop_null().to_numpy().astype(np.int64))
+    return _distinct_pairs(np.concatenate(numbers), np.concatenate(places))
+
+
+def _strongest_windows(texts: pa.Array, cues: pa.Array, weights: np.ndarray, window_words: int) -> np.ndarray:
+    """Per text and column of ``weights``, the greatest sum over the distinct cues of any window.
 
-    codes: pa.Array
-    doubts: np.ndarray
+    A best window begins at an occurrence. Each occurrence counts for a run of those beginnings: from the
+    first that reaches it and lies beyond the cue's previous occurrence, up to its own. The sums are
+    integers, so a text's score does not depend on its neighbours in the batch.
+    """
+    words = _words(texts)
+    cue, place = _occurrences(words, cues)
+    text = np.searchsorted(words.bounds, place, "right") - 1
+    previous = np.where(np.diff(cue, prepend=-1) == 0, np.roll(place, 1), -1)
+    earliest = np.maximum.reduce([previous + 1, place + 1 - window_words, words.bounds[text]])
+    beginnings, one_there, own = np.unique(place, return_index=True, return_inverse=True)
 
-    def __len__(self) -> int:
-        return len(self.codes)
+    units = np.rint(weights[cue] / _WEIGHT_UNIT).astype(np.int64)
+    changes, strongest = (np.zeros((rows, weights.shape[1]), np.int64) for rows in (len(beginnings) + 1, len(texts)))
+    np.add.at(changes, np.searchsorted(beginnings, earliest), units)
+    np.subtract.at(changes, own + 1, units)
+    np.maximum.at(strongest, text[one_there], changes.cumsum(axis=0)[:-1])
+    return strongest * _WEIGHT_UNIT
 
 
 @dataclass(frozen=True)
 class _Presence:
-    """Which of ``count`` texts hold which cues: text ``rows[i]`` holds cue ``cues[i]`` at ``strengths[i]``."""
+    """Which of ``count`` examples hold which cues: example ``rows[i]`` holds cue ``cues[i]``."""
 
     rows: np.ndarray
     cues: np.ndarray
-    strengths: np.ndarray
     count: int
 
-    @classmethod
-    def of(cls, texts: pa.Array, cues: _Cues) -> _Presence:
-        words, rows, columns = _words(texts), [], []
-        for owner, codes in _features(words):
-            found = pc.index_in(codes, cues.codes)
-            rows.append(owner[found.is_valid().to_numpy(zero_copy_only=False)])
-            columns.append(found.drop_null().to_numpy())
-        rows, columns = _distinct_pairs(np.concatenate(rows), np.concatenate(columns))
-        shortness = _SHORT_TEXT_WORDS / np.maximum(np.diff(words.bounds), _SHORT_TEXT_WORDS)
-        return cls(rows, columns, shortness[rows] ** (2 * cues.doubts[columns]), len(texts))
-
 
 @dataclass(frozen=True)
 class _Link:
@@ -105,7 +116,9 @@ class _Link:
     bias: np.ndarray
 
     def predict(self, presence: _Presence, earlier: np.ndarray) -> np.ndarray:
-        from_cues = np.bincount(presence.rows, self.of_cues[presence.cues] * presence.strengths, presence.count)
+        return self.probability(np.bincount(presence.rows, self.of_cues[presence.cues], presence.count), earlier)
+
+    def probability(self, from_cues: np.ndarray, earlier: np.ndarray) -> np.ndarray:
         return sigmoid(from_cues + earlier @ self.of_earlier + self.bias)
 
     @classmethod
@@ -121,10 +134,10 @@ class _Link:
 
         def gradients() -> list[np.ndarray]:
             shown = random.random(len(presence.rows)) >= _DROPOUT * target[presence.rows]
-            some_cues = replace(presence, strengths=presence.strengths * shown)
+            some_cues = _Presence(presence.rows[shown], presence.cues[shown], presence.count)
             some_earlier = earlier * (random.random(earlier.shape) >= _DROPOUT * target[:, None])
             error = weight * (link.predict(some_cues, some_earlier) - target)
-            by_cue = np.bincount(some_cues.cues, error[some_cues.rows] * some_cues.strengths, cues)
+            by_cue = np.bincount(some_cues.cues, error[some_cues.rows], cues)
             return [by_cue + _PENALTY, error @ some_earlier + _PENALTY, error.sum(keepdims=True)]
 
         steps = _STEPS if weight @ target else 0
@@ -139,26 +152,31 @@ class ToxicityChain:
     """A fitted chain. Its last category is the overall verdict."""
 
     categories: tuple[str, ...]
-    cues: _Cues
+    cues: pa.Array
     links: tuple[_Link, ...]
 
-    def probabilities(self, texts: pa.Array) -> np.ndarray:
+    def probabilities(self, texts: pa.Array, window_words: int = WINDOW_WORDS) -> np.ndarray:
         """One row per text and one column per category."""
-        presence, found = _Presence.of(texts, self.cues), np.zeros((len(texts), len(self.links)))
+        weights = np.column_stack([link.of_cues for link in self.links])
+        found = _strongest_windows(texts, self.cues, weights, window_words)
         for place, link in enumerate(self.links):
-            found[:, place] = link.predict(presence, found[:, :place])
+            found[:, place] = link.probability(found[:, place], found[:, :place])
         return found
 
-    def score(self, documents: DataFrame, threshold: float = 0.5, text_col: str = "text") -> DataFrame:
+    def score(
+        self, documents: DataFrame, threshold: float = 0.5, text_col: str = "text", window_words: int = WINDOW_WORDS
+    ) -> DataFrame:
         """Add ``toxicity`` (the last category's probability), ``toxic`` and the probabilities of all ``categories``.
 
         Whole texts are read. A null or empty text holds no cue and gets the lowest probabilities. A
         probability at the threshold is toxic. Rows are scored one by one without a shuffle, so repeated
         rows stay and an empty table stays empty. Columns of the added names are replaced.
         """
+        if window_words < 1:
+            raise ValueError("a window needs a word at least")
 
         def compute(texts: pa.Array) -> Columns:
-            found = self.probabilities(texts).T.copy()
+            found = self.probabilities(texts, window_words).T.copy()
             return found[-1], found[-1] >= threshold, pa.StructArray.from_arrays(list(found), self.categories)
 
         fields = ", ".join(f"`{name}`: double" for name in self.categories)
@@ -178,27 +196,28 @@ def with_seeded_categories(examples: DataFrame, seeds: Mapping[str, Sequence[str
 
 
 @scratch_scope()
-def fit_chain(examples: DataFrame, categories: Sequence[str], folds: int = 3, most_cues: int = 8192) -> ToxicityChain:
+def fit_chain(examples: DataFrame, categories: Sequence[str], folds: int = 3) -> ToxicityChain:
     """Fit a chain on a ``training.labelled_sample`` whose targets are the ``categories``, in that order.
 
-    Spark counts the examples' features and keeps as cues the ``most_cues`` that lean most clearly towards
-    toxic texts. Only which cues each example holds is collected. A category without a positive example,
-    and every category if there are no examples, stays below one half for all texts.
+    Spark counts the examples' features and keeps as cues all that lean clearly towards toxic texts. Only
+    which cues each example holds is collected; a label does not say where, so an example counts as one window.
+    A category without a positive example, and every category if there are no examples, stays below one half
+    for all texts.
     """
     if folds < 2:
         raise ValueError("out-of-fold predictions need two folds at least")
     examples = materialize(examples)
-    cues = _select_cues(examples, most_cues)
+    cues = _select_cues(examples)
 
     def held(texts: pa.Array) -> Columns:
-        presence = _Presence.of(texts, cues)
-        bounds = np.searchsorted(presence.rows, np.arange(len(texts) + 1))
-        return to_lists(presence.cues, bounds), to_lists(presence.strengths, bounds)
-
-    with_cues = with_computed(examples, F.col("text"), "cues array<int>, strengths array<double>", held)
-    table = with_cues.drop("text").toArrow().sort_by("draw")
-    (columns, bounds), (strengths, _) = (from_lists(table[name].combine_chunks()) for name in ("cues", "strengths"))
-    presence = _Presence(owners_of(bounds), columns.astype(np.int64), strengths, len(table))
+        words = _words(texts)
+        cue, place = _occurrences(words, cues)
+        rows, columns = _distinct_pairs(np.searchsorted(words.bounds, place, "right") - 1, cue)
+        return [to_lists(columns, np.searchsorted(rows, np.arange(len(texts) + 1)))]
+
+    table = with_computed(examples, F.col("text"), "cues array<int>", held).drop("text").toArrow().sort_by("draw")
+    columns, bounds = from_lists(table["cues"].combine_chunks())
+    presence = _Presence(owners_of(bounds), columns.astype(np.int64), len(table))
     targets = to_matrix(table["targets"].combine_chunks(), len(categories))
     weight, fold = table["weight"].to_numpy(), table["draw"].to_numpy() % folds
 
@@ -217,14 +236,16 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
         for part in slices(batch["text"]):
             toxic = batch["toxic"][part].to_numpy()
-            for owner, codes in _features(_words(batch["text"][part])):
+            words = _words(batch["text"][part])
+            owner = owners_of(words.bounds)
+            for place, codes in _features(words):
                 features = pa.array(codes).dictionary_encode()
-                rows, columns = _distinct_pairs(owner, features.indices.to_numpy())
+                rows, columns = _distinct_pairs(owner[place], features.indices.to_numpy())
                 yield features.dictionary, np.bincount(columns), np.bincount(columns, toxic[rows])
 
 
-def _select_cues(examples: DataFrame, most_cues: int) -> _Cues:
-    """The features whose share of toxic texts is least likely by chance, by log-likelihood ratio."""
+def _select_cues(examples: DataFrame) -> pa.Array:
+    """The codes of the features whose share of toxic texts is unlikely to be chance, by log-likelihood ratio."""
     marked = examples.select("text", F.array_max("targets").alias("toxic"))
     count, toxic = marked.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
     usual = (toxic + 0.5) / (count + 1)
@@ -236,6 +257,5 @@ def _select_cues(examples: DataFrame, most_cues: int) -> _Cues:
     seen = ((F.col("toxic"), usual), (F.col("texts") - F.col("toxic"), 1 - usual))
     evidence = sum(F.when(n > 0, n * F.log(n / F.col("texts") / share)).otherwise(0) for n, share in seen)
     leaning = (F.col("toxic") >= _LEAST_EXAMPLES) & (F.col("toxic") / F.col("texts") >= (1 + usual) / 2)
-    best = features.where(leaning & (evidence >= _LEAST_EVIDENCE)).orderBy(evidence.desc(), "feature").limit(most_cues)
-    codes, doubts = best.selectExpr("feature", "(texts - toxic + 1) / (texts + 2)").toArrow().columns
-    return _Cues(codes.combine_chunks(), doubts.to_numpy())
+    chosen = features.where(leaning & (evidence >= _LEAST_EVIDENCE)).select("feature")
+    return chosen.toArrow()["feature"].combine_chunks().sort()

@@ -48,8 +48,8 @@ def labelled_sample(
         texts.join(F.broadcast(chosen(0).union(chosen(1))), "id")
         .groupBy("id", F.struct("targets", "weight").alias("label"))
         .agg(F.max("text").alias("text"))
-        .groupBy("text")
-        .agg(F.max("label").alias("label"))
+        .groupBy(F.sha2("text", 256))
+        .agg(F.max("label").alias("label"), F.first("text").alias("text"))
         .select("text", "label.*", F.xxhash64("text").alias("draw"))
     )
 
