@@ -30,7 +30,8 @@ def brute_force(text: str | None, templates) -> tuple:
 
 
 def assert_complete(spark, rows, templates) -> None:
-    table = documents(spark, rows).withColumns(dict.fromkeys(["row", "matches", "id"], F.lit("x")))
+    clashing = ["row", "matches", "id", "n_words", "label", "template", "start"]
+    table = documents(spark, rows).withColumns(dict.fromkeys(clashing, F.lit("x")))
     found = [
         (row.doc_id, row.n_words, tuple(map(tuple, row.matches))) for row in scan_licenses(table, templates).collect()
     ]

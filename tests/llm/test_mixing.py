@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.texts import ODD_TEXTS
+from wakeline.llm.arrays import scramble
 from wakeline.llm.corpus import cycling_weights
 from wakeline.llm.mixing import capped_targets, mix_sources, permute, shard_counts
 
@@ -40,6 +41,23 @@ def test_shards_draw_around_the_weights_and_add_up_to_the_quotas():
     assert 3 < counts[:100, 0].std() < 10
 
 
+def test_the_mix_takes_what_a_plain_loop_over_packed_blocks_takes(spark):
+    rows = [numbered(doc_id, "ab"[doc_id % 5 == 0], doc_id % 23) for doc_id in range(200)]
+    table, expected = spark.createDataFrame(rows, SCHEMA), Counter()
+    draws = dict(table.selectExpr("doc_id", "xxhash64(0, struct(doc_id, source, xxhash64(text)))").collect())
+    for number, source in enumerate("ab"):
+        shuffled = sorted((row for row in rows if row[1] == source), key=lambda row: draws[row[0]])
+        tokens = [doc_id for doc_id, _, text in shuffled for _ in text.split()]
+        whole, stream = len(tokens) // 16, []
+        for epoch in range(3):
+            key = scramble(scramble(np.full(whole, number << 32 | epoch)))
+            for block in [*permute(np.arange(whole), np.full(whole, whole), key), whole]:
+                stream += tokens[16 * block : 16 * block + 16]
+        expected.update(stream[: sum(doc_id % 23 for doc_id in range(200)) // 2])
+    usage = mix_sources(table, {"a": 1, "b": 1}, block_size=16, shard_blocks=10).usage()
+    assert Counter(dict(usage.select("doc_id", "taken").collect())) == expected
+
+
 def test_usage_blocks_and_passages_tell_the_same_mix(no_broadcast):
     rows = [numbered(n, "hot", 1 + n % 40) for n in range(300)] + [numbered(300, "hot", 3000)]
     rows += [numbered(400 + n, "small", 25) for n in range(6)] + [numbered(500 + n, None, 70) for n in range(60)]

@@ -1,7 +1,8 @@
 from __future__ import annotations
 
+import random
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,6 +38,17 @@ def test_boundaries_meet_the_tolerance(spark, order, shards, tolerance):
         assert ranks == sorted(ranks)
 
 
+def test_without_tolerance_the_shards_are_those_of_a_plain_sort(spark):
+    rng = random.Random(1)
+    rows = [(doc_id, "é" * rng.choice([0, 3, 40, 2_000])) for doc_id in rng.sample(range(-(10**9), 10**9), 900)]
+    ordered = sorted(rows)
+    below = [0, *accumulate(len(text.encode()) + 16 for _, text in ordered)]
+    cuts = [min(range(len(below)), key=lambda cut: abs(below[cut] - below[-1] * shard / 7)) for shard in range(8)]
+    expected = [(row[0], shard) for shard, (start, end) in enumerate(pairwise(cuts)) for row in ordered[start:end]]
+    found = in_order(shard_by_bytes(documents(spark, rows), 7, "doc_id", tolerance=0))
+    assert [(row.doc_id, row.shard) for row in found] == expected
+
+
 def test_rows_are_exchanged_once_and_land_alike_from_any_partitions(spark):
     sharded = shard_by_bytes(skewed(spark), 5)
     assert sharded._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
