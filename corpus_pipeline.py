@@ -18,8 +18,9 @@ from wakeline.llm.corpus import PIECE_MODEL, Corpus, cycling_weights
 from wakeline.llm.jaccard_join import drop_near_duplicates
 from wakeline.llm.mixing import mix_sources
 from wakeline.llm.sentence_pieces import Vocabulary, round_trip
+from wakeline.llm.tasks import unused_name
 from wakeline.llm.tokenizer_files import tokenizer_file
-from wakeline.plans.scratch import materialize
+from wakeline.plans.scratch import materialize_result
 from wakeline.session import build_session
 
 
@@ -58,12 +59,13 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its SentencePiece ids, begin and end included, as ``packed_ids`` and ``n_tokens``.
 
-    The ids are decoded again, and ``lossless`` tells whether that gives the text back.
+    The ids are decoded again, and ``lossless`` tells whether that gives the text back. If the documents have a
+    column of one of these three names, it stays, and the new column gets an underscore in front.
     """
     coded = round_trip(_wrapped(docs), Vocabulary(tokenizer_file(PIECE_MODEL)), "row.text")
-    row = F.col("row").withField("n_tokens", F.col("n_tokens")).withField("packed_ids", F.col("packed_ids"))
-    row = row.withField("lossless", F.col("decoded") == F.coalesce("row.text", F.lit(""))).dropFields("text")
-    return coded.select(row.alias("row")).select("row.*")
+    coded = coded.withColumn("lossless", F.col("decoded") == F.coalesce("row.text", F.lit("")))
+    added = (F.col(name).alias(unused_name(docs, name)) for name in ("n_tokens", "packed_ids", "lossless"))
+    return coded.select("row.*", *added).drop("text")
 
 
 STAGES = [
@@ -76,11 +78,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written to the shared folder and read again."""
-    docs = Corpus(spark, sf_dir).spread_documents
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the folder's documents.
+
+    Each result is written to the shared folder and read again, and released once the next one is written.
+    """
+
+    def after(count: int) -> DataFrame:
+        if not count:
+            return Corpus(spark, sf_dir).spread_documents
+        _, stage = STAGES[count - 1]
+        return materialize_result(spark, lambda: stage(spark, after(count - 1), sf_dir))
+
+    return after(len(STAGES))
 
 
 if __name__ == "__main__":
