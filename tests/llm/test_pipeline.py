@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -14,19 +15,29 @@ from tests.llm.texts import ODD_TEXTS
 from wakeline.llm.corpus import PIECE_MODEL, Corpus
 from wakeline.llm.tokenizer_files import tokenizer_file
 
-CLASHING = ["row", "toxic", "score", "predicted", "id", "kept", "key", "size", "decoded"]
+ENCODED = ["n_tokens", "packed_ids", "lossless"]
+CLASHING = ["row", "toxic", "score", "predicted", "id", "kept", "key", "size", "decoded", *ENCODED]
 
 
 def test_each_stage_works_on_what_the_one_before_kept(spark, sample, monkeypatch):
-    inputs = []
+    inputs, schemas, tables, shared = [], [], [], Path(spark.conf.get("spark.checkpoint.dir"))
+
+    def stored_tables() -> int:
+        return len(list(shared.glob("*/rows")))
 
     def watched(stage):
-        return lambda session, docs, folder: inputs.append(docs) or stage(session, docs, folder)
+        def run(session, docs, folder):
+            inputs.append(docs.collect())
+            schemas.append(docs.dtypes)
+            tables.append(stored_tables())
+            return stage(session, docs, folder)
+
+        return run
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES])
     encoded = corpus_pipeline.run(spark, sample).collect()
-    assert all(docs.dtypes == inputs[0].dtypes for docs in inputs)
-    given, harmless, good, distinct, mixed = (docs.collect() for docs in inputs)
+    assert schemas == schemas[:1] * 5 and [*tables[1:], stored_tables()] == [tables[0] + 1] * 5
+    given, harmless, good, distinct, mixed = inputs
     assert set(distinct) < set(good) < set(harmless) < set(given)
 
     labels, kept = Corpus(spark, sample).labels.collect(), {row.doc_id for row in good}
@@ -51,7 +62,9 @@ def test_a_stage_takes_odd_rows_clashing_columns_and_an_empty_table(spark, sampl
     rows += [(3, f"{short} you stupid worthless idiot", "en", None, 0), (4, "THE!! OF!! AND!! " * 60, "en", None, 0)]
     docs = spark.createDataFrame(rows, corpus.documents.schema).withColumns(dict.fromkeys(CLASHING, F.lit("mine")))
 
-    result = stage(spark, docs, sample).select("doc_id", *CLASHING).collect()
+    staged = stage(spark, docs, sample)
+    assert set(staged.columns) - set(docs.columns) == {f"_{column}" for column in ENCODED if name == "sentencepiece"}
+    result = staged.select("doc_id", *CLASHING).collect()
     assert {row[1:] for row in result} == {("mine",) * len(CLASHING)}
     dropped = {"toxicity": [3], "quality": [4], "near_duplicates": [1, 2, 3]}.get(name, [])
     expected = Counter([1, 1, 2, 3, 4, None]) - Counter(dropped)
