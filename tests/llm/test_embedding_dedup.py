@@ -4,11 +4,14 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.texts import classes_of
 from wakeline.llm.embedding_dedup import measure_recall, near_duplicate_vectors
+from wakeline.llm.product_quantiser import Quantiser, nearest, subspaces_for
+from wakeline.llm.queries import similar_embeddings
 
 SCHEMA = "vec_id long, embedding array<double>"
 
@@ -73,6 +76,21 @@ def test_a_lower_recall_holds_for_vectors_outside_the_sample(wide):
     assert sum(links for _, links in got.values()) / 8000 >= 0.98
 
 
+def test_codes_rule_out_nearly_all_pairs_of_wide_vectors_and_the_query_loses_no_link(spark, tmp_path):
+    rng = np.random.default_rng(4)
+    points = unit(rng.standard_normal((3000, 768)))
+    points = np.vstack([points, at_cosine(points[:300], np.full(300, 0.950001), rng)])
+    quantiser = Quantiser.fit(points[1000:3000], 4, subspaces_for(768), 0.95, 1.0)
+    members = points[:1000][nearest(points[:1000], quantiser.centres) == 0]
+    codes, errors = quantiser.encode(members, np.zeros(len(members), int))
+    shortlist = quantiser.shortlist(0, codes, errors, points, 0.95)
+    assert shortlist[members @ points.T >= 0.95].all() and shortlist.mean() < 0.001
+
+    table = pa.table({"vec_id": np.arange(len(points)), "embedding": points.tolist()})
+    pq.write_table(table, tmp_path / "embeddings.parquet")
+    assert found(similar_embeddings(spark, str(tmp_path))) == brute_force(points)
+
+
 def test_a_crowd_with_core_rim_and_copies_matches_brute_force(no_broadcast):
     rng = np.random.default_rng(2)
     others = unit(rng.standard_normal((500, 24)))

@@ -2,8 +2,9 @@
 
 Equal vectors become one *node*. Every node is a member of one list and a query of all lists whose border
 is near enough for a link to cross it. Table lookups shortlist the pairs, allowing for each member's coding
-error so that they lose none, and the shortlist is checked in double precision. Crowded lists are cut
-into tiles of bounded size.
+error so that they lose none, and the shortlist is checked in double precision. Lists are packed into
+*bundles*, and a query is sent to a bundle once however many of its lists it probes. Bundles are cut into
+tiles of bounded size.
 The nodes within half the linking angle of their list's centre, its *core*, are all linked with each
 other and are not compared, so a tight group of near copies costs linear time.
 """
@@ -13,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -21,15 +23,19 @@ from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import from_lists, from_texts, owners_of, rows_to_binary, to_lists, to_matrix
 from wakeline.llm.components import TALLY, classes, tally
-from wakeline.llm.product_quantiser import Quantiser, unit_rows
+from wakeline.llm.product_quantiser import Quantiser, subspaces_for, unit_rows
 from wakeline.llm.tasks import Columns, count_up_to, hash_sample, map_batches, map_tiles
 from wakeline.llm.vectors import count_and_width, finite_vectors
 from wakeline.plans.scratch import materialize, materialize_result
 
 _POINTS_PER_LIST = 16
-_LOOKUP_ROUNDING = 1e-3
+_COMPONENTS_PER_BLOCK = 1 << 20
+_MOST_BLOCK_NODES = 8192
+_NODES_AT_ONCE = 1024
+# A matrix product is about this many times faster per pair than products of single rows.
+_DENSE_SPEEDUP = 64
 _COSINE_ROUNDING = 1e-9
-# Lists go to the tasks in turn, and the further tiles of a crowded list a large prime apart.
+# Bundles go to the tasks in turn, and the further tiles of a bundle a large prime apart.
 _TILE_SPACING = 7919
 
 
@@ -44,8 +50,8 @@ def near_duplicate_vectors(
     threshold: float = 0.95,
     recall: float = 1.0,
     sample_size: int = 32_768,
-    subspaces: int = 16,
-    block_nodes: int = 1024,
+    subspaces: int | None = None,
+    block_nodes: int | None = None,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
 ) -> DataFrame:
@@ -58,13 +64,15 @@ def near_duplicate_vectors(
     many lists as the root of their number, but no more than a sixteenth of the sample. By default every
     link is found, whatever the sample; vectors that form no clusters then cost quadratic time. A ``recall``
     below 1 probes fewer lists, for about that share of the pairs right at the threshold, as estimated on
-    vectors held out of the sample; see :func:`measure_recall`.
+    vectors held out of the sample; see :func:`measure_recall`. By default there is a subspace for every 8
+    dimensions, so that the codes prune wide vectors too, and a block holds about a million components.
 
     Vectors that are null, zero or have a null or non-finite component link with nothing. Shorter ones
     are filled up with zeros. Null ids are left out and a repeated id counts once. Other columns are
     ignored, and an empty table gives an empty result.
     """
-    if not (0 < threshold <= 1 and 0 < recall <= 1) or min(sample_size, subspaces, block_nodes) < 1:
+    sizes = (sample_size, subspaces, block_nodes)
+    if not (0 < threshold <= 1 and 0 < recall <= 1) or any(size is not None and size < 1 for size in sizes):
         raise ValueError("threshold and recall must be in (0, 1], and all sizes positive")
     vectors = _directed(rows, id_col, vector_col)
 
@@ -75,8 +83,9 @@ def near_duplicate_vectors(
         sample = hash_sample(nodes, "node", count, sample_size).select("vector").toArrow()["vector"]
         sample = unit_rows(to_matrix(sample.combine_chunks(), width))
         lists = max(1, min(math.isqrt(count), len(sample) // _POINTS_PER_LIST))
-        quantiser = Quantiser.fit(sample, lists, subspaces, threshold, recall)
-        return materialize(_search(materialize(_index(nodes, quantiser, threshold)), quantiser, threshold, block_nodes))
+        quantiser = Quantiser.fit(sample, lists, subspaces or subspaces_for(width), threshold, recall)
+        block = block_nodes or min(max(_COMPONENTS_PER_BLOCK // width, _NODES_AT_ONCE), _MOST_BLOCK_NODES)
+        return materialize(_search(materialize(_index(nodes, quantiser, threshold)), quantiser, threshold, block))
 
     def components() -> DataFrame:
         digest = F.when(F.col("vector").isNotNull(), F.array(F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector")))
@@ -111,19 +120,37 @@ def _index(nodes: DataFrame, quantiser: Quantiser, threshold: float) -> DataFram
     return map_batches(nodes.select("node", "copies", "vector"), f"{given}, {added}", encode)
 
 
+def _bundles(index: DataFrame, lists: int, block_nodes: int) -> tuple[list[int], list[int]]:
+    """The bundle of each list, and the lists whose core is large enough for them to be a bundle of their own."""
+    counted = index.groupBy(F.col("probes")[0]).agg(F.count("*"), F.count_if("core"))
+    bundle_of, with_core, bundle, load = [0] * lists, [], 0, 0
+    for cell, members, in_core in sorted(counted.collect()):
+        if in_core > max(1, block_nodes // 8):
+            with_core.append(cell)
+            bundle_of[cell] = -len(with_core)
+            continue
+        if load and load + members > block_nodes:
+            bundle, load = bundle + 1, 0
+        bundle_of[cell], load = bundle, load + members
+    return bundle_of, with_core
+
+
 def _search(index: DataFrame, quantiser: Quantiser, threshold: float, block_nodes: int) -> DataFrame:
     """The tallies of all lists."""
-    visits = index.select("*", F.posexplode("probes").alias("choice", "cell"))
-    visits = visits.withColumn("core", F.col("core") & (F.col("choice") == 0))
-    lists = visits.groupBy("cell").agg(
+    bundle_of, with_core = _bundles(index, len(quantiser.centres), block_nodes)
+    bundle_of = F.from_json(F.lit(str(bundle_of)), "array<int>")
+    bundles = F.array_distinct(F.transform("probes", lambda cell: bundle_of[cell]))
+    visits = index.select("*", F.posexplode(bundles).alias("choice", "bundle"))
+    visits = visits.withColumn("core", F.col("core") & (F.col("choice") == 0) & F.col("probes")[0].isin(with_core))
+    blocks = visits.groupBy("bundle").agg(
         F.ceil(F.count_if(~F.col("core") & (F.col("choice") == 0)) / block_nodes).alias("member_blocks"),
         F.ceil(F.count_if(~F.col("core")) / block_nodes).alias("query_blocks"),
         F.ceil(F.count_if("core") / block_nodes).alias("core_blocks"),
         F.sum(F.when(F.col("core"), F.col("copies"))).alias("core_copies"),
         F.min(F.when(F.col("core"), F.col("node"))).alias("core_root"),
     )
-    # There are fewer lists than vectors in the sample.
-    visits = visits.join(F.broadcast(lists), "cell")
+    # There are fewer bundles than vectors in the sample.
+    visits = visits.join(F.broadcast(blocks), "bundle")
 
     def placed(side: DataFrame, own: str, other: str) -> DataFrame:
         """A side's core blocks are numbered after its others, and do not meet the other side's."""
@@ -133,37 +160,49 @@ def _search(index: DataFrame, quantiser: Quantiser, threshold: float, block_node
         met = F.col(f"{other}_blocks") + F.when(core, 0).otherwise(F.col("core_blocks"))
         return side.withColumn(f"{own}_block", block).withColumn(f"{other}_block", count_up_to(met))
 
-    keys = ["cell", "member_block", "query_block"]
+    keys = ["bundle", "member_block", "query_block"]
     shared = [*keys, F.expr("query_blocks + core_blocks AS stride"), "node", "copies", "vector"]
+    probed_here = F.filter("probes", lambda cell: bundle_of[cell] == F.col("bundle")).alias("probes")
     members = placed(visits.where("choice = 0"), "member", "query").select(*shared, "probes", "codes", "error")
-    queries = placed(visits, "query", "member").select(*shared, F.col("probes")[0].alias("own_cell"))
-    turn = F.col("cell") + (F.col("member_block") * F.col("stride") + F.col("query_block")) * _TILE_SPACING
+    queries = placed(visits, "query", "member").select(*shared, probed_here, F.col("probes")[0].alias("own_cell"))
+    turn = F.col("bundle") + (F.col("member_block") * F.col("stride") + F.col("query_block")) * _TILE_SPACING
     tiles = members.unionByName(queries, allowMissingColumns=True)
     compared = map_tiles(tiles, keys, turn, TALLY, partial(_compare, quantiser=quantiser, threshold=threshold))
     return compared.union(visits.where("core").selectExpr("node", "core_copies - copies", "core_root"))
 
 
+def _runs(rows: np.ndarray) -> list[np.ndarray]:
+    return [rows[start : start + _NODES_AT_ONCE] for start in range(0, len(rows), _NODES_AT_ONCE)]
+
+
 def _compare(tile: pa.RecordBatch, quantiser: Quantiser, threshold: float) -> Columns:
     is_member = tile["codes"].is_valid().to_numpy(zero_copy_only=False)
-    member, query = np.flatnonzero(is_member), np.flatnonzero(~is_member)
-    if not len(member) or not len(query):
-        return [], [], []
-    nodes, points = tile["node"].to_numpy(), unit_rows(to_matrix(tile["vector"], quantiser.centres.shape[1]))
-    codes = from_texts(tile["codes"].take(member))[0].reshape(len(member), -1)
-    reach = math.sqrt(2 - 2 * threshold) + tile["error"].take(member).to_numpy()
-    distances = quantiser.squared_distances(tile["cell"][0].as_py(), codes, points[query])
-    shortlist = distances <= np.square(reach)[:, None] + _LOOKUP_ROUNDING
-
-    # If two nodes probe each other's lists, the pair counts where the smaller one is the query.
-    probed = np.zeros((len(member), len(quantiser.centres)), bool)
-    cells, bounds = from_lists(tile["probes"].take(member))
+    members, queries = np.flatnonzero(is_member), np.flatnonzero(~is_member)
+    nodes, copies, own_cell = (tile[name].fill_null(0).to_numpy() for name in ("node", "copies", "own_cell"))
+    points = unit_rows(to_matrix(tile["vector"], quantiser.centres.shape[1]))
+    probed, (cells, bounds) = np.zeros((len(tile), len(quantiser.centres)), bool), from_lists(tile["probes"])
     probed[owners_of(bounds), cells] = True
-    shortlist &= (nodes[query] < nodes[member, None]) | ~probed[:, tile["own_cell"].take(query).to_numpy()]
 
-    rows, columns = shortlist.any(axis=1), shortlist.any(axis=0)
-    member, query = member[rows], query[columns]
-    left, right = np.nonzero(shortlist[np.ix_(rows, columns)] & (points[member] @ points[query].T >= threshold))
-    return tally(nodes, tile["copies"].to_numpy(), member[left], query[right])
+    tallies, home = [[np.zeros(0, np.int64)] * 3], cells[bounds[members]]
+    for cell in np.unique(home):
+        for member, query in product(_runs(members[home == cell]), _runs(queries[probed[queries, cell]])):
+            codes = from_texts(tile["codes"].take(member))[0].reshape(len(member), -1)
+            errors = tile["error"].take(member).to_numpy()
+            left, right = np.nonzero(quantiser.shortlist(cell, codes, errors, points[query], threshold))
+            # If two nodes probe each other's lists, the pair counts where the smaller one is the query.
+            counts_here = (nodes[query[right]] < nodes[member[left]]) | ~probed[member[left], own_cell[query[right]]]
+            left, right, both = left[counts_here], right[counts_here], np.append(member, query)
+            linked = _cosines(points[member], points[query], left, right) >= threshold
+            tallies.append(tally(nodes[both], copies[both], left[linked], len(member) + right[linked]))
+    return [np.concatenate(column) for column in zip(*tallies)]
+
+
+def _cosines(members: np.ndarray, queries: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The cosines of the shortlisted pairs alone, unless they are so many that all pairs are cheaper."""
+    if len(left) * _DENSE_SPEEDUP > len(members) * len(queries):
+        return (members @ queries.T)[left, right]
+    runs = (np.einsum("ij,ij->i", members[some], queries[others]) for some, others in zip(_runs(left), _runs(right)))
+    return np.concatenate([np.zeros(0), *runs])
 
 
 def measure_recall(

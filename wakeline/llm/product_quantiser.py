@@ -18,6 +18,14 @@ _CALIBRATION_POINTS = 2048
 _K_MEANS_PASSES = 8
 _DISTANCES_AT_ONCE = 1 << 20
 _BORDER_ROUNDING = 1e-6
+_LOOKUP_ROUNDING = 1e-3
+_LEAST_SUBSPACES = 16
+_WIDEST_SUBSPACE = 8
+
+
+def subspaces_for(width: int) -> int:
+    """Enough subspaces for a bit per dimension. Coarser codes err by so much that they rule out no pair."""
+    return max(_LEAST_SUBSPACES, math.ceil(width / _WIDEST_SUBSPACE))
 
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
@@ -146,3 +154,10 @@ class Quantiser:
             table += np.square(codebook).sum(axis=1, keepdims=True)
             distances += table[code]
         return distances
+
+    def shortlist(
+        self, cell: int, codes: np.ndarray, errors: np.ndarray, queries: np.ndarray, threshold: float
+    ) -> np.ndarray:
+        """Which members (rows) can have that cosine with which queries (columns), given each member's coding error."""
+        reach = math.sqrt(2 - 2 * threshold) + errors
+        return self.squared_distances(cell, codes, queries) <= np.square(reach)[:, None] + _LOOKUP_ROUNDING
