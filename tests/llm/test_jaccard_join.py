@@ -86,6 +86,24 @@ def test_neither_a_tight_group_nor_a_shared_passage_has_its_pairs_compared(spark
     assert found(jaccard_join(documents(spark, rows), block_nodes=16)) == expected
 
 
+def templated(number: int, own_words: int) -> str:
+    return " ".join([*(f"own{number}x{word}" for word in range(own_words)), *(f"t{word}" for word in range(174))])
+
+
+@pytest.mark.parametrize("count", [2_000, 8_000])
+def test_few_pages_that_are_mostly_one_template_are_sent_to_tiles(spark, monkeypatch, count):
+    sent, verify = spark.sparkContext.accumulator(0), module._verify
+    monkeypatch.setattr(module, "_verify", lambda tile, forest: sent.add(len(tile)) or verify(tile, forest))
+    pages = documents(spark, [(number, templated(number, 22 + number % 20)) for number in range(count)])
+    assert found(jaccard_join(pages)) == {number: (number, 0) for number in range(count)}
+    assert sent.value <= count / 10
+
+
+def test_grades_lose_no_link_between_templated_pages(no_broadcast):
+    texts = {number: templated(number, number % 50) for number in range(150)}
+    assert found(jaccard_join(documents(no_broadcast, texts.items()), block_nodes=16)) == brute_force(texts)
+
+
 def test_prefixes_are_shortened_until_expected_and_measured_recall_are_met():
     assert Forest().prefix_length({8: 1000}) == 5
     assert Forest().prefix_length({8: 998, 3: 2}) == 3

@@ -1,8 +1,11 @@
 """Sorting out crowded prefixes exactly and in linear time, before any of their pairs is compared.
 
 Two things crowd a prefix. Near copies do; those close to their consensus, the *core*, are all linked by
-the triangle inequality. So does a passage that unrelated texts share; a text with too many shingles that
-no other crowded text has, a *loner*, links with none of them. What is neither is the *rim*.
+the triangle inequality. So does a passage or template that unrelated texts share. Their shingles that no
+other crowded text has are *private*, and two texts overlap in no more than the lesser of their shared ones.
+So they link only if their ratios of private to shared shingles add up to at most ``1 / threshold - 1``.
+A text's *grade* is the number of whole shares of that allowance which it exceeds, out of ``GRADES``. Two
+texts whose grades add up to ``GRADES`` cannot link, and are never compared.
 """
 
 from __future__ import annotations
@@ -19,25 +22,27 @@ from wakeline.llm.lsh_forest import Forest
 from wakeline.llm.shingles import shingled
 from wakeline.llm.tasks import Columns, count_up_to, map_batches, map_tiles, slices
 
-CORE, LONER, RIM = "core", "loner", "rim"
+GRADES = 4
 _SHINGLES_PER_RANGE = 1 << 20
 
 
 def roles(crowded: DataFrame, forest: Forest) -> DataFrame:
-    """The ``role`` of every crowded ``node``.
+    """The ``grade`` of every crowded ``node``, and whether it is in a ``core``, where all have the grade 0.
 
     ``crowded`` is materialized and has each node's ``text``, ``digest`` and ``size``, its crowd's ``anchor``
     and number of ``parts``, and its own ``part``.
     """
     threshold = forest.exact_threshold
-    size = F.col("size").cast("long")
-    is_loner = (size - F.col("private")) * threshold.denominator < size * threshold.numerator
+    private, in_core = F.coalesce("private", F.lit(0)), F.isnotnull("core")
+    allowance = (F.col("size") - private) * (threshold.denominator - threshold.numerator)
+    exceeds = (private * threshold.numerator * GRADES > shares * allowance for shares in range(1, GRADES + 1))
+    grade = F.when(in_core, 0).otherwise(sum(one.cast("int") for one in exceeds))
     return (
         crowded.select("node", "size")
         .distinct()
         .join(_private_shingles(crowded, forest), "node", "left")
         .join(_cores(crowded, forest).withColumn("core", F.lit(True)), "node", "left")
-        .select("node", F.when(is_loner, LONER).when(F.col("core"), CORE).otherwise(RIM).alias("role"))
+        .select("node", grade.alias("grade"), in_core.alias("core"))
     )
 
 

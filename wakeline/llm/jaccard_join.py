@@ -7,7 +7,7 @@
 4. Two blocks that meet under a prefix form a *tile*, in which similarities are computed exactly.
    Every pair of nodes lies in one tile at most, and no pair ever becomes a row.
 5. Crowded prefixes are sorted out first (see ``crowds``), so that neither a tight group of near copies
-   nor a much-used passage needs tiles among its texts.
+   nor a much-used passage or template needs tiles among its texts.
 """
 
 from __future__ import annotations
@@ -21,18 +21,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.llm.components import TALLY, classes, tally
-from wakeline.llm.crowds import CORE, LONER, roles
+from wakeline.llm.crowds import GRADES, roles
 from wakeline.llm.lsh_forest import Forest
 from wakeline.llm.shingles import overlaps, shingled
 from wakeline.llm.tasks import Columns, broadcast_if_few, map_tiles, text_or_empty
-from wakeline.plans.joins import lookup
+from wakeline.plans.joins import balanced_join, lookup
 from wakeline.plans.scratch import materialize, materialize_counting, materialize_result
 
 BLOCK_NODES = 384
 """Nodes in a block. A long text counts as several."""
 _SHINGLES_PER_NODE = 2048
 _CROWD_NODES = 32
-_UNCROWDED = "uncrowded"
+# Private shingles are counted among crowded texts only, so any other text gets a grade that rules nothing out.
+_UNCROWDED = {"grade": -1, "core": False}
 
 TextJoin = Callable[[DataFrame, int], DataFrame]
 """Adds ``text`` to so many rows with a ``node``."""
@@ -75,7 +76,7 @@ def _classes(texts: DataFrame, forest: Forest, block_nodes: int) -> DataFrame:
         return joined.distinct() if counts["repeated"] else joined
 
     blocks = _blocks(_candidates(signed, nodes, forest), with_texts, forest, block_nodes)
-    in_cores = blocks.where(F.col("role") == CORE).selectExpr("node", "home_copies - copies AS links", "home AS root")
+    in_cores = blocks.where("core").selectExpr("node", "home_copies - copies AS links", "home AS root")
     tallies = materialize(_verify_tiles(blocks, with_texts, forest).unionByName(in_cores))
     return classes(members.select("id", "digest"), nodes, tallies)
 
@@ -127,51 +128,48 @@ def _part() -> Column:
 
 
 def _blocks(candidates: DataFrame, with_texts: TextJoin, forest: Forest, block_nodes: int) -> DataFrame:
-    """Give each candidate its ``role``, its ``home`` among those of that role, and its ``part`` of the home."""
+    """Give each candidate its role, its ``home`` among those of that role, and its ``part`` of the home."""
     crowded = candidates.where(F.col("crowd") > _CROWD_NODES).select("anchor", "node", "digest", "size")
     crowded = lookup(crowded, crowded.groupBy("anchor").agg(_parts(block_nodes)), "anchor", "node")
     crowded, counts = materialize_counting(crowded.withColumn("part", _part()))
     if counts["rows"]:
         sorted_out = materialize(roles(materialize(with_texts(crowded, counts["rows"])), forest))
-        candidates = candidates.join(sorted_out, "node", "left").fillna({"role": _UNCROWDED})
+        candidates = candidates.join(sorted_out, "node", "left").fillna(_UNCROWDED)
     else:
-        candidates = candidates.withColumn("role", F.lit(_UNCROWDED))
-    homes = candidates.groupBy("anchor", "role").agg(
+        candidates = candidates.withColumns({name: F.lit(value) for name, value in _UNCROWDED.items()})
+    homes = candidates.groupBy("anchor", *_UNCROWDED).agg(
         F.min("node").alias("home"), F.sum("copies").alias("home_copies"), _parts(block_nodes)
     )
-    return materialize(lookup(candidates, homes, ["anchor", "role"], "node").withColumn("part", _part()))
+    return materialize(lookup(candidates, homes, ["anchor", *_UNCROWDED], "node").withColumn("part", _part()))
 
 
 def _partners(blocks: DataFrame) -> DataFrame:
-    """Per ``node``, each ``other`` block that is present under one of its prefixes and may hold an unknown link."""
-    leaves = blocks.withColumn("prefix", F.explode("prefixes"))
-    present = leaves.select("prefix", F.struct("home", "part", "parts", "role").alias("other")).distinct()
-    both_roles = F.array("role", "other.role")
-    all_linked = (F.col("home") == F.col("other.home")) & (F.col("role") == CORE)
-    none_linked = F.array_contains(both_roles, LONER) & ~F.array_contains(both_roles, _UNCROWDED)
-    meetings = (
-        leaves.select("prefix", "home", "role")
-        .distinct()
-        .join(present, "prefix")
-        .where(~all_linked & ~none_linked)
-        .groupBy("prefix", "home")
-        .agg(F.collect_list("other").alias("others"))
-    )
-    met = lookup(leaves, meetings, ["prefix", "home"], "node", "inner")
-    distinct = met.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("others"))).alias("others"))
-    return distinct.select("node", F.explode("others").alias("other"))
+    """Per ``node``, each ``other`` block that is present under one of its prefixes and may hold an unknown link.
+
+    A home asks only for the grades that it can link with, so the many homes of a template never meet.
+    """
+    leaves, grade = blocks.withColumn("prefix", F.explode("prefixes")), F.col("grade")
+    present = materialize(leaves.select("prefix", "grade", "core", "home", "part", "parts").distinct())
+    within_reach = F.explode(F.sequence(F.lit(_UNCROWDED["grade"]), GRADES - 1 - grade))
+    asking = present.select("prefix", "grade", "core", "home").distinct().withColumn("grade", within_reach)
+    offered = present.select("prefix", "grade", F.struct("home", "part", "parts").alias("other"))
+    meetings = balanced_join(asking, offered, ["prefix", "grade"], "home", "other")
+    all_linked = F.col("core") & (F.col("home") == F.col("other.home"))
+    meetings = materialize(meetings.where(~all_linked).select("prefix", "home", "other"))
+    met = balanced_join(leaves.select("prefix", "home", "node"), meetings, ["prefix", "home"], "node", "other")
+    return met.select("node", "other").distinct()
 
 
 def _verify_tiles(blocks: DataFrame, with_texts: TextJoin, forest: Forest) -> DataFrame:
     """Send each text to the tiles that its block forms with its partners, and tally the links in every tile."""
-    own, other = F.struct("home", "part", "parts", "role"), F.col("other")
+    own, other = F.struct("home", "part", "parts"), F.col("other")
     places, counts = materialize_counting(
         blocks.join(_partners(blocks), "node").select(
             "node",
             "digest",
             "copies",
-            F.least(own, other).dropFields("role").alias("first"),
-            F.greatest(own, other).dropFields("role").alias("second"),
+            F.least(own, other).alias("first"),
+            F.greatest(own, other).alias("second"),
             (own <= other).alias("in_first"),
             (own >= other).alias("in_second"),
         )
