@@ -60,7 +60,8 @@ def test_a_batch_reads_as_little_after_a_backlog_thirty_times_its_size(
 ):
     inbox, shared = tmp_path / "inbox", Path(spark.conf.get("spark.checkpoint.dir"))
     inbox.mkdir()
-    job = build(Workspace(spark, history(workflow_definitions=[definition(1)]), target), follow(spark, str(inbox), name))
+    space = Workspace(spark, history(workflow_definitions=[definition(1)]), target)
+    job = build(space, follow(spark, str(inbox), name))
     scratch_before, queries, costs = set(shared.iterdir()), job.start("0 seconds"), []
     try:
         for day, keys in enumerate([KEYS_PER_BATCH, KEYS_PER_BATCH, KEYS_IN_BACKLOG, KEYS_PER_BATCH]):

@@ -79,7 +79,7 @@ class Table:
         return self._merged(self._current(before))
 
     def written_after(self, number: int, but_for: str) -> DataFrame | None:
-        """The rows of the later commits whose label does not start with ``but_for``; None if there is no such commit."""
+        """The rows of the later commits whose label does not start with ``but_for``; None if there are none."""
         later = (one for one in self._attempts() if one.number > number and not one.label.startswith(but_for))
         commits = list(filter(self._is_finished, later))
         return self._scan(commits).drop("commit") if commits else None
