@@ -85,6 +85,7 @@ def typed(spark, tmp_path_factory) -> Workspace:
         "sparse": {"~:mixed": "1", "~:lines": None},
         "no such day": {"~:Due-on": {"~#time/local-date": "2025-02-30"}},
         "too precise": {"~:lines": [{"n?": 2**53 + 1}]},
+        "unknown prefix": {"~:due_on": "~xmine"},
         "too deep": {"~:mixed": json.loads("[" * 12 + "]" * 12)},
     }
     workflows = [workflow(name, output=text(output)) for name, output in outputs.items()]
@@ -119,6 +120,7 @@ def test_fields_get_their_types_and_conflicts_and_unknown_tags_stay_as_they_were
     assert {name: row["stored_text"] for name, row in rows.items() if row["stored_text"]} == {
         "no such day": '{"~:Due-on":{"~#time/local-date":"2025-02-30"}}',
         "too precise": '{"~:lines":[{"n?":9007199254740993}]}',
+        "unknown prefix": '{"~:due_on":"~xmine"}',
     }
 
 

@@ -26,8 +26,9 @@ MOST_PLACES = 200
 MOST_LEVELS = 8
 
 _SET = TAG + "set"
-# Numbers and times that may have more digits, or a larger exponent, than their SQL types hold.
-_MAY_BE_ROUNDED = r"[0-9.]{16}|\.[0-9]{7}|[0-9][eE][+-]?[0-9]{3,}\s*(?:[,\]}]|\z)"
+# Numbers and times that may have more digits or a larger exponent than their SQL types hold, and strings with an
+# unknown prefix, which a column could not tell from plain text.
+_MAY_BE_INEXACT = r'[0-9.]{16}|\.[0-9]{7}|[0-9][eE][+-]?[0-9]{3,}\s*(?:[,\]}]|\z)|"~[^~^`:#ufntr]|"\\u007[eE]'
 
 
 def _after_prefix(value: Column) -> Column:
@@ -110,7 +111,7 @@ class Shape:
         value, others = F.col("value"), payloads.drop(text).columns
         # A generator keeps the optimizer from copying the parse into every field.
         parsed = payloads.select(*others, text, F.explode(F.array(F.try_parse_json(text))).alias("value"))
-        is_inexact = value.isNull() | F.col(text).rlike(_MAY_BE_ROUNDED) | self._loses(value, ()) | self._is_partial
+        is_inexact = value.isNull() | F.col(text).rlike(_MAY_BE_INEXACT) | self._loses(value, ()) | self._is_partial
         stored_text = F.when(is_inexact, F.col(text))
         return parsed.select(*others, self._typed(value, ()).alias("value"), stored_text.alias("stored_text"))
 
