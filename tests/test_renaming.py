@@ -26,8 +26,9 @@ def test_workflows_and_the_steps_that_started_them_get_the_new_names_at_once(spa
         step("p", 5, "old", "missing"),
         step("p", 6, "bare", "c"),
     ]
+    affected = [named("a", "app", "old", "ENQUEUED"), named("b", "app", "new"), named("c", None, "bare")]
     source = history(
-        workflow_status=[*kept, named("a", "app", "old", "ENQUEUED"), named("b", "app", "new"), named("c", None, "bare")],
+        workflow_status=[*kept, *affected],
         operation_outputs=[*untouched, step("p", 0, "old", "a"), step("orphan", 0, "new", "b")],
     )
     renamings = [("app/old", "app/new"), ("app/new", "v2/a/b"), ("bare", "ops/bare"), ("app/job", "app/job")]

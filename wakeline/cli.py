@@ -20,6 +20,7 @@ from wakeline.sources import files
 from wakeline.sources.database import Database
 from wakeline.sources.history import Workspace
 from wakeline.sources.layout import Layout
+from wakeline.sources.lookup_store import LookupStore
 
 
 class _Pairs(argparse.Action):
@@ -136,6 +137,13 @@ def adopt_history(
     return step_census(history.workflows, history.steps)
 
 
+def read_workflow(spark: SparkSession, store: str, workflow_id: str, max_depth: int = 0) -> DataFrame:
+    """One workflow's steps, and those of its children down to a depth, from a store that build_lookup_store made."""
+    workflows, steps = LookupStore(spark, store).tree(workflow_id, max_depth)
+    shown = workflows.select("workflow_id", "workflow_name", "status").join(steps, "workflow_id", "left")
+    return shown.orderBy("workflow_id", "function_id")
+
+
 def _add_options(parser: argparse.ArgumentParser, query: Callable[..., DataFrame]) -> None:
     for name, parameter in inspect.signature(query).parameters.items():
         if parameter.annotation in _OPTION_KINDS:
@@ -158,7 +166,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command over a workflow history."""
     parser = argparse.ArgumentParser(prog="wakeline", description="Reports and jobs over workflow histories.")
     transfers = [import_exports, import_database, follow_database, enqueue_in_database, adopt_history]
-    run_command(parser, [*catalog().values(), *transfers], arguments)
+    run_command(parser, [*catalog().values(), *transfers, read_workflow], arguments)
 
 
 def run_command(

@@ -61,7 +61,7 @@ def rename_workflows(space: Workspace, renamings: Sequence[tuple[str, str]]) ->
     bears_old_name = F.col("function_name").isin([old for old, new in names if old != new])
     may_change, steps = is_true(names_child() & ~is_named(AWAIT) & bears_old_name), space.source.steps
     link = ["child_workflow_id", "function_name"]
-    children = renamed.select("workflow_id", workflow_name("old_name"), workflow_name("new_name")).toDF(*link, "new_name")
+    children = renamed.select("workflow_id", *map(workflow_name, ("old_name", "new_name"))).toDF(*link, "new_name")
     starts = materialize(lookup(steps.where(may_change), children, link, ["workflow_id", "function_id"]))
     rewritten = starts.withColumn("function_name", F.coalesce("new_name", "function_name")).drop("new_name")
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wakeline.plans.scratch import scratch_folder
+from wakeline.sources.files import qualified
 
 
 @contextmanager
@@ -44,12 +45,13 @@ class Buckets:
         """Write a new folder. Nothing is shuffled: each task writes one file for every bucket that it has rows of."""
         writer = rows.write.bucketBy(self.count, self.key).sortBy(self.key, *self.then_by)
         with _catalog_entry(rows.sparkSession) as name:
-            writer.saveAsTable(name, format="parquet", path=folder, **(options or {}))
+            # The catalog would take a relative path for one in the warehouse.
+            writer.saveAsTable(name, format="parquet", path=qualified(rows.sparkSession, folder), **(options or {}))
 
     def read(self, spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
         """A folder that was written with the same buckets."""
         order = ", ".join(f"`{name}`" for name in (self.key, *self.then_by))
-        location = folder.replace("\\", "\\\\").replace("'", "\\'")
+        location = qualified(spark, folder).replace("\\", "\\\\").replace("'", "\\'")
         with _catalog_entry(spark) as name:
             spark.sql(
                 f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet "
