@@ -4,7 +4,7 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
 
 # Tasks carry the Python code that they run, so executors do not need the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
