@@ -96,7 +96,8 @@ def logged(spark, target):
 @pytest.fixture
 def bytes_read(spark):
     """Gives the number of bytes that the JVM has read through Hadoop's local file system so far."""
-    # Parquet's vectored reads would bypass the counter.
+    # The upkeep of earlier tests' stream state would add to the counter, and vectored reads would bypass it.
+    getattr(getattr(spark._jvm, "org.apache.spark.sql.execution.streaming.state.StateStore$"), "MODULE$").stop()
     spark.conf.set("parquet.hadoop.vectored.io.enabled", "false")
     statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics
     yield lambda: sum(counter.getBytesRead() for counter in statistics())
