@@ -27,9 +27,9 @@ WRAPPER = TAG + WRAPPED_SCALAR
 _PLACES = "places array<struct<steps: array<string>, kind: string>>"
 
 
-def all_payloads(workflows: DataFrame, steps: DataFrame) -> DataFrame:
-    """Each workflow's input, output and user step outputs as ``text``, with their ids and ``source``."""
-    described = ["workflow_id", "class_name", "workflow_name"]
+def all_payloads(workflows: DataFrame, steps: DataFrame, *columns: str) -> DataFrame:
+    """Each workflow's input, output and user step outputs as ``text``, with ids, ``source`` and its ``columns``."""
+    described = ["workflow_id", "class_name", "workflow_name", *columns]
     own = workflows.unpivot([*described, "serialization"], ["input", "output"], "source", "text")
     results = steps.where(is_user_step() & F.isnotnull("output")).selectExpr(
         "workflow_id", "function_id", "serialization", "'step:' || function_name AS source", "output AS text"
@@ -121,10 +121,11 @@ def with_places(payloads: DataFrame) -> DataFrame:
     return walked.unionByName(oversized.expand(copied, "copy", _PLACES, _oversized_places))
 
 
-def merged_places(walked: DataFrame, by: Sequence[str], path: Column) -> DataFrame:
+def merged_places(walked: DataFrame, by: Sequence[str], path: Column, *totals: Column) -> DataFrame:
     """Per ``by`` and ``path``, its ``kinds``, ``payloads`` and ``merged_kind``, and whether it is ever ``wrapped``.
 
-    ``path`` is an array with what stands for each of a row's places.
+    ``path`` is an array with what stands for each of a row's places. ``totals`` are further aggregates of
+    ``kind``, which each payload gives once per path and kind.
     """
     once = F.transform(F.array_distinct(path), lambda one: F.struct(one.alias("path"), F.lit(None).alias("kind")))
     each = F.zip_with(path, "places.kind", lambda one, kind: F.struct(one.alias("path"), kind.alias("kind")))
@@ -141,6 +142,7 @@ def merged_places(walked: DataFrame, by: Sequence[str], path: Column) -> DataFra
             F.sort_array(F.collect_set(F.nullif("kind", F.lit(WRAPPER)))).alias("kinds"),
             F.count_if(F.isnull("kind")).alias("payloads"),
             (F.count_if(F.col("kind") == WRAPPER) > 0).alias("wrapped"),
+            *totals,
         )
         .withColumn("merged_kind", merged)
     )

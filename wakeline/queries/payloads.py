@@ -12,6 +12,7 @@ from wakeline.functions import payload
 from wakeline.jobs.imports import convert_history
 from wakeline.jobs.typed_tables import write_typed_tables
 from wakeline.operators import errors, oversized, payloads
+from wakeline.operators.schema_drift import schema_drift
 from wakeline.sources.history import History, Workspace
 from wakeline.sources.schemas import REPLAYED_STEPS
 
@@ -56,6 +57,12 @@ def infer_payload_schemas(
     return write_typed_tables(Workspace(spark, source, target), readers)
 
 
+def payload_schema_drift(spark: SparkSession, source: str) -> DataFrame:
+    """How each workflow's payloads changed from release to release, and what breaks an upgrade or a rollback."""
+    history = History(spark, source)
+    return schema_drift(history.workflows, history.steps, history.versions)
+
+
 def payload_tag_census(spark: SparkSession, source: str) -> DataFrame:
     """The type tags in each step's results, which tell what readers an application needs."""
     census = payloads.tag_census(History(spark, source).steps, "output", "function_name")
