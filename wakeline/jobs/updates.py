@@ -17,7 +17,7 @@ from wakeline.sources.schemas import WORKFLOWS
 from wakeline.sources.table import patched
 
 # What a change may overwrite in a stored row. The rest was fixed when the workflow was created.
-_CHANGING_COLUMNS = ("status", "executor_id", "recovery_attempts", "updated_at")
+CHANGING_COLUMNS = ("status", "executor_id", "recovery_attempts", "updated_at")
 
 
 def _changed_rows(stored: DataFrame, changes: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -38,7 +38,7 @@ def merge_status_feed(space: Workspace, feed: DataFrame) -> DataFrame:
         .withColumn("merge_action", action)
         .where(F.isnotnull("merge_action"))
     )
-    table.upsert(_changed_rows(stored, changes, _CHANGING_COLUMNS))
+    table.upsert(_changed_rows(stored, changes, CHANGING_COLUMNS))
     actions = changes.select("workflow_id", "merge_action")
     return table.read().join(actions, "workflow_id", "left").fillna({"merge_action": "kept"})
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.status import ERROR, LIVE
-from wakeline.jobs import updates
+from wakeline.jobs import serving, updates
 from wakeline.operators import events, listing, reads
 from wakeline.operators.statuses import summarize
 from wakeline.queries.period import LAST_WEEK_START
@@ -123,3 +123,10 @@ def build_lookup_store(spark: SparkSession, source: str, target: str | None = No
     """Store the history for reads by id, and answer every status, step list and tree call from that store."""
     space = Workspace(spark, source, target)
     return reads.answer_calls(LookupStore.build(space), space.source.calls)
+
+
+def refresh_lookup_store(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Apply the status feed to a lookup store without building it again, and answer every read call from it."""
+    space = Workspace(spark, source, target)
+    store = serving.apply_feed(serving.open_or_build(space), space.source.status_feed)
+    return reads.answer_calls(store, space.source.calls)

@@ -6,6 +6,9 @@ Bloom filter spares even that one for an id that is not there.
 
 A bucket holds the first steps of each workflow. The *overflow* of a long one, such as a huge fan-out, is kept
 apart in as many files as its size calls for, so it never weighs on one task.
+
+What has changed since the build lies in one more set of the same tables, the *recent* ones. A refresh writes
+only those anew, so a read opens two sets however many refreshes there have been.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +24,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wakeline.functions.steps import names_child
-from wakeline.functions.text import is_true
+from wakeline.functions.text import any_null, is_true
 from wakeline.plans.buckets import Buckets, most_buckets
 from wakeline.plans.joins import balanced_join, estimated_bytes, lookup
-from wakeline.plans.scratch import materialize, materialize_counting
+from wakeline.plans.scratch import materialize, materialize_counting, scratch_scope
 from wakeline.sources.history import Workspace
-from wakeline.sources.schemas import STEPS, WORKFLOWS, schema_of
+from wakeline.sources.schemas import KEYS, STEPS, WORKFLOWS, conform, schema_of
 from wakeline.sources.table import Table
 
 STEPS_IN_BUCKET = 1_024
@@ -34,26 +38,41 @@ _BUCKET_BYTES = 256 << 20
 _LEAST_BUCKETS = 8
 _MOST_PUSHED_IDS = 100
 
-_ID, _LINKS = "workflow_id", "links"
+_ID, _CHILD, _LINKS, _WAITING = "workflow_id", "child_workflow_id", "links", "waiting_links"
 _LINK_COLUMNS = "workflow_id STRING, child_workflow_id STRING, function_id BIGINT"
 
 Ids = Sequence[str] | DataFrame
 """Workflow ids: a list, or a DataFrame of any size with a ``workflow_id`` column. Unknown ids find nothing."""
 
 
-def _manifest(spark: SparkSession, location: str) -> Table:
-    return Table(spark, f"{location}/lookup_store", schema="generation STRING, buckets INT")
+class _Manifest(NamedTuple):
+    """Which folders are the store, and how they are laid out."""
+
+    generation: str
+    buckets: int
+    steps_in_bucket: int
+    row_group_bytes: int
+    recent: str | None = None
+
+
+def _manifests(spark: SparkSession, location: str) -> Table:
+    columns = "generation STRING, buckets INT, steps_in_bucket INT, row_group_bytes BIGINT, recent STRING"
+    return Table(spark, f"{location}/lookup_store", schema=columns)
 
 
 class LookupStore:
-    """The store that :meth:`build` has last completed in a folder. Its reads return the stored rows unchanged."""
+    """The store that was last completed in a folder. Its reads return the stored rows unchanged.
+
+    It stays as it was opened: a later build or refresh gives a new store. ``generation`` names its build.
+    """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self.spark, location = spark, str(location).rstrip("/")
-        if (manifest := _manifest(spark, location).read().first()) is None:
+        self.spark, self._space = spark, Workspace(spark, location, location)
+        if (row := _manifests(spark, self._space.target).read().first()) is None:
             raise FileNotFoundError(f"no lookup store has been built in {location}")
-        self._folder, self._buckets = f"{location}/{manifest.generation}", Buckets(_ID, manifest.buckets)
-        self._opened: dict[tuple[str, str], DataFrame] = {}
+        self._manifest, self.generation = _Manifest(*row), row.generation
+        self._folders = [self._space.path(name) for name in (row.generation, row.recent) if name]
+        self._opened: dict[tuple[str, str], list[DataFrame]] = {}
 
     @classmethod
     def build(
@@ -71,34 +90,36 @@ class LookupStore:
         workflows, steps, folder = space.source.workflows, space.source.steps, space.new_path("lookup_tables")
         needed = math.ceil(max(map(estimated_bytes, (workflows, steps))) / _BUCKET_BYTES)
         count = buckets or min(max(needed, _LEAST_BUCKETS), most_buckets(space.spark))
-        options = {
-            "parquet.block.size": str(row_group_bytes),
-            f"parquet.bloom.filter.enabled#{_ID}": "true",
-            "parquet.bloom.filter.adaptive.enabled": "true",
-            "parquet.bloom.filter.max.bytes": str(row_group_bytes // 16),
-        }
-        naming = steps.where(names_child())
-        mentions = naming.groupBy(_ID, "child_workflow_id").agg(F.min("function_id").alias("function_id"))
-        known = workflows.select(F.col(_ID).alias("child_workflow_id"))
-        links = materialize(lookup(mentions, known, "child_workflow_id", _ID, "left_semi", sample_from=naming))
-
-        parts = {(WORKFLOWS, "bucketed"): workflows.repartition(count, _ID)}
-        in_bucket = is_true(F.col("function_id").between(0, steps_in_bucket - 1))
-        bucket = F.pmod(F.hash(_ID), F.lit(count))
-        for name, rows in {STEPS: steps, _LINKS: links}.items():
-            parts[name, "bucketed"] = rows.where(in_bucket).repartition(count, _ID)
-            parts[name, "overflow"] = rows.where(~in_bucket).repartitionByRange(bucket, _ID, "function_id")
-
-        @inheritable_thread_target(space.spark)
-        def write(part: tuple[str, str]) -> None:
-            then_by = () if part[0] == WORKFLOWS else ("function_id",)
-            Buckets(_ID, count, then_by).write(parts[part], "/".join([folder, *part]), options)
-
-        with ThreadPoolExecutor() as pool:
-            list(pool.map(write, parts))
-        published = {"generation": F.lit(folder.removeprefix(f"{space.target}/")), "buckets": F.lit(count)}
-        _manifest(space.spark, space.target).replace(space.spark.range(1, numPartitions=1).withColumns(published))
-        return cls(space.spark, space.target)
+        manifest = _Manifest(folder.removeprefix(f"{space.target}/"), count, steps_in_bucket, row_group_bytes)
+        with scratch_scope():
+            links, waiting = _links(steps.where(names_child()), workflows)
+            _write_tables(folder, manifest, {WORKFLOWS: workflows, STEPS: steps, _LINKS: links}, waiting)
+        return cls._publish(space, manifest)
+
+    @scratch_scope()
+    def refresh(self, workflows: DataFrame | None = None, steps: DataFrame | None = None) -> LookupStore:
+        """The store with these status rows in place of any with the same id, and with those steps that it lacks.
+
+        Of several rows for one workflow, the last updated counts. A null in a key is an error. Giving the same
+        rows again changes nothing, and a refresh that is stopped leaves the store as it was. What is written
+        grows with all changes since the build, so build again once those are a large share of the history.
+        """
+        changed, given = self._one_per_key(WORKFLOWS, workflows, "updated_at"), self._one_per_key(STEPS, steps)
+        added = materialize(given.join(self.steps(given), list(KEYS[STEPS]), "left_anti"))
+        # A link waits for as long as its child has no status row.
+        naming = self._plain(_LINKS, f"{self._folders[-1]}/{_WAITING}")
+        naming = naming.union(added.where(names_child()).select(*naming.columns))
+        children = self.statuses(naming.select(F.col(_CHILD).alias(_ID))).select(_ID).union(changed.select(_ID))
+        links, waiting = _links(naming, children.distinct())
+
+        tables = {WORKFLOWS: changed, STEPS: added, _LINKS: links}
+        if self._manifest.recent:
+            for name, rows in tables.items():
+                earlier = self._plain(name, *(f"{self._folders[-1]}/{name}/{part}" for part in _parts_of(name)))
+                tables[name] = _overlaid(name, earlier, rows)
+        folder = self._space.new_path("recent_tables")
+        _write_tables(folder, self._manifest, tables, waiting)
+        return self._publish(self._space, self._manifest._replace(recent=folder.removeprefix(f"{self._space.target}/")))
 
     def statuses(self, ids: Ids) -> DataFrame:
         """The status rows of these workflows."""
@@ -145,12 +166,22 @@ class LookupStore:
         """Every step with these columns of its workflow, null if it has none, in two parts of the same schema.
 
         The first part, from the buckets, is joined and can be grouped by workflow without any shuffle. The
-        second is the overflow, whose join is salted.
+        second is the overflow, whose join is salted, and the steps that were added since the build.
         """
-        workflows, overflow = self._part(WORKFLOWS, "bucketed").select(_ID, *columns), self._overflow(STEPS)
+        overflow = self._overflow(STEPS)
         long_ones = self.statuses(overflow.select(_ID).distinct()).select(_ID, *columns)
         rest = lookup(overflow, materialize(long_ones), _ID, "function_id")
-        return self._part(STEPS, "bucketed").join(workflows, _ID, "left"), rest
+
+        # Each set is joined by itself, since Spark would shuffle a union of two.
+        def with_workflow(steps: DataFrame) -> DataFrame:
+            joined = steps.withColumn("_workflow", F.lit(None))
+            for workflows in self._sets(WORKFLOWS, "bucketed"):
+                joined = joined.join(workflows.select(_ID, F.struct(_ID, *columns).alias("_later")), _ID, "left")
+                joined = joined.withColumn("_workflow", F.coalesce("_later", "_workflow")).drop("_later")
+            return joined.select(*steps.columns, *(f"_workflow.{name}" for name in columns))
+
+        built, *recent = map(with_workflow, self._sets(STEPS, "bucketed"))
+        return built, _overlaid(STEPS, rest, *recent)
 
     def _fetch(self, name: str, ids: Ids) -> DataFrame:
         """A few ids become a condition that the scan prunes by. More are moved to their buckets and joined there."""
@@ -158,22 +189,88 @@ class LookupStore:
             ids = [row[_ID] for row in few]
         if isinstance(ids, DataFrame):
             wanted = ids.select(_ID).distinct()
-            rows = self._part(name, "bucketed").join(wanted.repartition(self._buckets.count, _ID), _ID, "left_semi")
+            in_buckets = wanted.repartition(self._manifest.buckets, _ID)
+            rows = _overlaid(name, *(one.join(in_buckets, _ID, "left_semi") for one in self._sets(name, "bucketed")))
             if name == WORKFLOWS:
                 return rows
             return rows.unionByName(lookup(self._overflow(name), wanted, _ID, "function_id", "left_semi"))
-        rows = self._part(name, "bucketed")
-        rows = rows if name == WORKFLOWS else rows.unionByName(self._part(name, "overflow"))
+        rows = _overlaid(name, *self._sets(name, "bucketed"))
+        rows = rows if name == WORKFLOWS else rows.unionByName(_overlaid(name, *self._sets(name, "overflow")))
         return rows.where(F.col(_ID).isin([one for one in ids if one is not None]))
 
-    def _part(self, name: str, part: str) -> DataFrame:
+    def _sets(self, name: str, part: str) -> list[DataFrame]:
+        """A table's part as it was built, and its recent rows if there has been a refresh."""
         if (name, part) not in self._opened:
-            self._opened[name, part] = self._buckets.read(self.spark, f"{self._folder}/{name}/{part}", _schema(name))
+            buckets, paths = Buckets(_ID, self._manifest.buckets), [f"{one}/{name}/{part}" for one in self._folders]
+            self._opened[name, part] = [buckets.read(self.spark, path, _schema(name)) for path in paths]
         return self._opened[name, part]
 
     def _overflow(self, name: str) -> DataFrame:
         """The overflow as plain Parquet, which Spark splits by size and not by bucket."""
-        return self.spark.read.schema(_schema(name)).parquet(f"{self._folder}/{name}/overflow")
+        return self._plain(name, *(f"{folder}/{name}/overflow" for folder in self._folders))
+
+    def _plain(self, name: str, *folders: str) -> DataFrame:
+        return self.spark.read.schema(_schema(name)).parquet(*folders)
+
+    def _one_per_key(self, name: str, rows: DataFrame | None, *order: str) -> DataFrame:
+        rows = conform(self.spark.range(0).select() if rows is None else rows, schema_of(name))
+        last = F.max(F.struct(*order, F.struct(*rows.columns).alias("row"))).alias("last")
+        chosen = rows.groupBy(*KEYS[name]).agg(last).select("last.row.*")
+        chosen, counts = materialize_counting(chosen, keyless=any_null(KEYS[name]))
+        if counts["keyless"]:
+            raise ValueError(f"every row for {name} needs its {' and '.join(KEYS[name])}")
+        return chosen
+
+    @classmethod
+    def _publish(cls, space: Workspace, manifest: _Manifest) -> LookupStore:
+        row = {name: F.lit(value) for name, value in manifest._asdict().items()}
+        _manifests(space.spark, space.target).replace(space.spark.range(1, numPartitions=1).withColumns(row))
+        return cls(space.spark, space.target)
+
+
+def _parts_of(name: str) -> tuple[str, ...]:
+    return ("bucketed",) if name == WORKFLOWS else ("bucketed", "overflow")
+
+
+def _overlaid(name: str, earlier: DataFrame, later: DataFrame | None = None) -> DataFrame:
+    """Two sets of a table as one. A later status row replaces the earlier; steps and links are only added."""
+    if later is None:
+        return earlier
+    return (earlier.join(later.select(_ID), _ID, "left_anti") if name == WORKFLOWS else earlier).unionByName(later)
+
+
+def _links(naming: DataFrame, workflows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each parent's first mention of each child: those of a child among the workflows, and the others."""
+    mentions = naming.groupBy(_ID, _CHILD).agg(F.min("function_id").alias("function_id"))
+    known = workflows.select(F.col(_ID).alias(_CHILD), F.lit(True).alias("known"))
+    marked = materialize(lookup(mentions, known, _CHILD, _ID, sample_from=naming))
+    return marked.where("known").drop("known"), marked.where(F.isnull("known")).drop("known")
+
+
+def _write_tables(folder: str, manifest: _Manifest, tables: dict[str, DataFrame], waiting: DataFrame) -> None:
+    count = manifest.buckets
+    options = {
+        "parquet.block.size": str(manifest.row_group_bytes),
+        f"parquet.bloom.filter.enabled#{_ID}": "true",
+        "parquet.bloom.filter.adaptive.enabled": "true",
+        "parquet.bloom.filter.max.bytes": str(manifest.row_group_bytes // 16),
+    }
+    parts = {(WORKFLOWS, "bucketed"): tables[WORKFLOWS].repartition(count, _ID)}
+    in_bucket = is_true(F.col("function_id").between(0, manifest.steps_in_bucket - 1))
+    bucket = F.pmod(F.hash(_ID), F.lit(count))
+    for name in (STEPS, _LINKS):
+        parts[name, "bucketed"] = tables[name].where(in_bucket).repartition(count, _ID)
+        parts[name, "overflow"] = tables[name].where(~in_bucket).repartitionByRange(bucket, _ID, "function_id")
+
+    @inheritable_thread_target(waiting.sparkSession)
+    def write(part: tuple[str, str]) -> None:
+        then_by = () if part[0] == WORKFLOWS else ("function_id",)
+        Buckets(_ID, count, then_by).write(parts[part], "/".join([folder, *part]), options)
+
+    with ThreadPoolExecutor() as pool:
+        written = pool.map(write, parts)
+        waiting.write.parquet(f"{folder}/{_WAITING}")
+        list(written)
 
 
 def _schema(name: str) -> StructType:

@@ -84,6 +84,13 @@ class Table:
         commits = list(filter(self._is_finished, later))
         return self._scan(commits).drop("commit") if commits else None
 
+    def changes_after(self, number: int, kinds: Sequence[str]) -> tuple[int, DataFrame | None]:
+        """The last commit's number and the rows changed since ``number``; None unless all were of these kinds."""
+        if not (commits := self._current()):
+            return 0, None
+        later = [commit for commit in commits if commit.number > number]
+        return commits[-1].number, self._merged(later) if all(one.kind in kinds for one in later) else None
+
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add rows. In a table with a key, their keys must be new."""
         return self._commit("append", rows, label)
