@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.functions.steps import SYSTEM_PREFIX
-from wakeline.jobs import dispatch, imports
+from wakeline.jobs import dispatch, imports, serving
 from wakeline.jobs.mirror import Mirror
 from wakeline.operators.links import step_census
 from wakeline.queries.catalog import catalog
@@ -108,6 +108,27 @@ def follow_database(
     return Mirror(spark, database, target, longest_delay).refresh()
 
 
+def reconcile_database(
+    spark: SparkSession,
+    url: str,
+    target: str,
+    user: str | None = None,
+    password_file: str | None = None,
+    schema: str = Database.schema,
+    keep_deleted: bool = False,
+    connections: int = Database.connections,
+    columns: Mapping[str, str] | None = None,
+    step_prefix: str = SYSTEM_PREFIX,
+) -> DataFrame:
+    """Repair in a mirror what follow_database cannot see: deletions, overdue commits and silent updates.
+
+    With ``keep_deleted``, rows that the database no longer has are reported and stay in the mirror.
+    """
+    layout = Layout(columns or {}, step_prefix)
+    database = Database(url, user, _password(password_file), schema, connections, layout=layout)
+    return Mirror(spark, database, target).reconcile(keep_deleted)
+
+
 def enqueue_in_database(
     spark: SparkSession,
     source: str,
@@ -137,6 +158,11 @@ def adopt_history(
     return step_census(history.workflows, history.steps)
 
 
+def follow_history(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Bring a lookup store up to date with a history that jobs write to, such as a mirror, and say what that took."""
+    return spark.createDataFrame([(serving.catch_up(Workspace(spark, source, target)),)], "store STRING")
+
+
 def read_workflow(spark: SparkSession, store: str, workflow_id: str, max_depth: int = 0) -> DataFrame:
     """One workflow's steps, and those of its children down to a depth, from a store that build_lookup_store made."""
     workflows, steps = LookupStore(spark, store).tree(workflow_id, max_depth)
@@ -165,8 +191,8 @@ def _add_options(parser: argparse.ArgumentParser, query: Callable[..., DataFrame
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command over a workflow history."""
     parser = argparse.ArgumentParser(prog="wakeline", description="Reports and jobs over workflow histories.")
-    transfers = [import_exports, import_database, follow_database, enqueue_in_database, adopt_history]
-    run_command(parser, [*catalog().values(), *transfers, read_workflow], arguments)
+    transfers = [import_exports, import_database, follow_database, reconcile_database, enqueue_in_database]
+    run_command(parser, [*catalog().values(), *transfers, adopt_history, follow_history, read_workflow], arguments)
 
 
 def run_command(
