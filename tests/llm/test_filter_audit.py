@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from tests.llm.texts import ODD_TEXTS, documents, prose
 from wakeline.llm import expected, queries
-from wakeline.llm.filter_audit import audit_filters, summed_outcomes
+from wakeline.llm.filter_audit import audit_filters, cheapest_orders, summed_outcomes
 from wakeline.llm.text_filters import failures, measure_texts
 
 
@@ -46,6 +46,13 @@ def test_every_step_of_every_order_matches_brute_force(spark, letters):
     assert audit_filters(table.limit(0), fails, "mask").collect() == []
 
 
+def test_the_cheapest_order_weighs_what_a_filter_removes_against_its_cost(spark):
+    rows = spark.range(110).withColumn("lang", F.when(F.col("id") < 100, "en"))
+    audit = audit_filters(rows, {"A": F.col("id") < 10, "B": F.col("id") < 90}, "lang")
+    found = cheapest_orders(audit, {"A": 1, "B": 2}).collect()
+    assert sorted(map(tuple, found)) == [("", "AB", 30, 30), ("en", "BA", 100 * 2 + 10, 100 + 90 * 2)]
+
+
 def test_huge_counts_do_not_carry_into_their_neighbours():
     most = (2**63 - 1) // 120
     outcomes = summed_outcomes([0b00001], [most], 5)

@@ -19,6 +19,9 @@ from wakeline.llm import queries, tasks
         queries.token_counts,
         queries.similar_embeddings,
         queries.license_findings,
+        queries.repaired_conversations,
+        queries.filter_interactions,
+        queries.byte_pair_digests,
     ],
 )
 def test_repeated_tasks_give_the_same_rows_and_nothing_rests_on_an_executor(

@@ -63,6 +63,18 @@ class Repair:
             F.when(is_old, F.col("turn")).alias("source_turn"),
         )
 
+    def deleted(self) -> DataFrame:
+        """The rows that :meth:`turns` leaves out: the id, their old ``turn``, ``role``, ``text`` and the ``reason``.
+
+        That is the row's fault, or ``out_of_turn`` for a sound row that was cheaper to delete than to fit in.
+        """
+        goes = F.filter("edits", lambda edit: edit["edit"] == DELETE)
+        fault = F.substr("faults", F.col("offset") + 1, F.lit(1))
+        reason = F.coalesce(*(F.when(fault == letter, name) for name, letter in _FAULTS.items()), F.lit("out_of_turn"))
+        edits = self.chunks.select("first_place", "faults", F.inline(goes))
+        edits = edits.select((F.col("first_place") + F.col("offset")).alias("place"), reason.alias("reason"))
+        return self._named(edits.join(self.rows, "place"), "turn", "role", "text", "reason")
+
     def findings(self) -> DataFrame:
         """Per conversation: ``gaps`` in its turn numbers, its ``blank``, ``duplicate`` and ``truncated`` rows,
         its ``illegal`` pairs of neighbouring roles, and the ``cost`` of the repair.

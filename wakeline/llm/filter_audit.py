@@ -57,6 +57,21 @@ def audit_filters(
     return map_tiles(masks, ["part"], F.xxhash64("part"), schema, partial(_audit_part, letters=letters))
 
 
+def cheapest_orders(audit: DataFrame, costs: Mapping[str, float]) -> DataFrame:
+    """Per ``part`` of an audit, the ``filter_order`` that takes the least ``work``, beside the ``most_work`` of any.
+
+    All orders keep the same documents, but a filter is spared those removed before it. ``costs`` tells what each
+    filter costs per document; one that it leaves out is free. A tie goes to the order that sorts first.
+    """
+    letter = F.substr("filter_order", "step", F.lit(1))
+    cost = F.coalesce(*(F.when(letter == name, float(value)) for name, value in costs.items()), F.lit(0.0))
+    # Decimals add up to the same in any order, so ties do not depend on the partitioning.
+    work = F.sum(((F.col("kept") + F.col("removed")) * cost).cast("decimal(38, 9)")).cast("double")
+    orders = audit.groupBy("part", "filter_order").agg(work.alias("work"))
+    least, most = F.min(F.struct("work", "filter_order")).alias("least"), F.max("work").alias("most_work")
+    return orders.groupBy("part").agg(least, most).select("part", "least.filter_order", "least.work", "most_work")
+
+
 @cache
 def packed_outcomes(mask: int, filters: int) -> int:
     """What one document of this mask adds to each outcome of each step of each order, as one integer."""
