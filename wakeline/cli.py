@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.functions.steps import SYSTEM_PREFIX
-from wakeline.jobs import dispatch, imports, serving
+from wakeline.jobs import deadlines, dispatch, imports, serving, steering
 from wakeline.jobs.mirror import Mirror
 from wakeline.operators.links import step_census
 from wakeline.queries.catalog import catalog
@@ -21,6 +21,8 @@ from wakeline.sources.database import Database
 from wakeline.sources.history import Workspace
 from wakeline.sources.layout import Layout
 from wakeline.sources.lookup_store import LookupStore
+from wakeline.sources.streams import follow
+from wakeline.streaming.relay import relay_requests
 
 
 class _Pairs(argparse.Action):
@@ -146,6 +148,60 @@ def enqueue_in_database(
     return dispatch.enqueue_in_database(space, space.source.requests, database)
 
 
+def relay_to_database(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    inbox: str,
+    url: str,
+    user: str | None = None,
+    password_file: str | None = None,
+    schema: str = Database.schema,
+    connections: int = Database.connections,
+    columns: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Enqueue the requests that have reached a folder since the last run, but no id that has ever been used."""
+    database = Database(url, user, _password(password_file), schema, connections, layout=Layout(columns or {}))
+    job = relay_requests(Workspace(spark, source, target), follow(spark, inbox, "dispatch_requests"), database)
+    job.catch_up()
+    return job.result()
+
+
+def steer_in_database(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    run_id: str,
+    url: str,
+    user: str | None = None,
+    password_file: str | None = None,
+    schema: str = Database.schema,
+    connections: int = Database.connections,
+    columns: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Apply the source's new cancel and resume calls to the application's own database, each once."""
+    database = Database(url, user, _password(password_file), schema, connections, layout=Layout(columns or {}))
+    space = Workspace(spark, source, target)
+    return steering.steer_in_database(space, space.source.calls, database, run_id)
+
+
+def expire_in_database(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    now: datetime,
+    url: str,
+    user: str | None = None,
+    password_file: str | None = None,
+    schema: str = Database.schema,
+    connections: int = Database.connections,
+    columns: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Cancel in the application's own database what the source, such as its mirror, shows to be past a deadline."""
+    database = Database(url, user, _password(password_file), schema, connections, layout=Layout(columns or {}))
+    return deadlines.expire_in_database(Workspace(spark, source, target), database, now)
+
+
 def adopt_history(
     spark: SparkSession,
     source: str,
@@ -191,8 +247,9 @@ def _add_options(parser: argparse.ArgumentParser, query: Callable[..., DataFrame
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command over a workflow history."""
     parser = argparse.ArgumentParser(prog="wakeline", description="Reports and jobs over workflow histories.")
-    transfers = [import_exports, import_database, follow_database, reconcile_database, enqueue_in_database]
-    run_command(parser, [*catalog().values(), *transfers, adopt_history, follow_history, read_workflow], arguments)
+    reads = [import_exports, import_database, follow_database, reconcile_database, adopt_history]
+    writes = [enqueue_in_database, relay_to_database, steer_in_database, expire_in_database]
+    run_command(parser, [*catalog().values(), *reads, *writes, follow_history, read_workflow], arguments)
 
 
 def run_command(

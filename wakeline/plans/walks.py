@@ -57,6 +57,28 @@ def walk_ends(pointers: DataFrame) -> DataFrame:
     )
 
 
+def least_ahead(nodes: DataFrame, value: str) -> DataFrame:
+    """For each ``node``, the least ``value`` among itself and all that its walk reaches; null if none has one.
+
+    A walk ends at a null ``target`` or at one without a row, and goes round a cycle once.
+    """
+
+    def advance(rows: DataFrame, table: DataFrame) -> DataFrame:
+        least = F.least(value, F.col("ahead")[value])
+        moved = _jump(rows.where(F.isnotnull("target")), table, "left").select(
+            "node", "ahead.target", least.alias(value), (~least.eqNullSafe(F.col(value))).alias("improved")
+        )
+        return moved.unionByName(rows.where(F.isnull("target")), allowMissingColumns=True)
+
+    start = materialize(nodes.select("node", "target", value))
+    inner, counts = materialize_counting(_pointed_at(start), improved=F.isnotnull("target"))
+    # If no node gains from the stretch beyond its own, none can gain from the stretches beyond that.
+    while counts["improved"]:
+        table, counts = materialize_counting(advance(inner, inner), improved=F.col("improved"))
+        inner = table.drop("improved")
+    return advance(start, inner).select("node", value)
+
+
 def cycle_members(pointers: DataFrame) -> DataFrame:
     """The nodes that lie on a cycle, each with the cycle's smallest node (``cycle``), its own
     distance to that node (``place``) and the cycle's ``length``.

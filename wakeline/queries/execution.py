@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.payload import Reader
-from wakeline.jobs import accounts, reductions, registry, squares, stamps, sync, ticks, updates
+from wakeline.jobs import accounts, deadlines, reductions, registry, squares, stamps, sync, ticks, updates
 from wakeline.jobs.ledger import Work
 from wakeline.operators import progress, schedules
 from wakeline.plans.folds import Reducer
@@ -136,6 +136,13 @@ def cancel_resume_workflows(
     return updates.cancel_and_resume(space, space.source.calls, run_id)
 
 
+def expire_overdue_workflows(
+    spark: SparkSession, source: str, target: str | None = None, now: datetime = SNAPSHOT
+) -> DataFrame:
+    """Cancel every live workflow that is past its own deadline or that of an ancestor, and say whose it was."""
+    return deadlines.expire(Workspace(spark, source, target), now)
+
+
 def durable_sleeps(spark: SparkSession, source: str, now: datetime = SNAPSHOT) -> DataFrame:
     """The wake-up time of every durable sleep, and which workflows are asleep or overdue."""
     history = History(spark, source)
