@@ -8,6 +8,7 @@ joined to the edits afterwards.
 from __future__ import annotations
 
 import hashlib
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,7 +21,7 @@ from wakeline.functions.times import floor_div
 from wakeline.llm.arrays import bounds_of
 from wakeline.llm.parallel_viterbi import CHUNK, best_edits, with_neighbour
 from wakeline.llm.tasks import Columns, map_batches, small_table, text_or_empty
-from wakeline.llm.turn_edits import BLANK, DELETE, DUPLICATE, INSERT, SOUND, TRUNCATED, Costs
+from wakeline.llm.turn_edits import BLANK, DELETE, DUPLICATE, INSERT, REROLE, SOUND, TRUNCATED, Costs
 from wakeline.plans.joins import lookup
 from wakeline.plans.running import running
 from wakeline.plans.scratch import materialize, materialize_result
@@ -99,15 +100,19 @@ class Repair:
         return self._named(joined, "audit")
 
     def digests(self) -> DataFrame:
-        """``repaired_sha256``, of the lines ``role:text``, for each conversation that has a turn left.
+        """Per conversation, ``repaired_sha256``, of the lines ``role:text`` of its :meth:`turns`.
 
-        SHA-256 cannot be split, so a conversation's lines pass through one task, which holds a batch at a time.
+        SHA-256 cannot be split, so a conversation's rows pass through one task, which holds a batch at a time.
+        Each chunk's edits travel just ahead of its rows and are made there, which spares the texts a join.
         """
-        line = F.concat(F.when(F.col("turn") > 0, "\n").otherwise(""), "role", F.lit(":"), "text").cast("binary")
-        lines = self.turns().select(F.col(self.id_col).alias("id"), "turn", line.alias("line"))
-        schema = f"id {lines.schema['id'].dataType.simpleString()}, repaired_sha256 string"
-        hashed = map_batches(lines.repartition("id").sortWithinPartitions("id", "turn"), schema, _hash_lines)
-        return hashed.withColumnRenamed("id", self.id_col)
+        conversation = F.col("conversation.id").alias("id")
+        new_roles = F.filter("edits", lambda edit: edit["edit"].isin(INSERT, REROLE))["new_role"].alias("new_roles")
+        scripts = self.chunks.select(conversation, F.col("first_place").alias("place"), "is_first", "audit", new_roles)
+        rows = self.rows.select(conversation, "place", "role", "text")
+        both = scripts.unionByName(rows, allowMissingColumns=True).repartition("id")
+        ordered = both.sortWithinPartitions("place", F.isnull("audit")).drop("place")
+        schema = f"id {rows.schema['id'].dataType.simpleString()}, repaired_sha256 string"
+        return map_batches(ordered, schema, _hash_edited).withColumnRenamed("id", self.id_col)
 
     def report(self, ids: DataFrame | None = None) -> DataFrame:
         """Findings, audit and digest of each conversation, or of each one in ``ids`` even if it has no rows."""
@@ -193,14 +198,34 @@ def _chunks(rows: DataFrame, chunk_rows: int) -> DataFrame:
     return lookup(chunks, spans.where("first < last"), "conversation", "chunk").withColumns(ends).drop("first", "last")
 
 
-def _hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    ids, hashes = [], []
+class _Transcript:
+    """The running digest of one conversation's lines."""
+
+    def __init__(self, conversation: object) -> None:
+        self.conversation, self.hash, self._separator = conversation, hashlib.sha256(), ""
+
+    def add(self, role: str, text: str) -> None:
+        self.hash.update(f"{self._separator}{role}:{text}".encode())
+        self._separator = "\n"
+
+
+def _hash_edited(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def columns(finished: list[_Transcript]) -> Columns:
+        return [one.conversation for one in finished], [one.hash.hexdigest() for one in finished]
+
+    transcripts, edits, roles = [], deque(), deque()
     for batch in batches:
-        for conversation, turn, line in zip(*(column.to_pylist() for column in batch.columns)):
-            if turn == 0:
-                ids.append(conversation)
-                hashes.append(hashlib.sha256())
-            hashes[-1].update(line)
-        yield ids[:-1], [done.hexdigest() for done in hashes[:-1]]
-        ids, hashes = ids[-1:], hashes[-1:]
-    yield ids, [done.hexdigest() for done in hashes]
+        for conversation, is_first, audit, new_roles, role, text in zip(*batch.to_pydict().values()):
+            if is_first:
+                transcripts.append(_Transcript(conversation))
+            if audit is not None:
+                edits.extend(audit)
+                roles.extend(new_roles)
+            elif (edit := edits.popleft()) != DELETE:
+                transcripts[-1].add(roles.popleft() if edit == REROLE else role, text)
+            while edits and edits[0] == INSERT:
+                edits.popleft()
+                transcripts[-1].add(roles.popleft(), "")
+        yield columns(transcripts[:-1])
+        transcripts = transcripts[-1:]
+    yield columns(transcripts)
