@@ -11,9 +11,11 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import assert_same_rows
 from tests.rows import step, table, text, tuples, workflow, write_history
 from wakeline.jobs.typed_tables import read_typed, write_typed_tables
-from wakeline.operators.payload_schemas import all_payloads, schemas, with_places
+from wakeline.operators import payload_schemas, schema_drift, typed_payloads
+from wakeline.operators.payload_schemas import all_payloads, merged_places, schemas, with_places
 from wakeline.queries.payloads import TAG_READERS
 from wakeline.sources.history import Workspace
 
@@ -68,6 +70,41 @@ def test_schemas_equal_those_of_plain_recursion(spark):
     }
 
 
+def test_outlines_give_the_schemas_of_the_payloads_themselves(spark):
+    dice = random.Random(2)
+    scalars = ["-0", "7", "1.0", "-2.5E+3", "1e5", "true", "false", "null", "9" * 18, "8" * 19, "9" * 19, "1" * 1200]
+    scalars += [str(sign * 2**63 + offset) for sign in (1, -1) for offset in (-1, 0)]
+    scalars += [r'"\u007e:a"', r'"~\u0074x"', r'"\u007E\u0075"', r'"~\\"', r'"~\""', r'"\\u007e:"', r'"~\ud83d\ude00"']
+    scalars += ['"~"', '"1.5"', '"false"', r'"a\":"', r'"\u0002\u0003"', '"[0,0]"', '"{},{}]"', '"~: "']
+    texts = [form.replace("@", one) for one in scalars for form in ("@", "[@, @ ,0,0.5]", '{"":@,@ :[{@:@},{@:@}]}')]
+    texts += [json.dumps([random_value(dice, 1)] * 2 + [random_value(dice)], indent=n % 2 or None) for n in range(200)]
+    texts += ["", "01", "1.", "1 2", "[1,1,]", '"a\tb"', r'"\x"', '{"a":1,"a":1}', "[" * 1100 + "1,2.5" + "]" * 1100]
+    texts += [text([{"n": n, "half": n / 2} for n in range(20_000)] + [{"n": None}])]
+    rows = [workflow(f"{n}/{k}", class_name=str(n), output=one) for n, one in enumerate(texts) for k in range(2)]
+    payloads = all_payloads(table(spark, "workflow_status", rows), table(spark, "operation_outputs", []))
+    counted = payload_schemas.counted_places(payload_schemas.with_outlines(payloads))
+    assert_same_rows(schemas(counted), schemas(with_places(payloads)))
+
+
+def test_payloads_that_differ_only_in_their_values_are_walked_once(spark, history, target, monkeypatch):
+    def counting(walked, *arguments):
+        walks.append(walked.count())
+        return merged_places(walked, *arguments)
+
+    walks = []
+    for module in (payload_schemas, typed_payloads, schema_drift):
+        monkeypatch.setattr(module, "merged_places", counting)
+    outputs = [{"~:id": f"~u{n}", "~:paid": n % 2 == 0, "~:lines": [n / 7] * (1 + n % 9), "~:n": n} for n in range(300)]
+    workflows = [workflow(str(n), output=text(output)) for n, output in enumerate([*outputs, {"~:n": "many"}])]
+    space = Workspace(spark, history(workflow_status=workflows), target)
+    found = write_typed_tables(space, TAG_READERS).where("path IN ('$.~:n', '$.~:lines[]')")
+    assert tuples(found, "kinds", "payloads") == [(["float"], 300), (["integer", "string"], 301)]
+    assert read_typed(spark, target, "app", "job", "output").select("value.id").distinct().count() == 301
+    whole = schema_drift.release_schemas(space.source.workflows, space.source.steps).where("size(path) = 0")
+    assert tuples(whole, "payloads", "objects") == [(301, 301)]
+    assert walks == [2, 2, 2]
+
+
 @pytest.fixture(scope="module")
 def typed(spark, tmp_path_factory) -> Workspace:
     usual = {

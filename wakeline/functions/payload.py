@@ -37,6 +37,20 @@ _END_MARK = "end of payload 5f0c1e"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _FEW_BRACKETS = 8
 
+# A field name, a string, a number with a fraction, an integer that surely fits 64 bits, or another scalar.
+# The groups hold what an outline keeps of it.
+_OUTLINED = (
+    rf"({_STRING}\s*+:)"
+    r'|("(?:(?:~|\\u007[eE])(?:[^"\\]|\\u....|\\.))?)(?:[^"\\]++|\\.)*+(")'
+    r"|-?[0-9]++(\.)[-+0-9eE]++"
+    r"|-?[1-8]?[0-9]{1,18}(?![0-9eE])"
+    r"|([-0-9][-+0-9eE]*+|false)"
+)
+# What is kept stands between two control characters, which no JSON text holds, until it is a scalar again.
+_PLAINEST = {"\x02\x03": "0", "\x02.\x03": "0.5", "\x02false": "true", "\x02": "", "\x03": ""}
+# A scalar or a flat object, and the copies that follow it in an array.
+_REPEATED = rf'({_STRING}|[-+.\w]++|\{{(?:[^"\[{{}}]++|{_STRING})*+\}})(?:,\s*+\1(?=\s*+[,\]]))*+'
+
 
 def format_name(serialization: Column | str = "serialization") -> Column:
     """The format of a row's payloads. A row that names none is in the standard one."""
@@ -190,6 +204,18 @@ def depth_bound(text: Column | str) -> Column:
     return F.when(count <= _FEW_BRACKETS, count).otherwise(F.aggregate(brackets, start, follow)["deepest"])
 
 
+def outline(text: Column | str) -> Column:
+    """A plainer payload with the same paths and kinds of values as a readable text.
+
+    Strings keep only their prefix, numbers only their kind, and an array's runs of equal flat elements only
+    one of them. So payloads that differ in their values alone mostly have one outline.
+    """
+    marked = F.regexp_replace(text, _OUTLINED, "\x02$1$2$3$4$5\x03")
+    for kept, scalar in _PLAINEST.items():
+        marked = F.replace(marked, F.lit(kept), F.lit(scalar))
+    return F.regexp_replace(marked, _REPEATED, "$1")
+
+
 def unfold(first: Column, expand: Callable[[Column], Column], levels: Column) -> Column:
     """An array of ``first`` and all that ``expand`` reaches from it in ``levels`` steps, by level.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions import payload
 from wakeline.functions.text import fingerprint
-from wakeline.operators.payload_schemas import SOURCE, all_payloads, schemas, with_places
+from wakeline.operators.payload_schemas import SOURCE, all_payloads, counted_places, schemas, with_outlines
 from wakeline.operators.typed_payloads import MOST_PLACES, Shape, shapes
 from wakeline.plans.joins import lookup
 from wakeline.plans.scratch import materialize, scratch_folder, scratch_scope
@@ -32,14 +32,16 @@ def write_typed_tables(
     tells the table of each source; see :func:`read_typed`. Unreadable payloads go to quarantine. ``readers`` has
     the caller's readers for the contents of tags.
     """
-    walked = materialize(with_places(all_payloads(space.source.workflows, space.source.steps)))
+    outlined = materialize(with_outlines(all_payloads(space.source.workflows, space.source.steps)))
     ids = [*SOURCE, "workflow_id", "function_id"]
     reason = F.when(payload.format_name() != payload.FORMAT, "foreign_format").otherwise("invalid_json")
-    unreadable = walked.where(F.isnull("places")).withColumns({"format_name": payload.format_name(), "reason": reason})
+    why = {"format_name": payload.format_name(), "reason": reason}
+    unreadable = outlined.where(F.isnull("outline")).withColumns(why)
     space.quarantine("unreadable_payloads").replace(unreadable.select(*ids, "text", "format_name", "reason"))
 
+    walked = materialize(counted_places(outlined))
     found = materialize(shapes(walked, SOURCE, most_places))
-    texts = walked.where(F.isnotnull("places")).select(*ids, "text")
+    texts = outlined.where(F.isnotnull("outline")).select(*ids, "text")
     by_table = _sorted_into_tables(texts, found)
 
     @inheritable_thread_target(space.spark)

@@ -1,7 +1,10 @@
 """Discovering the fields and types of schemaless payloads.
 
-Every payload is walked inside its own row and reduced to its distinct *places*, each a path with the kind of
+A payload is walked inside its own row and reduced to its distinct *places*, each a path with the kind of
 value found there. A schema is the union of such sets, so partial schemas merge in any order, before the shuffle.
+
+The walk is dear, and places do not depend on values. So every payload is first cut down to its outline, and
+equal outlines are counted and walked once.
 """
 
 from __future__ import annotations
@@ -16,7 +19,8 @@ from wakeline.functions.payload import STRING_KINDS, TAG, WRAPPED_SCALAR
 from wakeline.functions.steps import is_user_step
 from wakeline.operators import oversized
 from wakeline.operators.oversized import Number, parse
-from wakeline.plans.joins import lookup
+from wakeline.plans.joins import lookup, shuffle_partitions
+from wakeline.plans.scratch import materialize
 
 SOURCE = ["class_name", "workflow_name", "source"]
 ELEMENT = "[]"
@@ -121,12 +125,33 @@ def with_places(payloads: DataFrame) -> DataFrame:
     return walked.unionByName(oversized.expand(copied, "copy", _PLACES, _oversized_places))
 
 
+def with_outlines(payloads: DataFrame) -> DataFrame:
+    """Add each ``text``'s ``outline``, which has the same places; null if the text is unreadable."""
+    usual, large = oversized.split(payloads, "text")
+    outlined = usual.withColumn("outline", payload.outline(payload.if_readable("text")))
+    return outlined if large is None else outlined.union(large.withColumn("outline", payload.outline("text")))
+
+
+def counted_places(outlined: DataFrame, by: Sequence[str] = SOURCE) -> DataFrame:
+    """Per ``by`` and outline from :func:`with_outlines`, its ``places`` and how many payloads are ``alike`` in it."""
+    counted = materialize(outlined.groupBy(*by, F.col("outline").alias("text")).agg(F.count("*").alias("alike")))
+    # Outlines compress so well that the size of their files would give the walk too few tasks.
+    spread = counted.where(F.isnotnull("text")).repartition(shuffle_partitions(counted), *by, "text")
+    return with_places(spread.withColumn("serialization", F.lit(payload.FORMAT))).select(*by, "places", "alike")
+
+
+def count_payloads(condition: Column) -> Column:
+    """An aggregate for :func:`merged_places`: how many payloads give a ``kind`` that meets the condition."""
+    return F.sum(F.when(condition, F.col("alike")).otherwise(0))
+
+
 def merged_places(walked: DataFrame, by: Sequence[str], path: Column, *totals: Column) -> DataFrame:
     """Per ``by`` and ``path``, its ``kinds``, ``payloads`` and ``merged_kind``, and whether it is ever ``wrapped``.
 
     ``path`` is an array with what stands for each of a row's places. ``totals`` are further aggregates of
-    ``kind``, which each payload gives once per path and kind.
+    ``kind``, which each row gives once per path and kind. A row stands for ``alike`` payloads, or else for one.
     """
+    alike = F.col("alike") if "alike" in walked.columns else F.lit(1).alias("alike")
     once = F.transform(F.array_distinct(path), lambda one: F.struct(one.alias("path"), F.lit(None).alias("kind")))
     each = F.zip_with(path, "places.kind", lambda one, kind: F.struct(one.alias("path"), kind.alias("kind")))
     real = F.array_remove("kinds", "null")
@@ -136,11 +161,11 @@ def merged_places(walked: DataFrame, by: Sequence[str], path: Column, *totals: C
         .otherwise("conflict")
     )
     return (
-        walked.select(*by, F.inline(F.concat(once, each)))
+        walked.select(*by, alike, F.inline(F.concat(once, each)))
         .groupBy(*by, "path")
         .agg(
             F.sort_array(F.collect_set(F.nullif("kind", F.lit(WRAPPER)))).alias("kinds"),
-            F.count_if(F.isnull("kind")).alias("payloads"),
+            count_payloads(F.isnull("kind")).alias("payloads"),
             (F.count_if(F.col("kind") == WRAPPER) > 0).alias("wrapped"),
             *totals,
         )
@@ -149,7 +174,7 @@ def merged_places(walked: DataFrame, by: Sequence[str], path: Column, *totals: C
 
 
 def schemas(walked: DataFrame, by: Sequence[str] = SOURCE) -> DataFrame:
-    """The schemas of rows from :func:`with_places`, with each path as text such as ``$[].~:lines[]``.
+    """The schemas of rows with ``places``, with each path as text such as ``$[].~:lines[]``.
 
     Nulls aside, ``merged_kind`` is a path's only kind, ``float`` for integers and floats, or else ``conflict``.
     """

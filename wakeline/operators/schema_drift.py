@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 from wakeline.functions.payload import TAG
 from wakeline.functions.status import is_live
 from wakeline.functions.text import is_true
-from wakeline.operators.payload_schemas import SOURCE, all_payloads, merged_places, with_places
+from wakeline.operators.payload_schemas import (
+    SOURCE,
+    all_payloads,
+    count_payloads,
+    counted_places,
+    merged_places,
+    with_outlines,
+)
 from wakeline.plans.joins import lookup
 from wakeline.plans.scratch import materialize
 
@@ -29,9 +36,10 @@ def release_schemas(workflows: DataFrame, steps: DataFrame) -> DataFrame:
 
     ``objects`` counts the payloads that have an object there, and so could have fields below it.
     """
-    walked = with_places(all_payloads(workflows, steps, "app_version"))
-    objects = F.count_if(F.col("kind") == "object").alias("objects")
-    merged = merged_places(walked, [*SOURCE, "app_version"], F.col("places.steps"), objects)
+    by = [*SOURCE, "app_version"]
+    walked = counted_places(with_outlines(all_payloads(workflows, steps, "app_version")), by)
+    objects = count_payloads(F.col("kind") == "object").alias("objects")
+    merged = merged_places(walked, by, F.col("places.steps"), objects)
     return merged.select(F.struct(*SOURCE).alias("origin"), "app_version", "path", "kinds", "payloads", "objects")
 
 
