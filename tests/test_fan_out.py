@@ -7,7 +7,7 @@ from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
-from tests.rows import at, frame, step, tuples
+from tests.rows import at, frame, step, tuples, workflow
 from wakeline.functions import payload
 from wakeline.jobs import accounts
 from wakeline.jobs.fan_out import FanOut, aggregates, in_item_order, numbered, scatter_gather
@@ -15,6 +15,7 @@ from wakeline.jobs.ledger import Step, column_work
 from wakeline.plans.folds import Reducer
 from wakeline.queries import execution, trees, upkeep
 from wakeline.sources.history import History, Workspace
+from wakeline.sources.table import Table
 
 
 def measure_lines(spark, space, **changes):
@@ -54,6 +55,21 @@ def test_a_recorded_result_counts_however_deep_the_rest_of_it_is(spark, history,
     assert tuples(parents.where("workflow_id = 'p'"), "status", "replayed_children", "longest") == [("SUCCESS", 1, 9)]
 
 
+def test_new_runs_are_written_beside_a_history_without_a_shuffle(no_broadcast, history, target, monkeypatch, capsys):
+    def explained(table, kind, rows, *arguments):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        return commit(table, kind, rows, *arguments)
+
+    plans, commit = [], Table._commit
+    monkeypatch.setattr(Table, "_commit", explained)
+    source = history(workflow_status=[workflow("other")], operation_outputs=[step("other", 0)])
+    measure_lines(no_broadcast, Workspace(no_broadcast, source, target))
+    stored = History(no_broadcast, target)
+    assert (stored.workflows.count(), stored.steps.count()) == (8, 19)
+    assert ["Exchange" in plan for plan in plans] == [False] * 5
+
+
 def test_accounts_are_reviewed_once_and_leave_a_sound_history(spark, history, target, written, monkeypatch):
     lines = [(30, 7, datetime(1999, 1, 2, 23)), (30, 7, None), (30, 8, None), (9, 8, None), (9, None, None)]
     orders = [(30, 1), (9, 1), (100, 1), (20, 1), (5, None), (6, 3)]

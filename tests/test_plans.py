@@ -13,7 +13,7 @@ from tests.compare import assert_same_rows
 from tests.rows import frame, tuples
 from wakeline.plans.cycles import links_on_cycles
 from wakeline.plans.intervals import best_containing_span, containing_spans
-from wakeline.plans.joins import balanced_join, lookup, narrowed
+from wakeline.plans.joins import balanced_join, lookup, narrowed, overlap
 from wakeline.plans.quantiles import exact_percentiles
 from wakeline.plans.running import as_of_join, ranked, running
 from wakeline.plans.scratch import materialize_counting, shared_folder
@@ -71,6 +71,20 @@ def test_narrowing_keeps_every_match_and_needs_small_keys(spark, no_broadcast):
     assert kept(spark, spark.range(1_000_000).toDF("key")).count() == kept(no_broadcast, few).count() == 2_000_000
 
 
+def test_the_overlap_with_a_large_batch_holds_every_match(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+
+    def keyed(first: int, end: int, *more):
+        keys = session.range(first, end).union(frame(session, "id BIGINT", [(key,) for key in more]))
+        return keys.select("id", F.explode(F.lit([1, 2])).alias("part"))
+
+    table, keys = keyed(0, 5_000, None), ["id", "part"]
+    assert overlap(table, keyed(5_000, 9_000), keys).isEmpty()
+    assert_same_rows(overlap(table, keyed(4_998, 9_000, None, 4_998), keys), keyed(4_998, 5_000, None))
+    assert_same_rows(overlap(table, keyed(1_000, 9_000), keys), table)
+
+
 @pytest.mark.parametrize("inclusive", [True, False])
 def test_running_folds_cross_block_borders(spark, inclusive):
     dice = random.Random(1)

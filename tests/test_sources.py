@@ -64,6 +64,24 @@ def test_an_unfinished_write_leaves_the_table_as_it_was(spark, target, pairs):
     assert tuples(stored.read()) == [("b", 2)]
 
 
+def test_no_reader_sees_rows_before_they_pass_their_check(spark, target, pairs):
+    def in_any_file():
+        return tuples(spark.read.option("recursiveFileLookup", "true").parquet(target))
+
+    def positive(rows):
+        assert in_any_file() == tuples(stored.read()) == [("a", 1)]
+        if not rows.where("n < 0").isEmpty():
+            raise ValueError("negative")
+
+    stored = Table(spark, target, ["key"])
+    stored.append(pairs(("a", 1)))
+    with pytest.raises(ValueError, match="negative"):
+        stored.append(pairs(("b", -2)), "second", positive)
+    assert tuples(stored.append(pairs(("b", 2)), "second", positive)) == [("b", 2)]
+    assert in_any_file() == tuples(Table(spark, target).read()) == [("a", 1), ("b", 2)]
+    assert len(list(Path(target).iterdir())) == 2
+
+
 def hard_texts(count: int) -> list[str | None]:
     """Made-up strings of the characters that text formats stumble over."""
     dice = random.Random(1)

@@ -24,7 +24,7 @@ def _review_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
     result = {
         "~:lines": F.count("*"),
         "~:suppliers": F.sort_array(F.collect_set("l_suppkey")),
-        "~:shipped": payload.with_tag(_DATE_TAG, F.max("l_shipdate").cast("date").cast("string")),
+        "~:shipped": payload.with_tag(_DATE_TAG, F.max(F.col("l_shipdate").cast("date")).cast("string")),
     }
     own_lines = narrowed(lines.withColumnRenamed("l_orderkey", "o_orderkey"), orders, ["o_orderkey"])
     reviews = own_lines.groupBy("o_orderkey").agg(payload.write_object(result).alias("output"))
@@ -71,7 +71,7 @@ def review_accounts(space: Workspace, now: datetime) -> DataFrame:
         payload.write_object({"~:customer": F.col("c_custkey")}).alias("input"),
         instant(now).alias("requested_at"),
     )
-    items = numbered(orders.where(F.isnotnull("parent_id")), "o_orderkey").withColumns(
+    items = numbered(orders.where(F.isnotnull("parent_id")).drop("o_custkey"), "o_orderkey").withColumns(
         {
             "workflow_id": F.concat_ws("|", "parent_id", "o_orderkey"),
             "input": payload.write_object({"~:order": F.col("o_orderkey")}),

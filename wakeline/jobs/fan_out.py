@@ -75,6 +75,8 @@ def scatter_gather(
     """
     ledger, statuses = space.copy_of(STEPS, or_empty=True), space.copy_of(WORKFLOWS, or_empty=True)
     children = materialize(_child_outcomes(run_step(items, ledger, fan_out.step, now), fan_out))
+    origin = {"parent_workflow_id": F.col("parent_id"), "workflow_key": F.lit(fan_out.child_key)}
+    children = children.withColumns(origin)
     parents = materialize(_parent_outcomes(parents, children, fan_out))
     ledger.insert_missing(step_rows(_parent_steps(parents, children, fan_out), now))
     finish(statuses, with_children(parents, children), now)
@@ -88,8 +90,6 @@ def _child_outcomes(children: DataFrame, fan_out: FanOut) -> DataFrame:
     error = F.coalesce(oversized.if_readable("error"), payload.write_error("no result"))
     return valued.withColumns(
         {
-            "parent_workflow_id": F.col("parent_id"),
-            "workflow_key": F.lit(fan_out.child_key),
             "status": F.when(has_value, SUCCESS).otherwise(ERROR),
             "output": F.when(has_value, F.col("output")),
             "error": F.when(~has_value, error),

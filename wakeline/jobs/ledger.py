@@ -11,6 +11,7 @@ import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from wakeline.functions import payload
 from wakeline.functions.text import column
 from wakeline.functions.times import epoch_ms
-from wakeline.plans.joins import narrowed
+from wakeline.plans.joins import overlap
 from wakeline.plans.scratch import materialize_counting
 from wakeline.sources.table import Table
 
@@ -108,15 +109,15 @@ def _results(steps: DataFrame) -> DataFrame:
     return steps.select("workflow_id", F.struct(*_RESULT).alias("_result"))
 
 
-def _one_per_item(results: DataFrame, items: DataFrame, step: Step) -> DataFrame:
-    """The results, in a plan that fails, and so commits nothing, unless each item has exactly one."""
-    both = results.select("workflow_id", F.struct("*").alias("result")).unionByName(
-        items.select("workflow_id"), allowMissingColumns=True
-    )
-    given, asked = F.count("result"), F.count_if(F.isnull("result"))
+def _require_one_per_item(items: DataFrame, step: Step, results: DataFrame) -> None:
+    """Fail unless each item has exactly one result. Only the ids are shuffled for this."""
+    sides = (results, True), (items, False)
+    answered, wanted = (rows.select("workflow_id", F.lit(is_result).alias("is_result")) for rows, is_result in sides)
+    given, asked = F.count_if("is_result"), F.count_if(~F.col("is_result"))
     complaint = F.format_string("%s gave %s results for %s items %s", F.lit(step.name), given, asked, "workflow_id")
-    checked = F.when((given == 1) & (asked == 1), F.first("result", True)).otherwise(F.raise_error(complaint))
-    return both.groupBy("workflow_id").agg(checked.alias("result")).select("result.*")
+    fault = F.when((given != 1) | (asked != 1), complaint).alias("fault")
+    faults = answered.union(wanted).groupBy("workflow_id").agg(fault).where(F.isnotnull("fault"))
+    faults.select(F.raise_error(F.col("fault"))).collect()
 
 
 def record_step(items: DataFrame, ledger: Table, step: Step, now: datetime | None = None, label: str = "") -> DataFrame:
@@ -126,9 +127,9 @@ def record_step(items: DataFrame, ledger: Table, step: Step, now: datetime | Non
     """
     if (written := ledger.written(label)) is not None:
         return written
-    done = _one_per_item(step.work(items), items, step)
-    done = done.withColumns({"function_id": F.lit(step.function_id), "function_name": F.lit(step.name)})
-    return ledger.append(step_rows(done if step.keep_output else done.drop("output"), now), label)
+    done = step.work(items).withColumns({"function_id": F.lit(step.function_id), "function_name": F.lit(step.name)})
+    rows = step_rows(done if step.keep_output else done.drop("output"), now)
+    return ledger.append(rows, label, partial(_require_one_per_item, items, step))
 
 
 def run_step(items: DataFrame, ledger: Table, step: Step, now: datetime | None = None, label: str = "") -> DataFrame:
@@ -140,7 +141,7 @@ def run_step(items: DataFrame, ledger: Table, step: Step, now: datetime | None =
     Work that leaves out, repeats or invents an item fails the step before anything is recorded.
     """
     recorded = ledger.read(before=label).where(F.col("function_id") == step.function_id)
-    known = items.join(_results(narrowed(recorded, items, ["workflow_id"])), "workflow_id", "left")
+    known = items.join(_results(overlap(recorded, items, ["workflow_id"])), "workflow_id", "left")
     is_new = F.isnull("_result")
     known, counts = materialize_counting(known, new=is_new)
     results = known.where(~is_new).withColumn("replayed", F.lit(True))

@@ -13,7 +13,7 @@ from wakeline.functions.text import any_null, class_name, is_blank, is_true, wor
 from wakeline.functions.times import instant
 from wakeline.operators import oversized
 from wakeline.operators.dispatch import first_requests
-from wakeline.plans.joins import narrowed
+from wakeline.plans.joins import narrowed, overlap
 from wakeline.plans.scratch import materialize
 from wakeline.sources.history import Workspace
 from wakeline.sources.schemas import conform
@@ -79,13 +79,14 @@ def as_status_rows(runs: DataFrame, created_at: Column, updated_at: Column) -> D
 
 def with_children(parents: DataFrame, children: DataFrame) -> DataFrame:
     """Parents and their children as one set of runs. An id that was also requested counts as a parent."""
-    only_children = children.join(parents.select("workflow_id"), "workflow_id", "left_anti")
+    requested = overlap(parents.select("workflow_id"), children, ["workflow_id"])
+    only_children = children.join(requested, "workflow_id", "left_anti")
     return parents.unionByName(only_children, allowMissingColumns=True)
 
 
 def finish(statuses: Table, runs: DataFrame, now: datetime) -> None:
     """Write the outcome of runs, and the parent of those that name one. Finished rows stay as they are."""
-    stored = narrowed(statuses.read(), runs, ["workflow_id"])
+    stored = overlap(statuses.read(), runs, ["workflow_id"])
     known = stored.select("workflow_id", is_terminal().alias("finished"), F.col("parent_workflow_id").alias("parent"))
     rows = (
         conform(as_status_rows(runs, F.least("requested_at", instant(now)), instant(now)), stored.schema)
