@@ -135,3 +135,10 @@ def test_state_is_kept_in_rocksdb_and_the_session_is_left_alone(spark, history,
     streams.stream_latest_events(spark, history(event_log=[event(1, "w", "key", "1")]), target)
     assert list(Path(target, "checkpoints").rglob("*.changelog"))
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
+
+
+def test_a_state_store_reserves_no_disk_beyond_what_it_holds(spark, history, target):
+    streams.stream_timeouts(spark, history(status_feed=[started(1, 10)]), target)
+    local = Path(spark._jvm.org.apache.spark.util.Utils.getLocalDir(spark._jsc.getConf()))
+    manifests = [path.stat() for path in local.rglob("MANIFEST-*")]
+    assert manifests and all(512 * file.st_blocks - file.st_size < 2**20 for file in manifests)

stream_timeouts: stop state stores from reserving disk they never use

Symptom: stream_timeouts took over 0.30 GB of disk for a feed of 3,886 rows, and was stopped for that before its CPU could be measured.
Evidence: RocksDB preallocates the files of every state store, and there is a store per stage and partition; with only that switched off, the same feed runs to its end.
Fix: Streaming jobs turn preallocation off, unless the session sets it.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1559 -> 1013 s, shuffle 0.14 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.21 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 2593 -> 1393 s, shuffle 0.78 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.19 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1937 -> 1063 s, shuffle 0.14 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.21 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -19,6 +19,8 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Otherwise every partition's store reserves megabytes of disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 _starting = Lock()
 
