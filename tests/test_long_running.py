@@ -103,6 +103,20 @@ def test_the_stored_history_seeds_the_state_once(spark, history, inbox, target):
     assert History(spark, target).workflows.count() == 5_002
 
 
+def test_timeouts_touch_a_workflows_state_only_for_a_deadline_or_a_finish(spark, history, inbox, target):
+    idle = [change(number, scattered(number), ("ENQUEUED", "PENDING")[number % 2], 5) for number in range(2, 500)]
+    deliver(inbox, "status_feed", [started(0, 10), change(1, "done", "SUCCESS", 5), *idle])
+    job = statuses.timeouts(Workspace(spark, history(), target), follow(spark, str(inbox), "status_feed"))
+    queries = job.start("0 seconds")
+    for query in queries:
+        query.processAllAvailable()
+        query.processAllAvailable()
+        query.stop()
+    # The two workflows, one row for all other changes, and the total.
+    assert sum(state.numRowsUpdated for batch in queries[0].recentProgress for state in batch.stateOperators) == 4
+    assert tuples(job.result()) == [(scattered(0), ms(9), None)]
+
+
 def test_two_jobs_may_take_turns_on_one_ledger(spark, history, inbox, target):
     space, stream = Workspace(spark, history(), target), follow(spark, str(inbox), "dispatch_requests")
     jobs = [requests.run_once(space, stream, Step(ordinal, "echo", column_work("workflow_id"))) for ordinal in (0, 1)]

@@ -185,6 +185,16 @@ def test_a_deadline_that_moves_is_judged_by_its_earliest_value(feed):
     assert tuples(send([change(6, "other", "ENQUEUED", 30_000)])) == [("b", early, epoch_ms(at(8000)))]
 
 
+def test_changes_that_lack_an_id_a_status_or_a_deadline_only_move_the_clock(feed, logged):
+    send = feed(statuses.timeouts, "status_feed")
+    deadline = epoch_ms(at(9_000))
+    started = [change(number, name, "PENDING", 1, deadline_epoch_ms=deadline) for number, name in enumerate("ab")]
+    assert send([change(2, "b", "SUCCESS", 5), change(3, "a", "PENDING", 1)]).isEmpty()
+    assert send([*started, *started, change(4, None, "PENDING", 2, deadline_epoch_ms=0)]).isEmpty()
+    assert tuples(send([change(5, None, "ERROR", 3), change(6, "a", None, 9_001)])) == [("a", deadline, None)]
+    assert tuples(logged("timeout_alerts").changes(), "workflow_id", "batch", "action") == [("a", 2, "raised")]
+
+
 def test_an_await_may_arrive_before_its_start(feed):
     send = feed(steps.fan_in, "operation_outputs")
     assert send([step("p", 2, "SYS.getResult", "a", (1, 5), error="boom")]).isEmpty()

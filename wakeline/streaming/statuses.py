stream_timeouts: keep no state for changes that cannot affect an alert

Symptom: The stage that tracks deadlines shuffled, read and rewrote a workflow's state for every change, also for those that neither set a deadline nor finish it.
Evidence: On a feed of 383,859 rows, its second batch took in 93,466 rows and passed on 13,489.
Fix: Such changes lose their id before the aggregation, so they are summed up before the shuffle and only move the clock. The total is now told by its grouping flag, not by a missing id.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1559 -> 1013 s, shuffle 0.14 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.21 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 2593 -> 1393 s, shuffle 0.78 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.19 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1937 -> 1063 s, shuffle 0.14 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.21 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -153,20 +153,23 @@ def timeouts(space: Workspace, feed: DataFrame) -> StreamJob:
     """
     deadline, finished = F.col("deadline_epoch_ms"), F.col("finished_at_ms")
     pending_until = F.when(has_status(PENDING), deadline)
+    # A change that neither sets a deadline nor finishes only moves the clock. Without its id, it costs no state.
+    keyed = feed.withColumn("workflow_id", F.when(F.isnotnull(pending_until) | is_terminal(), F.col("workflow_id")))
     # The rollup's total, which has no id, holds the feed's clock and every hour that has a deadline.
-    states = feed.rollup("workflow_id").agg(
+    states = keyed.rollup("workflow_id").agg(
         F.min(pending_until).alias("deadline_epoch_ms"),
         F.min(F.when(is_terminal(), F.unix_millis("updated_at")).otherwise(_NEVER)).alias("finished_at_ms"),
         F.max(F.unix_millis("updated_at")).alias("clock"),
         *HourCells.bookkeeping(floor_div(pending_until, HOUR_MS)),
+        (F.grouping("workflow_id") == 1).alias("is_total"),
     )
     cells = HourCells(space, "deadline_cells", _ALERT_TIMES)
     changes = cells.watch(_alert_changes, f"workflow_id STRING, {_ALERT_TIMES}, sign BIGINT")
     alerts = ChangeLog(space, "timeout_alerts", ["workflow_id"], f"workflow_id STRING, {_ALERT_TIMES}, action STRING")
 
     def file(batch: DataFrame, number: int) -> None:
-        changed = materialize(batch.where(F.isnotnull(deadline) | F.isnull("workflow_id")))
-        total = changed.where(F.isnull("workflow_id")).select("clock", "hours").first()
+        changed = materialize(batch.where(F.isnotnull(deadline) | F.col("is_total")))
+        total = changed.where("is_total").select("clock", "hours").first()
         home = F.when(finished > deadline, floor_div(deadline, HOUR_MS))
         cells.file(changed.where(F.isnotnull("workflow_id")), home, number, *(total or ()))
 
