@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 from datetime import timedelta
 from pathlib import Path
 
@@ -117,6 +118,30 @@ def test_timeouts_touch_a_workflows_state_only_for_a_deadline_or_a_finish(spark,
     assert tuples(job.result()) == [(scattered(0), ms(9), None)]
 
 
+def second_stage(job) -> tuple[str, int]:
+    """Catches up. Gives the plan of the second stage's last batch, and the rows of state that its batches changed."""
+    queries = job.start("0 seconds")
+    try:
+        for query in queries:
+            query.processAllAvailable()
+            query.processAllAvailable()
+        changed = sum(state.numRowsUpdated for batch in queries[1].recentProgress for state in batch.stateOperators)
+        return queries[1]._jsq.explainInternal(False), changed
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def test_deadline_cells_need_no_python_and_stay_shut_when_told_nothing_new(spark, history, inbox, target):
+    job = statuses.timeouts(Workspace(spark, history(), target), follow(spark, str(inbox), "status_feed"))
+    deliver(inbox, "status_feed", [started(0, 10), change(1, "other", "ENQUEUED", 9_000)])
+    plan, changed = second_stage(job)
+    assert changed and "StateStoreSave" in plan and not re.search("Pandas|Python|Arrow", plan)
+    deliver(inbox, "status_feed", [started(0, 10)])
+    assert second_stage(job)[1] == 0
+    assert tuples(job.result()) == [(scattered(0), ms(9), None)]
+
+
 def test_two_jobs_may_take_turns_on_one_ledger(spark, history, inbox, target):
     space, stream = Workspace(spark, history(), target), follow(spark, str(inbox), "dispatch_requests")
     jobs = [requests.run_once(space, stream, Step(ordinal, "echo", column_work("workflow_id"))) for ordinal in (0, 1)]

@@ -185,6 +185,16 @@ def test_a_deadline_that_moves_is_judged_by_its_earliest_value(feed):
     assert tuples(send([change(6, "other", "ENQUEUED", 30_000)])) == [("b", early, epoch_ms(at(8000)))]
 
 
+def test_an_alert_may_come_and_go_more_than_once_within_one_hour(feed, logged):
+    send = feed(statuses.timeouts, "status_feed")
+    for number, (deadline, finish) in enumerate([(40, 30), (20, 10)]):
+        pending = change(2 * number, "a", "PENDING", 50, deadline_epoch_ms=epoch_ms(at(deadline)))
+        assert tuples(send([pending, pending]), "deadline_epoch_ms") == [(epoch_ms(at(deadline)),)]
+        assert send([pending, change(2 * number + 1, "a", "SUCCESS", finish)]).isEmpty()
+    actions = [row[1] for row in tuples(logged("timeout_alerts").changes(), "batch", "action")]
+    assert actions == ["raised", "withdrawn", "raised", "withdrawn"]
+
+
 def test_changes_that_lack_an_id_a_status_or_a_deadline_only_move_the_clock(feed, logged):
     send = feed(statuses.timeouts, "status_feed")
     deadline = epoch_ms(at(9_000))

stream_timeouts: keep deadline cells in Spark's own aggregation state

Symptom: stream_timeouts spent 78% of its CPU in Python, although few workflows have a deadline.
Evidence: Each opened cell was a pandas call that decoded and encoded its state. On a feed of 383,859 rows those three stages took 60 of 79 task seconds for 36,273 messages.
Fix: Cells are a built-in streaming aggregation, repeated messages open no cell, and alerts are derived with DataFrame operations. The state's layout changes, so a running job needs a new target.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1559 -> 1013 s, shuffle 0.14 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.21 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 2593 -> 1393 s, shuffle 0.78 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.19 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1937 -> 1063 s, shuffle 0.14 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.21 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -80,7 +80,40 @@ class HourCells:
         messages = filed.unionByName(ticks, True).unionByName(shards.where("shard = 0"), True)
         self._messages.write(messages.withColumn("clock", F.lit(now)), batch)
 
-    def watch(self, report: Callable[[Cell, Cell], pa.Table], columns: str) -> DataFrame:
+    def watch(self) -> DataFrame:
+        """A stream of all entries of the cells that a batch opens. :meth:`members` reads such a batch.
+
+        An entry tells whether it ``is_new``, and its cell's ``clock`` and ``clock_before``. A message that
+        repeats an earlier one opens no cell, so a workflow must never go back to values that it had before.
+        """
+        messages = self._messages.follow().where(F.isnotnull("hour"))
+        member = F.when(F.col("belongs") & F.isnotnull("workflow_id"), F.struct(*self._member.names[1:]))
+        tick = F.when(F.isnull("workflow_id"), F.col("clock"))
+        news = messages.withColumn("tick", tick).dropDuplicates([*CELL, "tick", *self._member.names])
+        # On a stream this is one value per batch. It only tells a batch's entries from earlier ones.
+        stamp = F.current_timestamp()
+        entry = F.struct("workflow_id", "version", member.alias("member"), "stamp", F.col("clock").alias("told"))
+        cells = (
+            news.withColumn("stamp", stamp)
+            .groupBy(*CELL)
+            .agg(F.collect_list(entry).alias("entries"), F.max("clock").alias("clock"))
+            .withColumn("clock_before", F.array_max(F.filter("entries", lambda one: one["stamp"] != stamp)["told"]))
+        )
+        entries = cells.select(*CELL, "clock", "clock_before", F.inline("entries"))
+        return entries.withColumn("is_new", F.col("stamp") == stamp).drop("stamp", "told")
+
+    @staticmethod
+    def members(entries: DataFrame) -> DataFrame:
+        """Per opened cell and workflow, its columns ``before`` and ``after`` the batch; null while it is no member.
+
+        Of several entries about one workflow, that with the highest version counts.
+        """
+        return entries.groupBy(*CELL, "workflow_id", "clock_before", "clock").agg(
+            F.max_by("member", F.when(~F.col("is_new"), F.col("version"))).alias("before"),
+            F.max_by("member", "version").alias("after"),
+        )
+
+    def watch_in_python(self, report: Callable[[Cell, Cell], pa.Table], columns: str) -> DataFrame:
         """A stream of the ``columns`` that ``report`` makes of each opened cell as it was and as it now is."""
         message, member = to_arrow_schema(self._messages.schema), to_arrow_schema(self._member)
 

@@ -5,8 +5,7 @@ from __future__ import annotations
 from datetime import timedelta
 
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.status import PENDING, SUCCESS, has_status, is_failed, is_terminal
@@ -45,7 +44,7 @@ def status_board(space: Workspace, feed: DataFrame) -> StreamJob:
     shown = states.select("workflow_id", "updated_at", *_GROUP)
     current = ChangeLog(space, "current_statuses", ["workflow_id"], shown.schema)
     cells = HourCells(space, "status_cells", "updated_us BIGINT, queue_name STRING, status STRING")
-    recounted = cells.watch(_count_cell, _CELL_COUNTS)
+    recounted = cells.watch_in_python(_count_cell, _CELL_COUNTS)
     counts = ChangeLog(space, "status_cell_counts", schema=recounted.schema)
     board = ChangeLog(space, "status_board", schema=_BOARD)
 
@@ -129,16 +128,16 @@ def heartbeats(space: Workspace, feed: DataFrame, hours: DataFrame, grace: timed
     return StreamJob(space.spark, [table.sink(judged(counts))], table.read)
 
 
-def _overdue(cell: Cell, sign: int) -> pa.Table:
-    due = cell.members[: cell.members["deadline_epoch_ms"].to_numpy().searchsorted(cell.clock)]
-    return due.append_column("sign", pa.repeat(sign, len(due)))
+def _overdue(member: str, clock: str) -> Column:
+    return F.when(F.col(member)["deadline_epoch_ms"] < F.col(clock), F.col(member))
 
 
-def _alert_changes(before: Cell, after: Cell) -> pa.Table:
-    """The alerts that a cell has gained, with the ``sign`` 1, and those that it has lost, with -1."""
-    both = pa.concat_tables([_overdue(before, -1), _overdue(after, 1)])
-    netted = both.group_by(after.members.column_names, use_threads=False).aggregate([("sign", "sum")])
-    return netted.filter(pc.not_equal(netted["sign_sum"], 0)).rename_columns({"sign_sum": "sign"})
+def _alert_changes(members: DataFrame) -> DataFrame:
+    """The alerts that the cells have gained, with the ``sign`` 1, and those that they have lost, with -1."""
+    lost, gained = _overdue("before", "clock_before"), _overdue("after", "clock")
+    both = F.stack(F.lit(2), F.lit(-1), lost, F.lit(1), gained).alias("sign", "alert")
+    signed = members.where(~lost.eqNullSafe(gained)).select("workflow_id", both)
+    return signed.where(F.isnotnull("alert")).select("workflow_id", "alert.*", "sign")
 
 
 def timeouts(space: Workspace, feed: DataFrame) -> StreamJob:
@@ -147,8 +146,8 @@ def timeouts(space: Workspace, feed: DataFrame) -> StreamJob:
     The clock is the latest ``updated_at`` seen. The log of alerts tells, batch by batch, which were
     ``raised``, ``amended``, or ``withdrawn`` because a timely finish came late.
 
-    Workflows that have not finished in time wait in the cells of their deadline's hour, in order of
-    deadline. The clock is sent to the hours that it passes, so a silent workflow alerts without a
+    Workflows that have not finished in time wait in the cells of their deadline's hour.
+    The clock is sent to the hours that it passes, so a silent workflow alerts without a
     watermark, which would drop late rows, and without a look at any other hour.
     """
     deadline, finished = F.col("deadline_epoch_ms"), F.col("finished_at_ms")
@@ -164,7 +163,6 @@ def timeouts(space: Workspace, feed: DataFrame) -> StreamJob:
         (F.grouping("workflow_id") == 1).alias("is_total"),
     )
     cells = HourCells(space, "deadline_cells", _ALERT_TIMES)
-    changes = cells.watch(_alert_changes, f"workflow_id STRING, {_ALERT_TIMES}, sign BIGINT")
     alerts = ChangeLog(space, "timeout_alerts", ["workflow_id"], f"workflow_id STRING, {_ALERT_TIMES}, action STRING")
 
     def file(batch: DataFrame, number: int) -> None:
@@ -176,12 +174,13 @@ def timeouts(space: Workspace, feed: DataFrame) -> StreamJob:
     def record(batch: DataFrame, number: int) -> None:
         # An alert whose times change, or that moves to another cell with them, is both lost and gained.
         action = F.when(F.sum("sign") > 0, "raised").when(F.sum("sign") < 0, "withdrawn").otherwise("amended")
-        netted = batch.groupBy("workflow_id").agg(
+        changes = _alert_changes(cells.members(batch))
+        netted = changes.groupBy("workflow_id").agg(
             F.max_by(deadline, "sign").alias("deadline_epoch_ms"),
             F.max_by(F.when(finished < _NEVER, finished), "sign").alias("finished_at_ms"),
             action.alias("action"),
         )
         alerts.write(netted, number)
 
-    stages = [each_batch(states, space, "deadlines", file), each_batch(changes, space, "timeout_alerts", record)]
+    stages = [each_batch(states, space, "deadlines", file), each_batch(cells.watch(), space, "timeout_alerts", record)]
     return StreamJob(space.spark, stages, lambda: alerts.read().where(F.col("action") != "withdrawn").drop("action"))
