@@ -63,6 +63,33 @@ def test_a_huge_group_is_folded_in_order_by_many_tasks(no_broadcast):
     assert fold_in_order(table.limit(0), ["key"], ["position"], reducer).isEmpty()
 
 
+def test_only_the_groups_at_the_ends_of_a_task_send_a_summary(no_broadcast):
+    class Summary:
+        def __init__(self, was_sent: bool = False) -> None:
+            self.was_sent = was_sent
+
+        def __reduce__(self) -> tuple:
+            return Summary, (True,)
+
+    reducer = Reducer(None, lambda _: Summary(), lambda _, later: later, lambda last: [last.was_sent], "sent BOOLEAN")
+    table = frame(no_broadcast, "key INT, position INT", [divmod(n, 2) for n in range(600)])
+    sent = [row.sent for row in fold_in_order(table, ["key"], ["position"], reducer).collect()]
+    assert len(sent) == 300 and sum(sent) <= 2 * int(no_broadcast.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_null_and_repeated_rows_are_folded_from_a_fresh_start(spark):
+    def merge(earlier: tuple, later: tuple) -> tuple:
+        earlier[0].extend(later[0])
+        return earlier
+
+    columns = "position ARRAY<INT>, nothing STRING"
+    reducer = Reducer(([-1],), lambda row: ([row["position"]],), merge, lambda seen: (seen[0], None), columns)
+    keys = [None, "", "a", "b", "c"]
+    table = frame(spark, "key STRING, position INT", [(key, position) for key in keys for position in (2, None, 1, 2)])
+    found = {key: totals for key, *totals in fold_in_order(table, ["key"], ["position"], reducer).collect()}
+    assert found == {key: [[-1, None, 1, 2, 2], None] for key in keys}
+
+
 def test_awaited_results_are_read_by_ordinal_and_recorded_once(spark, history, target):
     def awaited(ordinal, output=None, **columns):
         return step("p", ordinal, "SYS.getResult", output=output, **columns)

fold_child_results: finish a parent in the task that holds all its results

Symptom: fold_child_results spent most of its task time outside the JVM, and shuffled over three times its input.
Evidence: Every parent's summary was pickled with the code of its classes, 9 KB each, and unpickled again along with a copy of the start. 57,375 parents made 87 of the 90 MB shuffled.
Fix: Only a task's first and last parent, which may go on elsewhere, send a summary; all others are finished on the spot. A start that cannot change is no longer copied.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1706 -> 349 s, shuffle 0.87 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 88 -> 13 s, peak JVM execution memory of a task 404 -> 42 MB; at 6 GB of input CPU 8857 -> 748 s, shuffle 5.23 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 1.90 GB, longest task 526 -> 17 s, peak JVM execution memory of a task 337 -> 134 MB; with hot keys, at 1 GB of input CPU 1773 -> 344 s, shuffle 0.87 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 96 -> 12 s, peak JVM execution memory of a task 404 -> 42 MB.

@@ -1,14 +1,16 @@
 """Folding each group's rows in order with a caller's Python reducer, however large the group.
 
 The rows are range-partitioned by group and order, so a large group is spread over as many tasks as its size
-calls for. Each task folds the stretch that it holds into one *summary*, a batch at a time. A group then has at
-most one summary per task, and those are merged in order.
+calls for. Each task folds the stretch that it holds into one *summary*, a batch at a time. Only a task's first
+and last group can go on in another task, so only their summaries are sent on, to be merged in order. All other
+groups are finished on the spot.
 """
 
 from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from copy import deepcopy
 from dataclasses import dataclass
 from functools import reduce
 from itertools import chain, groupby, islice
@@ -48,35 +50,70 @@ def fold_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], re
     The order is ascending with nulls first. Rows that tie in it come in no defined order. The reducer sees all
     columns, so select those that it needs.
     """
-    # Each group gets a copy of the start, since a merge may change it.
-    start, of_row, merge, finish = cloudpickle.dumps(reducer.start), reducer.of_row, reducer.merge, reducer.finish
+    start, of_row, merge, finish = reducer.start, reducer.of_row, reducer.merge, reducer.finish
+    # Each group gets a copy of the start if a merge could change it.
+    may_share_start = _is_immutable(start)
     ranges = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    stretch = StructType([*rows.select(*keys, *order).schema]).add("_summary", "binary")
-    result = StructType([*rows.select(*keys).schema, *StructType.fromDDL(reducer.columns)])
+    totals = StructType.fromDDL(reducer.columns)
+    stretch = StructType([*rows.select(*keys, *order).schema]).add("_summary", "binary").add("_totals", totals)
+    result = StructType([*rows.select(*keys).schema, *totals])
 
-    def summarized(first: dict, members: Iterable[dict]) -> list:
-        return [*(first[name] for name in order), cloudpickle.dumps(reduce(merge, map(of_row, members)))]
+    def totals_of(summaries: Iterable[Summary]) -> Sequence:
+        return finish(reduce(merge, summaries, start if may_share_start else deepcopy(start)))
 
-    def finished(_: dict, stretches: Iterable[dict]) -> Sequence:
-        return finish(reduce(merge, (pickle.loads(one["_summary"]) for one in stretches), pickle.loads(start)))
+    def summarized(first: dict, members: Iterable[dict], is_inner: Callable[[], bool]) -> list:
+        position = [first[name] for name in order]
+        summary = reduce(merge, map(of_row, members))
+        if is_inner():
+            return [*position, None, dict(zip(totals.names, totals_of([summary]), strict=True))]
+        return [*position, cloudpickle.dumps(summary), None]
+
+    def finished(first: dict, stretches: Iterable[dict], _: Callable[[], bool]) -> Iterable:
+        if first["_summary"] is None:
+            return first["_totals"].values()
+        return totals_of(pickle.loads(one["_summary"]) for one in stretches)
 
     summaries = _per_run(ranges, keys, stretch, summarized)
     in_order = summaries.repartition(*keys).sortWithinPartitions(*keys, *order)
     return _per_run(in_order, keys, result, finished)
 
 
+def _is_immutable(value: object) -> bool:
+    if isinstance(value, tuple):
+        return not hasattr(value, "__dict__") and all(map(_is_immutable, value))
+    return value is None or type(value) in (bool, int, float, str, bytes)
+
+
 def _per_run(
-    rows: DataFrame, keys: Sequence[str], schema: StructType, compute: Callable[[dict, Iterable[dict]], Sequence]
+    rows: DataFrame,
+    keys: Sequence[str],
+    schema: StructType,
+    compute: Callable[[dict, Iterable[dict], Callable[[], bool]], Iterable],
 ) -> DataFrame:
-    """One row per run of equal keys in a task: the keys, then what ``compute`` makes of its first and all its rows."""
+    """One row per run of equal keys in a task: the keys, then what ``compute`` makes of its first and all its rows.
+
+    Once it has read the rows, ``compute`` may call its third argument to learn if the run lies between two others.
+    """
     schema = schema.toNullable()
     arrow_schema = to_arrow_schema(schema)
 
     def results(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for _, run in groupby(chain.from_iterable(batch.to_pylist() for batch in batches), itemgetter(*keys)):
+        is_first, is_last = True, False
+
+        def task_rows() -> Iterator[dict]:
+            nonlocal is_last
+            for batch in batches:
+                yield from batch.to_pylist()
+            is_last = True
+
+        def is_inner() -> bool:
+            return not (is_first or is_last)
+
+        for _, run in groupby(task_rows(), itemgetter(*keys)):
             first = next(run)
-            values = [*(first[name] for name in keys), *compute(first, chain([first], run))]
-            yield dict(zip(arrow_schema.names, values, strict=True))
+            values = [*(first[name] for name in keys), *compute(first, chain([first], run), is_inner)]
+            yield dict(zip(schema.names, values, strict=True))
+            is_first = False
 
     def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         made = results(batches)
