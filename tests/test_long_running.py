@@ -142,6 +142,14 @@ def test_deadline_cells_need_no_python_and_stay_shut_when_told_nothing_new(spark
     assert tuples(job.result()) == [(scattered(0), ms(9), None)]
 
 
+def test_the_board_counts_its_cells_without_python(spark, history, inbox, target):
+    job = statuses.status_board(Workspace(spark, history(), target), follow(spark, str(inbox), "status_feed"))
+    deliver(inbox, "status_feed", [started(0, 10), started(1, 9_000)])
+    plan, _ = second_stage(job)
+    assert "StateStoreSave" in plan and not re.search("Pandas|Python|Arrow", plan)
+    assert tuples(job.result(), "status", "workflows") == [("PENDING", 2)]
+
+
 def test_two_jobs_may_take_turns_on_one_ledger(spark, history, inbox, target):
     space, stream = Workspace(spark, history(), target), follow(spark, str(inbox), "dispatch_requests")
     jobs = [requests.run_once(space, stream, Step(ordinal, "echo", column_work("workflow_id"))) for ordinal in (0, 1)]

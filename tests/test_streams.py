@@ -118,6 +118,17 @@ def test_the_next_oldest_workflow_takes_the_place_of_one_that_leaves_its_group(f
     assert tuples(current, "workflow_id", "status") == [("a", "PENDING"), ("b", "ENQUEUED"), ("c", "ENQUEUED")]
 
 
+def test_the_board_skips_changes_without_id_or_time_and_follows_tied_ones(feed):
+    send = feed(statuses.status_board, "status_feed")
+    untimed = change(9, "b", "ERROR", 1) | {"updated_at": None}
+    odd = [change(7, None, "ERROR", 1), change(8, None, "ERROR", 9_000), untimed]
+    assert send(odd).isEmpty()
+    for number, status in enumerate(["PENDING", None, "PENDING"]):
+        tied = change(number, "a", status, 9_000)
+        board = send([tied, tied, change(5, "a", "ENQUEUED", 1), *odd])
+        assert tuples(board, "queue_name", "status", "workflows") == [(None, status, 1)]
+
+
 def test_a_change_that_comes_again_counts_once(feed):
     send = feed(statuses.failure_rates, "status_feed")
     send([change(1, "a", "ERROR", 0)])

stream_status_board: count hour cells with Spark's own aggregates

Symptom: stream_status_board spent two thirds of its task time recounting cells in Python.
Evidence: Each opened cell was a pandas call that decoded and encoded its state. On a feed of 383,859 rows those three stages took 88 of 130 task seconds, with only 5 s of JVM CPU.
Fix: The board's cells are a built-in streaming aggregation, and a plain grouping counts them. The state's layout changes, so a running job needs a new target.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1526 -> 1204 s, shuffle 0.34 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.55 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 2256 -> 1611 s, shuffle 1.76 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 2.69 -> 2.74 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1482 -> 829 s, shuffle 0.34 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.55 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -8,16 +8,10 @@ A cell's size follows the traffic of one hour, not the length of the history.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from wakeline.functions.text import is_true
@@ -27,28 +21,22 @@ from wakeline.sources.history import Workspace
 from wakeline.streaming.change_log import ChangeLog
 
 CELL = ["hour", "shard"]
-_CELL_COLUMNS = "hour BIGINT, shard BIGINT"
+CELL_COLUMNS = "hour BIGINT, shard BIGINT"
 _BEFORE_ALL_TIMES = -(1 << 63)
-
-
-class Cell(NamedTuple):
-    """The workflows in a cell, in order of their time, and the last ``clock`` that it was told, in milliseconds."""
-
-    members: pa.Table
-    clock: int
+_AFTER_ALL_VERSIONS = (1 << 63) - 1
 
 
 class HourCells:
-    """Cells whose members have a ``workflow_id`` and ``columns``. The first of those is the time that orders them.
+    """Cells whose members have a ``workflow_id`` and ``columns``.
 
     One stage of a job calls :meth:`file` in each batch, and the next one is made by :meth:`watch`. There
-    are as many shards as the session had shuffle partitions when the job first ran. Numbers must not be null.
+    are as many shards as the session had shuffle partitions when the job first ran.
     """
 
     def __init__(self, space: Workspace, name: str, columns: str) -> None:
         self._spark = space.spark
         self._member = StructType.fromDDL(f"workflow_id STRING, {columns}")
-        routing = f"{_CELL_COLUMNS}, clock BIGINT, version BIGINT, belongs BOOLEAN"
+        routing = f"{CELL_COLUMNS}, clock BIGINT, version BIGINT, belongs BOOLEAN"
         self._messages = ChangeLog(space, f"{name}/messages", schema=f"{routing}, {self._member.toDDL()}")
         pinned = space.path(f"{name}/shards")
         if not files.list_names(self._spark, pinned):
@@ -80,27 +68,15 @@ class HourCells:
         messages = filed.unionByName(ticks, True).unionByName(shards.where("shard = 0"), True)
         self._messages.write(messages.withColumn("clock", F.lit(now)), batch)
 
-    def watch(self) -> DataFrame:
-        """A stream of all entries of the cells that a batch opens. :meth:`members` reads such a batch.
+    def watch(self, compare: bool = False) -> DataFrame:
+        """A stream of the workflows of each opened cell, with their columns as a ``member`` that is null if they left.
 
-        An entry tells whether it ``is_new``, and its cell's ``clock`` and ``clock_before``. A message that
-        repeats an earlier one opens no cell, so a workflow must never go back to values that it had before.
+        A workflow must then never come back to a cell that it has left. With ``compare`` it may, though not to
+        values that it had before, and the stream holds the entries that :meth:`members` reads.
         """
-        messages = self._messages.follow().where(F.isnotnull("hour"))
         member = F.when(F.col("belongs") & F.isnotnull("workflow_id"), F.struct(*self._member.names[1:]))
-        tick = F.when(F.isnull("workflow_id"), F.col("clock"))
-        news = messages.withColumn("tick", tick).dropDuplicates([*CELL, "tick", *self._member.names])
-        # On a stream this is one value per batch. It only tells a batch's entries from earlier ones.
-        stamp = F.current_timestamp()
-        entry = F.struct("workflow_id", "version", member.alias("member"), "stamp", F.col("clock").alias("told"))
-        cells = (
-            news.withColumn("stamp", stamp)
-            .groupBy(*CELL)
-            .agg(F.collect_list(entry).alias("entries"), F.max("clock").alias("clock"))
-            .withColumn("clock_before", F.array_max(F.filter("entries", lambda one: one["stamp"] != stamp)["told"]))
-        )
-        entries = cells.select(*CELL, "clock", "clock_before", F.inline("entries"))
-        return entries.withColumn("is_new", F.col("stamp") == stamp).drop("stamp", "told")
+        messages = self._messages.follow().where(F.isnotnull("hour")).withColumn("member", member)
+        return self._all_entries(messages) if compare else self._last_entries(messages)
 
     @staticmethod
     def members(entries: DataFrame) -> DataFrame:
@@ -113,41 +89,31 @@ class HourCells:
             F.max_by("member", "version").alias("after"),
         )
 
-    def watch_in_python(self, report: Callable[[Cell, Cell], pa.Table], columns: str) -> DataFrame:
-        """A stream of the ``columns`` that ``report`` makes of each opened cell as it was and as it now is."""
-        message, member = to_arrow_schema(self._messages.schema), to_arrow_schema(self._member)
-
-        def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-            before = Cell(member.empty_table(), _BEFORE_ALL_TIMES)
-            if state.exists:
-                before = Cell(pa.ipc.open_stream(bytes(state.get[0])).read_all(), state.get[1])
-            after = _changed(before, pa.concat_tables([pa.table(dict(frame.items()), message) for frame in frames]))
-            if len(after.members):
-                state.update((_serialized(after.members), after.clock))
-            else:
-                state.remove()
-            if len(reported := report(before, after)):
-                yield reported.to_pandas(use_threads=False).assign(**dict(zip(CELL, key)))
-
-        # Pandas would turn a column of integers that has a null into floats.
-        messages = self._messages.follow().where(F.isnotnull("hour")).fillna(0).fillna(False)
-        return messages.groupBy(*CELL).applyInPandasWithState(
-            update, f"{columns}, {_CELL_COLUMNS}", "members BINARY, clock BIGINT", "update", GroupStateTimeout.NoTimeout
-        )
-
+    @staticmethod
+    def _last_entries(messages: DataFrame) -> DataFrame:
+        """Per opened cell and workflow, the entry with the highest version."""
+        # Leaving is final, so it needs no version of its own, and a cell keeps it once however often it is told.
+        version = F.when(F.isnotnull("member"), F.col("version")).otherwise(_AFTER_ALL_VERSIONS)
+        entry = F.struct("workflow_id", version.alias("version"), "member")
+        cells = messages.groupBy(*CELL).agg(F.sort_array(F.collect_set(entry)).alias("entries"))
 
-def _changed(cell: Cell, messages: pa.Table) -> Cell:
-    """The cell after its messages. Of several about one workflow, that with the highest version counts."""
-    news = messages.filter(messages["workflow_id"].is_valid()).sort_by([("version", "descending")])
-    ids = news["workflow_id"].combine_chunks()
-    news = news.take(pc.index_in(ids.unique(), ids))
-    staying = cell.members.filter(pc.invert(pc.is_in(cell.members["workflow_id"], ids)))
-    members = pa.concat_tables([staying, news.filter(news["belongs"]).select(staying.column_names)])
-    return Cell(members.sort_by(members.column_names[1]), max(cell.clock, pc.max(messages["clock"]).as_py()))
+        def is_last(one: Column, index: Column) -> Column:
+            return ~one["workflow_id"].eqNullSafe(F.get("entries", index + 1)["workflow_id"])
 
+        return cells.select(*CELL, F.inline(F.filter("entries", is_last)))
 
-def _serialized(members: pa.Table) -> bytes:
-    buffer = pa.BufferOutputStream()
-    with pa.ipc.new_stream(buffer, members.schema) as writer:
-        writer.write_table(members)
-    return buffer.getvalue().to_pybytes()
+    def _all_entries(self, messages: DataFrame) -> DataFrame:
+        """The opened cells' entries, each with ``is_new``, ``clock`` and ``clock_before``. A repeat opens no cell."""
+        tick = F.when(F.isnull("workflow_id"), F.col("clock"))
+        news = messages.withColumn("tick", tick).dropDuplicates([*CELL, "tick", *self._member.names])
+        # On a stream this is one value per batch. It only tells a batch's entries from earlier ones.
+        stamp = F.current_timestamp()
+        entry = F.struct("workflow_id", "version", "member", "stamp", F.col("clock").alias("told"))
+        cells = (
+            news.withColumn("stamp", stamp)
+            .groupBy(*CELL)
+            .agg(F.collect_list(entry).alias("entries"), F.max("clock").alias("clock"))
+            .withColumn("clock_before", F.array_max(F.filter("entries", lambda one: one["stamp"] != stamp)["told"]))
+        )
+        entries = cells.select(*CELL, "clock", "clock_before", F.inline("entries"))
+        return entries.withColumn("is_new", F.col("stamp") == stamp).drop("stamp", "told")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +13,7 @@ from wakeline.functions.times import HOUR_MS, floor_div
 from wakeline.plans.scratch import materialize
 from wakeline.sources.history import Workspace
 from wakeline.streaming.change_log import BEFORE_ALL_BATCHES, ChangeLog
-from wakeline.streaming.hour_cells import CELL, Cell, HourCells
+from wakeline.streaming.hour_cells import CELL, CELL_COLUMNS, HourCells
 from wakeline.streaming.job import StreamJob, each_batch
 
 _GROUP = ["queue_name", "status"]
@@ -24,12 +23,10 @@ _ALERT_TIMES = "deadline_epoch_ms BIGINT, finished_at_ms BIGINT"
 _NEVER = (1 << 63) - 1
 
 
-def _count_cell(before: Cell, after: Cell) -> pa.Table:
-    """The counts of a cell's groups. A cell that has been emptied says so with one group of no workflows."""
-    if not len(after.members):
-        return pa.table({"queue_name": [""], "status": [""], "workflows": [0], "oldest_us": [0]})
-    groups = after.members.group_by(_GROUP, use_threads=False).aggregate([([], "count_all"), ("updated_us", "min")])
-    return groups.rename_columns({"count_all": "workflows", "updated_us_min": "oldest_us"})
+def _count_cell(entries: DataFrame) -> DataFrame:
+    """The counts of each cell's groups. A cell that has been emptied says so with one group of no workflows."""
+    groups = entries.select(*CELL, "member.*").groupBy(*CELL, *_GROUP)
+    return groups.agg(F.count("updated_us").alias("workflows"), F.min("updated_us").alias("oldest_us"))
 
 
 def status_board(space: Workspace, feed: DataFrame) -> StreamJob:
@@ -44,8 +41,8 @@ def status_board(space: Workspace, feed: DataFrame) -> StreamJob:
     shown = states.select("workflow_id", "updated_at", *_GROUP)
     current = ChangeLog(space, "current_statuses", ["workflow_id"], shown.schema)
     cells = HourCells(space, "status_cells", "updated_us BIGINT, queue_name STRING, status STRING")
-    recounted = cells.watch_in_python(_count_cell, _CELL_COUNTS)
-    counts = ChangeLog(space, "status_cell_counts", schema=recounted.schema)
+    opened = cells.watch()
+    counts = ChangeLog(space, "status_cell_counts", schema=f"{_CELL_COUNTS}, {CELL_COLUMNS}")
     board = ChangeLog(space, "status_board", schema=_BOARD)
 
     def file(batch: DataFrame, number: int) -> None:
@@ -54,13 +51,13 @@ def status_board(space: Workspace, feed: DataFrame) -> StreamJob:
         cells.file(changed, hour, number)
 
     def add_up(batch: DataFrame, number: int) -> None:
-        changed = materialize(batch)
+        changed = materialize(_count_cell(batch))
         untouched = counts.of_batch(number - 1).join(changed, CELL, "left_anti")
         counts.write(untouched.unionByName(changed.where("workflows > 0")), number)
         oldest = F.timestamp_micros(F.min("oldest_us")).alias("oldest_updated_at")
         board.write(counts.of_batch(number).groupBy(*_GROUP).agg(F.sum("workflows").alias("workflows"), oldest), number)
 
-    stages = [each_batch(states, space, "current_statuses", file), each_batch(recounted, space, "status_board", add_up)]
+    stages = [each_batch(states, space, "current_statuses", file), each_batch(opened, space, "status_board", add_up)]
     return StreamJob(space.spark, stages, board.of_last_batch)
 
 
@@ -163,6 +160,7 @@ def timeouts(space: Workspace, feed: DataFrame) -> StreamJob:
         (F.grouping("workflow_id") == 1).alias("is_total"),
     )
     cells = HourCells(space, "deadline_cells", _ALERT_TIMES)
+    opened = cells.watch(compare=True)
     alerts = ChangeLog(space, "timeout_alerts", ["workflow_id"], f"workflow_id STRING, {_ALERT_TIMES}, action STRING")
 
     def file(batch: DataFrame, number: int) -> None:
@@ -182,5 +180,5 @@ def timeouts(space: Workspace, feed: DataFrame) -> StreamJob:
         )
         alerts.write(netted, number)
 
-    stages = [each_batch(states, space, "deadlines", file), each_batch(cells.watch(), space, "timeout_alerts", record)]
+    stages = [each_batch(states, space, "deadlines", file), each_batch(opened, space, "timeout_alerts", record)]
     return StreamJob(space.spark, stages, lambda: alerts.read().where(F.col("action") != "withdrawn").drop("action"))
